@@ -1,0 +1,63 @@
+"""Test load for a fleet: readings drawn around the baselines of its register."""
+
+import math
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rotorwatch.functions.clock import SECOND, moment
+from rotorwatch.functions.measures import (
+    RPM_RANGE,
+    TEMPERATURE_RANGE,
+    digitise,
+    expected_temperature,
+)
+from rotorwatch.operators.series import numbered
+from rotorwatch.schemas import READING_COLUMNS
+
+# Standard deviations of the sensor noise: rpm and °C.
+RPM_NOISE = 150
+TEMPERATURE_NOISE = 3
+
+
+def draw_readings(
+    machines: DataFrame,
+    per_machine: int,
+    start: datetime,
+    interval: timedelta = 2 * SECOND,
+    seed: int = 0,
+) -> DataFrame:
+    """On average `per_machine` readings for each machine, each from a machine chosen at random.
+
+    Every draw is a hash of the seed and the row's `seq`, so neither partitioning nor a repeated
+    task changes the result. Time advances by `interval` once per fleet-full of readings.
+    """
+    fleet_size = machines.count()
+    slots = F.lit(max(fleet_size, 1))
+    draws = machines.sparkSession.range(fleet_size * per_machine).toDF("seq")
+    chosen = draws.withColumn("slot", F.pmod(_hash(seed, "machine"), slots))
+    speed = F.col("rpm_baseline") + RPM_NOISE * _normal(seed, "rpm")
+    heat = expected_temperature() + TEMPERATURE_NOISE * _normal(seed, "temperature")
+    return (
+        chosen.join(numbered(machines, ["machine_id"], "slot"), "slot")
+        .withColumn("rpm", digitise(speed, RPM_RANGE))
+        .withColumn("bearing_temperature", digitise(heat, TEMPERATURE_RANGE))
+        .withColumn("event_time", moment(start) + F.floor(F.col("seq") / slots) * F.lit(interval))
+        .select("seq", *READING_COLUMNS)
+    )
+
+
+def _hash(seed: int, purpose: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(purpose), "seq")
+
+
+def _uniform(seed: int, purpose: str) -> Column:
+    """Strictly between 0 and 1."""
+    return (F.shiftrightunsigned(_hash(seed, purpose), 12) + 0.5) / 2.0**52
+
+
+def _normal(seed: int, purpose: str) -> Column:
+    """A standard normal draw by the Box-Muller transform."""
+    radius = F.sqrt(-2 * F.log(_uniform(seed, f"{purpose} radius")))
+    return radius * F.cos(2 * math.pi * _uniform(seed, f"{purpose} angle"))
