@@ -1,6 +1,7 @@
 """Alert levels and the texts that go with them."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ WARNING = "WARNING"
 CRITICAL = "CRITICAL"
 LEVELS = (NORMAL, WARNING, CRITICAL)
 
-# What operators see: the label that opens an alert text, and the icon and layout of a status line.
+# What operators see: the label that opens an alert text, and the icon of a status line.
 LABELS = {
     NORMAL: "✅ NORMAL",
     WARNING: "⚠️ UYARI: Bakım Yaklaşıyor",
@@ -19,7 +20,7 @@ LABELS = {
 LABEL_SEPARATOR = " | "
 ICONS = {NORMAL: "✅", WARNING: "⚠️", CRITICAL: "🚨"}
 UNKNOWN_ICON = "❓"
-STATUS_FORMAT = "%s [%05d] %s | RPM: %4d | Bearing: %3d°C | Status: %s"
+STATUS_LAYOUT = "{} [{}] {} | RPM: {} | Bearing: {}°C | Status: {}"
 
 
 @dataclass(frozen=True)
@@ -74,15 +75,21 @@ def alert_text() -> Column:
 
 def status_text(counter: Column) -> Column:
     """A graded reading as one fixed-width line. Long numbers widen it and are never cut."""
-    return F.format_string(
-        STATUS_FORMAT,
+    values = [
         F.coalesce(_text_for_level(ICONS), F.lit(UNKNOWN_ICON)),
-        counter,
-        "machine_id",
-        "rpm",
-        "bearing_temperature",
+        _padded(counter, 5, "0"),
+        F.col("machine_id"),
+        _padded(F.col("rpm"), 4, " "),
+        _padded(F.col("bearing_temperature"), 3, " "),
         F.coalesce("anomaly_level", F.lit("None")),
-    )
+    ]
+    fixed = map(F.lit, STATUS_LAYOUT.split("{}"))
+    return F.concat_ws("", *chain.from_iterable(zip(fixed, values)))
+
+
+def _padded(number: Column, width: int, fill: str) -> Column:
+    digits = number.cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), fill)
 
 
 def _text_for_level(texts: dict[str, str]) -> Column:

@@ -1,5 +1,6 @@
 """Operating regimes: k-means over speed and temperature, from given starting centres."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,8 @@ def find_regimes(
     with cached(histogram) as cells:
         for _ in range(max_passes):
             centres = _centres(regimes)
-            moved = cells.withColumn("centres", F.lit(centres)).groupBy(nearest).agg(*figures)
+            constant = F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>")
+            moved = cells.withColumn("centres", constant).groupBy(nearest).agg(*figures)
             found = {row.regime: row.asDict() for row in moved.collect()}
             unused = {"readings": 0, "alert_rows": 0}
             regimes = [found.get(regime["regime"], regime | unused) for regime in regimes]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.clock import MINUTE, event_date, floor_time
 from rotorwatch.functions.grading import CRITICAL
 from rotorwatch.operators.graph import connected_components
+from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.series import numbered
 from rotorwatch.sources.workspace import materialise
 
@@ -24,11 +25,12 @@ def alarm_groups(log: DataFrame, machines: DataFrame) -> DataFrame:
     partners = materialise(_repeated_partners(_daily_partners(_minute_masks(log, nodes))))
 
     links = partners.groupBy("node").agg(F.sum(F.bit_count("mask")).alias("links"))
-    members = nodes.join(links, "node").join(connected_components(_edges(partners)), "node")
+    components = connected_components(_edges(partners))
+    members = materialise(nodes.join(links, "node").join(components, "node"))
     groups = members.groupBy("component").agg(
         F.min("machine_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(
+    return lookup_join(members, groups, ["component"], "node").select(
         "machine_id", "site", "group_id", "group_size", "links"
     )
 

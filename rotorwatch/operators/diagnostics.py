@@ -140,23 +140,24 @@ def day_long_gaps(log: DataFrame) -> DataFrame:
 
 def stuck_runs(log: DataFrame, min_times: int = 5) -> DataFrame:
     """Runs in which a machine sent the same two values at `min_times` or more distinct times."""
-    values = F.struct("rpm", "bearing_temperature")
-    starts = ~values.eqNullSafe(F.col("previous_values"))
-    rows = (
+    if min_times < 2:
+        raise ValueError("a run needs at least two distinct times")
+    time, previous, first = F.col("event_time"), F.col("previous"), F.col("first")
+    values = ["rpm", "bearing_temperature"]
+    repeats = F.least(*(F.col(name).eqNullSafe(previous[name]) for name in values))
+    repeated = (
         machine_series(log)
-        .before(previous_values=nearest(values), previous_time=nearest(F.col("event_time")))
-        .before(earlier_start=nearest(F.when(starts, F.col("id"))))
-        .rows
+        .before(previous=nearest(F.struct(*values, time)))
+        .before(first=nearest(F.when(~repeats, F.struct("id", time))))
+        .rows.where(repeats)
     )
-    first_id = F.when(starts, F.col("id")).otherwise(F.col("earlier_start"))
-    new_time = starts | (F.col("event_time") != F.col("previous_time"))
     return (
-        rows.groupBy(first_id.alias("first_id"), "machine_id", "rpm", "bearing_temperature")
+        repeated.groupBy(first["id"].alias("first_id"), "machine_id", *values)
         .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.count_if(new_time).alias("distinct_times"),
+            F.min(first["event_time"]).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            (F.count("*") + 1).alias("readings"),
+            (F.count_if(time != previous["event_time"]) + 1).alias("distinct_times"),
         )
         .where(F.col("distinct_times") >= min_times)
     )

@@ -25,35 +25,36 @@ def look_back(
     span: timedelta,
     row_id: str,
     aggregates: dict[str, Running],
+    near: DataFrame | None = None,
     hold: Callable[[DataFrame], DataFrame] = materialise,
 ) -> DataFrame:
     """Add to each probe the `aggregates` of the events from `span` before it until just before it.
 
     Both tables have `machine_id`, a non-null `event_time`, and a `row_id` column that tells apart
-    rows equal in those two. The aggregates must not depend on order. `hold` keeps an intermediate
-    table that is read more than once.
+    rows equal in those two. The aggregates must not depend on order. With `near`, a table of new
+    rows, only probes in the slots that those rows can affect are answered. `hold` keeps an
+    intermediate table that is read more than once.
     """
     time = F.col("event_time")
-    slot = floor_time(F.col("_at"), span)
-    asking = probes.withColumns({"_at": time, "_is_event": F.lit(False)}).withColumn("_slot", slot)
-
+    slot = floor_time(F.col("_at"), span).alias("_slot")
+    slot_key = ["machine_id", "_slot"]
     values = F.struct(*(running.value.alias(name) for name, running in aggregates.items()))
     happens_then_expires = F.posexplode(F.array(time, time + F.lit(span))).alias("_expiry", "_at")
-    marks = events.select(
-        "machine_id", row_id, values.alias("_values"), happens_then_expires
-    ).withColumns({"_slot": slot, "_is_event": F.lit(True)})
-    slot_key = ["machine_id", "_slot"]
-    relevant = lookup_join(marks, asking.select(*slot_key).distinct(), slot_key, row_id, "inner")
+    marks = events.select("machine_id", row_id, values.alias("_values"), happens_then_expires)
+    asking = probes.withColumn("_at", time)
+    wanted = asking if near is None else near.select("machine_id", happens_then_expires)
+    timeline = asking.unionByName(marks, allowMissingColumns=True).select(
+        "*", slot, F.col("_expiry").isNotNull().alias("_is_event")
+    )
+    slots = wanted.select("machine_id", slot).distinct()
+    timeline = hold(lookup_join(timeline, slots, slot_key, row_id, "inner"))
 
     def marked(prefix: str, expiry: int) -> dict[str, Running]:
         chosen = F.when(F.col("_expiry") == expiry, F.col("_values"))
         return {prefix + name: replace(run, value=chosen[name]) for name, run in aggregates.items()}
 
-    timeline = hold(asking.unionByName(relevant, allowMissingColumns=True))
-    scanned = (
-        Series.of(timeline, slot_key, ["_at", "_is_event", row_id])
-        .before(**marked("_happened_", 0))
-        .after(**marked("_expiring_", 1))
+    scanned = Series.of(timeline, slot_key, ["_at", "_is_event", row_id]).around(
+        before=marked("_happened_", 0), after=marked("_expiring_", 1)
     )
     results = (
         running.combine(F.col(f"_happened_{name}"), F.col(f"_expiring_{name}")).alias(name)

@@ -17,7 +17,7 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """Per key and distinct non-null value: its `frequency`, and the rows `below` and `above` it."""
     histogram = materialise(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
     weight = total(F.col("frequency"))
-    return Series.of(histogram, keys, [value]).before(below=weight).after(above=weight).rows
+    return Series.of(histogram, keys, [value]).around({"below": weight}, {"above": weight}).rows
 
 
 def quantile(value: str, percent: int) -> Column:

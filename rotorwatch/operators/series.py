@@ -11,6 +11,7 @@ comes from a table with one summary row per chunk, so results are exact wherever
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -80,11 +81,13 @@ class Series:
     ) -> Self:
         """Sample `rows`, or a cheaper table `like` it, and cut the keys that are too large."""
         cuts = find_cuts(rows if like is None else like, keys, order)
+        # Counting chunks up from the key's hash lets the sort tell keys apart by one number.
+        first_chunk = F.shiftright(key_hash(keys), 34).cast("int")
         if not cuts:
-            return cls(rows.withColumn(CHUNK, F.lit(0)), keys, order, None)
+            return cls(rows.withColumn(CHUNK, first_chunk), keys, order, None)
         hot = is_hot(keys, cuts)
-        chunk = F.when(hot, _cuts_passed(rows, F.struct(key_hash(keys), *order), cuts)).otherwise(0)
-        return cls(rows.withColumn(CHUNK, chunk), keys, order, hot)
+        placed = _count_cuts_passed(rows, F.when(hot, F.struct(key_hash(keys), *order)), cuts)
+        return cls(placed.withColumn(CHUNK, first_chunk + F.col(CHUNK)), keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -99,7 +102,7 @@ class Series:
     @property
     def within_chunk(self) -> WindowSpec:
         """The window over one chunk, in order."""
-        return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
+        return Window.partitionBy(CHUNK, *self.keys).orderBy(*self.order)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter rows or add columns between two passes; the passes share one shuffle."""
@@ -107,11 +110,39 @@ class Series:
 
     def before(self, **columns: Running) -> Self:
         """Add aggregates over all earlier rows of the key, the row itself excluded."""
-        return self._scan(columns, F.asc, F.max_by)
+        return self.around(before=columns, after={})
 
     def after(self, **columns: Running) -> Self:
         """Add aggregates over all later rows of the key, the row itself excluded."""
-        return self._scan(columns, F.desc, F.min_by)
+        return self.around(before={}, after=columns)
+
+    def around(self, before: dict[str, Running], after: dict[str, Running]) -> Self:
+        """Add aggregates over earlier and over later rows, with one summary table for both."""
+        columns = before | after
+
+        def over_passed(name: str, value: Column, groups: Sequence[str], order: Sequence[str]):
+            direction = F.asc if name in before else F.desc
+            ordered = Window.partitionBy(*groups).orderBy(*map(direction, order))
+            frame = ordered.rowsBetween(Window.unboundedPreceding, -1)
+            return columns[name].aggregate(value).over(frame).alias(name)
+
+        def of_chunk(name: str, run: Running) -> Column:
+            if not run.needs_order:
+                return run.aggregate(run.value).alias(name)
+            place = F.when(run.value.isNotNull(), F.struct(*self.order))
+            return (F.max_by if name in before else F.min_by)(run.value, place).alias(name)
+
+        chunk = [CHUNK, *self.keys]
+        near = [over_passed(name, run.value, chunk, self.order) for name, run in columns.items()]
+        scanned = self.transform(lambda rows: rows.select("*", *near))
+        far = dict.fromkeys(columns, F.lit(None))
+        if self.hot is not None:
+            summaries = self.hot_rows.groupBy(*chunk).agg(*starmap(of_chunk, columns.items()))
+            carried = (over_passed(name, F.col(name), self.keys, [CHUNK]) for name in columns)
+            scanned = scanned.attach(summaries.select(*chunk, F.struct(*carried).alias("_far")))
+            far = {name: F.col("_far")[name] for name in columns}
+        whole = {name: run.combine(F.col(name), far[name]) for name, run in columns.items()}
+        return scanned.transform(lambda rows: rows.withColumns(whole).drop("_far"))
 
     def over_previous(self, length: int, **aggregates: Column) -> Self:
         """Add any aggregates over the `length` rows just before each row."""
@@ -143,13 +174,13 @@ class Series:
                 return running.aggregate(running.value)
             return last_by(running.value, F.when(running.value.isNotNull(), F.struct(*self.order)))
 
-        own_chunk = passed([*self.keys, CHUNK], self.order)
+        own_chunk = passed([CHUNK, *self.keys], self.order)
         near = {name: run.aggregate(run.value).over(own_chunk) for name, run in columns.items()}
         scanned = self.transform(lambda rows: rows.withColumns(near))
         far = dict.fromkeys(columns, F.lit(None))
         if self.hot is not None:
             other_chunks = passed(self.keys, [CHUNK])
-            summaries = self.hot_rows.groupBy(*self.keys, CHUNK).agg(
+            summaries = self.hot_rows.groupBy(CHUNK, *self.keys).agg(
                 *(summary(run).alias(name) for name, run in columns.items())
             )
             carried = F.struct(
@@ -162,11 +193,11 @@ class Series:
 
     def _lead_in(self, length: int) -> DataFrame:
         """For each chunk, copies of at least the `length` rows that precede it."""
-        backwards = Window.partitionBy(*self.keys, CHUNK).orderBy(*map(F.desc, self.order))
+        backwards = Window.partitionBy(CHUNK, *self.keys).orderBy(*map(F.desc, self.order))
         tails = (
             self.hot_rows.withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= length)
-            .groupBy(*self.keys, CHUNK)
+            .groupBy(CHUNK, *self.keys)
             .agg(F.collect_list(F.struct(*self.rows.columns)).alias("_tail"))
         )
         earlier = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(-length, -1)
@@ -188,14 +219,17 @@ def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def _cuts_passed(rows: DataFrame, place: Column, cuts: Sequence[Cut]) -> Column:
-    """How many cuts lie at or before `place`, by binary search in a constant array."""
-    array_type = ArrayType(rows.select(place).schema[0].dataType)
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    places = F.sort_array(F.from_json(listed, array_type, CUT_JSON))
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _count_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence[Cut]) -> DataFrame:
+    """Set `CHUNK` to the number of cuts at or before `place`; 0 where that is null.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(places, found + step - 1) <= place, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per bit of the answer, which keeps it inside
+    generated code. Each projection holds the cuts of its level of the search tree as a constant.
+    """
+    rows = rows.withColumns({"_place": place, CHUNK: F.lit(0)})
+    array_type = ArrayType(rows.schema["_place"].dataType)
+    next_bit = F.expr(f"2 * {CHUNK} + if(get(_level, {CHUNK}) <= _place, 1, 0)")
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.place for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        rows = rows.withColumn("_level", F.from_json(F.lit(f"[{level}]"), array_type, CUT_JSON))
+        rows = rows.withColumn(CHUNK, next_bit)
+    return rows.drop("_place", "_level")

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 MIN_CHUNK_ROWS_SETTING = "spark.rotorwatch.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 10_000
-CHUNKS_PER_PARTITION = 4
-MAX_CHUNKS = 32_768
+CHUNKS_PER_PARTITION = 16
+MAX_CHUNKS = 65_536
 SAMPLES_PER_CHUNK = 32
 
 CUT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Cut(NamedTuple):
-    """A point at which a hot key starts a new chunk: its hash, and hash and order values as JSON."""
+    """A point at which a hot key starts a new chunk; `place` has its hash and order values as JSON."""
 
     key_hash: int
+    rank: int
     place: str
 
 
@@ -31,7 +32,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
-    """Cuts that leave every key in chunks of about a quarter of a shuffle partition.
+    """Sorted cuts that leave every key in chunks of a small fraction of a shuffle partition.
 
     A key that is smaller than a chunk gets none. Whatever the size of `rows`, the sample holds
     about `SAMPLES_PER_CHUNK` rows per chunk, and there are at most about `MAX_CHUNKS` cuts.
@@ -49,7 +50,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     rank = F.row_number().over(Window.partitionBy("key_hash").orderBy(*order))
     cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % stride == 0)
     place = F.to_json(F.struct("key_hash", *order), CUT_JSON)
-    return [Cut(*row) for row in cuts.select("key_hash", place).collect()]
+    return sorted(Cut(*row) for row in cuts.select("key_hash", "_rank", place).collect())
 
 
 def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:

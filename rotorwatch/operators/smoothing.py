@@ -39,7 +39,7 @@ def smooth(rows: DataFrame, value: str, name: str, weight: float) -> DataFrame:
     # Sums run over the distance from the chunk's start value, which itself then needs no term.
     index = F.col("_index")
     block, step = F.floor(index / block_rows), index % block_rows + 1
-    in_block = Window.partitionBy("machine_id", CHUNK, block).orderBy("seq")
+    in_block = Window.partitionBy(CHUNK, "machine_id", block).orderBy("seq")
     scaled = (F.col(value) - F.col("_start")) * weight / F.pow(keep, step)
     own = F.pow(keep, step) * F.sum(scaled).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     block_end = F.last(F.when(step == block_rows, F.col("_own")), ignorenulls=True)
@@ -58,7 +58,7 @@ def _inherited_values(series: Series, value: Column, weight: float) -> DataFrame
     A chunk turns the value s that it inherits into `fade * s + gain`.
     """
     keep = F.lit(1 - weight)
-    age = F.row_number().over(Window.partitionBy("machine_id", CHUNK).orderBy(F.desc("seq"))) - 1
+    age = F.row_number().over(Window.partitionBy(CHUNK, "machine_id").orderBy(F.desc("seq"))) - 1
     effects = (
         series.hot_rows.withColumn("_age", age)
         .groupBy("machine_id", CHUNK)

@@ -53,7 +53,7 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame
         steps = steps.unionByName(_starting_states(series, span))
     return (
         steps.withColumn("opens", F.row_number().over(series.within_chunk) == 1)
-        .sortWithinPartitions(*KEYS, CHUNK, "seq")
+        .sortWithinPartitions(CHUNK, *KEYS, "seq")
         .mapInPandas(lambda frames: _walk(frames, span), f"{_STEP}, held_before BIGINT")
         .where(F.col("seq").isNotNull())
         .select(

@@ -4,3 +4,25 @@
 goes to a new folder under `spark.checkpoint.dir`. A `*_SQL` constant beside a job states the same
 result in plain DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of this package by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

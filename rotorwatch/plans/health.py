@@ -6,7 +6,7 @@ from rotorwatch.operators import fleet, register, sketches, trends
 from rotorwatch.operators.resample import on_minute_grid
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import stored
+from rotorwatch.sources.workspace import materialise
 
 
 def readings_expected_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ FROM sensor_readings LEFT JOIN machines USING (machine_id)
 
 def machine_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the table that monitoring reads: one row per machine and date."""
-    return stored(fleet.daily_health(read_table(spark, data_dir, "maintenance_logs")), "daily-health")
+    log = read_table(spark, data_dir, "maintenance_logs")
+    return materialise(fleet.daily_health(log), "daily-health")
 
 
 MACHINE_DAILY_HEALTH_SQL = f"""

@@ -18,7 +18,7 @@ from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import MACHINE
 from rotorwatch.sources.stores import VersionedTable
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import materialise, new_folder, stored
+from rotorwatch.sources.workspace import materialise, new_folder
 from rotorwatch.streaming.anomalies import StretchWatch
 
 DEFAULT_CUTOFF = datetime(2025, 3, 15)
@@ -81,7 +81,7 @@ def multivariate_anomaly_scores(
     """Store each machine's normal profile, and score its later readings by their distance from it."""
     log = read_table(spark, data_dir, "maintenance_logs")
     early = F.col("event_time") < moment(cutoff)
-    learned = stored(profiles.learn_profiles(log.where(early)), "profiles")
+    learned = materialise(profiles.learn_profiles(log.where(early)), "profiles")
     return profiles.score_readings(log.where(~early), learned)
 
 

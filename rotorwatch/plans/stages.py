@@ -14,8 +14,8 @@ from rotorwatch.functions.payloads import json_text, payload_text
 from rotorwatch.operators import codec, constraints, quality, register
 from rotorwatch.operators.grading import grade, stamp
 from rotorwatch.plans import sql_parts as sql
-from rotorwatch.plans.telemetry import capped_backlog
 from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
+from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.synthetic import draw_readings
 from rotorwatch.sources.tables import read_table, stream_table
 from rotorwatch.sources.workspace import new_folder
@@ -143,7 +143,8 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in capped batches, and return how many messages each batch brought."""
     folder = new_folder(spark, "ledger")
     ledger = LedgerSink(spark, folder)
-    Ingest(folder, [ledger]).run(capped_backlog(spark, data_dir, folder))
+    archive = read_table(spark, data_dir, "sensor_telemetry")
+    Ingest(folder, [ledger]).run(backlog(archive, f"{folder}/topic"))
     sizes = (F.sum(name).alias(name) for name in ("messages", "accepted"))
     return ledger.table.read().groupBy("batch").agg(*sizes)
 

@@ -1,6 +1,5 @@
 """From measurement to topic to log: publishing, the ingest and its variants."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -113,7 +112,8 @@ def telemetry_capped_catch_up(
     folder = new_folder(spark, "catch-up")
     ledger = sinks.LedgerSink(spark, folder)
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
-    Ingest(folder, outlets).run(capped_backlog(spark, data_dir, folder, max_per_batch))
+    archive = read_table(spark, data_dir, "sensor_telemetry")
+    Ingest(folder, outlets).run(backlog(archive, f"{folder}/topic", max_per_batch))
     return ledger.totals()
 
 
@@ -124,7 +124,8 @@ def ingest_batch_timings(
     folder = new_folder(spark, "timings")
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
-    timed.run(capped_backlog(spark, data_dir, folder, max_per_batch))
+    archive = read_table(spark, data_dir, "sensor_telemetry")
+    timed.run(backlog(archive, f"{folder}/topic", max_per_batch))
     return timed.report()
 
 
@@ -230,15 +231,6 @@ FROM ({sql.decoded("vehicle_telemetry", "arac_id", "hiz", "motor_sicakligi")}) W
 """
 
 
-def capped_backlog(
-    spark: SparkSession, data_dir: str, folder: str, max_per_batch: int | None = None
-) -> DataFrame:
-    """The topic as a stream of capped batches; by default a batch takes up to 40% of it."""
-    archive = read_table(spark, data_dir, "sensor_telemetry")
-    cap = max_per_batch or math.ceil(max(archive.count(), 1) * 0.4)
-    return backlog(archive, f"{folder}/topic", cap).stream(spark, "earliest", cap)
-
-
 def _all_sinks(spark: SparkSession, folder: str) -> list[sinks.TableSink]:
     return [
         sinks.TalliedSink(sinks.ConsoleSink(), spark, folder),

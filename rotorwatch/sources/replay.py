@@ -35,13 +35,15 @@ def replay(
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
 
 
-def backlog(archive: DataFrame, path: str, max_per_batch: int) -> FolderTopic:
-    """Archived messages as a folder topic, older slices first, that can be read in capped batches.
+def backlog(archive: DataFrame, path: str, max_per_batch: int | None = None) -> DataFrame:
+    """Archived messages as a stream, older slices first, with at most `max_per_batch` in a batch.
 
-    Files are small enough for a full batch to give each core one.
+    The messages are copied to the folder topic `path`, in files small enough for a full batch to
+    give each core one. The default cap works the backlog off in about three batches.
     """
-    files_per_batch = archive.sparkSession.sparkContext.defaultParallelism
-    topic = FolderTopic(path, max(max_per_batch // files_per_batch, 1))
+    spark = archive.sparkSession
+    cap = max_per_batch or archive.count() * 2 // 5 + 1
+    topic = FolderTopic(path, max(cap // spark.sparkContext.defaultParallelism, 1))
     for part in slices_of(archive, "broker_time"):
         topic.add(part)
-    return topic
+    return topic.stream(spark, "earliest", cap)

@@ -16,10 +16,13 @@ from rotorwatch.functions.clock import event_date
 from rotorwatch.sources import files
 from rotorwatch.sources.tables import no_rows
 
+# Dates are passed as text where they come from data: a broken clock can lie outside Python's years.
+Dates = Collection[date | str]
 
-def dates_of(rows: DataFrame, time: str = "event_time") -> list[date]:
+
+def dates_of(rows: DataFrame, time: str = "event_time") -> list[str]:
     """The distinct dates in a time column. The calendar bounds their number, not the data."""
-    return [row.event_date for row in rows.select(event_date(time)).distinct().collect()]
+    return [row[0] for row in rows.select(event_date(time).cast("string")).distinct().collect()]
 
 
 def new_load(purpose: str) -> str:
@@ -49,21 +52,25 @@ class AppendTable:
         writer = rows.select(*self.columns).withColumns(folders).write.partitionBy(*folders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def scan(self, dates: Collection[date] | None = None) -> DataFrame:
+    def scan(self, dates: Dates | None = None) -> DataFrame:
         """The rows, of all dates or some, with the folder columns `load` and `event_date`."""
         schema = f"{self.schema}, {'event_date DATE, ' if self.dated_by else ''}load STRING"
-        if not files.exists(self.spark, self.path):
+        if dates is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            present = sorted(set(map(str, dates)).intersection(self.dates()))
+            folders = [f"{self.path}/event_date={day}" for day in present]
+        if not folders:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if dates is None else rows.where(F.col("event_date").isin(list(dates)))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.scan().select(*self.columns)
 
-    def dates(self) -> list[date]:
+    def dates(self) -> list[str]:
         """The dates that have a folder, oldest first."""
-        return _dates_in(self.spark, self.path)
+        return _folder_values(self.spark, self.path, "event_date")
 
 
 class VersionedTable:
@@ -93,13 +100,13 @@ class VersionedTable:
         """The number after the newest complete version; 0 for a new table."""
         return max(self.versions(), default=-1) + 1
 
-    def read(self, before: int | None = None, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a version; optionally only some dates."""
         newest = self._newest_parts(before)
         folders = [
             self._folder(version) + (f"/event_date={day}" if day else "")
             for day, version in newest.items()
-            if dates is None or day in dates
+            if dates is None or day in map(str, dates)
         ]
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -133,20 +140,22 @@ class VersionedTable:
         """Insert `changes`, replacing the stored rows that have the same `keys`."""
 
         def replace_by_key(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+            unchanged = stored.join(new.select(*keys), list(keys), "left_anti")
+            return unchanged.unionByName(new).hint("rebalance")
 
         self.merge(changes.select(*self.columns), version, replace_by_key)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _newest_parts(self, before: int | None) -> dict[date | None, int]:
+    def _newest_parts(self, before: int | None) -> dict[str | None, int]:
         """The newest version that holds each date; an undated table has the single part None."""
         newest = {}
         for version in self.versions():
             if before is not None and version >= before:
                 break
-            parts = _dates_in(self.spark, self._folder(version)) if self.dated_by else [None]
+            folder = self._folder(version)
+            parts = _folder_values(self.spark, folder, "event_date") if self.dated_by else [None]
             newest.update(dict.fromkeys(parts, version))
         return newest
 
@@ -160,10 +169,6 @@ class VersionedTable:
                 self._written_here.remove(version)
 
 
-def _dates_in(spark: SparkSession, path: str) -> list[date]:
-    return [date.fromisoformat(text) for text in _folder_values(spark, path, "event_date")]
-
-
 def _folder_values(spark: SparkSession, path: str, column: str) -> list[str]:
     prefix = f"{column}="
     names = files.children(spark, path)

@@ -27,21 +27,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` as a new Parquet table in the shared folder, and return that table."""
+def materialise(rows: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write `rows` as a new Parquet table in the shared folder, and return that table.
+
+    This cuts the lineage where the loss of an executor cannot undo it. Unlike a checkpoint, the
+    table has a known size and can be read column by column.
+    """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where the loss of an executor cannot reach it."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written from them."""

@@ -5,8 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from rotorwatch.functions.grading import FLEET_LIMITS, Limits
 from rotorwatch.operators.loading import grade_messages
@@ -40,6 +39,8 @@ class Ingest(StreamJob):
         limits: Limits = FLEET_LIMITS,
         on_delivery: Callable[[Delivery], None] = lambda delivery: None,
     ):
+        if len({sink.name for sink in sinks}) < len(sinks):
+            raise ValueError("every sink needs a name of its own")
         super().__init__(folder)
         self.name = "_".join([self.name, *(sink.name for sink in sinks)])
         self.sinks = sinks
@@ -49,9 +50,12 @@ class Ingest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return grade_messages(stream, self.limits)
 
+    def shares(self) -> dict[str, Column]:
+        return {sink.name: sink.takes for sink in self.sinks}
+
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        shares = rows.agg(*(F.count_if(sink.takes) for sink in self.sinks)).first()
-        for sink, share in zip(self.sinks, shares):
+        for sink in self.sinks:
+            share = batch.shares[sink.name]
             if share == 0:
                 continue
             began = time.perf_counter()

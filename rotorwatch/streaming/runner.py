@@ -8,7 +8,8 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rotorwatch.sources.replay import DEFAULT_SLICES, replay
@@ -17,6 +18,7 @@ from rotorwatch.sources.workspace import cached
 logger = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.5
+TRIGGER_SETTING = "spark.rotorwatch.triggerInterval"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class Batch:
     number: int
     load: str
     size: int
+    shares: dict[str, int]
     _cleanup: ExitStack
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -47,6 +50,10 @@ class StreamJob(ABC):
         """The part of the job that is a plain streaming transformation."""
         return stream
 
+    def shares(self) -> dict[str, Column]:
+        """Conditions whose rows are counted into `Batch.shares` while a batch is first read."""
+        return {}
+
     @abstractmethod
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         """Store a prepared batch. Spark may hand in the last batch again after a failure."""
@@ -69,13 +76,16 @@ class StreamJob(ABC):
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"{stream_id}-{number}"
         try:
             with ExitStack() as cleanup:
-                size = cleanup.enter_context(cached(rows)).count()
+                counts = (F.count_if(part).alias(name) for name, part in self.shares().items())
+                tally = cleanup.enter_context(cached(rows)).agg(F.count("*"), *counts).collect()[0]
+                size = tally[0]
                 if size == 0 and not self.handles_empty_batches:
                     logger.info("%s: batch %d is empty, skipped", self.name, number)
                     return
-                self.handle(rows, Batch(number, f"{stream_id}-{number}", size, cleanup))
+                self.handle(rows, Batch(number, load, size, tally.asDict(), cleanup))
         except Exception as error:
             logger.error("%s: batch %d failed: %s", self.name, number, error)
             raise
@@ -119,4 +129,7 @@ def supervise(
 def _start(writer: DataStreamWriter, name: str, folder: str, follow: bool) -> StreamingQuery:
     suffix = uuid.uuid5(uuid.NAMESPACE_URL, folder).hex[:8]
     writer = writer.queryName(f"{name}_{suffix}").option("checkpointLocation", f"{folder}/progress")
-    return (writer if follow else writer.trigger(availableNow=True)).start()
+    if follow:
+        interval = SparkSession.active().conf.get(TRIGGER_SETTING, "0 seconds")
+        return writer.trigger(processingTime=interval).start()
+    return writer.trigger(availableNow=True).start()

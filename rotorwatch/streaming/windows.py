@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.clock import DAY, MINUTE, SECOND, event_date, floor_time
+from rotorwatch.functions.clock import HOUR, MINUTE, SECOND, event_date, floor_time
 from rotorwatch.functions.grading import (
     CRITICAL,
     FLEET_LIMITS,
@@ -233,8 +233,8 @@ class EscalationWatch(StreamJob):
         span: timedelta = 10 * MINUTE,
         limits: Limits = FLEET_LIMITS,
     ):
-        if span > DAY:
-            raise ValueError("the span must not exceed a day")
+        if span > 6 * HOUR:
+            raise ValueError("the span must not exceed six hours")
         super().__init__(folder)
         self.span = span
         self.limits = limits
@@ -254,32 +254,20 @@ class EscalationWatch(StreamJob):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         self.alerts.write(rows, batch.load)
-        time = F.col("event_time")
-        nearby = self._alerts_near(rows, batch)
-        affected = nearby.where(has_level(CRITICAL) & (time >= F.col("first_new")))
+        time, reach = F.col("event_time"), F.lit(2 * self.span)
+        around = rows.select(F.explode(F.array(time - reach, time + reach)).alias("event_time"))
+        stored = self.alerts.scan(dates_of(around))
+        probes = stored.where(has_level(CRITICAL)).select("seq", "machine_id", "event_time")
+        warnings = stored.where(has_level(WARNING))
         figures = {
             "warnings": count(),
             "first_warning_at": lowest(time),
             "last_warning_at": highest(time),
         }
-        warnings = nearby.where(has_level(WARNING))
-        probes = affected.select("seq", "machine_id", "event_time")
-        counted = look_back(probes, warnings, self.span, "seq", figures, batch.hold)
+        counted = look_back(probes, warnings, self.span, "seq", figures, rows, batch.hold)
         escalated = batch.hold(counted.where(F.col("warnings") > 0))
         self.escalations.upsert(escalated, ["seq"], batch.number)
 
-    def _alerts_near(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """The stored alerts within one span of the period that the batch covers for their machine."""
-        time, span = F.col("event_time"), F.lit(self.span)
-        dates = dates_of(rows.select(F.explode(F.array(time - span, time, time + span))), "col")
-        periods = rows.groupBy("machine_id").agg(
-            F.min(time).alias("first_new"), F.max(time).alias("last_new")
-        )
-        stored = self.alerts.scan(dates)
-        joined = lookup_join(stored, periods, ["machine_id"], "seq", "inner")
-        nearby = joined.where(time.between(F.col("first_new") - span, F.col("last_new") + span))
-        return batch.hold(nearby.select(*self.alerts.columns, "first_new"))
-
 
 def _duration(length: timedelta) -> str:
     return f"{length // SECOND} seconds"
