@@ -52,7 +52,8 @@ def severity(limits: Limits = FLEET_LIMITS) -> Column:
 
 def has_level(*levels: str) -> Column:
     """Whether `anomaly_level` is exactly one of `levels`; false if it is null."""
-    return F.coalesce(F.col("anomaly_level").isin(*levels), F.lit(False))
+    level = F.col("anomaly_level")
+    return level.isNotNull() & level.isin(*levels)
 
 
 def is_alert() -> Column:

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.models.features import as_vector, wear_signs, with_prior
 from rotorwatch.operators.incidents import with_next_day_failure
+from rotorwatch.sources.workspace import cached
 
 
 def train_risk_model(days: DataFrame, failures: DataFrame, cutoff: date, path: str) -> None:
@@ -18,12 +18,13 @@ def train_risk_model(days: DataFrame, failures: DataFrame, cutoff: date, path: s
     examples = with_next_day_failure(settled, failures).select(
         as_vector(signs), F.col("failed_next_day").cast("double").alias("label")
     )
-    examples = with_prior(examples, len(signs), [{"label": 0.0}, {"label": 1.0}])
-    LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(examples).save(path)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+    with cached(with_prior(examples, len(signs), [{"label": 0.0}, {"label": 1.0}])) as training:
+        regression.fit(training).save(path)
 
 
 def score_risk(days: DataFrame, path: str) -> DataFrame:
     """The `risk` of each machine day under the stored model."""
     inputs = days.select("machine_id", "event_date", as_vector(wear_signs()))
-    scored = LogisticRegressionModel.load(path).transform(inputs)
-    return scored.select("machine_id", "event_date", vector_to_array("probability")[1].alias("risk"))
+    scored = GeneralizedLinearRegressionModel.load(path).transform(inputs)
+    return scored.select("machine_id", "event_date", F.col("prediction").alias("risk"))

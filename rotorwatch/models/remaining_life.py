@@ -1,23 +1,29 @@
-"""Days until a bearing fails, by Weibull survival regression on signs of wear.
+"""Days until a bearing fails, from a survival model with a failure rate for each period ahead.
 
-A bearing that has not failed by the end of the records has lasted at least that long. Survival
-regression uses this, where a plain regression on the failed ones would be too gloomy.
+Signs of wear tell much about the next days and nothing about next month, so each of the first days
+has a rate of its own that depends on them, and all later time shares the fleet's background rate.
+The rates are fitted by Poisson regression on the time spent in each period. That also uses the
+bearings that had not failed when the records ended; leaving them out would be too gloomy.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import days_between, event_date, moment
 from rotorwatch.models.features import as_vector, wear_signs, with_prior
-from rotorwatch.sources.workspace import materialise
+from rotorwatch.sources.workspace import cached, materialise
 
 QUANTILES = {"days_low": 0.1, "days_left": 0.5, "days_high": 0.9}
-# The regression takes the logarithm of a lifetime, so none may be 0.
-SHORTEST_LIFE_DAYS = 1 / 24
+DAYS_WITH_OWN_RATE = 3
+# Older dates are not used: a clock reset to the year 2000 would pass for decades without a failure.
+RECORD_DAYS = 365
+# A failure on the stroke of midnight still needs some time in which to happen.
+SHORTEST_LIFE_DAYS = 0.01
 
 
 def estimate_remaining_life(
@@ -30,29 +36,55 @@ def estimate_remaining_life(
     machine without any news gets the estimate for a healthy bearing.
     """
     as_of = F.date_add("event_date", 1).cast("timestamp_ntz")
-    signs = [F.when(F.col("failed_at").isNull(), sign) for sign in wear_signs()]
-    inputs = [*signs, F.col("failed_at").isNotNull()]
-    history = materialise(_with_next_failure(days, failures, today))
+    period, replaced = F.col("period"), F.col("failed_at").isNotNull()
+    periods = F.explode(F.sequence(F.lit(0), F.lit(DAYS_WITH_OWN_RATE)))
+    signs = [F.lit(1), replaced.cast("int"), *(F.when(~replaced, sign) for sign in wear_signs())]
+    history = materialise(_with_next_failure(days, failures, today).withColumn("signs", F.array(signs)))
+    inputs = [
+        F.expr(f"if(period = {day}, signs[{place}], 0)")
+        for day in range(DAYS_WITH_OWN_RATE)
+        for place in range(len(signs))
+    ]
 
     lifetime = days_between(as_of, F.coalesce("next_failure", moment(today)))
-    examples = history.where(as_of < moment(today)).select(
-        as_vector(inputs),
-        F.greatest(lifetime, F.lit(SHORTEST_LIFE_DAYS)).alias("label"),
-        F.col("next_failure").isNotNull().cast("double").alias("censor"),
+    remaining = F.greatest(lifetime, F.lit(SHORTEST_LIFE_DAYS)) - period
+    ends_here = (remaining <= 1) | (period == DAYS_WITH_OWN_RATE)
+    examples = (
+        history.withColumn("period", periods)
+        .where((as_of < moment(today)) & (remaining > 0))
+        .select(
+            as_vector(inputs),
+            (ends_here & F.col("next_failure").isNotNull()).cast("double").alias("label"),
+            F.log(F.when(ends_here, remaining).otherwise(1)).alias("log_days"),
+        )
+    )
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="log_days", regParam=1e-3, tol=1e-2
     )
-    prior = [{"label": 10.0, "censor": 1.0}, {"label": 100.0, "censor": 1.0}]
-    model = AFTSurvivalRegression(
-        quantileProbabilities=list(QUANTILES.values()), quantilesCol="days", maxIter=30, tol=1e-4
-    ).fit(with_prior(examples, len(inputs), prior))
+    with cached(with_prior(examples, len(inputs), [{"label": 1.0, "log_days": 4.0}])) as training:
+        model = regression.fit(training)
 
     latest = machines.select("machine_id").join(history.where("is_latest"), "machine_id", "left")
-    estimates = vector_to_array("days")
-    return model.transform(latest.select("*", as_vector(inputs))).select(
-        "machine_id",
-        F.coalesce(as_of, moment(today)).alias("as_of"),
-        F.col("lift").alias("temperature_lift"),
-        *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+    ahead = latest.withColumn("signs", F.array(signs)).withColumn("period", periods)
+    rates = (
+        model.transform(ahead.select("*", as_vector(inputs), F.lit(0.0).alias("log_days")))
+        .groupBy(
+            "machine_id",
+            F.coalesce(as_of, moment(today)).alias("as_of"),
+            F.col("lift").alias("temperature_lift"),
+        )
     )
+    by_period = [F.max(F.when(period == n, F.col("prediction"))) for n in range(DAYS_WITH_OWN_RATE + 1)]
+    return rates.agg(*(_days_until(share, by_period).alias(name) for name, share in QUANTILES.items()))
+
+
+def _days_until(share: float, rates: Sequence[Column]) -> Column:
+    """When `share` of such bearings have failed, given a rate per day; the last rate goes on."""
+    days, hazard_left = F.lit(0.0), F.lit(-math.log(1 - share))
+    for rate in rates[:-1]:
+        days += F.least(F.greatest(hazard_left / rate, F.lit(0)), F.lit(1))
+        hazard_left -= rate
+    return days + F.greatest(hazard_left / rates[-1], F.lit(0))
 
 
 def _with_next_failure(days: DataFrame, failures: DataFrame, today: date) -> DataFrame:
@@ -64,7 +96,7 @@ def _with_next_failure(days: DataFrame, failures: DataFrame, today: date) -> Dat
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.join(breakdowns, ["machine_id", "event_date"], "full")
-        .where(F.col("event_date") < today)
+        .where(F.datediff(F.lit(today), "event_date").between(1, RECORD_DAYS))
         .withColumns(
             {
                 "next_failure": F.min("failed_at").over(later),

@@ -31,6 +31,8 @@ STEP_SCALE = (250.0, 3.0)
 # After a longer pause a machine may restart at any speed, so that step is not judged.
 MAX_PAUSE_MICROS = 300e6
 MIN_JUDGED_STEPS = 4
+# No error counts for more than this many typical changes, so a lasting fault outweighs one spike.
+WILD_ERROR = 4
 # A stretch is erratic above this quantile of the training scores, and frozen below this score.
 ERRATIC_QUANTILE = 0.995
 FROZEN_SCORE = 0.02
@@ -115,7 +117,7 @@ class SequenceModel:
         @F.arrow_udf("double")
         def mean_error(batch: pa.Array) -> pa.Array:
             memory, steps, judged = _unroll(batch, weights)
-            errors = ((steps - memory @ readout) ** 2).mean(axis=2) * judged
+            errors = ((steps - memory @ readout) ** 2).clip(max=WILD_ERROR**2).mean(axis=2) * judged
             counts = judged.sum(axis=1)
             return pa.array(errors.sum(axis=1) / counts.clip(1), mask=counts < MIN_JUDGED_STEPS)
 

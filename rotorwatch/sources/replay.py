@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from rotorwatch.sources.topics import FolderTopic
 
 DEFAULT_SLICES = 3
+SAMPLES_PER_SLICE = 200
 
 
 def slices_of(rows: DataFrame, order: str, slices: int = DEFAULT_SLICES) -> list[DataFrame]:
     """All rows, in consecutive ranges of the non-null column `order` that are about equally full."""
-    shares = [number / slices for number in range(1, slices)]
-    bounds = rows.agg(F.percentile_approx(order, shares, 100 * slices).cast("array<string>"))
-    texts = (bounds.first()[0] or []) if shares else []
+    share = min(SAMPLES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+    in_order = F.sort_array(F.collect_list(order)).cast("array<string>")
+    sample = rows.sample(share, seed=0).agg(in_order).first()[0]
+    texts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
     column, kind = F.col(order), rows.schema[order].dataType
     within = [column <= F.lit(text).cast(kind) for text in dict.fromkeys(texts)]
     edges = pairwise([F.lit(False), *within, F.lit(True)])

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rotorwatch.operators.skew import MIN_CHUNK_ROWS_SETTING
+from rotorwatch.operators.skew import DEFAULT_MIN_CHUNK_ROWS, MIN_CHUNK_ROWS_SETTING
 from rotorwatch.session import build_session
 from tests import awkward_data
 
@@ -44,6 +44,12 @@ def setting(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def uncut(setting):
+    """The production chunk size, under which small tables are not cut at all."""
+    setting(MIN_CHUNK_ROWS_SETTING, DEFAULT_MIN_CHUNK_ROWS)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the given data sets."""

@@ -4,7 +4,6 @@ import inspect
 
 import pytest
 
-from rotorwatch.operators.skew import DEFAULT_MIN_CHUNK_ROWS, MIN_CHUNK_ROWS_SETTING
 from rotorwatch.plans import all_jobs
 from tests.support import assert_same_table, query
 
@@ -35,8 +34,7 @@ def test_job_equals_its_sql_on_awkward_rows(spark, awkward_dir, name):
         "grade_with_dated_thresholds",
     ],
 )
-def test_job_equals_its_sql_on_given_data_without_chunks(spark, small_dir, setting, name):
-    setting(MIN_CHUNK_ROWS_SETTING, DEFAULT_MIN_CHUNK_ROWS)
+def test_job_equals_its_sql_on_given_data_without_chunks(spark, small_dir, uncut, name):
     assert_same_table(JOBS[name](spark, small_dir).toArrow(), query(small_dir, SQL[name]))
 
 
