@@ -52,21 +52,17 @@ def decode(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> Dat
 def parse_records(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> DataFrame:
     """Add the struct `record`, which is null unless the payload is one JSON object.
 
-    Nearly every payload fits the declared types and is parsed once. The rest are parsed again with
-    the integers left untyped, which tells a bad field from a bad message and lets the last of a
-    repeated key win even when it is the invalid one.
+    Integers are parsed as variants and checked afterwards. The parser then never fails on a field,
+    so a bad field is told from a bad message, and the last of a repeated key wins even if invalid.
     """
-    text = payload_text(F.col("payload"))
-    typed, untyped = F.col("_typed"), F.col("_untyped")
-    retry = F.when(typed.isNull(), parse_enclosed(text, _struct_type(fields, "VARIANT")))
-    values = [_field_value(field, typed, untyped).alias(field.column) for field in fields]
+    members = (f"`{f.key}`: {'VARIANT' if f.kind is Kind.INTEGER else 'STRING'}" for f in fields)
+    parsed = parse_enclosed(payload_text(F.col("payload")), f"STRUCT<{', '.join(members)}>")
+    record = F.col("record")
+    values = (_checked(record[field.key], field.kind).alias(field.column) for field in fields)
     return (
-        messages.withColumn("_typed", parse_enclosed(text, _struct_type(fields, "INT")))
-        .withColumn("_typed", enclosed_value(typed))
-        .withColumn("_untyped", retry)
-        .withColumn("_untyped", enclosed_value(untyped))
-        .withColumn("record", F.when(typed.isNotNull() | untyped.isNotNull(), F.struct(*values)))
-        .drop("_typed", "_untyped")
+        messages.withColumn("record", parsed)
+        .withColumn("record", enclosed_value(record))
+        .withColumn("record", F.when(record.isNotNull(), F.struct(*values)))
     )
 
 
@@ -78,17 +74,7 @@ def flatten(records: DataFrame) -> DataFrame:
     return records.select("*", F.inline(F.array("record"))).drop("record")
 
 
-def _struct_type(fields: Sequence[Field], integer_type: str) -> str:
-    members = (
-        f"`{field.key}`: {integer_type if field.kind is Kind.INTEGER else 'STRING'}"
-        for field in fields
-    )
-    return f"STRUCT<{', '.join(members)}>"
-
-
-def _field_value(field: Field, typed: Column, untyped: Column) -> Column:
-    fallback = untyped[field.key]
-    if field.kind is Kind.INTEGER:
-        fallback = F.when(F.schema_of_variant(fallback) == "BIGINT", fallback.try_cast("int"))
-    value = F.coalesce(typed[field.key], fallback)
-    return parse_time(value) if field.kind is Kind.TIME else value
+def _checked(value: Column, kind: Kind) -> Column:
+    if kind is Kind.INTEGER:
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return parse_time(value) if kind is Kind.TIME else value

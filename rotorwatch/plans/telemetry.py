@@ -17,8 +17,8 @@ from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS, REJECTED_MESSA
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.stores import AppendTable
-from rotorwatch.sources.tables import read_table, stream_table, table_path
-from rotorwatch.sources.topics import FolderTopic, Start
+from rotorwatch.sources.tables import read_table, stream_table
+from rotorwatch.sources.topics import FolderTopic, Start, starting_at
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming import sinks
 from rotorwatch.streaming.drill import recovery_drill
@@ -49,7 +49,7 @@ def telemetry_ingest_stream(
     """Stream the topic into the log and the quarantine under `target`, and return the log."""
     target = target or new_folder(spark, "ingest")
     log = sinks.log_sink(spark, target)
-    messages = FolderTopic(table_path(data_dir, "sensor_telemetry")).stream(spark, start)
+    messages = starting_at(stream_table(spark, data_dir, "sensor_telemetry"), start)
     Ingest(target, [log, sinks.quarantine_sink(spark, target)], limits).run(messages)
     return log.table.read()
 

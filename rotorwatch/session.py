@@ -16,6 +16,7 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

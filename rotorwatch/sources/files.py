@@ -17,6 +17,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created earlier in the same run."""
     system, location = _locate(spark, path)

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rotorwatch.schemas import TABLES
+from rotorwatch.schemas import MESSAGE, POSITION_COLUMNS, TABLES
+from rotorwatch.sources import files
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies, as a glob: the file stream source takes a single file in no other form."""
-    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+# Spark cuts no file finer than 4 MB, but that much compressed JSON is seconds of parsing.
+SMALLEST_SPLIT_BYTES = 4 << 20
+MESSAGE_BYTES_PER_TASK = 256 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(path), name, path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    glob = f"{data_dir}/{{{name}.parquet}}"  # the file source takes a single file in no other form
+    stream = spark.readStream.schema(TABLES[name]).parquet(glob)
+    return _on_all_cores(stream, name, f"{data_dir}/{name}.parquet")
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
@@ -34,3 +37,13 @@ def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataF
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _on_all_cores(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Spread a table of messages that is too small for Spark to split; others are left as read."""
+    if TABLES[name] != MESSAGE:
+        return rows
+    size = files.size(rows.sparkSession, path)
+    tasks = min(size // MESSAGE_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    splits = size // SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, *POSITION_COLUMNS) if tasks > 2 * splits else rows

@@ -21,7 +21,7 @@ def plan_of(capsys):
 def test_grading_the_topic_needs_no_shuffle_no_python_and_no_repeated_parse(spark, small_dir, plan_of):
     plan = plan_of(telemetry.current_alerts(spark, small_dir))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("from_json(") == 2  # the typed parse, and the retry for what it refuses
+    assert plan.count("from_json(") == 1
     assert "msg_key" not in plan
 
 
