@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.measures import plausible
 from rotorwatch.operators.joins import lookup_join
 
-PROFILE = (
-    "machine_id STRING, mean_rpm DOUBLE, mean_temperature DOUBLE, rpm_variance DOUBLE, "
-    "temperature_variance DOUBLE, covariance DOUBLE, determinant DOUBLE"
-)
-
 # The 99.9% point of the chi-squared distribution with two degrees of freedom.
 ANOMALY_SCORE = 13.816
 

@@ -27,14 +27,16 @@ SHORTEST_LIFE_DAYS = 0.01
 
 
 def estimate_remaining_life(
-    days: DataFrame, failures: DataFrame, machines: DataFrame, today: date
+    days: DataFrame, failures: DataFrame, machines: DataFrame, today: date | None = None
 ) -> DataFrame:
     """Per registered machine, the median `days_left` and the range that holds 80% of outcomes.
 
-    Only what is dated before `today` is used. Days count from `as_of`, the midnight after the last
-    date with news of the machine. A bearing that failed on that date counts as replaced, and a
-    machine without any news gets the estimate for a healthy bearing.
+    Only what is dated before `today` is used; by default that is the day after the last reported
+    failure. Days count from `as_of`, the midnight after the last date with news of the machine. A
+    bearing that failed on that date counts as replaced, and one without any news as healthy.
     """
+    today = today or failures.agg(F.date_add(F.max(event_date("failed_at")), 1)).first()[0]
+    today = today or date.today()
     as_of = F.date_add("event_date", 1).cast("timestamp_ntz")
     period, replaced = F.col("period"), F.col("failed_at").isNotNull()
     periods = F.explode(F.sequence(F.lit(0), F.lit(DAYS_WITH_OWN_RATE)))

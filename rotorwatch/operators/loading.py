@@ -67,7 +67,10 @@ def reconcile_delivery(published: DataFrame, log: DataFrame, quarantine: DataFra
 def rebuild(
     archive: DataFrame, log: LogTable, quarantine: AppendTable, limits: Limits = FLEET_LIMITS
 ) -> None:
-    """Store each distinct reading of the archived messages once, under its smallest message id."""
+    """Store each distinct reading of the archived messages once.
+
+    A row takes the smallest id and broker time of its messages, so every run gives the same rows.
+    """
     with cached(grade_messages(archive, limits).drop("alert_message")) as rows:
         quarantine.write(rows.where(~accepted()), ARCHIVE_LOAD)
         _store_distinct(rows.where(accepted()), log, limits)
@@ -123,5 +126,7 @@ def _valid_uploads(uploads: DataFrame, quarantine: AppendTable, load: str) -> Da
 
 
 def _store_distinct(rows: DataFrame, log: LogTable, limits: Limits) -> None:
-    distinct = rows.groupBy(*READING_COLUMNS).agg(F.min("id").alias("id"))
-    log.bulk_load(grade(stamp(distinct), limits), ARCHIVE_LOAD)
+    distinct = rows.groupBy(*READING_COLUMNS).agg(
+        F.min("id").alias("id"), F.min("broker_time").alias("processed_at")
+    )
+    log.bulk_load(grade(distinct, limits), ARCHIVE_LOAD)

@@ -16,7 +16,6 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rotorwatch.operators.skew import CUT_JSON, Cut, find_cuts, is_hot, key_hash
 
@@ -164,33 +163,6 @@ class Series:
         joined = self.chunked.join(summaries, same_chunk, "left")
         return replace(self, chunked=joined.drop(*renamed.values()))
 
-    def _scan(self, columns: dict[str, Running], direction: Callable, last_by: Callable) -> Self:
-        def passed(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            ordered = Window.partitionBy(*groups).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-        def summary(running: Running) -> Column:
-            if not running.needs_order:
-                return running.aggregate(running.value)
-            return last_by(running.value, F.when(running.value.isNotNull(), F.struct(*self.order)))
-
-        own_chunk = passed([CHUNK, *self.keys], self.order)
-        near = {name: run.aggregate(run.value).over(own_chunk) for name, run in columns.items()}
-        scanned = self.transform(lambda rows: rows.withColumns(near))
-        far = dict.fromkeys(columns, F.lit(None))
-        if self.hot is not None:
-            other_chunks = passed(self.keys, [CHUNK])
-            summaries = self.hot_rows.groupBy(CHUNK, *self.keys).agg(
-                *(summary(run).alias(name) for name, run in columns.items())
-            )
-            carried = F.struct(
-                *(run.aggregate(F.col(name)).over(other_chunks).alias(name) for name, run in columns.items())
-            )
-            scanned = scanned.attach(summaries.select(*self.keys, CHUNK, carried.alias("_far")))
-            far = {name: F.col("_far")[name] for name in columns}
-        whole = {name: run.combine(F.col(name), far[name]) for name, run in columns.items()}
-        return scanned.transform(lambda rows: rows.withColumns(whole).drop("_far"))
-
     def _lead_in(self, length: int) -> DataFrame:
         """For each chunk, copies of at least the `length` rows that precede it."""
         backwards = Window.partitionBy(CHUNK, *self.keys).orderBy(*map(F.desc, self.order))
@@ -225,11 +197,11 @@ def _count_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence[Cut]) -> D
     This is a binary search with one projection per bit of the answer, which keeps it inside
     generated code. Each projection holds the cuts of its level of the search tree as a constant.
     """
-    rows = rows.withColumns({"_place": place, CHUNK: F.lit(0)})
-    array_type = ArrayType(rows.schema["_place"].dataType)
+    ((_, place_type),) = rows.select(place).dtypes
+    rows = rows.withColumns({"_place": place.cast(place_type), CHUNK: F.lit(0)})
     next_bit = F.expr(f"2 * {CHUNK} + if(get(_level, {CHUNK}) <= _place, 1, 0)")
     for bit in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.place for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        rows = rows.withColumn("_level", F.from_json(F.lit(f"[{level}]"), array_type, CUT_JSON))
-        rows = rows.withColumn(CHUNK, next_bit)
+        constant = F.from_json(F.lit(f"[{level}]"), f"array<{place_type}>", CUT_JSON)
+        rows = rows.withColumn("_level", constant).withColumn(CHUNK, next_bit)
     return rows.drop("_place", "_level")

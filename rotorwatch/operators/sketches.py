@@ -11,7 +11,6 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
-DAILY_SKETCH = "event_date DATE, readings BIGINT, machines BINARY, alerting BINARY"
 
 
 def sensor_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -156,9 +156,9 @@ def daily_temperature_forecast(
 
 
 def remaining_life_estimate(
-    spark: SparkSession, data_dir: str, today: date = date(2025, 3, 22)
+    spark: SparkSession, data_dir: str, today: date | None = None
 ) -> DataFrame:
-    """For each bearing, the days left until it fails as far as was known before `today`."""
+    """For each bearing, the days left until it fails, with a range of uncertainty."""
     return estimate_remaining_life(
         _machine_days(spark, data_dir),
         read_table(spark, data_dir, "bearing_failures"),

@@ -74,7 +74,7 @@ class AppendTable:
 
 
 class VersionedTable:
-    """Rows that change in numbered versions: `<path>/version=<n>/[event_date=<date>/]`.
+    """Rows that change in numbered versions: `<path>/version=<n>-<attempt>/[event_date=<date>/]`.
 
     A version holds the whole table or, with `dated_by`, only the dates that it changed. It counts
     once Spark has marked its folder as complete, so readers never see half a change, and a version
@@ -89,12 +89,16 @@ class VersionedTable:
         self.schema = schema
         self.dated_by = dated_by
         self.columns = StructType.fromDDL(schema).names
-        self._written_here: list[int] = []
+        self._written_here: dict[int, str] = {}
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        numbers = map(int, _folder_values(self.spark, self.path, "version"))
-        return sorted(n for n in numbers if files.exists(self.spark, f"{self._folder(n)}/_SUCCESS"))
+    def versions(self) -> dict[int, str]:
+        """The folder of each complete version, oldest first."""
+        complete = {}
+        for attempt in _folder_values(self.spark, self.path, "version"):
+            folder = f"{self.path}/version={attempt}"
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                complete[int(attempt.partition("-")[0])] = folder
+        return dict(sorted(complete.items()))
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a new table."""
@@ -102,14 +106,11 @@ class VersionedTable:
 
     def read(self, before: int | None = None, dates: Dates | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a version; optionally only some dates."""
-        newest = self._newest_parts(before)
-        folders = [
-            self._folder(version) + (f"/event_date={day}" if day else "")
-            for day, version in newest.items()
-            if dates is None or day in map(str, dates)
-        ]
-        if not folders:
+        parts = self._parts(before)
+        wanted = parts.keys() if dates is None else parts.keys() & map(str, dates)
+        if not wanted:
             return no_rows(self.spark, self.schema)
+        folders = (f"{parts[day]}/event_date={day}" if day else parts[day] for day in wanted)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, rows: DataFrame, version: int) -> None:
@@ -119,11 +120,11 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         if version == latest:
             return
-        folders = {"event_date": event_date(self.dated_by)} if self.dated_by else {}
-        writer = rows.select(*self.columns).withColumns(folders).write.partitionBy(*folders)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
-        self._written_here.append(version)
+        folder = f"{self.path}/version={new_load(str(version))}"
+        dating = {"event_date": event_date(self.dated_by)} if self.dated_by else {}
+        writer = rows.select(*self.columns).withColumns(dating).write.partitionBy(*dating)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._written_here[version] = folder
         self._drop_superseded()
 
     def merge(
@@ -145,28 +146,23 @@ class VersionedTable:
 
         self.merge(changes.select(*self.columns), version, replace_by_key)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _newest_parts(self, before: int | None) -> dict[str | None, int]:
-        """The newest version that holds each date; an undated table has the single part None."""
+    def _parts(self, before: int | None) -> dict[str | None, str]:
+        """The newest version folder that holds each date; an undated table is the one part None."""
         newest = {}
-        for version in self.versions():
-            if before is not None and version >= before:
-                break
-            folder = self._folder(version)
-            parts = _folder_values(self.spark, folder, "event_date") if self.dated_by else [None]
-            newest.update(dict.fromkeys(parts, version))
+        for version, folder in self.versions().items():
+            if before is None or version < before:
+                held = _folder_values(self.spark, folder, "event_date") if self.dated_by else [None]
+                newest.update(dict.fromkeys(held, folder))
         return newest
 
     def _drop_superseded(self) -> None:
-        """Remove old versions that this object wrote and that no recent version still shows."""
-        old = self._written_here[: -self.VERSIONS_KEPT]
-        if old:
-            shown = self._newest_parts(before=self._written_here[-self.VERSIONS_KEPT] + 1)
-            for version in set(old) - set(shown.values()):
-                files.remove_own(self.spark, self._folder(version))
-                self._written_here.remove(version)
+        """Remove old folders that this object wrote and that no recent version still shows."""
+        own = list(self._written_here)
+        if len(own) > self.VERSIONS_KEPT:
+            shown = self._parts(before=own[-self.VERSIONS_KEPT] + 1).values()
+            for version in own[: -self.VERSIONS_KEPT]:
+                if self._written_here[version] not in shown:
+                    files.remove_own(self.spark, self._written_here.pop(version))
 
 
 def _folder_values(spark: SparkSession, path: str, column: str) -> list[str]:

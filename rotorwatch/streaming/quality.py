@@ -32,7 +32,9 @@ class Deduplicator(StreamJob):
         complete = rows.where(~incomplete)
         arrivals = complete.groupBy(*READING_COLUMNS).agg(F.min("seq").alias("seq"))
         stored = self.firsts.scan(dates_of(complete)).where(F.col("load") != batch.load)
-        self.firsts.write(arrivals.join(stored, READING_COLUMNS, "left_anti"), batch.load)
+        # Looking the batch up in the table, not the reverse, spares a small batch the table's shuffle.
+        repeats = stored.join(arrivals, READING_COLUMNS, "left_semi")
+        self.firsts.write(arrivals.join(repeats, READING_COLUMNS, "left_anti"), batch.load)
 
 
 class QualityScore(StreamJob):

@@ -105,7 +105,7 @@ def test_a_rebuild_can_be_repeated_whole_or_for_one_date(spark, awkward_dir, tmp
     runs = []
     for _ in range(2):
         loading.rebuild(archive, stored, quarantine)
-        runs.append((tuples(stored.read().drop("processed_at")), quarantine.read().count()))
+        runs.append((tuples(stored.read()), quarantine.read().count()))
     assert runs[0] == runs[1]
 
     files = set(Path(stored.path).rglob("*.parquet"))

@@ -35,7 +35,7 @@ def test_an_upsert_rewrites_only_its_dates_and_only_once(spark, tmp_path):
         stored.upsert(table(spark, ROW, [("a", at(), value)]), ["key"], 1)
     assert tuples(stored.read(), "key", "value") == [("a", 2), ("b", 1), ("c", 1)]
     assert tuples(stored.read(before=1), "value") == [(1,)] * 3
-    assert [path.name for path in tmp_path.glob("version=1/event*")] == ["event_date=2025-03-10"]
+    assert [path.name for path in tmp_path.glob("version=1-*/event*")] == ["event_date=2025-03-10"]
     with pytest.raises(ValueError, match="cannot go back"):
         stored.write(no_rows(spark, ROW), 0)
 
@@ -45,7 +45,7 @@ def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_pat
     stored.write(table(spark, ROW, [("old",)]), 0)
     unmarked = table(spark, ROW, [("torn",)]).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "version=1"))
+    unmarked.parquet(str(tmp_path / "version=1-torn"))
     assert tuples(stored.read(), "key") == [("old",)]
     stored.write(no_rows(spark, ROW), 1)
     assert tuples(stored.read()) == []
@@ -57,7 +57,7 @@ def test_a_table_prunes_only_superseded_versions_of_its_own_run(spark, tmp_path)
     stored.VERSIONS_KEPT = 2
     for version, day in enumerate([1, 0, 0, 0, 0], 1):
         stored.write(table(spark, ROW, [("a", at(days=day), version)]), version)
-    assert stored.versions() == [0, 1, 4, 5]
+    assert list(stored.versions()) == [0, 1, 4, 5]
     assert tuples(stored.read(before=5), "value") == [(1,), (4,)]
 
 
