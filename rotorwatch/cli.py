@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--jdbc-url", help="also append to the log in this database")
     _add_database_options(options)
     options.add_argument(
-        "--start", type=_start, default="earliest", help='earliest, latest, or {"partition": offset}'
+        "--start", type=_start, default="earliest", help='earliest, latest or {"partition": offset}'
     )
     options.add_argument("--max-per-batch", type=int, help="cap on the messages in one batch")
     options.add_argument("--follow", action="store_true", help="keep waiting for new messages")

@@ -64,7 +64,7 @@ def parse_enclosed(text: Column, value_type: str) -> Column:
 
 
 def enclosed_value(parsed: Column) -> Column:
-    """The value from `parse_enclosed`, or null if the text was malformed or did not fit the type."""
+    """The value from `parse_enclosed`; null if the text was malformed or of another type."""
     items = parsed["items"]
     whole = parsed["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
     return F.when(whole, F.get(items, 0))

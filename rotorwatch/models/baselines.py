@@ -25,7 +25,8 @@ def recalibrate(log: DataFrame, register: VersionedTable, min_readings: int = 30
     version = register.next_version()
     registered = register.read(before=version)
     details = registered.drop("rpm_baseline", "temp_baseline")
-    register.upsert(estimates.where(trusted).join(details, "machine_id", "left"), ["machine_id"], version)
+    changes = estimates.where(trusted).join(details, "machine_id", "left")
+    register.upsert(changes, ["machine_id"], version)
 
     action = F.when(F.col("known").isNull(), "inserted").when(trusted, "updated").otherwise("kept")
     return (

@@ -14,12 +14,11 @@ from rotorwatch.sources.workspace import cached
 def train_risk_model(days: DataFrame, failures: DataFrame, cutoff: date, path: str) -> None:
     """Learn from the machine days whose outcome was known before `cutoff`, and store the model."""
     settled = days.where(F.date_add("event_date", 1) < cutoff)
-    signs = wear_signs()
     examples = with_next_day_failure(settled, failures).select(
-        as_vector(signs), F.col("failed_next_day").cast("double").alias("label")
+        as_vector(wear_signs()), F.col("failed_next_day").cast("double").alias("label")
     )
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
-    with cached(with_prior(examples, len(signs), [{"label": 0.0}, {"label": 1.0}])) as training:
+    with cached(with_prior(examples, [{"label": 0.0}, {"label": 1.0}])) as training:
         regression.fit(training).save(path)
 
 

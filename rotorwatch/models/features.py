@@ -50,17 +50,21 @@ def wear_signs() -> list[Column]:
     lift = F.col("lift")
     ramps = [_ramp(lift, low, high) for low, high in zip(LIFT_KNOTS, LIFT_KNOTS[1:])]
     late_in_day = F.col("hour") / 24 - 0.5
-    return [*ramps, _ramp(F.col("rise"), -6, 6) - 0.5, ramps[0] * late_in_day, ramps[3] * late_in_day]
+    rising = _ramp(F.col("rise"), -6, 6) - 0.5
+    warm, hot = ramps[0], ramps[3]
+    return [*ramps, rising, warm * late_in_day, hot * late_in_day]
 
 
 def as_vector(inputs: Sequence[Column]) -> Column:
     """Model inputs as the column `features`, with 0 for an unknown one."""
-    known = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in inputs)
-    return array_to_vector(F.array(*known)).alias("features")
+    zero = F.lit(0.0)
+    vector = array_to_vector(F.array(*(F.coalesce(value, zero) for value in inputs)))
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
 
 
-def with_prior(examples: DataFrame, width: int, outcomes: Sequence[dict[str, float]]) -> DataFrame:
-    """Add a featureless example per outcome: a weak prior, so that a new fleet still gets a model."""
+def with_prior(examples: DataFrame, outcomes: Sequence[dict[str, float]]) -> DataFrame:
+    """Add a featureless example per outcome: a weak prior, for a fleet without history."""
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     structs = (F.struct(*(F.lit(v).alias(name) for name, v in row.items())) for row in outcomes)
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         as_vector([F.lit(0)] * width), F.inline(F.array(*structs))

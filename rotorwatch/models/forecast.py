@@ -47,7 +47,7 @@ def forecast_temperature(days: DataFrame, cutoff: date) -> DataFrame:
     )
     change = (F.col("actual") - F.col("previous")).alias("label")
     examples = cases.where(F.col("event_date") < cutoff).select("features", change)
-    examples = with_prior(examples, len(inputs), [{"label": -1.0}, {"label": 1.0}])
+    examples = with_prior(examples, [{"label": -1.0}, {"label": 1.0}])
     model = LinearRegression(regParam=0.05, solver="normal").fit(examples)
     return model.transform(cases.where(F.col("event_date") >= cutoff)).select(
         "machine_id",

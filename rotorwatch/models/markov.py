@@ -25,7 +25,7 @@ def critical_risk(log: DataFrame, steps: int = 30) -> DataFrame:
     def one_more_step(risk: Column, _: Column) -> Column:
         def from_level(origin: str) -> Column:
             share = F.col(origin)
-            reached = share[CRITICAL] + share[NORMAL] * risk[NORMAL] + share[WARNING] * risk[WARNING]
+            reached = share[CRITICAL] + sum(share[via] * risk[via] for via in OPEN_LEVELS)
             return F.coalesce(reached, F.lit(0.0)).alias(origin)
 
         return F.struct(*map(from_level, OPEN_LEVELS))

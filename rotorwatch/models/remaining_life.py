@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,8 @@ from rotorwatch.models.features import as_vector, wear_signs, with_prior
 from rotorwatch.sources.workspace import cached, materialise
 
 QUANTILES = {"days_low": 0.1, "days_left": 0.5, "days_high": 0.9}
-DAYS_WITH_OWN_RATE = 3
+# Each period is the day of that number, except the last, which has no end.
+PERIODS = [0, 1, 2, 3]
 # Older dates are not used: a clock reset to the year 2000 would pass for decades without a failure.
 RECORD_DAYS = 365
 # A failure on the stroke of midnight still needs some time in which to happen.
@@ -37,47 +38,48 @@ def estimate_remaining_life(
     """
     today = today or failures.agg(F.date_add(F.max(event_date("failed_at")), 1)).first()[0]
     today = today or date.today()
-    as_of = F.date_add("event_date", 1).cast("timestamp_ntz")
-    period, replaced = F.col("period"), F.col("failed_at").isNotNull()
-    periods = F.explode(F.sequence(F.lit(0), F.lit(DAYS_WITH_OWN_RATE)))
-    signs = [F.lit(1), replaced.cast("int"), *(F.when(~replaced, sign) for sign in wear_signs())]
-    history = materialise(_with_next_failure(days, failures, today).withColumn("signs", F.array(signs)))
-    inputs = [
-        F.expr(f"if(period = {day}, signs[{place}], 0)")
-        for day in range(DAYS_WITH_OWN_RATE)
-        for place in range(len(signs))
-    ]
+    history = materialise(_with_next_failure(days, failures, today))
+    model = _fit_rates(history, today)
 
+    latest = machines.select("machine_id").join(history.where("is_latest"), "machine_id", "left")
+    per_day = model.transform(_by_period(latest).withColumn("log_days", F.lit(0.0)))
+    rates = [F.max(F.when(F.col("period") == n, F.col("prediction"))) for n in PERIODS]
+    return per_day.groupBy(
+        "machine_id",
+        F.coalesce("as_of", moment(today)).alias("as_of"),
+        F.col("lift").alias("temperature_lift"),
+    ).agg(*(_days_until(share, rates).alias(name) for name, share in QUANTILES.items()))
+
+
+def _fit_rates(history: DataFrame, today: date) -> GeneralizedLinearRegressionModel:
+    as_of, period = F.col("as_of"), F.col("period")
     lifetime = days_between(as_of, F.coalesce("next_failure", moment(today)))
     remaining = F.greatest(lifetime, F.lit(SHORTEST_LIFE_DAYS)) - period
-    ends_here = (remaining <= 1) | (period == DAYS_WITH_OWN_RATE)
-    examples = (
-        history.withColumn("period", periods)
-        .where((as_of < moment(today)) & (remaining > 0))
-        .select(
-            as_vector(inputs),
-            (ends_here & F.col("next_failure").isNotNull()).cast("double").alias("label"),
-            F.log(F.when(ends_here, remaining).otherwise(1)).alias("log_days"),
-        )
+    ends_here = (remaining <= 1) | (period == PERIODS[-1])
+    lived = _by_period(history).where((as_of < moment(today)) & (remaining > 0))
+    examples = lived.select(
+        "features",
+        (ends_here & F.col("next_failure").isNotNull()).cast("double").alias("label"),
+        F.log(F.when(ends_here, remaining).otherwise(1)).alias("log_days"),
     )
     regression = GeneralizedLinearRegression(
         family="poisson", offsetCol="log_days", regParam=1e-3, tol=1e-2
     )
-    with cached(with_prior(examples, len(inputs), [{"label": 1.0, "log_days": 4.0}])) as training:
-        model = regression.fit(training)
+    with cached(with_prior(examples, [{"label": 1.0, "log_days": math.log(50)}])) as training:
+        return regression.fit(training)
 
-    latest = machines.select("machine_id").join(history.where("is_latest"), "machine_id", "left")
-    ahead = latest.withColumn("signs", F.array(signs)).withColumn("period", periods)
-    rates = (
-        model.transform(ahead.select("*", as_vector(inputs), F.lit(0.0).alias("log_days")))
-        .groupBy(
-            "machine_id",
-            F.coalesce(as_of, moment(today)).alias("as_of"),
-            F.col("lift").alias("temperature_lift"),
-        )
-    )
-    by_period = [F.max(F.when(period == n, F.col("prediction"))) for n in range(DAYS_WITH_OWN_RATE + 1)]
-    return rates.agg(*(_days_until(share, by_period).alias(name) for name, share in QUANTILES.items()))
+
+def _by_period(history: DataFrame) -> DataFrame:
+    """Each row once per `period`, with its signs of wear in that period's part of `features`."""
+    replaced = F.col("failed_at").isNotNull()
+    signs = [F.lit(1), replaced.cast("int"), *(F.when(~replaced, sign) for sign in wear_signs())]
+    inputs = [
+        F.expr(f"if(period = {day}, signs[{place}], 0)")
+        for day in PERIODS[:-1]
+        for place in range(len(signs))
+    ]
+    periods = history.withColumn("signs", F.array(signs))
+    return periods.withColumn("period", F.explode(F.lit(PERIODS))).select("*", as_vector(inputs))
 
 
 def _days_until(share: float, rates: Sequence[Column]) -> Column:
@@ -90,7 +92,7 @@ def _days_until(share: float, rates: Sequence[Column]) -> Column:
 
 
 def _with_next_failure(days: DataFrame, failures: DataFrame, today: date) -> DataFrame:
-    """The dates with readings or a failure, each with the machine's first failure on a later date."""
+    """The dates with readings or a failure, each with the first failure on a later date."""
     breakdowns = failures.groupBy("machine_id", event_date("failed_at")).agg(
         F.min("failed_at").alias("failed_at")
     )
@@ -101,6 +103,7 @@ def _with_next_failure(days: DataFrame, failures: DataFrame, today: date) -> Dat
         .where(F.datediff(F.lit(today), "event_date").between(1, RECORD_DAYS))
         .withColumns(
             {
+                "as_of": F.date_add("event_date", 1).cast("timestamp_ntz"),
                 "next_failure": F.min("failed_at").over(later),
                 "is_latest": F.row_number().over(backwards) == 1,
             }

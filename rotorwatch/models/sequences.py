@@ -3,7 +3,7 @@
 It is an echo state network (Jaeger, 2001): a fixed random recurrent layer remembers the recent
 steps, and a linear readout predicts the next one. The readout is a ridge regression whose sums add
 up over partitions, so one distributed pass trains it on the whole log. The model sees only changes,
-not levels, and therefore also judges machines that it has never met.
+not levels, and therefore also rates machines that it has never met.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,9 +28,9 @@ STRETCH_LENGTH = 16
 UNITS = 32
 # A typical change between readings, in rpm and °C.
 STEP_SCALE = (250.0, 3.0)
-# After a longer pause a machine may restart at any speed, so that step is not judged.
+# After a longer pause a machine may restart at any speed, so that step is not rated.
 MAX_PAUSE_MICROS = 300e6
-MIN_JUDGED_STEPS = 4
+MIN_RATED_STEPS = 4
 # No error counts for more than this many typical changes, so a lasting fault outweighs one spike.
 WILD_ERROR = 4
 # A stretch is erratic above this quantile of the training scores, and frozen below this score.
@@ -59,7 +59,7 @@ def gather_stretches(numbered: DataFrame, row_id: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """The recurrent `weights`, the learned `readout`, and the score above which a stretch is odd."""
+    """The recurrent `weights`, the learned `readout`, and the highest normal score."""
 
     weights: np.ndarray
     readout: np.ndarray
@@ -70,7 +70,8 @@ class SequenceModel:
         """Fit the readout to all plausible readings of the log."""
         weights = _random_layer(seed)
         numbered = number_stretches(log.where(plausible()), ["event_time", "id"])
-        with cached(gather_stretches(numbered, "id").select(_signals().alias("signals"))) as signals:
+        stretches = gather_stretches(numbered, "id")
+        with cached(stretches.select(_signals().alias("signals"))) as signals:
             sums = (
                 signals.mapInArrow(lambda part: _moments(part, weights), "cell LONG, value DOUBLE")
                 .groupBy("cell")
@@ -100,7 +101,7 @@ class SequenceModel:
         }
         small_table(spark, [row], _MODEL).write.parquet(path)
 
-    def judge(self, stretches: DataFrame) -> DataFrame:
+    def rate(self, stretches: DataFrame) -> DataFrame:
         """Add the mean squared prediction error as `score`, and a `verdict` on it."""
         score = F.col("score")
         verdict = (
@@ -116,10 +117,10 @@ class SequenceModel:
 
         @F.arrow_udf("double")
         def mean_error(batch: pa.Array) -> pa.Array:
-            memory, steps, judged = _unroll(batch, weights)
-            errors = ((steps - memory @ readout) ** 2).clip(max=WILD_ERROR**2).mean(axis=2) * judged
-            counts = judged.sum(axis=1)
-            return pa.array(errors.sum(axis=1) / counts.clip(1), mask=counts < MIN_JUDGED_STEPS)
+            memory, steps, rated = _unroll(batch, weights)
+            errors = ((steps - memory @ readout) ** 2).clip(max=WILD_ERROR**2).mean(axis=2) * rated
+            counts = rated.sum(axis=1)
+            return pa.array(errors.sum(axis=1) / counts.clip(1), mask=counts < MIN_RATED_STEPS)
 
         return mean_error(signals)
 
@@ -144,22 +145,22 @@ def _random_layer(seed: int) -> np.ndarray:
 
 
 def _unroll(signals: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per stretch and step: the memory before the step, the step, and whether it is judged."""
+    """Per stretch and step: the memory before the step, the step, and whether it is rated."""
     changes = np.diff(signals.flatten().to_numpy().reshape(-1, STRETCH_LENGTH, 3), axis=1)
-    judged = np.abs(changes[..., 2]) <= MAX_PAUSE_MICROS
-    steps = np.where(judged[..., None], changes[..., :2] / STEP_SCALE, 0)
-    memory = np.zeros((*judged.shape, UNITS))
+    rated = np.abs(changes[..., 2]) <= MAX_PAUSE_MICROS
+    steps = np.where(rated[..., None], changes[..., :2] / STEP_SCALE, 0)
+    memory = np.zeros((*rated.shape, UNITS))
     for step in range(STRETCH_LENGTH - 2):
         seen = np.hstack([memory[:, step], steps[:, step]])
-        memory[:, step + 1] = np.tanh(seen @ weights) * judged[:, step, None]
-    return memory, steps, judged
+        memory[:, step + 1] = np.tanh(seen @ weights) * rated[:, step, None]
+    return memory, steps, rated
 
 
 def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The sums of products of memory and next step over one partition."""
     sums = np.zeros((UNITS + 2, UNITS + 2))
     for batch in batches:
-        memory, steps, judged = _unroll(batch["signals"], weights)
-        examples = np.hstack([memory[judged], steps[judged]])
+        memory, steps, rated = _unroll(batch["signals"], weights)
+        examples = np.hstack([memory[rated], steps[rated]])
         sums += examples.T @ examples
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})

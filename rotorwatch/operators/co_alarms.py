@@ -84,7 +84,7 @@ def _repeated_partners(daily: DataFrame) -> DataFrame:
 
 
 def _edges(partners: DataFrame) -> DataFrame:
-    """Few edges that connect what the links connect: node to first partner, that one to the rest."""
+    """Few edges that connect what the links do: a node to its first partner, that to the rest."""
     members = _nodes_in("block", "mask")
     to_first = partners.select(F.col("node").alias("a"), members[0].alias("b"))
     within = partners.select("block", "mask").distinct().select(members[0], F.explode(members))

@@ -80,10 +80,14 @@ def payload_shapes(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS
     )
 
 
+def message_skew() -> Column:
+    """The whole seconds by which a message's `event_time` is ahead of its `broker_time`."""
+    return elapsed(floor_time(F.col("broker_time"), SECOND), F.col("event_time"))
+
+
 def clock_skew(readings: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Per machine, how many seconds its `event_time` runs ahead of the `broker_time`."""
-    skew = elapsed(floor_time(F.col("broker_time"), SECOND), F.col("event_time"))
-    skews = readings.select("machine_id", skew.alias("skew")).dropna()
+    skews = readings.select("machine_id", message_skew().alias("skew")).dropna()
     return (
         ranked_histogram(skews, ["machine_id"], "skew")
         .groupBy("machine_id")
@@ -106,7 +110,8 @@ def hourly_latency(log: DataFrame, target_ms: int = 5000) -> DataFrame:
         F.count_distinct(processed).alias("batches"),
         F.count_if(processed < event).alias("clock_ahead"),
     )
-    delays = stored.where(processed >= event).withColumn("ms", elapsed(event, processed, MILLISECOND))
+    delay = elapsed(event, processed, MILLISECOND)
+    delays = stored.where(processed >= event).withColumn("ms", delay)
     on_time = F.sum(F.when(F.col("ms") < target_ms, F.col("frequency")).otherwise(0))
     speed = (
         ranked_histogram(delays, ["hour_start"], "ms")
@@ -164,7 +169,7 @@ def stuck_runs(log: DataFrame, min_times: int = 5) -> DataFrame:
 
 
 def _last_of_each_key(members: Column) -> Column:
-    """The entries of a parsed object, which keeps repeated keys, without those that are repeated."""
+    """The last entry of each key; the JSON parser leaves repeated keys in its maps."""
     keys, entries = F.map_keys(members), F.map_entries(members)
 
     def is_last(entry: Column, index: Column) -> Column:

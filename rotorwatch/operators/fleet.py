@@ -69,7 +69,7 @@ def top_alerting(log: DataFrame, places: int = 10) -> DataFrame:
 
 
 def alerts_by_spec(log: DataFrame, machines: DataFrame, limits: Limits = FLEET_LIMITS) -> DataFrame:
-    """Readings and machines per type, level under `limits`, cause, and fit with published ranges."""
+    """Readings and machines by type, level under `limits`, cause, and fit with their ranges."""
     critical = has_level(CRITICAL)
     fast = F.col("rpm") >= F.when(critical, limits.rpm_critical).otherwise(limits.rpm_warning)
     hot = F.col("bearing_temperature") >= (
@@ -104,13 +104,12 @@ def sweep_limits(
     peaks = log.groupBy("machine_id").agg(
         F.max("rpm").alias("rpm"), F.max("bearing_temperature").alias("bearing_temperature")
     )
-    weightless = log.sparkSession.range(1).select(F.lit(0).alias("rows"))
-    histogram = (
-        log.groupBy(*cell)
-        .agg(F.count("*").alias("rows"))
-        .unionByName(peaks.groupBy(*cell).agg(F.count("*").alias("machines")), True)
-        .unionByName(weightless, True)  # keeps every pair in the report of an empty log
-    )
+    rows = log.groupBy(*cell).agg(F.count("*").alias("rows"))
+    machines = peaks.groupBy(*cell).agg(F.count("*").alias("machines"))
+    # A cell without weight keeps every pair in the report of an empty log.
+    empty_cell = log.sparkSession.range(0, 1, numPartitions=1).toDF("rows")
+    histogram = rows.unionByName(machines, allowMissingColumns=True)
+    histogram = histogram.unionByName(empty_cell, allowMissingColumns=True)
     alerting = reaches(F.col("rpm_limit"), F.col("temperature_limit"))
 
     def alerted(weight: str) -> Column:

@@ -45,7 +45,8 @@ def grade_by_rules(
     time, until = F.col("event_time"), F.col("valid_until")
     in_force = (time >= F.col("valid_from")) & (until.isNull() | (time < until))
 
-    typed = lookup_join(readings, machines.select("machine_id", "machine_type"), ["machine_id"], "seq")
+    types = machines.select("machine_id", "machine_type")
+    typed = lookup_join(readings, types, ["machine_id"], "seq")
     ruled = lookup_join(typed, periods, ["machine_type"], "seq", condition=in_force)
     limits = Limits(
         **{name: F.coalesce(name, F.lit(default)) for name, default in asdict(fallback).items()}

@@ -89,7 +89,7 @@ def time_per_level(log: DataFrame, longest_seconds: int = 120) -> DataFrame:
 
 
 def lead_times(failures: DataFrame, log: DataFrame, span: timedelta = 48 * HOUR) -> DataFrame:
-    """For each distinct failure, the readings and alerts in the `span` before it, and the notice."""
+    """Per distinct failure, the readings and alerts in the `span` before it, and the notice."""
     probes = (
         failures.select("machine_id", F.col("failed_at").alias("event_time"))
         .dropna()
@@ -122,7 +122,7 @@ def with_next_day_failure(days: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def alerts_as_predictors(log: DataFrame, failures: DataFrame) -> DataFrame:
-    """How well a day's critical alerts, and its alerts of any level, foretell a failure next day."""
+    """How well a day's critical alerts, and all its alerts, foretell a failure the next day."""
     days = log.groupBy("machine_id", event_date()).agg(
         F.bool_or(has_level(CRITICAL)).alias("critical"), F.bool_or(is_alert()).alias("any_alert")
     )

@@ -27,7 +27,7 @@ def with_deviations(readings: DataFrame) -> DataFrame:
 
 
 def with_spec_flags(readings: DataFrame, machines: DataFrame, row_id: str = "seq") -> DataFrame:
-    """Add `machine_type`, `rpm_outside` and `temperature_outside`; a flag is null if undecidable."""
+    """Add `machine_type`, `rpm_outside` and `temperature_outside`; null where undecidable."""
     specs = machines.select("machine_id", "machine_type", *SPEC_COLUMNS)
     rpm_min, rpm_max, temp_min, temp_max = map(F.col, SPEC_COLUMNS)
     flags = {

@@ -24,7 +24,7 @@ CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` that can be computed in parts; `combine` takes the nearer part first."""
+    """An aggregate that can be computed in parts; `combine` takes the nearer part first."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -173,7 +173,7 @@ class Series:
             .agg(F.collect_list(F.struct(*self.rows.columns)).alias("_tail"))
         )
         earlier = Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(-length, -1)
-        copies = tails.select(CHUNK, F.flatten(F.collect_list("_tail").over(earlier)).alias("_rows"))
+        copies = tails.withColumn("_rows", F.flatten(F.collect_list("_tail").over(earlier)))
         return copies.select(CHUNK, F.inline("_rows"))
 
 

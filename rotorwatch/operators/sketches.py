@@ -14,7 +14,7 @@ SKETCH_BITS = 14
 
 
 def sensor_quantiles(log: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Per machine and metric, `QUANTILES` of plausible values, off by 1/`accuracy` in rank at most."""
+    """Per machine and metric, `QUANTILES` of the plausible values, to 1/`accuracy` in rank."""
 
     def summary(metric: str) -> Column:
         estimates = F.percentile_approx(metric, list(QUANTILES.values()), accuracy)

@@ -19,7 +19,7 @@ CUT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Cut(NamedTuple):
-    """A point at which a hot key starts a new chunk; `place` has its hash and order values as JSON."""
+    """Where a hot key starts a new chunk; `place` holds the hash and order values as JSON."""
 
     key_hash: int
     rank: int

@@ -68,7 +68,7 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame
 
 
 def _starting_states(series: Series, span: int) -> DataFrame:
-    """For each later chunk of a hot key, a row without `seq` that sorts first and holds its state."""
+    """The state of each later chunk of a hot key, as a row without `seq`, which sorts first."""
     outcomes = series.hot_rows.groupBy(*KEYS, CHUNK).applyInPandas(
         lambda chunk: _outcomes(chunk, span),
         f"{_STEP}, end_micros BIGINT, end_held BIGINT, chunk_rows BIGINT",
@@ -114,7 +114,7 @@ def _outcomes(chunk: pd.DataFrame, span: int) -> pd.DataFrame:
 
 
 def _next_ahead(times: list[int], span: int) -> list[int]:
-    """For each row, the first later row that is `span` or more ahead of it; `len(times)` if none."""
+    """For each row, the first later row that is `span` or more ahead; `len(times)` if none."""
     found = [len(times)] * len(times)
     peaks, negated = [], []  # the later rows that set a new maximum, farthest first
     for row in reversed(range(len(times))):

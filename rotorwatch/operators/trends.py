@@ -1,6 +1,6 @@
 """Signs of wear below the alert limits: jumps, drift, slopes and differences from peers.
 
-All of these judge plausible readings only, and decide in whole numbers, so a value that lies
+All of these use plausible readings only, and decide in whole numbers, so a value that lies
 exactly on a bound is never pushed over it by floating-point error.
 """
 
@@ -18,14 +18,14 @@ def rolling_outliers(log: DataFrame, history: int = 30, deviations: int = 3) ->
     """Readings over `deviations` standard deviations from the machine's last `history` readings."""
     heat = F.col("bearing_temperature").cast("long")
     usable = log.where(plausible()).select("id", "machine_id", "event_time", "bearing_temperature")
-    judged = machine_series(usable).over_previous(
+    framed = machine_series(usable).over_previous(
         history, known=F.count(heat), heat_sum=F.sum(heat), square_sum=F.sum(heat * heat)
     )
     offset = heat * history - F.col("heat_sum")
     scatter = F.col("square_sum") * history - F.col("heat_sum") * F.col("heat_sum")
     too_far = offset * offset * (history - 1) > scatter * (history * deviations**2)
     spread = F.sqrt(scatter / (history * (history - 1)))
-    return judged.rows.where((F.col("known") == history) & (scatter > 0) & too_far).select(
+    return framed.rows.where((F.col("known") == history) & (scatter > 0) & too_far).select(
         *usable.columns,
         (F.col("heat_sum") / history).alias("history_mean"),
         spread.alias("history_sd"),
@@ -66,7 +66,7 @@ def cumulative_drift(
 
 
 def weekly_wear(log: DataFrame) -> DataFrame:
-    """Per machine and week with two or more active dates: mean and slope of unloaded temperature."""
+    """Mean and slope of the unloaded temperature per machine and week with two or more dates."""
     day = event_date()
     monday = F.date_sub(day, F.weekday(day))
     days_into_week = days_between(monday.cast("timestamp_ntz"), F.col("event_time"))
@@ -91,7 +91,8 @@ def peer_outliers(log: DataFrame, machines: DataFrame, spreads: int = 5) -> Data
     distinct ticks, so a large machine or type costs no more memory than a small one.
     """
     types = machines.select("machine_id", "machine_type").dropna()
-    medians = log.where(plausible()).groupBy("machine_id").agg(F.median(unloaded_ticks()).alias("own"))
+    usable = log.where(plausible())
+    medians = usable.groupBy("machine_id").agg(F.median(unloaded_ticks()).alias("own"))
     typical = materialise(medians.join(types, "machine_id"))
 
     counts = typical.groupBy("machine_type", "own").agg(F.count("*").alias("machines"))

@@ -17,10 +17,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job of this package by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
     return {
         name: function
-        for module in modules
+        for module in map(import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -14,7 +14,7 @@ from rotorwatch.sources.workspace import materialise
 
 
 def grade_with_dated_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's level under the rule then in force for its type, and under fleet-wide limits."""
+    """Each reading's level under the rule then in force for its type, and under fleet limits."""
     graded = grade_by_rules(
         read_table(spark, data_dir, "sensor_readings"),
         read_table(spark, data_dir, "machines"),
@@ -33,7 +33,8 @@ SELECT seq, machine_id, rule_id,
         ELSE 'NORMAL' END AS anomaly_level,
     {sql.LEVEL} AS fleet_level
 FROM sensor_readings LEFT JOIN machines USING (machine_id)
-LEFT JOIN alert_thresholds AS t ON t.machine_type = machines.machine_type AND valid_from <= event_time
+LEFT JOIN alert_thresholds AS t
+    ON t.machine_type = machines.machine_type AND valid_from <= event_time
 QUALIFY row_number() OVER (PARTITION BY seq ORDER BY valid_from DESC, rule_id DESC) = 1
 """
 
@@ -104,7 +105,7 @@ def threshold_sweep(
     rpm_limits: Sequence[int] = range(2800, 3601, 100),
     temperature_limits: Sequence[int] = range(80, 96),
 ) -> DataFrame:
-    """The alerts, and the alerting machines, that each candidate pair of limits would have raised."""
+    """How many alerts, on how many machines, each candidate pair of limits would have raised."""
     log = read_table(spark, data_dir, "maintenance_logs")
     return fleet.sweep_limits(log, rpm_limits, temperature_limits)
 
@@ -205,10 +206,12 @@ def alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_ACCURACY_SQL = f"""
 WITH days AS (
-    SELECT machine_id, event_time::DATE AS day, {sql.ALERT_COUNTS} FROM maintenance_logs GROUP BY ALL
+    SELECT machine_id, event_time::DATE AS day, {sql.ALERT_COUNTS}
+    FROM maintenance_logs GROUP BY ALL
 ),
 cases AS (
-    SELECT alert_rule, critical_rows + if(alert_rule = 'critical', 0, warning_rows) > 0 AS predicted,
+    SELECT alert_rule,
+        critical_rows + if(alert_rule = 'critical', 0, warning_rows) > 0 AS predicted,
         EXISTS (FROM bearing_failures AS f
             WHERE f.machine_id = days.machine_id AND failed_at::DATE = day + 1) AS failed
     FROM (VALUES ('critical'), ('any_alert')) AS rules(alert_rule) LEFT JOIN days ON true
@@ -225,7 +228,7 @@ FROM cases GROUP BY alert_rule
 
 
 def alerting_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct machines that reported and alerted, per day and week, from stored sketches."""
+    """About how many machines reported and alerted per day and week, from stored sketches."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "maintenance_logs"))
     return sketches.distinct_machines(materialise(daily, "daily-sketches"))
 

@@ -1,12 +1,18 @@
-"""Is the data path itself healthy? Lost messages, changed payloads, clocks, delays, dead sensors."""
+"""The health of the data path: lost messages, changed payloads, clocks, delays, dead sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators import diagnostics, register
 from rotorwatch.operators.codec import decode
+from rotorwatch.operators.repair import correct_clocks
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.sources.tables import read_table
 
+_SKEWED = f"""
+SELECT *, {sql.seconds("date_trunc('second', broker_time)", "event_time")} AS skew
+FROM ({sql.DECODED})
+"""
+
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of lost messages that the ingest passes over."""
@@ -39,7 +45,8 @@ FROM (
             ELSE lower(type) END AS json_type
     FROM ({sql.members("sensor_telemetry")})
     UNION ALL
-    SELECT broker_time, '', 'unreadable' FROM ({sql.objects("sensor_telemetry")}) WHERE object IS NULL
+    SELECT broker_time, '', 'unreadable'
+    FROM ({sql.objects("sensor_telemetry")}) WHERE object IS NULL
 ) GROUP BY 1, 2
 """
 
@@ -53,10 +60,21 @@ DEVICE_CLOCK_SKEW_SQL = f"""
 SELECT machine_id, count(*) AS messages, min(skew) AS min_skew,
     list(skew ORDER BY skew)[(count(*) + 1) // 2] AS median_skew, max(skew) AS max_skew,
     abs(median_skew) > 60 AS clock_wrong
-FROM (
-    SELECT machine_id, {sql.seconds("date_trunc('second', broker_time)", "event_time")} AS skew
-    FROM ({sql.DECODED}) WHERE machine_id IS NOT NULL AND event_time IS NOT NULL
-) GROUP BY machine_id
+FROM ({_SKEWED}) WHERE machine_id IS NOT NULL AND event_time IS NOT NULL GROUP BY machine_id
+"""
+
+
+def clock_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's reading, with its time put right where the machine's clock is wrong."""
+    readings = decode(read_table(spark, data_dir, "sensor_telemetry")).drop("msg_key", "payload")
+    return correct_clocks(readings).drop("broker_time")
+
+
+CLOCK_CORRECTED_READINGS_SQL = f"""
+SELECT topic_partition, topic_offset, {sql.READING},
+    if(clock_wrong AND abs(skew - median_skew) < abs(skew), median_skew, 0) AS clock_offset,
+    event_time - to_seconds(clock_offset) AS corrected_time
+FROM ({_SKEWED}) LEFT JOIN ({DEVICE_CLOCK_SKEW_SQL}) USING (machine_id)
 """
 
 
@@ -91,7 +109,8 @@ facts AS (
     SELECT machine_id, machine_id IN (SELECT machine_id FROM machines) AS registered,
         (SELECT min(m.machine_id) FROM machines AS m
             WHERE lower(trim(m.machine_id, ' ')) = lower(trim(ids.machine_id, ' '))) AS similar_id,
-        (SELECT count(*) FROM maintenance_logs AS l WHERE l.machine_id = ids.machine_id) AS readings,
+        (SELECT count(*) FROM maintenance_logs AS l
+            WHERE l.machine_id = ids.machine_id) AS readings,
         (SELECT max(event_time) FROM maintenance_logs AS l
             WHERE l.machine_id = ids.machine_id) AS last_seen
     FROM ids

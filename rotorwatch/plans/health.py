@@ -10,7 +10,7 @@ from rotorwatch.sources.workspace import materialise
 
 
 def readings_expected_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with its machine's baselines and its distance from what they lead one to expect."""
+    """Each reading with its machine's baselines, and how far it is from what they predict."""
     readings = read_table(spark, data_dir, "sensor_readings").drop("batch_id", "event_time")
     machines = read_table(spark, data_dir, "machines")
     return register.with_deviations(register.with_baselines(readings, machines))
@@ -33,7 +33,8 @@ def machine_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MACHINE_DAILY_HEALTH_SQL = f"""
 SELECT machine_id, event_time::DATE AS event_date, count(*) AS readings, {sql.ALERT_COUNTS},
-    last(anomaly_level ORDER BY event_time, id) AS last_level, count(*) FILTER (ok) AS plausible_rows,
+    last(anomaly_level ORDER BY event_time, id) AS last_level,
+    count(*) FILTER (ok) AS plausible_rows,
     avg(rpm) FILTER (ok) AS mean_rpm, max(rpm) FILTER (ok) AS max_rpm,
     avg(bearing_temperature) FILTER (ok) AS mean_temperature,
     max(bearing_temperature) FILTER (ok) AS max_temperature,

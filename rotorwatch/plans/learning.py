@@ -9,6 +9,7 @@ from rotorwatch.functions.clock import moment
 from rotorwatch.models import baselines, failure_risk, profiles
 from rotorwatch.models.features import machine_days
 from rotorwatch.models.forecast import forecast_temperature
+from rotorwatch.models.limits import tune_temperature_limits
 from rotorwatch.models.markov import critical_risk
 from rotorwatch.models.regimes import find_regimes
 from rotorwatch.models.remaining_life import estimate_remaining_life
@@ -25,7 +26,7 @@ DEFAULT_CUTOFF = datetime(2025, 3, 15)
 
 
 def baseline_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-estimate the baselines from the log, and upsert them into a stored copy of the register."""
+    """Re-estimate the baselines from the log, and upsert them into a copy of the register."""
     register = VersionedTable(spark, new_folder(spark, "register"), MACHINE)
     register.write(read_table(spark, data_dir, "machines"), version=0)
     return baselines.recalibrate(read_table(spark, data_dir, "maintenance_logs"), register)
@@ -50,7 +51,7 @@ WHERE m.machine_id IS NOT NULL OR usable >= 30
 def temperature_model_fit(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Per type, how temperature rises with speed, tested against the built-in 10 °C per 3000 rpm."""
+    """Per type, how temperature rises with speed, tested against 10 °C per 3000 rpm."""
     log = read_table(spark, data_dir, "maintenance_logs")
     return baselines.fit_load_response(log, read_table(spark, data_dir, "machines"), cutoff)
 
@@ -75,10 +76,48 @@ GROUP BY machine_type, train_rows, intercept, slope
 """
 
 
+def temperature_limit_tuning(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per type, the temperature limit that best foretells failures, tested against the fleet's."""
+    return tune_temperature_limits(
+        read_table(spark, data_dir, "maintenance_logs"),
+        read_table(spark, data_dir, "machines"),
+        read_table(spark, data_dir, "bearing_failures"),
+        cutoff.date(),
+    )
+
+
+TEMPERATURE_LIMIT_TUNING_SQL = f"""
+WITH days AS (
+    SELECT machine_id, machine_type, event_time::DATE AS day, max(bearing_temperature) AS peak
+    FROM maintenance_logs JOIN machines USING (machine_id)
+    WHERE {sql.PLAUSIBLE} AND machine_type IS NOT NULL GROUP BY ALL
+),
+trials AS (
+    SELECT *, (peak >= temperature_limit)::INT AS alerted, EXISTS (FROM bearing_failures AS f
+        WHERE f.machine_id = d.machine_id AND failed_at::DATE = day + 1)::INT AS failed
+    FROM (SELECT *, unnest(range(55, 121))::INT AS temperature_limit FROM days) AS d
+),
+scores AS (
+    SELECT machine_type, temperature_limit,
+        sum(2 * alerted * failed) FILTER (day < '2025-03-14')
+            / nullif(sum(alerted + failed) FILTER (day < '2025-03-14'), 0) AS train_f1,
+        sum(2 * alerted * failed) FILTER (day >= '2025-03-15')
+            / nullif(sum(alerted + failed) FILTER (day >= '2025-03-15'), 0) AS test_f1
+    FROM trials GROUP BY ALL
+)
+SELECT DISTINCT ON (machine_type) own.*, fleet.test_f1 AS fleet_test_f1
+FROM scores AS own JOIN scores AS fleet USING (machine_type)
+WHERE fleet.temperature_limit = 90 AND own.train_f1 > 0
+ORDER BY machine_type, own.train_f1 DESC, own.temperature_limit DESC
+"""
+
+
 def multivariate_anomaly_scores(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store each machine's normal profile, and score its later readings by their distance from it."""
+    """Store each machine's normal profile, and score later readings by their distance from it."""
     log = read_table(spark, data_dir, "maintenance_logs")
     early = F.col("event_time") < moment(cutoff)
     learned = materialise(profiles.learn_profiles(log.where(early)), "profiles")
@@ -168,9 +207,10 @@ def remaining_life_estimate(
 
 
 def sequence_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the recurrent model on the log, store it, and judge the stream stretch by stretch."""
+    """Train the recurrent model on the log, store it, and rate the stream stretch by stretch."""
     folder = new_folder(spark, "sequence-model")
-    SequenceModel.train(read_table(spark, data_dir, "maintenance_logs")).save(spark, f"{folder}/model")
+    log = read_table(spark, data_dir, "maintenance_logs")
+    SequenceModel.train(log).save(spark, f"{folder}/model")
     watch = StretchWatch(spark, folder, SequenceModel.load(spark, f"{folder}/model"))
     return watch.replay(read_table(spark, data_dir, "sensor_readings")).verdicts()
 

@@ -78,7 +78,7 @@ GROUP BY 1, 2 HAVING last_seen IS NULL OR last_seen < '2025-03-24 12:00:00'
 
 
 def flooding_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders of 1% or more of all rows, found with memory that does not grow with the fleet."""
+    """The senders of 1% or more of all rows, found with a summary of fixed size."""
     job = FloodWatch(spark, new_folder(spark, "flooding"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).flooding()
 
@@ -131,7 +131,8 @@ SELECT machine_id, min(event_time) AS started_at, max(event_time) AS ended_at, c
     count(*) FILTER (anomaly_level <> 'NORMAL') AS alert_rows, avg(rpm) AS mean_rpm,
     max(bearing_temperature) AS max_temperature
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY machine_id ORDER BY event_time) AS run
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY machine_id ORDER BY event_time) AS run
     FROM marked
 ) GROUP BY machine_id, run
 """

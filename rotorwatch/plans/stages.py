@@ -74,7 +74,8 @@ DECODED_READINGS_SQL = f"SELECT topic_partition, topic_offset, {sql.READING} FRO
 def upload_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded time text and the time that it is taken for."""
     uploads = read_table(spark, data_dir, "gateway_uploads")
-    return uploads.select("upload_id", "time_text", parse_time(F.col("time_text")).alias("event_time"))
+    time = parse_time(F.col("time_text"))
+    return uploads.select("upload_id", "time_text", time.alias("event_time"))
 
 
 UPLOAD_TIMES_SQL = f"SELECT upload_id, time_text, event_time FROM ({sql.UPLOADED})"
@@ -103,7 +104,8 @@ DIGITISED_SAMPLES_SQL = sql.DIGITISED
 
 def encoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading as the JSON text that would be published for it."""
-    return read_table(spark, data_dir, "sensor_readings").select("seq", json_text().alias("payload"))
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return readings.select("seq", json_text().alias("payload"))
 
 
 ENCODED_READINGS_SQL = """
@@ -116,7 +118,8 @@ FROM sensor_readings
 
 def validated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, why the log would refuse it; null if it would not."""
-    return constraints.validate(read_table(spark, data_dir, "sensor_readings")).select("seq", "reasons")
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return constraints.validate(readings).select("seq", "reasons")
 
 
 VALIDATED_READINGS_SQL = f"SELECT seq, nullif({sql.REASONS}, '') AS reasons FROM sensor_readings"
@@ -144,7 +147,7 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ledger")
     ledger = LedgerSink(spark, folder)
     archive = read_table(spark, data_dir, "sensor_telemetry")
-    Ingest(folder, [ledger]).run(backlog(archive, f"{folder}/topic"))
+    Ingest(folder, [ledger]).run(backlog(archive))
     sizes = (F.sum(name).alias(name) for name in ("messages", "accepted"))
     return ledger.table.read().groupBy("batch").agg(*sizes)
 
@@ -184,7 +187,10 @@ FROM maintenance_logs LEFT JOIN machines USING (machine_id)
 
 
 def load_test_readings(
-    spark: SparkSession, data_dir: str, per_machine: int = 100, start: datetime = datetime(2025, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    per_machine: int = 100,
+    start: datetime = datetime(2025, 4, 1),
 ) -> DataFrame:
     """Readings drawn around the baselines of the registered fleet, to put load on an ingest."""
     return draw_readings(read_table(spark, data_dir, "machines"), per_machine, start)
@@ -232,7 +238,8 @@ DUPLICATE_FLAGS_SQL = f"SELECT seq, duplicate FROM ({sql.CHECKED})"
 
 def overall_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of readings that pass all five checks."""
-    return quality.check(read_table(spark, data_dir, "sensor_readings")).agg(quality.overall_score())
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return quality.check(readings).agg(quality.overall_score())
 
 
 OVERALL_QUALITY_SQL = f"SELECT avg(passed::INT) * 100 AS quality_score FROM ({sql.CHECKED})"

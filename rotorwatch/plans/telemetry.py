@@ -11,9 +11,11 @@ from rotorwatch.functions.grading import FLEET_LIMITS, Limits
 from rotorwatch.functions.payloads import VEHICLE_FIELDS, Field
 from rotorwatch.operators import loading
 from rotorwatch.operators.codec import decode, digitise_samples, encode
-from rotorwatch.operators.grading import grade, only_above, only_alerts
+from rotorwatch.operators.constraints import accepted, with_message_ids
+from rotorwatch.operators.grading import grade, only_above, only_alerts, stamp
+from rotorwatch.operators.repair import repair_messages
 from rotorwatch.plans import sql_parts as sql
-from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS, REJECTED_MESSAGE
+from rotorwatch.schemas import INGESTED_LOG, POSITION_COLUMNS, READING_COLUMNS, REJECTED_MESSAGE
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.stores import AppendTable
@@ -75,12 +77,13 @@ def telemetry_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each batch of graded messages, valid or not, and return all that the feed carried."""
     folder = new_folder(spark, "console")
     feed = sinks.feed_sink(spark, folder)
-    Ingest(folder, [sinks.ConsoleSink(), feed]).run(stream_table(spark, data_dir, "sensor_telemetry"))
+    messages = stream_table(spark, data_dir, "sensor_telemetry")
+    Ingest(folder, [sinks.ConsoleSink(), feed]).run(messages)
     return feed.table.read()
 
 
 def telemetry_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed console, log, alerts and quarantine from one read of the topic; rows per sink and level."""
+    """Feed console, log, alerts and quarantine from one stream; rows per sink and level."""
     folder = new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
     Ingest(folder, outlets).run(stream_table(spark, data_dir, "sensor_telemetry"))
@@ -96,7 +99,9 @@ def independent_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TELEMETRY_FAN_OUT_STREAM_SQL = INDEPENDENT_FAN_OUT_SQL = f"""
-WITH graded AS (SELECT {sql.LEVEL} AS anomaly_level, {sql.ACCEPTED} AS accepted FROM ({sql.DECODED}))
+WITH graded AS (
+    SELECT {sql.LEVEL} AS anomaly_level, {sql.ACCEPTED} AS accepted FROM ({sql.DECODED})
+)
 SELECT sink, anomaly_level, count(*) AS row_count FROM (
     SELECT 'console' AS sink, anomaly_level FROM graded
     UNION ALL SELECT if(accepted, 'log', 'quarantine'), anomaly_level FROM graded
@@ -113,7 +118,7 @@ def telemetry_capped_catch_up(
     ledger = sinks.LedgerSink(spark, folder)
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
     archive = read_table(spark, data_dir, "sensor_telemetry")
-    Ingest(folder, outlets).run(backlog(archive, f"{folder}/topic", max_per_batch))
+    Ingest(folder, outlets).run(backlog(archive, max_per_batch))
     return ledger.totals()
 
 
@@ -125,14 +130,15 @@ def ingest_batch_timings(
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
     archive = read_table(spark, data_dir, "sensor_telemetry")
-    timed.run(backlog(archive, f"{folder}/topic", max_per_batch))
+    timed.run(backlog(archive, max_per_batch))
     return timed.report()
 
 
 def telemetry_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each distinct sample to the folder `target`, and return the messages as read back."""
     topic = FolderTopic(target or new_folder(spark, "topic"))
-    topic.publish(encode(digitise_samples(read_table(spark, data_dir, "analog_samples")), "sample_id"))
+    readings = digitise_samples(read_table(spark, data_dir, "analog_samples"))
+    topic.publish(encode(readings, "sample_id"))
     return decode(topic.read(spark)).select(
         F.col("msg_key").cast("string").cast("long").alias("sample_id"),
         "machine_id",
@@ -153,7 +159,7 @@ FROM ({sql.DIGITISED})
 
 
 def telemetry_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the samples, ingest them, and show per machine that each was logged or quarantined."""
+    """Publish the samples, ingest them, and show per machine that none was lost."""
     folder = new_folder(spark, "end-to-end")
     topic = FolderTopic(f"{folder}/topic")
     published = telemetry_publish(spark, data_dir, topic.path)
@@ -184,8 +190,16 @@ FROM ({sql.DECODED}) WHERE NOT {sql.ACCEPTED}
 """
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the quarantined messages that are only misspelt, log them, and return those log rows."""
+    repaired = repair_messages(telemetry_quarantine(spark, data_dir)).where(accepted())
+    log = LogTable(spark, new_folder(spark, "repaired-log"), INGESTED_LOG)
+    log.bulk_load(with_message_ids(grade(stamp(repaired))), "repair")
+    return log.read()
+
+
 def telemetry_archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a log without repeats from the topic, redo its last date, and summarise it by date."""
+    """Rebuild a log without repeats from the topic, redo its last date, and summarise it."""
     folder = new_folder(spark, "rebuild")
     archive = read_table(spark, data_dir, "sensor_telemetry")
     log = LogTable(spark, f"{folder}/log")
@@ -221,7 +235,8 @@ def vehicle_speeding_stream(
     """Stream the vehicle topic under `fields`, keeping the records with `column` above `bound`."""
     records = decode(stream_table(spark, data_dir, "vehicle_telemetry"), fields)
     records = records.select(*POSITION_COLUMNS, *(field.column for field in fields))
-    return append_to_table(only_above(records, column, bound), "speeding", new_folder(spark, "speeding"))
+    speeding = only_above(records, column, bound)
+    return append_to_table(speeding, "speeding", new_folder(spark, "speeding"))
 
 
 VEHICLE_SPEEDING_STREAM_SQL = f"""

@@ -23,6 +23,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new name."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created earlier in the same run."""
     system, location = _locate(spark, path)

@@ -1,51 +1,77 @@
 """Replay a stored table as a stream, to backfill a streaming job or to rehearse one."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.sources import files
 from rotorwatch.sources.topics import FolderTopic
+from rotorwatch.sources.workspace import new_folder
 
-DEFAULT_SLICES = 3
+MIN_SLICES = 3
+ROWS_PER_CORE_AND_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 200
 
 
-def slices_of(rows: DataFrame, order: str, slices: int = DEFAULT_SLICES) -> list[DataFrame]:
-    """All rows, in consecutive ranges of the non-null column `order` that are about equally full."""
-    share = min(SAMPLES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
-    in_order = F.sort_array(F.collect_list(order)).cast("array<string>")
-    sample = rows.sample(share, seed=0).agg(in_order).first()[0]
-    texts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
-    column, kind = F.col(order), rows.schema[order].dataType
-    within = [column <= F.lit(text).cast(kind) for text in dict.fromkeys(texts)]
-    edges = pairwise([F.lit(False), *within, F.lit(True)])
-    return [rows.where(~within_previous & within_this) for within_previous, within_this in edges]
-
-
-def replay(
-    rows: DataFrame, order: str, inbox: str, slices: int = DEFAULT_SLICES
-) -> Iterator[DataFrame]:
-    """Deliver one slice after another to the folder `inbox`, yielding the folder as a stream.
+def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterator[DataFrame]:
+    """Deliver all rows to a folder in slices of rising `order`, yielding the folder as a stream.
 
     Drain the stream before asking for the next slice. Each slice then forms one batch, however
     many files it has, and order does not hang on file times.
     """
-    for part in slices_of(rows, order, slices):
-        part.write.mode("append").parquet(inbox)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "replay")
+    starts = slice_starts(rows, order, min_slices)
+    sliced = rows.withColumn("slice", slice_number(order, starts))
+    sliced.write.partitionBy("slice").parquet(folder)
+    names = (f"{folder}/slice={number}" for number in range(len(starts) + 1))
+    staged = [path for path in names if files.exists(spark, path)]
+    if not staged:
+        staged = [f"{folder}/slice=0"]
+        rows.write.parquet(staged[0])
+    for number, path in enumerate(staged):
+        files.rename(spark, path, f"{folder}/delivered-{number}")
+        yield spark.readStream.schema(rows.schema).parquet(f"{folder}/delivered-*")
 
 
-def backlog(archive: DataFrame, path: str, max_per_batch: int | None = None) -> DataFrame:
+def backlog(archive: DataFrame, max_per_batch: int | None = None) -> DataFrame:
     """Archived messages as a stream, older slices first, with at most `max_per_batch` in a batch.
 
-    The messages are copied to the folder topic `path`, in files small enough for a full batch to
-    give each core one. The default cap works the backlog off in about three batches.
+    The messages are copied to a folder topic, in files small enough for a full batch to give each
+    core one. The default cap works a small backlog off in about three batches.
     """
     spark = archive.sparkSession
-    cap = max_per_batch or archive.count() * 2 // 5 + 1
-    topic = FolderTopic(path, max(cap // spark.sparkContext.defaultParallelism, 1))
-    for part in slices_of(archive, "broker_time"):
-        topic.add(part)
+    cores = spark.sparkContext.defaultParallelism
+    cap = max_per_batch or min(archive.count() * 2 // 5 + 1, cores * ROWS_PER_CORE_AND_SLICE)
+    topic = FolderTopic(new_folder(spark, "backlog"), max(cap // cores, 1))
+    starts = slice_starts(archive, "broker_time")
+    for number in range(len(starts) + 1):
+        topic.add(archive.where(_in_slice("broker_time", starts, number)))
     return topic.stream(spark, "earliest", cap)
+
+
+def slice_starts(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> list[Column]:
+    """The values of the non-null column `order` that cut the rows into about equal slices.
+
+    There are more slices than `min_slices` if each would otherwise be too large for one batch.
+    """
+    row_count = max(rows.count(), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(min_slices, row_count // (cores * ROWS_PER_CORE_AND_SLICE) + 1)
+    sampled = rows.sample(min(SAMPLES_PER_SLICE * slices / row_count, 1.0), seed=0)
+    sample = sampled.agg(F.sort_array(F.collect_list(order)).cast("array<string>")).first()[0]
+    texts = (sample[len(sample) * number // slices] for number in range(1, slices) if sample)
+    return [F.lit(text).cast(rows.schema[order].dataType) for text in dict.fromkeys(texts)]
+
+
+def slice_number(order: str, starts: list[Column]) -> Column:
+    """The slice, from 0, that the row belongs to."""
+    before_start = (F.when(F.col(order) < start, number) for number, start in enumerate(starts))
+    return F.coalesce(*before_start, F.lit(len(starts)))
+
+
+def _in_slice(order: str, starts: list[Column], number: int) -> Column:
+    """Like comparing `slice_number`, but as a range that lets Parquet skip the other slices."""
+    begun = F.col(order) >= starts[number - 1] if number else F.lit(True)
+    return begun & (F.col(order) < starts[number]) if number < len(starts) else begun

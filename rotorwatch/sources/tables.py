@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from rotorwatch.schemas import MESSAGE, POSITION_COLUMNS, TABLES
 from rotorwatch.sources import files
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 # Spark cuts no file finer than 4 MB, but that much compressed JSON is seconds of parsing.
 SMALLEST_SPLIT_BYTES = 4 << 20
 MESSAGE_BYTES_PER_TASK = 256 << 10
@@ -24,8 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
     glob = f"{data_dir}/{{{name}.parquet}}"  # the file source takes a single file in no other form
-    stream = spark.readStream.schema(TABLES[name]).parquet(glob)
-    return _on_all_cores(stream, name, f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    return _on_all_cores(reader.parquet(glob), name, f"{data_dir}/{name}.parquet")
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch takes, so that no backlog is held whole."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge the live stream with the recurrent sequence model. Batches must come in `seq` order."""
+"""Rate the live stream with the recurrent sequence model. Batches must come in `seq` order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from rotorwatch.schemas import READING
 from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.streaming.runner import Batch, StreamJob
 
-JUDGED_STRETCH = (
+RATED_STRETCH = (
     "machine_id STRING, first_seq BIGINT, last_seq BIGINT, started_at TIMESTAMP_NTZ, "
     "ended_at TIMESTAMP_NTZ, readings INT, score DOUBLE, verdict STRING, is_unusual BOOLEAN"
 )
 
 
 class StretchWatch(StreamJob):
-    """Appends each full stretch of a machine's complete readings to `judged`; the rest wait."""
+    """Appends each full stretch of a machine's complete readings to `rated`; the rest wait."""
 
     name = "stretch_watch"
 
@@ -28,7 +28,7 @@ class StretchWatch(StreamJob):
         super().__init__(folder)
         self.model = model
         self.waiting = VersionedTable(spark, f"{folder}/waiting", f"seq BIGINT, {READING}")
-        self.judged = AppendTable(spark, f"{folder}/judged", JUDGED_STRETCH)
+        self.rated = AppendTable(spark, f"{folder}/rated", RATED_STRETCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.waiting.columns).dropna()
@@ -36,17 +36,17 @@ class StretchWatch(StreamJob):
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         stretches = batch.hold(_stretches(rows.union(self.waiting.read(before=batch.number))))
         full = F.size("readings") == STRETCH_LENGTH
-        self.judged.write(self._judge(stretches.where(full)), batch.load)
+        self.rated.write(self._rate(stretches.where(full)), batch.load)
         self.waiting.write(
             stretches.where(~full).select("machine_id", F.inline("readings")), batch.number
         )
 
     def verdicts(self) -> DataFrame:
         """All full stretches, and a provisional verdict on each machine's unfinished one."""
-        return self.judged.read().unionByName(self._judge(_stretches(self.waiting.read())))
+        return self.rated.read().unionByName(self._rate(_stretches(self.waiting.read())))
 
-    def _judge(self, stretches: DataFrame) -> DataFrame:
-        return self.model.judge(stretches).select(
+    def _rate(self, stretches: DataFrame) -> DataFrame:
+        return self.model.rate(stretches).select(
             "machine_id",
             F.array_min("readings.seq").alias("first_seq"),
             F.array_max("readings.seq").alias("last_seq"),

@@ -65,9 +65,9 @@ class TemperatureSmoother(StreamJob):
         return measured.select("seq", "machine_id", "bearing_temperature").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        continued = rows.withColumn("level", F.col("bearing_temperature").cast("double")).unionByName(
-            self.levels.read(before=batch.number), allowMissingColumns=True
-        )
+        measured = rows.withColumn("level", F.col("bearing_temperature").cast("double"))
+        carried = self.levels.read(before=batch.number)
+        continued = measured.unionByName(carried, allowMissingColumns=True)
         smoothed = batch.hold(smooth(continued, "level", "smoothed_temperature", self.weight))
         self.smoothed.write(smoothed.dropna(subset="bearing_temperature"), batch.load)
         levels = smoothed.groupBy("machine_id").agg(

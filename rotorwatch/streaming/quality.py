@@ -32,7 +32,7 @@ class Deduplicator(StreamJob):
         complete = rows.where(~incomplete)
         arrivals = complete.groupBy(*READING_COLUMNS).agg(F.min("seq").alias("seq"))
         stored = self.firsts.scan(dates_of(complete)).where(F.col("load") != batch.load)
-        # Looking the batch up in the table, not the reverse, spares a small batch the table's shuffle.
+        # Finding the repeats first lets a small batch be matched without shuffling the table.
         repeats = stored.join(arrivals, READING_COLUMNS, "left_semi")
         self.firsts.write(arrivals.join(repeats, READING_COLUMNS, "left_anti"), batch.load)
 
@@ -56,9 +56,12 @@ class QualityScore(StreamJob):
         self.metrics = VersionedTable(spark, f"{folder}/metrics", metrics)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        continued = rows.unionByName(self.frontier.read(before=batch.number), True)
+        carried = self.frontier.read(before=batch.number)
+        continued = rows.unionByName(carried, allowMissingColumns=True)
         checked = check(continued).where(F.col("batch_id").isNotNull())
-        outcomes = checked.select("batch_id", F.lit(1).alias("records"), F.col("passed").cast("int"))
+        outcomes = checked.select(
+            "batch_id", F.lit(1).alias("records"), F.col("passed").cast("int")
+        )
         stored = self.metrics.read(before=batch.number).select(*outcomes.columns)
         counts = (
             outcomes.union(stored)

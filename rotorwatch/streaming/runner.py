@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rotorwatch.sources.replay import DEFAULT_SLICES, replay
+from rotorwatch.sources.replay import replay
 from rotorwatch.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -68,9 +68,9 @@ class StreamJob(ABC):
         supervise([self.start(stream, follow)], follow)
         return self
 
-    def replay(self, arrivals: DataFrame, slices: int = DEFAULT_SLICES) -> Self:
+    def replay(self, arrivals: DataFrame) -> Self:
         """Feed a stored table through the job in `seq` order, restarting it for each slice."""
-        for stream in replay(arrivals, "seq", f"{self.folder}/inbox", slices):
+        for stream in replay(arrivals, "seq"):
             self.run(stream)
         return self
 

@@ -74,7 +74,8 @@ class LedgerSink(TableSink):
         super().__init__("ledger", AppendTable(spark, f"{folder}/ledger", LEDGER_ENTRY))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        entries = rows.groupBy(F.lit(batch.number).cast("long").alias("batch"), "topic_partition").agg(
+        number = F.lit(batch.number).cast("long").alias("batch")
+        entries = rows.groupBy(number, "topic_partition").agg(
             F.count("*").alias("messages"),
             F.count_if(accepted()).alias("accepted"),
             F.min("topic_offset").alias("first_offset"),

@@ -1,5 +1,6 @@
 """Measure the running ingest against its targets for latency and batch rate."""
 
+import time
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from rotorwatch.streaming.sinks import Sink
 
 TARGET_LATENCY_MS = 5000
 TARGET_BATCHES_PER_MINUTE = 60
+# Spark remembers the last 100 batches, far more than can pass in this time.
+WRITE_EVERY_SECONDS = 5
 
 TIMING = (
     "batch BIGINT, started_at STRING, messages BIGINT, logged BIGINT, quarantined BIGINT, "
@@ -35,6 +38,7 @@ class TimedIngest:
         self.ingest = Ingest(folder, sinks, limits, self._note)
         self._deliveries: dict[int, list[Delivery]] = defaultdict(list)
         self._recorded = -1
+        self._next_write = 0.0
 
     def run(self, messages: DataFrame, follow: bool = False) -> None:
         """Run the ingest to its end."""
@@ -42,7 +46,7 @@ class TimedIngest:
         supervise([query], follow, on_poll=lambda: self._record(query))
 
     def report(self) -> DataFrame:
-        """The timings, with the rates that each batch's duration allows and the targets it meets."""
+        """The timings, with the rates that each batch's duration allows and the targets met."""
         per_minute = F.try_divide(F.lit(60_000), "total_ms")
         return self.table.read().withColumns(
             {
@@ -58,6 +62,8 @@ class TimedIngest:
         self._deliveries[delivery.batch].append(delivery)
 
     def _record(self, query: StreamingQuery) -> None:
+        if query.isActive and time.monotonic() < self._next_write:
+            return
         finished = [
             progress
             for progress in query.recentProgress
@@ -67,6 +73,7 @@ class TimedIngest:
             timings = small_table(self.table.spark, [self._timing(p) for p in finished], TIMING)
             self.table.write(timings.coalesce(1), new_load("timings"))
             self._recorded = finished[-1].batchId
+        self._next_write = time.monotonic() + WRITE_EVERY_SECONDS
 
     def _timing(self, progress: StreamingQueryProgress) -> dict:
         spent = defaultdict(int, progress.durationMs)

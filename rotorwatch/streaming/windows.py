@@ -113,7 +113,9 @@ class OverheatWatch(StreamJob):
         )
         self.windows.merge(entries, batch.number, self._add_up)
 
-    def overheated(self, limit: int = FLEET_LIMITS.temp_warning, min_readings: int = 3) -> DataFrame:
+    def overheated(
+        self, limit: int = FLEET_LIMITS.temp_warning, min_readings: int = 3
+    ) -> DataFrame:
         """The windows whose mean temperature, as far as is known now, reaches `limit`."""
         readings, summed = F.col("readings"), F.col("temperature_sum")
         return (
@@ -200,9 +202,14 @@ class RunTracker(StreamJob):
 
     def runs(self) -> DataFrame:
         """All runs as far as they are known now."""
-        mean_rpm = F.try_divide("rpm_sum", "rpm_rows").alias("mean_rpm")
         return self._join_up(self.daily_runs.read(), within=[]).select(
-            "machine_id", "started_at", "ended_at", "readings", "alert_rows", mean_rpm, "max_temperature"
+            "machine_id",
+            "started_at",
+            "ended_at",
+            "readings",
+            "alert_rows",
+            F.try_divide("rpm_sum", "rpm_rows").alias("mean_rpm"),
+            "max_temperature",
         )
 
     def _join_up(self, pieces: DataFrame, within: Sequence[Column]) -> DataFrame:

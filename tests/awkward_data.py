@@ -7,6 +7,7 @@ gaps that the jobs use, and some times fall in the hour that the test session's
 
 import json
 from datetime import datetime, timedelta
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -53,10 +54,12 @@ BROKEN_PAYLOADS = [
     b'{"machine_id": "Comp-2", "rpm": 3600} and more',
     b'{"machine_id": "Comp-\xff", "rpm": 3600}',
     b'{"machine_id": 47, "rpm": 1, "bearing_temperature": 95, "timestamp": "2025-03-09 02:30:00"}',
-    b'{"MACHINE_ID": "Comp-2", "rpm": "3600", "bearing_temperature": 95.0, "timestamp": 1742900658}',
+    b'{"MACHINE_ID": "Comp-2", "rpm": "3600", "bearing_temperature": 95.0, "timestamp": 174290065}',
     b'{"machine_id": true, "rpm": 3600, "rpm": "fast", "bearing_temperature": 3000000000}',
-    b'{"rpm": [], "rpm": 3000, "": null, "old": {"rpm": 1, "rpm": 2}, "timestamp": "2025-02-30 00:00:00"}',
-    b'\n{"machine_id": "a\\"b\\\\", "tags": ["x:"], "ok": false, "timestamp": "2025-03-09 02:30:00.5"}\n',
+    b'{"rpm": [], "rpm": 3000, "": null, "old": {"rpm": 1, "rpm": 2},'
+    b' "timestamp": "2025-02-30 00:00:00"}',
+    b'\n{"machine_id": "a\\"b\\\\", "tags": ["x:"], "ok": false,'
+    b' "timestamp": "2025-03-09 02:30:00.5"}\n',
 ]
 
 
@@ -66,7 +69,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     log = _readings(random, 70)
     uploads = random.sample(log, 40) + _with_holes(random, _readings(random, 8))
     bad_times = [None, "", "2025-03-09T02:30:00", "2025-3-9 02:30:00", "2025-03-09 02:30:00\n"]
-    odd_floats = [None, float("nan"), float("inf"), -float("inf"), 1e300, -0.9, 54.99, 2999.99, 89.9]
+    odd_floats = [None, nan, inf, -inf, 1e300, -0.9, 54.99, 2999.99, 89.9]
     samples = [
         (n, machine, random.choice(odd_floats), random.choice(odd_floats), time)
         for n, (machine, _, _, time) in enumerate(_with_holes(random, _readings(random, 8)))
@@ -138,7 +141,7 @@ def _log_row(random: Random, number: int, reading: tuple) -> tuple:
 
 def _messages(random: Random, keys: list[str]) -> list[tuple]:
     payloads = BROKEN_PAYLOADS + [
-        json.dumps({**dict(zip(keys, values)), "timestamp": _text(time)}, ensure_ascii=n % 2).encode()
+        json.dumps(dict(zip(keys, values), timestamp=_text(time)), ensure_ascii=n % 2).encode()
         for n, (*values, time) in enumerate(_with_holes(random, _readings(random, 16)))
     ]
     random.shuffle(payloads)

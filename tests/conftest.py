@@ -9,6 +9,9 @@ from rotorwatch.operators.skew import DEFAULT_MIN_CHUNK_ROWS, MIN_CHUNK_ROWS_SET
 from rotorwatch.session import build_session
 from tests import awkward_data
 
+# The tests run many tiny queries, for which the JVM's optimising compiler is not worth its time.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
@@ -58,7 +61,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A given data set that is large enough to judge a model on."""
+    """A given data set that is large enough to rate a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

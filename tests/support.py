@@ -57,4 +57,4 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(n for n, (a, b) in enumerate(zip(ours, theirs)) if a.as_py() != b.as_py())
-            raise AssertionError((actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist()))
+            raise AssertionError([side.slice(row, 1).to_pylist() for side in (actual, expected)])

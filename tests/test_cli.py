@@ -29,7 +29,8 @@ def test_published_samples_reach_the_log_and_the_database(spark, awkward_dir, tm
 
     accepted = query(awkward_dir, f"FROM ({sql.DIGITISED}) WHERE {sql.ACCEPTED}").num_rows
     generated = 2 * query(awkward_dir, "FROM machines").num_rows
-    assert int(command("count", *target)) == int(command("count", *database)) == accepted + generated
+    assert int(command("count", *target)) == accepted + generated
+    assert int(command("count", *database)) == accepted + generated
     log = spark.read.parquet(str(tmp_path / "ingest" / "log"))
     assert set(tuples(log, "anomaly_level")) == {("CRITICAL",)}
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from math import inf, nan
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,7 +27,7 @@ def decoded(spark, payloads):
 
 def test_a_bad_field_is_null_and_spares_the_others(spark):
     cases = {
-        b'{"machine_id": "A", "rpm": 5, "bearing_temperature": -7, "more": [1]}': ("A", 5, -7, None),
+        b'{"machine_id": "A", "rpm": 5, "bearing_temperature": -7, "x": [1]}': ("A", 5, -7, None),
         b'{"machine_id": 7, "rpm": 1.0, "bearing_temperature": 80}': ("7", None, 80, None),
         b'{"machine_id": "A", "rpm": "1", "bearing_temperature": 1e2}': ("A", None, None, None),
         b'{"rpm": 2147483648, "bearing_temperature": 2147483647}': (None, None, 2**31 - 1, None),
@@ -87,8 +88,7 @@ def test_decoding_inverts_encoding(spark, rows):
 
 
 def test_samples_are_truncated_and_limited_and_a_missing_one_stays_missing(spark):
-    infinity = float("inf")
-    raw = [(2999.9, 89.9), (-0.9, 54.9), (infinity, -infinity), (1e300, 121.0), (None, float("nan"))]
+    raw = [(2999.9, 89.9), (-0.9, 54.9), (inf, -inf), (1e300, 121.0), (None, nan)]
     samples = table(spark, SAMPLE, [(n, "A", *values) for n, values in enumerate(raw)] * 2)
     assert tuples(digitise_samples(samples), "sample_id", "rpm", "bearing_temperature") == [
         (0, 2999, 89),

@@ -21,7 +21,8 @@ def log_rows(spark, ids, machine="A"):
 
 def test_accepted_readings_come_back_unchanged(spark, awkward_dir, url):
     stored = log_database_load(spark, awkward_dir, DatabaseLog(spark, url, "loaded")).toArrow()
-    expected = f"SELECT seq AS id, {sql.READING}, {sql.GRADE} FROM sensor_readings WHERE {sql.ACCEPTED}"
+    expected = f"""
+        SELECT seq AS id, {sql.READING}, {sql.GRADE} FROM sensor_readings WHERE {sql.ACCEPTED}"""
     assert_same_table(stored.drop_columns("processed_at"), query(awkward_dir, expected))
     assert len(stored["processed_at"].drop_null().unique()) == 1
 

@@ -36,7 +36,8 @@ def test_raising_a_value_never_lowers_the_level(spark):
     rank = {k: LEVELS.index(v) for k, v in levels(spark, grid, Limits(2, 5, 3, 6)).items()}
     assert set(rank.values()) == {0, 1, 2}
     for speed, heat in grid:
-        assert rank[speed, heat] <= min(rank.get((speed + 1, heat), 2), rank.get((speed, heat + 1), 2))
+        assert rank[speed, heat] <= rank.get((speed + 1, heat), 2)
+        assert rank[speed, heat] <= rank.get((speed, heat + 1), 2)
 
 
 def test_alert_texts_have_the_exact_code_points(spark):

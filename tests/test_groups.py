@@ -24,10 +24,13 @@ def test_links_are_exact_on_a_site_that_spans_several_masks(spark, tmp_path):
     events = [(0, 0, names), (1, 0, names[::3]), (0, 1, names[1::3])]
     for minute in range(2, 40):
         together = random.sample(names, 3)
-        events += [(day, minute, together) for day in random.sample(range(4), random.choice([1, 2]))]
-    critical = [(name, at(days=day, minutes=minute)) for day, minute, group in events for name in group]
+        days = random.sample(range(4), random.choice([1, 2]))
+        events += [(day, minute, together) for day in days]
+    critical = [
+        (name, at(days=day, minutes=minute)) for day, minute, group in events for name in group
+    ]
     tables = {
-        "machines": [(name, None, "small" if n > 180 else "big", 0, 0) for n, name in enumerate(names)],
+        "machines": [(name, None, "b" if n > 180 else "a", 0, 0) for n, name in enumerate(names)],
         "maintenance_logs": [
             (n, name, 0, 0, time, None, "CRITICAL") for n, (name, time) in enumerate(critical)
         ],

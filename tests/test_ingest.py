@@ -35,7 +35,7 @@ def test_the_log_gets_every_accepted_message_once_however_often_the_job_runs(
     assert_same_table(second, first)
 
 
-def test_the_console_prints_a_hundred_whole_rows_of_a_feed_that_keeps_all(spark, awkward_dir, capsys):
+def test_the_console_prints_a_hundred_whole_rows_and_drops_none(spark, awkward_dir, capsys):
     feed = telemetry.telemetry_console_feed(spark, awkward_dir).toArrow()
     assert_same_table(feed.drop_columns("processed_at"), query(awkward_dir, GRADED))
     printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
@@ -103,7 +103,8 @@ def test_one_failing_sink_stops_the_queries_of_all(spark, awkward_dir, tmp_path)
 def test_an_interrupt_or_the_end_of_one_query_stops_all(spark, empty_dir, tmp_path):
     def start(run):
         messages = stream_table(spark, empty_dir, "sensor_telemetry")
-        return [Ingest(str(tmp_path / run / name), []).start(messages, follow=True) for name in "ab"]
+        jobs = [Ingest(str(tmp_path / run / name), []) for name in "ab"]
+        return [job.start(messages, follow=True) for job in jobs]
 
     def interrupt():
         raise KeyboardInterrupt

@@ -80,7 +80,7 @@ def test_regrading_stores_every_row_and_settles_in_one_run(spark, awkward_dir, l
 def test_compacting_again_changes_neither_table(spark, log, tmp_path):
     def compact(run, rows, earlier=None):
         thinned = LogTable(spark, str(tmp_path / run / "log"))
-        hours = AppendTable(spark, str(tmp_path / run / "hours"), upkeep.HOURLY_SUMMARY, "hour_start")
+        hours = AppendTable(spark, f"{tmp_path}/{run}/hours", upkeep.HOURLY_SUMMARY, "hour_start")
         upkeep.compact(rows, datetime(2025, 3, 15), thinned, hours, earlier)
         return thinned.read(), hours.read()
 

@@ -24,7 +24,8 @@ def area_under_curve(scores, outcomes):
 
 def test_regimes_equal_plain_k_means(spark, awkward_dir):
     rows = f"SELECT rpm, bearing_temperature FROM maintenance_logs WHERE {sql.PLAUSIBLE}"
-    points, centres = query(awkward_dir, rows).to_pandas().to_numpy(), np.array(START_CENTRES, float)
+    points = query(awkward_dir, rows).to_pandas().to_numpy()
+    centres = np.array(START_CENTRES, float)
     for _ in range(20):
         nearest = (((points[:, None] - centres) * [1, 50]) ** 2).sum(axis=2).argmin(axis=1)
         for regime in set(nearest):
@@ -43,7 +44,12 @@ def test_a_tie_goes_to_the_lower_regime_and_an_unused_centre_stays(spark):
 
 def test_a_profile_needs_enough_points_that_are_not_on_one_line(spark):
     line = [(71 * n, 55 + n) for n in range(60)]
-    points = {"line": line, "bent": [*line, (72, 56)], "few": [*line[:28], (0, 99)], "one": line[:1]}
+    points = {
+        "line": line,
+        "bent": [*line, (72, 56)],
+        "few": [*line[:28], (0, 99)],
+        "one": line[:1],
+    }
     rows = [(0, name, *point, at()) for name, own in points.items() for point in own]
     assert tuples(profiles.learn_profiles(table(spark, LOG, rows)), "machine_id") == [("bent",)]
 
@@ -72,8 +78,8 @@ def test_the_forecast_beats_repeating_the_last_day(spark, medium_dir):
         FROM maintenance_logs JOIN machines USING (machine_id) WHERE {sql.PLAUSIBLE}
         GROUP BY 1, 2 QUALIFY previous IS NOT NULL AND event_date >= '2025-03-15'"""
     assert_same_table(days.drop_columns("forecast"), query(medium_dir, expected))
-    forecast, previous = (np.subtract(days[name], days["actual"]) for name in ("forecast", "previous"))
-    assert np.linalg.norm(forecast) < 0.9 * np.linalg.norm(previous)
+    error = np.linalg.norm(np.subtract(days["forecast"], days["actual"]))
+    assert error < 0.9 * np.linalg.norm(np.subtract(days["previous"], days["actual"]))
 
 
 @pytest.mark.parametrize(
@@ -123,13 +129,13 @@ def test_the_sequence_model_tells_faults_from_unseen_normal_stretches(spark, med
     early = F.dayofmonth("event_time") < 15
     model = sequences.SequenceModel.train(log.where(early))
 
-    def judged(model, rows):
+    def rated(model, rows):
         numbered = sequences.number_stretches(rows, ["event_time", "id"])
-        return model.judge(sequences.gather_stretches(numbered, "id"))
+        return model.rate(sequences.gather_stretches(numbered, "id"))
 
     def summary(model):
         erratic = F.avg((F.col("verdict") == "erratic").cast("int"))
-        return judged(model, log.where(~early & F.expr(sql.PLAUSIBLE))).agg(F.avg("score"), erratic)
+        return rated(model, log.where(~early & F.expr(sql.PLAUSIBLE))).agg(F.avg("score"), erratic)
 
     untrained = sequences.SequenceModel(model.weights, 0 * model.readout, model.erratic_score)
     (error, erratic_share), (naive_error, _) = summary(model).first(), summary(untrained).first()
@@ -143,7 +149,7 @@ def test_the_sequence_model_tells_faults_from_unseen_normal_stretches(spark, med
         "stuck": lambda n: (2000, 75),
     }
     rows = [(n, name, *at_step(n), at(n)) for name, at_step in patterns.items() for n in range(16)]
-    verdicts = judged(model, table(spark, LOG, [*rows, (0, "brief", 1, 60, at())]))
+    verdicts = rated(model, table(spark, LOG, [*rows, (0, "brief", 1, 60, at())]))
     assert dict(tuples(verdicts, "machine_id", "verdict")) == {
         "brief": "too_short",
         "calm": "normal",
@@ -156,7 +162,8 @@ def test_the_stream_is_cut_into_the_same_stretches_as_the_table(spark, small_dir
     expected = f"""
         SELECT machine_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*)::INT AS readings
         FROM (
-            SELECT *, (row_number() OVER (PARTITION BY machine_id ORDER BY seq) - 1) // 16 AS stretch
+            SELECT *,
+                (row_number() OVER (PARTITION BY machine_id ORDER BY seq) - 1) // 16 AS stretch
             FROM sensor_readings WHERE {sql.COMPLETE}
         ) GROUP BY machine_id, stretch"""
     verdicts = learning.sequence_anomaly_model(spark, small_dir).toArrow()

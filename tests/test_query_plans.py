@@ -18,7 +18,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_grading_the_topic_needs_no_shuffle_no_python_and_no_repeated_parse(spark, small_dir, plan_of):
+def test_grading_needs_no_shuffle_no_python_and_only_one_parse(spark, small_dir, plan_of):
     plan = plan_of(telemetry.current_alerts(spark, small_dir))
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("from_json(") == 1
@@ -37,7 +37,8 @@ def test_a_lookup_skips_folders_and_pushes_its_other_conditions_down(
 
 
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, awkward_dir, setting, plan_of):
-    log, machines = (read_table(spark, awkward_dir, name) for name in ("maintenance_logs", "machines"))
+    log = read_table(spark, awkward_dir, "maintenance_logs")
+    machines = read_table(spark, awkward_dir, "machines")
     assert "BroadcastHashJoin" in plan_of(lookup_join(log, machines, ["machine_id"], "id"))
     setting("spark.sql.autoBroadcastJoinThreshold", "100b")
     plan = plan_of(lookup_join(log, machines, ["machine_id"], "id"))

@@ -31,7 +31,7 @@ def test_a_crash_after_the_writes_of_a_batch_changes_nothing(
             raise RuntimeError("crash before progress is saved")
 
     folder = str(tmp_path)
-    slices = replay(read_table(spark, small_dir, "sensor_readings"), "seq", f"{folder}/inbox", 2)
+    slices = replay(read_table(spark, small_dir, "sensor_readings"), "seq", 2)
     job_type(spark, folder).run(next(slices))
     stream = next(slices)
     with pytest.raises(StreamingQueryException, match="crash before progress"):

@@ -28,8 +28,8 @@ def random_rows(size):
 def test_running_aggregates_reach_across_chunks(spark):
     rows, value = random_rows(200), F.col("value")
     scanned = Series.of(table(spark, ROW, rows), ["machine_id"], ["seq"]).around(
-        before={"place": count(), "sum": total(value), "top": highest(value), "lag": nearest(value)},
-        after={"low": lowest(value), "lead": nearest(value)},
+        {"place": count(), "sum": total(value), "top": highest(value), "lag": nearest(value)},
+        {"low": lowest(value), "lead": nearest(value)},
     )
     expected = []
     for machine, seq, _ in rows:
@@ -46,7 +46,7 @@ def test_a_frame_may_be_longer_than_a_chunk(spark):
     rows = random_rows(150)
     series = Series.of(table(spark, ROW, rows), ["machine_id"], ["seq"])
     framed = series.over_previous(20, frame=F.collect_list("seq"))
-    expected = [(seq, [s for m, s, _ in rows[:seq] if m == machine][-20:]) for machine, seq, _ in rows]
+    expected = [(seq, [s for m, s, _ in rows[:seq] if m == own][-20:]) for own, seq, _ in rows]
     assert tuples(framed.rows, "seq", "frame") == expected
 
 
@@ -62,13 +62,13 @@ def test_a_third_of_the_rows_at_one_machine_and_instant_is_cut_evenly(spark):
 def test_smoothing_equals_the_recurrence(spark, setting, weight, chunk_rows):
     setting(MIN_CHUNK_ROWS_SETTING, chunk_rows)
     size = min(chunk_rows * 20, 6000)
-    rows = [(machine or "c", seq, 55 + 8 * (value or 0)) for machine, seq, value in random_rows(size)]
+    rows = [(name or "c", seq, 55 + 8 * (value or 0)) for name, seq, value in random_rows(size)]
     levels, expected = {}, []
     for machine, _, value in rows:
         levels[machine] = weight * value + (1 - weight) * levels.get(machine, value)
         expected.append(levels[machine])
-    smoothed = smooth(table(spark, ROW, rows), "value", "level", weight)
-    assert [level for _, level in tuples(smoothed, "seq", "level")] == pytest.approx(expected, 1e-12)
+    smoothed = tuples(smooth(table(spark, ROW, rows), "value", "level", weight), "seq", "level")
+    assert [level for _, level in smoothed] == pytest.approx(expected, 1e-12)
 
 
 @pytest.mark.parametrize("steps", [[0, 1, 1, 2], [-20, -14, -1, 0, 1, 14, 15, 20, 45]])

@@ -20,7 +20,8 @@ def test_all_rows_of_a_run_get_the_same_time(spark, awkward_dir, job):
 
 def test_batch_sizes_add_up_to_the_topic(spark, awkward_dir):
     sizes = [row.messages for row in stages.batch_ledger(spark, awkward_dir).collect()]
-    assert len(sizes) >= 3 and sum(sizes) == read_table(spark, awkward_dir, "sensor_telemetry").count()
+    assert len(sizes) >= 3
+    assert sum(sizes) == read_table(spark, awkward_dir, "sensor_telemetry").count()
 
 
 def test_load_follows_the_baselines_of_each_machine(spark, awkward_dir):

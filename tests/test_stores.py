@@ -6,9 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwatch.schemas import MESSAGE
-from rotorwatch.sources.replay import slices_of
+from rotorwatch.sources.replay import slice_number, slice_starts
 from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.sources.tables import no_rows
 from rotorwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -25,7 +26,8 @@ def test_a_repeated_load_replaces_itself_and_no_other(spark, tmp_path):
     for load in ("first", "second", "first"):
         stored.write(table(spark, ROW, [(load, at()), (load, at(days=1))]), load)
     assert tuples(stored.read(), "key") == [("first",)] * 2 + [("second",)] * 2
-    assert tuples(stored.scan([date(2025, 3, 11), "1999-01-01"]), "event_time") == [(at(days=1),)] * 2
+    second_day = stored.scan([date(2025, 3, 11), "1999-01-01"])
+    assert tuples(second_day, "event_time") == [(at(days=1),)] * 2
 
 
 def test_an_upsert_rewrites_only_its_dates_and_only_once(spark, tmp_path):
@@ -52,7 +54,8 @@ def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_pat
 
 
 def test_a_table_prunes_only_superseded_versions_of_its_own_run(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), ROW, "event_time").write(table(spark, ROW, [("a", at())]), 0)
+    earlier_run = VersionedTable(spark, str(tmp_path), ROW, "event_time")
+    earlier_run.write(table(spark, ROW, [("a", at())]), 0)
     stored = VersionedTable(spark, str(tmp_path), ROW, "event_time")
     stored.VERSIONS_KEPT = 2
     for version, day in enumerate([1, 0, 0, 0, 0], 1):
@@ -64,7 +67,8 @@ def test_a_table_prunes_only_superseded_versions_of_its_own_run(spark, tmp_path)
 def test_slices_are_consecutive_and_hold_every_row(spark):
     values = [2**62 + n for n in range(30)] + [5] * 20
     rows = table(spark, "seq LONG", [(value,) for value in values])
-    parts = [[seq for (seq,) in tuples(part)] for part in slices_of(rows, "seq", 4)]
+    slices = rows.groupBy(slice_number("seq", slice_starts(rows, "seq", 4)))
+    parts = [sorted(part) for _, part in tuples(slices.agg(F.collect_list("seq")))]
     assert len(parts) == 4
     assert sum(parts, []) == sorted(values)
 
@@ -88,7 +92,7 @@ def test_kafka_is_read_past_lost_offsets_and_written_with_full_acknowledgement(s
     assert (reading["failOnDataLoss"], reading["maxOffsetsPerTrigger"]) == ("false", "500")
     assert topic.read_options("latest", None)["startingOffsets"] == "latest"
     assert topic.write_options().items() >= {"kafka.acks": "all", "kafka.retries": "3"}.items()
-    records = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+    records = "key BINARY, value BINARY, partition INT, offset LONG, timestamp TIMESTAMP"
     assert from_kafka_records(no_rows(spark, records)).dtypes == no_rows(spark, MESSAGE).dtypes
 
 
