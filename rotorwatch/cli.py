@@ -36,7 +36,7 @@ SINKS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Ctrl+C stops a stream; its next start resumes from the saved progress."""
+    """Run one command. An interrupt stops a stream, and its next start resumes from there."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

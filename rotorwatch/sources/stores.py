@@ -134,7 +134,7 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         """Write `combine(stored, changes)`, reading and replacing only the dates of the changes."""
-        dates = dates_of(changes, self.dated_by) if self.dated_by else None
+        dates = dates_of(changes, self.dated_by) if self.dated_by and version > 0 else None
         self.write(combine(self.read(version, dates), changes), version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:

@@ -3,8 +3,10 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 
 from rotorwatch.functions.grading import FLEET_LIMITS, Limits
@@ -14,6 +16,9 @@ from rotorwatch.streaming.sinks import Sink
 
 logger = logging.getLogger(__name__)
 
+# A small share of a batch is written by fewer tasks, and so leaves fewer small files behind.
+MIN_ROWS_PER_WRITER = 25_000
+
 
 class Delivery(NamedTuple):
     """What one sink took from one batch, and how long it needed."""
@@ -27,7 +32,8 @@ class Delivery(NamedTuple):
 class Ingest(StreamJob):
     """Reads and grades each batch once for all sinks, so they agree on batches and `processed_at`.
 
-    No message can stop the job. A sink that fails does, before the batch counts as done.
+    The sinks write side by side. No message can stop the job; a sink that fails does, once the
+    others have finished and before the batch counts as done.
     """
 
     name = "ingest"
@@ -46,6 +52,7 @@ class Ingest(StreamJob):
         self.sinks = sinks
         self.limits = limits
         self.on_delivery = on_delivery
+        self._writers = ThreadPoolExecutor(thread_name_prefix="sink")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return grade_messages(stream, self.limits)
@@ -54,14 +61,19 @@ class Ingest(StreamJob):
         return {sink.name: sink.takes for sink in self.sinks}
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
+        writes = []
         for sink in self.sinks:
-            share = batch.shares[sink.name]
-            if share == 0:
-                continue
-            began = time.perf_counter()
-            sink.write(rows.where(sink.takes), batch)
-            logger.info("batch %d: %d rows to %s", batch.number, share, sink.name)
-            self.on_delivery(Delivery(batch.number, sink.name, share, time.perf_counter() - began))
+            if batch.shares[sink.name]:
+                deliver = inheritable_thread_target(rows.sparkSession)(self._deliver)
+                writes.append(self._writers.submit(deliver, sink, rows, batch))
+        for write in wait(writes).done:
+            write.result()
+
+    def _deliver(self, sink: Sink, rows: DataFrame, batch: Batch) -> None:
+        share, began = batch.shares[sink.name], time.perf_counter()
+        sink.write(rows.where(sink.takes).coalesce(share // MIN_ROWS_PER_WRITER + 1), batch)
+        logger.info("batch %d: %d rows to %s", batch.number, share, sink.name)
+        self.on_delivery(Delivery(batch.number, sink.name, share, time.perf_counter() - began))
 
 
 def run_independently(

@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, batch bookkeeping, replaying and shutting down."""
 
 import logging
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
@@ -17,7 +18,7 @@ from rotorwatch.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-POLL_SECONDS = 0.5
+POLL_SECONDS = 0.05
 TRIGGER_SETTING = "spark.rotorwatch.triggerInterval"
 
 
@@ -116,14 +117,13 @@ def supervise(
             running.callback(query.stop)
             started.append(query)
         while True:
-            active = [query for query in started if query.isActive]
+            ended = [query for query in started if not query.isActive]
             on_poll()
-            for query in started:
-                if failure := query.exception():
-                    raise failure
-            if not active or (follow and len(active) < len(started)):
+            for query in ended:
+                query.awaitTermination()  # raises the error that ended it
+            if len(ended) == len(started) or (follow and ended):
                 return
-            active[0].awaitTermination(POLL_SECONDS)
+            time.sleep(POLL_SECONDS)  # an interrupt during a wait in the JVM would break the link
 
 
 def _start(writer: DataStreamWriter, name: str, folder: str, follow: bool) -> StreamingQuery:

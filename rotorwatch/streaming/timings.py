@@ -79,7 +79,7 @@ class TimedIngest:
         spent = defaultdict(int, progress.durationMs)
         deliveries = self._deliveries.pop(progress.batchId, [])
         rows = defaultdict(int, {delivery.sink: delivery.rows for delivery in deliveries})
-        load_ms = int(1000 * sum(delivery.seconds for delivery in deliveries))
+        load_ms = int(1000 * max((delivery.seconds for delivery in deliveries), default=0))
         return {
             "batch": progress.batchId,
             "started_at": progress.timestamp,
