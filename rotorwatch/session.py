@@ -1,4 +1,7 @@
-"""A Spark session tuned for these jobs. No result depends on any of the settings."""
+"""A Spark session tuned for these jobs, which also run in any other.
+
+Of the settings, only the time zone shows in results: it is the zone of the processing clock.
+"""
 
 import sys
 from collections.abc import Mapping
@@ -10,7 +13,11 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # State grows with the fleet, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A micro-batch runs the same few plans again and again; these cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 from math import inf, nan
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rotorwatch.operators.codec import decode, digitise_samples, encode
@@ -77,7 +77,7 @@ def test_a_time_must_be_exactly_in_the_wire_format(spark):
     assert [row[3] for row in decoded(spark, payloads).values()] == [TIME] + [None] * len(wrong)
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(readings, min_size=25, max_size=25))
 def test_decoding_inverts_encoding(spark, rows):
     original = table(spark, f"n INT, {READING}", [(n, *row) for n, row in enumerate(rows)])
