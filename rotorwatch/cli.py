@@ -13,12 +13,12 @@ from pyspark.sql import SparkSession
 from rotorwatch.functions.grading import Limits
 from rotorwatch.operators.codec import digitise_samples, encode
 from rotorwatch.plans import all_jobs
-from rotorwatch.schemas import MACHINE, SAMPLE
+from rotorwatch.schemas import ARRIVAL, MACHINE, SAMPLE
 from rotorwatch.session import build_session
 from rotorwatch.sources.database import DatabaseLog
 from rotorwatch.sources.synthetic import draw_readings
 from rotorwatch.sources.topics import FolderTopic, KafkaTopic, Start, Topic
-from rotorwatch.streaming import sinks
+from rotorwatch.streaming import monitors, ordered, quality, sinks, windows
 from rotorwatch.streaming.ingest import Ingest
 from rotorwatch.streaming.timings import TimedIngest
 
@@ -33,6 +33,22 @@ SINKS = {
     "ledger": sinks.LedgerSink,
     "console": lambda spark, folder: sinks.ConsoleSink(),
 }
+WATCHES = {
+    job.name: job
+    for job in (
+        quality.Deduplicator,
+        quality.QualityScore,
+        ordered.SequenceCheck,
+        ordered.TemperatureSmoother,
+        ordered.AlertThrottle,
+        monitors.MachineStatus,
+        monitors.FloodWatch,
+        windows.OverheatWatch,
+        windows.RunTracker,
+        windows.EscalationWatch,
+    )
+}
+REGISTER_WATCHES = {job.name: job for job in (monitors.SilenceWatch, windows.LevelCounts)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,6 +77,19 @@ def ingest(args: argparse.Namespace) -> None:
     job.run(_topic(args).stream(spark, args.start, args.max_per_batch), args.follow)
 
 
+def watch(args: argparse.Namespace) -> None:
+    """Run a stateful job over a folder to which decoded readings are added in arrival order."""
+    spark = _session(args)
+    if args.job in REGISTER_WATCHES:
+        if not args.machines:
+            raise SystemExit(f"{args.job} needs --machines")
+        machines = spark.read.schema(MACHINE).parquet(args.machines)
+        job = REGISTER_WATCHES[args.job](machines, args.target)
+    else:
+        job = WATCHES[args.job](spark, args.target)
+    job.run(spark.readStream.schema(ARRIVAL).parquet(args.readings), args.follow)
+
+
 def publish(args: argparse.Namespace) -> None:
     """Publish a table of raw measurements to a topic."""
     samples = _session(args).read.schema(SAMPLE).parquet(args.samples)
@@ -110,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(ingest)
     _add_topic_options(options)
-    options.add_argument("--target", required=True, help="folder for the tables and the progress")
+    _add_stream_options(options)
     options.add_argument("--sinks", nargs="+", choices=SINKS, default=["log", "quarantine"])
     options.add_argument("--jdbc-url", help="also append to the log in this database")
     _add_database_options(options)
@@ -118,11 +147,16 @@ def _parser() -> argparse.ArgumentParser:
         "--start", type=_start, default="earliest", help='earliest, latest or {"partition": offset}'
     )
     options.add_argument("--max-per-batch", type=int, help="cap on the messages in one batch")
-    options.add_argument("--follow", action="store_true", help="keep waiting for new messages")
     options.add_argument("--timings", action="store_true", help="record the time of each phase")
     for field in fields(Limits):
         options.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
 
+    options = add(watch)
+    _add_stream_options(options)
+    options.add_argument("job", choices=WATCHES | REGISTER_WATCHES)
+    options.add_argument("--readings", required=True, help="folder of Parquet files")
+    options.add_argument("--machines", help="Parquet table of the register")
+
     options = add(publish)
     _add_topic_options(options)
     options.add_argument("--samples", required=True, help="Parquet table of measurements")
@@ -148,6 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--target", required=True, help="folder for the tables and the progress")
+    options.add_argument("--follow", action="store_true", help="keep waiting for new input")
+
+
 def _add_topic_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="a folder, or with --servers a Kafka topic")
     options.add_argument("--servers", help="Kafka bootstrap servers")

@@ -48,8 +48,7 @@ def find_regimes(
     with cached(histogram) as cells:
         for _ in range(max_passes):
             centres = _centres(regimes)
-            constant = F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>")
-            moved = cells.withColumn("centres", constant).groupBy(nearest).agg(*figures)
+            moved = cells.withColumn("centres", _as_data(centres)).groupBy(nearest).agg(*figures)
             found = {row.regime: row.asDict() for row in moved.collect()}
             unused = {"readings": 0, "alert_rows": 0}
             regimes = [found.get(regime["regime"], regime | unused) for regime in regimes]
@@ -62,6 +61,11 @@ def _centres(regimes: Sequence[dict]) -> list[list[float]]:
     return [[regime["centre_rpm"], regime["centre_temperature"]] for regime in regimes]
 
 
+def _as_data(centres: list[list[float]]) -> Column:
+    """The centres from a generator; as literals they would make each pass compile new code."""
+    return F.explode(F.from_json(F.lit(json.dumps([centres])), "ARRAY<ARRAY<ARRAY<DOUBLE>>>"))
+
+
 def _nearest_regime(regimes: int) -> Column:
     """The number of the nearest of the `centres`; of equally near ones, the lowest."""
 

@@ -22,10 +22,10 @@ def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterato
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    starts = slice_starts(rows, order, min_slices)
-    sliced = rows.withColumn("slice", slice_number(order, starts))
+    ends = slice_ends(rows, order, min_slices)
+    sliced = rows.withColumn("slice", slice_number(order, ends))
     sliced.write.partitionBy("slice").parquet(folder)
-    names = (f"{folder}/slice={number}" for number in range(len(starts) + 1))
+    names = (f"{folder}/slice={number}" for number in range(len(ends) + 1))
     staged = [path for path in names if files.exists(spark, path)]
     if not staged:
         staged = [f"{folder}/slice=0"]
@@ -45,14 +45,14 @@ def backlog(archive: DataFrame, max_per_batch: int | None = None) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     cap = max_per_batch or min(archive.count() * 2 // 5 + 1, cores * ROWS_PER_CORE_AND_SLICE)
     topic = FolderTopic(new_folder(spark, "backlog"), max(cap // cores, 1))
-    starts = slice_starts(archive, "broker_time")
-    for number in range(len(starts) + 1):
-        topic.add(archive.where(_in_slice("broker_time", starts, number)))
+    ends = slice_ends(archive, "broker_time")
+    for number in range(len(ends) + 1):
+        topic.add(archive.where(_in_slice("broker_time", ends, number)))
     return topic.stream(spark, "earliest", cap)
 
 
-def slice_starts(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> list[Column]:
-    """The values of the non-null column `order` that cut the rows into about equal slices.
+def slice_ends(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> list[Column]:
+    """The values of the non-null column `order` after which a new, about equal slice begins.
 
     There are more slices than `min_slices` if each would otherwise be too large for one batch.
     """
@@ -65,13 +65,13 @@ def slice_starts(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> l
     return [F.lit(text).cast(rows.schema[order].dataType) for text in dict.fromkeys(texts)]
 
 
-def slice_number(order: str, starts: list[Column]) -> Column:
+def slice_number(order: str, ends: list[Column]) -> Column:
     """The slice, from 0, that the row belongs to."""
-    before_start = (F.when(F.col(order) < start, number) for number, start in enumerate(starts))
-    return F.coalesce(*before_start, F.lit(len(starts)))
+    within = (F.when(F.col(order) <= end, number) for number, end in enumerate(ends))
+    return F.coalesce(*within, F.lit(len(ends)))
 
 
-def _in_slice(order: str, starts: list[Column], number: int) -> Column:
+def _in_slice(order: str, ends: list[Column], number: int) -> Column:
     """Like comparing `slice_number`, but as a range that lets Parquet skip the other slices."""
-    begun = F.col(order) >= starts[number - 1] if number else F.lit(True)
-    return begun & (F.col(order) < starts[number]) if number < len(starts) else begun
+    begun = F.col(order) > ends[number - 1] if number else F.lit(True)
+    return begun & (F.col(order) <= ends[number]) if number < len(ends) else begun

@@ -5,8 +5,9 @@ import pytest
 from rotorwatch import cli
 from rotorwatch.plans import all_jobs
 from rotorwatch.plans import sql_parts as sql
+from rotorwatch.schemas import ARRIVAL
 from rotorwatch.sources.database import configured_database
-from tests.support import query, tuples
+from tests.support import at, query, table, tuples
 
 
 @pytest.fixture
@@ -35,6 +36,14 @@ def test_published_samples_reach_the_log_and_the_database(spark, awkward_dir, tm
     assert set(tuples(log, "anomaly_level")) == {("CRITICAL",)}
 
 
+def test_a_watch_picks_up_where_its_last_run_ended(spark, tmp_path, command):
+    for seq, minute in enumerate([5, 4]):
+        arrival = table(spark, ARRIVAL, [(seq, 0, "A", 0, 60, at(minutes=minute))])
+        arrival.write.mode("append").parquet(str(tmp_path / "in"))
+        command("watch", "sequence_check", "--readings", tmp_path / "in", "--target", tmp_path)
+    assert tuples(spark.read.parquet(str(tmp_path / "late")), "seq", "seconds_behind") == [(1, 60)]
+
+
 def test_jobs_are_listed_and_can_be_run_by_name(spark, empty_dir, tmp_path, command):
     assert [line.split()[0] for line in command("jobs").splitlines()] == list(all_jobs())
     command("run", "log_monitor_count", empty_dir, "--output", tmp_path / "count")

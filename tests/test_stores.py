@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.schemas import MESSAGE
-from rotorwatch.sources.replay import slice_number, slice_starts
+from rotorwatch.sources.replay import slice_ends, slice_number
 from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.sources.tables import no_rows
 from rotorwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -67,7 +67,7 @@ def test_a_table_prunes_only_superseded_versions_of_its_own_run(spark, tmp_path)
 def test_slices_are_consecutive_and_hold_every_row(spark):
     values = [2**62 + n for n in range(30)] + [5] * 20
     rows = table(spark, "seq LONG", [(value,) for value in values])
-    slices = rows.groupBy(slice_number("seq", slice_starts(rows, "seq", 4)))
+    slices = rows.groupBy(slice_number("seq", slice_ends(rows, "seq", 4)))
     parts = [sorted(part) for _, part in tuples(slices.agg(F.collect_list("seq")))]
     assert len(parts) == 4
     assert sum(parts, []) == sorted(values)
