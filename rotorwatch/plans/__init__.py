@@ -1,8 +1,8 @@
 """Ready-to-run jobs. Each takes `(spark, data_dir)` and returns its result as a DataFrame.
 
 `data_dir` holds the tables of `rotorwatch.schemas.TABLES`. It is only read: whatever a job stores
-goes to a new folder under `spark.checkpoint.dir`. A `*_SQL` constant beside a job states the same
-result in plain DuckDB SQL, and the tests compare the two.
+goes to its `target` or else to a new folder under `spark.checkpoint.dir`. A `*_SQL` constant beside
+a job states the same result in plain DuckDB SQL, and the tests compare the two.
 """
 
 import inspect

@@ -10,7 +10,7 @@ from rotorwatch.operators.co_alarms import alarm_groups
 from rotorwatch.operators.grading import grade_by_rules
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import materialise
+from rotorwatch.sources.workspace import materialise, new_folder
 
 
 def grade_with_dated_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,10 +227,13 @@ FROM cases GROUP BY alert_rule
 """
 
 
-def alerting_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerting_machines_approx(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """About how many machines reported and alerted per day and week, from stored sketches."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "maintenance_logs"))
-    return sketches.distinct_machines(materialise(daily, "daily-sketches"))
+    stored = materialise(daily, target or new_folder(spark, "daily-sketches"))
+    return sketches.distinct_machines(stored)
 
 
 def co_alarm_groups(spark: SparkSession, data_dir: str) -> DataFrame:

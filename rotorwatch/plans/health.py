@@ -6,7 +6,7 @@ from rotorwatch.operators import fleet, register, sketches, trends
 from rotorwatch.operators.resample import on_minute_grid
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import materialise
+from rotorwatch.sources.workspace import materialise, new_folder
 
 
 def readings_expected_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +25,12 @@ FROM sensor_readings LEFT JOIN machines USING (machine_id)
 """
 
 
-def machine_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_daily_health(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write and return the table that monitoring reads: one row per machine and date."""
     log = read_table(spark, data_dir, "maintenance_logs")
-    return materialise(fleet.daily_health(log), "daily-health")
+    return materialise(fleet.daily_health(log), target or new_folder(spark, "daily-health"))
 
 
 MACHINE_DAILY_HEALTH_SQL = f"""

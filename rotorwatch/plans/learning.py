@@ -25,10 +25,13 @@ from rotorwatch.streaming.anomalies import StretchWatch
 DEFAULT_CUTOFF = datetime(2025, 3, 15)
 
 
-def baseline_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_recalibration(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Re-estimate the baselines from the log, and upsert them into a copy of the register."""
-    register = VersionedTable(spark, new_folder(spark, "register"), MACHINE)
-    register.write(read_table(spark, data_dir, "machines"), version=0)
+    register = VersionedTable(spark, target or new_folder(spark, "register"), MACHINE)
+    if not register.versions():
+        register.write(read_table(spark, data_dir, "machines"), version=0)
     return baselines.recalibrate(read_table(spark, data_dir, "maintenance_logs"), register)
 
 
@@ -115,13 +118,14 @@ ORDER BY machine_type, own.train_f1 DESC, own.temperature_limit DESC
 
 
 def multivariate_anomaly_scores(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
     """Store each machine's normal profile, and score later readings by their distance from it."""
     log = read_table(spark, data_dir, "maintenance_logs")
     early = F.col("event_time") < moment(cutoff)
-    learned = materialise(profiles.learn_profiles(log.where(early)), "profiles")
-    return profiles.score_readings(log.where(~early), learned)
+    learned = profiles.learn_profiles(log.where(early))
+    stored = materialise(learned, target or new_folder(spark, "profiles"))
+    return profiles.score_readings(log.where(~early), stored)
 
 
 MULTIVARIATE_ANOMALY_SCORES_SQL = f"""
@@ -175,12 +179,16 @@ def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, days_scored: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    days_scored: int = 6,
+    target: str | None = None,
 ) -> DataFrame:
     """Train and store the next-day failure model, and set its risks beside what happened."""
     days = materialise(_machine_days(spark, data_dir))
     failures = read_table(spark, data_dir, "bearing_failures")
-    path = new_folder(spark, "failure-risk-model")
+    path = target or new_folder(spark, "failure-risk-model")
     first = cutoff.date()
     failure_risk.train_risk_model(days, failures, first, path)
     scored = days.where(F.col("event_date").between(first, first + timedelta(days_scored - 1)))

@@ -20,10 +20,11 @@ WHERE machine_id IS NOT NULL AND event_time IS NOT NULL
 """
 
 
-def alert_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_feed_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The readings that need attention, with their alert text."""
     readings = stream_table(spark, data_dir, "sensor_readings").drop("batch_id")
-    return append_to_table(only_alerts(grade(readings)), "alert_feed", new_folder(spark, "alerts"))
+    alerts = only_alerts(grade(readings))
+    return append_to_table(alerts, "alert_feed", target or new_folder(spark, "alerts"))
 
 
 ALERT_FEED_STREAM_SQL = f"""

@@ -25,10 +25,10 @@ FROM ({sql.CHECKED})
 """
 
 
-def quality_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_row_flags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store passing and flagged readings in separate tables, and return every reading's flags."""
     checked = quality.check(read_table(spark, data_dir, "sensor_readings"))
-    stored = quality.store_apart(checked, new_folder(spark, "checked"))
+    stored = quality.store_apart(checked, target or new_folder(spark, "checked"))
     return stored.select("seq", *quality.CHECKS, "passed")
 
 

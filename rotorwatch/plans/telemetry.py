@@ -82,9 +82,11 @@ def telemetry_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.table.read()
 
 
-def telemetry_fan_out_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_fan_out_stream(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Feed console, log, alerts and quarantine from one stream; rows per sink and level."""
-    folder = new_folder(spark, "fan-out")
+    folder = target or new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
     Ingest(folder, outlets).run(stream_table(spark, data_dir, "sensor_telemetry"))
     return reduce(DataFrame.union, (sink.level_counts() for sink in outlets))
@@ -177,9 +179,11 @@ FROM ({sql.DIGITISED}) GROUP BY machine_id
 """
 
 
-def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_quarantine(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store and return every message that the log would refuse, with its bytes and all reasons."""
-    quarantine = AppendTable(spark, new_folder(spark, "quarantine"), REJECTED_MESSAGE)
+    quarantine = AppendTable(spark, target or new_folder(spark, "quarantine"), REJECTED_MESSAGE)
     loading.quarantine_messages(read_table(spark, data_dir, "sensor_telemetry"), quarantine)
     return quarantine.read().select(*POSITION_COLUMNS, "payload", "reasons")
 
@@ -190,17 +194,19 @@ FROM ({sql.DECODED}) WHERE NOT {sql.ACCEPTED}
 """
 
 
-def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Mend the quarantined messages that are only misspelt, log them, and return those log rows."""
     repaired = repair_messages(telemetry_quarantine(spark, data_dir)).where(accepted())
-    log = LogTable(spark, new_folder(spark, "repaired-log"), INGESTED_LOG)
+    log = LogTable(spark, target or new_folder(spark, "repaired-log"), INGESTED_LOG)
     log.bulk_load(with_message_ids(grade(stamp(repaired))), "repair")
     return log.read()
 
 
-def telemetry_archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_archive_rebuild(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rebuild a log without repeats from the topic, redo its last date, and summarise it."""
-    folder = new_folder(spark, "rebuild")
+    folder = target or new_folder(spark, "rebuild")
     archive = read_table(spark, data_dir, "sensor_telemetry")
     log = LogTable(spark, f"{folder}/log")
     loading.rebuild(archive, log, AppendTable(spark, f"{folder}/quarantine", REJECTED_MESSAGE))

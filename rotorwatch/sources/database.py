@@ -5,6 +5,7 @@ import re
 import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -117,6 +118,8 @@ class DatabaseLog:
     def _missing(self, rows: DataFrame) -> DataFrame:
         bands = rows.groupBy(F.shiftright("id", OFFSET_BITS)).agg(F.min("id"), F.max("id"))
         stored = self._read_bands((low, high) for _, low, high in bands.collect())
+        if stored.isEmpty():
+            return rows
         return rows.join(stored, ["id", *READING_COLUMNS], "left_anti")
 
     def _insert(self, rows: DataFrame) -> None:
@@ -169,6 +172,8 @@ def configured_database(spark: SparkSession, folder: str) -> DatabaseLog:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        url = f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+        place = urlparse(folder)
+        storage = "directory" if place.scheme in ("", "file") else "memory"
+        url = f"jdbc:derby:{storage}:{place.path};create=true"
     credentials = {name: setting(name) for name in ("user", "password") if setting(name)}
     return DatabaseLog(spark, url, setting("table") or "maintenance_logs", credentials)

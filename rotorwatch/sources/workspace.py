@@ -27,13 +27,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, purpose: str = "intermediate") -> DataFrame:
-    """Write `rows` as a new Parquet table in the shared folder, and return that table.
+def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` as a new Parquet table, by default in the shared folder, and return that table.
 
     This cuts the lineage where the loss of an executor cannot undo it. Unlike a checkpoint, the
     table has a known size and can be read column by column.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    path = path or new_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -12,7 +12,7 @@ from tests.support import NOON, assert_same_table, query, table, tuples
 
 @pytest.fixture(scope="module")
 def url(spark, tmp_path_factory):
-    return configured_database(spark, str(tmp_path_factory.mktemp("derby") / "database")).url
+    return configured_database(spark, (tmp_path_factory.mktemp("derby") / "log").as_uri()).url
 
 
 def log_rows(spark, ids, machine="A"):

@@ -37,14 +37,16 @@ def test_an_import_appends_defaults_and_leaves_old_rows_alone(spark, awkward_dir
     assert rows.agg(F.count_distinct("id") == F.count("*")).first()[0]
 
 
-def test_a_backfill_returns_the_readings_that_the_log_lacked(spark, awkward_dir, log):
-    inserted = log_jobs.log_backfill_merge(spark, awkward_dir)
+def test_a_backfill_returns_the_readings_that_the_log_lacked(spark, awkward_dir, log, tmp_path):
+    inserted = log_jobs.log_backfill_merge(spark, awkward_dir, str(tmp_path))
     expected = f"""
         SELECT {sql.READING}, min(upload_id) AS upload_id, {sql.GRADE}
         FROM ({VALID_UPLOADS}) ANTI JOIN maintenance_logs USING ({sql.READING}) GROUP BY ALL"""
     assert_same_table(inserted.drop("id").toArrow(), query(awkward_dir, expected))
     ids = tuples(inserted, "id") + tuples(log, "id")
     assert len(set(ids)) == len(ids)
+    assert log_jobs.log_backfill_merge(spark, awkward_dir, str(tmp_path)).count() == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "log")), "id") == sorted(ids)
 
 
 def test_a_second_backfill_inserts_nothing(spark, awkward_dir, tmp_path):
