@@ -11,7 +11,7 @@ from rotorwatch.functions.clock import MINUTE, event_date, floor_time
 from rotorwatch.functions.grading import CRITICAL
 from rotorwatch.operators.graph import connected_components
 from rotorwatch.operators.joins import lookup_join
-from rotorwatch.operators.series import numbered
+from rotorwatch.operators.series import Series, count
 from rotorwatch.sources.workspace import materialise
 
 BLOCK_BITS = 6
@@ -20,9 +20,13 @@ BLOCK_SIZE = 1 << BLOCK_BITS
 
 def alarm_groups(log: DataFrame, machines: DataFrame) -> DataFrame:
     """Link machines that coincided on two or more dates, and group them through chains of links."""
-    sited = machines.select("machine_id", "site").dropna()
-    nodes = materialise(numbered(sited, ["site", "machine_id"], "node"))
-    partners = materialise(_repeated_partners(_daily_partners(_minute_masks(log, nodes))))
+    minutes = materialise(
+        log.where(F.col("anomaly_level") == CRITICAL)
+        .select("machine_id", floor_time(F.col("event_time"), MINUTE).alias("minute"))
+        .distinct()
+    )
+    nodes = materialise(_linkable_machines(minutes, machines))
+    partners = materialise(_repeated_partners(_daily_partners(_minute_masks(minutes, nodes))))
 
     links = partners.groupBy("node").agg(F.sum(F.bit_count("mask")).alias("links"))
     components = connected_components(_edges(partners))
@@ -35,13 +39,17 @@ def alarm_groups(log: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def _minute_masks(log: DataFrame, nodes: DataFrame) -> DataFrame:
+def _linkable_machines(minutes: DataFrame, machines: DataFrame) -> DataFrame:
+    """Number, site by site, the machines that were critical on two dates; no other has a link."""
+    day = event_date("minute")
+    recurring = minutes.groupBy("machine_id").agg((F.min(day) < F.max(day)).alias("recurs"))
+    sited = machines.select("machine_id", "site").dropna()
+    linkable = sited.join(recurring.where("recurs"), "machine_id", "left_semi")
+    return Series.of(linkable, [], ["site", "machine_id"], like=sited).before(node=count()).rows
+
+
+def _minute_masks(minutes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Which machines of each block were critical, per site and minute."""
-    minutes = (
-        log.where(F.col("anomaly_level") == CRITICAL)
-        .select("machine_id", floor_time(F.col("event_time"), MINUTE).alias("minute"))
-        .distinct()
-    )
     return (
         minutes.join(nodes, "machine_id")
         .groupBy("site", "minute", _block_of_node().alias("block"))

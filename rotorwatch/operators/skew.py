@@ -28,7 +28,7 @@ class Cut(NamedTuple):
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Two keys that share a number are merely cut at the same places."""
-    return F.xxhash64(F.lit(0), *keys).alias("key_hash")
+    return F.expr(_hash_sql(keys)).alias("key_hash")
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
@@ -54,5 +54,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
 
 
 def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
-    """Whether the row's key has a cut."""
-    return key_hash(keys).isin(sorted({cut.key_hash for cut in cuts}))
+    """Whether the row's key has a cut. As SQL, thousands of hashes reach the JVM in one call."""
+    hashes = ", ".join(f"{number}L" for number in sorted({cut.key_hash for cut in cuts}))
+    return F.expr(f"{_hash_sql(keys)} IN ({hashes})") if cuts else F.lit(False)
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    columns = "".join(f", `{key}`" for key in keys)
+    return f"xxhash64(0{columns})"  # the constant makes a whole table, with no keys, one group

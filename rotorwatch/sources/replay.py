@@ -10,6 +10,7 @@ from rotorwatch.sources.topics import FolderTopic
 from rotorwatch.sources.workspace import new_folder
 
 MIN_SLICES = 3
+MAX_SLICES = 200
 ROWS_PER_CORE_AND_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 200
 
@@ -58,7 +59,7 @@ def slice_ends(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> lis
     """
     row_count = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = max(min_slices, row_count // (cores * ROWS_PER_CORE_AND_SLICE) + 1)
+    slices = max(min_slices, min(row_count // (cores * ROWS_PER_CORE_AND_SLICE) + 1, MAX_SLICES))
     sampled = rows.sample(min(SAMPLES_PER_SLICE * slices / row_count, 1.0), seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list(order)).cast("array<string>")).first()[0]
     texts = (sample[len(sample) * number // slices] for number in range(1, slices) if sample)

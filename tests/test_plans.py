@@ -1,6 +1,7 @@
 """Every job that has SQL beside it must return exactly what that SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,11 +16,22 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """The outcome of each selected job. Tiny jobs leave the cores idle, so several run at once."""
+    selected = (item for item in request.session.items if "awkward_results" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), JOBS[name])
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_equals_its_sql_on_awkward_rows(spark, awkward_dir, name):
+def test_job_equals_its_sql_on_awkward_rows(awkward_results, awkward_dir, name):
     expected = query(awkward_dir, SQL[name])
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), expected)
+    assert_same_table(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
