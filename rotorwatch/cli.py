@@ -78,7 +78,7 @@ def ingest(args: argparse.Namespace) -> None:
 
 
 def watch(args: argparse.Namespace) -> None:
-    """Run a stateful job over a folder to which decoded readings are added in arrival order."""
+    """Run a stateful job over a folder to which decoded readings are added as they arrive."""
     spark = _session(args)
     if args.job in REGISTER_WATCHES:
         if not args.machines:

@@ -157,10 +157,11 @@ def _unroll(signals: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The sums of products of memory and next step over one partition."""
+    """The sums of products of memory and next step over one partition, wild steps left out."""
     sums = np.zeros((UNITS + 2, UNITS + 2))
     for batch in batches:
         memory, steps, rated = _unroll(batch["signals"], weights)
-        examples = np.hstack([memory[rated], steps[rated]])
+        normal = rated & (np.abs(steps).max(axis=2) <= WILD_ERROR)
+        examples = np.hstack([memory[normal], steps[normal]])
         sums += examples.T @ examples
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})

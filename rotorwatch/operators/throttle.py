@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import from_micros, to_micros
 from rotorwatch.operators.series import CHUNK, Series
+from rotorwatch.schemas import LOWEST_SEQ
 from rotorwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 KEYS = ["machine_id", "anomaly_level"]
-STATE = "machine_id STRING, anomaly_level STRING, seq BIGINT, event_time TIMESTAMP_NTZ, held BIGINT"
+STATE = "machine_id STRING, anomaly_level STRING, event_time TIMESTAMP_NTZ, held BIGINT"
 
 _STEP_COLUMNS = [*KEYS, CHUNK, "seq", "micros", "held", "is_new"]
 _STEP = (
@@ -34,7 +35,7 @@ _STEP = (
 def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame:
     """Decide on `alerts` in `seq` order per machine and level, continuing from `state`.
 
-    Returns a row of `STATE` for every row of both tables: the `event_time` of the last alert sent
+    Returns `seq` and `STATE` for every row of both tables: the `event_time` of the last alert sent
     up to that row, and the number `held` since. `sent` marks the alerts to send now, and
     `held_before` says how many were held back before each. A key's last row is its next state.
     """
@@ -43,7 +44,7 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame
         raise ValueError("the quiet period must be positive")
     new = alerts.select(*KEYS, "seq", "event_time", F.lit(0).alias("held"))
     rows = (
-        state.withColumn("is_new", F.lit(False))
+        state.withColumns({"seq": F.lit(LOWEST_SEQ), "is_new": F.lit(False)})
         .unionByName(new.withColumn("is_new", F.lit(True)))
         .withColumn("micros", to_micros(F.col("event_time")))
     )

@@ -3,6 +3,9 @@
 READING_COLUMNS = ["machine_id", "rpm", "bearing_temperature", "event_time"]
 POSITION_COLUMNS = ["topic_partition", "topic_offset"]
 
+# The `seq` of a row that stands for earlier arrivals, and so must sort before all new ones.
+LOWEST_SEQ = -(2**63)
+
 READING = "machine_id STRING, rpm INT, bearing_temperature INT, event_time TIMESTAMP_NTZ"
 POSITION = "topic_partition BIGINT, topic_offset BIGINT"
 GRADE = "processed_at TIMESTAMP_NTZ, anomaly_level STRING, alert_message STRING"

@@ -1,4 +1,4 @@
-"""Rate the live stream with the recurrent sequence model. Batches must come in `seq` order."""
+"""Rate the live stream with the recurrent sequence model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

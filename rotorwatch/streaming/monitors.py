@@ -45,7 +45,8 @@ class SilenceWatch(StreamJob):
     """Keeps in `silent` the registered machines not heard from for longer than `patience`.
 
     Time is told by `clock`, or else by the time of each batch. Readings from after it are ignored,
-    so a device whose clock runs ahead cannot pass for alive.
+    so a device whose clock runs ahead cannot pass for alive. The list is renewed with each batch,
+    and therefore stands still if the whole stream does.
     """
 
     name = "silence_watch"

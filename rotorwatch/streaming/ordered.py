@@ -2,8 +2,8 @@
 
 Spark's keyed state functions hand all of a machine's rows in a batch to one task. These jobs keep a
 small state table instead, and put its rows in front of each batch as if they had just arrived. The
-batch operators then do the work, and split a hot machine as they always do. Batches must come in
-`seq` order. A batch reads the state from before its own number, so a replay starts from the same.
+batch operators then do the work, and split a hot machine as they always do. Rows count as arriving
+batch by batch, and within a batch by `seq`.
 """
 
 from datetime import timedelta
@@ -17,10 +17,20 @@ from rotorwatch.functions.measures import TEMPERATURE_RANGE
 from rotorwatch.operators import throttle
 from rotorwatch.operators.quality import flag_out_of_sequence
 from rotorwatch.operators.smoothing import smooth
+from rotorwatch.schemas import LOWEST_SEQ
 from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.streaming.runner import Batch, StreamJob
 
 
+def after_state(rows: DataFrame, state: VersionedTable, batch: Batch) -> DataFrame:
+    """A batch together with the state from before it, which a replay finds unchanged.
+
+    The state's rows get the lowest `seq` there is, and null in the columns that they lack.
+    """
+    carried = state.read(before=batch.number).withColumn("seq", F.lit(LOWEST_SEQ))
+    return rows.unionByName(carried, allowMissingColumns=True)
+
+
 class SequenceCheck(StreamJob):
     """Appends to `late` each reading that is older than one already received from its machine."""
 
@@ -28,22 +38,20 @@ class SequenceCheck(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        arrival = "seq BIGINT, machine_id STRING, event_time TIMESTAMP_NTZ"
-        finding = f"{arrival}, newest_before TIMESTAMP_NTZ, seconds_behind BIGINT"
-        self.newest = VersionedTable(spark, f"{folder}/newest", arrival)
+        state = "machine_id STRING, event_time TIMESTAMP_NTZ"
+        finding = f"seq BIGINT, {state}, newest_before TIMESTAMP_NTZ, seconds_behind BIGINT"
+        self.newest = VersionedTable(spark, f"{folder}/newest", state)
         self.late = AppendTable(spark, f"{folder}/late", finding)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.newest.columns).dropna()
+        return stream.select("seq", "machine_id", "event_time").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        continued = rows.unionByName(self.newest.read(before=batch.number))
+        continued = after_state(rows, self.newest, batch)
         late = flag_out_of_sequence(continued).where("out_of_sequence")
         behind = elapsed(F.col("event_time"), F.col("newest_before"))
         self.late.write(late.withColumn("seconds_behind", behind), batch.load)
-        newest = continued.groupBy("machine_id").agg(
-            F.max("seq").alias("seq"), F.max("event_time").alias("event_time")
-        )
+        newest = continued.groupBy("machine_id").agg(F.max("event_time").alias("event_time"))
         self.newest.write(newest, batch.number)
 
 
@@ -55,9 +63,10 @@ class TemperatureSmoother(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weight: float = 0.2):
         super().__init__(folder)
         self.weight = weight
-        arrival = "seq BIGINT, machine_id STRING"
-        output = f"{arrival}, bearing_temperature INT, smoothed_temperature DOUBLE"
-        self.levels = VersionedTable(spark, f"{folder}/levels", f"{arrival}, level DOUBLE")
+        output = (
+            "seq BIGINT, machine_id STRING, bearing_temperature INT, smoothed_temperature DOUBLE"
+        )
+        self.levels = VersionedTable(spark, f"{folder}/levels", "machine_id STRING, level DOUBLE")
         self.smoothed = AppendTable(spark, f"{folder}/smoothed", output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -66,14 +75,11 @@ class TemperatureSmoother(StreamJob):
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         measured = rows.withColumn("level", F.col("bearing_temperature").cast("double"))
-        carried = self.levels.read(before=batch.number)
-        continued = measured.unionByName(carried, allowMissingColumns=True)
+        continued = after_state(measured, self.levels, batch)
         smoothed = batch.hold(smooth(continued, "level", "smoothed_temperature", self.weight))
         self.smoothed.write(smoothed.dropna(subset="bearing_temperature"), batch.load)
-        levels = smoothed.groupBy("machine_id").agg(
-            F.max("seq").alias("seq"), F.max_by("smoothed_temperature", "seq").alias("level")
-        )
-        self.levels.write(levels, batch.number)
+        last = F.max_by("smoothed_temperature", "seq").alias("level")
+        self.levels.write(smoothed.groupBy("machine_id").agg(last), batch.number)
 
 
 class AlertThrottle(StreamJob):
@@ -106,5 +112,5 @@ class AlertThrottle(StreamJob):
         state = self.last_sent.read(before=batch.number)
         decided = batch.hold(throttle.throttle(rows, state, self.quiet))
         self.notifications.write(decided.where("sent"), batch.load)
-        last = (F.max_by(name, "seq").alias(name) for name in ("seq", "event_time", "held"))
+        last = (F.max_by(name, "seq").alias(name) for name in ("event_time", "held"))
         self.last_sent.write(decided.groupBy(*throttle.KEYS).agg(*last), batch.number)

@@ -1,4 +1,4 @@
-"""Data quality while readings arrive. Batches must come in `seq` order."""
+"""Data quality while readings arrive. They count by batch, and within a batch by `seq`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from rotorwatch.operators.quality import check, score
 from rotorwatch.operators.series import Series, total
 from rotorwatch.schemas import READING, READING_COLUMNS, REJECTED_ARRIVAL
 from rotorwatch.sources.stores import AppendTable, VersionedTable, dates_of
+from rotorwatch.streaming.ordered import after_state
 from rotorwatch.streaming.runner import Batch, StreamJob
 
 
@@ -52,12 +53,11 @@ class QualityScore(StreamJob):
             "batch_id BIGINT, records BIGINT, passed BIGINT, total_records BIGINT, "
             "total_passed BIGINT, quality_score DOUBLE"
         )
-        self.frontier = VersionedTable(spark, f"{folder}/frontier", f"seq BIGINT, {READING}")
+        self.frontier = VersionedTable(spark, f"{folder}/frontier", READING)
         self.metrics = VersionedTable(spark, f"{folder}/metrics", metrics)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        carried = self.frontier.read(before=batch.number)
-        continued = rows.unionByName(carried, allowMissingColumns=True)
+        continued = after_state(rows, self.frontier, batch)
         checked = check(continued).where(F.col("batch_id").isNotNull())
         outcomes = checked.select(
             "batch_id", F.lit(1).alias("records"), F.col("passed").cast("int")
@@ -89,5 +89,5 @@ def _with_running_score(counts: DataFrame) -> DataFrame:
 def _frontier(readings: DataFrame) -> DataFrame:
     """The distinct readings at each machine's newest time."""
     newest = readings.groupBy("machine_id").agg(F.max("event_time").alias("event_time"))
-    distinct = readings.groupBy(*READING_COLUMNS).agg(F.min("seq").alias("seq"))
+    distinct = readings.select(*READING_COLUMNS).distinct()
     return distinct.join(newest, ["machine_id", "event_time"], "left_semi")

@@ -37,7 +37,7 @@ def test_published_samples_reach_the_log_and_the_database(spark, awkward_dir, tm
 
 
 def test_a_watch_picks_up_where_its_last_run_ended(spark, tmp_path, command):
-    for seq, minute in enumerate([5, 4]):
+    for seq, minute in [(0, 5), (1, 4), (-7, 9)]:
         arrival = table(spark, ARRIVAL, [(seq, 0, "A", 0, 60, at(minutes=minute))])
         arrival.write.mode("append").parquet(str(tmp_path / "in"))
         command("watch", "sequence_check", "--readings", tmp_path / "in", "--target", tmp_path)

@@ -86,8 +86,9 @@ def test_throttle_equals_the_sequential_rule(spark, steps):
         else:
             held[machine] += 1
 
-    state = table(spark, throttle.STATE, [("hot", "WARNING", -1, at(minutes=3), 4)])
-    decided = throttle.throttle(table(spark, throttle.STATE, rows), state, quiet)
+    state = table(spark, throttle.STATE, [("hot", "WARNING", at(minutes=3), 4)])
+    alert = "machine_id STRING, anomaly_level STRING, seq BIGINT, event_time TIMESTAMP_NTZ"
+    decided = throttle.throttle(table(spark, alert, rows), state, quiet)
     assert tuples(decided.where("sent"), "seq", "event_time", "held_before") == expected
 
 
