@@ -14,7 +14,10 @@ from rotorwatch.sources.workspace import materialise, new_folder
 
 
 def grade_with_dated_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's level under the rule then in force for its type, and under fleet limits."""
+    """Each reading's level under the rule then in force for its type, and under fleet limits.
+
+    What is normal for a grinder is an emergency for a fan, and limits get revised.
+    """
     graded = grade_by_rules(
         read_table(spark, data_dir, "sensor_readings"),
         read_table(spark, data_dir, "machines"),
@@ -40,7 +43,10 @@ QUALIFY row_number() OVER (PARTITION BY seq ORDER BY valid_from DESC, rule_id DE
 
 
 def fleet_alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings, machines and alert rates by site and type, with subtotals and a fleet total."""
+    """Readings, machines and alert rates by site and type, with subtotals and a fleet total.
+
+    It shows which plants and which kinds of machine need the most attention.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return fleet.alert_rollup(log, read_table(spark, data_dir, "machines"))
 
@@ -60,7 +66,10 @@ FROM (
 
 
 def top_alerting_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, the ten machines with the most severe alerts."""
+    """For each day, the ten machines with the most severe alerts.
+
+    Crews start their day from this list.
+    """
     return fleet.top_alerting(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -77,7 +86,10 @@ FROM (
 
 
 def alerts_versus_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What triggers alerts per type, and where fleet-wide limits and published ranges disagree."""
+    """What triggers alerts per type, and where fleet-wide limits and published ranges disagree.
+
+    An alert inside a machine's range is noise, and silence outside it is a miss.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return fleet.alerts_by_spec(log, read_table(spark, data_dir, "machines"))
 
@@ -105,7 +117,10 @@ def threshold_sweep(
     rpm_limits: Sequence[int] = range(2800, 3601, 100),
     temperature_limits: Sequence[int] = range(80, 96),
 ) -> DataFrame:
-    """How many alerts, on how many machines, each candidate pair of limits would have raised."""
+    """How many alerts, on how many machines, each candidate pair of limits would have raised.
+
+    The workload that new limits would cause is known before they are set.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return fleet.sweep_limits(log, rpm_limits, temperature_limits)
 
@@ -122,7 +137,10 @@ GROUP BY 1, 2
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of alerts as incidents, with their length, peaks and time of escalation."""
+    """Runs of alerts as incidents, with their length, peaks and time of escalation.
+
+    Crews handle incidents, and one incident can raise hundreds of alerts.
+    """
     return incidents.episodes(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -145,7 +163,10 @@ FROM (
 
 
 def time_in_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each machine spent at each level, so that fast and slow reporters compare fairly."""
+    """How long each machine spent at each level, so that fast and slow reporters compare fairly.
+
+    Counting rows would make a machine look worse merely for reporting more often.
+    """
     return incidents.time_per_level(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -162,7 +183,10 @@ FROM (
 
 
 def alarm_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steady alarms that rise at the critical limits and clear only below the warning limits."""
+    """Steady alarms that rise at the critical limits and clear only below the warning limits.
+
+    A value that hovers at a limit would otherwise switch an alarm on and off.
+    """
     return incidents.alarms(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -182,7 +206,10 @@ FROM placed GROUP BY machine_id, spell HAVING raised_id IS NOT NULL
 
 
 def failure_alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each breakdown, the alerts of the two days before it and the notice that they gave."""
+    """For each breakdown, the alerts of the two days before it and the notice that they gave.
+
+    An alert is of use only if it leaves time to act.
+    """
     failures = read_table(spark, data_dir, "bearing_failures")
     return incidents.lead_times(failures, read_table(spark, data_dir, "maintenance_logs"))
 
@@ -199,7 +226,10 @@ GROUP BY 1, 2
 
 
 def alert_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, precision and recall of the alerts as predictors of a breakdown on the next day."""
+    """Accuracy, precision and recall of the alerts as predictors of a breakdown on the next day.
+
+    Breakdowns are rare, so accuracy alone flatters any rule that seldom alerts.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return incidents.alerts_as_predictors(log, read_table(spark, data_dir, "bearing_failures"))
 
@@ -230,14 +260,20 @@ FROM cases GROUP BY alert_rule
 def alerting_machines_approx(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """About how many machines reported and alerted per day and week, from stored sketches."""
+    """About how many machines reported and alerted per day and week, from stored sketches.
+
+    Daily distinct counts cannot be added up into weeks, but sketches can.
+    """
     daily = sketches.daily_sketches(read_table(spark, data_dir, "maintenance_logs"))
     stored = materialise(daily, target or new_folder(spark, "daily-sketches"))
     return sketches.distinct_machines(stored)
 
 
 def co_alarm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines of a site that keep turning critical together, which points to a shared cause."""
+    """Machines of a site that keep turning critical together, which points to a shared cause.
+
+    One repair, of the cooling for example, may then help a whole group.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return alarm_groups(log, read_table(spark, data_dir, "machines"))
 

@@ -15,7 +15,10 @@ FROM ({sql.DECODED})
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of lost messages that the ingest passes over."""
+    """The ranges of lost messages that the ingest passes over.
+
+    The ingest must not stop for lost messages, so this is where the loss becomes visible.
+    """
     return diagnostics.offset_gaps(read_table(spark, data_dir, "sensor_telemetry"))
 
 
@@ -29,7 +32,10 @@ QUALIFY missing > 0
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys and value types that senders really use."""
+    """The JSON keys and value types that senders really use.
+
+    The declared schema ignores or nulls the unexpected, so a firmware change can go unnoticed.
+    """
     return diagnostics.payload_shapes(read_table(spark, data_dir, "sensor_telemetry"))
 
 
@@ -52,7 +58,10 @@ FROM (
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each machine's clock is from the broker's."""
+    """How far each machine's clock is from the broker's.
+
+    Times carry no zone, so a wrong clock silently files readings under the wrong hour.
+    """
     return diagnostics.clock_skew(decode(read_table(spark, data_dir, "sensor_telemetry")))
 
 
@@ -65,7 +74,10 @@ FROM ({_SKEWED}) WHERE machine_id IS NOT NULL AND event_time IS NOT NULL GROUP B
 
 
 def clock_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message's reading, with its time put right where the machine's clock is wrong."""
+    """Every message's reading, with its time put right where the machine's clock is wrong.
+
+    Readings of different machines can be compared only on a common clock.
+    """
     readings = decode(read_table(spark, data_dir, "sensor_telemetry")).drop("msg_key", "payload")
     return correct_clocks(readings).drop("broker_time")
 
@@ -79,7 +91,10 @@ FROM ({_SKEWED}) LEFT JOIN ({DEVICE_CLOCK_SKEW_SQL}) USING (machine_id)
 
 
 def ingest_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, the number of batches and the time that readings took to be stored."""
+    """Hour by hour, the number of batches and the time that readings took to be stored.
+
+    Readings are meant to be stored within five seconds; this shows when they were not.
+    """
     return diagnostics.hourly_latency(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -98,7 +113,10 @@ FROM (
 
 
 def machine_register_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id of log and register as active, silent, misspelt or unknown."""
+    """Every id of log and register as active, silent, misspelt or unknown.
+
+    Every join with the register is exact, so a misspelt id drops out of the reports.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return register.reconcile(log, read_table(spark, data_dir, "machines"))
 
@@ -124,7 +142,10 @@ FROM facts
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a machine sent nothing for more than a day."""
+    """The periods in which a machine sent nothing for more than a day.
+
+    No alert can have been raised in them, whatever happened to the machine.
+    """
     return diagnostics.day_long_gaps(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -136,7 +157,10 @@ FROM maintenance_logs QUALIFY gap_end > gap_start + INTERVAL 24 HOURS
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs in which a sensor kept sending the same values, which no quality check notices."""
+    """The runs in which a sensor kept sending the same values, which no quality check notices.
+
+    A frozen sensor reports a healthy bearing for as long as it stays frozen.
+    """
     return diagnostics.stuck_runs(read_table(spark, data_dir, "maintenance_logs"))
 
 

@@ -10,7 +10,10 @@ from rotorwatch.sources.workspace import materialise, new_folder
 
 
 def readings_expected_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with its machine's baselines, and how far it is from what they predict."""
+    """Each reading with its machine's baselines, and how far it is from what they predict.
+
+    A bearing is warmer at speed; only the heat that speed does not explain is a symptom.
+    """
     readings = read_table(spark, data_dir, "sensor_readings").drop("batch_id", "event_time")
     machines = read_table(spark, data_dir, "machines")
     return register.with_deviations(register.with_baselines(readings, machines))
@@ -28,7 +31,10 @@ FROM sensor_readings LEFT JOIN machines USING (machine_id)
 def machine_daily_health(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write and return the table that monitoring reads: one row per machine and date."""
+    """Write and return the table that monitoring reads: one row per machine and date.
+
+    Dashboards read this small table instead of the log.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return materialise(fleet.daily_health(log), target or new_folder(spark, "daily-health"))
 
@@ -46,7 +52,10 @@ FROM (SELECT *, {sql.PLAUSIBLE} AS ok FROM maintenance_logs) GROUP BY 1, 2
 
 
 def rolling_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures that jump away from the machine's own recent readings."""
+    """Temperatures that jump away from the machine's own recent readings.
+
+    A cool machine can be in trouble far below the fixed limits.
+    """
     return trends.rolling_outliers(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -62,7 +71,10 @@ QUALIFY count(*) OVER w = 30 AND history_sd > 1e-9 AND abs(z_score) > 3 + 1e-11
 
 
 def bearing_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, how fast each bearing is warming once the effect of speed is removed."""
+    """Week by week, how fast each bearing is warming once the effect of speed is removed.
+
+    Wear shows as a slow climb, days before any limit is reached.
+    """
     return trends.weekly_wear(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -78,7 +90,10 @@ FROM (
 
 
 def peer_outlier_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which machines run steadily hotter or colder than others of their type."""
+    """Which machines run steadily hotter or colder than others of their type.
+
+    A bearing that has always run hot looks normal against its own history.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return trends.peer_outliers(log, read_table(spark, data_dir, "machines"))
 
@@ -97,7 +112,10 @@ FROM (SELECT *, median(abs(own - centre)) OVER (PARTITION BY machine_type) AS sp
 
 
 def minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log on a one-minute grid, with values carried forward for less than five minutes."""
+    """The log on a one-minute grid, with values carried forward for less than five minutes.
+
+    Charts and models need even steps, but a stopped machine must not seem to be running.
+    """
     return on_minute_grid(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -113,7 +131,10 @@ QUALIFY row_number() OVER (PARTITION BY machine_id, grid_time ORDER BY event_tim
 
 
 def temperature_drift_cusum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small but lasting overheating, found by adding up each machine's excess temperature."""
+    """Small but lasting overheating, found by adding up each machine's excess temperature.
+
+    Two degrees too many vanish in the noise of one reading, but not in a sum of fifty.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return trends.cumulative_drift(log, read_table(spark, data_dir, "machines"))
 
@@ -133,5 +154,8 @@ GROUP BY machine_id
 
 
 def sensor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's usual and extreme speed and temperature, as a basis for setting limits."""
+    """Each machine's usual and extreme speed and temperature, as a basis for setting limits.
+
+    A limit below a machine's 95th percentile would alert as a matter of routine.
+    """
     return sketches.sensor_quantiles(read_table(spark, data_dir, "maintenance_logs"))

@@ -28,7 +28,10 @@ DEFAULT_CUTOFF = datetime(2025, 3, 15)
 def baseline_recalibration(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Re-estimate the baselines from the log, and upsert them into a copy of the register."""
+    """Re-estimate the baselines from the log, and upsert them into a copy of the register.
+
+    Baselines go stale when a machine is rebuilt or given other work.
+    """
     register = VersionedTable(spark, target or new_folder(spark, "register"), MACHINE)
     if not register.versions():
         register.write(read_table(spark, data_dir, "machines"), version=0)
@@ -54,7 +57,10 @@ WHERE m.machine_id IS NOT NULL OR usable >= 30
 def temperature_model_fit(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Per type, how temperature rises with speed, tested against 10 °C per 3000 rpm."""
+    """Per type, how temperature rises with speed, tested against 10 °C per 3000 rpm.
+
+    Several jobs rely on the built-in figure; this shows where it does not hold.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     return baselines.fit_load_response(log, read_table(spark, data_dir, "machines"), cutoff)
 
@@ -82,7 +88,10 @@ GROUP BY machine_type, train_rows, intercept, slope
 def temperature_limit_tuning(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Per type, the temperature limit that best foretells failures, tested against the fleet's."""
+    """Per type, the temperature limit that best foretells failures, tested against the fleet's.
+
+    The results are candidates for the table of dated limits.
+    """
     return tune_temperature_limits(
         read_table(spark, data_dir, "maintenance_logs"),
         read_table(spark, data_dir, "machines"),
@@ -120,7 +129,10 @@ ORDER BY machine_type, own.train_f1 DESC, own.temperature_limit DESC
 def multivariate_anomaly_scores(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
-    """Store each machine's normal profile, and score later readings by their distance from it."""
+    """Store each machine's normal profile, and score later readings by their distance from it.
+
+    Warm at low speed is suspicious even though neither value is, taken alone.
+    """
     log = read_table(spark, data_dir, "maintenance_logs")
     early = F.col("event_time") < moment(cutoff)
     learned = profiles.learn_profiles(log.where(early))
@@ -145,7 +157,10 @@ FROM (
 
 
 def critical_risk_markov(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From past level changes, how likely each machine is to turn critical within 30 readings."""
+    """From past level changes, how likely each machine is to turn critical within 30 readings.
+
+    It tells the machines whose warnings pass from those whose warnings escalate.
+    """
     return critical_risk(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -174,7 +189,10 @@ FROM shares JOIN risks USING (machine_id, from_level) WHERE steps = 30
 
 
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four clusters of speed and temperature, and how often each trips the fleet-wide limits."""
+    """Four clusters of speed and temperature, and how often each trips the fleet-wide limits.
+
+    If an everyday regime alerts all the time, the limits are at fault and not the machines.
+    """
     return find_regimes(read_table(spark, data_dir, "maintenance_logs"))
 
 
@@ -185,7 +203,10 @@ def failure_risk_model(
     days_scored: int = 6,
     target: str | None = None,
 ) -> DataFrame:
-    """Train and store the next-day failure model, and set its risks beside what happened."""
+    """Train and store the next-day failure model, and set its risks beside what happened.
+
+    A day's notice turns a breakdown into a planned stop.
+    """
     days = materialise(_machine_days(spark, data_dir))
     failures = read_table(spark, data_dir, "bearing_failures")
     path = target or new_folder(spark, "failure-risk-model")
@@ -198,14 +219,20 @@ def failure_risk_model(
 def daily_temperature_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each machine's mean temperature per working day, as forecast the working day before."""
+    """Each machine's mean temperature per working day, as forecast the working day before.
+
+    Planners see which bearings will run hot before they schedule the work.
+    """
     return forecast_temperature(_machine_days(spark, data_dir), cutoff.date())
 
 
 def remaining_life_estimate(
     spark: SparkSession, data_dir: str, today: date | None = None
 ) -> DataFrame:
-    """For each bearing, the days left until it fails, with a range of uncertainty."""
+    """For each bearing, the days left until it fails, with a range of uncertainty.
+
+    Service can then be scheduled by need, the most urgent bearings first.
+    """
     return estimate_remaining_life(
         _machine_days(spark, data_dir),
         read_table(spark, data_dir, "bearing_failures"),
@@ -215,7 +242,10 @@ def remaining_life_estimate(
 
 
 def sequence_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the recurrent model on the log, store it, and rate the stream stretch by stretch."""
+    """Train the recurrent model on the log, store it, and rate the stream stretch by stretch.
+
+    Some faults, such as a hunting drive, show only in how values follow one another.
+    """
     folder = new_folder(spark, "sequence-model")
     log = read_table(spark, data_dir, "maintenance_logs")
     SequenceModel.train(log).save(spark, f"{folder}/model")

@@ -21,7 +21,10 @@ WHERE machine_id IS NOT NULL AND event_time IS NOT NULL
 
 
 def alert_feed_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The readings that need attention, with their alert text."""
+    """The readings that need attention, with their alert text.
+
+    Whoever is on call needs only these, and needs them even if a field is missing.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings").drop("batch_id")
     alerts = only_alerts(grade(readings))
     return append_to_table(alerts, "alert_feed", target or new_folder(spark, "alerts"))
@@ -33,7 +36,10 @@ SELECT seq, {sql.READING}, {sql.GRADE} FROM sensor_readings WHERE {sql.LEVEL} <>
 
 
 def spec_conformance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reading, whether it lies outside the published ranges of its machine."""
+    """For each reading, whether it lies outside the published ranges of its machine.
+
+    The maker's ranges differ from machine to machine, which the fleet-wide limits do not.
+    """
     readings = stream_table(spark, data_dir, "sensor_readings")
     flags = with_spec_flags(readings, read_table(spark, data_dir, "machines")).select(
         "seq", "machine_id", "machine_type", "rpm_outside", "temperature_outside"
@@ -49,7 +55,10 @@ FROM sensor_readings LEFT JOIN machines USING (machine_id)
 
 
 def machine_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status: each machine's newest complete reading and its level."""
+    """The current status: each machine's newest complete reading and its level.
+
+    A wallboard reads this table, and a late reading must not turn it back.
+    """
     job = MachineStatus(spark, new_folder(spark, "status"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).status.read()
 
@@ -65,7 +74,10 @@ QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY event_time DESC, seq
 def silent_machines_stream(
     spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 3, 25)
 ) -> DataFrame:
-    """The registered machines not heard from in the twelve hours before `clock`."""
+    """The registered machines not heard from in the twelve hours before `clock`.
+
+    A dead sensor raises no alert of its own.
+    """
     job = SilenceWatch(read_table(spark, data_dir, "machines"), new_folder(spark, "silence"), clock)
     return job.replay(read_table(spark, data_dir, "sensor_readings")).silent.read()
 
@@ -79,13 +91,19 @@ GROUP BY 1, 2 HAVING last_seen IS NULL OR last_seen < '2025-03-24 12:00:00'
 
 
 def flooding_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders of 1% or more of all rows, found with a summary of fixed size."""
+    """The senders of 1% or more of all rows, found with a summary of fixed size.
+
+    One misconfigured device can take up much of the ingest's capacity.
+    """
     job = FloodWatch(spark, new_folder(spark, "flooding"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).flooding()
 
 
 def window_level_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's five-minute counts per machine type and level, late readings included."""
+    """The dashboard's five-minute counts per machine type and level, late readings included.
+
+    A window is corrected when late readings arrive, so the chart ends up agreeing with the log.
+    """
     job = LevelCounts(read_table(spark, data_dir, "machines"), new_folder(spark, "level-counts"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).windows.read()
 
@@ -100,7 +118,10 @@ WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
 
 
 def sustained_overheat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters of an hour in which a bearing was hot on average, not just for one spike."""
+    """The quarters of an hour in which a bearing was hot on average, not just for one spike.
+
+    Lasting heat damages a bearing; a single high value is often a glitch.
+    """
     job = OverheatWatch(spark, new_folder(spark, "overheat"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).overheated()
 
@@ -117,7 +138,10 @@ FROM (
 
 
 def machine_run_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's runs, split at pauses of over five minutes, with their times and alerts."""
+    """Each machine's runs, split at pauses of over five minutes, with their times and alerts.
+
+    Service is due by operating time, which the runs add up to.
+    """
     job = RunTracker(spark, new_folder(spark, "runs"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).runs()
 
@@ -140,7 +164,10 @@ FROM (
 
 
 def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that crews are told of when repeats are held back for fifteen minutes."""
+    """The alerts that crews are told of when repeats are held back for fifteen minutes.
+
+    A message for every reading would soon be ignored.
+    """
     job = AlertThrottle(spark, new_folder(spark, "throttle"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).notifications.read()
 
@@ -165,7 +192,10 @@ SELECT * EXCLUDE (place) FROM sent
 
 
 def warning_escalation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The critical readings that follow warnings on the same machine within ten minutes."""
+    """The critical readings that follow warnings on the same machine within ten minutes.
+
+    A critical value that was announced is more likely real than one out of the blue.
+    """
     job = EscalationWatch(spark, new_folder(spark, "escalation"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).escalations.read()
 
@@ -182,7 +212,10 @@ GROUP BY ALL
 
 
 def smoothed_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plausible temperature with its machine's exponentially smoothed value."""
+    """Each plausible temperature with its machine's exponentially smoothed value.
+
+    Sensor noise alone then no longer crosses a limit.
+    """
     job = TemperatureSmoother(spark, new_folder(spark, "smoothing"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).smoothed.read()
 

@@ -13,7 +13,10 @@ _FAILURE_COUNTS = ", ".join(f"count(*) FILTER ({name}) AS {name}" for name in qu
 
 
 def quality_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on all readings: totals, failures per check, quality score and batches processed."""
+    """One row on all readings: totals, failures per check, quality score and batches processed.
+
+    It tells at a glance whether a delivery of readings can be trusted.
+    """
     return quality.run_report(quality.check(read_table(spark, data_dir, "sensor_readings")))
 
 
@@ -26,7 +29,10 @@ FROM ({sql.CHECKED})
 
 
 def quality_row_flags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store passing and flagged readings in separate tables, and return every reading's flags."""
+    """Store passing and flagged readings in separate tables, and return every reading's flags.
+
+    Analyses can use the clean table while someone looks into the rest.
+    """
     checked = quality.check(read_table(spark, data_dir, "sensor_readings"))
     stored = quality.store_apart(checked, target or new_folder(spark, "checked"))
     return stored.select("seq", *quality.CHECKS, "passed")
@@ -36,7 +42,10 @@ QUALITY_ROW_FLAGS_SQL = f"SELECT seq, {', '.join(quality.CHECKS)}, passed FROM (
 
 
 def machine_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and score per machine and date, to find the devices behind bad data."""
+    """Failures and score per machine and date, to find the devices behind bad data.
+
+    A good score for the fleet can hide a few devices that send mostly faults.
+    """
     return quality.scorecard(quality.check(read_table(spark, data_dir, "sensor_readings")))
 
 
@@ -48,7 +57,10 @@ FROM ({sql.CHECKED}) GROUP BY 1, 2
 
 
 def quality_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings, and return the counts and running score of each intake batch."""
+    """Stream the readings, and return the counts and running score of each intake batch.
+
+    A fall in quality shows while it happens, not in the next day's report.
+    """
     job = QualityScore(spark, new_folder(spark, "quality-score"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).metrics.read()
 
@@ -65,7 +77,10 @@ FROM (
 
 
 def sequence_check_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings, and return those older than an earlier arrival from their machine."""
+    """Stream the readings, and return those older than an earlier arrival from their machine.
+
+    Such readings point to a buffering gateway or a clock that was set back.
+    """
     job = SequenceCheck(spark, new_folder(spark, "sequence-check"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).late.read()
 
@@ -79,7 +94,10 @@ FROM sensor_readings WHERE machine_id IS NOT NULL QUALIFY event_time < newest_be
 
 
 def deduplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings, and return the first arrival of each complete one."""
+    """Stream the readings, and return the first arrival of each complete one.
+
+    Senders repeat a reading when they miss the acknowledgement, sometimes a day later.
+    """
     job = Deduplicator(spark, new_folder(spark, "deduplicate"))
     return job.replay(read_table(spark, data_dir, "sensor_readings")).firsts.read()
 

@@ -30,7 +30,10 @@ from rotorwatch.streaming.timings import TimedIngest
 
 
 def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which messages of the topic need attention, and the alert that each raises."""
+    """Which messages of the topic need attention, and the alert that each raises.
+
+    It answers the operator's first question straight from the topic, without storing anything.
+    """
     alerts = only_alerts(grade(decode(read_table(spark, data_dir, "sensor_telemetry"))))
     return alerts.select(*POSITION_COLUMNS, *READING_COLUMNS, "anomaly_level", "alert_message")
 
@@ -48,7 +51,10 @@ def telemetry_ingest_stream(
     start: Start = "earliest",
     limits: Limits = FLEET_LIMITS,
 ) -> DataFrame:
-    """Stream the topic into the log and the quarantine under `target`, and return the log."""
+    """Stream the topic into the log and the quarantine under `target`, and return the log.
+
+    This is the main job: every report and model reads the log that it writes.
+    """
     target = target or new_folder(spark, "ingest")
     log = sinks.log_sink(spark, target)
     messages = starting_at(stream_table(spark, data_dir, "sensor_telemetry"), start)
@@ -57,7 +63,10 @@ def telemetry_ingest_stream(
 
 
 def telemetry_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic through a stop and a crash, and return where each message ended up."""
+    """Ingest the topic through a stop and a crash, and return where each message ended up.
+
+    Run it before trusting new storage: each message must be stored exactly once.
+    """
     folder = new_folder(spark, "recovery")
     log, quarantine = sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)
     recovery_drill(read_table(spark, data_dir, "sensor_telemetry"), folder, [log, quarantine])
@@ -74,7 +83,10 @@ FROM ({sql.DECODED})
 
 
 def telemetry_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each batch of graded messages, valid or not, and return all that the feed carried."""
+    """Print each batch of graded messages, valid or not, and return all that the feed carried.
+
+    An operator sees what machines really send, including what the log would refuse.
+    """
     folder = new_folder(spark, "console")
     feed = sinks.feed_sink(spark, folder)
     messages = stream_table(spark, data_dir, "sensor_telemetry")
@@ -85,7 +97,10 @@ def telemetry_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_fan_out_stream(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Feed console, log, alerts and quarantine from one stream; rows per sink and level."""
+    """Feed console, log, alerts and quarantine from one stream; rows per sink and level.
+
+    The topic is decoded once, and all sinks agree on every batch.
+    """
     folder = target or new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
     Ingest(folder, outlets).run(stream_table(spark, data_dir, "sensor_telemetry"))
@@ -93,7 +108,10 @@ def telemetry_fan_out_stream(
 
 
 def independent_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the same four sinks from a query each; rows per sink and level."""
+    """Feed the same four sinks from a query each; rows per sink and level.
+
+    A slow sink then cannot delay the alerts.
+    """
     folder = new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
     run_independently(stream_table(spark, data_dir, "sensor_telemetry"), folder, outlets)
@@ -115,7 +133,10 @@ SELECT sink, anomaly_level, count(*) AS row_count FROM (
 def telemetry_capped_catch_up(
     spark: SparkSession, data_dir: str, max_per_batch: int | None = None
 ) -> DataFrame:
-    """Work off the topic at `max_per_batch` messages a batch, and return the ledger's totals."""
+    """Work off the topic at `max_per_batch` messages a batch, and return the ledger's totals.
+
+    After an outage, the cap keeps the backlog from overwhelming the cluster and the sinks.
+    """
     folder = new_folder(spark, "catch-up")
     ledger = sinks.LedgerSink(spark, folder)
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
@@ -127,7 +148,10 @@ def telemetry_capped_catch_up(
 def ingest_batch_timings(
     spark: SparkSession, data_dir: str, max_per_batch: int | None = None
 ) -> DataFrame:
-    """Ingest the topic in capped batches; per batch its rows, time per phase and targets met."""
+    """Ingest the topic in capped batches; per batch its rows, time per phase and targets met.
+
+    It shows whether batches stay under 5 seconds and at 60 a minute, and which phase is slow.
+    """
     folder = new_folder(spark, "timings")
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
@@ -137,7 +161,10 @@ def ingest_batch_timings(
 
 
 def telemetry_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish each distinct sample to the folder `target`, and return the messages as read back."""
+    """Publish each distinct sample to the folder `target`, and return the messages as read back.
+
+    The ingest takes only whole numbers and whole seconds, so the sending side produces them.
+    """
     topic = FolderTopic(target or new_folder(spark, "topic"))
     readings = digitise_samples(read_table(spark, data_dir, "analog_samples"))
     topic.publish(encode(readings, "sample_id"))
@@ -161,7 +188,10 @@ FROM ({sql.DIGITISED})
 
 
 def telemetry_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the samples, ingest them, and show per machine that none was lost."""
+    """Publish the samples, ingest them, and show per machine that none was lost.
+
+    It checks that the sending and the receiving side still agree on the format.
+    """
     folder = new_folder(spark, "end-to-end")
     topic = FolderTopic(f"{folder}/topic")
     published = telemetry_publish(spark, data_dir, topic.path)
@@ -182,7 +212,10 @@ FROM ({sql.DIGITISED}) GROUP BY machine_id
 def telemetry_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store and return every message that the log would refuse, with its bytes and all reasons."""
+    """Store and return every message that the log would refuse, with its bytes and all reasons.
+
+    The raw bytes let a message be repaired and replayed later.
+    """
     quarantine = AppendTable(spark, target or new_folder(spark, "quarantine"), REJECTED_MESSAGE)
     loading.quarantine_messages(read_table(spark, data_dir, "sensor_telemetry"), quarantine)
     return quarantine.read().select(*POSITION_COLUMNS, "payload", "reasons")
@@ -195,7 +228,10 @@ FROM ({sql.DECODED}) WHERE NOT {sql.ACCEPTED}
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Mend the quarantined messages that are only misspelt, log them, and return those log rows."""
+    """Mend the quarantined messages that are only misspelt, log them, and return those log rows.
+
+    A sender's slip in a format should not cost the readings.
+    """
     repaired = repair_messages(telemetry_quarantine(spark, data_dir)).where(accepted())
     log = LogTable(spark, target or new_folder(spark, "repaired-log"), INGESTED_LOG)
     log.bulk_load(with_message_ids(grade(stamp(repaired))), "repair")
@@ -205,7 +241,10 @@ def quarantine_repair(spark: SparkSession, data_dir: str, target: str | None = N
 def telemetry_archive_rebuild(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild a log without repeats from the topic, redo its last date, and summarise it."""
+    """Rebuild a log without repeats from the topic, redo its last date, and summarise it.
+
+    The archive is the last resort when the log is lost or one of its dates is damaged.
+    """
     folder = target or new_folder(spark, "rebuild")
     archive = read_table(spark, data_dir, "sensor_telemetry")
     log = LogTable(spark, f"{folder}/log")
@@ -238,7 +277,10 @@ def vehicle_speeding_stream(
     column: str = "speed",
     bound: int = 120,
 ) -> DataFrame:
-    """Stream the vehicle topic under `fields`, keeping the records with `column` above `bound`."""
+    """Stream the vehicle topic under `fields`, keeping the records with `column` above `bound`.
+
+    By default it finds speeding vehicles; any flat JSON topic can be watched the same way.
+    """
     records = decode(stream_table(spark, data_dir, "vehicle_telemetry"), fields)
     records = records.select(*POSITION_COLUMNS, *(field.column for field in fields))
     speeding = only_above(records, column, bound)
