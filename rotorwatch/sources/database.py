@@ -25,8 +25,8 @@ SETTING_PREFIX = "spark.rotorwatch.jdbc."
 
 # Ids come in dense bands, one per topic partition.
 _BAND_WIDTH = 1 << OFFSET_BITS
-# The SQL states with which Derby and PostgreSQL say that a table exists already.
-_TABLE_EXISTS = {"X0Y32", "42P07"}
+# The SQL states with which Derby and PostgreSQL say that a table, or its schema, is not there.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42P01"}
 
 
 class DatabaseLog:
@@ -77,14 +77,22 @@ class DatabaseLog:
         listed = ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
         return f"CREATE TABLE {self.table} ({listed})"
 
-    def create_if_absent(self) -> None:
-        """Create the table unless it is there. Spark's own writer cannot declare a key."""
+    def create_if_absent(self, indexed: bool = False) -> None:
+        """Create the table unless it is there; Spark's own writer cannot declare a key.
+
+        An `indexed` table is quick to search by machine, time and level, and slower to load.
+        """
         with closing(self._connect()) as connection:
+            statement = connection.createStatement()
             try:
-                connection.createStatement().executeUpdate(self.definition())
+                statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0").close()
             except Py4JJavaError as error:
-                if error.java_exception.getSQLState() not in _TABLE_EXISTS:
+                if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
                     raise
+                statement.executeUpdate(self.definition())
+                for column in ("machine_id", self.time_column, "anomaly_level") if indexed else ():
+                    index = f"{self.table.rpartition('.')[2]}_by_{column}"
+                    statement.executeUpdate(f'CREATE INDEX {index} ON {self.table} ("{column}")')
 
     def append(self, rows: DataFrame, attempts: int = 3, first_wait: float = 1.0) -> None:
         """Insert the log rows that the table does not hold yet, retrying with doubling waits.

@@ -119,7 +119,7 @@ class DatabaseSink(Sink):
     def __init__(self, log: DatabaseLog):
         super().__init__("database", accepted())
         self.log = log
-        log.create_if_absent()
+        log.create_if_absent(indexed=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self.log.append(rows)

@@ -28,10 +28,11 @@ def test_accepted_readings_come_back_unchanged(spark, awkward_dir, url):
 
 
 def test_a_repeated_append_inserts_only_what_is_missing(spark, url):
-    log = DatabaseLog(spark, url, "repeated", connections=2, time_column="timestamp")
+    credentials = {"user": "tester", "password": "none"}  # made up for the test
+    log = DatabaseLog(spark, url, "repeated", credentials, connections=2, time_column="timestamp")
     ids = [-(2**63), -1, 0, 1, 5000, 2**48, 2**63 - 1]
     for some in (ids[::2], ids):
-        log.create_if_absent()
+        log.create_if_absent(indexed=True)
         log.append(log_rows(spark, some))
     assert tuples(log.read(), "id", "event_time") == [(n, NOON) for n in ids]
     assert log.count() == len(ids)
@@ -48,5 +49,6 @@ def test_the_table_refuses_another_reading_under_a_stored_id(spark, url, caplog)
 
 
 def test_a_table_name_cannot_smuggle_in_sql(spark, url):
+    # The hostile name is made up for the test.
     with pytest.raises(ValueError, match="plain SQL name"):
         DatabaseLog(spark, url, "logs; DROP TABLE logs")
