@@ -7,6 +7,7 @@ from rotorwatch.functions.clock import event_date
 from rotorwatch.functions.measures import plausible
 from rotorwatch.operators.series import Series, count, highest
 from rotorwatch.schemas import READING_COLUMNS
+from rotorwatch.sources.workspace import materialise
 
 CHECKS = ["null_time", "null_value", "out_of_range", "out_of_sequence", "duplicate"]
 
@@ -54,8 +55,7 @@ def check(readings: DataFrame) -> DataFrame:
 def store_apart(checked: DataFrame, path: str) -> DataFrame:
     """Write the tables `<path>/table=clean` and `<path>/table=review` in one pass; returns both."""
     routed = checked.withColumn("table", F.when(F.col("passed"), "clean").otherwise("review"))
-    routed.write.partitionBy("table").parquet(path)
-    return checked.sparkSession.read.schema(routed.schema).parquet(path).drop("table")
+    return materialise(routed, path, ["table"]).drop("table")
 
 
 def score(passed: Column, records: Column) -> Column:

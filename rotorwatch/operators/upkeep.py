@@ -90,7 +90,7 @@ class HourlyRollup:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{HOURLY_SUMMARY}, first_increment INT, last_increment INT"
-        self.table = VersionedTable(spark, path, schema, dated_by="hour_start")
+        self.table = VersionedTable(spark, path, schema, event_date("hour_start"))
 
     def apply(self, log_rows: DataFrame, increment: int) -> None:
         """Merge in the rows, unless an increment of that number has been applied already."""

@@ -35,8 +35,9 @@ def machine_daily_health(
 
     Dashboards read this small table instead of the log.
     """
-    log = read_table(spark, data_dir, "maintenance_logs")
-    return materialise(fleet.daily_health(log), target or new_folder(spark, "daily-health"))
+    days = fleet.daily_health(read_table(spark, data_dir, "maintenance_logs"))
+    path = target or new_folder(spark, "daily-health")
+    return materialise(days.hint("rebalance", "event_date"), path, ["event_date"])
 
 
 MACHINE_DAILY_HEALTH_SQL = f"""

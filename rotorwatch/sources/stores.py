@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ Dates = Collection[date | str]
 
 def dates_of(rows: DataFrame, time: str = "event_time") -> list[str]:
     """The distinct dates in a time column. The calendar bounds their number, not the data."""
-    return [row[0] for row in rows.select(event_date(time).cast("string")).distinct().collect()]
+    return _texts_of(rows, event_date(time))
 
 
 def new_load(purpose: str) -> str:
@@ -74,20 +74,20 @@ class AppendTable:
 
 
 class VersionedTable:
-    """Rows that change in numbered versions: `<path>/version=<n>-<attempt>/[event_date=<date>/]`.
+    """Rows that change in numbered versions: `<path>/version=<n>-<attempt>/[part=<value>/]`.
 
-    A version holds the whole table or, with `dated_by`, only the dates that it changed. It counts
-    once Spark has marked its folder as complete, so readers never see half a change, and a version
-    that is already there is not written again.
+    A version holds the whole table or, if `part` divides it (by date, say), only the parts that it
+    changed. It counts once Spark has marked its folder as complete, so readers never see half a
+    change, and a version that is already there is not written again.
     """
 
     VERSIONS_KEPT = 5
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.dated_by = dated_by
+        self.part = part
         self.columns = StructType.fromDDL(schema).names
         self._written_here: dict[int, str] = {}
 
@@ -104,25 +104,36 @@ class VersionedTable:
         """The number after the newest complete version; 0 for a new table."""
         return max(self.versions(), default=-1) + 1
 
-    def read(self, before: int | None = None, dates: Dates | None = None) -> DataFrame:
-        """The table as it is now, or as it was `before` a version; optionally only some dates."""
-        parts = self._parts(before)
-        wanted = parts.keys() if dates is None else parts.keys() & map(str, dates)
-        if not wanted:
+    def parts(self, before: int | None = None) -> dict[str | None, str]:
+        """The newest version folder that holds each part; an undivided table is the part None."""
+        newest = {}
+        for version, folder in self.versions().items():
+            if before is None or version < before:
+                held = [None] if self.part is None else _folder_values(self.spark, folder, "part")
+                newest.update(dict.fromkeys(held, folder))
+        return newest
+
+    def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or as it was `before` a version; optionally only some parts."""
+        folders = [
+            folder if part is None else f"{folder}/part={part}"
+            for part, folder in self.parts(before).items()
+            if parts is None or part in parts
+        ]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        folders = (f"{parts[day]}/event_date={day}" if day else parts[day] for day in wanted)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Replace the table, or the dates that `rows` holds."""
+        """Replace the table, or the parts that `rows` holds."""
         latest = self.next_version() - 1
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         if version == latest:
             return
         folder = f"{self.path}/version={new_load(str(version))}"
-        dating = {"event_date": event_date(self.dated_by)} if self.dated_by else {}
-        writer = rows.select(*self.columns).withColumns(dating).write.partitionBy(*dating)
+        division = {} if self.part is None else {"part": self.part}
+        writer = rows.select(*self.columns).withColumns(division).write.partitionBy(*division)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._written_here[version] = folder
         self._drop_superseded()
@@ -133,9 +144,9 @@ class VersionedTable:
         version: int,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Write `combine(stored, changes)`, reading and replacing only the dates of the changes."""
-        dates = dates_of(changes, self.dated_by) if self.dated_by and version > 0 else None
-        self.write(combine(self.read(version, dates), changes), version)
+        """Write `combine(stored, changes)`, reading and replacing only the parts of the changes."""
+        touched = None if self.part is None or version == 0 else _texts_of(changes, self.part)
+        self.write(combine(self.read(version, touched), changes), version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int) -> None:
         """Insert `changes`, replacing the stored rows that have the same `keys`."""
@@ -146,25 +157,20 @@ class VersionedTable:
 
         self.merge(changes.select(*self.columns), version, replace_by_key)
 
-    def _parts(self, before: int | None) -> dict[str | None, str]:
-        """The newest version folder that holds each date; an undated table is the one part None."""
-        newest = {}
-        for version, folder in self.versions().items():
-            if before is None or version < before:
-                held = _folder_values(self.spark, folder, "event_date") if self.dated_by else [None]
-                newest.update(dict.fromkeys(held, folder))
-        return newest
-
     def _drop_superseded(self) -> None:
         """Remove old folders that this object wrote and that no recent version still shows."""
         own = list(self._written_here)
         if len(own) > self.VERSIONS_KEPT:
-            shown = self._parts(before=own[-self.VERSIONS_KEPT] + 1).values()
+            shown = self.parts(before=own[-self.VERSIONS_KEPT] + 1).values()
             for version in own[: -self.VERSIONS_KEPT]:
                 if self._written_here[version] not in shown:
                     files.remove_own(self.spark, self._written_here.pop(version))
 
 
+def _texts_of(rows: DataFrame, folder_value: Column) -> list[str]:
+    return [row[0] for row in rows.select(folder_value.cast("string")).distinct().collect()]
+
+
 def _folder_values(spark: SparkSession, path: str, column: str) -> list[str]:
     prefix = f"{column}="
     names = files.children(spark, path)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -27,15 +27,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` as a new Parquet table, by default in the shared folder, and return that table.
 
     This cuts the lineage where the loss of an executor cannot undo it. Unlike a checkpoint, the
     table has a known size and can be read column by column.
     """
     path = path or new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Data quality while readings arrive. They count by batch, and within a batch by `seq`."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +45,20 @@ class QualityScore(StreamJob):
 
     A reading passes only if it is as new as its machine's newest, so the only earlier readings that
     a passing one could repeat are those at that newest time. This frontier is all that is kept.
+    The metrics are stored in pages, so that old ones are not written again with every batch.
     """
 
     name = "quality_score"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, batches_per_page: int = 1_000_000):
         super().__init__(folder)
         metrics = (
             "batch_id BIGINT, records BIGINT, passed BIGINT, total_records BIGINT, "
             "total_passed BIGINT, quality_score DOUBLE"
         )
+        page = F.floor(F.col("batch_id") / batches_per_page)
         self.frontier = VersionedTable(spark, f"{folder}/frontier", READING)
-        self.metrics = VersionedTable(spark, f"{folder}/metrics", metrics)
+        self.metrics = VersionedTable(spark, f"{folder}/metrics", metrics, page)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         continued = after_state(rows, self.frontier, batch)
@@ -62,25 +66,36 @@ class QualityScore(StreamJob):
         outcomes = checked.select(
             "batch_id", F.lit(1).alias("records"), F.col("passed").cast("int")
         )
-        stored = self.metrics.read(before=batch.number).select(*outcomes.columns)
+        stored = self._metrics_to_redo(rows, batch)
         counts = (
-            outcomes.union(stored)
+            outcomes.union(stored.select(*outcomes.columns))
             .groupBy("batch_id")
             .agg(F.sum("records").alias("records"), F.sum("passed").alias("passed"))
         )
-        self.metrics.write(_with_running_score(batch.hold(counts)), batch.number)
+        self.metrics.write(_with_running_score(batch.hold(counts), stored), batch.number)
         self.frontier.write(_frontier(continued), batch.number)
 
+    def _metrics_to_redo(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """The pages whose totals the batch changes, and the last one before, to count on from."""
+        pages = sorted(map(int, self.metrics.parts(before=batch.number)))
+        if len(pages) > 1:
+            first_changed = rows.agg(F.min(self.metrics.part)).first()[0]
+            pages = pages[max(bisect_left(pages, first_changed) - 1, 0) :]
+        return self.metrics.read(batch.number, [str(page) for page in pages])
+
 
-def _with_running_score(counts: DataFrame) -> DataFrame:
+def _with_running_score(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add totals and score to `counts`, going on from the totals that `stored` began with."""
     records, passed = F.col("records"), F.col("passed")
+    opening = F.min(F.col("total_records") - records), F.min(F.col("total_passed") - passed)
+    records_before, passed_before = (number or 0 for number in stored.agg(*opening).first())
     summed = Series.of(counts, [], ["batch_id"]).before(
         earlier_records=total(records), earlier_passed=total(passed)
     )
     totals = summed.rows.withColumns(
         {
-            "total_records": F.col("earlier_records") + records,
-            "total_passed": F.col("earlier_passed") + passed,
+            "total_records": records_before + F.col("earlier_records") + records,
+            "total_passed": passed_before + F.col("earlier_passed") + passed,
         }
     )
     return totals.select("*", score(F.col("total_passed"), F.col("total_records")))

@@ -54,7 +54,7 @@ class LevelCounts(StreamJob):
             "readings BIGINT, max_rpm INT, max_temperature INT"
         )
         self.windows = VersionedTable(
-            machines.sparkSession, f"{folder}/windows", schema, "window_start"
+            machines.sparkSession, f"{folder}/windows", schema, event_date("window_start")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -96,7 +96,9 @@ class OverheatWatch(StreamJob):
             "machine_id STRING, window_start TIMESTAMP_NTZ, readings BIGINT, "
             "temperature_sum BIGINT, max_temperature INT"
         )
-        self.windows = VersionedTable(spark, f"{folder}/windows", schema, "window_start")
+        self.windows = VersionedTable(
+            spark, f"{folder}/windows", schema, event_date("window_start")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measured = stream.where(F.col("bearing_temperature").between(*TEMPERATURE_RANGE))
@@ -177,7 +179,7 @@ class RunTracker(StreamJob):
             "machine_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, readings BIGINT, "
             "alert_rows BIGINT, rpm_rows BIGINT, rpm_sum BIGINT, max_temperature INT"
         )
-        self.daily_runs = VersionedTable(spark, f"{folder}/runs", schema, "started_at")
+        self.daily_runs = VersionedTable(spark, f"{folder}/runs", schema, event_date("started_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["machine_id", "event_time"]).select(
@@ -253,7 +255,7 @@ class EscalationWatch(StreamJob):
         self.alerts = AppendTable(
             spark, f"{folder}/alerts", f"{reading}, anomaly_level STRING", "event_time"
         )
-        self.escalations = VersionedTable(spark, f"{folder}/escalations", escalation, "event_time")
+        self.escalations = VersionedTable(spark, f"{folder}/escalations", escalation, event_date())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         graded = stream.withColumn("anomaly_level", severity(self.limits))

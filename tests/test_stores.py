@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.clock import event_date
 from rotorwatch.schemas import MESSAGE
 from rotorwatch.sources.replay import slice_ends, slice_number
 from rotorwatch.sources.stores import AppendTable, VersionedTable
@@ -31,13 +32,13 @@ def test_a_repeated_load_replaces_itself_and_no_other(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_its_dates_and_only_once(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ROW, dated_by="event_time")
+    stored = VersionedTable(spark, str(tmp_path), ROW, event_date())
     stored.write(table(spark, ROW, [("a", at(), 1), ("b", at(), 1), ("c", at(days=1), 1)]), 0)
     for value in (2, 3):
         stored.upsert(table(spark, ROW, [("a", at(), value)]), ["key"], 1)
     assert tuples(stored.read(), "key", "value") == [("a", 2), ("b", 1), ("c", 1)]
     assert tuples(stored.read(before=1), "value") == [(1,)] * 3
-    assert [path.name for path in tmp_path.glob("version=1-*/event*")] == ["event_date=2025-03-10"]
+    assert [path.name for path in tmp_path.glob("version=1-*/part=*")] == ["part=2025-03-10"]
     with pytest.raises(ValueError, match="cannot go back"):
         stored.write(no_rows(spark, ROW), 0)
 
@@ -54,9 +55,9 @@ def test_a_half_written_version_is_invisible_and_is_written_again(spark, tmp_pat
 
 
 def test_a_table_prunes_only_superseded_versions_of_its_own_run(spark, tmp_path):
-    earlier_run = VersionedTable(spark, str(tmp_path), ROW, "event_time")
+    earlier_run = VersionedTable(spark, str(tmp_path), ROW, event_date())
     earlier_run.write(table(spark, ROW, [("a", at())]), 0)
-    stored = VersionedTable(spark, str(tmp_path), ROW, "event_time")
+    stored = VersionedTable(spark, str(tmp_path), ROW, event_date())
     stored.VERSIONS_KEPT = 2
     for version, day in enumerate([1, 0, 0, 0, 0], 1):
         stored.write(table(spark, ROW, [("a", at(days=day), version)]), version)
