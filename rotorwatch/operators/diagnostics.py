@@ -51,30 +51,31 @@ def payload_shapes(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS
     """How often and when each top-level key was sent with each JSON type.
 
     Read as text, "12" and 12 look alike, so all strings are marked before the payload is parsed.
+    Messages are counted by their whole shape first, of which there are usually few.
     """
     marked = F.regexp_replace(payload_text(F.col("payload")), _JSON_STRING, '"s$1')
-    members = enclosed_value(F.col("parsed"))
-    unreadable = F.struct(F.lit("s").alias("key"), F.lit("?").alias("value"))
-    entries = messages.select(
-        "broker_time", parse_enclosed(marked, "MAP<STRING, STRING>").alias("parsed")
-    ).select("broker_time", F.inline(F.coalesce(_last_of_each_key(members), F.array(unreadable))))
-
-    opening = F.substring("value", 1, 1)
-    json_type = F.when(opening.isNull(), "null").when(opening == "?", "unreadable")
-    for character, name in _TYPE_BY_OPENING.items():
-        json_type = json_type.when(opening == character, name)
+    openings = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
+    shapes = (
+        messages.withColumn("members", parse_enclosed(marked, "MAP<STRING, STRING>"))
+        .withColumn("members", enclosed_value(F.col("members")))
+        .groupBy(F.map_keys("members").alias("key"), openings.alias("opening"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
+    )
+    unreadable = F.struct(F.lit("").alias("field_name"), F.lit("unreadable").alias("json_type"))
     declared = [
         f"{'number' if field.kind is Kind.INTEGER else 'string'} {field.key}" for field in fields
     ]
     return (
-        entries.groupBy(
-            F.substr("key", F.lit(2)).alias("field_name"),
-            json_type.otherwise("number").alias("json_type"),
-        )
+        shapes.select("*", F.inline(F.coalesce(_typed_fields(), F.array(unreadable))))
+        .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("expected", F.concat_ws(" ", "json_type", "field_name").isin(declared))
     )
@@ -168,12 +169,17 @@ def stuck_runs(log: DataFrame, min_times: int = 5) -> DataFrame:
     )
 
 
-def _last_of_each_key(members: Column) -> Column:
-    """The last entry of each key; the JSON parser leaves repeated keys in its maps."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
+def _typed_fields() -> Column:
+    """The names and types in a shape. The parser keeps repeated keys; only the last one counts."""
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice("key", index + 2, F.size("key")), member["key"])
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+    def typed(member: Column) -> Column:
+        json_type = F.when(member["opening"].isNull(), "null")
+        for character, name in _TYPE_BY_OPENING.items():
+            json_type = json_type.when(member["opening"] == character, name)
+        unmarked = F.substr(member["key"], F.lit(2)).alias("field_name")
+        return F.struct(unmarked, json_type.otherwise("number").alias("json_type"))
 
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.transform(F.filter(F.arrays_zip("key", "opening"), is_last), typed)
