@@ -30,6 +30,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time; storage that cannot do so ignores the call."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, millis, -1)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created earlier in the same run."""
     system, location = _locate(spark, path)

@@ -1,8 +1,9 @@
 """Replay a stored table as a stream, to backfill a streaming job or to rehearse one."""
 
+import time
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.sources import files
@@ -37,7 +38,7 @@ def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterato
 
 
 def backlog(archive: DataFrame, max_per_batch: int | None = None) -> DataFrame:
-    """Archived messages as a stream, older slices first, with at most `max_per_batch` in a batch.
+    """Archived messages as a stream, oldest first, with at most `max_per_batch` in a batch.
 
     The messages are copied to a folder topic, in files small enough for a full batch to give each
     core one. The default cap works a small backlog off in about three batches.
@@ -46,9 +47,8 @@ def backlog(archive: DataFrame, max_per_batch: int | None = None) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     cap = max_per_batch or min(archive.count() * 2 // 5 + 1, cores * ROWS_PER_CORE_AND_SLICE)
     topic = FolderTopic(new_folder(spark, "backlog"), max(cap // cores, 1))
-    ends = slice_ends(archive, "broker_time")
-    for number in range(len(ends) + 1):
-        topic.add(archive.where(_in_slice("broker_time", ends, number)))
+    topic.add(archive)
+    _date_by_first_message(spark, topic)
     return topic.stream(spark, "earliest", cap)
 
 
@@ -72,7 +72,9 @@ def slice_number(order: str, ends: list[Column]) -> Column:
     return F.coalesce(*within, F.lit(len(ends)))
 
 
-def _in_slice(order: str, ends: list[Column], number: int) -> Column:
-    """Like comparing `slice_number`, but as a range that lets Parquet skip the other slices."""
-    begun = F.col(order) > ends[number - 1] if number else F.lit(True)
-    return begun & (F.col(order) <= ends[number]) if number < len(ends) else begun
+def _date_by_first_message(spark: SparkSession, topic: FolderTopic) -> None:
+    """Give the files rising dates in the order of their messages; a stream takes them by date."""
+    per_file = topic.read(spark).groupBy("_metadata.file_name")
+    in_order = per_file.agg(F.min("broker_time").alias("first")).orderBy("first")
+    for millis, row in enumerate(in_order.select("file_name").collect(), int(time.time() * 1000)):
+        files.set_modified(spark, f"{topic.path}/{row.file_name}", millis)

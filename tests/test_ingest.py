@@ -9,7 +9,8 @@ from rotorwatch.functions.grading import Limits
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.plans import telemetry
 from rotorwatch.schemas import MESSAGE
-from rotorwatch.sources.tables import stream_table
+from rotorwatch.sources.replay import backlog
+from rotorwatch.sources.tables import read_table, stream_table
 from rotorwatch.sources.topics import FolderTopic
 from rotorwatch.streaming import sinks
 from rotorwatch.streaming.drill import Outage
@@ -53,6 +54,14 @@ def test_the_ledger_accounts_for_the_whole_backlog(spark, awkward_dir):
     assert min(totals["batches"].to_pylist()) > 1
 
 
+def test_a_backlog_is_worked_off_in_offset_order(spark, awkward_dir, tmp_path):
+    ledger = sinks.LedgerSink(spark, str(tmp_path))
+    Ingest(str(tmp_path), [ledger]).run(backlog(read_table(spark, awkward_dir, "sensor_telemetry")))
+    entries = tuples(ledger.table.read(), "topic_partition", "batch", "first_offset", "last_offset")
+    offsets = [(partition, offset) for partition, _, *ends in entries for offset in ends]
+    assert len(entries) > 3 and offsets == sorted(offsets)
+
+
 def test_timings_cover_every_batch_and_no_batch_exceeds_the_cap(spark, awkward_dir):
     batches = telemetry.ingest_batch_timings(spark, awkward_dir, max_per_batch=120).collect()
     assert sorted(row.batch for row in batches) == list(range(len(batches)))
