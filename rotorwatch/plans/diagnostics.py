@@ -6,7 +6,7 @@ from rotorwatch.operators import diagnostics, register
 from rotorwatch.operators.codec import decode
 from rotorwatch.operators.repair import correct_clocks
 from rotorwatch.plans import sql_parts as sql
-from rotorwatch.sources.tables import read_table
+from rotorwatch.sources.tables import read_table, read_topic
 
 _SKEWED = f"""
 SELECT *, {sql.seconds("date_trunc('second', broker_time)", "event_time")} AS skew
@@ -36,7 +36,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The declared schema ignores or nulls the unexpected, so a firmware change can go unnoticed.
     """
-    return diagnostics.payload_shapes(read_table(spark, data_dir, "sensor_telemetry"))
+    return diagnostics.payload_shapes(read_topic(spark, data_dir))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -62,7 +62,7 @@ def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Times carry no zone, so a wrong clock silently files readings under the wrong hour.
     """
-    return diagnostics.clock_skew(decode(read_table(spark, data_dir, "sensor_telemetry")))
+    return diagnostics.clock_skew(decode(read_topic(spark, data_dir)))
 
 
 DEVICE_CLOCK_SKEW_SQL = f"""
@@ -78,7 +78,7 @@ def clock_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings of different machines can be compared only on a common clock.
     """
-    readings = decode(read_table(spark, data_dir, "sensor_telemetry")).drop("msg_key", "payload")
+    readings = decode(read_topic(spark, data_dir)).drop("msg_key", "payload")
     return correct_clocks(readings).drop("broker_time")
 
 

@@ -17,7 +17,7 @@ from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.synthetic import draw_readings
-from rotorwatch.sources.tables import read_table, stream_table
+from rotorwatch.sources.tables import read_table, read_topic, stream_table
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming.ingest import Ingest
 from rotorwatch.streaming.runner import append_to_table
@@ -46,7 +46,7 @@ SELECT topic_partition, topic_offset, try(decode(payload)) AS text FROM sensor_t
 
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, whether it is a JSON object and how many of the fields could be read."""
-    records = codec.parse_records(read_table(spark, data_dir, "sensor_telemetry"))
+    records = codec.parse_records(read_topic(spark, data_dir))
     record = F.col("record")
     fields_read = sum(record[name].isNotNull().cast("int") for name in READING_COLUMNS)
     return records.select(
@@ -64,7 +64,7 @@ FROM ({sql.DECODED}) JOIN ({sql.objects("sensor_telemetry")}) USING (topic_parti
 
 def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reading fields of each message."""
-    readings = codec.decode(read_table(spark, data_dir, "sensor_telemetry"))
+    readings = codec.decode(read_topic(spark, data_dir))
     return readings.select(*POSITION_COLUMNS, *READING_COLUMNS)
 
 
@@ -146,7 +146,7 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in capped batches, and return how many messages each batch brought."""
     folder = new_folder(spark, "ledger")
     ledger = LedgerSink(spark, folder)
-    archive = read_table(spark, data_dir, "sensor_telemetry")
+    archive = read_topic(spark, data_dir)
     Ingest(folder, [ledger]).run(backlog(archive))
     sizes = (F.sum(name).alias(name) for name in ("messages", "accepted"))
     return ledger.table.read().groupBy("batch").agg(*sizes)

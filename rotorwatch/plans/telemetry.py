@@ -19,7 +19,7 @@ from rotorwatch.schemas import INGESTED_LOG, POSITION_COLUMNS, READING_COLUMNS,
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.stores import AppendTable
-from rotorwatch.sources.tables import read_table, stream_table
+from rotorwatch.sources.tables import read_table, read_topic, stream_topic
 from rotorwatch.sources.topics import FolderTopic, Start, starting_at
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming import sinks
@@ -34,7 +34,7 @@ def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It answers the operator's first question straight from the topic, without storing anything.
     """
-    alerts = only_alerts(grade(decode(read_table(spark, data_dir, "sensor_telemetry"))))
+    alerts = only_alerts(grade(decode(read_topic(spark, data_dir))))
     return alerts.select(*POSITION_COLUMNS, *READING_COLUMNS, "anomaly_level", "alert_message")
 
 
@@ -57,7 +57,7 @@ def telemetry_ingest_stream(
     """
     target = target or new_folder(spark, "ingest")
     log = sinks.log_sink(spark, target)
-    messages = starting_at(stream_table(spark, data_dir, "sensor_telemetry"), start)
+    messages = starting_at(stream_topic(spark, data_dir), start)
     Ingest(target, [log, sinks.quarantine_sink(spark, target)], limits).run(messages)
     return log.table.read()
 
@@ -69,7 +69,7 @@ def telemetry_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "recovery")
     log, quarantine = sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)
-    recovery_drill(read_table(spark, data_dir, "sensor_telemetry"), folder, [log, quarantine])
+    recovery_drill(read_topic(spark, data_dir), folder, [log, quarantine])
     logged = log.table.read().select(*POSITION_COLUMNS, F.lit("logged"), "anomaly_level")
     rejected = quarantine.table.read().select(*POSITION_COLUMNS, F.lit("quarantined"), F.lit(None))
     return logged.union(rejected).toDF(*POSITION_COLUMNS, "outcome", "anomaly_level")
@@ -89,7 +89,7 @@ def telemetry_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "console")
     feed = sinks.feed_sink(spark, folder)
-    messages = stream_table(spark, data_dir, "sensor_telemetry")
+    messages = stream_topic(spark, data_dir)
     Ingest(folder, [sinks.ConsoleSink(), feed]).run(messages)
     return feed.table.read()
 
@@ -103,7 +103,7 @@ def telemetry_fan_out_stream(
     """
     folder = target or new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
-    Ingest(folder, outlets).run(stream_table(spark, data_dir, "sensor_telemetry"))
+    Ingest(folder, outlets).run(stream_topic(spark, data_dir))
     return reduce(DataFrame.union, (sink.level_counts() for sink in outlets))
 
 
@@ -114,7 +114,7 @@ def independent_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "fan-out")
     outlets = _all_sinks(spark, folder)
-    run_independently(stream_table(spark, data_dir, "sensor_telemetry"), folder, outlets)
+    run_independently(stream_topic(spark, data_dir), folder, outlets)
     return reduce(DataFrame.union, (sink.level_counts() for sink in outlets))
 
 
@@ -140,7 +140,7 @@ def telemetry_capped_catch_up(
     folder = new_folder(spark, "catch-up")
     ledger = sinks.LedgerSink(spark, folder)
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
-    archive = read_table(spark, data_dir, "sensor_telemetry")
+    archive = read_topic(spark, data_dir)
     Ingest(folder, outlets).run(backlog(archive, max_per_batch))
     return ledger.totals()
 
@@ -155,7 +155,7 @@ def ingest_batch_timings(
     folder = new_folder(spark, "timings")
     outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
-    archive = read_table(spark, data_dir, "sensor_telemetry")
+    archive = read_topic(spark, data_dir)
     timed.run(backlog(archive, max_per_batch))
     return timed.report()
 
@@ -217,7 +217,7 @@ def telemetry_quarantine(
     The raw bytes let a message be repaired and replayed later.
     """
     quarantine = AppendTable(spark, target or new_folder(spark, "quarantine"), REJECTED_MESSAGE)
-    loading.quarantine_messages(read_table(spark, data_dir, "sensor_telemetry"), quarantine)
+    loading.quarantine_messages(read_topic(spark, data_dir), quarantine)
     return quarantine.read().select(*POSITION_COLUMNS, "payload", "reasons")
 
 
@@ -246,7 +246,7 @@ def telemetry_archive_rebuild(
     The archive is the last resort when the log is lost or one of its dates is damaged.
     """
     folder = target or new_folder(spark, "rebuild")
-    archive = read_table(spark, data_dir, "sensor_telemetry")
+    archive = read_topic(spark, data_dir)
     log = LogTable(spark, f"{folder}/log")
     loading.rebuild(archive, log, AppendTable(spark, f"{folder}/quarantine", REJECTED_MESSAGE))
     loading.rebuild_dates(archive, log, log.dates()[-1:])
@@ -281,7 +281,7 @@ def vehicle_speeding_stream(
 
     By default it finds speeding vehicles; any flat JSON topic can be watched the same way.
     """
-    records = decode(stream_table(spark, data_dir, "vehicle_telemetry"), fields)
+    records = decode(stream_topic(spark, data_dir, "vehicle_telemetry"), fields)
     records = records.select(*POSITION_COLUMNS, *(field.column for field in fields))
     speeding = only_above(records, column, bound)
     return append_to_table(speeding, "speeding", new_folder(spark, "speeding"))

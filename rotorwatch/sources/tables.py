@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rotorwatch.schemas import MESSAGE, POSITION_COLUMNS, TABLES
+from rotorwatch.schemas import POSITION_COLUMNS, TABLES
 from rotorwatch.sources import files
 
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -19,15 +19,24 @@ MESSAGE_BYTES_PER_TASK = 256 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    return _on_all_cores(spark.read.schema(TABLES[name]).parquet(path), name, path)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
     glob = f"{data_dir}/{{{name}.parquet}}"  # the file source takes a single file in no other form
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes(spark))
-    return _on_all_cores(reader.parquet(glob), name, f"{data_dir}/{name}.parquet")
+    return reader.parquet(glob)
+
+
+def read_topic(spark: SparkSession, data_dir: str, name: str = "sensor_telemetry") -> DataFrame:
+    """A table of messages, spread over the cores for decoding."""
+    return _on_all_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def stream_topic(spark: SparkSession, data_dir: str, name: str = "sensor_telemetry") -> DataFrame:
+    """A table of messages as a stream, spread over the cores for decoding."""
+    return _on_all_cores(stream_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -46,10 +55,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _on_all_cores(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Spread a table of messages that is too small for Spark to split; others are left as read."""
-    if TABLES[name] != MESSAGE:
-        return rows
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle a table that is too small for Spark to split; a larger one is left as it is read."""
     size = files.size(rows.sparkSession, path)
     tasks = min(size // MESSAGE_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
     splits = size // SMALLEST_SPLIT_BYTES + 1

@@ -118,6 +118,19 @@ def test_a_rebuild_can_be_repeated_whole_or_for_one_date(spark, awkward_dir, tmp
     assert stored.read().count() == len(runs[0][0])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        log_jobs.log_replay_cleanup,
+        log_jobs.log_retention_compaction,
+        log_jobs.hourly_rollup_refresh,
+    ],
+)
+def test_a_job_run_again_on_its_target_stores_nothing_twice(spark, small_dir, tmp_path, uncut, job):
+    first, second = (job(spark, small_dir, target=str(tmp_path)).toArrow() for _ in range(2))
+    assert_same_table(second, first)
+
+
 def test_reconciling_fails_when_a_message_went_missing(spark):
     published = table(spark, LOG, [(1, "A"), (2, "A")])
     balance = loading.reconcile_delivery(
