@@ -5,35 +5,31 @@ merges into whichever of itself and its neighbours a fresh hash ranks first. Eac
 constant share of the nodes, so even a long chain needs only logarithmically many passes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.session import ship_with_tasks
+from rotorwatch.sources.tables import no_rows
 from rotorwatch.sources.workspace import materialise
 
-ship_with_tasks(__name__)
-
 
-def connected_components(edges: DataFrame, few_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every `node` of the undirected edges `(a, b)` to one node of its `component`.
 
-    Nodes are longs, and an edge from a node to itself is ignored. Once no more than `few_edges` are
-    left, one task finishes them faster than another pass could start.
+    Nodes are longs, and an edge from a node to itself is ignored.
     """
     merges = []
     edges = _without_loops(edges)
-    while edges.count() > few_edges:
+    while not edges.isEmpty():
         merged = materialise(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             targets = merged.withColumnRenamed("node", end)
             edges = edges.join(targets, end).drop(end).withColumnRenamed("component", end)
         edges = _without_loops(edges)
+    if not merges:
+        return no_rows(edges.sparkSession, "node LONG, component LONG")
 
-    components = edges.coalesce(1).mapInArrow(_union_find, "node LONG, component LONG")
+    components = merges.pop()
     for merged in reversed(merges):
         components = merged.join(components.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -54,19 +50,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
     best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     return offers.groupBy("node").agg(best.alias("component"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})

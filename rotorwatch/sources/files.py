@@ -36,6 +36,13 @@ def set_modified(spark: SparkSession, path: str, millis: int) -> None:
     system.setTimes(location, millis, -1)
 
 
+def create_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes when the application ends. One that exists is left alone."""
+    system, location = _locate(spark, path)
+    if not system.exists(location) and system.mkdirs(location):
+        system.deleteOnExit(location)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created earlier in the same run."""
     system, location = _locate(spark, path)

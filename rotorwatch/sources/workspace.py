@@ -1,25 +1,37 @@
 """Shared storage for intermediate results: the folder that `spark.checkpoint.dir` names."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without one."""
+    """The folder that all executors can reach.
+
+    A session that names none gets a folder in its warehouse, which goes when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not in_one_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_root().name
+    root = f"{warehouse}/_rotorwatch-{context.applicationId}"
+    files.create_until_exit(spark, root)
+    return root
+
+
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,9 +60,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, which goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="rotorwatch-", ignore_cleanup_errors=True)

@@ -13,7 +13,7 @@ def test_contraction_joins_a_long_chain_and_keeps_others_apart(spark):
     star = [(100, n) for n in range(101, 110)]
     edges = table(spark, "a LONG, b LONG", chain + star + [(201, 200), (200, 201), (300, 300)])
     members = {}
-    for node, component in connected_components(edges, few_edges=6).collect():
+    for node, component in connected_components(edges).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[*range(41)], [*range(100, 110)], [200, 201]]
 

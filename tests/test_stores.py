@@ -104,5 +104,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/srv/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        shared_root(SimpleNamespace(conf=local_warehouse, sparkContext=context))
