@@ -102,9 +102,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes = NOT_WHITESPACE) -> Self:
         """Find the longest runs of bytes from `alphabet`, which holds no space."""
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        text_starts = offsets_of(np.fromiter(map(len, encoded), np.int64) + 1) + 1
-        joined = b" ".join([b"", *encoded, b" " * 8])
+        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1) + 1
+        parts = pa.concat_arrays([pa.array([b""]), texts.cast(pa.binary()), pa.array([b" " * 8])])
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b" ")[0].as_py()
         inside = np.frombuffer(joined.translate(bytes(n in alphabet for n in range(256))), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2].copy(), edges[1::2].copy()

@@ -6,11 +6,17 @@ A `*_SQL` constant beside a job states its result, or the columns that SQL can s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.corpus import read_corpus_table
+from rotorwatch.llm.corpus import in_fold, read_corpus_table
+from rotorwatch.llm.decontamination import find_leaks
 from rotorwatch.llm.exact_dedup import exact_duplicates
+from rotorwatch.llm.katz import train_katz
+from rotorwatch.llm.line_dedup import remove_repeated_lines
 from rotorwatch.llm.packing import pack_documents
 from rotorwatch.llm.secret_scan import BASE_PATTERNS, learn_formats, scan_secrets
 from rotorwatch.llm.simhash import near_duplicates
+from rotorwatch.llm.substring_dedup import remove_repeated_passages
+from rotorwatch.llm.toxicity import THRESHOLD, train_toxicity
+from rotorwatch.llm.vocabulary import encode_corpus
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +51,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that nearly repeat an earlier one.
+
+    A passage that many documents share is memorised, though no two of them are copies.
+    """
+    cleaned = remove_repeated_passages(_documents(spark, data_dir))
+    sources = F.array_sort(F.array_distinct("passages.source_id"))
+    return cleaned.withColumns({"has_duplicate": F.col("removed_words") > 0, "source_ids": sources})
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies.
 
@@ -54,6 +70,32 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, data_dir)).select("doc_id", in_hex, "component_id")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a Katz trigram model and an add-one baseline.
+
+    Junk is improbable. A seventh of the documents is held out, to show how the model generalises.
+    """
+    corpus = encode_corpus(_documents(spark, data_dir), training=~in_fold(7, 2))
+    model = train_katz(corpus)
+    return model.score(corpus).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of two or more lines that occur earlier in the corpus.
+
+    Menus, footers and licence blocks are then learned once.
+    """
+    return remove_repeated_lines(_documents(spark, data_dir))
+
+
 EXACT_COPIES_SQL = """
 WITH normalised AS (
     SELECT doc_id,
@@ -75,5 +117,35 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_documents(spark, data_dir), keep="largest").drop("text_hash")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibrated probability that each document is toxic.
+
+    The labels of a fifth of the documents are held out, so that the scores can be rated on them.
+    """
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with at most a fifth of their words changed.
+
+    A model that was trained on them would pass the benchmark from memory.
+    """
+    docs = _documents(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        F.min("distance").alias("least_distance"),
+    )
+    return docs.join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.isnotnull("least_distance").alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "least_distance",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

@@ -21,7 +21,7 @@ from rotorwatch.llm.arrays import run_starts, sort_order
 PACKETS = "shard LONG, packet BINARY"
 
 # Per column: its length, the base of its values, bytes per value, and whether they are increments.
-_HEADER = struct.Struct("<IqB?")
+_HEADER = "<IqB?"
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -33,7 +33,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
         rising = bool(np.all(column[1:] >= column[:-1]))
         values = (np.diff(column, prepend=base) if rising else column - base).astype("<u8")
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        parts.append(coder.compress(_HEADER.pack(len(column), base, width, rising)))
+        parts.append(coder.compress(struct.pack(_HEADER, len(column), base, width, rising)))
         for position in range(width):
             parts.append(coder.compress(values.view(np.uint8)[position::8].copy()))
             parts.append(coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -45,8 +45,8 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packet)
     columns, at = [], 0
     while at < len(data):
-        length, base, width, rising = _HEADER.unpack_from(data, at)
-        at += _HEADER.size
+        length, base, width, rising = struct.unpack_from(_HEADER, data, at)
+        at += struct.calcsize(_HEADER)
         values = np.zeros(length, "<i8")
         for position in range(width):
             values.view(np.uint8)[position::8] = np.frombuffer(data, np.uint8, length, at)
