@@ -8,7 +8,7 @@ word stands before it.
 
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -51,6 +51,7 @@ ORDINARY = "ordinary"
 
 _ALPHABET = "".join(CLASSES).encode()
 _CLASS_OF = bytes.maketrans(_ALPHABET, bytes(n for n, chars in enumerate(CLASSES) for _ in chars))
+_CAPITALISED = bytes.maketrans(b"az".translate(_CLASS_OF), b"AZ".translate(_CLASS_OF))
 _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}
 _FOUND = pa.schema({"doc_id": pa.int64(), "secrets": pa.list_(pa.struct(_SPAN))})
 
@@ -66,7 +67,7 @@ class Formats:
 def learn_formats(
     docs: DataFrame,
     credentials: DataFrame | None = None,
-    max_examples: int = 5000,
+    max_examples: int = 20_000,
     max_example_chars: int = 128,
     significance: float = 0.05,
 ) -> Formats:
@@ -82,7 +83,7 @@ def learn_formats(
         texts = texts.union(credentials.select("label", "text").dropna())
     drawn = texts.mapInArrow(sample, "label STRING, draw LONG, shape BINARY").distinct()
 
-    examples = defaultdict(dict)
+    examples = defaultdict(Counter)
     with scratch_folder(docs.sparkSession) as folder:
         drawn = stored(drawn, folder)
         samples = [
@@ -93,8 +94,10 @@ def learn_formats(
         for label, shape, count in shapes.collect():
             examples[label][bytes(shape)] = count
     infer = partial(infer_automaton, alphabet_size=len(CLASSES), significance=significance)
-    ordinary = infer(examples.pop(ORDINARY, {}))
-    return Formats(ordinary, {label: infer(examples[label]) for label in sorted(examples)})
+    ordinary = examples.pop(ORDINARY, Counter())
+    # Words in capitals are too rare to hold their own in a sample, and would pass for keys.
+    ordinary.update({shape.translate(_CAPITALISED) for shape in ordinary})
+    return Formats(infer(ordinary), {label: infer(examples[label]) for label in sorted(examples)})
 
 
 def scan_secrets(docs: DataFrame, formats: Formats, min_log_odds: float = 5.0) -> DataFrame:
@@ -171,7 +174,8 @@ def _sample_shapes(
             wanted = (labels == label) & (found.ends - found.starts <= max_chars)
             if len(shapes) == size:
                 wanted &= draws < max(shapes)
-            for at in np.flatnonzero(wanted):
+            wanted = np.flatnonzero(wanted)
+            for at in wanted[np.unique(draws[wanted], return_index=True)[1][:size]]:
                 shapes[int(draws[at])] = found.symbols[found.starts[at] : found.ends[at]].tobytes()
             lowest[label] = dict(sorted(shapes.items())[:size])
     for label, shapes in lowest.items():
