@@ -58,9 +58,9 @@ _FOUND = pa.schema({"doc_id": pa.int64(), "secrets": pa.list_(pa.struct(_SPAN))}
 
 @dataclass(frozen=True)
 class Formats:
-    """An automaton for ordinary tokens, and one for each label of credentials."""
+    """Automata for ordinary tokens as found and in capitals, and one for each label of credentials."""
 
-    ordinary: Automaton
+    ordinary: list[Automaton]
     credentials: dict[str, Automaton]
 
 
@@ -95,9 +95,10 @@ def learn_formats(
             examples[label][bytes(shape)] = count
     infer = partial(infer_automaton, alphabet_size=len(CLASSES), significance=significance)
     ordinary = examples.pop(ORDINARY, Counter())
-    # Words in capitals are too rare to hold their own in a sample, and would pass for keys.
-    ordinary.update({shape.translate(_CAPITALISED) for shape in ordinary})
-    return Formats(infer(ordinary), {label: infer(examples[label]) for label in sorted(examples)})
+    # Words in capitals are too rare to keep states of their own, and would pass for keys.
+    capitals = Counter(shape.translate(_CAPITALISED) for shape in ordinary.elements())
+    learned = {label: infer(examples[label]) for label in sorted(examples)}
+    return Formats([infer(ordinary), infer(capitals)], learned)
 
 
 def scan_secrets(docs: DataFrame, formats: Formats, min_log_odds: float = 5.0) -> DataFrame:
@@ -188,12 +189,13 @@ def _scan(
     formats: Formats, min_log_odds: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     kinds = [f"like_{label}" for label in formats.credentials]
-    automata = [*formats.credentials.values(), formats.ordinary]
+    automata = [*formats.credentials.values(), *formats.ordinary]
     for block in blocks(batches):
         found = _Candidates(block["text"])
         ranges = found.symbols, found.starts, found.ends
         scores = np.array([automaton.log_likelihoods(*ranges) for automaton in automata])
-        log_odds = scores[:-1].max(axis=0, initial=-np.inf) - scores[-1]
+        as_secret, as_ordinary = np.split(scores, [len(kinds)])
+        log_odds = as_secret.max(axis=0, initial=-np.inf) - as_ordinary.max(axis=0)
         added = log_odds >= min_log_odds
 
         secrets = [[] for _ in range(len(block))]
@@ -202,7 +204,7 @@ def _scan(
             added[covered] = False
             secrets[row].append((kind, start, end, max(log_odds[covered], default=None)))
         for at in np.flatnonzero(added):
-            kind = kinds[scores[:-1, at].argmax()]
+            kind = kinds[as_secret[:, at].argmax()]
             secrets[found.rows[at]].append((kind, *found.span(at), log_odds[at]))
         in_order = [sorted(spans, key=lambda span: span[1]) for spans in secrets]
         yield pa.record_batch([block["doc_id"], in_order], schema=_FOUND)
