@@ -1,5 +1,6 @@
 """The JSON wire format: which keys a topic carries, and how they are read and written."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -47,29 +48,53 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A word that no payload can contain, since no sender can know it.
+SEAL = f"seal{secrets.token_hex(6)}"
+
+# A string, which is kept, or a run of digits that could make the parser give up on the whole text.
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d{300})\d++'
+_LONGEST_NUMBER = 1000
+
 
 def payload_text(payload: Column) -> Column:
     """The payload bytes as text, or null unless they are valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_enclosed(text: Column, value_type: str) -> Column:
-    """Parse `text` as one JSON value of `value_type`; take the value out with `enclosed_value`.
+def parse_enclosed(text: Column, keys: Sequence[str] | None = None) -> Column:
+    """Parse `text` as one JSON object with its values as text; `enclosed_value` takes it out.
 
-    On its own, `from_json` stops at the end of the first value and overlooks anything behind it.
-    Enclosing the text in an array with a closing element makes the parser read all of it.
+    It becomes a struct of `keys`, or else a map. On its own, `from_json` stops at the end of the
+    first value and overlooks anything behind it. So the text is enclosed in an array with a closing
+    element. Both bear the `SEAL`, and a payload cannot pass off an array of its own for this one.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(enclosed, f"items ARRAY<{value_type}>, fault STRING", _STRICT_JSON)
+    members = ", ".join(f"`{key}`: STRING" for key in (*(keys or ()), SEAL))
+    value_type = "MAP<STRING, STRING>" if keys is None else f"STRUCT<{members}>"
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    text = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
+    enclosed = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":""}}]}}'))
+    return F.from_json(enclosed, f"{SEAL} ARRAY<{value_type}>, fault STRING", _STRICT_JSON)
 
 
 def enclosed_value(parsed: Column) -> Column:
-    """The value from `parse_enclosed`; null if the text was malformed or of another type."""
-    items = parsed["items"]
-    whole = parsed["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    """The object from `parse_enclosed`; null if the text was malformed or of another type."""
+    items = parsed[SEAL]
+    whole = parsed["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[SEAL].isNotNull()
     return F.when(whole, F.get(items, 0))
 
 
+def seal_strings(text: Column, keys: Sequence[str]) -> Column:
+    """Begin the string values of these keys with the `SEAL`, so that "12" differs from 12 as text."""
+
+    def spellings(character: str) -> str:
+        units = character.encode("utf-16-be").hex(" ", 2).split()
+        escaped = "".join(rf"\\u(?i:{unit})" for unit in units)
+        return rf"(?:\\?\x{{{ord(character):x}}}|{escaped})"
+
+    names = "|".join("".join(map(spellings, key)) for key in keys)
+    return F.regexp_replace(text, rf'"(?:{names})"\s*+:\s*+"', f"$0{SEAL}") if keys else text
+
+
 def json_text(fields: Sequence[Field] = READING_FIELDS) -> Column:
     """The row as a JSON object with the keys of `fields` in order, nulls written out."""
     values = []

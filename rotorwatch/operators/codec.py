@@ -12,12 +12,14 @@ from rotorwatch.functions.clock import parse_time
 from rotorwatch.functions.measures import RPM_RANGE, TEMPERATURE_RANGE, digitise
 from rotorwatch.functions.payloads import (
     READING_FIELDS,
+    SEAL,
     Field,
     Kind,
     enclosed_value,
     json_text,
     parse_enclosed,
     payload_text,
+    seal_strings,
 )
 
 
@@ -52,15 +54,15 @@ def decode(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> Dat
 def parse_records(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> DataFrame:
     """Add the struct `record`, which is null unless the payload is one JSON object.
 
-    Integers are parsed as variants and checked afterwards. The parser then never fails on a field,
+    All values are parsed as text and checked afterwards. The parser then never fails on a field,
     so a bad field is told from a bad message, and the last of a repeated key wins even if invalid.
     """
-    members = (f"`{f.key}`: {'VARIANT' if f.kind is Kind.INTEGER else 'STRING'}" for f in fields)
-    parsed = parse_enclosed(payload_text(F.col("payload")), f"STRUCT<{', '.join(members)}>")
+    integers = [field.key for field in fields if field.kind is Kind.INTEGER]
     record = F.col("record")
     values = (_checked(record[field.key], field.kind).alias(field.column) for field in fields)
     return (
-        messages.withColumn("record", parsed)
+        messages.withColumn("record", seal_strings(payload_text(F.col("payload")), integers))
+        .withColumn("record", parse_enclosed(record, [field.key for field in fields]))
         .withColumn("record", enclosed_value(record))
         .withColumn("record", F.when(record.isNotNull(), F.struct(*values)))
     )
@@ -76,5 +78,5 @@ def flatten(records: DataFrame) -> DataFrame:
 
 def _checked(value: Column, kind: Kind) -> Column:
     if kind is Kind.INTEGER:
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-    return parse_time(value) if kind is Kind.TIME else value
+        return value.try_cast("int")
+    return parse_time(value) if kind is Kind.TIME else F.replace(value, F.lit(SEAL))

@@ -50,13 +50,13 @@ def with_defaults(rows: DataFrame, now: datetime | None = None) -> DataFrame:
 def with_message_ids(messages: DataFrame) -> DataFrame:
     """Add an `id` made of the topic position, so a replay or a rebuild arrives at the same id.
 
-    A position too large to pack gets a negative hash instead of stopping the stream.
+    A position too large to pack is an error, since no other id would be sure to be unique.
     """
     partition, offset = F.col("topic_partition"), F.col("topic_offset")
     fits = (F.shiftright(partition, PARTITION_BITS) == 0) & (F.shiftright(offset, OFFSET_BITS) == 0)
     packed = F.shiftleft(partition, OFFSET_BITS).bitwiseOR(offset)
-    hashed = F.xxhash64(partition, offset).bitwiseOR(F.lit(-(1 << 63)))
-    return messages.withColumn("id", F.when(fits, packed).otherwise(hashed))
+    complaint = F.format_string("no id for partition %s, offset %s", partition, offset)
+    return messages.withColumn("id", F.when(fits, packed).otherwise(F.raise_error(complaint)))
 
 
 def with_fresh_ids(rows: DataFrame, log: DataFrame) -> DataFrame:

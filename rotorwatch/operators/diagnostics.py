@@ -56,7 +56,8 @@ def payload_shapes(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS
     marked = F.regexp_replace(payload_text(F.col("payload")), _JSON_STRING, '"s$1')
     openings = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
     shapes = (
-        messages.withColumn("members", parse_enclosed(marked, "MAP<STRING, STRING>"))
+        messages.withColumn("members", marked)
+        .withColumn("members", parse_enclosed(F.col("members")))
         .withColumn("members", enclosed_value(F.col("members")))
         .groupBy(F.map_keys("members").alias("key"), openings.alias("opening"))
         .agg(

@@ -37,7 +37,7 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
         "bearing_temperature": _whole_number(_member("bearing_temperature")),
         "event_time": parse_time(time_text),
     }
-    parsed = rejected.withColumn("_members", parse_enclosed(text, "MAP<STRING, STRING>"))
+    parsed = rejected.withColumn("_members", parse_enclosed(text))
     members = parsed.withColumn("_members", F.map_entries(enclosed_value(F.col("_members"))))
     record = F.struct(*(value.alias(name) for name, value in reading.items()))
     return validate(flatten(members.withColumn("record", record).drop("_members")))

@@ -36,6 +36,10 @@ def test_a_bad_field_is_null_and_spares_the_others(spark):
         b'{"rpm": 1, "rpm": 2}': (None, 2, None, None),
         b'{"rpm": "x", "rpm": 2}': (None, 2, None, None),
         b'{"rpm": 1, "rpm": "x", "machine_id": "A", "machine_id": "B"}': ("B", None, None, None),
+        b'{"rpm": {"a": 1, "a": 2}, "bearing_temperature": 95}': (None, None, 95, None),
+        b'{"rpm": %s, "bearing_temperature": 95}' % (b"7" * 1100): (None, None, 95, None),
+        b'{"machine_id": "%s", "rpm": -0}' % (b"7" * 1100): ("7" * 1100, 0, None, None),
+        b'{"rp\\u006D" :\n"1", "machine_id": {"rpm":"1"}}': ('{"rpm":"1"}', None, None, None),
     }
     assert decoded(spark, list(cases)) == cases
 
@@ -56,6 +60,9 @@ def test_anything_but_one_json_object_gives_nothing(spark):
         b'{"rpm": 1}{"rpm": 2}',
         b'{"rpm": 1}, {"rpm": 2}',
         b'{"rpm": 1}]}',
+        b'{"rpm": 1},null]} junk',
+        b'{"rpm": 1},null],"other":[1',
+        b'],"items":[{"rpm": 1}',
         b'{"rpm": 1, "machine_id": "\xff"}',
     ]
     assert decoded(spark, payloads) == dict.fromkeys(payloads, NOTHING)

@@ -1,5 +1,7 @@
 """Levels, texts and the rules of the log table."""
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.grading import LEVELS, Limits, status_text
@@ -81,8 +83,14 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 
 
 def test_every_topic_position_gets_its_own_id_below_those_of_imports(spark):
-    numbers = [-1, 0, 1, 2**14 - 1, 2**14, 2**32, 2**48 - 1, 2**48, 2**63 - 1]
-    positions = table(spark, POSITION, [(a, b) for a in numbers for b in numbers])
+    numbers = [0, 1, 2**14 - 1, 2**32, 2**48 - 1]
+    positions = table(spark, POSITION, [(a, b) for a in numbers[:3] for b in numbers])
     ids = {row.id for row in constraints.with_message_ids(positions).collect()}
-    assert len(ids) == len(numbers) ** 2
+    assert len(ids) == 3 * len(numbers)
     assert max(ids) < constraints.FIRST_IMPORT_ID
+
+
+@pytest.mark.parametrize("position", [(-1, 0), (2**14, 0), (0, -1), (0, 2**48), (0, 2**63 - 1)])
+def test_a_position_that_no_id_can_hold_is_an_error(spark, position):
+    with pytest.raises(SparkRuntimeException, match="no id for partition"):
+        constraints.with_message_ids(table(spark, POSITION, [position])).collect()
