@@ -6,20 +6,23 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from rotorwatch.functions.grading import Limits
 from rotorwatch.operators.codec import digitise_samples, encode
 from rotorwatch.plans import all_jobs
-from rotorwatch.schemas import ARRIVAL, MACHINE, SAMPLE
+from rotorwatch.schemas import MACHINE, SAMPLE
 from rotorwatch.session import build_session
 from rotorwatch.sources.database import DatabaseLog
-from rotorwatch.sources.synthetic import draw_readings
-from rotorwatch.sources.topics import FolderTopic, KafkaTopic, Start, Topic
+from rotorwatch.sources.tables import INGEST_SETTING, stream_arrivals
+from rotorwatch.sources.topics import FolderTopic, KafkaTopic, Start, Topic, open_topic
 from rotorwatch.streaming import monitors, ordered, quality, sinks, windows
+from rotorwatch.streaming.feeds import topic_alerts
 from rotorwatch.streaming.ingest import Ingest
+from rotorwatch.streaming.lag import LagMonitor
+from rotorwatch.streaming.runner import append_to_table
 from rotorwatch.streaming.timings import TimedIngest
 
 logger = logging.getLogger("rotorwatch")
@@ -27,9 +30,10 @@ logger = logging.getLogger("rotorwatch")
 PASSWORD_VARIABLE = "ROTORWATCH_JDBC_PASSWORD"
 
 SINKS = {
-    "log": sinks.log_sink,
+    "log": sinks.LogSink,
     "quarantine": sinks.quarantine_sink,
     "alerts": sinks.alert_sink,
+    "arrivals": sinks.ArrivalSink,
     "ledger": sinks.LedgerSink,
     "console": lambda spark, folder: sinks.ConsoleSink(),
 }
@@ -69,12 +73,12 @@ def ingest(args: argparse.Namespace) -> None:
     outlets = [SINKS[name](spark, args.target) for name in args.sinks]
     if args.jdbc_url:
         outlets.append(sinks.DatabaseSink(_database(spark, args)))
-    limits = Limits(**{field.name: getattr(args, field.name) for field in fields(Limits)})
-    if args.timings:
-        job = TimedIngest(spark, args.target, outlets, limits)
+    if args.monitor:
+        job = args.monitor(spark, args.target, outlets, _limits(args))
     else:
-        job = Ingest(args.target, outlets, limits)
-    job.run(_topic(args).stream(spark, args.start, args.max_per_batch), args.follow)
+        job = Ingest(args.target, outlets, _limits(args))
+    messages = open_topic(spark, _topic(args), args.target, args.start, args.max_per_batch)
+    job.run(messages, args.follow)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -87,7 +91,7 @@ def watch(args: argparse.Namespace) -> None:
         job = REGISTER_WATCHES[args.job](machines, args.target)
     else:
         job = WATCHES[args.job](spark, args.target)
-    job.run(spark.readStream.schema(ARRIVAL).parquet(args.readings), args.follow)
+    job.run(stream_arrivals(spark, args.readings, args.max_bytes_per_batch), args.follow)
 
 
 def publish(args: argparse.Namespace) -> None:
@@ -96,11 +100,23 @@ def publish(args: argparse.Namespace) -> None:
     _topic(args).publish(encode(digitise_samples(samples), "sample_id"))
 
 
-def generate(args: argparse.Namespace) -> None:
-    """Publish test load, drawn around the baselines of a machine register, to a topic."""
-    machines = _session(args).read.schema(MACHINE).parquet(args.machines)
-    readings = draw_readings(machines, args.per_machine, datetime.now(), seed=args.seed)
-    _topic(args).publish(encode(readings, "seq"))
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of an ingest's log, and list the files that it no longer reads."""
+    log = sinks.LogSink(_session(args), args.target).table
+    logger.info("%d dates compacted", len(log.compact()))
+    for file in log.superseded_files().toLocalIterator():
+        print(file.file_path)
+
+
+def feed(args: argparse.Namespace) -> None:
+    """Stream the alerts of a sensor topic and a vehicle topic into one table."""
+    spark, limits = _session(args), _limits(args)
+    sensors, vehicles = (
+        open_topic(spark, _topic(args, name), f"{args.target}/{kind}", args.start)
+        for kind, name in (("sensors", args.topic), ("vehicles", args.vehicle_topic))
+    )
+    alerts = topic_alerts(sensors, vehicles, limits, args.speed_limit)
+    append_to_table(alerts, "topic_alerts", args.target, args.follow)
 
 
 def count(args: argparse.Namespace) -> None:
@@ -109,7 +125,7 @@ def count(args: argparse.Namespace) -> None:
     if args.jdbc_url:
         print(_database(spark, args).count())
     else:
-        print(sinks.log_sink(spark, args.target).table.read().count())
+        print(sinks.LogSink(spark, args.target).table.read().count())
 
 
 def jobs(args: argparse.Namespace) -> None:
@@ -120,7 +136,10 @@ def jobs(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run a job over a folder of tables, and print or store its result."""
-    result = all_jobs()[args.job](_session(args), args.data_dir)
+    spark = _session(args)
+    if args.ingest:
+        spark.conf.set(INGEST_SETTING, args.ingest)
+    result = all_jobs()[args.job](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -143,29 +162,32 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sinks", nargs="+", choices=SINKS, default=["log", "quarantine"])
     options.add_argument("--jdbc-url", help="also append to the log in this database")
     _add_database_options(options)
-    options.add_argument(
-        "--start", type=_start, default="earliest", help='earliest, latest or {"partition": offset}'
-    )
+    _add_grading_options(options)
     options.add_argument("--max-per-batch", type=int, help="cap on the messages in one batch")
-    options.add_argument("--timings", action="store_true", help="record the time of each phase")
-    for field in fields(Limits):
-        options.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
+    monitor = partial(options.add_mutually_exclusive_group().add_argument, action="store_const")
+    monitor("--timings", dest="monitor", const=TimedIngest, help="record the time of each phase")
+    monitor("--lag", dest="monitor", const=LagMonitor, help="record each message's latency")
 
     options = add(watch)
     _add_stream_options(options)
     options.add_argument("job", choices=WATCHES | REGISTER_WATCHES)
-    options.add_argument("--readings", required=True, help="folder of Parquet files")
+    options.add_argument("--readings", required=True, help="such as <ingest>/arrivals")
+    options.add_argument("--max-bytes-per-batch", type=int, help="by default 128 MB per core")
     options.add_argument("--machines", help="Parquet table of the register")
 
     options = add(publish)
     _add_topic_options(options)
     options.add_argument("--samples", required=True, help="Parquet table of measurements")
 
-    options = add(generate)
+    options = add(compact)
+    options.add_argument("--target", required=True, help="folder of an ingest that is not running")
+
+    options = add(feed)
     _add_topic_options(options)
-    options.add_argument("--machines", required=True, help="Parquet table of the register")
-    options.add_argument("--per-machine", type=int, default=100)
-    options.add_argument("--seed", type=int, default=0)
+    _add_stream_options(options)
+    _add_grading_options(options)
+    options.add_argument("--vehicle-topic", required=True, help="a folder or Kafka topic, as --topic")
+    options.add_argument("--speed-limit", type=int, default=120)
 
     options = add(count)
     log = options.add_mutually_exclusive_group(required=True)
@@ -178,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(run)
     options.add_argument("job", choices=all_jobs(), metavar="job")
     options.add_argument("data_dir", help="folder of the input tables")
+    options.add_argument("--ingest", help="take the log and the arrivals from this ingest's folder")
     options.add_argument("--output", help="new Parquet table for the whole result")
     return parser
 
@@ -187,6 +210,14 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--follow", action="store_true", help="keep waiting for new input")
 
 
+def _add_grading_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--start", type=_start, default="earliest", help='earliest, latest or {"partition": offset}'
+    )
+    for field in fields(Limits):
+        options.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
+
+
 def _add_topic_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="a folder, or with --servers a Kafka topic")
     options.add_argument("--servers", help="Kafka bootstrap servers")
@@ -212,10 +243,14 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(dict(args.conf))
 
 
-def _topic(args: argparse.Namespace) -> Topic:
+def _limits(args: argparse.Namespace) -> Limits:
+    return Limits(**{field.name: getattr(args, field.name) for field in fields(Limits)})
+
+
+def _topic(args: argparse.Namespace, name: str | None = None) -> Topic:
     if args.servers:
-        return KafkaTopic(args.servers, args.topic)
-    return FolderTopic(args.topic, args.messages_per_file)
+        return KafkaTopic(args.servers, name or args.topic)
+    return FolderTopic(name or args.topic, args.messages_per_file)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseLog:

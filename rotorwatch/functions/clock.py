@@ -63,6 +63,11 @@ def from_micros(micros: Column) -> Column:
     return moment(EPOCH) + micros * F.lit(MICROSECOND)
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the zoneless time in UTC."""
+    return from_micros(F.unix_micros(instant))
+
+
 def floor_time(time: Column, step: timedelta) -> Column:
     """The start of the `step`-long slot that holds `time`. Slots are aligned to `EPOCH`."""
     return time - F.pmod(to_micros(time), F.lit(step // MICROSECOND)) * F.lit(MICROSECOND)

@@ -1,6 +1,6 @@
 """Each machine's normal mix of speed and temperature, and how far a reading lies from it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.measures import plausible
@@ -13,48 +13,53 @@ ANOMALY_SCORE = 13.816
 def learn_profiles(log: DataFrame, min_readings: int = 30) -> DataFrame:
     """Mean and sample covariance of each machine whose plausible readings do not lie on one line.
 
-    That is decided by the determinant in whole numbers, and by a tolerance only once a machine has
-    so many readings that 38 digits do not hold it.
+    Readings are first counted per pair of values, so the sensor ranges bound a machine's rows. Each
+    pair's offset from the line through the two commonest is a small whole number, which decides the
+    matter exactly and keeps the determinant accurate however thin the cloud is.
     """
-    speed, heat = F.col("rpm").cast("double"), F.col("bearing_temperature").cast("double")
-    size = F.count("*")
+    cells = log.where(plausible()).groupBy("machine_id", "rpm", "bearing_temperature").count()
+    commonest = (
+        Window.partitionBy("machine_id")
+        .orderBy(F.desc("count"), "rpm", "bearing_temperature")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    point = F.struct(F.col("rpm").alias("x"), F.col("bearing_temperature").alias("y"))
+    cells = cells.withColumns({f"anchor{n}": F.nth_value(point, n).over(commonest) for n in (1, 2)})
+    speed, heat = (point[axis] - F.col("anchor1")[axis] for axis in "xy")
+    run, rise = (F.col("anchor2")[axis] - F.col("anchor1")[axis] for axis in "xy")
+    along, across = speed * run + heat * rise, heat * run - speed * rise
+    size = F.sum("count")
 
-    def scatter(first: Column, second: Column) -> Column:
-        products, firsts, seconds = (
-            F.sum(value).cast("decimal(24, 0)") for value in (first * second, first, second)
-        )
-        return products * size - firsts * seconds
-
-    of_speed, of_heat, of_both = scatter(speed, speed), scatter(heat, heat), scatter(speed, heat)
-    exact = F.try_multiply(of_speed, of_heat) - F.try_multiply(of_both, of_both)
-    product = of_speed.cast("double") * of_heat
-    rounded = product - of_both.cast("double") * of_both
-    determinant = F.coalesce(exact.cast("double"), F.when(rounded > product * 1e-12, rounded))
-    pairs = F.nullif(size.cast("double") * (size - 1), F.lit(0))
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("double") * F.col("count"))
+
+    def covariance(first: Column, second: Column) -> Column:
+        scatter = total(first.cast("long") * second) - total(first) * total(second) / size
+        return F.try_divide(scatter, size - 1)
+
+    turned = covariance(along, along) * covariance(across, across) - covariance(along, across) ** 2
     return (
-        log.where(plausible())
-        .groupBy("machine_id")
+        cells.groupBy("machine_id")
         .agg(
-            F.avg(speed).alias("mean_rpm"),
-            F.avg(heat).alias("mean_temperature"),
-            (of_speed / pairs).alias("rpm_variance"),
-            (of_heat / pairs).alias("temperature_variance"),
-            (of_both / pairs).alias("covariance"),
-            F.when(size >= min_readings, determinant / pairs / pairs).alias("determinant"),
+            (total(point.x) / size).alias("mean_rpm"),
+            (total(point.y) / size).alias("mean_temperature"),
+            covariance(speed, speed).alias("rpm_variance"),
+            covariance(heat, heat).alias("temperature_variance"),
+            covariance(speed, heat).alias("covariance"),
+            (turned / F.max(run * run + rise * rise) ** 2).alias("determinant"),
+            ((size >= min_readings) & F.bool_or(across != 0)).alias("has_profile"),
         )
-        .where(F.col("determinant") > 0)
+        .where("has_profile")
+        .drop("has_profile")
     )
 
 
 def score_readings(log: DataFrame, profiles: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
     """The squared Mahalanobis distance of each log row whose machine has a profile."""
-    speed = F.col("rpm") - F.col("mean_rpm")
+    speed, spread = F.col("rpm") - F.col("mean_rpm"), F.col("rpm_variance")
     heat = F.col("bearing_temperature") - F.col("mean_temperature")
-    score = (
-        speed * speed * F.col("temperature_variance")
-        - 2 * speed * heat * F.col("covariance")
-        + heat * heat * F.col("rpm_variance")
-    ) / F.col("determinant")
+    unexplained = heat - speed * F.col("covariance") / spread
+    score = speed**2 / spread + unexplained**2 * spread / F.col("determinant")
     return lookup_join(log, profiles, ["machine_id"], "id", "inner").select(
         "id", "machine_id", score.alias("score"), (score > limit).alias("is_anomaly")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.grading import FLEET_LIMITS, NORMAL, Limits, severity
 from rotorwatch.functions.measures import plausible
-from rotorwatch.sources.tables import small_table
+from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import cached
 
 # Idle, part load, full load and overload, as (rpm, °C).

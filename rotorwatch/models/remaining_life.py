@@ -14,32 +14,37 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.clock import days_between, event_date, moment
-from rotorwatch.models.features import as_vector, wear_signs, with_prior
+from rotorwatch.functions.clock import DAY, days_between, event_date, moment
+from rotorwatch.models.features import as_vector, machine_days, wear_signs, with_prior
 from rotorwatch.sources.workspace import cached, materialise
 
 QUANTILES = {"days_low": 0.1, "days_left": 0.5, "days_high": 0.9}
 # Each period is the day of that number, except the last, which has no end.
 PERIODS = [0, 1, 2, 3]
-# Older dates are not used: a clock reset to the year 2000 would pass for decades without a failure.
-RECORD_DAYS = 365
+# A reading is never this late or early; its device's clock is wrong.
+MAX_CLOCK_ERROR = 2 * DAY
 # A failure on the stroke of midnight still needs some time in which to happen.
 SHORTEST_LIFE_DAYS = 0.01
 
 
 def estimate_remaining_life(
-    days: DataFrame, failures: DataFrame, machines: DataFrame, today: date | None = None
+    log: DataFrame, failures: DataFrame, machines: DataFrame, today: date | None = None
 ) -> DataFrame:
     """Per registered machine, the median `days_left` and the range that holds 80% of outcomes.
 
-    Only what is dated before `today` is used; by default that is the day after the last reported
-    failure. Days count from `as_of`, the midnight after the last date with news of the machine. A
+    Only what is dated before `today` is used; by default that is the day after the log was last
+    written to. Days count from `as_of`, the midnight after the last date with news of the machine. A
     bearing that failed on that date counts as replaced, and one without any news as healthy.
     """
-    today = today or failures.agg(F.date_add(F.max(event_date("failed_at")), 1)).first()[0]
-    today = today or date.today()
-    history = materialise(_with_next_failure(days, failures, today))
-    model = _fit_rates(history, today)
+    measured, processed = F.col("event_time"), F.col("processed_at")
+    misdated = F.abs(measured - processed) > F.lit(MAX_CLOCK_ERROR)
+    log = log.withColumn("event_time", F.when(misdated, processed).otherwise(measured))
+    ends = (F.coalesce(end(processed), end(measured)).cast("date") for end in (F.min, F.max))
+    opened, written = log.agg(*ends).first()
+    today = today or (written + DAY if written else date.today())
+    history = materialise(_with_next_failure(machine_days(log, machines), failures, today))
+    # No failure from before the log was opened is on record, so that time was not survived either.
+    model = _fit_rates(history.where(F.col("as_of") >= moment(opened or today)), today)
 
     latest = machines.select("machine_id").join(history.where("is_latest"), "machine_id", "left")
     per_day = model.transform(_by_period(latest).withColumn("log_days", F.lit(0.0)))
@@ -100,7 +105,7 @@ def _with_next_failure(days: DataFrame, failures: DataFrame, today: date) -> Dat
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.join(breakdowns, ["machine_id", "event_date"], "full")
-        .where(F.datediff(F.lit(today), "event_date").between(1, RECORD_DAYS))
+        .where(F.col("event_date") < today)
         .withColumns(
             {
                 "as_of": F.date_add("event_date", 1).cast("timestamp_ntz"),

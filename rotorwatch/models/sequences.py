@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import to_micros
 from rotorwatch.functions.measures import plausible
-from rotorwatch.operators.series import Series, count
+from rotorwatch.operators.series import Series, count, nearest
 from rotorwatch.session import ship_with_tasks
-from rotorwatch.sources.tables import small_table
+from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import cached
 
 ship_with_tasks(__name__)
@@ -40,20 +40,31 @@ FROZEN_SCORE = 0.02
 _MODEL = "weights ARRAY<ARRAY<DOUBLE>>, readout ARRAY<ARRAY<DOUBLE>>, erratic_score DOUBLE"
 
 
-def number_stretches(readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `stretch` and `place`: which run of `STRETCH_LENGTH` readings a row is in, and where."""
+def number_stretches(
+    readings: DataFrame, order: Sequence[str], is_due: Column | None = None
+) -> DataFrame:
+    """Add `stretch` and `place`: which run of `STRETCH_LENGTH` readings a row is in, and where.
+
+    The first row of a stretch gets the reading before it as `lead_in`, so that no step is lost
+    between two stretches. Rows that fail `is_due` serve only as lead-ins.
+    """
     position = F.col("position")
-    rows = Series.of(readings, ["machine_id"], order).before(position=count()).rows
-    return rows.withColumns(
-        {"stretch": F.floor(position / STRETCH_LENGTH), "place": position % STRETCH_LENGTH}
-    ).drop("position")
+    rows = Series.of(readings, ["machine_id"], order).before(
+        position=count(is_due), lead_in=nearest(F.struct("event_time", "rpm", "bearing_temperature"))
+    ).rows
+    placed = {
+        "stretch": F.floor(position / STRETCH_LENGTH),
+        "place": position % STRETCH_LENGTH,
+        "lead_in": F.when(position % STRETCH_LENGTH == 0, F.col("lead_in")),
+    }
+    return (rows if is_due is None else rows.where(is_due)).withColumns(placed).drop("position")
 
 
 def gather_stretches(numbered: DataFrame, row_id: str) -> DataFrame:
-    """One row per stretch, with its `readings` in order."""
+    """One row per stretch, with its `lead_in` and its `readings` in order."""
     reading = F.struct("place", row_id, "event_time", "rpm", "bearing_temperature")
     return numbered.groupBy("machine_id", "stretch").agg(
-        F.sort_array(F.collect_list(reading)).alias("readings")
+        F.max("lead_in").alias("lead_in"), F.sort_array(F.collect_list(reading)).alias("readings")
     )
 
 
@@ -126,14 +137,14 @@ class SequenceModel:
 
 
 def _signals() -> Column:
-    """A stretch as a flat array of speed, temperature and time, filled up with NaN."""
+    """A stretch and its lead-in as a flat array of speed, temperature and time, with NaN for none."""
 
     def values(reading: Column) -> Column:
         triple = reading["rpm"], reading["bearing_temperature"], to_micros(reading["event_time"])
-        return F.array(*(value.cast("double") for value in triple))
+        return F.array(*(F.coalesce(value.cast("double"), F.lit(np.nan)) for value in triple))
 
-    filling = F.array_repeat(F.lit(float("nan")), 3 * (STRETCH_LENGTH - F.size("readings")))
-    return F.concat(F.flatten(F.transform("readings", values)), filling)
+    filling = F.array_repeat(F.lit(np.nan), 3 * (STRETCH_LENGTH - F.size("readings")))
+    return F.concat(values(F.col("lead_in")), F.flatten(F.transform("readings", values)), filling)
 
 
 def _random_layer(seed: int) -> np.ndarray:
@@ -146,11 +157,11 @@ def _random_layer(seed: int) -> np.ndarray:
 
 def _unroll(signals: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per stretch and step: the memory before the step, the step, and whether it is rated."""
-    changes = np.diff(signals.flatten().to_numpy().reshape(-1, STRETCH_LENGTH, 3), axis=1)
+    changes = np.diff(signals.flatten().to_numpy().reshape(-1, STRETCH_LENGTH + 1, 3), axis=1)
     rated = np.abs(changes[..., 2]) <= MAX_PAUSE_MICROS
     steps = np.where(rated[..., None], changes[..., :2] / STEP_SCALE, 0)
     memory = np.zeros((*rated.shape, UNITS))
-    for step in range(STRETCH_LENGTH - 2):
+    for step in range(STRETCH_LENGTH - 1):
         seen = np.hstack([memory[:, step], steps[:, step]])
         memory[:, step + 1] = np.tanh(seen @ weights) * rated[:, step, None]
     return memory, steps, rated

@@ -1,7 +1,8 @@
 """Groups of machines on one site that keep turning critical in the same minute.
 
-Pairs of machines are never listed. Machines are numbered, and a set of them is held as 64-bit
-masks, one per block of 64 numbers. Partners are then merged with OR and counted by their bits.
+Pairs of machines are never listed. Machines that shared exactly the same minutes, as in a site-wide
+trip, first become one node. Nodes are numbered, and a set of them is held as 64-bit masks, one per
+block of 64 numbers. Partners are then merged with OR and counted by their bits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,53 +17,88 @@ from rotorwatch.sources.workspace import materialise
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 1 << BLOCK_BITS
+# A crowded minute is paired in tiles of this many blocks squared, each of which any task may take.
+TILE_BLOCKS = 64
 
 
 def alarm_groups(log: DataFrame, machines: DataFrame) -> DataFrame:
     """Link machines that coincided on two or more dates, and group them through chains of links."""
-    minutes = materialise(
-        log.where(F.col("anomaly_level") == CRITICAL)
-        .select("machine_id", floor_time(F.col("event_time"), MINUTE).alias("minute"))
-        .distinct()
+    minutes = materialise(_shared_minutes(log, machines))
+    patterns = materialise(_alarm_patterns(minutes))
+    alike = patterns.groupBy("site", "pattern").agg(
+        F.min("machine_id").alias("machine_id"), F.count("*").alias("machines")
     )
-    nodes = materialise(_linkable_machines(minutes, machines))
+    nodes = materialise(Series.of(alike, [], ["site", "pattern"], patterns).before(node=count()).rows)
     partners = materialise(_repeated_partners(_daily_partners(_minute_masks(minutes, nodes))))
 
-    links = partners.groupBy("node").agg(F.sum(F.bit_count("mask")).alias("links"))
-    components = connected_components(_edges(partners))
-    members = materialise(nodes.join(links, "node").join(components, "node"))
-    groups = members.groupBy("component").agg(
-        F.min("machine_id").alias("group_id"), F.count("*").alias("group_size")
+    linked = materialise(
+        nodes.join(_partner_machines(partners, nodes), "node", "left")
+        .join(connected_components(_edges(partners)), "node", "left")
+        .withColumn("links", F.coalesce("partners", F.lit(0)) + F.col("machines") - 1)
+        .withColumn("component", F.coalesce("component", "node"))
+        .where("links > 0")
     )
-    return lookup_join(members, groups, ["component"], "node").select(
+    groups = linked.groupBy("component").agg(
+        F.min("machine_id").alias("group_id"), F.sum("machines").alias("group_size")
+    )
+    labels = lookup_join(linked.drop("machine_id"), groups, ["component"], "node")
+    return lookup_join(patterns, labels, ["site", "pattern"], "machine_id", "inner").select(
         "machine_id", "site", "group_id", "group_size", "links"
     )
 
 
-def _linkable_machines(minutes: DataFrame, machines: DataFrame) -> DataFrame:
-    """Number, site by site, the machines that were critical on two dates; no other has a link."""
+def _shared_minutes(log: DataFrame, machines: DataFrame) -> DataFrame:
+    """Each machine's critical minutes in which another machine of its site was critical too."""
+    minutes = materialise(
+        log.where(F.col("anomaly_level") == CRITICAL)
+        .select("machine_id", floor_time(F.col("event_time"), MINUTE).alias("minute"))
+        .distinct()
+        .join(machines.select("machine_id", "site").dropna(), "machine_id")
+    )
+    shared = minutes.groupBy("site", "minute").count().where("count > 1").drop("count")
+    return lookup_join(minutes, shared, ["site", "minute"], "machine_id", "inner")
+
+
+def _alarm_patterns(minutes: DataFrame) -> DataFrame:
+    """The machines with shared minutes on two dates, each with a 128-bit digest of those minutes."""
     day = event_date("minute")
-    recurring = minutes.groupBy("machine_id").agg((F.min(day) < F.max(day)).alias("recurs"))
-    sited = machines.select("machine_id", "site").dropna()
-    linkable = sited.join(recurring.where("recurs"), "machine_id", "left_semi")
-    return Series.of(linkable, [], ["site", "machine_id"], like=sited).before(node=count()).rows
+    halves = (F.bit_xor(F.xxhash64(F.lit(n), "minute")).alias(f"half{n}") for n in range(2))
+    return (
+        minutes.groupBy("site", "machine_id")
+        .agg(F.concat_ws(" ", *halves).alias("pattern"), (F.min(day) < F.max(day)).alias("recurs"))
+        .where("recurs")
+        .drop("recurs")
+    )
+
+
+def _partner_machines(partners: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node, the number of machines in the nodes that it is linked to."""
+    bits = F.collect_list(F.struct(_bit_of_node().alias("bit"), "machines")).alias("bits")
+    blocks = nodes.groupBy(_block_of_node().alias("block")).agg(bits)
+    set_bits = F.filter("bits", lambda one: one.bit.bitwiseAND(F.col("mask")) != 0)
+    machines = F.aggregate(set_bits, F.lit(0).cast("long"), lambda total, one: total + one.machines)
+    return partners.join(blocks, "block").groupBy("node").agg(F.sum(machines).alias("partners"))
 
 
 def _minute_masks(minutes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Which machines of each block were critical, per site and minute."""
+    """Which nodes of each block were critical, per site and minute."""
     return (
-        minutes.join(nodes, "machine_id")
+        minutes.join(nodes.select("machine_id", "node"), "machine_id")
         .groupBy("site", "minute", _block_of_node().alias("block"))
         .agg(F.bit_or(_bit_of_node()).alias("mask"))
+        .withColumn("tile", F.floor(F.col("block") / TILE_BLOCKS))
     )
 
 
 def _daily_partners(masks: DataFrame) -> DataFrame:
-    """Per node, date and block: the mask of the other machines that shared a minute with it."""
-    own = masks.withColumnsRenamed({"block": "own_block", "mask": "own_mask"})
+    """Per node, date and block: the mask of the other nodes that shared a minute with it."""
+    moment = ["site", "minute"]
+    own = masks.withColumnsRenamed({name: f"own_{name}" for name in ("block", "mask", "tile")})
+    own_in_tiles = own.join(masks.select(*moment, "tile").distinct(), moment)
+    others_in_tiles = masks.join(own.select(*moment, "own_tile").distinct(), moment)
     alone = (F.col("block") == F.col("own_block")) & (F.bit_count("mask") == 1)
     meetings = (
-        own.join(masks, ["site", "minute"])
+        own_in_tiles.join(others_in_tiles.hint("merge"), [*moment, "own_tile", "tile"])
         .where(~alone)
         .select(event_date("minute"), "own_block", "own_mask", "block", "mask")
         .distinct()

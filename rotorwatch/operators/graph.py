@@ -8,7 +8,7 @@ constant share of the nodes, so even a long chain needs only logarithmically man
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.sources.tables import no_rows
+from rotorwatch.sources.frames import no_rows
 from rotorwatch.sources.workspace import materialise
 
 

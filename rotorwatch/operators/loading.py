@@ -87,11 +87,16 @@ def rebuild_dates(
 def load_database(
     arrivals: DataFrame, log: DatabaseLog, quarantine: AppendTable, limits: Limits = FLEET_LIMITS
 ) -> None:
-    """Grade decoded readings and append them to a database log, each under its `seq` as id."""
-    checked = validate(arrivals)
-    quarantine.write(checked.where(~accepted()), new_load("database"))
+    """Grade a delivery of decoded readings and append it to a database log.
+
+    A delivery is known by its content, so it is loaded once, and another with the same `seq` too.
+    """
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    size, digest = arrivals.agg(F.count("*"), F.hex(F.bit_xor(content))).first()
+    load, checked = f"delivery-{size}x{digest}", validate(arrivals)
+    quarantine.write(checked.where(~accepted()), load)
     log.create_if_absent()
-    log.append(grade(stamp(checked.where(accepted())), limits).withColumnRenamed("seq", "id"))
+    log.append(grade(stamp(checked.where(accepted())), limits), load)
 
 
 def import_uploads(uploads: DataFrame, log: LogTable, quarantine: AppendTable) -> str:

@@ -7,7 +7,7 @@ from rotorwatch.functions.clock import event_date
 from rotorwatch.functions.measures import plausible
 from rotorwatch.operators.series import Series, count, highest
 from rotorwatch.schemas import READING_COLUMNS
-from rotorwatch.sources.workspace import materialise
+from rotorwatch.sources.stores import store_version
 
 CHECKS = ["null_time", "null_value", "out_of_range", "out_of_sequence", "duplicate"]
 
@@ -53,9 +53,8 @@ def check(readings: DataFrame) -> DataFrame:
 
 
 def store_apart(checked: DataFrame, path: str) -> DataFrame:
-    """Write the tables `<path>/table=clean` and `<path>/table=review` in one pass; returns both."""
-    routed = checked.withColumn("table", F.when(F.col("passed"), "clean").otherwise("review"))
-    return materialise(routed, path, ["table"]).drop("table")
+    """Write a version of `path` with the tables `part=clean` and `part=review`; returns both."""
+    return store_version(checked, path, F.when(F.col("passed"), "clean").otherwise("review"))
 
 
 def score(passed: Column, records: Column) -> Column:

@@ -1,14 +1,14 @@
 """Send an alert, then hold back its like until the time has moved by a quiet period.
 
 Whether an alert is sent depends on the last one sent, a chain that no window function follows, so
-it is walked in Python, chunk by chunk. To walk the chunks of a hot machine in parallel, each first
-works out how it would end for every alert that could be its first one sent. Linking up those few
-outcomes gives every chunk its true starting state.
+it is traced with arrays, chunk by chunk. To trace the chunks of a hot machine in parallel, each first
+works out how it would end for every alert that could be its first one sent. Those outcomes stay
+distributed. Each leads to one outcome of a later chunk, and pointer doubling finds the true ones.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from rotorwatch.functions.clock import from_micros, to_micros
 from rotorwatch.operators.series import CHUNK, Series
 from rotorwatch.schemas import LOWEST_SEQ
 from rotorwatch.session import ship_with_tasks
+from rotorwatch.sources.frames import small_table
+from rotorwatch.sources.workspace import materialise, scratch_folder
 
 ship_with_tasks(__name__)
 
@@ -30,6 +32,9 @@ _STEP = (
     f"machine_id STRING, anomaly_level STRING, {CHUNK} INT, seq BIGINT, micros BIGINT, "
     "held BIGINT, is_new BOOLEAN"
 )
+_OUTCOME = (
+    "node LONG, chunk LONG, opens BOOLEAN, micros LONG, end_micros LONG, end_held LONG, target LONG"
+)
 
 
 def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame:
@@ -56,7 +61,7 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame
         steps.withColumn("opens", F.row_number().over(series.within_chunk) == 1)
         .sortWithinPartitions(CHUNK, *KEYS, "seq")
         .mapInPandas(lambda frames: _walk(frames, span), f"{_STEP}, held_before BIGINT")
-        .where(F.col("seq").isNotNull())
+        .where(F.col("is_new").isNotNull())
         .select(
             *KEYS,
             "seq",
@@ -69,76 +74,126 @@ def throttle(alerts: DataFrame, state: DataFrame, quiet: timedelta) -> DataFrame
 
 
 def _starting_states(series: Series, span: int) -> DataFrame:
-    """The state of each later chunk of a hot key, as a row without `seq`, which sorts first."""
-    outcomes = series.hot_rows.groupBy(*KEYS, CHUNK).applyInPandas(
-        lambda chunk: _outcomes(chunk, span),
-        f"{_STEP}, end_micros BIGINT, end_held BIGINT, chunk_rows BIGINT",
+    """The state of each later chunk of a hot key, as a row that sorts first and has no `is_new`.
+
+    One summary and at most one outcome of each chunk are collected; the cuts bound their number.
+    """
+    chunks, spark = series.hot_rows.groupBy(*KEYS, CHUNK), series.chunked.sparkSession
+    figures = F.min("micros").alias("low"), F.max("micros").alias("high"), F.count("*").alias("rows")
+    extents = chunks.agg(*figures).toArrow().to_pandas().sort_values(CHUNK, ignore_index=True)
+    with scratch_folder(spark) as folder:
+        outcomes = chunks.applyInPandas(lambda chunk: _outcomes(chunk, extents, span), _OUTCOME)
+        true_ends = _true_ends(materialise(outcomes, f"{folder}/outcomes"), span, folder)
+
+    states, latest = [], {}
+    for number, chunk in extents.to_dict("index").items():
+        key = tuple(chunk[name] for name in KEYS)
+        micros, held = latest.get(key, (None, 0))
+        if micros is not None:
+            states.append(chunk | {"seq": LOWEST_SEQ, "micros": micros, "held": held})
+        latest[key] = true_ends.get(number, (micros, held + chunk["rows"]))
+    return small_table(spark, states, _STEP)
+
+
+def _true_ends(outcomes: DataFrame, span: int, folder: str) -> dict[int, tuple[int, int]]:
+    """For each chunk that sends an alert, the time of its last one and the number held after it."""
+    askers = outcomes.where("target IS NOT NULL")
+    pairs = askers.select(F.col("chunk").alias("asker"), F.col("target").alias("chunk")).distinct()
+    offers = outcomes.join(pairs, "chunk").select("asker", "chunk", "node", "micros")
+    jumps = (
+        askers.groupBy("chunk", "target")
+        .cogroup(offers.toDF("asker", "asked", "next", "time").groupBy("asker", "asked"))
+        .applyInPandas(lambda ours, theirs: _jumps(ours, theirs, span), "node LONG, next LONG")
     )
-    return outcomes.groupBy(*KEYS).applyInPandas(lambda key: _link(key, span), _STEP)
+    reached, size = outcomes.where("opens").select("node"), 0
+    for step in count():
+        jumps = materialise(jumps, f"{folder}/jumps-{step}")
+        further = jumps.join(reached, "node", "left_semi").select("next")
+        nodes = [{"node": node} for (node,) in reached.union(further).collect()]
+        reached = F.broadcast(small_table(outcomes.sparkSession, nodes, "node LONG"))
+        if len(nodes) == size or len(nodes) < 2 << step:
+            break
+        size = len(nodes)
+        jumps = jumps.join(jumps.toDF("next", "beyond"), "next").select("node", "beyond")
+        jumps = jumps.withColumnRenamed("beyond", "next")
+    ends = outcomes.join(reached, "node", "left_semi").collect()
+    return {end.chunk: (end.end_micros, end.end_held) for end in ends}
 
 
 def _walk(frames: Iterator[pd.DataFrame], span: int) -> Iterator[pd.DataFrame]:
-    last = held = 0
-    for frame in frames:
-        states = []
-        for opens, micros, carried in zip(frame["opens"], frame["micros"], frame["held"]):
-            held_before = 0 if opens else held
-            if opens or abs(micros - last) >= span:
-                last, held = micros, carried
-            else:
-                held += 1
-            states.append((last, held, held_before))
-        frame[["micros", "held", "held_before"]] = np.array(states, np.int64).reshape(-1, 3)
-        yield frame.drop(columns="opens")
-
-
-def _outcomes(chunk: pd.DataFrame, span: int) -> pd.DataFrame:
-    """The state in which the chunk ends, for each row that could be its first one sent.
+    carried = []
+    for frame in filter(len, frames):
+        rows = pd.concat([*carried, frame], ignore_index=True)
+        times, opens, size = rows["micros"].to_numpy(), rows["opens"].to_numpy(), len(rows)
+        next_opening = np.append(np.flatnonzero(opens), size)[np.cumsum(opens)]
+        jumps = np.append(np.minimum(_next_beyond(times, span), next_opening), size)
+        sent = np.arange(size + 1) == 0
+        for _ in range(size.bit_length()):
+            sent[jumps[sent]] = True
+            jumps = jumps[jumps]
+
+        last_sent = np.maximum.accumulate(np.arange(size) * sent[:-1])
+        held = rows["held"].to_numpy()[last_sent] + np.arange(size) - last_sent
+        rows = rows.assign(micros=times[last_sent], held=held, held_before=np.roll(held, 1) * ~opens)
+        yield rows[len(carried) :].drop(columns="opens")
+        carried = [rows.tail(1).assign(opens=True)]
+
+
+def _outcomes(chunk: pd.DataFrame, extents: pd.DataFrame, span: int) -> pd.DataFrame:
+    """How the chunk ends, and which chunk sends next, for each row that could be its first one sent.
 
     All rows before such a row lie within `span` of the inherited time and it does not, so it widens
     their range of times, and that range is still under two spans.
     """
     chunk = chunk.sort_values("seq")
     times, size = chunk["micros"].to_numpy(), len(chunk)
-    following = np.minimum(_next_ahead(times.tolist(), span), _next_ahead((-times).tolist(), span))
+    following = _next_beyond(times, span)
     last_sent = np.where(following < size, following, np.arange(size))
     for _ in range(size.bit_length()):
         last_sent = last_sent[last_sent]
     width = np.maximum.accumulate(times) - np.minimum.accumulate(times)
     width_before = np.concatenate([[-1], width[:-1]])
-    ends = chunk.assign(
-        end_micros=times[last_sent],
-        end_held=chunk["held"].to_numpy()[last_sent] + size - 1 - last_sent,
-        chunk_rows=size,
+    rows = np.flatnonzero((width > width_before) & (width_before < 2 * span))
+
+    of_key = extents[(extents[KEYS] == chunk[KEYS].iloc[0]).all(axis=1)]
+    place = of_key[CHUNK].searchsorted(chunk[CHUNK].iloc[0])
+    number, later, ends = of_key.index[place], of_key[place + 1 :], last_sent[rows]
+    targets = _first_beyond(later["low"].to_numpy(), later["high"].to_numpy(), times[ends], span)
+    return pd.DataFrame(
+        {
+            "node": (number << 32) + rows,
+            "chunk": number,
+            "opens": (place == 0) & (rows == 0),
+            "micros": times[rows],
+            "end_micros": times[ends],
+            "end_held": chunk["held"].to_numpy()[ends] + size - 1 - ends,
+            "target": pd.array([*later.index, None], "Int64")[targets],
+        }
     )
-    return ends[(width > width_before) & (width_before < 2 * span)]
-
-
-def _next_ahead(times: list[int], span: int) -> list[int]:
-    """For each row, the first later row that is `span` or more ahead; `len(times)` if none."""
-    found = [len(times)] * len(times)
-    peaks, negated = [], []  # the later rows that set a new maximum, farthest first
-    for row in reversed(range(len(times))):
-        far_enough = bisect_right(negated, -times[row] - span)
-        if far_enough:
-            found[row] = peaks[far_enough - 1]
-        while negated and negated[-1] >= -times[row]:
-            del peaks[-1], negated[-1]
-        peaks.append(row)
-        negated.append(-times[row])
-    return found
-
-
-def _link(outcomes: pd.DataFrame, span: int) -> pd.DataFrame:
-    key = tuple(outcomes[KEYS].iloc[0])
-    states, last, held = [], None, 0
-    for chunk, options in outcomes.sort_values("seq").groupby(CHUNK):
-        chunk_rows = options["chunk_rows"].iloc[0]
-        if last is not None:
-            states.append((*key, chunk, None, last, held, False))
-            options = options[(options["micros"] - last).abs() >= span]
-        if options.empty:
-            held += chunk_rows
-        else:
-            last, held = options["end_micros"].iloc[0], options["end_held"].iloc[0]
-    return pd.DataFrame(states, columns=_STEP_COLUMNS)
+
+
+def _jumps(ours: pd.DataFrame, theirs: pd.DataFrame, span: int) -> pd.DataFrame:
+    theirs = theirs.sort_values("next")
+    times = theirs["time"].to_numpy()
+    places = _first_beyond(times, times, ours["end_micros"].to_numpy(), span)
+    return pd.DataFrame({"node": ours["node"], "next": theirs["next"].to_numpy()[places]})
+
+
+def _first_beyond(lows: np.ndarray, highs: np.ndarray, times: np.ndarray, span: int) -> np.ndarray:
+    """For each time, the first of the ranges that reaches `span` away from it; their number if none."""
+    ahead = np.searchsorted(np.maximum.accumulate(highs), times + span)
+    return np.minimum(ahead, np.searchsorted(np.maximum.accumulate(-lows), span - times))
+
+
+def _next_beyond(times: np.ndarray, span: int) -> np.ndarray:
+    """For each row, the first later row that is `span` or more away; `len(times)` if none."""
+    size = len(times)
+    ranges = [(times, times)]  # of the 1, 2, 4, ... rows from each row on
+    for level in range(size.bit_length() - 1):
+        (low, high), later = ranges[-1], np.minimum(np.arange(size) + (1 << level), size - 1)
+        ranges.append((np.minimum(low, low[later]), np.maximum(high, high[later])))
+    found = np.arange(1, size + 1)
+    for level, (low, high) in reversed(list(enumerate(ranges))):
+        at = np.minimum(found, size - 1)
+        found += ((high[at] - times < span) & (times - low[at] < span)) * (1 << level)
+    return np.minimum(found, size)

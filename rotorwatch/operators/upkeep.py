@@ -6,7 +6,7 @@ input as it is, so a failure at any point loses nothing. Run on its own output,
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import HOUR, event_date, floor_time, moment
@@ -89,7 +89,7 @@ class HourlyRollup:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{HOURLY_SUMMARY}, first_increment INT, last_increment INT"
+        schema = f"{HOURLY_SUMMARY}, first_increment INT, last_increment INT, last_id BIGINT"
         self.table = VersionedTable(spark, path, schema, event_date("hour_start"))
 
     def apply(self, log_rows: DataFrame, increment: int) -> None:
@@ -100,13 +100,13 @@ class HourlyRollup:
         if increment < expected:
             return
         number = F.lit(increment)
-        hours = _as_summaries(log_rows).withColumns(
+        hours = _as_summaries(log_rows, last_id=F.col("id")).withColumns(
             {"first_increment": number, "last_increment": number}
         )
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.unionByName(new)
-            return _merge_summaries(both, first_increment=F.min, last_increment=F.max)
+            return _merge_summaries(both, first_increment=F.min, last_increment=F.max, last_id=F.max)
 
         self.table.merge(hours, increment, combine)
 
@@ -131,9 +131,9 @@ class HourlyRollup:
         )
 
 
-def _as_summaries(log: DataFrame) -> DataFrame:
+def _as_summaries(log: DataFrame, **further_figures: Column) -> DataFrame:
     """Each log row as the summary of itself."""
-    figures = {"readings": F.lit(1), "alert_rows": is_alert().cast("int")}
+    figures = {"readings": F.lit(1), "alert_rows": is_alert().cast("int"), **further_figures}
     for prefix, column in (("rpm", "rpm"), ("temperature", "bearing_temperature")):
         figures |= {f"{prefix}_{figure}": F.col(column) for figure in ("min", "max", "sum")}
     hour = floor_time(F.col("event_time"), HOUR).alias("hour_start")

@@ -9,8 +9,9 @@ from rotorwatch.operators import fleet, incidents, sketches
 from rotorwatch.operators.co_alarms import alarm_groups
 from rotorwatch.operators.grading import grade_by_rules
 from rotorwatch.plans import sql_parts as sql
+from rotorwatch.sources.stores import store_version
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import materialise, new_folder
+from rotorwatch.sources.workspace import new_folder
 
 
 def grade_with_dated_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +266,7 @@ def alerting_machines_approx(
     Daily distinct counts cannot be added up into weeks, but sketches can.
     """
     daily = sketches.daily_sketches(read_table(spark, data_dir, "maintenance_logs"))
-    stored = materialise(daily, target or new_folder(spark, "daily-sketches"))
+    stored = store_version(daily, target or new_folder(spark, "daily-sketches"))
     return sketches.distinct_machines(stored)
 
 

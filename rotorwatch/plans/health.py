@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwatch.operators import fleet, register, sketches, trends
 from rotorwatch.operators.resample import on_minute_grid
 from rotorwatch.plans import sql_parts as sql
+from rotorwatch.sources.stores import store_version
 from rotorwatch.sources.tables import read_table
-from rotorwatch.sources.workspace import materialise, new_folder
+from rotorwatch.sources.workspace import new_folder
 
 
 def readings_expected_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def machine_daily_health(
     """
     days = fleet.daily_health(read_table(spark, data_dir, "maintenance_logs"))
     path = target or new_folder(spark, "daily-health")
-    return materialise(days.hint("rebalance", "event_date"), path, ["event_date"])
+    return store_version(days.hint("rebalance", "event_date"), path, days["event_date"])
 
 
 MACHINE_DAILY_HEALTH_SQL = f"""

@@ -1,6 +1,6 @@
 """Jobs that learn from the log. Those with a `cutoff` train before it and are applied after it."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from rotorwatch.models.markov import critical_risk
 from rotorwatch.models.regimes import find_regimes
 from rotorwatch.models.remaining_life import estimate_remaining_life
 from rotorwatch.models.sequences import SequenceModel
+from rotorwatch.models.survival import bearing_lives, survival_curves
 from rotorwatch.operators.incidents import with_next_day_failure
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import MACHINE
-from rotorwatch.sources.stores import VersionedTable
+from rotorwatch.sources.stores import VersionedTable, new_load, store_version
 from rotorwatch.sources.tables import read_table
 from rotorwatch.sources.workspace import materialise, new_folder
 from rotorwatch.streaming.anomalies import StretchWatch
@@ -136,7 +137,7 @@ def multivariate_anomaly_scores(
     log = read_table(spark, data_dir, "maintenance_logs")
     early = F.col("event_time") < moment(cutoff)
     learned = profiles.learn_profiles(log.where(early))
-    stored = materialise(learned, target or new_folder(spark, "profiles"))
+    stored = store_version(learned, target or new_folder(spark, "profiles"))
     return profiles.score_readings(log.where(~early), stored)
 
 
@@ -209,7 +210,8 @@ def failure_risk_model(
     """
     days = materialise(_machine_days(spark, data_dir))
     failures = read_table(spark, data_dir, "bearing_failures")
-    path = target or new_folder(spark, "failure-risk-model")
+    name = new_load(f"trained-{datetime.now(UTC):%Y%m%dT%H%M%S}")
+    path = f"{target or new_folder(spark, 'failure-risk')}/{name}"
     first = cutoff.date()
     failure_risk.train_risk_model(days, failures, first, path)
     scored = days.where(F.col("event_date").between(first, first + timedelta(days_scored - 1)))
@@ -234,13 +236,52 @@ def remaining_life_estimate(
     Service can then be scheduled by need, the most urgent bearings first.
     """
     return estimate_remaining_life(
-        _machine_days(spark, data_dir),
+        read_table(spark, data_dir, "maintenance_logs"),
         read_table(spark, data_dir, "bearing_failures"),
         read_table(spark, data_dir, "machines"),
         today,
     )
 
 
+def bearing_survival_curves(
+    spark: SparkSession,
+    data_dir: str,
+    records_begin: datetime = datetime(2025, 3, 1),
+    records_end: datetime = datetime(2025, 3, 22),
+) -> DataFrame:
+    """Per machine type, the share of bearings that outlives each age at which one failed.
+
+    Replacement intervals are set from it; bearings replaced early or still running count too.
+    """
+    names = ("bearing_fittings", "bearing_failures", "machines")
+    fittings, failures, machines = (read_table(spark, data_dir, name) for name in names)
+    return survival_curves(bearing_lives(fittings, failures, records_begin, records_end), machines)
+
+
+BEARING_SURVIVAL_CURVES_SQL = f"""
+WITH fittings AS (SELECT DISTINCT machine_id, fitted_at FROM bearing_fittings),
+lives AS (
+    SELECT coalesce(machine_type, 'unknown') AS machine_type, fitted_at,
+        (SELECT min(failed_at) FROM bearing_failures AS later
+            WHERE later.machine_id = own.machine_id AND failed_at > own.fitted_at) AS failure,
+        (SELECT min(later.fitted_at) FROM fittings AS later
+            WHERE later.machine_id = own.machine_id AND later.fitted_at > own.fitted_at) AS refit
+    FROM fittings AS own LEFT JOIN machines USING (machine_id) WHERE fitted_at < '2025-03-22'
+),
+ages AS (
+    SELECT machine_type, least(failure, refit, TIMESTAMP '2025-03-22') AS ended_at,
+        failure = ended_at AS failed, {sql.seconds("fitted_at", "ended_at")} // 86400 AS exit_age,
+        {sql.seconds("fitted_at", "greatest(fitted_at, '2025-03-01')")} // 86400 AS entry_age
+    FROM lives WHERE ended_at >= '2025-03-01'
+)
+SELECT machine_type, age_days, count(*) AS at_risk,
+    count(*) FILTER (failed AND exit_age = age_days) AS failures,
+    product(1 - failures / at_risk) OVER (PARTITION BY machine_type ORDER BY age_days) AS survival
+FROM (SELECT DISTINCT machine_type, exit_age::INT AS age_days FROM ages WHERE failed)
+JOIN ages USING (machine_type) WHERE age_days BETWEEN entry_age AND exit_age GROUP BY 1, 2
+"""
+
+
 def sequence_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent model on the log, store it, and rate the stream stretch by stretch.
 

@@ -4,10 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.operators.codec import decode
 from rotorwatch.operators.grading import grade, only_alerts
 from rotorwatch.operators.register import with_spec_flags
 from rotorwatch.plans import sql_parts as sql
+from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from rotorwatch.sources.tables import read_table, stream_table
+from rotorwatch.sources.topics import Topic
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming.monitors import FloodWatch, MachineStatus, SilenceWatch
 from rotorwatch.streaming.ordered import AlertThrottle, TemperatureSmoother
@@ -20,14 +23,23 @@ WHERE machine_id IS NOT NULL AND event_time IS NOT NULL
 """
 
 
-def alert_feed_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The readings that need attention, with their alert text.
+def alert_feed_stream(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    topic: Topic | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """The readings that need attention, with their alert text; from a `topic` if one is given.
 
     Whoever is on call needs only these, and needs them even if a field is missing.
     """
-    readings = stream_table(spark, data_dir, "sensor_readings").drop("batch_id")
+    if topic:
+        readings = decode(topic.stream(spark)).select(*POSITION_COLUMNS, *READING_COLUMNS)
+    else:
+        readings = stream_table(spark, data_dir, "sensor_readings").drop("batch_id")
     alerts = only_alerts(grade(readings))
-    return append_to_table(alerts, "alert_feed", target or new_folder(spark, "alerts"))
+    return append_to_table(alerts, "alert_feed", target or new_folder(spark, "alerts"), follow)
 
 
 ALERT_FEED_STREAM_SQL = f"""
@@ -197,7 +209,7 @@ def warning_escalation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A critical value that was announced is more likely real than one out of the blue.
     """
     job = EscalationWatch(spark, new_folder(spark, "escalation"))
-    return job.replay(read_table(spark, data_dir, "sensor_readings")).escalations.read()
+    return job.replay(read_table(spark, data_dir, "sensor_readings")).escalations()
 
 
 WARNING_ESCALATION_STREAM_SQL = f"""

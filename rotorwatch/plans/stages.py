@@ -4,7 +4,6 @@ When a job's result surprises, these show what one stage made of every row.
 """
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from rotorwatch.operators.grading import grade, stamp
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import POSITION_COLUMNS, READING_COLUMNS
 from rotorwatch.sources.replay import backlog
-from rotorwatch.sources.synthetic import draw_readings
 from rotorwatch.sources.tables import read_table, read_topic, stream_table
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming.ingest import Ingest
@@ -146,8 +144,7 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in capped batches, and return how many messages each batch brought."""
     folder = new_folder(spark, "ledger")
     ledger = LedgerSink(spark, folder)
-    archive = read_topic(spark, data_dir)
-    Ingest(folder, [ledger]).run(backlog(archive))
+    Ingest(folder, [ledger]).work_off(backlog(read_table(spark, data_dir, "sensor_telemetry")))
     sizes = (F.sum(name).alias(name) for name in ("messages", "accepted"))
     return ledger.table.read().groupBy("batch").agg(*sizes)
 
@@ -186,16 +183,6 @@ FROM maintenance_logs LEFT JOIN machines USING (machine_id)
 """
 
 
-def load_test_readings(
-    spark: SparkSession,
-    data_dir: str,
-    per_machine: int = 100,
-    start: datetime = datetime(2025, 4, 1),
-) -> DataFrame:
-    """Readings drawn around the baselines of the registered fleet, to put load on an ingest."""
-    return draw_readings(read_table(spark, data_dir, "machines"), per_machine, start)
-
-
 def null_time_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, whether it lacks a time."""
     return _flags(spark, data_dir, quality.flag_null_time, "null_time")

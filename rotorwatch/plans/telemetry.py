@@ -1,12 +1,13 @@
 """From measurement to topic to log: publishing, the ingest and its variants."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.clock import format_time
+from rotorwatch.functions.clock import format_time, moment
 from rotorwatch.functions.grading import FLEET_LIMITS, Limits
 from rotorwatch.functions.payloads import VEHICLE_FIELDS, Field
 from rotorwatch.operators import loading
@@ -16,15 +17,27 @@ from rotorwatch.operators.grading import grade, only_above, only_alerts, stamp
 from rotorwatch.operators.repair import repair_messages
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import INGESTED_LOG, POSITION_COLUMNS, READING_COLUMNS, REJECTED_MESSAGE
+from rotorwatch.sources.database import DatabaseLog, configured_database
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.replay import backlog
 from rotorwatch.sources.stores import AppendTable
 from rotorwatch.sources.tables import read_table, read_topic, stream_topic
-from rotorwatch.sources.topics import FolderTopic, Start, starting_at
+from rotorwatch.sources.topics import (
+    FolderTopic,
+    Start,
+    Topic,
+    end_offsets,
+    is_from,
+    pinned_start,
+    starting_at,
+)
 from rotorwatch.sources.workspace import new_folder
 from rotorwatch.streaming import sinks
+from rotorwatch.streaming.cutover import Cutover
 from rotorwatch.streaming.drill import recovery_drill
+from rotorwatch.streaming.feeds import topic_alerts
 from rotorwatch.streaming.ingest import Ingest, run_independently
+from rotorwatch.streaming.lag import LagMonitor
 from rotorwatch.streaming.runner import append_to_table
 from rotorwatch.streaming.timings import TimedIngest
 
@@ -53,10 +66,11 @@ def telemetry_ingest_stream(
 ) -> DataFrame:
     """Stream the topic into the log and the quarantine under `target`, and return the log.
 
-    This is the main job: every report and model reads the log that it writes.
+    This is the main job. Reports read its log once `spark.rotorwatch.ingest` names `target`.
     """
     target = target or new_folder(spark, "ingest")
-    log = sinks.log_sink(spark, target)
+    log = sinks.LogSink(spark, target)
+    start = pinned_start(start, _archive(spark, data_dir), target)
     messages = starting_at(stream_topic(spark, data_dir), start)
     Ingest(target, [log, sinks.quarantine_sink(spark, target)], limits).run(messages)
     return log.table.read()
@@ -68,11 +82,9 @@ def telemetry_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it before trusting new storage: each message must be stored exactly once.
     """
     folder = new_folder(spark, "recovery")
-    log, quarantine = sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)
-    recovery_drill(read_topic(spark, data_dir), folder, [log, quarantine])
-    logged = log.table.read().select(*POSITION_COLUMNS, F.lit("logged"), "anomaly_level")
-    rejected = quarantine.table.read().select(*POSITION_COLUMNS, F.lit("quarantined"), F.lit(None))
-    return logged.union(rejected).toDF(*POSITION_COLUMNS, "outcome", "anomaly_level")
+    log, quarantine = sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)
+    recovery_drill(_archive(spark, data_dir), folder, [log, quarantine])
+    return _outcomes(log, quarantine).drop("load")
 
 
 TELEMETRY_INGEST_RESTART_SQL = f"""
@@ -131,17 +143,16 @@ SELECT sink, anomaly_level, count(*) AS row_count FROM (
 
 
 def telemetry_capped_catch_up(
-    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, max_per_batch: int | None = None, target: str | None = None
 ) -> DataFrame:
     """Work off the topic at `max_per_batch` messages a batch, and return the ledger's totals.
 
     After an outage, the cap keeps the backlog from overwhelming the cluster and the sinks.
     """
-    folder = new_folder(spark, "catch-up")
+    folder = target or new_folder(spark, "catch-up")
     ledger = sinks.LedgerSink(spark, folder)
-    outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
-    archive = read_topic(spark, data_dir)
-    Ingest(folder, outlets).run(backlog(archive, max_per_batch))
+    outlets = [sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder), ledger]
+    Ingest(folder, outlets).work_off(backlog(_archive(spark, data_dir), max_per_batch))
     return ledger.totals()
 
 
@@ -153,13 +164,114 @@ def ingest_batch_timings(
     It shows whether batches stay under 5 seconds and at 60 a minute, and which phase is slow.
     """
     folder = new_folder(spark, "timings")
-    outlets = [sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)]
+    outlets = [sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
-    archive = read_topic(spark, data_dir)
-    timed.run(backlog(archive, max_per_batch))
+    for messages in backlog(_archive(spark, data_dir), max_per_batch):
+        timed.run(messages)
     return timed.report()
 
 
+def ingest_lag_monitor_stream(
+    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+) -> DataFrame:
+    """Ingest the topic in batches, and return how long each message took from broker to store.
+
+    Batches can be quick while the ingest is hours behind; only this shows the promise broken.
+    """
+    folder = new_folder(spark, "lag")
+    outlets = [sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)]
+    monitor = LagMonitor(spark, folder, outlets)
+    return monitor.work_off(backlog(_archive(spark, data_dir), max_per_batch)).messages.read()
+
+
+def telemetry_live_cutover(
+    spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2025, 3, 26)
+) -> DataFrame:
+    """Join the topic as it stood at `joined_at`, then backfill; how each message was stored.
+
+    After a long outage, new readings should not have to wait behind the backlog.
+    """
+    folder, archive = new_folder(spark, "cutover"), _archive(spark, data_dir)
+    arrives_later = is_from(end_offsets(archive.where(F.col("broker_time") < moment(joined_at))))
+    topic = FolderTopic(f"{folder}/topic")
+    log, quarantine = sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)
+    cutover = Cutover(spark, topic, folder, [log, quarantine])
+    for part in (~arrives_later, arrives_later):
+        topic.add(read_topic(spark, data_dir).where(part))
+        live_stream = cutover.run_live()
+    cutover.backfill()
+    route = F.when(F.col("load").startswith(live_stream), "live").otherwise("backfill")
+    return _outcomes(log, quarantine).select(
+        *POSITION_COLUMNS, route.alias("route"), "outcome", "anomaly_level"
+    )
+
+
+TELEMETRY_LIVE_CUTOVER_SQL = f"""
+SELECT topic_partition, topic_offset, if(topic_offset <= last_offset, 'backfill', 'live') AS route,
+    outcome, anomaly_level
+FROM ({TELEMETRY_INGEST_RESTART_SQL}) LEFT JOIN (
+    SELECT topic_partition, max(topic_offset) AS last_offset FROM sensor_telemetry
+    WHERE broker_time < '2025-03-26' GROUP BY 1
+) USING (topic_partition)
+"""
+
+
+def telemetry_database_stream(
+    spark: SparkSession,
+    data_dir: str,
+    database: DatabaseLog | None = None,
+    topic: Topic | None = None,
+    target: str | None = None,
+    deliveries: int = 2,
+) -> DataFrame:
+    """Stream the topic into a database log as independent `deliveries`, and return that log.
+
+    Each takes its share of the partitions. The database assigns the ids, so they cannot collide.
+    """
+    folder = target or new_folder(spark, "database-stream")
+    database = database or configured_database(spark, f"{folder}/database")
+    database.create_if_absent(long_ids=False)
+    outlets = [sinks.DatabaseSink(database), sinks.quarantine_sink(spark, folder)]
+    messages = topic.stream(spark) if topic else stream_topic(spark, data_dir)
+    for number in range(deliveries):
+        share = messages.where(F.pmod("topic_partition", F.lit(deliveries)) == number)
+        Ingest(f"{folder}/delivery-{number}", outlets).run(share)
+    return database.read()
+
+
+def live_topic_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    sensors: Topic | None = None,
+    vehicles: Topic | None = None,
+    limits: Limits = FLEET_LIMITS,
+    speed_limit: int = 120,
+    target: str | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Deliver the alerts of the sensor and the vehicle topic to one table, and return it.
+
+    Whoever is on call then watches one place. With `follow`, the feeds wait for new messages.
+    """
+    alerts = topic_alerts(
+        sensors.stream(spark) if sensors else stream_topic(spark, data_dir),
+        vehicles.stream(spark) if vehicles else stream_topic(spark, data_dir, "vehicle_telemetry"),
+        limits,
+        speed_limit,
+    )
+    return append_to_table(alerts, "topic_alerts", target or new_folder(spark, "alerts"), follow)
+
+
+LIVE_TOPIC_ALERTS_STREAM_SQL = f"""
+SELECT 'sensor_telemetry' AS topic, topic_partition, topic_offset, machine_id AS sender_id,
+    event_time, anomaly_level AS alert_kind, alert_message
+FROM ({CURRENT_ALERTS_SQL})
+UNION ALL
+SELECT 'vehicle_telemetry', topic_partition, topic_offset, arac_id, event_time, 'SPEEDING', NULL
+FROM ({sql.decoded("vehicle_telemetry", "arac_id", "hiz", "motor_sicakligi")}) WHERE hiz > 120
+"""
+
+
 def telemetry_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each distinct sample to the folder `target`, and return the messages as read back.
 
@@ -195,7 +307,7 @@ def telemetry_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "end-to-end")
     topic = FolderTopic(f"{folder}/topic")
     published = telemetry_publish(spark, data_dir, topic.path)
-    log, quarantine = sinks.log_sink(spark, folder), sinks.quarantine_sink(spark, folder)
+    log, quarantine = sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)
     Ingest(folder, [log, quarantine]).run(topic.stream(spark))
     return loading.reconcile_delivery(published, log.table.read(), quarantine.table.read())
 
@@ -276,15 +388,18 @@ def vehicle_speeding_stream(
     fields: Sequence[Field] = VEHICLE_FIELDS,
     column: str = "speed",
     bound: int = 120,
+    topic: Topic | None = None,
+    target: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Stream the vehicle topic under `fields`, keeping the records with `column` above `bound`.
 
     By default it finds speeding vehicles; any flat JSON topic can be watched the same way.
     """
-    records = decode(stream_topic(spark, data_dir, "vehicle_telemetry"), fields)
-    records = records.select(*POSITION_COLUMNS, *(field.column for field in fields))
+    messages = topic.stream(spark) if topic else stream_topic(spark, data_dir, "vehicle_telemetry")
+    records = decode(messages, fields).select(*POSITION_COLUMNS, *(field.column for field in fields))
     speeding = only_above(records, column, bound)
-    return append_to_table(speeding, "speeding", new_folder(spark, "speeding"))
+    return append_to_table(speeding, "speeding", target or new_folder(spark, "speeding"), follow)
 
 
 VEHICLE_SPEEDING_STREAM_SQL = f"""
@@ -294,10 +409,21 @@ FROM ({sql.decoded("vehicle_telemetry", "arac_id", "hiz", "motor_sicakligi")}) W
 """
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sensor_telemetry")
+
+
+def _outcomes(log: sinks.TableSink, quarantine: sinks.TableSink) -> DataFrame:
+    """Each stored message with its `load`, `outcome` and, if it was logged, its level."""
+    stored = [*POSITION_COLUMNS, "load"]
+    logged = log.table.scan().select(*stored, F.lit("logged").alias("outcome"), "anomaly_level")
+    return logged.union(quarantine.table.scan().select(*stored, F.lit("quarantined"), F.lit(None)))
+
+
 def _all_sinks(spark: SparkSession, folder: str) -> list[sinks.TableSink]:
     return [
         sinks.TalliedSink(sinks.ConsoleSink(), spark, folder),
-        sinks.log_sink(spark, folder),
+        sinks.LogSink(spark, folder),
         sinks.alert_sink(spark, folder),
         sinks.quarantine_sink(spark, folder),
     ]

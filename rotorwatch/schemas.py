@@ -27,6 +27,7 @@ RULE = (
     "rpm_warning INT, rpm_critical INT, temp_warning INT, temp_critical INT"
 )
 FAILURE = "failure_id BIGINT, machine_id STRING, failed_at TIMESTAMP_NTZ"
+FITTING = "fitting_id BIGINT, machine_id STRING, fitted_at TIMESTAMP_NTZ, reason STRING"
 
 TABLES = {
     "sensor_telemetry": MESSAGE,
@@ -38,6 +39,7 @@ TABLES = {
     "machines": MACHINE,
     "alert_thresholds": RULE,
     "bearing_failures": FAILURE,
+    "bearing_fittings": FITTING,
 }
 
 INGESTED_LOG = f"id BIGINT, {POSITION}, {READING}, {GRADE}"

@@ -3,37 +3,47 @@
 import logging
 import re
 import time
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotorwatch.functions.grading import NORMAL
-from rotorwatch.operators.constraints import MAX_ID_LENGTH, MAX_LEVEL_LENGTH, OFFSET_BITS
-from rotorwatch.schemas import LOG, READING_COLUMNS
-from rotorwatch.sources.tables import no_rows
+from rotorwatch.operators.constraints import MAX_ID_LENGTH, MAX_LEVEL_LENGTH
+from rotorwatch.schemas import LOG
+from rotorwatch.sources.workspace import in_one_process
 
 logger = logging.getLogger(__name__)
 
 ROWS_PER_INSERT = 1000
 SETTING_PREFIX = "spark.rotorwatch.jdbc."
 
-# Ids come in dense bands, one per topic partition.
-_BAND_WIDTH = 1 << OFFSET_BITS
 # The SQL states with which Derby and PostgreSQL say that a table, or its schema, is not there.
 _NO_SUCH_TABLE = {"42X05", "42Y07", "42P01"}
+# Embedded Derby writes no log file of its own, and reserves ids in large lots.
+_DERBY_SETTINGS = {
+    "derby.stream.error.field": "java.lang.System.err",
+    "derby.language.sequence.preallocator": "100000",
+    "derby.storage.pageCacheSize": "4000",
+}
+
+
+class StagingError(RuntimeError):
+    """A task that was run twice left more rows in the staging table than the load has."""
 
 
 class DatabaseLog:
-    """A log table in PostgreSQL or Derby.
+    """A log table in PostgreSQL or Derby, whose ids the database assigns.
 
     `properties` go to the connection (`user`, `password` and so on). At most `connections` tasks
-    use the database at once. `time_column` is the table's name for `event_time`.
+    use the database at once. `time_column` is the table's name for `event_time`. What fails is
+    tried `attempts` times in all, with waits that double from `first_wait` seconds.
     """
 
     def __init__(
@@ -44,6 +54,8 @@ class DatabaseLog:
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
         time_column: str = "event_time",
+        attempts: int = 3,
+        first_wait: float = 1.0,
     ):
         for name in (table, time_column):
             if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", name):
@@ -54,108 +66,137 @@ class DatabaseLog:
         self.properties = dict(properties or {})
         self.connections = connections
         self.time_column = time_column
+        self.attempts = attempts
+        self.first_wait = first_wait
+        self._loads = f"{table}_loads"
         self._is_derby = url.startswith("jdbc:derby:")
         self.properties.setdefault(
             "driver",
             "org.apache.derby.jdbc.EmbeddedDriver" if self._is_derby else "org.postgresql.Driver",
         )
 
-    def definition(self) -> str:
-        """The statement that creates the table with its key, limits and defaults."""
-        # Derby measures text in UTF-16 units, of which one character may take two.
-        units, long_text = (2, "VARCHAR(32672)") if self._is_derby else (1, "TEXT")
-        columns = {
-            "id": "BIGINT NOT NULL PRIMARY KEY",
-            "machine_id": f"VARCHAR({MAX_ID_LENGTH * units}) NOT NULL",
-            "rpm": "INTEGER NOT NULL",
-            "bearing_temperature": "INTEGER NOT NULL",
-            self.time_column: "TIMESTAMP NOT NULL",
-            "processed_at": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP",
-            "anomaly_level": f"VARCHAR({MAX_LEVEL_LENGTH * units}) DEFAULT '{NORMAL}'",
-            "alert_message": long_text,
-        }
-        listed = ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
-        return f"CREATE TABLE {self.table} ({listed})"
-
-    def create_if_absent(self, indexed: bool = False) -> None:
-        """Create the table unless it is there; Spark's own writer cannot declare a key.
+    def create_if_absent(self, indexed: bool = False, long_ids: bool = True) -> None:
+        """Create the log and its list of loads unless they are there.
 
         An `indexed` table is quick to search by machine, time and level, and slower to load.
         """
-        with closing(self._connect()) as connection:
-            statement = connection.createStatement()
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0").close()
-            except Py4JJavaError as error:
-                if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
-                    raise
-                statement.executeUpdate(self.definition())
-                for column in ("machine_id", self.time_column, "anomaly_level") if indexed else ():
-                    index = f"{self.table.rpartition('.')[2]}_by_{column}"
-                    statement.executeUpdate(f'CREATE INDEX {index} ON {self.table} ("{column}")')
+        id_type = "BIGINT" if long_ids else "INTEGER"
+        key = f'"id" {id_type} GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
+        prefix = self.table.rpartition(".")[2]
+        searched = ("machine_id", self.time_column, "anomaly_level") if indexed else ()
+        statements = {
+            self.table: [
+                f"CREATE TABLE {self.table} ({key}, {self._column_definitions()})",
+                *(f'CREATE INDEX {prefix}_by_{name} ON {self.table} ("{name}")' for name in searched),
+            ],
+            self._loads: [f'CREATE TABLE {self._loads} ("load" VARCHAR(200) PRIMARY KEY)'],
+        }
+
+        def create() -> None:
+            for table in filter(self._lacks, statements):
+                with self._transaction() as connection:
+                    for statement in statements[table]:
+                        connection.createStatement().executeUpdate(statement)
+
+        self._with_retries(create)
 
-    def append(self, rows: DataFrame, attempts: int = 3, first_wait: float = 1.0) -> None:
-        """Insert the log rows that the table does not hold yet, retrying with doubling waits.
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add log rows without their ids, wholly or not at all, unless this `load` was added before.
 
-        Each task commits or rolls back on its own, so a lost executor or a replayed batch can leave
-        some of the rows stored. Those are left out of the next attempt, which is why the id of a
-        row must not change between attempts. A different reading under a stored id is an error.
+        Tasks fill a staging table in parallel. One transaction then moves the rows and records the
+        load, so neither a lost executor nor a replayed batch can store a row twice.
         """
-        for attempt in range(attempts):
-            try:
-                self._insert(self._missing(rows))
-                return
-            except (Py4JJavaError, PySparkException):
-                logger.error("write %d of %d to %s failed", attempt + 1, attempts, self.table)
-                if attempt + 1 == attempts:
-                    raise
-                time.sleep(first_wait * 2**attempt)
+        named = rows.select(*StructType.fromDDL(LOG).names[1:])
+        named = named.withColumnRenamed("event_time", self.time_column)
+        self._with_retries(lambda: self._holds(load) or self._stage_and_move(named, load))
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel by id range."""
-        bands = self._query(
-            f'SELECT MIN("id") AS low, MAX("id") AS high FROM {self.table} '
-            f'GROUP BY "id" / {_BAND_WIDTH}'
+        low, high = (self._number(f'SELECT {end}("id") FROM {self.table}') for end in ("MIN", "MAX"))
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        stored = self.spark.read.jdbc(
+            self.url, self.table, "id", low, high, self.connections, properties=properties
         )
-        return self._read_bands(bands.collect())
+        return stored.withColumnRenamed(self.time_column, "event_time")
 
     def count(self) -> int:
         """The number of stored rows, counted by the database."""
-        return self._query(f"SELECT COUNT(*) AS row_count FROM {self.table}").first()[0]
+        return self._number(f"SELECT COUNT(*) FROM {self.table}")
 
-    def _missing(self, rows: DataFrame) -> DataFrame:
-        bands = rows.groupBy(F.shiftright("id", OFFSET_BITS)).agg(F.min("id"), F.max("id"))
-        stored = self._read_bands((low, high) for _, low, high in bands.collect())
-        if stored.isEmpty():
-            return rows
-        return rows.join(stored, ["id", *READING_COLUMNS], "left_anti")
+    def _column_definitions(self) -> str:
+        # Derby measures text in UTF-16 units, of which one character may take two.
+        units, long_text = (2, "VARCHAR(32672)") if self._is_derby else (1, "TEXT")
+        columns = {
+            "machine_id": f"VARCHAR({MAX_ID_LENGTH * units}) NOT NULL",
+            "rpm": "INTEGER NOT NULL",
+            "bearing_temperature": "INTEGER NOT NULL",
+            self.time_column: "TIMESTAMP NOT NULL",
+            "processed_at": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP",
+            "anomaly_level": f"VARCHAR({MAX_LEVEL_LENGTH * units}) DEFAULT '{NORMAL}'",
+            "alert_message": long_text,
+        }
+        return ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
 
-    def _insert(self, rows: DataFrame) -> None:
+    def _stage_and_move(self, rows: DataFrame, load: str) -> None:
+        staging, size = f"{self.table}_{uuid.uuid4().hex[:12]}", rows.count()
+        columns = ", ".join(f'"{name}"' for name in rows.columns)
         limits = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
-        named = rows.select(*StructType.fromDDL(LOG).names)
-        named = named.withColumnRenamed("event_time", self.time_column)
-        named.write.jdbc(self.url, self.table, "append", {**limits, **self.properties})
-
-    def _read_bands(self, bands: Iterable[tuple[int, int]]) -> DataFrame:
-        ranges = [clause for low, high in bands for clause in self._id_ranges(low, high)]
-        if not ranges:
-            return no_rows(self.spark, LOG)
-        stored = self._read(self.table, ranges).coalesce(self.connections)
-        return stored.withColumnRenamed(self.time_column, "event_time")
-
-    def _id_ranges(self, low: int, high: int) -> Iterator[str]:
-        width = max((high - low) // self.connections + 1, ROWS_PER_INSERT)
-        for first in range(low, high + 1, width):
-            yield f'"id" BETWEEN {first} AND {min(first + width - 1, high)}'
-
-    def _query(self, sql: str) -> DataFrame:
-        return self._read(f"({sql}) answer")
-
-    def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+        self._execute(f"CREATE TABLE {staging} ({self._column_definitions()})")
+        try:
+            rows.write.jdbc(self.url, staging, "append", {**limits, **self.properties})
+            with self._transaction() as connection:
+                _prepared(connection, f"INSERT INTO {self._loads} VALUES (?)", load).executeUpdate()
+                move = f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
+                if (moved := _prepared(connection, move).executeLargeUpdate()) != size:
+                    raise StagingError(f"{moved} rows were staged for a load of {size}")
+        finally:
+            with suppress(Py4JJavaError):  # a lost connection must not hide the error before it
+                self._execute(f"DROP TABLE {staging}")
+
+    def _with_retries(self, action: Callable[[], object]) -> None:
+        for attempt in range(1, self.attempts + 1):
+            try:
+                action()
+                return
+            except (Py4JJavaError, PySparkException, StagingError):
+                logger.error("write %d of %d to %s failed", attempt, self.attempts, self.table)
+                if attempt == self.attempts:
+                    raise
+                time.sleep(self.first_wait * 2 ** (attempt - 1))
+
+    def _holds(self, load: str) -> bool:
+        return self._number(f'SELECT COUNT(*) FROM {self._loads} WHERE "load" = ?', load) > 0
+
+    def _lacks(self, table: str) -> bool:
+        try:
+            self._number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return True
+            raise
+        return False
+
+    def _number(self, sql: str, *values: str) -> int:
+        with self._transaction() as connection:
+            answer = _prepared(connection, sql, *values).executeQuery()
+            answer.next()
+            return answer.getLong(1)
+
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as connection:
+            _prepared(connection, sql).executeUpdate()
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         """Connect through Spark's class loader, which also sees jars given at submission."""
         java = self.spark._jvm.java
         settings = java.util.Properties()
@@ -177,11 +218,19 @@ def configured_database(spark: SparkSession, folder: str) -> DatabaseLog:
 
     url = setting("url")
     if url is None:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not in_one_process(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+        for key, value in _DERBY_SETTINGS.items():
+            spark._jvm.java.lang.System.setProperty(key, value)
         place = urlparse(folder)
         storage = "directory" if place.scheme in ("", "file") else "memory"
         url = f"jdbc:derby:{storage}:{place.path};create=true"
     credentials = {name: setting(name) for name in ("user", "password") if setting(name)}
     return DatabaseLog(spark, url, setting("table") or "maintenance_logs", credentials)
+
+
+def _prepared(connection: JavaObject, sql: str, *values: str) -> JavaObject:
+    statement = connection.prepareStatement(sql)
+    for place, value in enumerate(values, 1):
+        statement.setString(place, value)
+    return statement

@@ -30,12 +30,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def set_modified(spark: SparkSession, path: str, millis: int) -> None:
-    """Set a file's modification time; storage that cannot do so ignores the call."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, millis, -1)
-
-
 def create_until_exit(spark: SparkSession, path: str) -> None:
     """Create a folder that goes when the application ends. One that exists is left alone."""
     system, location = _locate(spark, path)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import event_date, moment
 from rotorwatch.schemas import LOG
-from rotorwatch.sources.stores import AppendTable
+from rotorwatch.sources.compaction import MergingTable
 
 
-class LogTable(AppendTable):
+class LogTable(MergingTable):
     """One folder per event date; bulk loads are also clustered by level, machine and time.
 
     A time range skips folders. A level or a machine skips files and pages by their statistics.
@@ -19,10 +19,11 @@ class LogTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str = LOG):
         super().__init__(spark, path, schema, dated_by="event_time")
+        self.file_order = ["anomaly_level", "machine_id", "event_time", "id"]
 
     def bulk_load(self, rows: DataFrame, load: str) -> None:
         """Store many rows in even, clustered files. The id splits a hot date or machine."""
-        layout = [event_date(), "anomaly_level", "machine_id", "event_time", "id"]
+        layout = [event_date(), *self.file_order]
         clustered = rows.select(*self.columns).repartitionByRange(*layout)
         self.write(clustered.sortWithinPartitions(*layout), load)
 

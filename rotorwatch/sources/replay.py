@@ -1,55 +1,46 @@
-"""Replay a stored table as a stream, to backfill a streaming job or to rehearse one."""
+"""Replay a stored table as a stream, to backfill a streaming job or to rehearse one.
 
-import time
+The rows are staged in slices, which are delivered to a folder one by one; after each, that folder is
+yielded as a stream. Drain it before asking for the next. Each slice then forms one batch, however
+many files it has, and order does not hang on file times.
+"""
+
+import json
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.operators.series import numbered
 from rotorwatch.sources import files
-from rotorwatch.sources.topics import FolderTopic
 from rotorwatch.sources.workspace import new_folder
 
 MIN_SLICES = 3
-MAX_SLICES = 200
 ROWS_PER_CORE_AND_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 200
+MIN_MESSAGES_PER_FILE = 4000
 
 
 def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterator[DataFrame]:
-    """Deliver all rows to a folder in slices of rising `order`, yielding the folder as a stream.
-
-    Drain the stream before asking for the next slice. Each slice then forms one batch, however
-    many files it has, and order does not hang on file times.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    ends = slice_ends(rows, order, min_slices)
-    sliced = rows.withColumn("slice", slice_number(order, ends))
-    sliced.write.partitionBy("slice").parquet(folder)
-    names = (f"{folder}/slice={number}" for number in range(len(ends) + 1))
-    staged = [path for path in names if files.exists(spark, path)]
-    if not staged:
-        staged = [f"{folder}/slice=0"]
-        rows.write.parquet(staged[0])
-    for number, path in enumerate(staged):
-        files.rename(spark, path, f"{folder}/delivered-{number}")
-        yield spark.readStream.schema(rows.schema).parquet(f"{folder}/delivered-*")
+    """Deliver all rows in about equal slices of rising `order`."""
+    return _deliver(rows.withColumn("slice", slice_number(order, slice_ends(rows, order, min_slices))))
 
 
-def backlog(archive: DataFrame, max_per_batch: int | None = None) -> DataFrame:
-    """Archived messages as a stream, oldest first, with at most `max_per_batch` in a batch.
+def backlog(archive: DataFrame, max_per_batch: int | None = None) -> Iterator[DataFrame]:
+    """Deliver archived messages from the earliest offsets on, at most `max_per_batch` at a time.
 
-    The messages are copied to a folder topic, in files small enough for a full batch to give each
-    core one. The default cap works a small backlog off in about three batches.
+    The partitions advance side by side. By default a small backlog takes `MIN_SLICES` batches.
     """
-    spark = archive.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    cap = max_per_batch or min(archive.count() * 2 // 5 + 1, cores * ROWS_PER_CORE_AND_SLICE)
-    topic = FolderTopic(new_folder(spark, "backlog"), max(cap // cores, 1))
-    topic.add(archive)
-    _date_by_first_message(spark, topic)
-    return topic.stream(spark, "earliest", cap)
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    extents = archive.groupBy(partition).agg(F.min(offset), F.count("*")).collect()
+    size, cores = sum(row[2] for row in extents), archive.sparkSession.sparkContext.defaultParallelism
+    cap = max_per_batch or min(-(-size // MIN_SLICES), cores * ROWS_PER_CORE_AND_SLICE) or 1
+
+    firsts = F.from_json(F.lit(json.dumps({row[0]: row[1] for row in extents})), "MAP<STRING, LONG>")
+    advanced = archive.withColumn("advance", offset - firsts[partition.cast("string")])
+    ranked = numbered(advanced, ["advance", "topic_partition"], "turn")
+    sliced = ranked.select(*archive.columns, F.expr(f"turn DIV {cap}").alias("slice"))
+    return _deliver(sliced, max(-(-cap // cores), MIN_MESSAGES_PER_FILE))
 
 
 def slice_ends(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> list[Column]:
@@ -59,7 +50,7 @@ def slice_ends(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> lis
     """
     row_count = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = max(min_slices, min(row_count // (cores * ROWS_PER_CORE_AND_SLICE) + 1, MAX_SLICES))
+    slices = max(min_slices, row_count // (cores * ROWS_PER_CORE_AND_SLICE) + 1)
     sampled = rows.sample(min(SAMPLES_PER_SLICE * slices / row_count, 1.0), seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list(order)).cast("array<string>")).first()[0]
     texts = (sample[len(sample) * number // slices] for number in range(1, slices) if sample)
@@ -72,9 +63,14 @@ def slice_number(order: str, ends: list[Column]) -> Column:
     return F.coalesce(*within, F.lit(len(ends)))
 
 
-def _date_by_first_message(spark: SparkSession, topic: FolderTopic) -> None:
-    """Give the files rising dates in the order of their messages; a stream takes them by date."""
-    per_file = topic.read(spark).groupBy("_metadata.file_name")
-    in_order = per_file.agg(F.min("broker_time").alias("first")).orderBy("first")
-    for millis, row in enumerate(in_order.select("file_name").collect(), int(time.time() * 1000)):
-        files.set_modified(spark, f"{topic.path}/{row.file_name}", millis)
+def _deliver(sliced: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
+    spark, rows = sliced.sparkSession, sliced.drop("slice")
+    folder = new_folder(spark, "replay")
+    sliced.write.option("maxRecordsPerFile", rows_per_file).partitionBy("slice").parquet(folder)
+    names = (name for name in files.children(spark, folder) if name.startswith("slice="))
+    numbers = sorted(int(name.removeprefix("slice=")) for name in names)
+    if not numbers:
+        rows.write.parquet(f"{folder}/slice=0")
+    for number in numbers or [0]:
+        files.rename(spark, f"{folder}/slice={number}", f"{folder}/delivered-{number}")
+        yield spark.readStream.schema(rows.schema).parquet(f"{folder}/delivered-*")

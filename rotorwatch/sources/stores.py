@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from rotorwatch.functions.clock import event_date
 from rotorwatch.sources import files
-from rotorwatch.sources.tables import no_rows
+from rotorwatch.sources.frames import no_rows
 
 # Dates are passed as text where they come from data: a broken clock can lie outside Python's years.
 Dates = Collection[date | str]
@@ -90,14 +90,16 @@ class VersionedTable:
         self.part = part
         self.columns = StructType.fromDDL(schema).names
         self._written_here: dict[int, str] = {}
+        self._known_complete: set[str] = set()
 
     def versions(self) -> dict[int, str]:
         """The folder of each complete version, oldest first."""
         complete = {}
         for attempt in _folder_values(self.spark, self.path, "version"):
             folder = f"{self.path}/version={attempt}"
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+            if folder in self._known_complete or files.exists(self.spark, f"{folder}/_SUCCESS"):
                 complete[int(attempt.partition("-")[0])] = folder
+        self._known_complete = set(complete.values())
         return dict(sorted(complete.items()))
 
     def next_version(self) -> int:
@@ -167,6 +169,14 @@ class VersionedTable:
                     files.remove_own(self.spark, self._written_here.pop(version))
 
 
+def store_version(rows: DataFrame, path: str, part: Column | None = None) -> DataFrame:
+    """Store a job's result as the next version of the table at `path`, and return that table."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    table = VersionedTable(rows.sparkSession, path, schema, part)
+    table.write(rows, table.next_version())
+    return table.read()
+
+
 def _texts_of(rows: DataFrame, folder_value: Column) -> list[str]:
     return [row[0] for row in rows.select(folder_value.cast("string")).distinct().collect()]
 

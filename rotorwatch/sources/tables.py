@@ -1,15 +1,17 @@
-"""Read the input tables, `<data_dir>/<name>.parquet`, each a single file or a folder."""
+"""Read the input tables, `<data_dir>/<name>.parquet`, each a single file or a folder.
 
-from collections.abc import Sequence
+Where `spark.rotorwatch.ingest` names the folder of an ingest, its log stands for `maintenance_logs`
+and its arrivals for `sensor_readings`.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from rotorwatch.schemas import POSITION_COLUMNS, TABLES
+from rotorwatch.schemas import ARRIVAL, POSITION_COLUMNS, TABLES
 from rotorwatch.sources import files
+from rotorwatch.sources.log_table import LogTable
 
+INGEST_SETTING = "spark.rotorwatch.ingest"
 BATCH_BYTES_PER_CORE = 128 << 20
 
 # Spark cuts no file finer than 4 MB, but that much compressed JSON is seconds of parsing.
@@ -19,11 +21,17 @@ MESSAGE_BYTES_PER_TASK = 256 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
+    if path := _ingested(spark, name):
+        if name == "maintenance_logs":
+            return LogTable(spark, path).read()
+        return spark.read.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, under its declared schema."""
+    if name == "sensor_readings" and (path := _ingested(spark, name)):
+        return stream_arrivals(spark, path)
     glob = f"{data_dir}/{{{name}.parquet}}"  # the file source takes a single file in no other form
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.parquet(glob)
@@ -39,20 +47,30 @@ def stream_topic(spark: SparkSession, data_dir: str, name: str = "sensor_telemet
     return _on_all_cores(stream_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
+def stream_arrivals(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """A growing folder of decoded readings as a stream, in batches of about `max_bytes` at most.
+
+    A row without `seq` has no place in the order of arrival, and stops the stream.
+    """
+    pace = {"maxBytesPerTrigger": max_bytes or batch_bytes(spark), "recursiveFileLookup": True}
+    arrivals = spark.readStream.schema(ARRIVAL).options(**pace).parquet(path)
+    complaint = F.raise_error(f"a reading in {path} has no seq; the arrivals sink writes one")
+    return arrivals.where(F.when(F.isnull("seq"), complaint).otherwise(True))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of files one micro-batch takes, so that no backlog is held whole."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """A few rows as a table. Passed as Arrow, they need no Python worker to be read."""
-    declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def _ingested(spark: SparkSession, name: str) -> str | None:
+    folder = spark.conf.get(INGEST_SETTING, None)
+    sink = {"maintenance_logs": "log", "sensor_readings": "arrivals"}.get(name)
+    if not (folder and sink):
+        return None
+    if not files.exists(spark, f"{folder}/{sink}"):
+        raise FileNotFoundError(f"the ingest in {folder} has written no {sink}")
+    return f"{folder}/{sink}"
 
 
 def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:

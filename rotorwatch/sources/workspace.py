@@ -52,6 +52,16 @@ def materialise(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for tables that are not needed after the block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        files.remove_own(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written from them."""

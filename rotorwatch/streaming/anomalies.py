@@ -9,7 +9,7 @@ from rotorwatch.models.sequences import (
     gather_stretches,
     number_stretches,
 )
-from rotorwatch.schemas import READING
+from rotorwatch.schemas import LOWEST_SEQ, READING
 from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.streaming.runner import Batch, StreamJob
 
@@ -20,7 +20,10 @@ RATED_STRETCH = (
 
 
 class StretchWatch(StreamJob):
-    """Appends each full stretch of a machine's complete readings to `rated`; the rest wait."""
+    """Appends each full stretch of a machine's complete readings to `rated`; the rest wait.
+
+    With them waits the last rated reading, under `LOWEST_SEQ`, to lead into the next stretch.
+    """
 
     name = "stretch_watch"
 
@@ -30,16 +33,27 @@ class StretchWatch(StreamJob):
         self.waiting = VersionedTable(spark, f"{folder}/waiting", f"seq BIGINT, {READING}")
         self.rated = AppendTable(spark, f"{folder}/rated", RATED_STRETCH)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.waiting.columns).dropna()
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(*self.waiting.columns).dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        stretches = batch.hold(_stretches(rows.union(self.waiting.read(before=batch.number))))
+        earlier = self.waiting.read(before=batch.number)
+        stretches = batch.hold(_stretches(rows.union(earlier)))
         full = F.size("readings") == STRETCH_LENGTH
         self.rated.write(self._rate(stretches.where(full)), batch.load)
-        self.waiting.write(
-            stretches.where(~full).select("machine_id", F.inline("readings")), batch.number
+
+        last_readings = stretches.where(full).select(
+            "machine_id", F.inline(F.slice("readings", STRETCH_LENGTH, 1))
+        )
+        lead_ins = (
+            last_readings.drop("place")
+            .unionByName(earlier.where(F.col("seq") == LOWEST_SEQ))
+            .groupBy("machine_id")
+            .agg(F.max_by(F.struct("event_time", "rpm", "bearing_temperature"), "seq").alias("last"))
+            .select("machine_id", "last.*", F.lit(LOWEST_SEQ).alias("seq"))
         )
+        unfinished = stretches.where(~full).select("machine_id", F.inline("readings")).drop("place")
+        self.waiting.write(unfinished.unionByName(lead_ins), batch.number)
 
     def verdicts(self) -> DataFrame:
         """All full stretches, and a provisional verdict on each machine's unfinished one."""
@@ -60,4 +74,4 @@ class StretchWatch(StreamJob):
 
 
 def _stretches(readings: DataFrame) -> DataFrame:
-    return gather_stretches(number_stretches(readings, ["seq"]), "seq")
+    return gather_stretches(number_stretches(readings, ["seq"], F.col("seq") > LOWEST_SEQ), "seq")

@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rotorwatch.functions.clock import to_micros
 from rotorwatch.functions.grading import FLEET_LIMITS, Limits
 from rotorwatch.operators.loading import grade_messages
 from rotorwatch.streaming.runner import Batch, StreamJob, supervise
@@ -16,17 +18,17 @@ from rotorwatch.streaming.sinks import Sink
 
 logger = logging.getLogger(__name__)
 
-# A small share of a batch is written by fewer tasks, and so leaves fewer small files behind.
-MIN_ROWS_PER_WRITER = 25_000
+ROWS_PER_WRITER = 250_000
 
 
 class Delivery(NamedTuple):
-    """What one sink took from one batch, and how long it needed."""
+    """What one sink took from one batch, how long it needed, and the batch's longest latency."""
 
     batch: int
     sink: str
     rows: int
     seconds: float
+    latency_seconds: float
 
 
 class Ingest(StreamJob):
@@ -57,23 +59,25 @@ class Ingest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return grade_messages(stream, self.limits)
 
-    def shares(self) -> dict[str, Column]:
-        return {sink.name: sink.takes for sink in self.sinks}
+    def figures(self) -> dict[str, Column]:
+        shares = {sink.name: F.count_if(sink.takes) for sink in self.sinks}
+        return shares | {"oldest_micros": to_micros(F.min("broker_time"))}
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         writes = []
         for sink in self.sinks:
-            if batch.shares[sink.name]:
+            if batch.figures[sink.name]:
                 deliver = inheritable_thread_target(rows.sparkSession)(self._deliver)
                 writes.append(self._writers.submit(deliver, sink, rows, batch))
         for write in wait(writes).done:
             write.result()
 
     def _deliver(self, sink: Sink, rows: DataFrame, batch: Batch) -> None:
-        share, began = batch.shares[sink.name], time.perf_counter()
-        sink.write(rows.where(sink.takes).coalesce(share // MIN_ROWS_PER_WRITER + 1), batch)
+        share, began = batch.figures[sink.name], time.perf_counter()
+        sink.write(_gathered(rows.where(sink.takes), share, batch.size), batch)
         logger.info("batch %d: %d rows to %s", batch.number, share, sink.name)
-        self.on_delivery(Delivery(batch.number, sink.name, share, time.perf_counter() - began))
+        spent, latency = time.perf_counter() - began, time.time() - batch.figures["oldest_micros"] / 1e6
+        self.on_delivery(Delivery(batch.number, sink.name, share, spent, latency))
 
 
 def run_independently(
@@ -89,3 +93,8 @@ def run_independently(
     """
     jobs = (Ingest(f"{folder}/queries/{sink.name}", [sink], limits) for sink in sinks)
     supervise((job.start(messages, follow) for job in jobs), follow)
+
+
+def _gathered(taken: DataFrame, share: int, batch_size: int) -> DataFrame:
+    """All tasks pick a small share out of the batch; it is then shuffled into a few files."""
+    return taken.repartition(share // ROWS_PER_WRITER + 1) if 2 * share < batch_size else taken

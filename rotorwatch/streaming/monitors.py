@@ -27,11 +27,13 @@ class MachineStatus(StreamJob):
         )
         self.status = VersionedTable(spark, f"{folder}/status", schema)
 
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("seq", *READING_COLUMNS).dropna()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("event_time", "seq", "machine_id", "rpm", "bearing_temperature"))
         return (
-            stream.dropna(subset=READING_COLUMNS)
-            .groupBy("machine_id")
+            stream.groupBy("machine_id")
             .agg(newest.alias("newest"), F.count("*").alias("readings"))
             .select("newest.*", "readings")
             .withColumn("anomaly_level", severity(self.limits))
@@ -67,6 +69,9 @@ class SilenceWatch(StreamJob):
         schema = "machine_id STRING, site STRING, last_seen TIMESTAMP_NTZ, silent_seconds BIGINT"
         self.silent = VersionedTable(machines.sparkSession, f"{folder}/silent", schema)
 
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("seq", "machine_id", "event_time")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         heard = stream.where(F.col("event_time") <= self.now)
         return heard.groupBy("machine_id").agg(F.max("event_time").alias("last_seen"))
@@ -100,8 +105,11 @@ class FloodWatch(StreamJob):
         )
         self.summary = VersionedTable(spark, f"{folder}/summary", schema)
 
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("seq", "machine_id").dropna()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("machine_id").dropna()
+        return stream.select("machine_id")
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         earlier = self.summary.read(before=batch.number)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import MINUTE, elapsed
-from rotorwatch.functions.grading import FLEET_LIMITS, Limits, is_alert, severity
+from rotorwatch.functions.grading import FLEET_LIMITS, NORMAL, Limits, severity
 from rotorwatch.functions.measures import TEMPERATURE_RANGE
 from rotorwatch.operators import throttle
 from rotorwatch.operators.quality import flag_out_of_sequence
@@ -43,8 +43,8 @@ class SequenceCheck(StreamJob):
         self.newest = VersionedTable(spark, f"{folder}/newest", state)
         self.late = AppendTable(spark, f"{folder}/late", finding)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", "machine_id", "event_time").dropna()
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("seq", "machine_id", "event_time").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         continued = after_state(rows, self.newest, batch)
@@ -69,8 +69,8 @@ class TemperatureSmoother(StreamJob):
         self.levels = VersionedTable(spark, f"{folder}/levels", "machine_id STRING, level DOUBLE")
         self.smoothed = AppendTable(spark, f"{folder}/smoothed", output)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        measured = stream.where(F.col("bearing_temperature").between(*TEMPERATURE_RANGE))
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        measured = arrivals.where(F.col("bearing_temperature").between(*TEMPERATURE_RANGE))
         return measured.select("seq", "machine_id", "bearing_temperature").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -104,9 +104,12 @@ class AlertThrottle(StreamJob):
         self.last_sent = VersionedTable(spark, f"{folder}/last_sent", throttle.STATE)
         self.notifications = AppendTable(spark, f"{folder}/notifications", notification)
 
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.drop("batch_id").where(severity(self.limits) != NORMAL)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         level = severity(self.limits).alias("anomaly_level")
-        return stream.select("seq", "machine_id", level, "event_time").where(is_alert()).dropna()
+        return stream.select("seq", "machine_id", level, "event_time").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         state = self.last_sent.read(before=batch.number)

@@ -9,7 +9,8 @@ from rotorwatch.operators.constraints import validate
 from rotorwatch.operators.quality import check, score
 from rotorwatch.operators.series import Series, total
 from rotorwatch.schemas import READING, READING_COLUMNS, REJECTED_ARRIVAL
-from rotorwatch.sources.stores import AppendTable, VersionedTable, dates_of
+from rotorwatch.sources.history import History
+from rotorwatch.sources.stores import AppendTable, VersionedTable
 from rotorwatch.streaming.ordered import after_state
 from rotorwatch.streaming.runner import Batch, StreamJob
 
@@ -18,14 +19,14 @@ class Deduplicator(StreamJob):
     """Appends the first arrival of each reading to `firsts`, and incomplete rows to `quarantine`.
 
     A repeat may come any time later, so no watermark could ever clear a state store. The stored
-    table is the memory instead, and a batch reads only the dates that it touches.
+    table is the memory instead, and a batch reads only the hours and machine buckets that it touches.
     """
 
     name = "deduplicator"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.firsts = AppendTable(spark, f"{folder}/firsts", f"{READING}, seq BIGINT", "event_time")
+        self.firsts = History(spark, f"{folder}/firsts", f"{READING}, seq BIGINT")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", REJECTED_ARRIVAL)
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -34,10 +35,10 @@ class Deduplicator(StreamJob):
 
         complete = rows.where(~incomplete)
         arrivals = complete.groupBy(*READING_COLUMNS).agg(F.min("seq").alias("seq"))
-        stored = self.firsts.scan(dates_of(complete)).where(F.col("load") != batch.load)
+        stored = self.firsts.near(complete).where(F.col("load") != batch.load)
         # Finding the repeats first lets a small batch be matched without shuffling the table.
         repeats = stored.join(arrivals, READING_COLUMNS, "left_semi")
-        self.firsts.write(arrivals.join(repeats, READING_COLUMNS, "left_anti"), batch.load)
+        batch.append(arrivals.join(repeats, READING_COLUMNS, "left_anti"), self.firsts)
 
 
 class QualityScore(StreamJob):

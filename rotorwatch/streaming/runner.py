@@ -7,12 +7,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rotorwatch.sources.compaction import MergingTable
 from rotorwatch.sources.replay import replay
 from rotorwatch.sources.workspace import cached
 
@@ -21,6 +22,10 @@ logger = logging.getLogger(__name__)
 POLL_SECONDS = 0.05
 TRIGGER_SETTING = "spark.rotorwatch.triggerInterval"
 
+# A date is merged again once it has grown by this share, so each row is rewritten only a few times.
+COMPACT_EVERY_BATCHES = 100
+COMPACT_AT_GROWTH = 0.25
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,13 +34,19 @@ class Batch:
     number: int
     load: str
     size: int
-    shares: dict[str, int]
+    figures: dict[str, Any]
     _cleanup: ExitStack
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Cache `rows` until the batch ends."""
         return self._cleanup.enter_context(cached(rows))
 
+    def append(self, rows: DataFrame, table: MergingTable) -> None:
+        """Add `rows` to `table` as this batch's load, and now and then merge its small files."""
+        table.write(rows, self.load)
+        if (self.number + 1) % COMPACT_EVERY_BATCHES == 0:
+            table.compact(min_growth=COMPACT_AT_GROWTH)
+
 
 class StreamJob(ABC):
     """A stream that is handled batch by batch, with its progress and tables under `folder`."""
@@ -47,12 +58,16 @@ class StreamJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs; applied to its own result, it changes nothing."""
+        return arrivals
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a plain streaming transformation."""
         return stream
 
-    def shares(self) -> dict[str, Column]:
-        """Conditions whose rows are counted into `Batch.shares` while a batch is first read."""
+    def figures(self) -> dict[str, Column]:
+        """Aggregates that are worked out for `Batch.figures` while a batch is first read."""
         return {}
 
     @abstractmethod
@@ -61,7 +76,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Resume from saved progress; end with what is there now, or else `follow` the source."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        writer = self.prepare(self.relevant(stream)).writeStream.outputMode(self.output_mode)
         return _start(writer.foreachBatch(self._on_batch), self.name, self.folder, follow)
 
     def run(self, stream: DataFrame, follow: bool = False) -> Self:
@@ -71,7 +86,11 @@ class StreamJob(ABC):
 
     def replay(self, arrivals: DataFrame) -> Self:
         """Feed a stored table through the job in `seq` order, restarting it for each slice."""
-        for stream in replay(arrivals, "seq"):
+        return self.work_off(replay(self.relevant(arrivals), "seq"))
+
+    def work_off(self, deliveries: Iterable[DataFrame]) -> Self:
+        """Run the job after each delivery to a growing stream."""
+        for stream in deliveries:
             self.run(stream)
         return self
 
@@ -80,8 +99,8 @@ class StreamJob(ABC):
         load = f"{stream_id}-{number}"
         try:
             with ExitStack() as cleanup:
-                counts = (F.count_if(part).alias(name) for name, part in self.shares().items())
-                tally = cleanup.enter_context(cached(rows)).agg(F.count("*"), *counts).collect()[0]
+                figures = (figure.alias(name) for name, figure in self.figures().items())
+                tally = cleanup.enter_context(cached(rows)).agg(F.count("*"), *figures).collect()[0]
                 size = tally[0]
                 if size == 0 and not self.handles_empty_batches:
                     logger.info("%s: batch %d is empty, skipped", self.name, number)

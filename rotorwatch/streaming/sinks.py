@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.grading import is_alert
 from rotorwatch.operators.constraints import accepted
-from rotorwatch.schemas import GRADED_MESSAGE, INGESTED_LOG, READING_COLUMNS, REJECTED_MESSAGE
+from rotorwatch.operators.series import numbered
+from rotorwatch.schemas import (
+    ARRIVAL,
+    GRADED_MESSAGE,
+    INGESTED_LOG,
+    POSITION_COLUMNS,
+    READING_COLUMNS,
+    REJECTED_MESSAGE,
+)
+from rotorwatch.sources import files
 from rotorwatch.sources.database import DatabaseLog
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.stores import AppendTable
 from rotorwatch.streaming.runner import Batch
 
 CONSOLE_ROWS = 100
+SEQ_BITS_PER_BATCH = 32
 TALLY = "anomaly_level STRING, row_count BIGINT"
 LEDGER_ENTRY = (
     "batch BIGINT, topic_partition BIGINT, messages BIGINT, accepted BIGINT, "
@@ -67,6 +77,33 @@ class TableSink(Sink):
         return self.table.read().groupBy(F.lit(self.name).alias("sink"), "anomaly_level")
 
 
+class LogSink(TableSink):
+    """Appends accepted readings of all levels to the log, and now and then merges its small files."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__("log", LogTable(spark, f"{folder}/log", INGESTED_LOG), accepted())
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        batch.append(rows, self.table)
+
+
+class ArrivalSink(TableSink):
+    """Stores every message as a decoded reading with its order of arrival, for the stateful jobs.
+
+    A replayed batch leaves its files alone, since a job that follows the table would read new ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__("arrivals", AppendTable(spark, f"{folder}/arrivals", ARRIVAL))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        if not files.exists(self.table.spark, f"{self.table.path}/load={batch.load}"):
+            number = F.lit(batch.number).cast("long")
+            seq = F.shiftleft(number, SEQ_BITS_PER_BATCH) + F.col("turn")
+            in_order = numbered(rows, ["broker_time", *POSITION_COLUMNS], "turn")
+            super().write(in_order.withColumns({"seq": seq, "batch_id": number}), batch)
+
+
 class LedgerSink(TableSink):
     """Records the counts and offsets that each batch brought from each topic partition."""
 
@@ -114,7 +151,7 @@ class TalliedSink(TableSink):
 
 
 class DatabaseSink(Sink):
-    """Appends accepted readings to the log in a database; a replay inserts only what is missing."""
+    """Appends accepted readings to the log in a database; a replayed batch adds nothing."""
 
     def __init__(self, log: DatabaseLog):
         super().__init__("database", accepted())
@@ -122,12 +159,7 @@ class DatabaseSink(Sink):
         log.create_if_absent(indexed=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.log.append(rows)
-
-
-def log_sink(spark: SparkSession, folder: str) -> TableSink:
-    """Accepted readings of all levels."""
-    return TableSink("log", LogTable(spark, f"{folder}/log", INGESTED_LOG), accepted())
+        self.log.append(rows, batch.load)
 
 
 def quarantine_sink(spark: SparkSession, folder: str) -> TableSink:

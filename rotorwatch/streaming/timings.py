@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rotorwatch.functions.grading import FLEET_LIMITS, Limits
+from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.stores import AppendTable, new_load
-from rotorwatch.sources.tables import small_table
 from rotorwatch.streaming.ingest import Delivery, Ingest
 from rotorwatch.streaming.runner import supervise
 from rotorwatch.streaming.sinks import Sink
@@ -24,7 +24,7 @@ WRITE_EVERY_SECONDS = 5
 TIMING = (
     "batch BIGINT, started_at STRING, messages BIGINT, logged BIGINT, quarantined BIGINT, "
     "source_ms BIGINT, planning_ms BIGINT, transform_ms BIGINT, load_ms BIGINT, "
-    "progress_ms BIGINT, total_ms BIGINT"
+    "progress_ms BIGINT, total_ms BIGINT, max_latency_ms BIGINT"
 )
 
 
@@ -46,14 +46,18 @@ class TimedIngest:
         supervise([query], follow, on_poll=lambda: self._record(query))
 
     def report(self) -> DataFrame:
-        """The timings, with the rates that each batch's duration allows and the targets met."""
+        """The timings, with the rates that each batch's duration allows and the targets met.
+
+        Latency runs from the broker to the store, so quick batches of an old backlog do not meet it.
+        """
         per_minute = F.try_divide(F.lit(60_000), "total_ms")
         return self.table.read().withColumns(
             {
                 "started_at": F.col("started_at").cast("timestamp_ntz"),
                 "messages_per_second": F.try_divide(F.col("messages") * 1000, "total_ms"),
                 "batches_per_minute": per_minute,
-                "meets_latency": F.col("total_ms") < TARGET_LATENCY_MS,
+                "meets_batch_time": F.col("total_ms") < TARGET_LATENCY_MS,
+                "meets_latency": F.col("max_latency_ms") < TARGET_LATENCY_MS,
                 "meets_rate": F.col("total_ms") * TARGET_BATCHES_PER_MINUTE <= 60_000,
             }
         )
@@ -80,6 +84,7 @@ class TimedIngest:
         deliveries = self._deliveries.pop(progress.batchId, [])
         rows = defaultdict(int, {delivery.sink: delivery.rows for delivery in deliveries})
         load_ms = int(1000 * max((delivery.seconds for delivery in deliveries), default=0))
+        latency = max((delivery.latency_seconds for delivery in deliveries), default=0)
         return {
             "batch": progress.batchId,
             "started_at": progress.timestamp,
@@ -92,4 +97,5 @@ class TimedIngest:
             "load_ms": load_ms,
             "progress_ms": spent["walCommit"] + spent["commitOffsets"],
             "total_ms": spent["triggerExecution"],
+            "max_latency_ms": int(1000 * latency),
         }

@@ -2,7 +2,7 @@
 
 A watermark would drop late readings, and one device with a clock a year ahead would push it past
 all others. Without one, Spark's state store never forgets, so only the dashboard's few windows live
-there. Figures per machine are merged into dated tables, of which a batch touches only a few dates.
+there. A batch appends its own part of the figures per machine, and the parts are merged when read.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,6 @@ from rotorwatch.functions.grading import (
     WARNING,
     Limits,
     has_level,
-    is_alert,
     severity,
 )
 from rotorwatch.functions.measures import TEMPERATURE_RANGE
@@ -27,7 +26,9 @@ from rotorwatch.operators.fleet import or_unknown
 from rotorwatch.operators.joins import lookup_join
 from rotorwatch.operators.lookback import look_back
 from rotorwatch.operators.series import count, highest, lowest
-from rotorwatch.sources.stores import AppendTable, VersionedTable, dates_of
+from rotorwatch.sources.compaction import MergingTable
+from rotorwatch.sources.history import History
+from rotorwatch.sources.stores import VersionedTable
 from rotorwatch.streaming.runner import Batch, StreamJob
 
 
@@ -96,13 +97,11 @@ class OverheatWatch(StreamJob):
             "machine_id STRING, window_start TIMESTAMP_NTZ, readings BIGINT, "
             "temperature_sum BIGINT, max_temperature INT"
         )
-        self.windows = VersionedTable(
-            spark, f"{folder}/windows", schema, event_date("window_start")
-        )
+        self.windows = MergingTable(spark, f"{folder}/sums", schema, "window_start", self._add_up)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        measured = stream.where(F.col("bearing_temperature").between(*TEMPERATURE_RANGE))
-        return measured.select("machine_id", "event_time", "bearing_temperature").dropna()
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        measured = arrivals.where(F.col("bearing_temperature").between(*TEMPERATURE_RANGE))
+        return measured.select("seq", "machine_id", "event_time", "bearing_temperature").dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         window = F.window("event_time", _duration(self.length), _duration(self.slide))
@@ -113,7 +112,7 @@ class OverheatWatch(StreamJob):
             F.col("bearing_temperature").alias("temperature_sum"),
             F.col("bearing_temperature").alias("max_temperature"),
         )
-        self.windows.merge(entries, batch.number, self._add_up)
+        batch.append(self._add_up(entries), self.windows)
 
     def overheated(
         self, limit: int = FLEET_LIMITS.temp_warning, min_readings: int = 3
@@ -121,7 +120,7 @@ class OverheatWatch(StreamJob):
         """The windows whose mean temperature, as far as is known now, reaches `limit`."""
         readings, summed = F.col("readings"), F.col("temperature_sum")
         return (
-            self.windows.read()
+            self._add_up(self.windows.read())
             .where((readings >= min_readings) & (summed >= readings * limit))
             .select(
                 "machine_id",
@@ -133,23 +132,19 @@ class OverheatWatch(StreamJob):
         )
 
     @staticmethod
-    def _add_up(stored: DataFrame, entries: DataFrame) -> DataFrame:
-        return (
-            entries.unionByName(stored)
-            .groupBy("machine_id", "window_start")
-            .agg(
-                F.sum("readings").alias("readings"),
-                F.sum("temperature_sum").alias("temperature_sum"),
-                F.max("max_temperature").alias("max_temperature"),
-            )
+    def _add_up(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("machine_id", "window_start").agg(
+            F.sum("readings").alias("readings"),
+            F.sum("temperature_sum").alias("temperature_sum"),
+            F.max("max_temperature").alias("max_temperature"),
         )
 
 
 class RunTracker(StreamJob):
     """Keeps the runs of each machine: its readings up to a pause of more than `max_gap`.
 
-    Readings in the same `max_gap`-long slot always share a run, so a batch is first reduced to one
-    piece per machine and slot. Runs are stored per date and joined over midnight when read.
+    Pieces that start in the same `max_gap`-long slot always share a run, so they are first reduced to
+    one per machine and slot. Each batch stores its runs per date, and all are joined up when read.
     """
 
     name = "run_tracker"
@@ -179,10 +174,13 @@ class RunTracker(StreamJob):
             "machine_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, readings BIGINT, "
             "alert_rows BIGINT, rpm_rows BIGINT, rpm_sum BIGINT, max_temperature INT"
         )
-        self.daily_runs = VersionedTable(spark, f"{folder}/runs", schema, event_date("started_at"))
+        self.pieces = MergingTable(spark, f"{folder}/pieces", schema, "started_at", self._daily_runs)
+
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.drop("batch_id").dropna(subset=["machine_id", "event_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=["machine_id", "event_time"]).select(
+        return stream.select(
             "machine_id",
             F.col("event_time").alias("started_at"),
             F.col("event_time").alias("ended_at"),
@@ -194,17 +192,11 @@ class RunTracker(StreamJob):
         )
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        day = event_date("started_at")
-
-        def extend(stored: DataFrame, readings: DataFrame) -> DataFrame:
-            pieces = self._merge(readings, [day, floor_time(F.col("started_at"), self.max_gap)])
-            return self._join_up(pieces.unionByName(stored), within=[day])
-
-        self.daily_runs.merge(rows, batch.number, extend)
+        batch.append(self._daily_runs(rows), self.pieces)
 
     def runs(self) -> DataFrame:
         """All runs as far as they are known now."""
-        return self._join_up(self.daily_runs.read(), within=[]).select(
+        return self._join_up(self._daily_runs(self.pieces.read()), within=[]).select(
             "machine_id",
             "started_at",
             "ended_at",
@@ -214,6 +206,11 @@ class RunTracker(StreamJob):
             "max_temperature",
         )
 
+    def _daily_runs(self, pieces: DataFrame) -> DataFrame:
+        day = event_date("started_at")
+        per_slot = self._merge(pieces, [day, floor_time(F.col("started_at"), self.max_gap)])
+        return self._join_up(per_slot, within=[day])
+
     def _join_up(self, pieces: DataFrame, within: Sequence[Column]) -> DataFrame:
         in_time = Window.partitionBy("machine_id", *within).orderBy("started_at")
         reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -223,11 +220,11 @@ class RunTracker(StreamJob):
 
     def _merge(self, pieces: DataFrame, groups: Sequence[Column]) -> DataFrame:
         figures = (merge(name).alias(name) for name, merge in self.MERGES.items())
-        return pieces.groupBy("machine_id", *groups).agg(*figures).select(*self.daily_runs.columns)
+        return pieces.groupBy("machine_id", *groups).agg(*figures).select(*self.pieces.columns)
 
 
 class EscalationWatch(StreamJob):
-    """Upserts into `escalations` the critical readings that follow warnings within `span`.
+    """Finds the critical readings that follow warnings within `span`.
 
     A join of two streams would pair every critical reading with every warning before it. Here all
     alerts are stored, and a batch recounts only the critical ones that its rows can affect.
@@ -252,20 +249,22 @@ class EscalationWatch(StreamJob):
             f"{reading}, warnings BIGINT, first_warning_at TIMESTAMP_NTZ, "
             "last_warning_at TIMESTAMP_NTZ"
         )
-        self.alerts = AppendTable(
-            spark, f"{folder}/alerts", f"{reading}, anomaly_level STRING", "event_time"
-        )
-        self.escalations = VersionedTable(spark, f"{folder}/escalations", escalation, event_date())
+        self.alerts = History(spark, f"{folder}/alerts", f"{reading}, anomaly_level STRING")
+        self.counts = MergingTable(spark, f"{folder}/counts", escalation, "event_time", self._fullest)
+
+    def relevant(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.drop("batch_id").where(severity(self.limits) != NORMAL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        graded = stream.withColumn("anomaly_level", severity(self.limits))
-        return graded.where(is_alert()).select(*self.alerts.columns).dropna()
+        level = severity(self.limits).alias("anomaly_level")
+        return stream.select("seq", "machine_id", "event_time", level).dropna()
 
     def handle(self, rows: DataFrame, batch: Batch) -> None:
-        self.alerts.write(rows, batch.load)
-        time, reach = F.col("event_time"), F.lit(2 * self.span)
-        around = rows.select(F.explode(F.array(time - reach, time + reach)).alias("event_time"))
-        stored = self.alerts.scan(dates_of(around))
+        batch.append(rows, self.alerts)
+        time, reach = F.col("event_time"), 2 * self.span
+        shifts = [*(hours * HOUR - reach for hours in range(2 * reach // HOUR + 1)), reach]
+        around = F.explode(F.array(*(time + F.lit(shift) for shift in shifts)))
+        stored = self.alerts.near(rows.select("machine_id", around.alias("event_time")))
         probes = stored.where(has_level(CRITICAL)).select("seq", "machine_id", "event_time")
         warnings = stored.where(has_level(WARNING))
         figures = {
@@ -274,8 +273,19 @@ class EscalationWatch(StreamJob):
             "last_warning_at": highest(time),
         }
         counted = look_back(probes, warnings, self.span, "seq", figures, rows, batch.hold)
-        escalated = batch.hold(counted.where(F.col("warnings") > 0))
-        self.escalations.upsert(escalated, ["seq"], batch.number)
+        batch.append(counted.where(F.col("warnings") > 0), self.counts)
+
+    def escalations(self) -> DataFrame:
+        """Each such reading with the warnings that are known by now to have come before it."""
+        return self._fullest(self.counts.read())
+
+    @staticmethod
+    def _fullest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("seq", "machine_id", "event_time").agg(
+            F.max("warnings").alias("warnings"),
+            F.min("first_warning_at").alias("first_warning_at"),
+            F.max("last_warning_at").alias("last_warning_at"),
+        )
 
 
 def _duration(length: timedelta) -> str:

@@ -74,7 +74,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         (n, machine, random.choice(odd_floats), random.choice(odd_floats), time)
         for n, (machine, _, _, time) in enumerate(_with_holes(random, _readings(random, 8)))
     ]
-    return {
+    tables = {
         "maintenance_logs": [_log_row(random, 3 * n - 5, reading) for n, reading in enumerate(log)],
         "sensor_readings": [
             (2**33 + 5 * n, n // 20 + random.choice([0, 0, 3]), *reading)
@@ -94,11 +94,16 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             (2, "compressor", SHIFTS[3], 5000, 6000, 120, 130),
             (4, "grinder", datetime(2030, 1, 1), 0, 0, 0, 0),
         ],
-        "bearing_failures": [
-            (n, machine, None if n == 3 else time + timedelta(hours=random.choice([0, 24, 48])))
-            for n, (machine, _, _, time) in enumerate(random.choices(log[::12], k=60))
-        ],
     }
+    failures = [
+        (n, machine, None if n == 3 else time + timedelta(hours=random.choice([0, 24, 48])))
+        for n, (machine, _, _, time) in enumerate(random.choices(log[::12], k=60))
+    ]
+    fittings = [
+        (n, machine, time and time - timedelta(hours=random.choice([0, 5, 24, 100, 900, 2000])))
+        for n, (_, machine, time) in enumerate(failures[:30] * 2)
+    ]
+    return tables | {"bearing_failures": failures, "bearing_fittings": fittings}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rotorwatch.schemas import TABLES
-from rotorwatch.sources.tables import small_table
+from rotorwatch.sources.frames import small_table
 
 NOON = datetime(2025, 3, 10, 12)
 

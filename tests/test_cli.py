@@ -1,12 +1,14 @@
 """The command line, run against the tests' own session."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rotorwatch import cli
 from rotorwatch.plans import all_jobs
 from rotorwatch.plans import sql_parts as sql
-from rotorwatch.schemas import ARRIVAL
+from rotorwatch.schemas import ARRIVAL, READING, SAMPLE
 from rotorwatch.sources.database import configured_database
+from rotorwatch.sources.tables import INGEST_SETTING
 from tests.support import at, query, table, tuples
 
 
@@ -25,17 +27,46 @@ def test_published_samples_reach_the_log_and_the_database(spark, awkward_dir, tm
     topic, target = ("--topic", tmp_path / "topic"), ("--target", tmp_path / "ingest")
     database = ("--jdbc-url", configured_database(spark, str(tmp_path / "database")).url)
     command("publish", *topic, "--samples", f"{awkward_dir}/analog_samples.parquet")
-    command("generate", *topic, "--machines", f"{awkward_dir}/machines.parquet", "--per-machine", 2)
+    command("publish", *topic, "--samples", f"{awkward_dir}/analog_samples.parquet")
     command("ingest", *topic, *target, *database, "--temp-critical", 55)
 
     accepted = query(awkward_dir, f"FROM ({sql.DIGITISED}) WHERE {sql.ACCEPTED}").num_rows
-    generated = 2 * query(awkward_dir, "FROM machines").num_rows
-    assert int(command("count", *target)) == accepted + generated
-    assert int(command("count", *database)) == accepted + generated
+    assert int(command("count", *target)) == 2 * accepted
+    assert int(command("count", *database)) == 2 * accepted
     log = spark.read.parquet(str(tmp_path / "ingest" / "log"))
     assert set(tuples(log, "anomaly_level")) == {("CRITICAL",)}
 
 
+def test_measurements_flow_from_the_topic_to_notifications_and_reports(
+    spark, empty_dir, tmp_path, command, setting
+):
+    topic, ingest = ("--topic", tmp_path / "topic"), tmp_path / "ingest"
+
+    def deliver(minutes, *options):
+        samples = str(tmp_path / f"samples-{minutes[0]}")
+        rows = [(minute, "A", 100.0, 95.0, at(minutes=minute)) for minute in minutes]
+        table(spark, SAMPLE, rows).write.parquet(samples)
+        command("publish", *topic, "--samples", samples)
+        command("ingest", *topic, "--target", ingest, "--sinks", "log", "arrivals", *options)
+
+    for minutes in ([-99], [0], [5, 10], [20]):
+        deliver(minutes, "--start", "latest")
+    command("watch", "alert_throttle", "--readings", ingest / "arrivals", "--target", tmp_path)
+    notifications = spark.read.parquet(str(tmp_path / "notifications"))
+    assert tuples(notifications, "event_time", "held_before") == [(at(), 0), (at(minutes=20), 2)]
+
+    assert len(command("compact", "--target", ingest).splitlines()) >= 3
+    setting(INGEST_SETTING, "")
+    command("run", "log_monitor_count", empty_dir, "--ingest", ingest, "--output", tmp_path / "count")
+    assert tuples(spark.read.parquet(str(tmp_path / "count"))) == [(4,)]
+
+
+def test_a_watch_refuses_readings_without_an_order_of_arrival(spark, tmp_path, command):
+    table(spark, READING, [("A", 0, 95, at())]).write.parquet(str(tmp_path / "in"))
+    with pytest.raises(StreamingQueryException, match="has no seq"):
+        command("watch", "alert_throttle", "--readings", tmp_path / "in", "--target", tmp_path)
+
+
 def test_a_watch_picks_up_where_its_last_run_ended(spark, tmp_path, command):
     for seq, minute in [(0, 5), (1, 4), (-7, 9)]:
         arrival = table(spark, ARRIVAL, [(seq, 0, "A", 0, 60, at(minutes=minute))])

@@ -1,12 +1,18 @@
 """The log in a relational database, on embedded Derby."""
 
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from rotorwatch.operators.loading import load_database
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.plans.log import log_database_load
-from rotorwatch.schemas import LOG
+from rotorwatch.plans.telemetry import telemetry_database_stream
+from rotorwatch.schemas import ARRIVAL, LOG, REJECTED_ARRIVAL
+from rotorwatch.sources import database as database_module
 from rotorwatch.sources.database import DatabaseLog, configured_database
+from rotorwatch.sources.stores import AppendTable
 from tests.support import NOON, assert_same_table, query, table, tuples
 
 
@@ -15,39 +21,64 @@ def url(spark, tmp_path_factory):
     return configured_database(spark, (tmp_path_factory.mktemp("derby") / "log").as_uri()).url
 
 
-def log_rows(spark, ids, machine="A"):
-    return table(spark, LOG, [(n, machine, 1, 2, NOON, NOON, "NORMAL", "ok") for n in ids])
+def log_rows(spark, *machines):
+    return table(spark, LOG, [(7, machine, 1, 2, NOON, NOON, "NORMAL", "ok") for machine in machines])
 
 
 def test_accepted_readings_come_back_unchanged(spark, awkward_dir, url):
-    stored = log_database_load(spark, awkward_dir, DatabaseLog(spark, url, "loaded")).toArrow()
-    expected = f"""
-        SELECT seq AS id, {sql.READING}, {sql.GRADE} FROM sensor_readings WHERE {sql.ACCEPTED}"""
-    assert_same_table(stored.drop_columns("processed_at"), query(awkward_dir, expected))
+    for _ in range(2):
+        stored = log_database_load(spark, awkward_dir, DatabaseLog(spark, url, "loaded")).toArrow()
+    expected = f"SELECT {sql.READING}, {sql.GRADE} FROM sensor_readings WHERE {sql.ACCEPTED}"
+    assert_same_table(stored.drop_columns(["id", "processed_at"]), query(awkward_dir, expected))
+    assert len(stored["id"].drop_null().unique()) == stored.num_rows
     assert len(stored["processed_at"].drop_null().unique()) == 1
 
 
-def test_a_repeated_append_inserts_only_what_is_missing(spark, url):
+def test_two_deliveries_with_equal_seq_both_load(spark, url, tmp_path):
+    log = DatabaseLog(spark, url, "delivered")
+    quarantine = AppendTable(spark, str(tmp_path), REJECTED_ARRIVAL)
+    for machine in "AB":
+        load_database(table(spark, ARRIVAL, [(1, 0, machine, 1, 2, NOON)]), log, quarantine)
+    assert tuples(log.read(), "id", "machine_id") == [(1, "A"), (2, "B")]
+
+
+def test_independent_streams_share_a_table_with_small_ids(spark, awkward_dir, url):
+    database = DatabaseLog(spark, url, "streamed")
+    stored = telemetry_database_stream(spark, awkward_dir, database).toArrow()
+    expected = f"SELECT {sql.READING}, {sql.GRADE} FROM ({sql.DECODED}) WHERE {sql.ACCEPTED}"
+    assert_same_table(stored.drop_columns(["id", "processed_at"]), query(awkward_dir, expected))
+    assert stored["id"].type == "int32"
+    assert sorted(stored["id"].to_pylist()) == list(range(1, stored.num_rows + 1))
+
+
+def test_a_repeated_load_adds_nothing(spark, url):
     credentials = {"user": "tester", "password": "none"}  # made up for the test
     log = DatabaseLog(spark, url, "repeated", credentials, connections=2, time_column="timestamp")
-    ids = [-(2**63), -1, 0, 1, 5000, 2**48, 2**63 - 1]
-    for some in (ids[::2], ids):
+    for load in ("one-0", "one-0", "other-0"):
         log.create_if_absent(indexed=True)
-        log.append(log_rows(spark, some))
-    assert tuples(log.read(), "id", "event_time") == [(n, NOON) for n in ids]
-    assert log.count() == len(ids)
+        log.append(log_rows(spark, "A", "A"), load)
+    assert tuples(log.read(), "id", "event_time") == [(n, NOON) for n in range(1, 5)]
+    assert log.count() == 4
 
 
-def test_the_table_refuses_another_reading_under_a_stored_id(spark, url, caplog):
-    log = DatabaseLog(spark, url, "guarded")
+def test_a_failed_load_stores_no_row_and_can_be_repeated(spark, url, caplog):
+    log = DatabaseLog(spark, url, "guarded", attempts=2, first_wait=0)
     log.create_if_absent()
-    log.append(log_rows(spark, [1]))
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
-        log.append(log_rows(spark, [1], machine="B"), attempts=2, first_wait=0)
-    assert "write 2 of 2 to guarded failed" in caplog.messages
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        log.append(log_rows(spark, "A", "x" * 101), "load")
+    assert "write 2 of 2 to guarded failed" in caplog.messages and log.count() == 0
+    log.append(log_rows(spark, "A"), "load")
     assert tuples(log.read(), "machine_id") == [("A",)]
 
 
+def test_a_failed_connection_is_retried_with_doubling_waits(spark, url, monkeypatch):
+    waits = []
+    monkeypatch.setattr(database_module, "time", SimpleNamespace(sleep=waits.append))
+    with pytest.raises(Py4JJavaError, match="not found"):
+        DatabaseLog(spark, "jdbc:derby:memory:absent", attempts=4).create_if_absent()
+    assert waits == [1, 2, 4]
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark, url):
     # The hostile name is made up for the test.
     with pytest.raises(ValueError, match="plain SQL name"):

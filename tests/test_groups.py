@@ -2,10 +2,11 @@
 
 from random import Random
 
+from rotorwatch.operators import co_alarms
 from rotorwatch.operators.graph import connected_components
 from rotorwatch.plans import alerts
 from tests.awkward_data import write_tables
-from tests.support import assert_same_table, at, query, table
+from tests.support import assert_same_table, at, query, table, tuples
 
 
 def test_contraction_joins_a_long_chain_and_keeps_others_apart(spark):
@@ -18,7 +19,8 @@ def test_contraction_joins_a_long_chain_and_keeps_others_apart(spark):
     assert sorted(map(sorted, members.values())) == [[*range(41)], [*range(100, 110)], [200, 201]]
 
 
-def test_links_are_exact_on_a_site_that_spans_several_masks(spark, tmp_path):
+def test_links_are_exact_on_a_site_that_spans_several_masks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_alarms, "TILE_BLOCKS", 1)
     random = Random(5)
     names = [f"M{n}" for n in range(200)]
     events = [(0, 0, names), (1, 0, names[::3]), (0, 1, names[1::3])]
@@ -39,3 +41,16 @@ def test_links_are_exact_on_a_site_that_spans_several_masks(spark, tmp_path):
     expected = query(folder, alerts.CO_ALARM_GROUPS_SQL)
     assert len(expected["group_id"].unique()) > 3
     assert_same_table(alerts.co_alarm_groups(spark, folder).toArrow(), expected)
+
+
+def test_a_site_wide_trip_is_counted_without_pairing_its_machines(spark, uncut):
+    size = 100_000
+    machines = spark.range(size).selectExpr("string(id + 1000000) AS machine_id", "'a' AS site")
+    own_minute = "TIMESTAMP_NTZ '2025-03-10' + int(machine_id) * INTERVAL 1 MINUTE"
+    log = machines.selectExpr(
+        "machine_id",
+        "'CRITICAL' AS anomaly_level",
+        f"explode(array(TIMESTAMP_NTZ '2025-03-01', TIMESTAMP_NTZ '2025-03-02', {own_minute}))",
+    ).withColumnRenamed("col", "event_time")
+    groups = co_alarms.alarm_groups(log, machines).groupBy("group_id", "group_size", "links").count()
+    assert tuples(groups) == [("1000000", size, size - 1, size)]

@@ -1,21 +1,27 @@
 """The ingest: what it stores, how it is paced, and how it ends."""
 
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rotorwatch.functions.grading import Limits
-from rotorwatch.plans import sql_parts as sql
 from rotorwatch.plans import telemetry
-from rotorwatch.schemas import MESSAGE
-from rotorwatch.sources.replay import backlog
+from rotorwatch.plans import sql_parts as sql
+from rotorwatch.schemas import MESSAGE, POSITION_COLUMNS
 from rotorwatch.sources.tables import read_table, stream_table
 from rotorwatch.sources.topics import FolderTopic
 from rotorwatch.streaming import sinks
-from rotorwatch.streaming.drill import Outage
+from rotorwatch.streaming.drill import Outage, recovery_drill
 from rotorwatch.streaming.ingest import Ingest, run_independently
 from rotorwatch.streaming.runner import supervise
+from tests import awkward_data
 from tests.support import assert_same_table, at, query, table, tuples
 
 GRADED = f"SELECT topic_partition, topic_offset, {sql.READING}, {sql.GRADE} FROM ({sql.DECODED})"
@@ -54,12 +60,76 @@ def test_the_ledger_accounts_for_the_whole_backlog(spark, awkward_dir):
     assert min(totals["batches"].to_pylist()) > 1
 
 
-def test_a_backlog_is_worked_off_in_offset_order(spark, awkward_dir, tmp_path):
-    ledger = sinks.LedgerSink(spark, str(tmp_path))
-    Ingest(str(tmp_path), [ledger]).run(backlog(read_table(spark, awkward_dir, "sensor_telemetry")))
-    entries = tuples(ledger.table.read(), "topic_partition", "batch", "first_offset", "last_offset")
+@pytest.fixture
+def shuffled_dir(tmp_path):
+    """A topic whose rows lie in no order and all have one broker time."""
+    messages = [(*row[:2], at(), *row[3:]) for row in awkward_data.build()["sensor_telemetry"]]
+    Random(1).shuffle(messages)
+    return awkward_data.write_tables(tmp_path, {"sensor_telemetry": messages})
+
+
+def test_a_backlog_is_worked_off_in_offset_order(spark, shuffled_dir, tmp_path):
+    target = str(tmp_path / "target")
+    telemetry.telemetry_capped_catch_up(spark, shuffled_dir, 50, target)
+    ledger = sinks.LedgerSink(spark, target).table.read()
+    entries = tuples(ledger, "topic_partition", "batch", "first_offset", "last_offset")
     offsets = [(partition, offset) for partition, _, *ends in entries for offset in ends]
     assert len(entries) > 3 and offsets == sorted(offsets)
+    assert max(size for _, size in ledger.groupBy("batch").sum("messages").collect()) == 50
+
+
+def test_the_drill_stops_and_crashes_though_all_broker_times_are_equal(spark, shuffled_dir, tmp_path):
+    archive, folder = read_table(spark, shuffled_dir, "sensor_telemetry"), str(tmp_path / "drill")
+    feed = sinks.feed_sink(spark, folder)
+    report = recovery_drill(archive, folder, [feed])
+    assert report.crashed and 0 < report.unread_at_stop < archive.count()
+    assert tuples(feed.table.read(), *POSITION_COLUMNS) == tuples(archive, *POSITION_COLUMNS)
+
+
+def test_a_sink_that_takes_one_row_still_has_all_tasks_scan_the_batch(spark, tmp_path, capsys):
+    class Explaining(sinks.Sink):
+        def write(self, rows, batch):
+            rows.explain()
+
+    topic = FolderTopic(str(tmp_path / "topic"), messages_per_file=5)
+    topic.add(table(spark, MESSAGE, [(0, n, at(), None, b"{}") for n in range(20)]))
+    Ingest(str(tmp_path), [Explaining("rare", F.col("id") == 7)]).run(topic.stream(spark))
+    plan = capsys.readouterr().out
+    assert "Coalesce" not in plan
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("InMemoryTableScan")
+
+
+def test_latency_runs_from_the_broker_to_the_end_of_the_batch(spark, awkward_dir, caplog):
+    began = datetime.now(UTC).replace(tzinfo=None)
+    lags = telemetry.ingest_lag_monitor_stream(spark, awkward_dir)
+    expected = query(awkward_dir, telemetry.TELEMETRY_INGEST_RESTART_SQL).drop_columns("anomaly_level")
+    assert_same_table(lags.select(*expected.column_names).toArrow(), expected)
+    batches, times = zip(*tuples(lags.select("batch_id", "stored_at").distinct()))
+    assert batches == (0, 1, 2) and began < times[0] <= times[1] <= times[2]
+    for row in lags.collect():
+        assert row.latency_ms == (row.stored_at - row.broker_time) // timedelta(milliseconds=1)
+        assert not row.on_time
+    assert caplog.text.count("messages late") == 3
+
+
+def test_the_alert_feeds_pick_up_messages_published_after_their_start(spark, tmp_path):
+    topics = [FolderTopic(str(tmp_path / name)) for name in ("sensors", "vehicles")]
+    for topic in topics:
+        topic.add(table(spark, MESSAGE, [(0, 0, at(), None, b"broken")]))
+    feed = partial(telemetry.live_topic_alerts_stream, spark, "", *topics, target=str(tmp_path))
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(feed, follow=True)
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (running,) = spark.streams.active
+        running.processAllAvailable()
+        topics[0].add(table(spark, MESSAGE, [(0, 1, at(), None, b'{"rpm": 3000}')]))
+        while running.isActive and running.lastProgress.batchId < 1:
+            time.sleep(0.05)
+        running.stop()
+    assert tuples(following.result(), "alert_kind") == [("WARNING",)]
+    topics[1].add(table(spark, MESSAGE, [(0, 1, at(), None, b'{"hiz": 121}')]))
+    assert tuples(feed(), "alert_kind") == [("SPEEDING",), ("WARNING",)]
 
 
 def test_timings_cover_every_batch_and_no_batch_exceeds_the_cap(spark, awkward_dir):
@@ -70,14 +140,15 @@ def test_timings_cover_every_batch_and_no_batch_exceeds_the_cap(spark, awkward_d
         assert row.logged + row.quarantined == row.messages <= 120
         phases = [row.source_ms, row.planning_ms, row.transform_ms, row.load_ms, row.progress_ms]
         assert min(phases) >= 0 and 0 < sum(phases) <= row.total_ms
-        assert row.meets_latency == (row.total_ms < 5000)
+        assert row.meets_batch_time == (row.total_ms < 5000)
+        assert row.max_latency_ms > 86_400_000 and not row.meets_latency
 
 
 def test_a_failed_write_is_reported_and_its_replay_adds_nothing(spark, tmp_path, caplog):
     folder, topic = str(tmp_path), FolderTopic(str(tmp_path / "topic"))
     times = [b"0001-01-01 00:00:00", b"9999-12-31 23:59:59"]
     topic.add(table(spark, MESSAGE, [(0, n, at(), None, VALID % t) for n, t in enumerate(times)]))
-    log, strict = sinks.log_sink(spark, folder), Limits(rpm_warning=10)
+    log, strict = sinks.LogSink(spark, folder), Limits(rpm_warning=10)
     with pytest.raises(StreamingQueryException, match="planned outage"):
         Ingest(folder, [log, Outage()], strict).run(topic.stream(spark))
     assert "batch 0 failed" in caplog.text
@@ -88,7 +159,7 @@ def test_a_failed_write_is_reported_and_its_replay_adds_nothing(spark, tmp_path,
 
 
 def test_a_stream_with_new_progress_does_not_overwrite_the_old_batches(spark, tmp_path):
-    log = sinks.log_sink(spark, str(tmp_path))
+    log = sinks.LogSink(spark, str(tmp_path))
     for offset in (0, 1):
         topic = FolderTopic(str(tmp_path / f"topic-{offset}"))
         topic.add(table(spark, MESSAGE, [(0, offset, at(), None, VALID % b"2025-03-10 12:00:00")]))

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.grading import Limits
 from rotorwatch.operators import loading, upkeep
+from rotorwatch.plans import all_jobs
 from rotorwatch.plans import log as log_jobs
 from rotorwatch.plans import sql_parts as sql
 from rotorwatch.schemas import LOG, REJECTED_MESSAGE, REJECTED_UPLOAD
+from rotorwatch.sources.frames import no_rows
 from rotorwatch.sources.log_table import LogTable
 from rotorwatch.sources.stores import AppendTable
-from rotorwatch.sources.tables import no_rows, read_table
+from rotorwatch.sources.tables import read_table
+from tests import awkward_data
 from tests.support import assert_same_table, at, query, table, tuples
 
 VALID_UPLOADS = f"SELECT * FROM ({sql.UPLOADED}) WHERE {sql.ACCEPTED}"
@@ -138,3 +141,29 @@ def test_reconciling_fails_when_a_message_went_missing(spark):
     )
     with pytest.raises(SparkRuntimeException, match="lost or repeated for A"):
         balance.collect()
+
+
+@pytest.mark.parametrize("job", [log_jobs.hourly_rollup_refresh, log_jobs.log_lookup])
+def test_a_job_run_again_picks_up_the_rows_logged_since(spark, awkward_dir, tmp_path, job):
+    earlier = {"maintenance_logs": awkward_data.build()["maintenance_logs"][:300]}
+    job(spark, awkward_data.write_tables(tmp_path, earlier), target=str(tmp_path / "target"))
+    refreshed = job(spark, awkward_dir, target=str(tmp_path / "target")).drop("merge_action")
+    expected = query(awkward_dir, getattr(log_jobs, f"{job.__name__.upper()}_SQL"))
+    assert_same_table(refreshed.toArrow(), expected.select(refreshed.columns))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "machine_daily_health",
+        "quality_row_flags",
+        "alerting_machines_approx",
+        "multivariate_anomaly_scores",
+        "failure_risk_model",
+    ],
+)
+def test_a_daily_job_can_run_twice_on_one_target(spark, awkward_dir, tmp_path, uncut, name):
+    job = all_jobs()[name]
+    first, second = (job(spark, awkward_dir, target=str(tmp_path)).toArrow() for _ in range(2))
+    assert first.num_rows > 0
+    assert_same_table(second, first)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from rotorwatch.models import profiles, sequences
 from rotorwatch.models.regimes import START_CENTRES, find_regimes
+from rotorwatch.models.remaining_life import estimate_remaining_life
 from rotorwatch.plans import learning
 from rotorwatch.plans import sql_parts as sql
-from rotorwatch.schemas import LOG
+from rotorwatch.schemas import ARRIVAL, FAILURE, LOG
 from rotorwatch.sources.tables import read_table
+from rotorwatch.streaming.anomalies import StretchWatch
 from tests import awkward_data
 from tests.support import assert_same_table, at, query, table, tuples
 
@@ -170,3 +172,37 @@ def test_the_stream_is_cut_into_the_same_stretches_as_the_table(spark, small_dir
     stretches = verdicts.select(["machine_id", "first_seq", "last_seq", "readings"])
     assert_same_table(stretches, query(small_dir, expected))
     assert 0 < np.mean(verdicts["is_unusual"]) < 0.25
+
+
+def test_a_jump_between_two_stretches_is_rated_also_between_two_batches(spark, tmp_path, uncut):
+    model = sequences.SequenceModel(np.zeros((34, 32)), np.zeros((32, 2)), 1.0)
+    rows = [(n, 0, "A", 2000, 70 if n < 16 else 76, at(n)) for n in range(40)]
+    watch = StretchWatch(spark, str(tmp_path), model)
+    for part in (rows[:16], [(16, 0, "B", 1, 60, at())], rows[16:20], rows[20:]):
+        table(spark, ARRIVAL, part).write.mode("append").parquet(str(tmp_path / "in"))
+        watch.run(spark.readStream.schema(ARRIVAL).parquet(str(tmp_path / "in")))
+    scores = tuples(watch.verdicts().where("machine_id = 'A'"), "first_seq", "score")
+    assert scores == [(0, 0.0), (16, (6 / 3) ** 2 / 2 / 16), (32, 0.0)]
+
+
+def test_remaining_life_uses_the_newest_readings_whatever_the_reports_say(spark, medium_dir):
+    names = ("maintenance_logs", "bearing_failures", "machines")
+    log, failures, machines = (read_table(spark, medium_dir, name) for name in names)
+    early = failures.where("failed_at < '2025-03-10'")
+    misdated = early.union(table(spark, FAILURE, [(0, "unregistered", datetime(2026, 3, 25))]))
+    plain, disturbed = (estimate_remaining_life(log, f, machines).toArrow() for f in (early, misdated))
+    assert_same_table(disturbed, plain)
+    assert max(plain["as_of"].to_pylist()) >= datetime(2025, 3, 22)
+    assert len(plain["days_left"].unique()) > plain.num_rows / 2
+
+
+def test_one_reading_off_the_line_earns_a_profile_among_millions(spark):
+    step = (F.col("id") % 2).cast("int")
+    on_line = spark.range(6_000_000).select(
+        F.explode(F.lit(["line", "thin"])), 4999 * step, 55 + 65 * step
+    )
+    columns = "machine_id STRING, rpm INT, bearing_temperature INT"
+    log = table(spark, columns, [("thin", 846, 66), ("still", 5, 60)]).union(on_line)
+    (profile,) = profiles.learn_profiles(log).collect()
+    assert profile.machine_id == "thin"
+    assert profile.determinant == pytest.approx(0.25 / 6_000_001, rel=1e-9)

@@ -71,7 +71,7 @@ def test_smoothing_equals_the_recurrence(spark, setting, weight, chunk_rows):
     assert [level for _, level in smoothed] == pytest.approx(expected, 1e-12)
 
 
-@pytest.mark.parametrize("steps", [[0, 1, 1, 2], [-20, -14, -1, 0, 1, 14, 15, 20, 45]])
+@pytest.mark.parametrize("steps", [[0.1], [0, 1, 1, 2], [-20, -14, -1, 0, 1, 14, 15, 20, 45]])
 def test_throttle_equals_the_sequential_rule(spark, steps):
     random, minute, rows = Random(1), 0, []
     for seq in range(500):

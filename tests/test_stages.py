@@ -1,15 +1,9 @@
 """The single stages whose results no SQL can state."""
 
-from datetime import datetime
-
 import pytest
-from pyspark.sql import functions as F
 
 from rotorwatch.plans import stages
-from rotorwatch.schemas import MACHINE
-from rotorwatch.sources.synthetic import draw_readings
 from rotorwatch.sources.tables import read_table
-from tests.support import table, tuples
 
 
 @pytest.mark.parametrize("job", [stages.stamped_readings, stages.defaulted_readings])
@@ -22,28 +16,3 @@ def test_batch_sizes_add_up_to_the_topic(spark, awkward_dir):
     sizes = [row.messages for row in stages.batch_ledger(spark, awkward_dir).collect()]
     assert len(sizes) >= 3
     assert sum(sizes) == read_table(spark, awkward_dir, "sensor_telemetry").count()
-
-
-def test_load_follows_the_baselines_of_each_machine(spark, awkward_dir):
-    readings = stages.load_test_readings(spark, awkward_dir, per_machine=3000)
-    speed = F.col("rpm") - F.col("rpm_baseline")
-    heat = F.col("bearing_temperature") - F.col("temp_baseline") - F.col("rpm") / 300
-    per_machine = readings.join(read_table(spark, awkward_dir, "machines"), "machine_id").groupBy(
-        "machine_id"
-    )
-    figures = per_machine.agg(F.count("*"), F.avg(speed), F.std(speed), F.avg(heat), F.std(heat))
-    for _, rows, speed_mean, speed_spread, heat_mean, heat_spread in figures.collect():
-        assert (rows, speed_spread, heat_spread) == pytest.approx((3000, 150, 3), rel=0.07)
-        assert speed_mean == pytest.approx(0, abs=12)
-        assert heat_mean == pytest.approx(-0.5, abs=0.25)  # truncation takes off half a degree
-
-
-def test_load_stays_in_range_and_does_not_depend_on_partitioning(spark, setting):
-    machines = table(spark, MACHINE, [("fast", None, None, 5000, 104), ("slow", None, None, 0, 55)])
-    draws = []
-    for tasks in (1, 5):
-        setting("spark.sql.leafNodeDefaultParallelism", tasks)
-        draws.append(tuples(draw_readings(machines, 50, datetime(2025, 4, 1))))
-    assert draws[0] == draws[1]
-    _, _, speeds, temperatures, _ = zip(*draws[0])
-    assert (min(speeds), max(speeds), min(temperatures), max(temperatures)) == (0, 5000, 55, 120)

@@ -6,13 +6,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import event_date
 from rotorwatch.schemas import MESSAGE
+from rotorwatch.sources.frames import no_rows
 from rotorwatch.sources.replay import slice_ends, slice_number
 from rotorwatch.sources.stores import AppendTable, VersionedTable
-from rotorwatch.sources.tables import no_rows
 from rotorwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from rotorwatch.sources.workspace import materialise, shared_root
 from rotorwatch.streaming.runner import append_to_table
@@ -84,6 +85,9 @@ def test_a_folder_topic_continues_its_offsets_and_can_start_from_them(spark, tmp
     assert tuples(received, "payload") == [(b"new",)] * 4
     with pytest.raises(ValueError, match="needs files"):
         topic.stream(spark, max_per_batch=3)
+    with pytest.raises(StreamingQueryException, match="holds over 1 messages"):
+        capped = FolderTopic(topic.path, messages_per_file=1).stream(spark, max_per_batch=3)
+        append_to_table(capped, "capped", str(tmp_path / "capped"))
 
 
 def test_kafka_is_read_past_lost_offsets_and_written_with_full_acknowledgement(spark):
@@ -102,8 +106,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialise(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     local_warehouse = {"spark.sql.warehouse.dir": "file:/srv/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf=local_warehouse, sparkContext=context))
