@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.llm import ngram_tables as tables
 from rotorwatch.llm.arrays import hash_rows, members
-from rotorwatch.llm.corpus import scratch_folder, stored
+from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.ngram_tables import FewGrams, Grams, Layout, Shard
 from rotorwatch.llm.packets import (
     PACKETS,
@@ -36,8 +36,8 @@ from rotorwatch.llm.packets import (
     unpack_in_lots,
 )
 from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus
-from rotorwatch.sources.tables import small_table
-from rotorwatch.sources.workspace import new_folder
+from rotorwatch.sources.frames import small_table
+from rotorwatch.sources.workspace import new_folder, scratch_folder
 
 _REQUESTS_AT_ONCE = 500_000
 

@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.llm.arrays import Words, blocks
 from rotorwatch.llm.automata import Automaton, infer_automaton
-from rotorwatch.llm.corpus import bounded_sample, scratch_folder, stored, texts_of
+from rotorwatch.llm.corpus import bounded_sample, stored, texts_of
+from rotorwatch.sources.workspace import scratch_folder
 
 # Per kind of secret, its pattern and the least length of the value, which is the last group.
 BASE_PATTERNS = {

@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.llm.arrays import Words, blocks, mix, sort_order
 from rotorwatch.llm.compact_windows import compact_windows, shingle_hashes, similar_spans
-from rotorwatch.llm.corpus import scratch_folder, stored, texts_of
+from rotorwatch.llm.corpus import stored, texts_of
 from rotorwatch.llm.packets import PACKETS, by_shard, deal, gathered, shard_of, unpack_all
 from rotorwatch.operators.series import Series, lowest, nearest
+from rotorwatch.sources.workspace import scratch_folder
 
 _BLOCK_BYTES = 4 << 20
 _WINDOW_COLUMNS = ["signature", "doc_id", "first", "starts", "byte", "bytes"]

@@ -18,9 +18,10 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.corpus import bounded_sample, scratch_folder, stored, texts_of, whole_text
+from rotorwatch.llm.corpus import bounded_sample, stored, texts_of, whole_text
 from rotorwatch.llm.toxicity_features import dense_features, lexicon_terms
-from rotorwatch.sources.tables import small_table
+from rotorwatch.sources.frames import small_table
+from rotorwatch.sources.workspace import scratch_folder
 
 FOLDS = 4
 THRESHOLD = 0.5

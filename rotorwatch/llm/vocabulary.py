@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.llm.arrays import Words, blocks, offsets_of
-from rotorwatch.llm.corpus import scratch_folder, stored, texts_of
+from rotorwatch.llm.corpus import stored, texts_of
 from rotorwatch.llm.packets import pack, unpack
 from rotorwatch.operators.series import numbered
+from rotorwatch.sources.workspace import scratch_folder
 
 UNKNOWN_ID = 0
 END_ID = 1
