@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import ngram_tables as tables
-from rotorwatch.llm.arrays import hash_rows, members
+from rotorwatch.llm.arrays import hash_rows, members, mix
 from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.ngram_tables import FewGrams, Grams, Layout, Shard
 from rotorwatch.llm.packets import (
@@ -41,6 +41,11 @@ from rotorwatch.sources.workspace import new_folder, scratch_folder
 
 _REQUESTS_AT_ONCE = 500_000
 
+# Terms are summed as whole multiples of this, so that their order cannot change a score.
+_TERM_UNIT = 2.0**-32
+_SHARDS_PER_SUM = 16
+_ANSWERS = f"{PACKETS}, backs_off BOOLEAN"
+
 # A task hands on packets for the next step, and beside them `value`s to be summed per `key`.
 _STEP = f"{PACKETS}, key LONG, value DOUBLE"
 
@@ -91,21 +96,22 @@ class KatzModel:
                 looked_up = self._look_up(order, table, blocks.mapInArrow(ask, PACKETS))
                 answers.append(stored(looked_up, f"{folder}/part-{part}"))
             terms = self._log_terms(order, reduce(DataFrame.union, answers), folder)
-            scores = stored(terms.groupBy("key").sum("value").toDF("row", "score"))
+            scores = stored(gathered(terms).mapInArrow(_sum_terms, "row LONG, score DOUBLE"))
         return corpus.documents().join(scores, "row").drop("row")
 
     def _log_terms(self, order: int, answers: DataFrame, folder: str) -> DataFrame:
         """Katz's recursion: the terms that one order gave, and those of the tokens that back off."""
+        terms = answers.where("NOT backs_off")
         if order == 1:
-            return _values(answers)
-        lower = self._look_up(order - 1, self._table(order - 1), _packets(answers))
+            return terms
+        lower = self._look_up(order - 1, self._table(order - 1), answers.where("backs_off"))
         lower = stored(lower, f"{folder}/order-{order - 1}")
-        return _values(answers).union(self._log_terms(order - 1, lower, folder))
+        return terms.union(self._log_terms(order - 1, lower, folder))
 
     def _look_up(self, order: int, table: DataFrame, requests: DataFrame) -> DataFrame:
         lower = self.layouts[order - 2] if order > 1 else None
         answer = partial(_answer, self.layouts[order - 1], lower)
-        return gathered(requests, table).mapInArrow(answer, _STEP)
+        return gathered(requests, table).mapInArrow(answer, _ANSWERS)
 
     def _table(self, order: int) -> DataFrame:
         return self.spark.read.schema(f"{PACKETS}, part LONG").parquet(f"{self.path}/{order}-grams")
@@ -299,11 +305,31 @@ def _answer(
             terms[split] = layout.split_weights.column(1)[places]
             seen = counts > 0
             terms[seen] = np.log10(layout.probabilities(counts[seen], denominators[seen]))
-            groups, distinct_rows = pd.factorize(rows)
-            yield _value_rows(distinct_rows, np.bincount(groups, terms))
+            sums = _per_row(rows, np.rint(terms / _TERM_UNIT).astype(np.int64))
+            homes = shard_of(mix(sums[0]), layout.shards // _SHARDS_PER_SUM + 1)
+            yield _answer_rows(deal(homes, sums), backs_off=False)
             if lower:
                 rows, *grams = (column[~seen] for column in (rows, *grams[1:]))
-                yield _packet_rows(deal(_where_to_ask(lower, grams, rows), [rows, *grams]))
+                again = deal(_where_to_ask(lower, grams, rows), [rows, *grams])
+                yield _answer_rows(again, backs_off=True)
+
+
+def _answer_rows(packets: pa.RecordBatch, backs_off: bool) -> pa.RecordBatch:
+    return packets.append_column("backs_off", pa.array(np.full(len(packets), backs_off)))
+
+
+def _per_row(rows: np.ndarray, terms: np.ndarray) -> list[np.ndarray]:
+    groups, distinct = pd.factorize(rows, sort=True)
+    np.add.at(sums := np.zeros_like(distinct), groups, terms)
+    return [distinct, sums]
+
+
+def _sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, packets in by_shard(batches):
+        sums = np.zeros((2, 0), np.int64)
+        for lot in unpack_in_lots(packets, _REQUESTS_AT_ONCE):
+            sums = _per_row(*np.hstack([sums, lot]))
+        yield pa.record_batch({"row": sums[0], "score": sums[1] * _TERM_UNIT})
 
 
 def _list_grams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
