@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 NOT_WHITESPACE = bytes(byte for byte in range(256) if byte not in b" \t\n\v\f\r")
 
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -34,20 +35,23 @@ def blocks(
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values.astype(np.uint64)
+    values += _GOLDEN
+    shifted = np.empty_like(values)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= np.right_shift(values, shift, out=shifted)
+        values *= np.uint64(multiplier)
+    values ^= np.right_shift(values, 31, out=shifted)
+    return values
 
 
 def hash_rows(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
     """A 64-bit hash of each of `size` rows; without columns, all rows are equal."""
     hashes = np.zeros(size, np.uint64)
     for column in columns:
-        hashes = mix(hashes ^ column.view(np.uint64))
-    return hashes
+        hashes *= _GOLDEN
+        hashes += column.view(np.uint64)
+    return mix(hashes)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -64,16 +68,26 @@ def members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The stable order of rows of non-negative integers, the first column deciding first.
 
-    Each value is sorted with its row number in its low bits, which is several times faster than an
-    indirect sort.
+    This is a radix sort whose digits fill what the row numbers leave of 64 bits. Sorting such words
+    directly is several times faster than an indirect sort.
     """
-    rows = np.arange(len(columns[0]))
+    rows = np.arange(len(columns[0]), dtype=np.uint64)
     row_bits = len(rows).bit_length()
-    order = rows
+    digits, used = [np.zeros_like(rows)], row_bits
     for column in reversed(columns):
-        if int(column.max(initial=0)).bit_length() + row_bits > 63:
-            raise OverflowError("the values leave no room for row numbers")
-        order = order[np.sort(column[order] << row_bits | rows) & (1 << row_bits) - 1]
+        rest, bits = column.view(np.uint64), int(column.max(initial=0)).bit_length()
+        while used + bits > 64:
+            digits[-1] |= rest << used
+            rest, bits, used = rest >> 64 - used, bits - (64 - used), row_bits
+            digits.append(np.zeros_like(rows))
+        digits[-1] |= rest << used
+        used += bits
+    order = None
+    for digit in digits:
+        keys = (digit if order is None else digit.take(order)) | rows
+        keys.sort()
+        moves = keys.view(np.int64) & (1 << row_bits) - 1
+        order = moves if order is None else order.take(moves)
     return order
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import ngram_tables as tables
-from rotorwatch.llm.arrays import hash_rows, members, mix
+from rotorwatch.llm.arrays import hash_rows, mix, offsets_of, sort_order
 from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.ngram_tables import FewGrams, Grams, Layout, Shard
 from rotorwatch.llm.packets import (
@@ -141,8 +141,9 @@ def train_katz(
         if model.layouts:
             frequent = model.layouts[-1].frequent
             uses_of = dict(zip(map(tuple, frequent.grams), frequent.column(0))) | uses_of
-        widths = [[int(count) // crowd + 1] for count in uses_of.values()]
-        layout = Layout(length, shards, FewGrams(list(map(list, uses_of)), widths))
+        contexts = sorted(uses_of)
+        widths = [[int(uses_of[context]) // crowd + 1] for context in contexts]
+        layout = Layout(length, shards, FewGrams(list(map(list, contexts)), widths))
         model.layouts.append(_train_order(model, corpus, layout, discounted_counts, crowd))
 
     stored(corpus.vocabulary, f"{model.path}/vocabulary")
@@ -213,9 +214,11 @@ def _blocks_of_grams(
     """Per block, for each token its document within the block and the n-gram that it ends."""
     for block in (row for batch in batches for row in batch.to_struct_array()):
         (ids,) = unpack(block["ids"].as_py())
-        documents, places = members(block["n_tokens"].values.to_numpy())
-        shifts = reversed(range(order))
-        yield block, documents, [np.where(places < n, END_ID, np.roll(ids, n)) for n in shifts]
+        lengths, grams = block["n_tokens"].values.to_numpy(), [ids]
+        while len(grams) < order:
+            grams.insert(0, np.roll(grams[0], 1))
+            grams[0][offsets_of(lengths)[:-1]] = END_ID
+        yield block, np.repeat(np.arange(len(lengths)), lengths), grams
 
 
 def _where_to_ask(layout: Layout, grams: Grams, spread_by: np.ndarray) -> np.ndarray:
@@ -231,9 +234,8 @@ def _read_counts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The count, 0 if unseen, and the denominator of each n-gram, and its context in the shard."""
     contexts, entries = shard.find(grams)
-    counts, denominators, seen = np.zeros_like(entries), np.ones_like(entries), entries >= 0
-    counts[seen] = shard.counts[entries[seen]]
-    denominators[seen] = shard.denominators[contexts[seen]]
+    counts = np.append(shard.counts, 0)[entries]
+    denominators = np.append(shard.denominators, 1)[contexts]
     rows, places = layout.frequent.find(grams, len(entries))
     counts[rows], denominators[rows] = (layout.frequent.column(n)[places] for n in range(2))
     return counts, denominators, contexts
@@ -298,7 +300,9 @@ def _answer(
     """A token takes its n-gram's probability, or its context's weight and asks the order below."""
     for _, resident, packets in by_shard(batches):
         shard = Shard(resident, layout.order)
-        for rows, *grams in unpack_in_lots(packets, _REQUESTS_AT_ONCE):
+        for lot in unpack_in_lots(packets, _REQUESTS_AT_ONCE):
+            order = sort_order(lot[1:3])
+            rows, *grams = (column.take(order) for column in lot)
             counts, denominators, contexts = _read_counts(layout, shard, grams)
             terms = np.append(shard.log_weights, 0.0)[contexts]
             split, places = layout.split_weights.find(grams[:-1], len(rows))

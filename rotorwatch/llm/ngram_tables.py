@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 
-from rotorwatch.llm.arrays import hash_rows, mix, run_starts, sort_order
+from rotorwatch.llm.arrays import hash_rows, mix, offsets_of, run_starts, sort_order
 from rotorwatch.llm.packets import pack, shard_of, unpack
 
 Grams = Sequence[np.ndarray]
@@ -23,26 +23,28 @@ _ID_BITS = 38
 
 
 class GramIndex:
-    """Exact lookup among distinct n-grams, word by word as in a trie."""
+    """Exact lookup among sorted distinct n-grams, word by word as in a trie."""
 
     def __init__(self, grams: Grams, size: int):
         self._levels, self._size = [], size
         nodes = np.zeros(size, np.int64)
         for column in grams:
-            nodes, edges = pd.factorize(mix(nodes << _ID_BITS | column))
-            self._levels.append(pd.Index(edges))
+            edges = nodes << _ID_BITS | column
+            is_new = np.diff(edges, prepend=-1) != 0
+            self._levels.append(edges[is_new])
+            nodes = np.cumsum(is_new) - 1
 
     def find(self, grams: Grams, size: int) -> np.ndarray:
-        """The row of each of `size` n-grams, or -1."""
+        """The row of each of `size` n-grams, or -1. It is fastest if they are roughly sorted."""
         nodes = np.full(size, 0 if self._size else -1)
-        for level, column in zip(self._levels, grams):
-            nodes = level.get_indexer(mix(nodes << _ID_BITS | column))
+        for edges, column in zip(self._levels, grams):
+            nodes = _follow(edges, nodes, column)
         return nodes
 
 
 @dataclass(frozen=True)
 class FewGrams:
-    """A short list of n-grams with numbers for each, which every task is given."""
+    """A short sorted list of n-grams with numbers for each, which every task is given."""
 
     grams: list[list[int]] = field(default_factory=list)
     values: list[list[float]] = field(default_factory=list)
@@ -50,8 +52,13 @@ class FewGrams:
     def find(self, grams: Grams, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of `size` n-grams are listed, and at which places of the list."""
         listed = np.array(self.grams, np.int64).reshape(len(self.grams), len(grams))
-        places = GramIndex(listed.T, len(listed)).find(grams, size)
-        return np.flatnonzero(places >= 0), places[places >= 0]
+        # Frequent words have the lowest ids, so a comparison rules out most n-grams.
+        possible = np.ones(size, bool)
+        for column, highest in zip(grams, listed.max(axis=0, initial=-1)):
+            possible &= column <= highest
+        rows = np.flatnonzero(possible)
+        places = GramIndex(listed.T, len(listed)).find([ids[rows] for ids in grams], len(rows))
+        return rows[places >= 0], places[places >= 0]
 
     def column(self, number: int) -> np.ndarray:
         """One of the numbers of each listed n-gram."""
@@ -98,12 +105,12 @@ class Shard:
         self.log_weights = weights.view(np.float64)[choices]
         self.context_of = np.repeat(np.arange(len(sizes)), sizes)
         self._context_index = GramIndex(self.contexts, len(sizes))
-        self._word_index = pd.Index(mix(self.context_of << _ID_BITS | self.words))
+        self._edges = self.context_of << _ID_BITS | self.words
 
     def find(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
         """The number of each n-gram's context and its own; -1 where there is none."""
         contexts = self._context_index.find(grams[:-1], len(grams[-1]))
-        return contexts, self._word_index.get_indexer(mix(contexts << _ID_BITS | grams[-1]))
+        return contexts, _follow(self._edges, contexts, grams[-1])
 
 
 def build_shard(
@@ -114,7 +121,7 @@ def build_shard(
     With it come ids, count and denominator of the n-grams that occur over `crowd` times.
     """
     order = sort_order(grams)
-    grams, counts, lower = [column[order] for column in grams], counts[order], lower[order]
+    *grams, counts, lower = (column.take(order) for column in (*grams, counts, lower))
     starts = run_starts(grams[:-1], len(counts))
     sizes, contexts = np.diff(starts, append=len(counts)), [col[starts] for col in grams[:-1]]
 
@@ -133,23 +140,24 @@ def build_shard(
 
 
 def add_up(grams: Grams, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct n-grams in sorted order, with the sum of the counts of each."""
-    order = sort_order(grams)
-    grams = [column[order] for column in grams]
+    """The distinct n-grams in the order of their suffixes, with the sum of the counts of each."""
+    order = sort_order([*grams[1:], grams[0]])
+    *grams, counts = (column.take(order) for column in (*grams, counts))
     starts = run_starts(grams, len(order))
-    return [column[starts] for column in grams], np.add.reduceat(counts[order], starts)
+    sums = np.diff(offsets_of(counts)[starts], append=counts.sum())
+    return [column.take(starts) for column in grams], sums
 
 
 def context_sums(
     contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray, highest_count: int
 ) -> np.ndarray:
     """Per context, all that its weight depends on. Parts of a context can be added up."""
-    sums = np.zeros((contexts.max(initial=-1) + 1, SEEN_ONCE + highest_count))
-    sums[:, TOTAL] = np.bincount(contexts, counts)
-    sums[:, LOWER_MASS] = np.bincount(contexts, lower)
-    for count in range(1, highest_count + 1):
-        sums[:, SEEN_ONCE + count - 1] = np.bincount(contexts[counts == count], minlength=len(sums))
-    return sums
+    size = contexts.max(initial=-1) + 1
+    sums = np.zeros((SEEN_ONCE + highest_count + 1, size))
+    sums[TOTAL], sums[LOWER_MASS] = np.bincount(contexts, counts), np.bincount(contexts, lower)
+    kinds = SEEN_ONCE + np.minimum(counts - 1, highest_count)
+    np.add.at(sums.reshape(-1), kinds * size + contexts, 1.0)
+    return sums[:-1].T
 
 
 def good_turing_discounts(seen: Sequence[float]) -> list[float]:
@@ -176,3 +184,12 @@ def normalise(sums: np.ndarray, discounts: Sequence[float]) -> tuple[np.ndarray,
     denominators = sums[:, TOTAL] + extra
     weights = (freed + extra) / denominators / (1 - sums[:, LOWER_MASS])
     return denominators.astype(np.int64), np.log10(weights)
+
+
+def _follow(edges: np.ndarray, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The place among the sorted `edges` of each node's edge with its word, or -1."""
+    if not len(edges):
+        return np.full(len(nodes), -1)
+    wanted = nodes << _ID_BITS | words
+    places = np.searchsorted(edges, wanted)
+    return np.where(edges.take(places, mode="clip") == wanted, places, -1)

@@ -31,7 +31,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     for column in columns:
         base = column.min() if len(column) else 0
         rising = bool(np.all(column[1:] >= column[:-1]))
-        values = (np.diff(column, prepend=base) if rising else column - base).astype("<u8")
+        values = (np.diff(column, prepend=base) if rising else column - base).view("<u8")
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         parts.append(coder.compress(struct.pack(_HEADER, len(column), base, width, rising)))
         for position in range(width):
@@ -76,7 +76,7 @@ def unpack_in_lots(packets: Iterable[bytes], lot_size: int) -> Iterator[list[np.
 def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One packet for each shard that has records, which keep their order."""
     order = sort_order([shards])
-    shards, columns = shards[order], [column[order] for column in columns]
+    shards, columns = shards.take(order), [column.take(order) for column in columns]
     starts = run_starts([shards], len(shards))
     bounds = pairwise([*starts, len(shards)])
     packets = [pack([column[start:end] for column in columns]) for start, end in bounds]
