@@ -8,6 +8,7 @@ that it has not seen. One fold is kept from the trees and calibrates their outpu
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -26,7 +27,7 @@ from rotorwatch.sources.workspace import scratch_folder
 FOLDS = 4
 THRESHOLD = 0.5
 
-_CONFIDENCE_Z = 1.96
+_Z = 1.96
 _MIN_LIFT = 0.3
 _LEXICON = "term LONG, weight DOUBLE"
 
@@ -56,7 +57,7 @@ class ToxicityModel:
         small_table(spark, terms, _LEXICON).write.parquet(f"{path}/lexicon")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` stored."""
         lexicon = dict(spark.read.parquet(f"{path}/lexicon").collect())
         return cls(lexicon, PipelineModel.load(f"{path}/pipeline"))
@@ -111,10 +112,12 @@ def train_toxicity(
         fitting = calibrating = stored(described, f"{folder}/features")
         if len({(fold == 0, label) for fold, label in sizes}) == 4:
             fitting, calibrating = fitting.where("fold > 0"), fitting.where("fold = 0")
-        booster = GBTClassifier(maxIter=trees, maxDepth=tree_depth, stepSize=0.3, maxBins=64, seed=0)
-        boosted = booster.fit(fitting)
-        isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-        calibration = isotonic.fit(boosted.transform(calibrating))
+        boosted = GBTClassifier(
+            maxIter=trees, maxDepth=tree_depth, stepSize=0.3, maxBins=128, seed=0
+        ).fit(fitting)
+        calibration = IsotonicRegression(
+            featuresCol="probability", featureIndex=1, predictionCol="score"
+        ).fit(boosted.transform(calibrating))
     return ToxicityModel(lexicon, PipelineModel([boosted, calibration]))
 
 
@@ -128,21 +131,20 @@ def _features(text: Column, lexicon: Mapping[int, float]) -> Column:
 def _learn_lexicons(sample: DataFrame, prior: float, max_terms: int) -> list[dict[int, float]]:
     """The lexicon without each fold in turn, and last the one of all folds.
 
-    A term weighs the Wilson lower bound on the share of toxic texts among those that hold it, and
+    A term weighs the Wilson lower bound on the share of its evidence that toxic texts give, and
     is listed if that lies well above the `prior` share.
     """
-    toxic, z = F.col("label") == 1, _CONFIDENCE_Z
 
     def weight(left_out: int) -> Column:
-        counted = F.col("fold") != left_out
-        hits, texts = F.count_if(counted & toxic), F.count_if(counted)
-        spread = z * F.sqrt(F.try_divide(hits * (texts - hits), texts) + z * z / 4)
-        bound = (hits + z * z / 2 - spread) / (texts + z * z)
+        evidence = F.when(F.col("fold") != left_out, F.col("evidence"))
+        toxic, total = F.sum(evidence * F.col("label")), F.sum(evidence)
+        spread = _Z * F.sqrt(toxic * (total - toxic) / total + _Z**2 / 4)
+        bound = F.round((toxic + _Z**2 / 2 - spread) / (total + _Z**2), 6)
         return F.when(bound >= prior + _MIN_LIFT * (1 - prior), bound)
 
-    terms = F.explode(F.arrow_udf(lexicon_terms, "array<long>")("text")).alias("term")
+    terms = F.arrow_udf(lexicon_terms, "array<struct<term: long, evidence: double>>")("text")
     surest = (
-        sample.select("fold", "label", terms)
+        sample.select("fold", "label", F.inline(terms))
         .groupBy("term")
         .agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights").isNotNull())

@@ -3,12 +3,13 @@
 import re
 import string
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rotorwatch.llm.arrays import Words, block_bounds
+from rotorwatch.llm.arrays import Words, block_bounds, offsets_of
 
 # Common English insults and swear words. Other languages are covered by the learned lexicon.
 INSULTS = """
@@ -27,6 +28,8 @@ SECOND_PERSON = """
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*._-")
 
 STEM_LENGTHS = (4, 5, 6, 7)
+MAX_EVIDENCE = 3
+USUAL_WORDS = 200
 STRONG_WEIGHT = 0.8
 BURST_WORDS = 100
 
@@ -37,6 +40,7 @@ FEATURES = (
     *(f"{name}_rate" for name in _COUNTED + _RATED),
     "abuse",
     "abuse_rate",
+    "sure_abuse_rate",
     "worst_word",
     "abuse_variety",
     "abuse_burst",
@@ -50,16 +54,24 @@ _DISGUISED = rf"\pL[013457@$!*]|[013457]\pL|^\pL[._-]\pL[._-]\pL|{_TRIPLED}"
 
 
 def lexicon_terms(texts: pa.Array) -> pa.Array:
-    """For each text, the hashes of its distinct terms: its words and their `STEM_LENGTHS` prefixes."""
-    lists = []
+    """For each text its terms, which are its words and their prefixes, as a hash and as evidence.
+
+    A term is evidence as often as it occurs, up to `MAX_EVIDENCE` times. It counts for less in a
+    long text, which holds many words by chance.
+    """
+    sizes, found, evidence = [], [np.zeros(0, np.int64)], [np.zeros(0)]
     for bounds in block_bounds(texts):
         words = Words.of(texts[bounds])
         coded = words.spelled().dictionary_encode()
-        terms, codes = _terms(_plain(coded.dictionary)[0]), coded.indices.to_numpy()
-        for start, end in zip(words.offsets, words.offsets[1:]):
-            found = np.sort(terms[:, codes[start:end]], axis=None)
-            lists.append(found[(np.diff(found, prepend=0) != 0) & (found != 0)])
-    return pa.array(lists, pa.list_(pa.int64()))
+        terms, codes = _terms(_plain(coded.dictionary)[0]).T.copy(), coded.indices.to_numpy()
+        for start, end in pairwise(words.offsets):
+            used = terms[codes[start:end]]
+            distinct, counts = np.unique(used[used != 0], return_counts=True)
+            sizes.append(len(distinct))
+            found.append(distinct)
+            evidence.append(np.minimum(counts / max((end - start) / USUAL_WORDS, 1), MAX_EVIDENCE))
+    entries = pa.record_batch({"term": np.concatenate(found), "evidence": np.concatenate(evidence)})
+    return pa.ListArray.from_arrays(offsets_of(sizes), entries.to_struct_array())
 
 
 def dense_features(texts: pa.Array, lexicon: Mapping[int, float]) -> pa.Array:
@@ -145,6 +157,7 @@ def _features(texts: pa.Array, lexicon: Mapping[int, float]) -> np.ndarray:
             *(summed(owners, traits[name][codes]) / lengths for name in _COUNTED + _RATED),
             abuse,
             abuse / lengths,
+            summed(owners[hits], weights**3) / (lengths + USUAL_WORDS / 10),
             peak(weights),
             summed(owners[hits[distinct]], weights[distinct]),
             peak(so_far[burst_ends] - so_far[:-1]),
