@@ -14,7 +14,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Automaton:
-    """Per state and symbol, the next state and the log10 probability; the last symbol is the end."""
+    """Next state and log10 probability per state and symbol; the last symbol is the end."""
 
     successors: np.ndarray
     log_probabilities: np.ndarray

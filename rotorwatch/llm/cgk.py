@@ -2,9 +2,10 @@
 
 After Chakraborty, Goldenberg and Koucký, "Streaming algorithms for embedding and computing edit
 distance in the low distance regime" (2016). A walk writes the symbol under its pointer at each step
-and moves on if a random bit of that step and symbol says so. Two walks that an edit drove apart drift
-until they meet, and then stay together, so few edits give a small Hamming distance. A hash table
-samples some coordinates of one walk. Symbols are non-zero 32-bit numbers; zero pads a short row.
+and moves on if a random bit of that step and symbol says so. Two walks that an edit drove apart
+drift until they meet, and then stay together, so few edits give a small Hamming distance. A hash
+table samples some coordinates of one walk. Symbols are non-zero 32-bit numbers; zero pads a short
+row.
 """
 
 from collections import defaultdict
@@ -33,7 +34,7 @@ class CgkHashes:
 
     @classmethod
     def for_recall(cls, length: int, edits: int, recall: float) -> Self:
-        """Add rounds until `recall` of simulated windows with `edits` edits meet their originals."""
+        """Add rounds until `recall` of trial windows with `edits` edits meet their originals."""
         random = np.random.default_rng(length)
         originals = random.integers(1, 1 << 32, (_TRIALS, length), np.uint32)
         edited = np.array([_edited(row, edits, random) for row in originals], np.uint32)
@@ -65,7 +66,7 @@ class CgkHashes:
 
 
 def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
-    """The symbols that walks write, by step, walk and row; `coins` has a number per step and walk."""
+    """The symbols written, by step, walk and row; `coins` has a number per step and walk."""
     symbols = np.pad(windows, [(0, 0), (0, 1)]).ravel()
     pointers = np.tile(np.arange(len(windows)) * (windows.shape[1] + 1), (coins.shape[1], 1))
     walked = np.empty((*coins.shape, len(windows)), np.uint32)
@@ -76,14 +77,14 @@ def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
 
 
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
-    """The least edit distance from `pattern` to a part of `text`, with that part's start and end."""
+    """The least edit distance from `pattern` to a part of `text`, and its start and end."""
     distance, end = min(_distances_by_end(pattern, text))
     _, length = min(_distances_by_end(pattern[::-1], text[:end][::-1]))
     return distance, end - length, end
 
 
 def _distances_by_end(pattern: Sequence[int], text: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Myers' bit-vector search (1999): the best distance of a part of `text` at each of its ends."""
+    """Myers' bit-vector search (1999): the best distance of a part of `text` at each end."""
     places = defaultdict(int)
     for place, symbol in enumerate(pattern):
         places[symbol] |= 1 << place
@@ -101,7 +102,7 @@ def _distances_by_end(pattern: Sequence[int], text: Sequence[int]) -> Iterator[t
 
 
 def _edited(original: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
-    """A window on a copy with random insertions, deletions and substitutions, and other text after."""
+    """A window on a copy with random insertions, deletions and substitutions, then other text."""
     symbols = original.tolist()
     fresh = random.integers(1, 1 << 32, 2 * edits).tolist()
     for kind, share in zip(random.integers(0, 3, edits).tolist(), random.random(edits).tolist()):

@@ -3,9 +3,10 @@
     chat := BEGIN turn*
     turn := OPEN(role) content CLOSE(role) | OTHER_ROLE content OTHER_TEXT content OTHER_END
 
-Each turn is rendered, parsed again and compared with its source. While the two differ, it is escaped
-more strongly, so a harmless text stays exactly as it was. The escape is a backslash after the first
-character of a control string, which leaves no control string for a tokenizer to find in the content.
+Each turn is rendered, parsed again and compared with its source. While the two differ, it is
+escaped more strongly, so a harmless text stays exactly as it was. The escape is a backslash after
+the first character of a control string, which leaves no control string for a tokenizer to find in
+the content.
 """
 
 import hashlib
@@ -94,8 +95,10 @@ class ChatTemplate:
         initial = "[" + re.escape("".join(sorted({mark[0] for mark in self.controls}))) + "]"
         self._control = re.compile(control)
         self._escape = re.compile(f"(?<={initial}){re.escape(ESCAPE)}")
-        # After what an escape is put: nothing, the start of a control string, whatever could be one.
-        self._strengths = [re.compile(after) for after in ("(?!)", f"(?={control}){initial}", initial)]
+        # An escape follows nothing, the start of a control string, or whatever could start one.
+        self._strengths = [
+            re.compile(after) for after in ("(?!)", f"(?={control}){initial}", initial)
+        ]
 
     def parse(self, rendered: str) -> list[ParsedTurn]:
         """Read the turns of a rendering from left to right, without backtracking."""

@@ -1,9 +1,10 @@
 """Compact windows: all passages of a text that share a min-hash, stated as one interval.
 
 After Peng, Wang and Deng, "Near-duplicate sequence search at scale for large language model
-memorization evaluation" (2023). In the Cartesian tree of a text's token hashes, a node is the minimum
-of its range, and so the min-hash of every passage in that range that contains it. Only nodes whose
-range can hold a whole passage are built: about two per passage length. Tokens are word shingles.
+memorization evaluation" (2023). In the Cartesian tree of a text's token hashes, a node is the
+minimum of its range, and so the min-hash of every passage in that range that contains it. Only
+nodes whose range can hold a whole passage are built: about two per passage length. Tokens are word
+shingles.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ _SCRAMBLE = 0x9E3779B1
 
 
 class Windows(NamedTuple):
-    """The passages of `text` that start at the words `first` to `last` have the min-hash `signature`."""
+    """The passages of `text` that start at words `first` to `last` have min-hash `signature`."""
 
     text: np.ndarray
     first: np.ndarray
@@ -51,7 +52,9 @@ def compact_windows(words: Words, shingle_words: int, passage_words: int, hashes
             least = np.minimum.reduceat(keys[: high[-1] + 1], _interleaved(low, high))[::2]
             roots = words.offsets[texts] + (least * unscramble & _LOW_HALF).view(np.int64)
             first, last = np.maximum(low, roots - width + 1), np.minimum(roots, high - width)
-            found.append(Windows(texts, first, last, mix(shingles[roots] ^ multiplier).view(np.int64)))
+            found.append(
+                Windows(texts, first, last, mix(shingles[roots] ^ multiplier).view(np.int64))
+            )
             texts = texts.repeat(2)
             low, high = _interleaved(low, roots + 1), _interleaved(roots, high)
     return Windows(*map(np.concatenate, zip(*found)))
@@ -60,7 +63,7 @@ def compact_windows(words: Words, shingle_words: int, passage_words: int, hashes
 def similar_spans(
     ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Spans of `ours` whose set of tokens has the Jaccard `similarity` with that of a span of `theirs`.
+    """Spans of `ours` whose token set has the Jaccard `similarity` with a span of `theirs`.
 
     A span has `min_length` tokens or more, and begins and ends on a shared one. Where the whole is
     not similar enough, the longest stretch of unshared tokens is cut out and both sides are tried.
@@ -79,9 +82,13 @@ def similar_spans(
             continue
         gap, other_gap = _longest_gap(places), _longest_gap(other_places)
         if len(gap) >= len(other_gap):
-            pending += [(start, one[: gap.start], other), (start + gap.stop, one[gap.stop :], other)]
+            pending += [
+                (start, one[: gap.start], other), (start + gap.stop, one[gap.stop :], other)
+            ]
         else:
-            pending += [(start, one, other[: other_gap.start]), (start, one, other[other_gap.stop :])]
+            pending += [
+                (start, one, other[: other_gap.start]), (start, one, other[other_gap.stop :])
+            ]
 
 
 def _longest_gap(places: list[int]) -> range:

@@ -1,9 +1,10 @@
 """Find benchmark items in the corpus, even where some of their words were changed.
 
 Items are grouped by length, and a window of each group's length starts at every word of every text.
-Windows that hold too few of the group's word pairs provably match nothing and are skipped. The others
-are embedded and hashed by `cgk`, and each item that they meet in a table is verified by exact edit
-distance. The benchmark is the query set: it is broadcast in blocks, and the corpus is not shuffled.
+Windows that hold too few of the group's word pairs provably match nothing and are skipped. The
+others are embedded and hashed by `cgk`, and each item that they meet in a table is verified by
+exact edit distance. The benchmark is the query set: it is broadcast in blocks, and the corpus is
+not shuffled.
 """
 
 import string
@@ -62,7 +63,9 @@ class LeakSearch:
         return int(words * self.max_edit_rate + 1e-9)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None
+) -> DataFrame:
     """One row for each row of `docs` and each `(item_id, text)` of `benchmark` that it leaks.
 
     It has `doc_id`, `text_hash`, `item_id`, and of the closest passage, the first if several tie,
@@ -71,8 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None
     Null ids are carried as they are, and null or empty texts neither leak nor are leaked.
     """
     search, spark = search or LeakSearch(), docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct()
-    items = items.withColumn("draw", F.xxhash64("item_id", "text"))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text())
+    items = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
     items = Series.of(items, [], ["draw"]).before(chars=total(F.length("text") + 1)).rows
     items = stored(items.withColumn("block", F.floor(F.col("chars") / search.block_chars)))
 
@@ -98,7 +101,9 @@ class _Tokens:
     def __init__(self, texts: pa.Array):
         folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()]
         spaced = pc.replace_substring_regex(pa.array(folded, pa.string()), _OTHER_SEPARATOR, " ")
-        self.words = Words.of(pc.replace_substring_regex(spaced, _UNSPACED_SCRIPT, r" \0 "), _WORD_BYTES)
+        self.words = Words.of(
+            pc.replace_substring_regex(spaced, _UNSPACED_SCRIPT, r" \0 "), _WORD_BYTES
+        )
         self.hashes = self.words.hashes()
         self.symbols = self.hashes.astype(np.uint32) | np.uint32(1)
         pairs = mix(self.hashes[:-1]) + self.hashes[1:]
@@ -123,7 +128,9 @@ class _LengthGroup:
         # An edit spoils at most two of a window's word pairs.
         self.min_pairs = length - 1 - 2 * edits
         lots = np.array_split(origins, len(origins) // _WINDOWS_AT_ONCE + 1)
-        keys = np.hstack([np.vstack(list(self.hashes.keys(items.windows(lot, length)))) for lot in lots])
+        keys = np.hstack(
+            [np.vstack(list(self.hashes.keys(items.windows(lot, length)))) for lot in lots]
+        )
         owners, keys = np.broadcast_to(origins, keys.shape)[keys != 0], keys[keys != 0]
         self._owners = owners[np.argsort(keys)]
         keys, self._sizes = np.unique(keys, return_counts=True)
@@ -162,13 +169,17 @@ class _ItemIndex:
                 count = -((first - end) // MAX_PIECE_WORDS)
                 cuts = (first + (end - first) * n // count for n in range(count + 1))
                 for piece in map(lambda bounds: range(*bounds), pairwise(cuts)):
-                    pieces[WINDOW_LENGTHS[bisect_right(WINDOW_LENGTHS, len(piece)) - 1]].append(piece)
+                    pieces[
+                        WINDOW_LENGTHS[bisect_right(WINDOW_LENGTHS, len(piece)) - 1]
+                    ].append(piece)
 
         self.groups, self.groups_of_pair = [], np.zeros(1 << _PAIR_BITS, np.uint32)
         for bit, (length, group) in enumerate(pieces.items()):
             origins = np.array([piece.start for piece in group])
             edits = search.edits_in(max(map(len, group)))
-            self.groups.append(_LengthGroup(self.items, origins, length, edits, search.target_recall))
+            self.groups.append(
+                _LengthGroup(self.items, origins, length, edits, search.target_recall)
+            )
             for piece in group:
                 self.groups_of_pair[self.items.pairs[piece.start : piece.stop - 1]] |= 1 << bit
 

@@ -1,4 +1,4 @@
-"""Ready-to-run corpus jobs. Each takes `(spark, data_dir)` and applies one operator to a whole table.
+"""Ready-to-run corpus jobs. Each takes `(spark, data_dir)` and applies one operator to a table.
 
 A `*_SQL` constant beside a job states its result, or the columns that SQL can state, for DuckDB.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rotorwatch.llm.corpus import in_fold, read_corpus_table
 from rotorwatch.llm.decontamination import find_leaks
 from rotorwatch.llm.exact_dedup import exact_duplicates
-from rotorwatch.llm.katz import train_katz
+from rotorwatch.llm.katz_training import train_katz
 from rotorwatch.llm.line_dedup import remove_repeated_lines
 from rotorwatch.llm.packing import pack_documents
 from rotorwatch.llm.secret_scan import BASE_PATTERNS, learn_formats, scan_secrets
@@ -99,7 +99,8 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_COPIES_SQL = """
 WITH normalised AS (
     SELECT doc_id,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        translate(coalesce(text, ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -129,7 +130,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it holds with at most a fifth of their words changed.
+    """Per document, the benchmark items that it holds with up to a fifth of their words changed.
 
     A model that was trained on them would pass the benchmark from memory.
     """

@@ -1,8 +1,8 @@
 """A Katz backoff language model that is counted, stored and evaluated in partitioned tables.
 
 After Katz, "Estimation of probabilities from sparse data for the language model component of a
-speech recognizer" (1987). No n-gram is pruned. Below the unigrams, all mass that is left goes to the
-unknown word. A text starts in a context of end tokens.
+speech recognizer" (1987). No n-gram is pruned. Below the unigrams, all mass that is left goes to
+the unknown word. A text starts in a context of end tokens.
 
     corpus = encode_corpus(docs)
     model = train_katz(corpus, path="hdfs:///models/web")
@@ -11,7 +11,7 @@ unknown word. A text starts in a context of end tokens.
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
 
@@ -21,23 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm import ngram_tables as tables
-from rotorwatch.llm.arrays import hash_rows, mix, offsets_of, sort_order
+from rotorwatch.llm.arrays import mix, sort_order
 from rotorwatch.llm.corpus import stored
-from rotorwatch.llm.ngram_tables import FewGrams, Grams, Layout, Shard
-from rotorwatch.llm.packets import (
-    PACKETS,
-    by_shard,
-    deal,
-    gathered,
-    shard_of,
-    unpack,
-    unpack_all,
-    unpack_in_lots,
-)
-from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus
-from rotorwatch.sources.frames import small_table
-from rotorwatch.sources.workspace import new_folder, scratch_folder
+from rotorwatch.llm.ngram_tables import FewGrams, Layout, Shard
+from rotorwatch.llm.packets import PACKETS, by_shard, deal, gathered, shard_of, unpack_in_lots
+from rotorwatch.llm.vocabulary import EncodedCorpus, grams_of_blocks
+from rotorwatch.sources.workspace import scratch_folder
 
 _REQUESTS_AT_ONCE = 500_000
 
@@ -46,9 +35,6 @@ _TERM_UNIT = 2.0**-32
 _SHARDS_PER_SUM = 16
 _ANSWERS = f"{PACKETS}, backs_off BOOLEAN"
 
-# A task hands on packets for the next step, and beside them `value`s to be summed per `key`.
-_STEP = f"{PACKETS}, key LONG, value DOUBLE"
-
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -75,13 +61,18 @@ class KatzModel:
         """The `(word, uses, id)` of every training token."""
         return self.spark.read.parquet(f"{self.path}/vocabulary")
 
+    def table(self, order: int) -> DataFrame:
+        """One order's table as it is stored, with a packet per shard."""
+        reader = self.spark.read.schema(f"{PACKETS}, part LONG")
+        return reader.parquet(f"{self.path}/{order}-grams")
+
     def ngrams(self, order: int) -> DataFrame:
         """One order's table in readable form, with the backoff weight of each n-gram's context."""
         schema = "ids ARRAY<LONG>, count LONG, probability DOUBLE, backoff DOUBLE"
-        return self._table(order).mapInArrow(partial(_list_grams, self.layouts[order - 1]), schema)
+        return self.table(order).mapInArrow(partial(_list_grams, self.layouts[order - 1]), schema)
 
     def score(self, corpus: EncodedCorpus) -> DataFrame:
-        """The `corpus.documents()`, in this model's vocabulary, with their log10 probability `score`.
+        """The `documents()` of a corpus in this model's vocabulary, with log10 `score`.
 
         Every row is scored on its own, repeated or without an id; a null or empty text is one end
         token. Scores are always finite, and 0 under a model that saw no text. The top table is met
@@ -92,7 +83,7 @@ class KatzModel:
             answers = []
             for part in range(self.parts):
                 ask = partial(_ask_for_tokens, self.layouts[-1], self.parts, part)
-                table = self._table(order).where(F.col("part") == part)
+                table = self.table(order).where(F.col("part") == part)
                 looked_up = self._look_up(order, table, blocks.mapInArrow(ask, PACKETS))
                 answers.append(stored(looked_up, f"{folder}/part-{part}"))
             terms = self._log_terms(order, reduce(DataFrame.union, answers), folder)
@@ -100,11 +91,11 @@ class KatzModel:
         return corpus.documents().join(scores, "row").drop("row")
 
     def _log_terms(self, order: int, answers: DataFrame, folder: str) -> DataFrame:
-        """Katz's recursion: the terms that one order gave, and those of the tokens that back off."""
+        """Katz's recursion: the terms that one order gave, and those of tokens that back off."""
         terms = answers.where("NOT backs_off")
         if order == 1:
             return terms
-        lower = self._look_up(order - 1, self._table(order - 1), answers.where("backs_off"))
+        lower = self._look_up(order - 1, self.table(order - 1), answers.where("backs_off"))
         lower = stored(lower, f"{folder}/order-{order - 1}")
         return terms.union(self._log_terms(order - 1, lower, folder))
 
@@ -113,183 +104,13 @@ class KatzModel:
         answer = partial(_answer, self.layouts[order - 1], lower)
         return gathered(requests, table).mapInArrow(answer, _ANSWERS)
 
-    def _table(self, order: int) -> DataFrame:
-        return self.spark.read.schema(f"{PACKETS}, part LONG").parquet(f"{self.path}/{order}-grams")
-
-
-def train_katz(
-    corpus: EncodedCorpus,
-    order: int = 3,
-    discounted_counts: int = 5,
-    path: str | None = None,
-    shard_tokens: int = 1_000_000,
-    parts: int = 2,
-) -> KatzModel:
-    """Count all n-grams of the training rows up to `order`, and store the model at a new `path`.
-
-    Counts up to `discounted_counts` get Good-Turing discounts. A task holds one shard at a time,
-    which stems from about `shard_tokens` tokens; neither that nor `parts` changes a probability.
-    """
-    spark, uses = corpus.blocks.sparkSession, F.col("uses")
-    totals = corpus.vocabulary.agg(F.sum(uses), F.sum(F.when(F.col("id") == END_ID, uses))).first()
-    tokens, texts = (total or 0 for total in totals)
-    shards, crowd = tokens // shard_tokens + 1, shard_tokens // 4 + 1
-    model = KatzModel(spark, path or new_folder(spark, "katz"), min(parts, shards), tokens, [])
-
-    for length in range(1, order + 1):
-        uses_of = {(END_ID,) * (length - 1): texts if model.layouts else tokens}
-        if model.layouts:
-            frequent = model.layouts[-1].frequent
-            uses_of = dict(zip(map(tuple, frequent.grams), frequent.column(0))) | uses_of
-        contexts = sorted(uses_of)
-        widths = [[int(uses_of[context]) // crowd + 1] for context in contexts]
-        layout = Layout(length, shards, FewGrams(list(map(list, contexts)), widths))
-        model.layouts.append(_train_order(model, corpus, layout, discounted_counts, crowd))
-
-    stored(corpus.vocabulary, f"{model.path}/vocabulary")
-    layouts = json.dumps([asdict(layout) for layout in model.layouts])
-    summary = [{"parts": model.parts, "tokens": tokens, "layouts": layouts}]
-    stored(small_table(spark, summary, "parts INT, tokens LONG, layouts STRING"), f"{model.path}/summary")
-    return model
-
-
-def _train_order(
-    model: KatzModel, corpus: EncodedCorpus, layout: Layout, discounted_counts: int, crowd: int
-) -> Layout:
-    """Store the next order's table, and return its finished layout.
-
-    The n-grams are summed in the shards of their suffixes, where they pick up their probabilities
-    one order lower. They then move to the shards of their contexts, where the weights are made.
-    """
-    lower = model.layouts[-1] if model.layouts else None
-    width = tables.SEEN_ONCE + discounted_counts + 1
-    blocks = corpus.blocks.select("training", "n_tokens", "ids")
-    partial_counts = blocks.mapInArrow(partial(_count_blocks, layout, lower), PACKETS)
-    at_suffixes = gathered(partial_counts, model._table(lower.order) if lower else None)
-    with scratch_folder(model.spark) as folder:
-        merge = partial(_merge_counts, layout, lower, discounted_counts + 1)
-        counted = stored(at_suffixes.mapInArrow(merge, _STEP), folder)
-
-        sums = np.zeros((1 + len(layout.split_contexts.grams), width))
-        for cell, total in _values(counted).groupBy("key").sum("value").collect():
-            sums.flat[cell] = total
-        discounts = tables.good_turing_discounts(sums[0, tables.SEEN_ONCE :])
-        weights = zip(*(column.tolist() for column in tables.normalise(sums[1:], discounts)))
-        split_weights = FewGrams(layout.split_contexts.grams, list(map(list, weights)))
-        layout = replace(layout, discounts=discounts, split_weights=split_weights)
-
-        build = partial(_build_shards, layout, lower, crowd)
-        table = (
-            gathered(_packets(counted))
-            .mapInArrow(build, f"{PACKETS}, frequent ARRAY<ARRAY<LONG>>")
-            .withColumn("part", F.col("shard") % model.parts)
-        )
-        table = stored(table, f"{model.path}/{layout.order}-grams", ["part"])
-    listed = sorted(row for (row,) in table.select(F.explode("frequent")).collect())
-    frequent = FewGrams([row[:-2] for row in listed], [row[-2:] for row in listed])
-    return replace(layout, frequent=frequent)
-
-
-def _packets(step: DataFrame) -> DataFrame:
-    return step.where("shard IS NOT NULL")
-
-
-def _values(step: DataFrame) -> DataFrame:
-    return step.where("key IS NOT NULL").select("key", "value")
-
-
-def _packet_rows(packets: pa.RecordBatch) -> pa.RecordBatch:
-    blanks = [pa.nulls(len(packets), kind) for kind in (pa.int64(), pa.float64())]
-    return pa.record_batch([*packets.columns, *blanks], ["shard", "packet", "key", "value"])
-
-
-def _value_rows(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    blanks = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.binary())]
-    return pa.record_batch([*blanks, keys, values], ["shard", "packet", "key", "value"])
-
-
-def _blocks_of_grams(
-    order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.StructScalar, np.ndarray, Grams]]:
-    """Per block, for each token its document within the block and the n-gram that it ends."""
-    for block in (row for batch in batches for row in batch.to_struct_array()):
-        (ids,) = unpack(block["ids"].as_py())
-        lengths, grams = block["n_tokens"].values.to_numpy(), [ids]
-        while len(grams) < order:
-            grams.insert(0, np.roll(grams[0], 1))
-            grams[0][offsets_of(lengths)[:-1]] = END_ID
-        yield block, np.repeat(np.arange(len(lengths)), lengths), grams
-
-
-def _where_to_ask(layout: Layout, grams: Grams, spread_by: np.ndarray) -> np.ndarray:
-    """The shard of each n-gram. Any shard can answer for a frequent one, so those are spread."""
-    shards = layout.place(grams)
-    rows, places = layout.frequent.find(grams, len(shards))
-    shards[rows] = shard_of(hash_rows([places, spread_by[rows]], len(rows)), layout.shards)
-    return shards
-
-
-def _read_counts(
-    layout: Layout, shard: Shard, grams: Grams
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The count, 0 if unseen, and the denominator of each n-gram, and its context in the shard."""
-    contexts, entries = shard.find(grams)
-    counts = np.append(shard.counts, 0)[entries]
-    denominators = np.append(shard.denominators, 1)[contexts]
-    rows, places = layout.frequent.find(grams, len(entries))
-    counts[rows], denominators[rows] = (layout.frequent.column(n)[places] for n in range(2))
-    return counts, denominators, contexts
-
-
-def _count_blocks(
-    layout: Layout, lower: Layout | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block, documents, grams in _blocks_of_grams(layout.order, batches):
-        training = block["training"].values.to_numpy(zero_copy_only=False)[documents]
-        grams = [column[training] for column in grams]
-        grams, counts = tables.add_up(grams, np.ones_like(grams[0]))
-        shards = _where_to_ask(lower, grams[1:], grams[0]) if lower else layout.place(grams)
-        yield deal(shards, [*grams, counts])
-
-
-def _merge_counts(
-    layout: Layout, lower: Layout | None, highest_count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send on the summed n-grams; as values, the `context_sums` of all and of each split context."""
-    for _, resident, packets in by_shard(batches):
-        *grams, counts = unpack_all(packets)
-        grams, counts = tables.add_up(grams, counts)
-        suffixes, below = [], np.zeros(len(counts))
-        if lower:
-            suffixes = _read_counts(lower, Shard(resident, lower.order), grams[1:])[:2]
-            below = lower.probabilities(*suffixes)
-        yield _packet_rows(deal(layout.place(grams), [*grams, counts, *suffixes]))
-
-        rows, places = layout.split_contexts.find(grams[:-1], len(counts))
-        overall = tables.context_sums(np.zeros_like(counts), counts, below, highest_count)
-        split = tables.context_sums(places, counts[rows], below[rows], highest_count)
-        sums = np.concatenate([overall, split]).ravel()
-        yield _value_rows(np.flatnonzero(sums), sums[sums != 0])
-
-
-def _build_shards(
-    layout: Layout, lower: Layout | None, crowd: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for number, _, packets in by_shard(batches):
-        columns = unpack_all(packets)
-        grams, (counts, *suffixes) = columns[: layout.order], columns[layout.order :]
-        below = lower.probabilities(*suffixes) if lower else np.zeros(len(counts))
-        packet, frequent = tables.build_shard(layout, grams, counts, below, crowd)
-        listed = pa.array([frequent], pa.list_(pa.list_(pa.int64())))
-        yield pa.record_batch({"shard": [number], "packet": [packet], "frequent": listed})
-
 
 def _ask_for_tokens(
     layout: Layout, parts: int, part: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block, documents, grams in _blocks_of_grams(layout.order, batches):
+    for block, documents, grams in grams_of_blocks(layout.order, batches):
         rows = block["first_row"].as_py() + documents
-        shards = _where_to_ask(layout, grams, rows)
+        shards = layout.where_to_ask(grams, rows)
         due = np.flatnonzero(shards % parts == part)
         yield deal(shards[due], [column[due] for column in (rows, *grams)])
 
@@ -299,14 +120,11 @@ def _answer(
 ) -> Iterator[pa.RecordBatch]:
     """A token takes its n-gram's probability, or its context's weight and asks the order below."""
     for _, resident, packets in by_shard(batches):
-        shard = Shard(resident, layout.order)
+        shard = Shard(resident, layout)
         for lot in unpack_in_lots(packets, _REQUESTS_AT_ONCE):
             order = sort_order(lot[1:3])
             rows, *grams = (column.take(order) for column in lot)
-            counts, denominators, contexts = _read_counts(layout, shard, grams)
-            terms = np.append(shard.log_weights, 0.0)[contexts]
-            split, places = layout.split_weights.find(grams[:-1], len(rows))
-            terms[split] = layout.split_weights.column(1)[places]
+            counts, denominators, terms = shard.look_up(grams)
             seen = counts > 0
             terms[seen] = np.log10(layout.probabilities(counts[seen], denominators[seen]))
             sums = _per_row(rows, np.rint(terms / _TERM_UNIT).astype(np.int64))
@@ -314,7 +132,7 @@ def _answer(
             yield _answer_rows(deal(homes, sums), backs_off=False)
             if lower:
                 rows, *grams = (column[~seen] for column in (rows, *grams[1:]))
-                again = deal(_where_to_ask(lower, grams, rows), [rows, *grams])
+                again = deal(lower.where_to_ask(grams, rows), [rows, *grams])
                 yield _answer_rows(again, backs_off=True)
 
 
@@ -338,7 +156,7 @@ def _sum_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_grams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for packet in (packet for batch in batches for packet in batch["packet"]):
-        shard = Shard(packet.as_py(), layout.order)
+        shard = Shard(packet.as_py(), layout)
         of = shard.context_of
         ids = np.column_stack([*(column[of] for column in shard.contexts), shard.words]).ravel()
         yield pa.record_batch(

@@ -98,7 +98,9 @@ def _is_filled(line: Column) -> Column:
 
 
 def _numbers_of_filled(lines: Column) -> Column:
-    return F.array_compact(F.transform(lines, lambda line, number: F.when(_is_filled(line), number)))
+    return F.array_compact(
+        F.transform(lines, lambda line, number: F.when(_is_filled(line), number))
+    )
 
 
 def _line_ids(texts: DataFrame) -> DataFrame:

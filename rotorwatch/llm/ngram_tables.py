@@ -1,8 +1,9 @@
-"""The partitioned table of one n-gram order: where an n-gram lies, and what a task does with a shard.
+"""The partitioned table of one n-gram order: where an n-gram lies, and what a shard holds.
 
-An n-gram lies in the shard of its context, beside that context's backoff weight, so one lookup finds
-either its probability or the weight to back off with. A frequent context is spread over several
-shards by the word that follows it, and its weight is stored in each. N-grams are lists of id columns.
+An n-gram lies in the shard of its context, beside that context's backoff weight, so one lookup
+finds either its probability or the weight to back off with. A frequent context is spread over
+several shards by the word that follows it, and its weight is stored in each. N-grams are lists of
+id columns.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from rotorwatch.llm.packets import pack, shard_of, unpack
 
 Grams = Sequence[np.ndarray]
 
-# The columns of `context_sums`; from `SEEN_ONCE` on come the numbers of n-grams with count 1, 2, ...
+# The columns of `context_sums`; from `SEEN_ONCE` on, the numbers of n-grams with count 1, 2, ...
 TOTAL, LOWER_MASS, SEEN_ONCE = range(3)
 
 _ID_BITS = 38
@@ -90,6 +91,13 @@ class Layout:
         hashes[rows] += mix(grams[-1][rows]) % widths[places]
         return shard_of(hashes, self.shards)
 
+    def where_to_ask(self, grams: Grams, spread_by: np.ndarray) -> np.ndarray:
+        """As `place`, but frequent n-grams are spread, since any shard can answer for them."""
+        shards = self.place(grams)
+        rows, places = self.frequent.find(grams, len(shards))
+        shards[rows] = shard_of(hash_rows([places, spread_by[rows]], len(rows)), self.shards)
+        return shards
+
     def probabilities(self, counts: np.ndarray, denominators: np.ndarray) -> np.ndarray:
         """The discounted relative frequency of n-grams with these counts."""
         factors = np.array([0.0, *self.discounts, 1.0])
@@ -99,18 +107,28 @@ class Layout:
 class Shard:
     """The contexts of one shard with their weights, and the words that follow them with counts."""
 
-    def __init__(self, packet: bytes | None, order: int):
-        columns = unpack(packet) if packet else [np.zeros(0, np.int64)] * (order + 5)
-        *self.contexts, sizes, self.denominators, choices, weights, self.words, self.counts = columns
+    def __init__(self, packet: bytes | None, layout: Layout):
+        columns = unpack(packet) if packet else np.zeros((layout.order + 5, 0), np.int64)
+        *self.contexts, sizes, self.denominators, choices, weights = columns[:-2]
+        self.layout, (self.words, self.counts) = layout, columns[-2:]
         self.log_weights = weights.view(np.float64)[choices]
         self.context_of = np.repeat(np.arange(len(sizes)), sizes)
         self._context_index = GramIndex(self.contexts, len(sizes))
         self._edges = self.context_of << _ID_BITS | self.words
 
-    def find(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each n-gram's context and its own; -1 where there is none."""
-        contexts = self._context_index.find(grams[:-1], len(grams[-1]))
-        return contexts, _follow(self._edges, contexts, grams[-1])
+    def look_up(self, grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's count, 0 if unseen, and its context's denominator and log10 weight."""
+        size, frequent, split = len(grams[-1]), self.layout.frequent, self.layout.split_weights
+        contexts = self._context_index.find(grams[:-1], size)
+        counts = np.append(self.counts, 0)[_follow(self._edges, contexts, grams[-1])]
+        denominators = np.append(self.denominators, 1)[contexts]
+        log_weights = np.append(self.log_weights, 0.0)[contexts]
+
+        rows, places = frequent.find(grams, size)
+        counts[rows], denominators[rows] = frequent.column(0)[places], frequent.column(1)[places]
+        rows, places = split.find(grams[:-1], size)
+        log_weights[rows] = split.column(1)[places]
+        return counts, denominators, log_weights
 
 
 def build_shard(

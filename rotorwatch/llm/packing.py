@@ -1,7 +1,8 @@
 """Pack documents into training sequences of a fixed capacity, cutting only those that exceed it.
 
 The whole corpus is one packing problem. Spark counts the pieces of each length, `bin_plan` turns
-that histogram into patterns, and each piece finds its place from its rank among those of its length.
+that histogram into patterns, and each piece finds its place from its rank among those of its
+length.
 """
 
 import os

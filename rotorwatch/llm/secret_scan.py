@@ -59,7 +59,7 @@ _FOUND = pa.schema({"doc_id": pa.int64(), "secrets": pa.list_(pa.struct(_SPAN))}
 
 @dataclass(frozen=True)
 class Formats:
-    """Automata for ordinary tokens as found and in capitals, and one for each label of credentials."""
+    """Automata for ordinary tokens as found and in capitals, and one per label of credentials."""
 
     ordinary: list[Automaton]
     credentials: dict[str, Automaton]
@@ -75,8 +75,9 @@ def learn_formats(
     """Learn formats from the corpus, and from further `(label, text)` rows in `credentials`.
 
     In the corpus, the value of a base match is labelled with its kind and every other candidate is
-    ordinary. Each of the few labels is fitted on a uniform sample of at most `max_examples` distinct
-    tokens of up to `max_example_chars` characters. Only their shapes and hashes leave the tasks.
+    ordinary. Each of the few labels is fitted on a uniform sample of at most `max_examples`
+    distinct tokens of up to `max_example_chars` characters. Only their shapes and hashes leave the
+    tasks.
     """
     sample = partial(_sample_shapes, max_examples, max_example_chars)
     texts = texts_of(docs).select(F.lit(None).cast("string").alias("label"), "text")

@@ -4,10 +4,11 @@ Every distinct fingerprint gets a row of Hamming distances to fixed reference fi
 pivots. By the triangle inequality, two fingerprints within `r` bits differ by at most `r` in every
 coordinate of that row. Pairs that fail this test are discarded, and the survivors are verified.
 
-The table also spares Spark from forming all pairs. The pivots come in families: a random anchor, and
-satellites that differ from it in one bit each, with no bit used by two families. `r` differing bits
-touch at most `r` families, and in the others all coordinates shift alike. So close fingerprints meet
-in a cell, which is a choice of untouched families with their coordinates relative to the anchors.
+The table also spares Spark from forming all pairs. The pivots come in families: a random anchor,
+and satellites that differ from it in one bit each, with no bit used by two families. `r` differing
+bits touch at most `r` families, and in the others all coordinates shift alike. So close
+fingerprints meet in a cell, which is a choice of untouched families with their coordinates relative
+to the anchors.
 """
 
 from collections.abc import Iterator
@@ -185,7 +186,9 @@ def _link_tiles(max_distance: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     ends = np.searchsorted(tiles, tiles, "right")
     band_starts = np.append(run_starts([tiles, sides], len(batch)), len(batch))
     rows = np.flatnonzero(sides <= 0)
-    others = np.where(sides[rows], band_starts[np.searchsorted(band_starts, rows, "right")], rows + 1)
+    others = np.where(
+        sides[rows], band_starts[np.searchsorted(band_starts, rows, "right")], rows + 1
+    )
     while (inside := others < ends[rows]).any():
         rows, others = rows[inside], others[inside]
         survive = np.abs(table[rows] - table[others]).max(axis=1) <= max_distance

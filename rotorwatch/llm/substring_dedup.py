@@ -85,7 +85,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
         excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
         quoted = stored(
             candidates.join(named.withColumnRenamed("doc_id", "source_id"), "source_id").select(
-                "doc_id", F.struct("start", "end", "source_id", excerpt.alias("excerpt")).alias("one")
+                "doc_id", F.struct(
+                    "start", "end", "source_id", excerpt.alias("excerpt")
+                ).alias("one")
             )
         )
     suspects = quoted.groupBy("doc_id").agg(F.collect_list("one").alias("candidates"))

@@ -1,8 +1,8 @@
 """A generalised suffix array with its longest common prefixes, in DataFrame operations alone.
 
 After Manber and Myers, "Suffix arrays" (1993): once suffixes are ranked by their first `h` symbols,
-the pair of a suffix's rank and that of the suffix `h` places on ranks it by `2h`. A rank is the number
-of smaller suffixes, so it refines in place, and suffixes whose rank is final leave the loop.
+the pair of a suffix's rank and that of the suffix `h` places on ranks it by `2h`. A rank is the
+number of smaller suffixes, so it refines in place, and suffixes whose rank is final leave the loop.
 
 A position is a `(doc_id, place)` with consecutive places in a sequence. A symbol that occurs only
 once can be part of no repeat. It ends the suffixes that reach it and starts none.
@@ -24,8 +24,8 @@ POSITION = ["doc_id", "place"]
 class SuffixArray:
     """The `rank` of each position in `suffixes`, and in `entries` one row per distinct suffix.
 
-    An entry has its `rank`, the number of equal suffixes `size`, the `first` position of them, their
-    `length`, the rank of their first symbol `head`, and the `lcp` with the entry before it.
+    An entry has its `rank`, the number of equal suffixes `size`, the `first` position of them,
+    their `length`, the rank of their first symbol `head`, and the `lcp` with the entry before it.
     """
 
     suffixes: DataFrame
@@ -72,7 +72,9 @@ def _doubled(tied: DataFrame, everything: DataFrame, depth: int) -> DataFrame:
         F.col("rank").alias("next"),
         F.col("length").alias("more"),
     )
-    paired = stored(tied.drop("size").join(following, POSITION, "left").fillna({"next": -1, "more": 0}))
+    paired = stored(
+        tied.drop("size").join(following, POSITION, "left").fillna({"next": -1, "more": 0})
+    )
     pairs = paired.groupBy("rank", "next").agg(F.count("*").alias("size"))
     ranked = Series.of(pairs, ["rank"], ["next"], like=paired).before(ahead=total(F.col("size")))
     return stored(

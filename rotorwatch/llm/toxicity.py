@@ -1,8 +1,8 @@
-"""Score toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression.
+"""Score toxicity with gradient-boosted trees over dense features and isotonic calibration.
 
-Besides fixed word lists, the features use a lexicon that is learned from the labels. A training text
-is described by the lexicon of the other folds, so the trees learn how far it can be trusted on texts
-that it has not seen. One fold is kept from the trees and calibrates their output.
+Besides fixed word lists, the features use a lexicon that is learned from the labels. A training
+text is described by the lexicon of the other folds, so the trees learn how far it can be trusted on
+texts that it has not seen. One fold is kept from the trees and calibrates their output.
 """
 
 from collections.abc import Mapping

@@ -1,4 +1,4 @@
-"""The dense features from which toxicity is judged. Each distinct word of a block is examined once."""
+"""The dense features of toxicity. Each distinct word of a block of texts is examined once."""
 
 import re
 import string
@@ -16,7 +16,9 @@ INSULTS = """
     clown coward creep cretin disgusting dumb dumbass fool freak garbage hate idiot idiots imbecile
     jerk liar loser losers moron morons pathetic pig scum stupid trash ugly useless vermin worthless
 """.split()
-PROFANITY = "arse asshole bastard bitch bullshit crap damn dick fuck fucking piss prick shit".split()
+PROFANITY = """
+    arse asshole bastard bitch bullshit crap damn dick fuck fucking piss prick shit
+""".split()
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = """

@@ -92,6 +92,19 @@ def encode_corpus(
     return EncodedCorpus(encoded, vocabulary)
 
 
+def grams_of_blocks(
+    order: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.StructScalar, np.ndarray, list[np.ndarray]]]:
+    """Per block, for each token its document within the block and the n-gram that it ends."""
+    for block in (row for batch in batches for row in batch.to_struct_array()):
+        (ids,) = unpack(block["ids"].as_py())
+        lengths, grams = block["n_tokens"].values.to_numpy(), [ids]
+        while len(grams) < order:
+            grams.insert(0, np.roll(grams[0], 1))
+            grams[0][offsets_of(lengths)[:-1]] = END_ID
+        yield block, np.repeat(np.arange(len(lengths)), lengths), grams
+
+
 def _with_ids(words: DataFrame) -> DataFrame:
     rarity = F.when(F.col("word") == END_WORD, -(2**62)).otherwise(-F.col("uses"))
     ranked = numbered(words.withColumn("rarity", rarity), ["rarity", "word"], "rank")

@@ -12,7 +12,9 @@ from rotorwatch.llm.corpus import TABLES
 from tests.support import table, tuples
 
 TEMPLATE = ChatTemplate()
-HOSTILE = st.lists(st.sampled_from([*sorted(TEMPLATE.controls), *"<[\\/s>é \n", "INST]"])).map("".join)
+HOSTILE = st.lists(
+    st.sampled_from([*sorted(TEMPLATE.controls), *"<[\\/s>é \n", "INST]"])
+).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | HOSTILE
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 

@@ -31,7 +31,9 @@ def edited(random: Random, item: list[str], edits: int) -> list[str]:
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90)
+)
 def test_the_closest_passage_has_the_least_edit_distance(pattern, text):
     distance, start, end = closest_passage(pattern, text)
     assert distance == edit_distance(pattern, text, True) == edit_distance(pattern, text[start:end])
@@ -54,7 +56,9 @@ def test_leaks_at_the_edit_limit_are_found_and_none_beyond_it(spark):
         number = doc_id % len(items)
         limit = len(items[number]) // 5
         variant = edited(random, items[number], random.choice([0, limit, limit, 2 * limit + 1]))
-        text = [*words(random, random.choice([0, 9])), *variant, *words(random, random.choice([0, 9]))]
+        text = [
+            *words(random, random.choice([0, 9])), *variant, *words(random, random.choice([0, 9]))
+        ]
         rows.append((doc_id, " ".join(text)))
         if (distance := edit_distance(items[number], text, True)) <= limit:
             expected.add((doc_id, number, distance))

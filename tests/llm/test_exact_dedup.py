@@ -25,7 +25,9 @@ def test_groups_are_whole_across_partitions_and_batches(spark, setting, keep, ch
     expected = []
     for digest, ids in groups.items():
         keeper = choose((n for n in ids if n is not None), default=None)
-        expected += [(n, keeper, len(ids), at == ids.index(keeper), digest) for at, n in enumerate(ids)]
+        expected += [
+            (n, keeper, len(ids), at == ids.index(keeper), digest) for at, n in enumerate(ids)
+        ]
 
     docs = documents(spark, rows)
     assert tuples(exact_duplicates(docs, keep).drop("text_hash")) == in_order(expected)

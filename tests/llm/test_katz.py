@@ -8,7 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.katz import KatzModel, train_katz
+from rotorwatch.llm.katz import KatzModel
+from rotorwatch.llm.katz_training import train_katz
 from rotorwatch.llm.vocabulary import UNKNOWN_ID, encode_corpus
 from tests.llm.samples import documents, in_order, odd_rows, words
 
@@ -83,7 +84,9 @@ def model(corpus):
 
 def test_scores_equal_the_plain_recursion(rows, corpus, model):
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5]
-    probability, counts = plain_katz(training), Counter(t for text in training for t in tokens(text))
+    probability, counts = plain_katz(training), Counter(
+        t for text in training for t in tokens(text)
+    )
     smoothed_total = counts.total() + len(counts) + 1
     expected = [
         (
@@ -116,7 +119,9 @@ def test_the_stored_probabilities_after_any_context_sum_to_one(model):
 
     split = [tuple(ids) for layout in model.layouts for ids in layout.split_contexts.grams]
     for context in [*split, *Random(2).sample(sorted(weights), 50), (UNKNOWN_ID, 5)]:
-        assert math.fsum(probability((*context, word)) for word in vocabulary) == pytest.approx(1, 1e-12)
+        assert math.fsum(
+            probability((*context, word)) for word in vocabulary
+        ) == pytest.approx(1, 1e-12)
 
 
 def test_a_reopened_model_prefers_held_out_text_to_its_words_shuffled(spark, rows, model):
@@ -134,4 +139,6 @@ def test_a_reopened_model_prefers_held_out_text_to_its_words_shuffled(spark, row
 def test_without_training_text_every_score_is_zero(spark, given):
     corpus = encode_corpus(documents(spark, given), training=F.lit(False))
     scores = train_katz(corpus, order=2).score(corpus).collect()
-    assert [(row.n_known, row.unigram_score, row.score) for row in scores] == [(0, 0, 0)] * len(given)
+    assert [
+        (row.n_known, row.unigram_score, row.score) for row in scores
+    ] == [(0, 0, 0)] * len(given)

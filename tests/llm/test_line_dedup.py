@@ -51,7 +51,9 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
 def test_later_copies_of_runs_go(spark, uncut, min_lines):
     random = Random(min_lines)
     lines = [*"abcde", "A", "", " ", "é😀"]
-    texts = ["\n".join(random.choices([*lines, f"own {n}"], k=random.randint(1, 12))) for n in range(60)]
+    texts = [
+        "\n".join(random.choices([*lines, f"own {n}"], k=random.randint(1, 12))) for n in range(60)
+    ]
     rows = [*enumerate([*texts, "x\n" * 7, "p\n\nq\nr\ns", "p\nq\n\nr\nt"], -3), *odd_rows()]
     rows.append((None, "p\nq\nr"))
     result = remove_repeated_lines(documents(spark, rows), min_lines)

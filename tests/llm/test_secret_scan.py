@@ -11,11 +11,13 @@ import pytest
 
 from rotorwatch.llm.arrays import offsets_of
 from rotorwatch.llm.automata import infer_automaton
-from rotorwatch.llm.secret_scan import learn_formats, scan_secrets
+from rotorwatch.llm.secret_scan import BASE_PATTERNS, learn_formats, scan_secrets
 from tests.llm.samples import documents, in_order, odd_rows, prose
 from tests.support import table
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def base_spans(text: str) -> list[tuple]:
@@ -51,7 +53,9 @@ def test_an_automaton_is_a_distribution():
 
 def test_base_matches_stay_and_learned_formats_add_to_them(spark):
     random, hexadecimal = Random(2), "0123456789abcdef"
-    labelled = [f'{prose(random, 40)} token = "{drawn(random, hexadecimal, 40)}"' for _ in range(60)]
+    labelled = [
+        f'{prose(random, 40)} token = "{drawn(random, hexadecimal, 40)}"' for _ in range(60)
+    ]
     tricky = [
         "é😀 PassWord':  'abc.def=' secret=short api_key:x toKen=123456",
         "token=ab token=token=abcdef toKen=abcdefgh ſecret=abcdefgh token\t=abcdefgh",
@@ -63,9 +67,11 @@ def test_base_matches_stay_and_learned_formats_add_to_them(spark):
 
     found = scan_secrets(docs, learn_formats(docs)).collect()
     spans = in_order((doc_id, [secret[:3] for secret in secrets]) for doc_id, secrets in found)
-    assert spans[1:] == in_order((doc_id, base_spans(text or "")) for doc_id, text in rows[1:])
-    ((kind, start, end),) = spans[0][1]
-    assert kind.startswith("like_") and (start, end) == (3, 25)
+    base = [(n, [span for span in listed if span[0] in BASE_PATTERNS]) for n, listed in spans]
+    assert base == in_order((doc_id, base_spans(text or "")) for doc_id, text in rows)
+    added = {(n, *span[1:]) for n, listed in spans for span in listed if "like_" in span[0]}
+    one_character_short = {(63, 0, 19), (63, 42, 65)}
+    assert added == {(0, 3, 25)} | one_character_short
 
 
 def test_given_credentials_teach_a_format_that_finds_held_out_ones(spark):

@@ -45,7 +45,9 @@ def test_near_copies_of_passages_go_and_everything_else_stays(spark):
             variant[at] = "changed"
         before = random.choice([0, 3, 80])
         rows.append((number, " ".join([*words(random, 40), *passage, *words(random, 9)])))
-        rows.append((100 + number, " ".join([*words(random, before), *variant, *words(random, 30)])))
+        rows.append(
+            (100 + number, " ".join([*words(random, before), *variant, *words(random, 30)]))
+        )
         if len(passage) >= 50 and jaccard(passage, variant) >= 0.8:
             planted[100 + number] = (before, before + len(passage), number)
 
@@ -58,7 +60,9 @@ def test_near_copies_of_passages_go_and_everything_else_stays(spark):
         assert [passage[:3] for passage in row.passages] == [(start, end, source)]
         assert row.text.split() == original[:start] + original[end:]
         assert (row.n_words, row.removed_words) == (len(original), end - start)
-    untouched = [(doc_id, text or "") for doc_id, text in rows + odd_rows() if doc_id not in planted]
+    untouched = [
+        (doc_id, text or "") for doc_id, text in rows + odd_rows() if doc_id not in planted
+    ]
     assert in_order(row[:2] for row in result if not row.passages) == in_order(untouched)
 
 
@@ -66,7 +70,9 @@ def test_a_passage_in_most_documents_stays_only_in_the_first_that_holds_it_whole
     random = Random(3)
     common = words(random, 55)
     rows = [(0, " ".join(common[:48])), (1, " ".join(common[7:]))]
-    rows += [(n, f"{prose(random, 20)}\n{' '.join(common)}\n{prose(random, 20)}") for n in range(2, 200)]
+    rows += [
+        (n, f"{prose(random, 20)}\n{' '.join(common)}\n{prose(random, 20)}") for n in range(2, 200)
+    ]
     result = remove_repeated_passages(documents(spark, rows))
     assert tuples(result, "doc_id", "removed_words") == [(n, 55 * (n > 2)) for n in range(200)]
 

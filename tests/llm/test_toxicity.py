@@ -1,4 +1,4 @@
-"""Toxicity features, and the model's accuracy on held-out texts. All abuse is made up for the test."""
+"""Toxicity features, and accuracy on held-out texts. All abuse here is made up for the test."""
 
 from random import Random
 
