@@ -53,7 +53,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,;:!?")
-        if not stem.decode().isalpha():
+        # Beyond Latin-1, normalising a last letter can leave a mark that joins the signs after it.
+        if not (letters := stem.decode()).isalpha() or letters[-1] > "\xff":
             ids = _encode_whole(self._tokenizer, word.decode())
         elif stem.lower() != word:
             ids = self[stem.lower()] + self[word[len(stem) :]]
