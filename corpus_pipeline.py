@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `documents`, `labels` and
-`benchmark`. All but the last hand on the rows that they keep with every column unchanged, null texts
-included, and an empty table stays empty. `run` stores each stage's result before the next reads it,
-so the loss of an executor repeats the work of one stage at most.
+`benchmark`. All but the last hand on the rows that they keep with every column unchanged, null
+texts included, and an empty table stays empty. `run` stores each stage's result before the next
+reads it, so the loss of an executor repeats the work of one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash fingerprints linked within 3 bits, keep the row with the smallest id.
+    """Of each group of SimHash fingerprints linked within 3 bits, keep the smallest id.
 
     Texts without words form one group, and a repeated row is kept once. A null id ranks last.
     """
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, keeping each result as `<target>/<stage>`; returns the last."""
+    """Apply the stages to `documents`, store each as `<target>/<stage>`, and return the last."""
     target = target or new_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
