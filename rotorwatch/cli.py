@@ -186,7 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_topic_options(options)
     _add_stream_options(options)
     _add_grading_options(options)
-    options.add_argument("--vehicle-topic", required=True, help="a folder or Kafka topic, as --topic")
+    options.add_argument(
+        "--vehicle-topic", required=True, help="a folder or Kafka topic, as --topic"
+    )
     options.add_argument("--speed-limit", type=int, default=120)
 
     options = add(count)

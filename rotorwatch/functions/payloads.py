@@ -84,7 +84,7 @@ def enclosed_value(parsed: Column) -> Column:
 
 
 def seal_strings(text: Column, keys: Sequence[str]) -> Column:
-    """Begin the string values of these keys with the `SEAL`, so that "12" differs from 12 as text."""
+    """Begin the string values of these keys with the `SEAL`, to tell "12" from 12 as text."""
 
     def spellings(character: str) -> str:
         units = character.encode("utf-16-be").hex(" ", 2).split()

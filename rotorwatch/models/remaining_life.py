@@ -33,8 +33,8 @@ def estimate_remaining_life(
     """Per registered machine, the median `days_left` and the range that holds 80% of outcomes.
 
     Only what is dated before `today` is used; by default that is the day after the log was last
-    written to. Days count from `as_of`, the midnight after the last date with news of the machine. A
-    bearing that failed on that date counts as replaced, and one without any news as healthy.
+    written to. Days count from `as_of`, the midnight after the last date with news of the machine.
+    A bearing that failed on that date counts as replaced, and one without any news as healthy.
     """
     measured, processed = F.col("event_time"), F.col("processed_at")
     misdated = F.abs(measured - processed) > F.lit(MAX_CLOCK_ERROR)

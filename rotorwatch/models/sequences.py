@@ -49,9 +49,9 @@ def number_stretches(
     between two stretches. Rows that fail `is_due` serve only as lead-ins.
     """
     position = F.col("position")
-    rows = Series.of(readings, ["machine_id"], order).before(
-        position=count(is_due), lead_in=nearest(F.struct("event_time", "rpm", "bearing_temperature"))
-    ).rows
+    previous = nearest(F.struct("event_time", "rpm", "bearing_temperature"))
+    series = Series.of(readings, ["machine_id"], order)
+    rows = series.before(position=count(is_due), lead_in=previous).rows
     placed = {
         "stretch": F.floor(position / STRETCH_LENGTH),
         "place": position % STRETCH_LENGTH,
@@ -137,7 +137,7 @@ class SequenceModel:
 
 
 def _signals() -> Column:
-    """A stretch and its lead-in as a flat array of speed, temperature and time, with NaN for none."""
+    """Lead-in and stretch as a flat array of speed, temperature and time, with NaN for none."""
 
     def values(reading: Column) -> Column:
         triple = reading["rpm"], reading["bearing_temperature"], to_micros(reading["event_time"])

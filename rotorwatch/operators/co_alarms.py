@@ -28,7 +28,9 @@ def alarm_groups(log: DataFrame, machines: DataFrame) -> DataFrame:
     alike = patterns.groupBy("site", "pattern").agg(
         F.min("machine_id").alias("machine_id"), F.count("*").alias("machines")
     )
-    nodes = materialise(Series.of(alike, [], ["site", "pattern"], patterns).before(node=count()).rows)
+    nodes = materialise(
+        Series.of(alike, [], ["site", "pattern"], patterns).before(node=count()).rows
+    )
     partners = materialise(_repeated_partners(_daily_partners(_minute_masks(minutes, nodes))))
 
     linked = materialise(
@@ -60,7 +62,7 @@ def _shared_minutes(log: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def _alarm_patterns(minutes: DataFrame) -> DataFrame:
-    """The machines with shared minutes on two dates, each with a 128-bit digest of those minutes."""
+    """The machines with shared minutes on two dates, each with a 128-bit digest of them."""
     day = event_date("minute")
     halves = (F.bit_xor(F.xxhash64(F.lit(n), "minute")).alias(f"half{n}") for n in range(2))
     return (

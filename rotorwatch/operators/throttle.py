@@ -1,9 +1,10 @@
 """Send an alert, then hold back its like until the time has moved by a quiet period.
 
 Whether an alert is sent depends on the last one sent, a chain that no window function follows, so
-it is traced with arrays, chunk by chunk. To trace the chunks of a hot machine in parallel, each first
-works out how it would end for every alert that could be its first one sent. Those outcomes stay
-distributed. Each leads to one outcome of a later chunk, and pointer doubling finds the true ones.
+it is traced with arrays, chunk by chunk. To trace the chunks of a hot machine in parallel, each
+first works out how it would end for every alert that could be its first one sent. Those outcomes
+stay distributed. Each leads to one outcome of a later chunk, and pointer doubling finds the true
+ones.
 """
 
 from collections.abc import Iterator
@@ -79,8 +80,9 @@ def _starting_states(series: Series, span: int) -> DataFrame:
     One summary and at most one outcome of each chunk are collected; the cuts bound their number.
     """
     chunks, spark = series.hot_rows.groupBy(*KEYS, CHUNK), series.chunked.sparkSession
-    figures = F.min("micros").alias("low"), F.max("micros").alias("high"), F.count("*").alias("rows")
-    extents = chunks.agg(*figures).toArrow().to_pandas().sort_values(CHUNK, ignore_index=True)
+    figures = chunks.agg(F.min("micros"), F.max("micros"), F.count("*"))
+    extents = figures.toDF(*KEYS, CHUNK, "low", "high", "rows").toArrow()
+    extents = extents.to_pandas().sort_values(CHUNK, ignore_index=True)
     with scratch_folder(spark) as folder:
         outcomes = chunks.applyInPandas(lambda chunk: _outcomes(chunk, extents, span), _OUTCOME)
         true_ends = _true_ends(materialise(outcomes, f"{folder}/outcomes"), span, folder)
@@ -134,13 +136,15 @@ def _walk(frames: Iterator[pd.DataFrame], span: int) -> Iterator[pd.DataFrame]:
 
         last_sent = np.maximum.accumulate(np.arange(size) * sent[:-1])
         held = rows["held"].to_numpy()[last_sent] + np.arange(size) - last_sent
-        rows = rows.assign(micros=times[last_sent], held=held, held_before=np.roll(held, 1) * ~opens)
+        rows = rows.assign(
+            micros=times[last_sent], held=held, held_before=np.roll(held, 1) * ~opens
+        )
         yield rows[len(carried) :].drop(columns="opens")
         carried = [rows.tail(1).assign(opens=True)]
 
 
 def _outcomes(chunk: pd.DataFrame, extents: pd.DataFrame, span: int) -> pd.DataFrame:
-    """How the chunk ends, and which chunk sends next, for each row that could be its first one sent.
+    """How the chunk ends and which sends next, for each row that could be its first one sent.
 
     All rows before such a row lie within `span` of the inherited time and it does not, so it widens
     their range of times, and that range is still under two spans.
@@ -180,7 +184,7 @@ def _jumps(ours: pd.DataFrame, theirs: pd.DataFrame, span: int) -> pd.DataFrame:
 
 
 def _first_beyond(lows: np.ndarray, highs: np.ndarray, times: np.ndarray, span: int) -> np.ndarray:
-    """For each time, the first of the ranges that reaches `span` away from it; their number if none."""
+    """For each time, the first range that reaches `span` away from it; their number if none."""
     ahead = np.searchsorted(np.maximum.accumulate(highs), times + span)
     return np.minimum(ahead, np.searchsorted(np.maximum.accumulate(-lows), span - times))
 

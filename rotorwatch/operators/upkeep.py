@@ -106,7 +106,9 @@ class HourlyRollup:
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.unionByName(new)
-            return _merge_summaries(both, first_increment=F.min, last_increment=F.max, last_id=F.max)
+            return _merge_summaries(
+                both, first_increment=F.min, last_increment=F.max, last_id=F.max
+            )
 
         self.table.merge(hours, increment, combine)
 

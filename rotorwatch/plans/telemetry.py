@@ -397,7 +397,9 @@ def vehicle_speeding_stream(
     By default it finds speeding vehicles; any flat JSON topic can be watched the same way.
     """
     messages = topic.stream(spark) if topic else stream_topic(spark, data_dir, "vehicle_telemetry")
-    records = decode(messages, fields).select(*POSITION_COLUMNS, *(field.column for field in fields))
+    records = decode(messages, fields).select(
+        *POSITION_COLUMNS, *(field.column for field in fields)
+    )
     speeding = only_above(records, column, bound)
     return append_to_table(speeding, "speeding", target or new_folder(spark, "speeding"), follow)
 

@@ -55,7 +55,7 @@ class MergingTable(AppendTable):
         return super().scan(dates).where(self._is_current(F.col("event_date"), F.col("load")))
 
     def data_files(self) -> DataFrame:
-        """The `event_date`, `load`, `file_path` and `file_size` of the files that hold the table."""
+        """The `event_date`, `load`, `file_path` and `file_size` of each file of the table."""
         return self._files_of(self.scan())
 
     def superseded_files(self) -> DataFrame:
@@ -100,7 +100,9 @@ class MergingTable(AppendTable):
         marks = marks | {f"{load.stream}@{load.event_date}": load.number for load in in_order}
         marks |= {f"{MERGED}@{day}": generation for day in wanted_files}
         entries = [{"stream_on_date": key, "last": last} for key, last in marks.items()]
-        self._marks.write(small_table(self.spark, entries, self._marks.schema).coalesce(1), generation)
+        self._marks.write(
+            small_table(self.spark, entries, self._marks.schema).coalesce(1), generation
+        )
         for load, folder in zip(loads, folders):
             if load.load in self._written_here:
                 files.remove_own(self.spark, folder)
@@ -124,7 +126,9 @@ class MergingTable(AppendTable):
 
     def _files_of(self, rows: DataFrame) -> DataFrame:
         if not self.dates():
-            return no_rows(self.spark, "event_date DATE, load STRING, file_path STRING, file_size LONG")
+            return no_rows(
+                self.spark, "event_date DATE, load STRING, file_path STRING, file_size LONG"
+            )
         described = rows.select("event_date", "load", "_metadata.file_path", "_metadata.file_size")
         return described.distinct()
 

@@ -87,7 +87,7 @@ class DatabaseLog:
         statements = {
             self.table: [
                 f"CREATE TABLE {self.table} ({key}, {self._column_definitions()})",
-                *(f'CREATE INDEX {prefix}_by_{name} ON {self.table} ("{name}")' for name in searched),
+                *(f'CREATE INDEX {prefix}_by_{on} ON {self.table} ("{on}")' for on in searched),
             ],
             self._loads: [f'CREATE TABLE {self._loads} ("load" VARCHAR(200) PRIMARY KEY)'],
         }
@@ -101,7 +101,7 @@ class DatabaseLog:
         self._with_retries(create)
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add log rows without their ids, wholly or not at all, unless this `load` was added before.
+        """Add log rows without their ids, wholly or not at all, unless `load` was added before.
 
         Tasks fill a staging table in parallel. One transaction then moves the rows and records the
         load, so neither a lost executor nor a replayed batch can store a row twice.
@@ -112,7 +112,9 @@ class DatabaseLog:
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel by id range."""
-        low, high = (self._number(f'SELECT {end}("id") FROM {self.table}') for end in ("MIN", "MAX"))
+        low, high = (
+            self._number(f'SELECT {end}("id") FROM {self.table}') for end in ("MIN", "MAX")
+        )
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         stored = self.spark.read.jdbc(
             self.url, self.table, "id", low, high, self.connections, properties=properties

@@ -20,7 +20,9 @@ class History(MergingTable):
         self.file_order = ["cell"]
 
     def write(self, rows: DataFrame, load: str) -> None:
-        super().write(rows.withColumn("cell", _cell()).sortWithinPartitions(event_date(), "cell"), load)
+        super().write(
+            rows.withColumn("cell", _cell()).sortWithinPartitions(event_date(), "cell"), load
+        )
 
     def read(self) -> DataFrame:
         return super().read().drop("cell")

@@ -1,8 +1,8 @@
 """Replay a stored table as a stream, to backfill a streaming job or to rehearse one.
 
-The rows are staged in slices, which are delivered to a folder one by one; after each, that folder is
-yielded as a stream. Drain it before asking for the next. Each slice then forms one batch, however
-many files it has, and order does not hang on file times.
+The rows are staged in slices, which are delivered to a folder one by one; after each, that folder
+is yielded as a stream. Drain it before asking for the next. Each slice then forms one batch,
+however many files it has, and order does not hang on file times.
 """
 
 import json
@@ -23,7 +23,9 @@ MIN_MESSAGES_PER_FILE = 4000
 
 def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterator[DataFrame]:
     """Deliver all rows in about equal slices of rising `order`."""
-    return _deliver(rows.withColumn("slice", slice_number(order, slice_ends(rows, order, min_slices))))
+    return _deliver(
+        rows.withColumn("slice", slice_number(order, slice_ends(rows, order, min_slices)))
+    )
 
 
 def backlog(archive: DataFrame, max_per_batch: int | None = None) -> Iterator[DataFrame]:
@@ -33,10 +35,13 @@ def backlog(archive: DataFrame, max_per_batch: int | None = None) -> Iterator[Da
     """
     partition, offset = F.col("topic_partition"), F.col("topic_offset")
     extents = archive.groupBy(partition).agg(F.min(offset), F.count("*")).collect()
-    size, cores = sum(row[2] for row in extents), archive.sparkSession.sparkContext.defaultParallelism
+    size = sum(row[2] for row in extents)
+    cores = archive.sparkSession.sparkContext.defaultParallelism
     cap = max_per_batch or min(-(-size // MIN_SLICES), cores * ROWS_PER_CORE_AND_SLICE) or 1
 
-    firsts = F.from_json(F.lit(json.dumps({row[0]: row[1] for row in extents})), "MAP<STRING, LONG>")
+    firsts = F.from_json(
+        F.lit(json.dumps({row[0]: row[1] for row in extents})), "MAP<STRING, LONG>"
+    )
     advanced = archive.withColumn("advance", offset - firsts[partition.cast("string")])
     ranked = numbered(advanced, ["advance", "topic_partition"], "turn")
     sliced = ranked.select(*archive.columns, F.expr(f"turn DIV {cap}").alias("slice"))

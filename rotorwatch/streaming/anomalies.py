@@ -49,7 +49,9 @@ class StretchWatch(StreamJob):
             last_readings.drop("place")
             .unionByName(earlier.where(F.col("seq") == LOWEST_SEQ))
             .groupBy("machine_id")
-            .agg(F.max_by(F.struct("event_time", "rpm", "bearing_temperature"), "seq").alias("last"))
+            .agg(
+                F.max_by(F.struct("event_time", "rpm", "bearing_temperature"), "seq").alias("last")
+            )
             .select("machine_id", "last.*", F.lit(LOWEST_SEQ).alias("seq"))
         )
         unfinished = stretches.where(~full).select("machine_id", F.inline("readings")).drop("place")

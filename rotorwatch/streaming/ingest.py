@@ -76,7 +76,8 @@ class Ingest(StreamJob):
         share, began = batch.figures[sink.name], time.perf_counter()
         sink.write(_gathered(rows.where(sink.takes), share, batch.size), batch)
         logger.info("batch %d: %d rows to %s", batch.number, share, sink.name)
-        spent, latency = time.perf_counter() - began, time.time() - batch.figures["oldest_micros"] / 1e6
+        spent = time.perf_counter() - began
+        latency = time.time() - batch.figures["oldest_micros"] / 1e6
         self.on_delivery(Delivery(batch.number, sink.name, share, spent, latency))
 
 

@@ -31,7 +31,7 @@ BATCH_LAG = (
 
 
 class LagMonitor(Ingest):
-    """An ingest that records the latency of its `messages` and `batches`, and warns of late ones."""
+    """An ingest that records the latency of `messages` and `batches`, and warns of late ones."""
 
     def __init__(
         self, spark: SparkSession, folder: str, sinks: Sequence[Sink], limits: Limits = FLEET_LIMITS
@@ -62,4 +62,6 @@ class LagMonitor(Ingest):
         summary = [dict(zip(self.batches.columns, figures))]
         batch.append(small_table(self.batches.spark, summary, BATCH_LAG), self.batches)
         if late:
-            logger.warning("batch %d: %d messages late, by up to %d ms", batch.number, late, longest)
+            logger.warning(
+                "batch %d: %d messages late, by up to %d ms", batch.number, late, longest
+            )

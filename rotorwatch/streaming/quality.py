@@ -19,7 +19,8 @@ class Deduplicator(StreamJob):
     """Appends the first arrival of each reading to `firsts`, and incomplete rows to `quarantine`.
 
     A repeat may come any time later, so no watermark could ever clear a state store. The stored
-    table is the memory instead, and a batch reads only the hours and machine buckets that it touches.
+    table is the memory instead, and a batch reads only the hours and machine buckets that it
+    touches.
     """
 
     name = "deduplicator"

@@ -59,7 +59,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def relevant(self, arrivals: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs; applied to its own result, it changes nothing."""
+        """The rows and columns that the job needs; a second application changes nothing."""
         return arrivals
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class TableSink(Sink):
 
 
 class LogSink(TableSink):
-    """Appends accepted readings of all levels to the log, and now and then merges its small files."""
+    """Appends accepted readings of all levels to the log, and now and then compacts it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__("log", LogTable(spark, f"{folder}/log", INGESTED_LOG), accepted())

@@ -48,7 +48,8 @@ class TimedIngest:
     def report(self) -> DataFrame:
         """The timings, with the rates that each batch's duration allows and the targets met.
 
-        Latency runs from the broker to the store, so quick batches of an old backlog do not meet it.
+        Latency runs from the broker to the store, so quick batches of an old backlog do not meet
+        it.
         """
         per_minute = F.try_divide(F.lit(60_000), "total_ms")
         return self.table.read().withColumns(

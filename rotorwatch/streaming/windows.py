@@ -143,8 +143,9 @@ class OverheatWatch(StreamJob):
 class RunTracker(StreamJob):
     """Keeps the runs of each machine: its readings up to a pause of more than `max_gap`.
 
-    Pieces that start in the same `max_gap`-long slot always share a run, so they are first reduced to
-    one per machine and slot. Each batch stores its runs per date, and all are joined up when read.
+    Pieces that start in the same `max_gap`-long slot always share a run, so they are first reduced
+    to one per machine and slot. Each batch stores its runs per date, and all are joined up when
+    read.
     """
 
     name = "run_tracker"
@@ -174,7 +175,9 @@ class RunTracker(StreamJob):
             "machine_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, readings BIGINT, "
             "alert_rows BIGINT, rpm_rows BIGINT, rpm_sum BIGINT, max_temperature INT"
         )
-        self.pieces = MergingTable(spark, f"{folder}/pieces", schema, "started_at", self._daily_runs)
+        self.pieces = MergingTable(
+            spark, f"{folder}/pieces", schema, "started_at", self._daily_runs
+        )
 
     def relevant(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.drop("batch_id").dropna(subset=["machine_id", "event_time"])
@@ -250,7 +253,9 @@ class EscalationWatch(StreamJob):
             "last_warning_at TIMESTAMP_NTZ"
         )
         self.alerts = History(spark, f"{folder}/alerts", f"{reading}, anomaly_level STRING")
-        self.counts = MergingTable(spark, f"{folder}/counts", escalation, "event_time", self._fullest)
+        self.counts = MergingTable(
+            spark, f"{folder}/counts", escalation, "event_time", self._fullest
+        )
 
     def relevant(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.drop("batch_id").where(severity(self.limits) != NORMAL)

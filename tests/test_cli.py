@@ -57,7 +57,9 @@ def test_measurements_flow_from_the_topic_to_notifications_and_reports(
 
     assert len(command("compact", "--target", ingest).splitlines()) >= 3
     setting(INGEST_SETTING, "")
-    command("run", "log_monitor_count", empty_dir, "--ingest", ingest, "--output", tmp_path / "count")
+    command(
+        "run", "log_monitor_count", empty_dir, "--ingest", ingest, "--output", tmp_path / "count"
+    )
     assert tuples(spark.read.parquet(str(tmp_path / "count"))) == [(4,)]
 
 

@@ -22,7 +22,9 @@ def url(spark, tmp_path_factory):
 
 
 def log_rows(spark, *machines):
-    return table(spark, LOG, [(7, machine, 1, 2, NOON, NOON, "NORMAL", "ok") for machine in machines])
+    return table(
+        spark, LOG, [(7, machine, 1, 2, NOON, NOON, "NORMAL", "ok") for machine in machines]
+    )
 
 
 def test_accepted_readings_come_back_unchanged(spark, awkward_dir, url):

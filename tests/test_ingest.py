@@ -78,7 +78,9 @@ def test_a_backlog_is_worked_off_in_offset_order(spark, shuffled_dir, tmp_path):
     assert max(size for _, size in ledger.groupBy("batch").sum("messages").collect()) == 50
 
 
-def test_the_drill_stops_and_crashes_though_all_broker_times_are_equal(spark, shuffled_dir, tmp_path):
+def test_the_drill_stops_and_crashes_though_all_broker_times_are_equal(
+    spark, shuffled_dir, tmp_path
+):
     archive, folder = read_table(spark, shuffled_dir, "sensor_telemetry"), str(tmp_path / "drill")
     feed = sinks.feed_sink(spark, folder)
     report = recovery_drill(archive, folder, [feed])
@@ -102,7 +104,9 @@ def test_a_sink_that_takes_one_row_still_has_all_tasks_scan_the_batch(spark, tmp
 def test_latency_runs_from_the_broker_to_the_end_of_the_batch(spark, awkward_dir, caplog):
     began = datetime.now(UTC).replace(tzinfo=None)
     lags = telemetry.ingest_lag_monitor_stream(spark, awkward_dir)
-    expected = query(awkward_dir, telemetry.TELEMETRY_INGEST_RESTART_SQL).drop_columns("anomaly_level")
+    expected = query(
+        awkward_dir, telemetry.TELEMETRY_INGEST_RESTART_SQL
+    ).drop_columns("anomaly_level")
     assert_same_table(lags.select(*expected.column_names).toArrow(), expected)
     batches, times = zip(*tuples(lags.select("batch_id", "stored_at").distinct()))
     assert batches == (0, 1, 2) and began < times[0] <= times[1] <= times[2]

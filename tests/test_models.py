@@ -190,7 +190,9 @@ def test_remaining_life_uses_the_newest_readings_whatever_the_reports_say(spark,
     log, failures, machines = (read_table(spark, medium_dir, name) for name in names)
     early = failures.where("failed_at < '2025-03-10'")
     misdated = early.union(table(spark, FAILURE, [(0, "unregistered", datetime(2026, 3, 25))]))
-    plain, disturbed = (estimate_remaining_life(log, f, machines).toArrow() for f in (early, misdated))
+    plain, disturbed = (
+        estimate_remaining_life(log, f, machines).toArrow() for f in (early, misdated)
+    )
     assert_same_table(disturbed, plain)
     assert max(plain["as_of"].to_pylist()) >= datetime(2025, 3, 22)
     assert len(plain["days_left"].unique()) > plain.num_rows / 2
