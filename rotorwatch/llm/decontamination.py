@@ -56,7 +56,7 @@ class LeakSearch:
     max_edit_rate: float = 0.2
     target_recall: float = 0.99
     min_item_words: int = 5
-    block_chars: int = 1_000_000
+    block_chars: int = 8_000_000
 
     def edits_in(self, words: int) -> int:
         """The edits allowed in so many words."""

@@ -3,9 +3,12 @@
 A `*_SQL` constant beside a job states its result, or the columns that SQL can state, for DuckDB.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.llm.chat_format import format_chats
 from rotorwatch.llm.corpus import in_fold, read_corpus_table
 from rotorwatch.llm.decontamination import find_leaks
 from rotorwatch.llm.exact_dedup import exact_duplicates
@@ -18,6 +21,8 @@ from rotorwatch.llm.substring_dedup import remove_repeated_passages
 from rotorwatch.llm.toxicity import THRESHOLD, train_toxicity
 from rotorwatch.llm.vocabulary import encode_corpus
 
+_LOWERED_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens.
@@ -51,6 +56,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's turns.
+
+    A control string inside a turn must not be able to pass for the start of another.
+    """
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that nearly repeat an earlier one.
 
@@ -70,6 +83,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_documents(spark, data_dir)).select("doc_id", in_hex, "component_id")
 
 
+UNIGRAM_BASELINE_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+        unnest(regexp_extract_all({_LOWERED_TEXT_SQL}, '[^ \t-\r]+') || ['']) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS uses FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known,
+    (SELECT sum(uses)::BIGINT FROM counts) AS train_tokens,
+    sum(log10((coalesce(uses, 0) + 1) / (SELECT sum(uses + 1) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a Katz trigram model and an add-one baseline.
 
@@ -96,13 +123,8 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_documents(spark, data_dir))
 
 
-EXACT_COPIES_SQL = """
-WITH normalised AS (
-    SELECT doc_id,
-        translate(coalesce(text, ''),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
-    FROM documents
-)
+EXACT_COPIES_SQL = f"""
+WITH normalised AS (SELECT doc_id, {_LOWERED_TEXT_SQL} AS text FROM documents)
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
     doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
 FROM normalised
