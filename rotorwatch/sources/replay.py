@@ -31,19 +31,19 @@ def replay(rows: DataFrame, order: str, min_slices: int = MIN_SLICES) -> Iterato
 def backlog(archive: DataFrame, max_per_batch: int | None = None) -> Iterator[DataFrame]:
     """Deliver archived messages from the earliest offsets on, at most `max_per_batch` at a time.
 
-    The partitions advance side by side. By default a small backlog takes `MIN_SLICES` batches.
+    Each batch takes about the same share of every partition's offsets. By default a small backlog
+    takes `MIN_SLICES` batches.
     """
     partition, offset = F.col("topic_partition"), F.col("topic_offset")
-    extents = archive.groupBy(partition).agg(F.min(offset), F.count("*")).collect()
-    size = sum(row[2] for row in extents)
+    extents = archive.groupBy(partition).agg(F.count("*"), F.min(offset), F.max(offset)).collect()
+    size = sum(row[1] for row in extents)
     cores = archive.sparkSession.sparkContext.defaultParallelism
     cap = max_per_batch or min(-(-size // MIN_SLICES), cores * ROWS_PER_CORE_AND_SLICE) or 1
 
-    firsts = F.from_json(
-        F.lit(json.dumps({row[0]: row[1] for row in extents})), "MAP<STRING, LONG>"
-    )
-    advanced = archive.withColumn("advance", offset - firsts[partition.cast("string")])
-    ranked = numbered(advanced, ["advance", "topic_partition"], "turn")
+    listed = F.lit(json.dumps({row[0]: row[2:] for row in extents}))
+    ends = F.from_json(listed, "MAP<STRING, ARRAY<LONG>>")[partition.cast("string")]
+    advanced = archive.withColumn("share", (offset - ends[0]) / (ends[1] - ends[0] + 1))
+    ranked = numbered(advanced, ["share", "topic_partition", "topic_offset"], "turn")
     sliced = ranked.select(*archive.columns, F.expr(f"turn DIV {cap}").alias("slice"))
     return _deliver(sliced, max(-(-cap // cores), MIN_MESSAGES_PER_FILE))
 
