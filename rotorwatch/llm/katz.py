@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rotorwatch.llm.arrays import mix, sort_order
 from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.ngram_tables import FewGrams, Layout, Shard
-from rotorwatch.llm.packets import PACKETS, by_shard, deal, gathered, shard_of, unpack_in_lots
+from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_in_lots
 from rotorwatch.llm.vocabulary import EncodedCorpus, grams_of_blocks
 from rotorwatch.sources.workspace import scratch_folder
 
@@ -87,7 +87,8 @@ class KatzModel:
                 looked_up = self._look_up(order, table, blocks.mapInArrow(ask, PACKETS))
                 answers.append(stored(looked_up, f"{folder}/part-{part}"))
             terms = self._log_terms(order, reduce(DataFrame.union, answers), folder)
-            scores = stored(gathered(terms).mapInArrow(_sum_terms, "row LONG, score DOUBLE"))
+            terms = _route_of_terms(self.layouts[-1]).gathered(terms)
+            scores = stored(terms.mapInArrow(_sum_terms, "row LONG, score DOUBLE"))
         return corpus.documents().join(scores, "row").drop("row")
 
     def _log_terms(self, order: int, answers: DataFrame, folder: str) -> DataFrame:
@@ -100,9 +101,13 @@ class KatzModel:
         return terms.union(self._log_terms(order - 1, lower, folder))
 
     def _look_up(self, order: int, table: DataFrame, requests: DataFrame) -> DataFrame:
-        lower = self.layouts[order - 2] if order > 1 else None
-        answer = partial(_answer, self.layouts[order - 1], lower)
-        return gathered(requests, table).mapInArrow(answer, _ANSWERS)
+        layout, lower = self.layouts[order - 1], self.layouts[order - 2] if order > 1 else None
+        at_shards = layout.route.gathered(requests, table)
+        return at_shards.mapInArrow(partial(_answer, layout, lower), _ANSWERS)
+
+
+def _route_of_terms(layout: Layout) -> Route:
+    return Route(layout.shards // _SHARDS_PER_SUM + 1)
 
 
 def _ask_for_tokens(
@@ -112,14 +117,15 @@ def _ask_for_tokens(
         rows = block["first_row"].as_py() + documents
         shards = layout.where_to_ask(grams, rows)
         due = np.flatnonzero(shards % parts == part)
-        yield deal(shards[due], [column[due] for column in (rows, *grams)])
+        yield layout.route.deal(rows[0], shards[due], [column[due] for column in (rows, *grams)])
 
 
 def _answer(
     layout: Layout, lower: Layout | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A token takes its n-gram's probability, or its context's weight and asks the order below."""
-    for _, resident, packets in by_shard(batches):
+    to_sums = _route_of_terms(layout)
+    for number, resident, packets in by_shard(batches):
         shard = Shard(resident, layout)
         for lot in unpack_in_lots(packets, _REQUESTS_AT_ONCE):
             order = sort_order(lot[1:3])
@@ -128,11 +134,11 @@ def _answer(
             seen = counts > 0
             terms[seen] = np.log10(layout.probabilities(counts[seen], denominators[seen]))
             sums = _per_row(rows, np.rint(terms / _TERM_UNIT).astype(np.int64))
-            homes = shard_of(mix(sums[0]), layout.shards // _SHARDS_PER_SUM + 1)
-            yield _answer_rows(deal(homes, sums), backs_off=False)
+            homes = shard_of(mix(sums[0]), to_sums.shards)
+            yield _answer_rows(to_sums.deal(number, homes, sums), backs_off=False)
             if lower:
                 rows, *grams = (column[~seen] for column in (rows, *grams[1:]))
-                again = deal(lower.where_to_ask(grams, rows), [rows, *grams])
+                again = lower.route.deal(number, lower.where_to_ask(grams, rows), [rows, *grams])
                 yield _answer_rows(again, backs_off=True)
 
 

@@ -13,7 +13,7 @@ from rotorwatch.llm import ngram_tables as tables
 from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.katz import KatzModel
 from rotorwatch.llm.ngram_tables import FewGrams, Layout, Shard
-from rotorwatch.llm.packets import PACKETS, by_shard, deal, gathered, unpack_all
+from rotorwatch.llm.packets import PACKETS, by_shard, unpack_all
 from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus, grams_of_blocks
 from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import new_folder, scratch_folder
@@ -69,9 +69,9 @@ def _train_order(
     """
     lower = model.layouts[-1] if model.layouts else None
     width = tables.SEEN_ONCE + discounted_counts + 1
-    blocks = corpus.blocks.select("training", "n_tokens", "ids")
+    blocks = corpus.blocks.select("first_row", "training", "n_tokens", "ids")
     partial_counts = blocks.mapInArrow(partial(_count_blocks, layout, lower), PACKETS)
-    at_suffixes = gathered(partial_counts, model.table(lower.order) if lower else None)
+    at_suffixes = layout.route.gathered(partial_counts, model.table(lower.order) if lower else None)
     with scratch_folder(model.spark) as folder:
         merge = partial(_merge_counts, layout, lower, discounted_counts + 1)
         counted = stored(at_suffixes.mapInArrow(merge, _STEP), folder)
@@ -86,7 +86,7 @@ def _train_order(
 
         build = partial(_build_shards, layout, lower, crowd)
         table = (
-            gathered(counted.where("key IS NULL"))
+            layout.route.gathered(counted.where("key IS NULL"))
             .mapInArrow(build, f"{PACKETS}, frequent ARRAY<ARRAY<LONG>>")
             .withColumn("part", F.col("shard") % model.parts)
         )
@@ -104,21 +104,22 @@ def _count_blocks(
         grams = [column[training] for column in grams]
         grams, counts = tables.add_up(grams, np.ones_like(grams[0]))
         shards = lower.where_to_ask(grams[1:], grams[0]) if lower else layout.place(grams)
-        yield deal(shards, [*grams, counts])
+        yield layout.route.deal(block["first_row"].as_py(), shards, [*grams, counts])
 
 
 def _merge_counts(
     layout: Layout, lower: Layout | None, highest_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send on the summed n-grams, and as values the `context_sums` overall and per split one."""
-    for _, resident, packets in by_shard(batches):
+    for number, resident, packets in by_shard(batches):
         *grams, counts = unpack_all(packets)
         grams, counts = tables.add_up(grams, counts)
         suffixes, below = [], np.zeros(len(counts))
         if lower:
             suffixes = Shard(resident, lower).look_up(grams[1:])[:2]
             below = lower.probabilities(*suffixes)
-        yield _packet_rows(deal(layout.place(grams), [*grams, counts, *suffixes]))
+        records = [*grams, counts, *suffixes]
+        yield _packet_rows(layout.route.deal(number, layout.place(grams), records))
 
         rows, places = layout.split_contexts.find(grams[:-1], len(counts))
         overall = tables.context_sums(np.zeros_like(counts), counts, below, highest_count)

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 from rotorwatch.llm.arrays import hash_rows, mix, offsets_of, run_starts, sort_order
-from rotorwatch.llm.packets import pack, shard_of, unpack
+from rotorwatch.llm.packets import Route, pack, shard_of, unpack
 
 Grams = Sequence[np.ndarray]
 
@@ -82,6 +82,11 @@ class Layout:
     split_weights: FewGrams = field(default_factory=FewGrams)
     frequent: FewGrams = field(default_factory=FewGrams)
 
+    @property
+    def route(self) -> Route:
+        """The way to the table's shards."""
+        return Route(self.shards)
+
     def place(self, grams: Grams) -> np.ndarray:
         """The shard of each n-gram."""
         size = len(grams[-1])

@@ -2,11 +2,14 @@
 
 A Spark row for each token would take several times the space of the text that it came from. So a
 task packs the records that it has for one shard into a single binary value, column by column, and
-Spark shuffles rows of `(shard, packet)`.
+Spark shuffles rows of `(shard, packet)`. A task never deals to more than `FAN_OUT` shards, or its
+packets would shrink to single records as the corpus grows; beyond that, they are relayed in hops.
 """
 
 import struct
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -16,9 +19,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import run_starts, sort_order
+from rotorwatch.llm.arrays import mix, run_starts, sort_order
 
 PACKETS = "shard LONG, packet BINARY"
+FAN_OUT = 256
+
+_RELAYED_AT_ONCE = 1_000_000
 
 # Per column: its length, the base of its values, bytes per value, and whether they are increments.
 _HEADER = "<IqB?"
@@ -73,27 +79,39 @@ def unpack_in_lots(packets: Iterable[bytes], lot_size: int) -> Iterator[list[np.
         yield [np.concatenate(parts) for parts in zip(*lot)]
 
 
-def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One packet for each shard that has records, which keep their order."""
-    order = sort_order([shards])
-    shards, columns = shards.take(order), [column.take(order) for column in columns]
-    starts = run_starts([shards], len(shards))
-    bounds = pairwise([*starts, len(shards)])
-    packets = [pack([column[start:end] for column in columns]) for start, end in bounds]
-    return pa.record_batch({"shard": shards[starts], "packet": pa.array(packets, pa.binary())})
-
-
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Spread unsigned hashes evenly over `shards` shards."""
     return (hashes % np.uint64(shards)).view(np.int64)
 
 
-def gathered(packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
-    """Shuffle the packets of each shard together, behind its one packet in `residents`."""
-    rows = packets.select("shard", "packet", F.lit(False).alias("resident"))
-    if residents is not None:
-        rows = rows.union(residents.select("shard", "packet", F.lit(True)))
-    return rows.repartition("shard").sortWithinPartitions("shard", F.desc("resident"))
+@dataclass(frozen=True)
+class Route:
+    """The way of records to `shards` shards.
+
+    Each hop takes a record to some shard in a narrower span around its own, chosen by its sender.
+    """
+
+    shards: int
+
+    @property
+    def spans(self) -> list[int]:
+        """The width of the span that a record has reached after each hop."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.shards:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
+    def deal(
+        self, sender: int, shards: np.ndarray, columns: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        """The packets of records bound for `shards`; a retry must name the same `sender`."""
+        return _deal(self.spans[0], int(mix(np.array([sender]))[0]), shards, columns)
+
+    def gathered(self, packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
+        """Shuffle the packets of each shard together, behind its one packet in `residents`."""
+        for span in self.spans[1:]:
+            packets = _together(packets).mapInArrow(partial(_relay, span), PACKETS)
+        return _together(packets, residents)
 
 
 def by_shard(
@@ -114,3 +132,30 @@ def by_shard(
                 own = next(of_kind)[2]
             else:
                 yield shard, own, map(itemgetter(2), of_kind)
+
+
+def _deal(
+    span: int, lane: int, shards: np.ndarray, columns: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    stops = shards
+    if span > 1:
+        stops, columns = shards - shards % span + lane % span, [shards, *columns]
+    order = sort_order([stops])
+    stops, *columns = (column.take(order) for column in (stops, *columns))
+    starts = run_starts([stops], len(stops))
+    bounds = pairwise([*starts, len(stops)])
+    packets = [pack([column[start:end] for column in columns]) for start, end in bounds]
+    return pa.record_batch({"shard": stops[starts], "packet": pa.array(packets, pa.binary())})
+
+
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stop, _, packets in by_shard(batches):
+        for shards, *columns in unpack_in_lots(packets, _RELAYED_AT_ONCE):
+            yield _deal(span, stop, shards, columns)
+
+
+def _together(packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
+    rows = packets.select("shard", "packet", F.lit(False).alias("resident"))
+    if residents is not None:
+        rows = rows.union(residents.select("shard", "packet", F.lit(True)))
+    return rows.repartition("shard").sortWithinPartitions("shard", F.desc("resident"))

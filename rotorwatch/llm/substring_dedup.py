@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rotorwatch.llm.arrays import Words, blocks, mix, sort_order
 from rotorwatch.llm.compact_windows import compact_windows, shingle_hashes, similar_spans
 from rotorwatch.llm.corpus import stored, texts_of
-from rotorwatch.llm.packets import PACKETS, by_shard, deal, gathered, shard_of, unpack_all
+from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
 from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
@@ -75,11 +75,12 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     search = search or PassageSearch()
     texts = texts_of(docs)
     named = texts.where("doc_id IS NOT NULL")
-    shards = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.shard_bytes + 1
-    packets = named.mapInArrow(partial(_deal_windows, search, shards), PACKETS)
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    route = Route(size // search.shard_bytes + 1)
+    packets = route.gathered(named.mapInArrow(partial(_deal_windows, search, route), PACKETS))
     schema = ", ".join(f"{name} LONG" for name in _WINDOW_COLUMNS)
     with scratch_folder(docs.sparkSession) as folder:
-        windows = stored(gathered(packets).mapInArrow(_keep_shared, schema), f"{folder}/windows")
+        windows = stored(packets.mapInArrow(_keep_shared, schema), f"{folder}/windows")
         candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
         # Only the candidate's part of a source travels on, however long and popular the source is.
         excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
@@ -138,7 +139,7 @@ def _overlaps(links: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _deal_windows(
-    search: PassageSearch, shards: int, batches: Iterator[pa.RecordBatch]
+    search: PassageSearch, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, _BLOCK_BYTES):
         words = Words.of(pc.ascii_lower(block["text"]))
@@ -150,8 +151,9 @@ def _deal_windows(
         # share it, and are spread so that a common passage overloads no shard.
         shared = pd.Index(signature).duplicated(keep=False)
         spread = np.where(pd.Index(signature).duplicated(), first + 1, 0)
-        yield deal(
-            shard_of(mix(signature + spread), shards),
+        yield route.deal(
+            block["doc_id"][0].as_py(),
+            shard_of(mix(signature + spread), route.shards),
             [
                 signature,
                 block["doc_id"].to_numpy()[text],

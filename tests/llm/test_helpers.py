@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rotorwatch.llm import packets
 from rotorwatch.llm.arrays import Words, block_bounds, sort_order
 from rotorwatch.llm.corpus import bounded_sample, drop_rows, keep_rows, text_hash, texts_of
-from rotorwatch.llm.packets import pack, unpack
+from rotorwatch.llm.packets import PACKETS, Route, by_shard, pack, unpack, unpack_all
 from tests.support import table, tuples
 
 quickly = settings(deadline=None, max_examples=60, database=None)
@@ -32,6 +33,16 @@ def test_packets_give_their_columns_back(columns, rising):
     assert [column.tolist() for column in unpack(packet)] == columns
 
 
+def test_records_reach_their_shards_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(packets, "FAN_OUT", 3)
+    route, lots = Route(20), np.arange(600).reshape(6, 100)
+    dealt = [route.deal(sender, lot % 20, [lot]) for sender, lot in enumerate(lots)]
+    assert route.spans == [9, 3, 1] and max(map(len, dealt)) == 3
+    arrived = route.gathered(spark.createDataFrame(pa.Table.from_batches(dealt), PACKETS)).toArrow()
+    found = {shard: sorted(*unpack_all(held)) for shard, _, held in by_shard(arrived.to_batches())}
+    assert found == {shard: list(range(shard, 600, 20)) for shard in range(20)}
+
+
 def test_sort_order_is_stable_and_lexicographic():
     columns = np.random.default_rng(1).integers(0, 4, (3, 500)) << 30
     assert sort_order(columns).tolist() == np.lexsort(columns[::-1]).tolist()

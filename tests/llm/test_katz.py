@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwatch.llm import packets
 from rotorwatch.llm.katz import KatzModel
 from rotorwatch.llm.katz_training import train_katz
 from rotorwatch.llm.vocabulary import UNKNOWN_ID, encode_corpus
@@ -79,7 +80,10 @@ def corpus(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(corpus):
-    return train_katz(corpus, shard_tokens=1000)
+    """A model of many small shards, to which the n-grams were relayed."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(packets, "FAN_OUT", 8)
+        return train_katz(corpus, shard_tokens=1000)
 
 
 def test_scores_equal_the_plain_recursion(rows, corpus, model):
