@@ -1,5 +1,6 @@
 """Shared storage for intermediate results: the folder that `spark.checkpoint.dir` names."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -10,21 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "ROTORWATCH_LOCAL_DIR"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach.
 
-    A session that names none gets a folder in its warehouse, which goes when the application ends.
+    A session that names none gets a folder that goes when the application ends. It lies in the
+    warehouse, or for a local session in the folder that `ROTORWATCH_LOCAL_DIR` may name.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    if warehouse.startswith("file:") and not in_one_process(spark):
+    parent = spark.conf.get("spark.sql.warehouse.dir")
+    if in_one_process(spark):
+        parent = os.environ.get(LOCAL_FOLDER_VARIABLE, parent)
+    elif parent.startswith("file:"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    root = f"{warehouse}/_rotorwatch-{context.applicationId}"
+    root = f"{parent.rstrip('/')}/rotorwatch-{context.applicationId}"
     files.create_until_exit(spark, root)
     return root
 
