@@ -45,7 +45,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_rows(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
+def hash_rows(columns: Iterable[np.ndarray], size: int) -> np.ndarray:
     """A 64-bit hash of each of `size` rows; without columns, all rows are equal."""
     hashes = np.zeros(size, np.uint64)
     for column in columns:

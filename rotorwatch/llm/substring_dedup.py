@@ -5,11 +5,14 @@
    the previous window with that min-hash, so a passage in a million documents makes no pairs.
 3. Per linked pair of documents, an interval join finds where windows of enough hashes overlap.
 4. These candidates are verified on the texts by the exact Jaccard similarity of their shingles.
+5. A passage made of fragments that are common elsewhere can have the wrong links. So the passages
+   that are left although all their min-hashes recur are matched exactly: no verbatim repeat stays.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,14 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rotorwatch.llm.arrays import Words, blocks, mix, sort_order
+from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, sort_order
 from rotorwatch.llm.compact_windows import compact_windows, shingle_hashes, similar_spans
-from rotorwatch.llm.corpus import stored, texts_of
+from rotorwatch.llm.corpus import stored, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
 from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
 _BLOCK_BYTES = 4 << 20
+_ROW = ["doc_id", "text_hash"]
 _WINDOW_COLUMNS = ["signature", "doc_id", "first", "starts", "byte", "bytes"]
 _PASSAGE = {
     "start": pa.int64(),
@@ -34,6 +38,15 @@ _PASSAGE = {
     "source_id": pa.int64(),
     "similarity": pa.float64(),
 }
+_UNSETTLED = {"start": pa.int64(), "digest": pa.int64(), "is_cut": pa.bool_()}
+_VERIFIED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
+        "passages": pa.list_(pa.struct(_PASSAGE)),
+        "unsettled": pa.list_(pa.struct(_UNSETTLED)),
+    }
+)
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -73,27 +86,36 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     A row without an id takes no part and stays as it is.
     """
     search = search or PassageSearch()
-    texts = texts_of(docs)
+    texts = texts_of(docs, text_hash())
     named = texts.where("doc_id IS NOT NULL")
-    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    route = Route(size // search.shard_bytes + 1)
-    packets = route.gathered(named.mapInArrow(partial(_deal_windows, search, route), PACKETS))
-    schema = ", ".join(f"{name} LONG" for name in _WINDOW_COLUMNS)
     with scratch_folder(docs.sparkSession) as folder:
-        windows = stored(packets.mapInArrow(_keep_shared, schema), f"{folder}/windows")
+        windows = stored(_shared_windows(named, search), f"{folder}/windows")
         candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
-        # Only the candidate's part of a source travels on, however long and popular the source is.
-        excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
-        quoted = stored(
-            candidates.join(named.withColumnRenamed("doc_id", "source_id"), "source_id").select(
-                "doc_id", F.struct(
-                    "start", "end", "source_id", excerpt.alias("excerpt")
-                ).alias("one")
-            )
+        quoted = stored(_with_excerpts(candidates, named), f"{folder}/quoted")
+        suspects = named.join(_per_document(windows, "shared", "first", "starts"), "doc_id").join(
+            _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
+            "doc_id",
+            "left",
         )
-    suspects = quoted.groupBy("doc_id").agg(F.collect_list("one").alias("candidates"))
-    verify = partial(_verify_and_cut, search)
-    return texts.join(suspects, "doc_id", "left").mapInArrow(verify, from_arrow_schema(_CLEANED))
+        verified = suspects.mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
+        verified = stored(verified, f"{folder}/verified")
+        found = stored(
+            verified.select(*_ROW, F.inline("passages"))
+            .union(_verbatim_rest(verified, search, f"{folder}/repeats"))
+            .groupBy(*_ROW)
+            .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
+        )
+    return texts.join(found, _ROW, "left").mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
+
+
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    route = Route(size // search.shard_bytes + 1)
+    packets = texts.select("doc_id", "text").mapInArrow(
+        partial(_deal_windows, search, route), PACKETS
+    )
+    schema = ", ".join(f"{name} LONG" for name in _WINDOW_COLUMNS)
+    return route.gathered(packets).mapInArrow(_keep_shared, schema)
 
 
 def _links(windows: DataFrame) -> DataFrame:
@@ -138,6 +160,27 @@ def _overlaps(links: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Only a candidate's part of its source travels on, however long and popular the source is."""
+    excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
+    sourced = candidates.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    return sourced.select("doc_id", "start", "end", "source_id", excerpt.alias("excerpt"))
+
+
+def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(name))
+
+
+def _verbatim_rest(verified: DataFrame, search: PassageSearch, path: str) -> DataFrame:
+    """The unsettled passages that an earlier document has word for word."""
+    unsettled = verified.select(*_ROW, F.inline("unsettled"))
+    holders = unsettled.groupBy("digest").agg(F.min("doc_id"), F.max("doc_id"))
+    repeats = stored(holders.toDF("digest", "source_id", "last").where("source_id < last"), path)
+    copies = unsettled.join(repeats, "digest").where("source_id < doc_id AND NOT is_cut")
+    end = F.col("start") + search.passage_words
+    return copies.select(*_ROW, "start", end, "source_id", F.lit(1.0))
+
+
 def _deal_windows(
     search: PassageSearch, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -173,46 +216,75 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([column[shared] for column in columns], _WINDOW_COLUMNS)
 
 
-class _Shingled:
-    """The shingle hashes of each of some texts."""
-
-    def __init__(self, lowered: pa.Array, shingle_words: int):
-        self.words = Words.of(lowered)
-        self._hashes = shingle_hashes(self.words.hashes(), shingle_words)
-        self._overhang = shingle_words - 1
-
-    def __getitem__(self, text: int) -> np.ndarray:
-        start, end = self.words.offsets[text : text + 2]
-        return self._hashes[start : max(start, end - self._overhang)]
-
-
-def _verify_and_cut(
-    search: PassageSearch, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    overhang = search.shingle_words - 1
+def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        words = Words.of(pc.ascii_lower(block["text"]))
+        hashes = words.hashes()
+        passages = _similar_passages(search, words, hashes, block["candidates"])
+        unsettled = _unsettled(search, words, hashes, block["shared"], passages)
+        yield pa.record_batch([*block.select(_ROW).columns, passages, unsettled], schema=_VERIFIED)
+
+
+def _similar_passages(
+    search: PassageSearch, words: Words, hashes: np.ndarray, candidates: pa.ListArray
+) -> list[list[tuple]]:
+    listed, overhang = candidates.flatten().to_pylist(), search.shingle_words - 1
+    quoted = Words.of(pa.array([one["excerpt"].lower() for one in listed], pa.binary()))
+    ours, theirs = (shingle_hashes(of, search.shingle_words) for of in (hashes, quoted.hashes()))
+
+    found = [[] for _ in range(len(candidates))]
+    rows = pc.list_parent_indices(candidates).to_pylist()
+    for row, one, (first, last) in zip(rows, listed, pairwise(quoted.offsets)):
+        origin, (low, high) = one["start"], words.offsets[row : row + 2]
+        own = ours[low + origin : max(min(low + one["end"], high) - overhang, 0)]
+        other, shortest = theirs[first : max(last - overhang, 0)], search.passage_words - overhang
+        for start, end, jaccard in similar_spans(own, other, shortest, search.similarity):
+            found[row].append((origin + start, origin + end + overhang, one["source_id"], jaccard))
+    return [_outermost(passages) for passages in found]
+
+
+def _unsettled(
+    search: PassageSearch,
+    words: Words,
+    hashes: np.ndarray,
+    shared: pa.ListArray,
+    passages: list[list[tuple]],
+) -> pa.ListArray:
+    """Per text, each passage whose min-hashes all recur and that is no known exact copy."""
+    first, starts = (column.to_numpy() for column in shared.flatten().flatten())
+    rows = pc.list_parent_indices(shared).to_numpy()
+    origins, limits = words.offsets[rows], (words.counts[rows] - search.passage_words + 1).clip(0)
+    steps = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(steps, origins + np.minimum(first, limits), 1)
+    np.add.at(steps, origins + np.minimum(first + starts, limits), -1)
+    is_open, is_cut = np.cumsum(steps) >= search.hashes, np.zeros(len(steps), bool)
+    for origin, of_text in zip(words.offsets, passages):
+        for start, end, _, similarity in of_text:
+            inside = slice(origin + start, origin + end - search.passage_words + 1)
+            is_cut[inside] = True
+            is_open[inside] &= similarity < 1
+
+    places = np.flatnonzero(is_open)
+    digests = hash_rows((hashes[places + n] for n in range(search.passage_words)), len(places))
+    in_text = places - words.offsets[words.text_of(places)]
+    fields = [in_text, digests.view(np.int64), is_cut[places]]
+    entries = pa.StructArray.from_arrays(fields, list(_UNSETTLED))
+    return pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), entries)
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        candidates = block["candidates"].flatten().to_pylist()
-        rows = pc.list_parent_indices(block["candidates"]).to_pylist()
-        excerpts = pa.array([one["excerpt"].lower() for one in candidates], pa.large_binary())
-        ours = _Shingled(pc.ascii_lower(block["text"]), search.shingle_words)
-        theirs = _Shingled(excerpts, search.shingle_words)
-
-        found = [set() for _ in range(len(block))]
-        for number, (row, one) in enumerate(zip(rows, candidates)):
-            origin, source = one["start"], one["source_id"]
-            compared = ours[row][origin : one["end"] - overhang], theirs[number]
-            spans = similar_spans(*compared, search.passage_words - overhang, search.similarity)
-            for start, end, jaccard in spans:
-                found[row].add((origin + start, origin + end + overhang, source, jaccard))
-
-        passages = [_outermost(spans) for spans in found]
-        texts = block["text"].cast(pa.binary()).to_pylist()
-        texts, removed = zip(*map(partial(_cut, ours.words), range(len(block)), texts, passages))
-        columns = [block["doc_id"], texts, ours.words.counts, removed, passages]
+        words, texts = Words.of(block["text"]), block["text"].cast(pa.binary()).to_pylist()
+        passages = [
+            _outermost([tuple(one.values()) for one in listed or []])
+            for listed in block["passages"].to_pylist()
+        ]
+        texts, removed = zip(*map(partial(_cut, words), range(len(block)), texts, passages))
+        columns = [block["doc_id"], texts, words.counts, removed, passages]
         yield pa.record_batch(columns, schema=_CLEANED)
 
 
-def _outermost(passages: set[tuple]) -> list[tuple]:
+def _outermost(passages: list[tuple]) -> list[tuple]:
     """In order, the passages that lie within no other; of equal ones, that of the first source."""
     kept = []
     for passage in sorted(passages, key=lambda one: (one[0], -one[1], *one[2:])):

@@ -71,11 +71,22 @@ def test_a_passage_in_most_documents_stays_only_in_the_first_that_holds_it_whole
     common = words(random, 55)
     rows = [(0, " ".join(common[:48])), (1, " ".join(common[7:]))]
     rows += [
-        (n, f"{prose(random, 20)}\n{' '.join(common)}\n{prose(random, 20)}") for n in range(2, 200)
+        (n, f"{prose(random, 20)} {n}\n{' '.join(common)}\n{n}") for n in range(2, 200)
     ]
     result = remove_repeated_passages(documents(spark, rows))
     assert tuples(result, "doc_id", "removed_words") == [(n, 55 * (n > 2)) for n in range(200)]
 
 
+def test_a_repeat_is_found_though_its_fragments_are_common_elsewhere(spark):
+    random = Random(4)
+    whole = words(random, 60)
+    parts = [whole if n in (10, 20) else whole[:40] if n % 2 else whole[20:] for n in range(25)]
+    rows = [
+        (n, " ".join(words(random, 12) + part + words(random, 12))) for n, part in enumerate(parts)
+    ]
+    result = remove_repeated_passages(documents(spark, rows), PassageSearch(min_agreeing=8))
+    assert tuples(result.where("removed_words > 0"), "doc_id", "removed_words") == [(20, 60)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
