@@ -46,9 +46,9 @@ class CgkHashes:
                 return replace(hashes, rounds=number + 1)
         raise ValueError(f"recall {recall} is out of reach for {edits} edits in {length} words")
 
-    def keys(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+    def keys(self, windows: np.ndarray) -> np.ndarray:
         """The `round_keys` of all rounds."""
-        return (self.round_keys(windows, number) for number in range(self.rounds))
+        return np.vstack([self.round_keys(windows, number) for number in range(self.rounds)])
 
     def round_keys(self, windows: np.ndarray, number: int) -> np.ndarray:
         """Per table and row of `windows` its key, or 0 if the table sampled past the row's end."""

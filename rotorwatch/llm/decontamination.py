@@ -7,14 +7,14 @@ exact edit distance. The benchmark is the query set: it is broadcast in blocks,
 not shuffled.
 """
 
+import math
 import string
 import unicodedata
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import Words, blocks, members, mix, offsets_of
+from rotorwatch.llm.arrays import Words, blocks, members, mix, offsets_of, run_starts
 from rotorwatch.llm.cgk import CgkHashes, closest_passage
 from rotorwatch.llm.corpus import drop_rows, stored, text_hash, texts_of, whole_text
 from rotorwatch.operators.series import Series, total
@@ -39,6 +39,7 @@ _OTHER_SEPARATOR = r"[^\pL\pM\pN\x00-\x7F]"
 _UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _PAIR_BITS = 22
 _WINDOWS_AT_ONCE = 2048
+_COLLISIONS_AT_ONCE = 1 << 20
 _LEAK_COLUMNS = ["doc_id", "text_hash", "item_id", "distance", "start", "end"]
 _LEAKS = ", ".join(f"{name} LONG" for name in _LEAK_COLUMNS)
 
@@ -101,9 +102,8 @@ class _Tokens:
     def __init__(self, texts: pa.Array):
         folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()]
         spaced = pc.replace_substring_regex(pa.array(folded, pa.string()), _OTHER_SEPARATOR, " ")
-        self.words = Words.of(
-            pc.replace_substring_regex(spaced, _UNSPACED_SCRIPT, r" \0 "), _WORD_BYTES
-        )
+        spaced = pc.replace_substring_regex(spaced, _UNSPACED_SCRIPT, r" \0 ")
+        self.words = Words.of(spaced, _WORD_BYTES)
         self.hashes = self.words.hashes()
         self.symbols = self.hashes.astype(np.uint32) | np.uint32(1)
         pairs = mix(self.hashes[:-1]) + self.hashes[1:]
@@ -127,10 +127,8 @@ class _LengthGroup:
         self.length, self.hashes = length, CgkHashes.for_recall(length, edits, recall)
         # An edit spoils at most two of a window's word pairs.
         self.min_pairs = length - 1 - 2 * edits
-        lots = np.array_split(origins, len(origins) // _WINDOWS_AT_ONCE + 1)
-        keys = np.hstack(
-            [np.vstack(list(self.hashes.keys(items.windows(lot, length)))) for lot in lots]
-        )
+        lots = _in_lots(origins, np.ones_like(origins), _WINDOWS_AT_ONCE)
+        keys = np.hstack([self._keys_of(items, lot) for lot in lots])
         owners, keys = np.broadcast_to(origins, keys.shape)[keys != 0], keys[keys != 0]
         self._owners = owners[np.argsort(keys)]
         keys, self._sizes = np.unique(keys, return_counts=True)
@@ -144,17 +142,19 @@ class _LengthGroup:
         last_words = np.minimum(starts + self.length, text.end_of_text(starts)) - 1
         return starts[known[last_words] - known[starts] >= self.min_pairs]
 
-    def collisions(self, text: _Tokens, starts: np.ndarray) -> np.ndarray:
-        """The distinct `(start, origin)` of windows and pieces that meet in some table."""
-        keys = np.vstack(list(self.hashes.keys(text.windows(starts, self.length))))
-        buckets = self._keys.get_indexer(keys.ravel())
-        hits = np.flatnonzero(buckets >= 0)
-        which, places = members(self._sizes[buckets[hits]])
-        origins = self._owners[self._firsts[buckets[hits[which]]] + places]
-        origins, windows = np.divmod(
-            pd.unique(origins * len(starts) + hits[which] % len(starts)), len(starts)
-        )
-        return np.column_stack([starts[windows], origins])
+    def collisions(self, text: _Tokens, starts: np.ndarray) -> Iterator[tuple]:
+        """In bounded lots, the starts of windows and the origins of pieces that meet in a table."""
+        for lot in _in_lots(starts, np.ones_like(starts), _WINDOWS_AT_ONCE):
+            buckets = self._keys.get_indexer(self._keys_of(text, lot).ravel())
+            found = np.flatnonzero(buckets >= 0)
+            for hits in _in_lots(found, self._sizes[buckets[found]], _COLLISIONS_AT_ONCE):
+                which, places = members(self._sizes[buckets[hits]])
+                origins = self._owners[self._firsts[buckets[hits[which]]] + places]
+                pairs = pd.unique(origins * len(lot) + hits[which] % len(lot))
+                yield lot[pairs % len(lot)], pairs // len(lot)
+
+    def _keys_of(self, text: _Tokens, starts: np.ndarray) -> np.ndarray:
+        return self.hashes.keys(text.windows(starts, self.length))
 
 
 class _ItemIndex:
@@ -166,12 +166,9 @@ class _ItemIndex:
         pieces = defaultdict(list)
         for first, end in pairwise(self.items.words.offsets.tolist()):
             if end - first >= max(search.min_item_words, 1):
-                count = -((first - end) // MAX_PIECE_WORDS)
-                cuts = (first + (end - first) * n // count for n in range(count + 1))
-                for piece in map(lambda bounds: range(*bounds), pairwise(cuts)):
-                    pieces[
-                        WINDOW_LENGTHS[bisect_right(WINDOW_LENGTHS, len(piece)) - 1]
-                    ].append(piece)
+                for piece in _pieces(first, end):
+                    length = max(length for length in WINDOW_LENGTHS if length <= len(piece))
+                    pieces[length].append(piece)
 
         self.groups, self.groups_of_pair = [], np.zeros(1 << _PAIR_BITS, np.uint32)
         for bit, (length, group) in enumerate(pieces.items()):
@@ -191,9 +188,11 @@ class _ItemIndex:
             words = text.hashes[slice(*text.words.offsets[row : row + 2])]
             edits, found = self.search.edits_in(len(pattern)), []
             for low, high in _regions(sorted(starts), 2 * edits, len(pattern) + 2 * edits):
-                distance, start, end = closest_passage(pattern, words[low:high].tolist())
-                found.append((distance, low + start, low + end))
-            if min(found)[0] <= edits:
+                region = words[low:high].tolist()
+                if len(set(pattern).difference(region)) <= edits:
+                    distance, start, end = closest_passage(pattern, region)
+                    found.append((distance, low + start, low + end))
+            if found and min(found)[0] <= edits:
                 yield row, self.item_ids[item], *min(found)
 
     def _candidates(self, text: _Tokens) -> dict[tuple[int, int], set[int]]:
@@ -201,8 +200,7 @@ class _ItemIndex:
         candidates, groups_of_pair = defaultdict(set), self.groups_of_pair[text.pairs]
         for bit, group in enumerate(self.groups):
             plausible = group.plausible_starts(text, groups_of_pair >> bit & 1)
-            for at in range(0, len(plausible), _WINDOWS_AT_ONCE):
-                starts, origins = group.collisions(text, plausible[at : at + _WINDOWS_AT_ONCE]).T
+            for starts, origins in group.collisions(text, plausible):
                 rows, items = text.words.text_of(starts), self.items.words.text_of(origins)
                 starts -= text.words.offsets[rows] + origins - self.items.words.offsets[items]
                 for row, item, start in zip(rows.tolist(), items.tolist(), starts.tolist()):
@@ -210,6 +208,16 @@ class _ItemIndex:
         return candidates
 
 
+def _pieces(first: int, end: int) -> Iterator[range]:
+    """Even pieces of an item; in a leak, at least one has no more than its share of the edits."""
+    count = math.ceil((end - first) / MAX_PIECE_WORDS)
+    return starmap(range, pairwise(first + (end - first) * n // count for n in range(count + 1)))
+
+
+def _in_lots(values: np.ndarray, weights: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    return filter(len, np.split(values, run_starts([np.cumsum(weights) // limit], len(values))))
+
+
 def _regions(starts: list[int], before: int, after: int) -> list[list[int]]:
     """The union of the ranges around sorted starts."""
     regions = []

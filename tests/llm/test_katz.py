@@ -123,9 +123,8 @@ def test_the_stored_probabilities_after_any_context_sum_to_one(model):
 
     split = [tuple(ids) for layout in model.layouts for ids in layout.split_contexts.grams]
     for context in [*split, *Random(2).sample(sorted(weights), 50), (UNKNOWN_ID, 5)]:
-        assert math.fsum(
-            probability((*context, word)) for word in vocabulary
-        ) == pytest.approx(1, 1e-12)
+        total = math.fsum(probability((*context, word)) for word in vocabulary)
+        assert total == pytest.approx(1, 1e-12)
 
 
 def test_a_reopened_model_prefers_held_out_text_to_its_words_shuffled(spark, rows, model):
@@ -143,6 +142,5 @@ def test_a_reopened_model_prefers_held_out_text_to_its_words_shuffled(spark, row
 def test_without_training_text_every_score_is_zero(spark, given):
     corpus = encode_corpus(documents(spark, given), training=F.lit(False))
     scores = train_katz(corpus, order=2).score(corpus).collect()
-    assert [
-        (row.n_known, row.unigram_score, row.score) for row in scores
-    ] == [(0, 0, 0)] * len(given)
+    figures = [(row.n_known, row.unigram_score, row.score) for row in scores]
+    assert figures == [(0, 0, 0)] * len(given)

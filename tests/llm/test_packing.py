@@ -29,9 +29,9 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
             return len(rooms)
         size, rest = left[-1], left[:-1]
         choices = [(*rooms, capacity - size)] + [
-            (
-                *rooms[:n], room - size, *rooms[n + 1 :]
-            ) for n, room in enumerate(rooms) if room >= size
+            (*rooms[:n], room - size, *rooms[n + 1 :])
+            for n, room in enumerate(rooms)
+            if room >= size
         ]
         return min(best(rest, tuple(sorted(choice))) for choice in choices)
 
