@@ -52,7 +52,5 @@ def test_a_site_wide_trip_is_counted_without_pairing_its_machines(spark, uncut):
         "'CRITICAL' AS anomaly_level",
         f"explode(array(TIMESTAMP_NTZ '2025-03-01', TIMESTAMP_NTZ '2025-03-02', {own_minute}))",
     ).withColumnRenamed("col", "event_time")
-    groups = co_alarms.alarm_groups(log, machines).groupBy(
-        "group_id", "group_size", "links"
-    ).count()
-    assert tuples(groups) == [("1000000", size, size - 1, size)]
+    groups = co_alarms.alarm_groups(log, machines).groupBy("group_id", "group_size", "links")
+    assert tuples(groups.count()) == [("1000000", size, size - 1, size)]

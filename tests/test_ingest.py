@@ -104,9 +104,8 @@ def test_a_sink_that_takes_one_row_still_has_all_tasks_scan_the_batch(spark, tmp
 def test_latency_runs_from_the_broker_to_the_end_of_the_batch(spark, awkward_dir, caplog):
     began = datetime.now(UTC).replace(tzinfo=None)
     lags = telemetry.ingest_lag_monitor_stream(spark, awkward_dir)
-    expected = query(
-        awkward_dir, telemetry.TELEMETRY_INGEST_RESTART_SQL
-    ).drop_columns("anomaly_level")
+    outcomes = query(awkward_dir, telemetry.TELEMETRY_INGEST_RESTART_SQL)
+    expected = outcomes.drop_columns("anomaly_level")
     assert_same_table(lags.select(*expected.column_names).toArrow(), expected)
     batches, times = zip(*tuples(lags.select("batch_id", "stored_at").distinct()))
     assert batches == (0, 1, 2) and began < times[0] <= times[1] <= times[2]
