@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     are ordered by a hash of their texts. A row without an id takes no part and stays as it is.
     """
     texts = _with_origin(docs)
-    cuts = stored(_merged(repeated_runs(docs, min_lines)))
+    # The cuts grow with the corpus, so they are never broadcast.
+    cuts = stored(_merged(repeated_runs(docs, min_lines))).hint("merge")
     lines, numbers, removed = F.col("lines"), F.col("numbers"), F.col("removed")
     # Coming from a generator, the numbers are worked out once per text and not once per cut.
     filled = F.explode(F.array(F.when(F.isnotnull("cuts"), _numbers_of_filled(lines))))
