@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.corpus import stored, texts_of
-from rotorwatch.llm.suffix_array import POSITION, suffix_array
-from rotorwatch.operators.series import Series, highest
+from rotorwatch.llm.suffix_array import POSITION, running_before, suffix_array
+from rotorwatch.operators.series import highest
 
 MIN_LINES = 2
 
@@ -73,7 +73,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
     continues = F.col("lcp") >= min_lines
     opening = F.when(~continues, F.col("rank"))
-    scanned = Series.of(entries, ["head"], ["rank"]).before(opened=highest(opening)).rows
+    bucket = F.floor(F.col("rank") / array.bucket_width)
+    scanned = running_before(entries, ["head"], bucket, ["rank"], "opened", highest(opening))
     members = stored(scanned.withColumn("interval", F.coalesce(opening, "opened")))
     intervals = (
         members.groupBy("interval")

@@ -8,14 +8,15 @@ A position is a `(doc_id, place)` with consecutive places in a sequence. A symbo
 once can be part of no repeat. It ends the suffixes that reach it and starts none.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.corpus import stored
-from rotorwatch.operators.series import Series, total
+from rotorwatch.operators.series import Running, total
 
 POSITION = ["doc_id", "place"]
 
@@ -26,16 +27,20 @@ class SuffixArray:
 
     An entry has its `rank`, the number of equal suffixes `size`, the `first` position of them,
     their `length`, the rank of their first symbol `head`, and the `lcp` with the entry before it.
+    `bucket_width` is the square root of the number of ranks, for `running_before`.
     """
 
     suffixes: DataFrame
     entries: DataFrame
+    bucket_width: int
 
 
 def suffix_array(symbols: DataFrame, symbol: list[str]) -> SuffixArray:
-    """Sort the suffixes of a stored table of positions, whose `symbol` columns are not null."""
+    """Sort the suffixes of a stored table of positions, whose `symbol` columns are hashes."""
     repeated = stored(symbols.groupBy(*symbol).agg(F.count("*").alias("size")).where("size > 1"))
-    heads = Series.of(repeated, [], symbol).before(rank=total(F.col("size"))).rows
+    width = math.isqrt(repeated.agg(F.sum("size")).first()[0] or 0) + 1
+    leading_bits = F.shiftright(symbol[0], 64 - width.bit_length())
+    heads = running_before(repeated, [], leading_bits, symbol, "rank", total(F.col("size")))
     tied = stored(
         symbols.join(heads, symbol).select(
             *POSITION, "rank", F.col("rank").alias("head"), F.lit(1).alias("length"), "size"
@@ -44,7 +49,7 @@ def suffix_array(symbols: DataFrame, symbol: list[str]) -> SuffixArray:
     levels, settled, depth = {}, [], 1
     while not tied.isEmpty():
         levels[depth] = tied
-        refined = _doubled(tied, reduce(DataFrame.union, settled, tied), depth)
+        refined = _doubled(tied, reduce(DataFrame.union, settled, tied), depth, width)
         depth *= 2
         undecided = (F.col("size") > 1) & (F.col("length") == depth)
         settled.append(refined.where(~undecided))
@@ -58,10 +63,26 @@ def suffix_array(symbols: DataFrame, symbol: list[str]) -> SuffixArray:
     )
     common = stored(_common_prefixes(entries, levels))
     entries = entries.join(common, "rank", "left").fillna(0, "lcp")
-    return SuffixArray(suffixes.select(*POSITION, "rank"), entries)
+    return SuffixArray(suffixes.select(*POSITION, "rank"), entries, width)
 
 
-def _doubled(tied: DataFrame, everything: DataFrame, depth: int) -> DataFrame:
+def running_before(
+    rows: DataFrame, keys: list[str], bucket: Column, order: list[str], name: str, running: Running
+) -> DataFrame:
+    """Add an aggregate over the earlier rows of each key, whose `bucket` rises with the `order`.
+
+    One window runs within the buckets and one over them, so no task gets all rows of a key.
+    """
+    rows, parts = rows.withColumn("bucket", bucket), [*keys, "bucket"]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    near = running.aggregate(running.value).over(earlier.partitionBy(*parts).orderBy(*order))
+    far = running.aggregate(F.col("far")).over(earlier.partitionBy(*keys).orderBy("bucket"))
+    buckets = rows.groupBy(*parts).agg(running.aggregate(running.value).alias("far"))
+    joined = rows.withColumn(name, near).join(buckets.withColumn("far", far), parts)
+    return joined.withColumn(name, running.combine(F.col(name), F.col("far"))).drop("bucket", "far")
+
+
+def _doubled(tied: DataFrame, everything: DataFrame, depth: int, width: int) -> DataFrame:
     """Rank suffixes that are tied on `depth` symbols by twice as many.
 
     The `length` of a suffix stops growing once it is alone in its rank.
@@ -76,9 +97,10 @@ def _doubled(tied: DataFrame, everything: DataFrame, depth: int) -> DataFrame:
         tied.drop("size").join(following, POSITION, "left").fillna({"next": -1, "more": 0})
     )
     pairs = paired.groupBy("rank", "next").agg(F.count("*").alias("size"))
-    ranked = Series.of(pairs, ["rank"], ["next"], like=paired).before(ahead=total(F.col("size")))
+    bucket = F.floor(F.col("next") / width)
+    ranked = running_before(pairs, ["rank"], bucket, ["next"], "ahead", total(F.col("size")))
     return stored(
-        paired.join(ranked.rows, ["rank", "next"]).select(
+        paired.join(ranked, ["rank", "next"]).select(
             *POSITION,
             (F.col("rank") + F.col("ahead")).alias("rank"),
             "head",
