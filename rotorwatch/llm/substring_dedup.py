@@ -105,7 +105,9 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
             .groupBy(*_ROW)
             .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
         )
-    return texts.join(found, _ROW, "left").mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
+    # The passages grow with the corpus, so they are never broadcast.
+    marked = texts.join(found.hint("merge"), _ROW, "left")
+    return marked.mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -163,7 +165,8 @@ def _overlaps(links: DataFrame, search: PassageSearch) -> DataFrame:
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Only a candidate's part of its source travels on, however long and popular the source is."""
     excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
-    sourced = candidates.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    sources = texts.withColumnRenamed("doc_id", "source_id")
+    sourced = candidates.hint("merge").join(sources, "source_id")
     return sourced.select("doc_id", "start", "end", "source_id", excerpt.alias("excerpt"))
 
 
