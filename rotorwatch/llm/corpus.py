@@ -44,15 +44,12 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     others = F.to_json(F.col("row").withField("text", F.col("row.text").isNull()))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(others))
-    kept = _keyed(docs).join(_keys(chosen), "key", "left_semi")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
+    kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_semi")
     return kept.withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
-def drop_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `(doc_id, text_hash)` is not in `chosen`."""
-    return _keyed(docs).join(_keys(chosen), "key", "left_anti").select("row.*")
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -79,12 +76,3 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
-
-
-def _keys(chosen: DataFrame) -> DataFrame:
-    return chosen.select(F.struct("doc_id", "text_hash").alias("key"))

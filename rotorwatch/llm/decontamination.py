@@ -21,12 +21,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import Words, blocks, members, mix, offsets_of, run_starts
+from rotorwatch.llm.arrays import Words, block_bounds, blocks, members, mix, offsets_of, run_starts
 from rotorwatch.llm.cgk import CgkHashes, closest_passage
-from rotorwatch.llm.corpus import drop_rows, stored, text_hash, texts_of, whole_text
+from rotorwatch.llm.corpus import stored, texts_of, whole_text
 from rotorwatch.operators.series import Series, total
 from rotorwatch.sources.frames import no_rows
 
@@ -40,7 +40,7 @@ _UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _PAIR_BITS = 22
 _WINDOWS_AT_ONCE = 2048
 _COLLISIONS_AT_ONCE = 1 << 20
-_LEAK_COLUMNS = ["doc_id", "text_hash", "item_id", "distance", "start", "end"]
+_LEAK_COLUMNS = ["doc_id", "item_id", "distance", "start", "end"]
 _LEAKS = ", ".join(f"{name} LONG" for name in _LEAK_COLUMNS)
 
 
@@ -69,31 +69,36 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of `docs` and each `(item_id, text)` of `benchmark` that it leaks.
 
-    It has `doc_id`, `text_hash`, `item_id`, and of the closest passage, the first if several tie,
+    It has `doc_id`, `item_id`, and of the closest passage, the first if several tie,
     its `distance` and its words `start` to `end`, the end excluded. Words are runs of letters and
     digits, case-folded, or single characters of scripts without spaces. Repeated items count once.
     Null ids are carried as they are, and null or empty texts neither leak nor are leaked.
     """
-    search, spark = search or LeakSearch(), docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text())
-    items = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
-    items = Series.of(items, [], ["draw"]).before(chars=total(F.length("text") + 1)).rows
-    items = stored(items.withColumn("block", F.floor(F.col("chars") / search.block_chars)))
-
     leaks = []
-    for (number,) in items.select("block").distinct().collect():
-        index = _ItemIndex(items.where(F.col("block") == number).toArrow(), search)
-        shared = spark.sparkContext.broadcast(cloudpickle.dumps(index))
-        leaks.append(stored(texts_of(docs, text_hash()).mapInArrow(partial(_scan, shared), _LEAKS)))
+    for shared in _broadcast_blocks(benchmark, search or LeakSearch()):
+        leaks.append(stored(texts_of(docs).mapInArrow(partial(_scan, shared), _LEAKS)))
         shared.destroy()
-    return reduce(DataFrame.union, leaks, no_rows(spark, _LEAKS))
+    return reduce(DataFrame.union, leaks, no_rows(docs.sparkSession, _LEAKS))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch | None = None
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    return drop_rows(docs, find_leaks(docs, benchmark, search))
+    for number, shared in enumerate(_broadcast_blocks(benchmark, search or LeakSearch())):
+        # Storing what a block left keeps the workers from holding two blocks at once.
+        docs = (stored(docs) if number else docs).where(_is_clean(shared))
+    return docs
+
+
+def _broadcast_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[Broadcast]:
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text())
+    items = items.distinct().withColumn("draw", F.xxhash64("item_id", "text"))
+    items = Series.of(items, [], ["draw"]).before(chars=total(F.length("text") + 1)).rows
+    items = stored(items.withColumn("block", F.floor(F.col("chars") / search.block_chars)))
+    for (number,) in items.select("block").distinct().collect():
+        index = _ItemIndex(items.where(F.col("block") == number).toArrow(), search)
+        yield benchmark.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
 
 class _Tokens:
@@ -235,5 +240,16 @@ def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for block in blocks(batches):
         if leaks := list(index.leaks(block["text"])):
             rows, *found = (pa.array(column, pa.int64()) for column in zip(*leaks))
-            keys = block.select(["doc_id", "text_hash"]).take(rows)
-            yield pa.record_batch([*keys.columns, *found], _LEAK_COLUMNS)
+            yield pa.record_batch([block["doc_id"].take(rows), *found], _LEAK_COLUMNS)
+
+
+def _is_clean(shared: Broadcast) -> Column:
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = cloudpickle.loads(shared.value)
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            for bounds in block_bounds(texts):
+                clean[bounds][[row for row, *_ in index.leaks(texts[bounds])]] = False
+            yield pa.array(clean)
+
+    return F.arrow_udf(of_batches, "boolean")(whole_text())

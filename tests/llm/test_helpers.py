@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.llm import packets
 from rotorwatch.llm.arrays import Words, block_bounds, sort_order
-from rotorwatch.llm.corpus import bounded_sample, drop_rows, keep_rows, text_hash, texts_of
+from rotorwatch.llm.corpus import bounded_sample, keep_rows, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, pack, unpack, unpack_all
 from tests.support import table, tuples
 
@@ -58,12 +58,11 @@ def test_a_bounded_sample_is_the_rows_with_the_lowest_draws(spark):
     assert tuples(bounded_sample(rows, 20, draw)) == tuples(rows.orderBy(draw).limit(20))
 
 
-def test_row_filters_tell_apart_missing_and_shared_ids(spark):
+def test_the_row_filter_tells_apart_missing_and_shared_ids(spark):
     rows = [(1, "a", "y"), (1, "a", "x"), (1, "b", "x"), (None, "a", None), (None, "b", None)]
     docs = table(spark, "doc_id LONG, text STRING, key STRING", rows)
     chosen = docs.where("text = 'a'").select("doc_id", text_hash())
     assert tuples(keep_rows(docs, chosen)) == [(1, "a", "x"), (None, "a", None)]
-    assert tuples(drop_rows(docs, chosen)) == [(1, "b", "x"), (None, "b", None)]
 
 
 def test_invalid_utf8_is_replaced(spark):
