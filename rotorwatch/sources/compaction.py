@@ -23,6 +23,7 @@ MERGED = "merged"
 
 # A load that ends in a number is a batch of the stream named before it. Other loads are not merged.
 _BATCH_LOAD = r"^(.+)-(\d{1,18})$"
+_FILE_PATH = r"/event_date=([^/]+)/load=([^/]+)/[^/]+$"
 
 
 class MergingTable(AppendTable):
@@ -56,12 +57,11 @@ class MergingTable(AppendTable):
 
     def data_files(self) -> DataFrame:
         """The `event_date`, `load`, `file_path` and `file_size` of each file of the table."""
-        return self._files_of(self.scan())
+        return self._all_files().where(self._is_current(F.col("event_date"), F.col("load")))
 
     def superseded_files(self) -> DataFrame:
         """The `data_files` that were merged but are still there, for the storage to expire."""
-        current = self._is_current(F.col("event_date"), F.col("load"))
-        return self._files_of(super().scan().where(~current))
+        return self._all_files().where(~self._is_current(F.col("event_date"), F.col("load")))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, min_growth: float = 0) -> list[str]:
         """Merge the dates that have more files than their size calls for, and return them.
@@ -124,13 +124,17 @@ class MergingTable(AppendTable):
             self._newest_marks = generation, dict(self._marks.read(before=generation).collect())
         return self._newest_marks
 
-    def _files_of(self, rows: DataFrame) -> DataFrame:
-        if not self.dates():
-            return no_rows(
-                self.spark, "event_date DATE, load STRING, file_path STRING, file_size LONG"
-            )
-        described = rows.select("event_date", "load", "_metadata.file_path", "_metadata.file_size")
-        return described.distinct()
+    def _all_files(self) -> DataFrame:
+        """The listing alone; no file is opened."""
+        listed = no_rows(self.spark, "path STRING, length LONG")
+        if self.dates():
+            listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listed.select(
+            F.regexp_extract("path", _FILE_PATH, 1).cast("date").alias("event_date"),
+            F.regexp_extract("path", _FILE_PATH, 2).alias("load"),
+            F.col("path").alias("file_path"),
+            F.col("length").alias("file_size"),
+        )
 
 
 def _stream_and_number(load: Column) -> tuple[Column, Column]:
