@@ -1,7 +1,7 @@
 """The JSON wire format: which keys a topic carries, and how they are read and written."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -50,6 +50,7 @@ _STRICT_JSON = {
 
 # A word that no payload can contain, since no sender can know it.
 SEAL = f"seal{secrets.token_hex(6)}"
+_ASIDE = f'null,"{SEAL}_":'
 
 # A string, which is kept, or a run of digits that could make the parser give up on the whole text.
 _STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d{300})\d++'
@@ -61,15 +62,16 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_enclosed(text: Column, keys: Sequence[str] | None = None) -> Column:
-    """Parse `text` as one JSON object with its values as text; `enclosed_value` takes it out.
+def parse_enclosed(text: Column, types: Mapping[str, str] | None = None) -> Column:
+    """Parse `text` as one JSON object; `enclosed_value` takes it out.
 
-    It becomes a struct of `keys`, or else a map. On its own, `from_json` stops at the end of the
-    first value and overlooks anything behind it. So the text is enclosed in an array with a closing
-    element. Both bear the `SEAL`, and a payload cannot pass off an array of its own for this one.
+    It becomes a struct of the keys in `types`, or else a map of texts. On its own, `from_json`
+    stops at the end of the first value and overlooks anything behind it. So the text is enclosed in
+    an array with a closing element. Both bear the `SEAL`, and a payload cannot pass off an array of
+    its own for this one.
     """
-    members = ", ".join(f"`{key}`: STRING" for key in (*(keys or ()), SEAL))
-    value_type = "MAP<STRING, STRING>" if keys is None else f"STRUCT<{members}>"
+    members = "".join(f"`{key}`: {kind}, " for key, kind in (types or {}).items())
+    value_type = "MAP<STRING, STRING>" if types is None else f"STRUCT<{members}{SEAL}: STRING>"
     shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
     text = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
     enclosed = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":""}}]}}'))
@@ -83,8 +85,8 @@ def enclosed_value(parsed: Column) -> Column:
     return F.when(whole, F.get(items, 0))
 
 
-def seal_strings(text: Column, keys: Sequence[str]) -> Column:
-    """Begin the string values of these keys with the `SEAL`, to tell "12" from 12 as text."""
+def set_nested_aside(text: Column, keys: Sequence[str]) -> Column:
+    """Where one of `keys` holds an object or array, give it null and that value a new key."""
 
     def spellings(character: str) -> str:
         units = character.encode("utf-16-be").hex(" ", 2).split()
@@ -92,7 +94,13 @@ def seal_strings(text: Column, keys: Sequence[str]) -> Column:
         return rf"(?:\\?\x{{{ord(character):x}}}|{escaped})"
 
     names = "|".join("".join(map(spellings, key)) for key in keys)
-    return F.regexp_replace(text, rf'"(?:{names})"\s*+:\s*+"', f"$0{SEAL}") if keys else text
+    moved = F.regexp_replace(text, rf'"(?:{names})"\s*+:\s*+(?=[\[{{])', f"$0{_ASIDE}")
+    return F.when(F.locate("{", text, 2) > 0, moved).otherwise(text)
+
+
+def as_sent(value: Column) -> Column:
+    """The text of a value without what `set_nested_aside` did inside it."""
+    return F.replace(value, F.lit(_ASIDE))
 
 
 def json_text(fields: Sequence[Field] = READING_FIELDS) -> Column:

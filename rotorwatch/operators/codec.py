@@ -12,14 +12,14 @@ from rotorwatch.functions.clock import parse_time
 from rotorwatch.functions.measures import RPM_RANGE, TEMPERATURE_RANGE, digitise
 from rotorwatch.functions.payloads import (
     READING_FIELDS,
-    SEAL,
     Field,
     Kind,
+    as_sent,
     enclosed_value,
     json_text,
     parse_enclosed,
     payload_text,
-    seal_strings,
+    set_nested_aside,
 )
 
 
@@ -54,15 +54,18 @@ def decode(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> Dat
 def parse_records(messages: DataFrame, fields: Sequence[Field] = READING_FIELDS) -> DataFrame:
     """Add the struct `record`, which is null unless the payload is one JSON object.
 
-    All values are parsed as text and checked afterwards. The parser then never fails on a field,
-    so a bad field is told from a bad message, and the last of a repeated key wins even if invalid.
+    Integers are parsed as variants and checked afterwards; nested values, which a variant may
+    refuse, are set aside. The parser then never fails on a field, so a bad field is told from a bad
+    message, and the last of a repeated key wins even if invalid.
     """
     integers = [field.key for field in fields if field.kind is Kind.INTEGER]
+    types = {field.key: "VARIANT" if field.key in integers else "STRING" for field in fields}
     record = F.col("record")
     values = (_checked(record[field.key], field.kind).alias(field.column) for field in fields)
     return (
-        messages.withColumn("record", seal_strings(payload_text(F.col("payload")), integers))
-        .withColumn("record", parse_enclosed(record, [field.key for field in fields]))
+        messages.withColumn("record", payload_text(F.col("payload")))
+        .withColumn("record", set_nested_aside(record, integers))
+        .withColumn("record", parse_enclosed(record, types))
         .withColumn("record", enclosed_value(record))
         .withColumn("record", F.when(record.isNotNull(), F.struct(*values)))
     )
@@ -78,5 +81,5 @@ def flatten(records: DataFrame) -> DataFrame:
 
 def _checked(value: Column, kind: Kind) -> Column:
     if kind is Kind.INTEGER:
-        return value.try_cast("int")
-    return parse_time(value) if kind is Kind.TIME else F.replace(value, F.lit(SEAL))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return parse_time(value) if kind is Kind.TIME else as_sent(value)

@@ -39,7 +39,8 @@ def test_a_bad_field_is_null_and_spares_the_others(spark):
         b'{"rpm": {"a": 1, "a": 2}, "bearing_temperature": 95}': (None, None, 95, None),
         b'{"rpm": %s, "bearing_temperature": 95}' % (b"7" * 1100): (None, None, 95, None),
         b'{"machine_id": "%s", "rpm": -0}' % (b"7" * 1100): ("7" * 1100, 0, None, None),
-        b'{"rp\\u006D" :\n"1", "machine_id": {"rpm":"1"}}': ('{"rpm":"1"}', None, None, None),
+        b'{"rp\\u006D" :\n[{"a": 1, "a": 2}], "machine_id": "A"}': ("A", None, None, None),
+        b'{"machine_id": {"rpm":{}}}': ('{"rpm":{}}', None, None, None),
     }
     assert decoded(spark, list(cases)) == cases
 
