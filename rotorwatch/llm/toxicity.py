@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.corpus import bounded_sample, stored, texts_of, whole_text
-from rotorwatch.llm.toxicity_features import dense_features, lexicon_terms
+from rotorwatch.llm.toxicity_features import dense_features, term_evidence
 from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import scratch_folder
 
@@ -142,9 +142,9 @@ def _learn_lexicons(sample: DataFrame, prior: float, max_terms: int) -> list[dic
         bound = F.round((toxic + _Z**2 / 2 - spread) / (total + _Z**2), 6)
         return F.when(bound >= prior + _MIN_LIFT * (1 - prior), bound)
 
-    terms = F.arrow_udf(lexicon_terms, "array<struct<term: long, evidence: double>>")("text")
     surest = (
-        sample.select("fold", "label", F.inline(terms))
+        sample.select("fold", "label", "text")
+        .mapInArrow(term_evidence, "fold LONG, label INT, term LONG, evidence DOUBLE")
         .groupBy("term")
         .agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights").isNotNull())

@@ -2,14 +2,14 @@
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rotorwatch.llm.arrays import Words, block_bounds, offsets_of
+from rotorwatch.llm.arrays import Words, block_bounds, blocks
 
 # Common English insults and swear words. Other languages are covered by the learned lexicon.
 INSULTS = """
@@ -49,31 +49,32 @@ FEATURES = (
     "second_person_proximity",
 )
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _EDGE_SIGNS = string.punctuation + "¡¿«»“”„‘’…"
 _TRIPLED = "|".join(3 * letter for letter in string.ascii_lowercase)
 _DISGUISED = rf"\pL[013457@$!*]|[013457]\pL|^\pL[._-]\pL[._-]\pL|{_TRIPLED}"
 
 
-def lexicon_terms(texts: pa.Array) -> pa.Array:
-    """For each text its terms, which are its words and their prefixes, as a hash and as evidence.
+def term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each `text` by a row per `term`, a hashed word or prefix, with its `evidence`.
 
     A term is evidence as often as it occurs, up to `MAX_EVIDENCE` times. It counts for less in a
     long text, which holds many words by chance.
     """
-    sizes, found, evidence = [], [np.zeros(0, np.int64)], [np.zeros(0)]
-    for bounds in block_bounds(texts):
-        words = Words.of(texts[bounds])
+    for block in blocks(batches):
+        words = Words.of(block["text"])
         coded = words.spelled().dictionary_encode()
         terms, codes = _terms(_plain(coded.dictionary)[0]).T.copy(), coded.indices.to_numpy()
-        for start, end in pairwise(words.offsets):
-            used = terms[codes[start:end]]
-            distinct, counts = np.unique(used[used != 0], return_counts=True)
-            sizes.append(len(distinct))
-            found.append(distinct)
-            evidence.append(np.minimum(counts / max((end - start) / USUAL_WORDS, 1), MAX_EVIDENCE))
-    entries = pa.record_batch({"term": np.concatenate(found), "evidence": np.concatenate(evidence)})
-    return pa.ListArray.from_arrays(offsets_of(sizes), entries.to_struct_array())
+        per_text = (terms[codes[start:end]] for start, end in pairwise(words.offsets))
+        found, counts = zip(*(np.unique(used[used != 0], return_counts=True) for used in per_text))
+        rows = np.repeat(np.arange(len(block)), list(map(len, found)))
+        evidence = np.concatenate(counts) / np.maximum(words.counts / USUAL_WORDS, 1)[rows]
+        yield (
+            block.drop_columns("text")
+            .take(rows)
+            .append_column("term", pa.array(np.concatenate(found)))
+            .append_column("evidence", pa.array(np.minimum(evidence, MAX_EVIDENCE)))
+        )
 
 
 def dense_features(texts: pa.Array, lexicon: Mapping[int, float]) -> pa.Array:
