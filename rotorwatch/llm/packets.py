@@ -110,8 +110,17 @@ class Route:
     def gathered(self, packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
         """Shuffle the packets of each shard together, behind its one packet in `residents`."""
         for span in self.spans[1:]:
-            packets = _together(packets).mapInArrow(partial(_relay, span), PACKETS)
-        return _together(packets, residents)
+            packets = self._together(packets).mapInArrow(partial(_relay, span), PACKETS)
+        return self._together(packets, residents)
+
+    def _together(self, packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
+        rows = packets.select("shard", "packet", F.lit(False).alias("resident"))
+        if residents is not None:
+            rows = rows.union(residents.select("shard", "packet", F.lit(True)))
+        # Shards are few and large, so they are dealt to tasks in turn; a hash would be uneven.
+        tasks = min(self.shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        return dealt.sortWithinPartitions("shard", F.desc("resident"))
 
 
 def by_shard(
@@ -152,10 +161,3 @@ def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for stop, _, packets in by_shard(batches):
         for shards, *columns in unpack_in_lots(packets, _RELAYED_AT_ONCE):
             yield _deal(span, stop, shards, columns)
-
-
-def _together(packets: DataFrame, residents: DataFrame | None = None) -> DataFrame:
-    rows = packets.select("shard", "packet", F.lit(False).alias("resident"))
-    if residents is not None:
-        rows = rows.union(residents.select("shard", "packet", F.lit(True)))
-    return rows.repartition("shard").sortWithinPartitions("shard", F.desc("resident"))
