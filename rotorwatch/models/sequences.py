@@ -12,12 +12,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.clock import to_micros
-from rotorwatch.functions.measures import plausible
-from rotorwatch.operators.series import Series, count, nearest
+from rotorwatch.functions.measures import RPM_RANGE, TEMPERATURE_RANGE, plausible
+from rotorwatch.operators.series import Series, count, highest, nearest
 from rotorwatch.session import ship_with_tasks
 from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import cached
@@ -28,14 +29,17 @@ STRETCH_LENGTH = 16
 UNITS = 32
 # A typical change between readings, in rpm and °C.
 STEP_SCALE = (250.0, 3.0)
-# After a longer pause a machine may restart at any speed, so that step is not rated.
+# After a longer pause a machine may restart at any speed, so a new run begins.
 MAX_PAUSE_MICROS = 300e6
 MIN_RATED_STEPS = 4
 # No error counts for more than this many typical changes, so a lasting fault outweighs one spike.
 WILD_ERROR = 4
-# A stretch is erratic above this quantile of the training scores, and frozen below this score.
-ERRATIC_QUANTILE = 0.995
-FROZEN_SCORE = 0.02
+# A stretch's peak is the highest mean error of either signal over so many steps, each capped lower.
+PEAK_STEPS = 10
+PEAK_ERROR = 3
+# A stretch is erratic above this quantile of the training peaks, and frozen if so many steps are 0.
+ERRATIC_QUANTILE = 0.97
+FROZEN_STEPS = 5
 
 _MODEL = "weights ARRAY<ARRAY<DOUBLE>>, readout ARRAY<ARRAY<DOUBLE>>, erratic_score DOUBLE"
 
@@ -43,21 +47,22 @@ _MODEL = "weights ARRAY<ARRAY<DOUBLE>>, readout ARRAY<ARRAY<DOUBLE>>, erratic_sc
 def number_stretches(
     readings: DataFrame, order: Sequence[str], is_due: Column | None = None
 ) -> DataFrame:
-    """Add `stretch` and `place`: which run of `STRETCH_LENGTH` readings a row is in, and where.
+    """Add `stretch` and `place`, cutting each run of a machine every `STRETCH_LENGTH` readings.
 
     The first row of a stretch gets the reading before it as `lead_in`, so that no step is lost
     between two stretches. Rows that fail `is_due` serve only as lead-ins.
     """
-    position = F.col("position")
+    position, place = F.col("position"), F.col("place")
     previous = nearest(F.struct("event_time", "rpm", "bearing_temperature"))
+    pause = F.abs(to_micros(F.col("event_time")) - to_micros(F.col("lead_in.event_time")))
+    restart = F.when(pause > MAX_PAUSE_MICROS, position)
     series = Series.of(readings, ["machine_id"], order)
-    rows = series.before(position=count(is_due), lead_in=previous).rows
-    placed = {
-        "stretch": F.floor(position / STRETCH_LENGTH),
-        "place": position % STRETCH_LENGTH,
-        "lead_in": F.when(position % STRETCH_LENGTH == 0, F.col("lead_in")),
-    }
-    return (rows if is_due is None else rows.where(is_due)).withColumns(placed).drop("position")
+    rows = series.before(position=count(is_due), lead_in=previous).before(run=highest(restart)).rows
+    in_run = position - F.coalesce(restart, "run", F.lit(0))
+    rows = rows.withColumn("place", in_run % STRETCH_LENGTH).withColumns(
+        {"stretch": position - place, "lead_in": F.when(place == 0, F.col("lead_in"))}
+    )
+    return (rows if is_due is None else rows.where(is_due)).drop("position", "run")
 
 
 def gather_stretches(numbered: DataFrame, row_id: str) -> DataFrame:
@@ -70,7 +75,7 @@ def gather_stretches(numbered: DataFrame, row_id: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """The recurrent `weights`, the learned `readout`, and the highest normal score."""
+    """The recurrent `weights`, the learned `readout`, and the highest normal peak error."""
 
     weights: np.ndarray
     readout: np.ndarray
@@ -93,8 +98,9 @@ class SequenceModel:
                 moments.flat[cell] = value
             gram, cross = moments[:UNITS, :UNITS], moments[:UNITS, UNITS:]
             model = cls(weights, np.linalg.solve(gram + ridge * np.eye(UNITS), cross), np.inf)
-            scores = signals.select(model._score(F.col("signals")).alias("score"))
-            limit = scores.agg(F.percentile_approx("score", ERRATIC_QUANTILE)).first()[0]
+            errors = signals.select(model._errors(F.col("signals")).alias("errors"))
+            peak = F.when(F.col("errors.steps") >= PEAK_STEPS, F.col("errors.peak"))
+            limit = errors.agg(F.percentile_approx(peak, ERRATIC_QUANTILE)).first()[0]
         return model if limit is None else replace(model, erratic_score=limit)
 
     @classmethod
@@ -113,35 +119,47 @@ class SequenceModel:
         small_table(spark, [row], _MODEL).write.parquet(path)
 
     def rate(self, stretches: DataFrame) -> DataFrame:
-        """Add the mean squared prediction error as `score`, and a `verdict` on it."""
-        score = F.col("score")
+        """Add the mean squared prediction error as `score`, its `peak`, and a `verdict`."""
         verdict = (
-            F.when(score.isNull(), "too_short")
-            .when(score > self.erratic_score, "erratic")
-            .when(score < FROZEN_SCORE, "frozen")
+            F.when(F.col("steps") < MIN_RATED_STEPS, "too_short")
+            .when(F.col("peak") > self.erratic_score, "erratic")
+            .when(F.col("stands_still"), "frozen")
             .otherwise("normal")
         )
-        return stretches.withColumn("score", self._score(_signals())).withColumn("verdict", verdict)
+        rated = stretches.withColumn("errors", self._errors(_signals())).select("*", "errors.*")
+        return rated.withColumn("verdict", verdict).drop("errors", "steps", "stands_still")
 
-    def _score(self, signals: Column) -> Column:
+    def _errors(self, signals: Column) -> Column:
         weights, readout = self.weights, self.readout
 
-        @F.arrow_udf("double")
-        def mean_error(batch: pa.Array) -> pa.Array:
+        @F.arrow_udf("score DOUBLE, peak DOUBLE, steps LONG, stands_still BOOLEAN")
+        def of_batch(batch: pa.Array) -> pa.Array:
             memory, steps, rated = _unroll(batch, weights)
-            errors = ((steps - memory @ readout) ** 2).clip(max=WILD_ERROR**2).mean(axis=2) * rated
-            counts = rated.sum(axis=1)
-            return pa.array(errors.sum(axis=1) / counts.clip(1), mask=counts < MIN_RATED_STEPS)
+            errors = ((steps - memory @ readout) ** 2).clip(max=WILD_ERROR**2) * rated[..., None]
+            counts, still = rated.sum(axis=1), rated & ~steps.any(axis=2)
+            parts = sliding_window_view(errors.clip(max=PEAK_ERROR**2), PEAK_STEPS, 1)
+            means = errors.mean(axis=2).sum(axis=1) / counts.clip(1)
+            figures = {
+                "score": pa.array(means, mask=counts < MIN_RATED_STEPS),
+                "peak": parts.mean(axis=3).max(axis=(1, 2)),
+                "steps": counts,
+                "stands_still": sliding_window_view(still, FROZEN_STEPS, 1).all(axis=2).any(axis=1),
+            }
+            return pa.record_batch(figures).to_struct_array()
 
-        return mean_error(signals)
+        return of_batch(signals)
 
 
 def _signals() -> Column:
-    """Lead-in and stretch as a flat array of speed, temperature and time, with NaN for none."""
+    """Lead-in and stretch as a flat array of speed, temperature and time.
+
+    It is NaN where there is no reading, or one beyond the sensor ranges, which is an error code.
+    """
 
     def values(reading: Column) -> Column:
         triple = reading["rpm"], reading["bearing_temperature"], to_micros(reading["event_time"])
-        return F.array(*(F.coalesce(value.cast("double"), F.lit(np.nan)) for value in triple))
+        measured = triple[0].between(*RPM_RANGE) & triple[1].between(*TEMPERATURE_RANGE)
+        return F.array(*(F.when(measured, value).otherwise(np.nan) for value in triple))
 
     filling = F.array_repeat(F.lit(np.nan), 3 * (STRETCH_LENGTH - F.size("readings")))
     return F.concat(values(F.col("lead_in")), F.flatten(F.transform("readings", values)), filling)

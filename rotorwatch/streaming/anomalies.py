@@ -20,7 +20,7 @@ RATED_STRETCH = (
 
 
 class StretchWatch(StreamJob):
-    """Appends each full stretch of a machine's complete readings to `rated`; the rest wait.
+    """Appends each finished stretch of a machine's complete readings to `rated`; the rest wait.
 
     With them waits the last rated reading, under `LOWEST_SEQ`, to lead into the next stretch.
     """
@@ -39,12 +39,13 @@ class StretchWatch(StreamJob):
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         earlier = self.waiting.read(before=batch.number)
         stretches = batch.hold(_stretches(rows.union(earlier)))
-        full = F.size("readings") == STRETCH_LENGTH
-        self.rated.write(self._rate(stretches.where(full)), batch.load)
+        newest = stretches.groupBy("machine_id").agg(F.max("stretch").alias("stretch"))
+        short = stretches.where(F.size("readings") < STRETCH_LENGTH)
+        unfinished = batch.hold(short.join(newest, newest.columns, "left_semi"))
+        finished = stretches.join(unfinished.select(newest.columns), newest.columns, "left_anti")
+        self.rated.write(self._rate(finished), batch.load)
 
-        last_readings = stretches.where(full).select(
-            "machine_id", F.inline(F.slice("readings", STRETCH_LENGTH, 1))
-        )
+        last_readings = finished.select("machine_id", F.inline(F.slice("readings", -1, 1)))
         lead_ins = (
             last_readings.drop("place")
             .unionByName(earlier.where(F.col("seq") == LOWEST_SEQ))
@@ -54,11 +55,11 @@ class StretchWatch(StreamJob):
             )
             .select("machine_id", "last.*", F.lit(LOWEST_SEQ).alias("seq"))
         )
-        unfinished = stretches.where(~full).select("machine_id", F.inline("readings")).drop("place")
-        self.waiting.write(unfinished.unionByName(lead_ins), batch.number)
+        unrated = unfinished.select("machine_id", F.inline("readings")).drop("place")
+        self.waiting.write(unrated.unionByName(lead_ins), batch.number)
 
     def verdicts(self) -> DataFrame:
-        """All full stretches, and a provisional verdict on each machine's unfinished one."""
+        """All finished stretches, and a provisional verdict on each machine's unfinished one."""
         return self.rated.read().unionByName(self._rate(_stretches(self.waiting.read())))
 
     def _rate(self, stretches: DataFrame) -> DataFrame:

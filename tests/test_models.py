@@ -162,12 +162,21 @@ def test_the_sequence_model_tells_faults_from_unseen_normal_stretches(spark, med
 
 def test_the_stream_is_cut_into_the_same_stretches_as_the_table(spark, small_dir, uncut):
     expected = f"""
+        WITH steps AS (
+            SELECT *, epoch_us(event_time) AS us,
+                abs(us - lag(us) OVER (PARTITION BY machine_id ORDER BY seq)) > 300e6 AS paused
+            FROM sensor_readings WHERE {sql.COMPLETE}
+        ),
+        runs AS (
+            SELECT *, count(*) FILTER (paused) OVER (PARTITION BY machine_id ORDER BY seq) AS run
+            FROM steps
+        )
         SELECT machine_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*)::INT AS readings
         FROM (
             SELECT *,
-                (row_number() OVER (PARTITION BY machine_id ORDER BY seq) - 1) // 16 AS stretch
-            FROM sensor_readings WHERE {sql.COMPLETE}
-        ) GROUP BY machine_id, stretch"""
+                (row_number() OVER (PARTITION BY machine_id, run ORDER BY seq) - 1) // 16 AS stretch
+            FROM runs
+        ) GROUP BY machine_id, run, stretch"""
     verdicts = learning.sequence_anomaly_model(spark, small_dir).toArrow()
     stretches = verdicts.select(["machine_id", "first_seq", "last_seq", "readings"])
     assert_same_table(stretches, query(small_dir, expected))
@@ -208,3 +217,24 @@ def test_one_reading_off_the_line_earns_a_profile_among_millions(spark):
     (profile,) = profiles.learn_profiles(log).collect()
     assert profile.machine_id == "thin"
     assert profile.determinant == pytest.approx(0.25 / 6_000_001, rel=1e-9)
+
+
+def test_the_sequence_model_agrees_with_the_technicians(spark, medium_dir, uncut):
+    model = sequences.SequenceModel.train(read_table(spark, medium_dir, "maintenance_logs"))
+    audit = spark.read.schema(ARRIVAL).parquet(f"{medium_dir}/audit_readings.parquet").dropna()
+    rated = model.rate(
+        sequences.gather_stretches(sequences.number_stretches(audit, ["seq"]), "seq")
+    )
+    unusual = F.col("verdict").isin("erratic", "frozen").cast("int").alias("unusual")
+    readings = rated.select("machine_id", unusual, F.explode("readings.event_time").alias("time"))
+    reviews = (
+        spark.read.parquet(f"{medium_dir}/stretch_reviews.parquet")
+        .join(readings, "machine_id")
+        .where("time BETWEEN started_at AND ended_at")
+        .groupBy("review_id", "verdict")
+        .agg((F.avg("unusual") >= 0.5).cast("int").alias("flagged"))
+    )
+    flagged = dict(reviews.groupBy("verdict").avg("flagged").collect())
+    assert flagged["normal"] < 0.05, flagged
+    assert flagged["frozen"] > 0.9 and flagged["hunting"] > 0.9, flagged
+    assert flagged["jumping"] > 0.5, flagged  # a run with few, small jumps is within the noise
