@@ -13,7 +13,7 @@ from rotorwatch.llm import ngram_tables as tables
 from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.katz import KatzModel
 from rotorwatch.llm.ngram_tables import FewGrams, Layout, Shard
-from rotorwatch.llm.packets import PACKETS, by_shard, unpack_all
+from rotorwatch.llm.packets import PACKETS, per_shard, unpack_all
 from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus, grams_of_blocks
 from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import new_folder, scratch_folder
@@ -73,7 +73,7 @@ def _train_order(
     partial_counts = blocks.mapInArrow(partial(_count_blocks, layout, lower), PACKETS)
     at_suffixes = layout.route.gathered(partial_counts, model.table(lower.order) if lower else None)
     with scratch_folder(model.spark) as folder:
-        merge = partial(_merge_counts, layout, lower, discounted_counts + 1)
+        merge = per_shard(partial(_merge_counts, layout, lower, discounted_counts + 1))
         counted = stored(at_suffixes.mapInArrow(merge, _STEP), folder)
 
         sums = np.zeros((1 + len(layout.split_contexts.grams), width))
@@ -84,7 +84,7 @@ def _train_order(
         split_weights = FewGrams(layout.split_contexts.grams, list(map(list, weights)))
         layout = replace(layout, discounts=discounts, split_weights=split_weights)
 
-        build = partial(_build_shards, layout, lower, crowd)
+        build = per_shard(partial(_build_shard, layout, lower, crowd))
         table = (
             layout.route.gathered(counted.where("key IS NULL"))
             .mapInArrow(build, f"{PACKETS}, frequent ARRAY<ARRAY<LONG>>")
@@ -108,36 +108,39 @@ def _count_blocks(
 
 
 def _merge_counts(
-    layout: Layout, lower: Layout | None, highest_count: int, batches: Iterator[pa.RecordBatch]
+    layout: Layout,
+    lower: Layout | None,
+    highest_count: int,
+    number: int,
+    resident: bytes | None,
+    packets: Iterator[bytes],
 ) -> Iterator[pa.RecordBatch]:
     """Send on the summed n-grams, and as values the `context_sums` overall and per split one."""
-    for number, resident, packets in by_shard(batches):
-        *grams, counts = unpack_all(packets)
-        grams, counts = tables.add_up(grams, counts)
-        suffixes, below = [], np.zeros(len(counts))
-        if lower:
-            suffixes = Shard(resident, lower).look_up(grams[1:])[:2]
-            below = lower.probabilities(*suffixes)
-        records = [*grams, counts, *suffixes]
-        yield _packet_rows(layout.route.deal(number, layout.place(grams), records))
-
-        rows, places = layout.split_contexts.find(grams[:-1], len(counts))
-        overall = tables.context_sums(np.zeros_like(counts), counts, below, highest_count)
-        split = tables.context_sums(places, counts[rows], below[rows], highest_count)
-        sums = np.concatenate([overall, split]).ravel()
-        yield _value_rows(np.flatnonzero(sums), sums[sums != 0])
-
-
-def _build_shards(
-    layout: Layout, lower: Layout | None, crowd: int, batches: Iterator[pa.RecordBatch]
+    *grams, counts = unpack_all(packets)
+    grams, counts = tables.add_up(grams, counts)
+    suffixes, below = [], np.zeros(len(counts))
+    if lower:
+        suffixes = Shard(resident, lower).look_up(grams[1:])[:2]
+        below = lower.probabilities(*suffixes)
+    records = [*grams, counts, *suffixes]
+    yield _packet_rows(layout.route.deal(number, layout.place(grams), records))
+
+    rows, places = layout.split_contexts.find(grams[:-1], len(counts))
+    overall = tables.context_sums(np.zeros_like(counts), counts, below, highest_count)
+    split = tables.context_sums(places, counts[rows], below[rows], highest_count)
+    sums = np.concatenate([overall, split]).ravel()
+    yield _value_rows(np.flatnonzero(sums), sums[sums != 0])
+
+
+def _build_shard(
+    layout: Layout, lower: Layout | None, crowd: int, number: int, _, packets: Iterator[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    for number, _, packets in by_shard(batches):
-        columns = unpack_all(packets)
-        grams, (counts, *suffixes) = columns[: layout.order], columns[layout.order :]
-        below = lower.probabilities(*suffixes) if lower else np.zeros(len(counts))
-        packet, frequent = tables.build_shard(layout, grams, counts, below, crowd)
-        listed = pa.array([frequent], pa.list_(pa.list_(pa.int64())))
-        yield pa.record_batch({"shard": [number], "packet": [packet], "frequent": listed})
+    columns = unpack_all(packets)
+    grams, (counts, *suffixes) = columns[: layout.order], columns[layout.order :]
+    below = lower.probabilities(*suffixes) if lower else np.zeros(len(counts))
+    packet, frequent = tables.build_shard(layout, grams, counts, below, crowd)
+    listed = pa.array([frequent], pa.list_(pa.list_(pa.int64())))
+    yield pa.record_batch({"shard": [number], "packet": [packet], "frequent": listed})
 
 
 def _packet_rows(packets: pa.RecordBatch) -> pa.RecordBatch:

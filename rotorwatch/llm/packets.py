@@ -7,10 +7,10 @@ packets would shrink to single records as the corpus grows; beyond that, they ar
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -143,6 +143,11 @@ def by_shard(
                 yield shard, own, map(itemgetter(2), of_kind)
 
 
+def per_shard(step: Callable[..., Iterator[pa.RecordBatch]]) -> Callable:
+    """A task that applies `step` to each shard of `by_shard`, holding one at a time."""
+    return lambda batches: chain.from_iterable(starmap(step, by_shard(batches)))
+
+
 def _deal(
     span: int, lane: int, shards: np.ndarray, columns: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
@@ -150,11 +155,10 @@ def _deal(
     if span > 1:
         stops, columns = shards - shards % span + lane % span, [shards, *columns]
     order = sort_order([stops])
-    stops, *columns = (column.take(order) for column in (stops, *columns))
-    starts = run_starts([stops], len(stops))
-    bounds = pairwise([*starts, len(stops)])
-    packets = [pack([column[start:end] for column in columns]) for start, end in bounds]
-    return pa.record_batch({"shard": stops[starts], "packet": pa.array(packets, pa.binary())})
+    starts = run_starts([stops.take(order)], len(order))
+    lots = (order[start:end] for start, end in pairwise([*starts, len(order)]))
+    packets = pa.array([pack([column.take(lot) for column in columns]) for lot in lots], "binary")
+    return pa.record_batch({"shard": stops[order[starts]], "packet": packets})
 
 
 def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
