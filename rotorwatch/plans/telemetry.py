@@ -166,8 +166,7 @@ def ingest_batch_timings(
     folder = new_folder(spark, "timings")
     outlets = [sinks.LogSink(spark, folder), sinks.quarantine_sink(spark, folder)]
     timed = TimedIngest(spark, folder, outlets)
-    for messages in backlog(_archive(spark, data_dir), max_per_batch):
-        timed.run(messages)
+    timed.work_off(backlog(_archive(spark, data_dir), max_per_batch))
     return timed.report()
 
 

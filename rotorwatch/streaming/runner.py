@@ -4,9 +4,10 @@ import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Event
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,10 +75,20 @@ class StreamJob(ABC):
     def handle(self, rows: DataFrame, batch: Batch) -> None:
         """Store a prepared batch. Spark may hand in the last batch again after a failure."""
 
-    def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        follow: bool = False,
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> StreamingQuery:
         """Resume from saved progress; end with what is there now, or else `follow` the source."""
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            self._on_batch(rows, number)
+            after_batch()
+
         writer = self.prepare(self.relevant(stream)).writeStream.outputMode(self.output_mode)
-        return _start(writer.foreachBatch(self._on_batch), self.name, self.folder, follow)
+        return _start(writer.foreachBatch(on_batch), self.name, self.folder, follow)
 
     def run(self, stream: DataFrame, follow: bool = False) -> Self:
         """Start the job and wait for its end."""
@@ -86,14 +97,32 @@ class StreamJob(ABC):
 
     def replay(self, arrivals: DataFrame) -> Self:
         """Feed a stored table through the job in `seq` order, restarting it for each slice."""
-        return self.work_off(replay(self.relevant(arrivals), "seq"))
-
-    def work_off(self, deliveries: Iterable[DataFrame]) -> Self:
-        """Run the job after each delivery to a growing stream."""
-        for stream in deliveries:
+        for stream in replay(self.relevant(arrivals), "seq"):
             self.run(stream)
         return self
 
+    def work_off(
+        self,
+        deliveries: Iterator[DataFrame],
+        on_poll: Callable[[StreamingQuery], None] = lambda query: None,
+    ) -> Self:
+        """Take all deliveries in one running query, asking for each once the last one is stored."""
+        exhausted = Event()
+
+        def ask_for_more() -> None:
+            if next(deliveries, None) is None:
+                exhausted.set()
+
+        def stop_when_done() -> None:
+            if exhausted.is_set() and query.isActive:
+                query.processAllAvailable()
+                query.stop()
+            on_poll(query)
+
+        query = self.start(next(deliveries), follow=True, after_batch=ask_for_more)
+        supervise([query], follow=True, on_poll=stop_when_done)
+        return self
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load = f"{stream_id}-{number}"

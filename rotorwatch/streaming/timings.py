@@ -2,7 +2,7 @@
 
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,10 @@ class TimedIngest:
         query = self.ingest.start(messages, follow)
         supervise([query], follow, on_poll=lambda: self._record(query))
 
+    def work_off(self, deliveries: Iterator[DataFrame]) -> None:
+        """Run the ingest until it has taken all deliveries."""
+        self.ingest.work_off(deliveries, on_poll=self._record)
+
     def report(self) -> DataFrame:
         """The timings, with the rates that each batch's duration allows and the targets met.
 

@@ -170,6 +170,11 @@ def test_a_stream_with_new_progress_does_not_overwrite_the_old_batches(spark, tm
     assert tuples(log.table.read(), "id") == [(0,), (1,)]
 
 
+def test_an_empty_backlog_ends_the_catch_up(spark, empty_dir):
+    assert telemetry.telemetry_capped_catch_up(spark, empty_dir).count() == 0
+    assert spark.streams.active == []
+
+
 def test_an_empty_batch_reaches_no_sink(spark, empty_dir, tmp_path):
     sink = Outage()
     Ingest(str(tmp_path), [sink]).run(stream_table(spark, empty_dir, "sensor_telemetry"))
