@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that occur earlier in the corpus.
+    """Each document without the lines and runs of lines that occur earlier in the corpus.
 
     Menus, footers and licence blocks are then learned once.
     """

@@ -12,7 +12,7 @@ from rotorwatch.llm.corpus import stored, texts_of
 from rotorwatch.llm.suffix_array import POSITION, running_before, suffix_array
 from rotorwatch.operators.series import highest
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from rotorwatch.llm.jobs import repeated_line_runs
 from rotorwatch.llm.line_dedup import remove_repeated_lines
 from rotorwatch.llm.suffix_array import suffix_array
 from tests.llm.samples import documents, in_order, odd_rows
@@ -62,5 +63,12 @@ def test_later_copies_of_runs_go(spark, uncut, min_lines):
     assert sum(row[3] for row in expected) > 50
 
 
+def test_the_job_removes_a_line_that_is_repeated_on_its_own(spark, tmp_path):
+    rows = [(1, "menu\nfirst"), (2, "second\nmenu\nthird"), (3, "own\nother\nown")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_line_runs(spark, str(tmp_path))
+    assert tuples(result, "doc_id", "text") == [rows[0], (2, "second\nthird"), (3, "own\nother")]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
