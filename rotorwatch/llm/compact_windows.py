@@ -7,6 +7,7 @@ nodes whose range can hold a whole passage are built: about two per passage leng
 shingles.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -66,8 +67,93 @@ def similar_spans(
     """Spans of `ours` whose token set has the Jaccard `similarity` with a span of `theirs`.
 
     A span has `min_length` tokens or more, and begins and ends on a shared one. Where the whole is
-    not similar enough, the longest stretch of unshared tokens is cut out and both sides are tried.
+    not similar enough, every span from one common run of tokens to another is tried as well.
     """
+    open_places = np.isin(ours, theirs)
+    shared = np.flatnonzero(open_places)
+    if not len(shared) or shared[-1] - shared[0] + 1 < min_length:
+        return
+    open_places[shared[0] : shared[-1]] = True
+    for start, end, jaccard in _spans_between_gaps(ours, theirs, min_length, similarity):
+        open_places[start:end] = False
+        yield start, end, jaccard
+    if open_places.any():
+        yield from _aligned_spans(ours, theirs, min_length, similarity, open_places)
+
+
+def _aligned_spans(
+    ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float, wanted: np.ndarray
+) -> Iterator[tuple[int, int, float]]:
+    """From each common run, the longest similar span, if it adds a `wanted` place."""
+    one, other = ours.tolist(), theirs.tolist()
+    starts, other_starts = _run_starts(one, other, 1)
+    ends, other_ends = _run_starts(one, other, -1) + 1
+    sides = [(_previous(a), np.isin(a, b)) for a, b in ((ours, theirs), (theirs, ours))]
+    wanted = np.flatnonzero(wanted)
+    for run in np.argsort(starts, kind="stable"):
+        start, low = int(starts[run]), other_starts[run]
+        wanted = wanted[np.searchsorted(wanted, start) :]
+        if not len(wanted):
+            return
+        lasts = np.flatnonzero(ends >= max(start + min_length, wanted[0] + 1))
+        if not len(lasts):
+            continue
+        lows = np.minimum(other_starts[lasts], low)
+        highs = np.maximum(other_ends[lasts], other_ends[run])
+        # Counts of distinct tokens bound the similarity from above, so few sets have to be built.
+        size, common = _distinct(*sides[0], start, ends[lasts])
+        other_size, other_common = _distinct(*sides[1], low, highs)
+        common = np.where(lows < low, common, np.minimum(common, other_common))
+        hopeful = common / (size + np.maximum(other_size - common, 0)) >= similarity
+        spans = np.column_stack([ends[lasts], lows, highs])[hopeful].tolist()
+        for end, first, last in sorted(spans, reverse=True):
+            own, source = set(one[start:end]), set(other[first:last])
+            if (jaccard := len(own & source) / len(own | source)) >= similarity:
+                yield start, end, jaccard
+                wanted = wanted[np.searchsorted(wanted, end) :]
+                break
+
+
+def _run_starts(one: list[int], other: list[int], step: int) -> np.ndarray:
+    """Both places at which each common run begins when read in direction `step`, by diagonal."""
+
+    def read(tokens: list[int]) -> Iterator[tuple]:
+        return zip(range(len(tokens))[::step], tokens[::step], [None, *tokens[::step]])
+
+    places = defaultdict(dict)
+    for place, token, before in read(other):
+        places[token].setdefault(before, []).append(place)
+    found = [
+        (place, other_place)
+        for place, token, before in read(one)
+        for other_before, other_places in places[token].items()
+        if before is None or before != other_before
+        for other_place in other_places
+    ]
+    return np.array(sorted(found, key=lambda pair: (pair[0] - pair[1], pair[0]))).T
+
+
+def _previous(tokens: np.ndarray) -> np.ndarray:
+    """The place before each at which the same token stands, or -1."""
+    order = np.argsort(tokens, kind="stable")
+    again = tokens[order[1:]] == tokens[order[:-1]]
+    previous = np.full(len(tokens), -1)
+    previous[order[1:][again]] = order[:-1][again]
+    return previous
+
+
+def _distinct(
+    previous: np.ndarray, shared: np.ndarray, start: int, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct tokens, and distinct shared ones, lie from `start` to each of `ends`."""
+    new = previous[start:] < start
+    return np.cumsum(new)[ends - start - 1], np.cumsum(new & shared[start:])[ends - start - 1]
+
+
+def _spans_between_gaps(
+    ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float
+) -> Iterator[tuple[int, int, float]]:
+    """The whole, or else the sides of its longest gap, in whatever order the tokens stand."""
     pending = [(0, ours.tolist(), theirs.tolist())]
     while pending:
         start, one, other = pending.pop()

@@ -1,11 +1,13 @@
 """Compact windows, and the removal of repeated passages."""
 
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 
 from rotorwatch.llm.arrays import Words
-from rotorwatch.llm.compact_windows import compact_windows
+from rotorwatch.llm.compact_windows import compact_windows, similar_spans
 from rotorwatch.llm.substring_dedup import PassageSearch, remove_repeated_passages
 from tests.llm.samples import documents, in_order, odd_rows, prose, words
 from tests.support import tuples
@@ -88,5 +90,28 @@ def test_a_repeat_is_found_though_its_fragments_are_common_elsewhere(spark):
     assert tuples(result.where("removed_words > 0"), "doc_id", "removed_words") == [(20, 60)]
 
 
+def test_the_similar_spans_cover_what_a_search_of_all_spans_does():
+    random = Random(5)
+    for _ in range(200):
+        theirs, ours = list(range(40)), []
+        for token in theirs:
+            ours += random.choices([[token], [], [100 + token], [token, 200]], [18, 1, 2, 1])[0]
+        expected = set()
+        for first, last in combinations([n for n, token in enumerate(ours) if token < 40], 2):
+            own, source = set(ours[first : last + 1]), set(range(ours[first], ours[last] + 1))
+            if last - first >= 11 and len(own & source) / len(own | source) >= 0.8:
+                expected.update(range(first, last + 1))
+        spans = similar_spans(np.array(ours), np.array(theirs), 12, 0.8)
+        assert {n for start, end, _ in spans for n in range(start, end)} == expected
+
+
+def test_similar_passages_go_from_a_copy_that_is_not_similar_as_a_whole(spark):
+    random = Random(6)
+    texts = [words(random, 67), words(random, 599)]
+    texts += [[word if n % 30 else "changed" for n, word in enumerate(text, 1)] for text in texts]
+    result = remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    assert tuples(result, "doc_id", "removed_words") == [(0, 0), (1, 0), (2, 59), (3, 599)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
