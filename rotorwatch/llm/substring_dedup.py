@@ -7,6 +7,7 @@
 4. These candidates are verified on the texts by the exact Jaccard similarity of their shingles.
 5. A passage made of fragments that are common elsewhere can have the wrong links. So the passages
    that are left although all their min-hashes recur are matched exactly: no verbatim repeat stays.
+6. What is still left is compared with all earlier spans that can be similar (`recurring_spans`).
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, sort_order
 from rotorwatch.llm.compact_windows import compact_windows, shingle_hashes, similar_spans
 from rotorwatch.llm.corpus import stored, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
+from rotorwatch.llm.recurring_spans import near_copies
 from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
@@ -92,16 +94,19 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
         windows = stored(_shared_windows(named, search), f"{folder}/windows")
         candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
         quoted = stored(_with_excerpts(candidates, named), f"{folder}/quoted")
-        suspects = named.join(_per_document(windows, "shared", "first", "starts"), "doc_id").join(
+        sharing = named.join(_per_document(windows, "shared", "first", "starts"), "doc_id")
+        suspects = sharing.join(
             _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
             "doc_id",
             "left",
         )
         verified = suspects.mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
         verified = stored(verified, f"{folder}/verified")
+        linked = verified.select(*_ROW, F.inline("passages"))
+        verbatim = _verbatim_rest(verified, search, f"{folder}/repeats")
+        known = stored(linked.union(verbatim), f"{folder}/known")
         found = stored(
-            verified.select(*_ROW, F.inline("passages"))
-            .union(_verbatim_rest(verified, search, f"{folder}/repeats"))
+            known.union(near_copies(sharing, known, search, folder))
             .groupBy(*_ROW)
             .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
         )

@@ -113,5 +113,20 @@ def test_similar_passages_go_from_a_copy_that_is_not_similar_as_a_whole(spark):
     assert tuples(result, "doc_id", "removed_words") == [(0, 0), (1, 0), (2, 59), (3, 599)]
 
 
+def test_a_near_copy_is_found_though_its_fragments_are_common_elsewhere(spark):
+    random = Random(7)
+    texts = []
+    for _ in range(8):
+        whole = words(random, 50)
+        variant = [*whole[:27], "changed", *whole[28:]]
+        for text in (whole, variant):
+            for fragment in (whole[:27], whole[28:]) * 6:
+                texts.append(words(random, 15) + fragment + words(random, 15))
+            texts.append(text)
+    result = remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    changed = {row.doc_id: row.passages for row in result.collect() if row.passages}
+    assert changed == {n: [(0, 50, n - 13, 41 / 51)] for n in range(25, len(texts), 26)}
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
