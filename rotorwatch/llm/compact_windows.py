@@ -9,12 +9,14 @@ shingles.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from rotorwatch.llm.arrays import Words, hash_rows, members, mix
 
+SLACK = 1e-6
+
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SCRAMBLE = 0x9E3779B1
 
@@ -28,6 +30,18 @@ class Windows(NamedTuple):
     signature: np.ndarray
 
 
+class _Streaks(NamedTuple):
+    """One token per streak of equal ones, and each place's streak, which decides a span's set."""
+
+    tokens: list[int]
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray) -> Self:
+        begins = np.append(True, tokens[1:] != tokens[:-1])
+        return cls(tokens[begins].tolist(), np.cumsum(begins) - 1)
+
+
 def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     """A hash for each run of `shingle_words` words."""
     size = max(len(word_hashes) - shingle_words + 1, 0)
@@ -81,17 +95,129 @@ def similar_spans(
         yield from _aligned_spans(ours, theirs, min_length, similarity, open_places)
 
 
+def repeated_spans(
+    tokens: np.ndarray, min_length: int, similarity: float, gap: int
+) -> Iterator[tuple[int, int, float]]:
+    """Spans of `tokens` that are similar to one that ends `gap` or more places before them."""
+    previous = _previous(tokens)
+    dense = in_dense_span(previous >= 0, min_length, similarity)
+    if not dense.any():
+        return
+    listed, wanted, breaks = tokens.tolist(), dense.copy(), np.flatnonzero(np.append(~dense, True))
+    runs = np.vstack([_run_starts(listed, listed, 1), _run_starts(listed, listed, -1) + 1])
+    runs = runs[:, (runs[0] - runs[1] >= min_length + gap) & dense[runs[0]]]
+    runs = runs[:, np.lexsort((runs[1], runs[0]))]
+    for start, _, end, _ in runs[:, runs[2] - runs[0] >= min_length].T.tolist():
+        if wanted[start:end].any():
+            wanted[start:end] = False
+            yield start, end, 1.0
+
+    covered = dense & ~wanted
+    wanted &= ~_bridged(covered, gap)
+    _, firsts, kinds = np.unique(tokens, return_index=True, return_inverse=True)
+    earliest, backwards = firsts[kinds], _previous(tokens[::-1])
+    possible, again = np.ones(len(tokens), bool), previous >= 0
+    new = np.flatnonzero(np.append(~again, True))
+    streaks, tried = _Streaks.of(tokens), set()
+    # Per start, runs whose source begins at this place or later lead to sources already tried.
+    same_from = np.full(len(tokens), len(tokens))
+    for run_start, run_low, run_end, run_high in runs.T.tolist():
+        if not possible[run_start:run_end].any():
+            continue
+        stop = breaks[np.searchsorted(breaks, run_start)]
+        skips = np.flatnonzero(possible[run_start:run_end])
+        differs = (run_low + skips < same_from[run_start + skips]) | (
+            run_high < run_start + skips - gap
+        )
+        for skip in skips[differs].tolist():
+            start, low = run_start + skip, run_low + skip
+            attempt = start, streaks.numbers[low], streaks.numbers[min(run_high, start - gap) - 1]
+            if not possible[start] or attempt in tried:
+                continue
+            tried.add(attempt)
+            if not wanted[start:stop].any():
+                possible[start:stop] = False
+                break
+            least = start + max(min_length, wanted[start:stop].argmax() + 1)
+            # Too many new tokens ahead rule out each start up to the next new one.
+            ends = least + np.flatnonzero(earliest[least - 1 : stop] < start)
+            size, common = _distinct(previous[:stop], again[:stop], start, ends)
+            if not (common / size >= similarity).any():
+                possible[start : new[np.searchsorted(new, start)]] = False
+                continue
+            _, lows, ends, highs = runs[:, (runs[2] >= least) & (runs[2] <= stop)]
+            excess = (highs - (start - gap)).clip(0)
+            is_clipped = run_high > start - gap or excess[lows < run_end - gap].any()
+            fits = (lows < start - gap) & (ends - excess >= least)
+            if run_high >= start - gap and (latest := lows[fits].max(initial=0)) <= low:
+                same_from[start] = latest
+            ends, lows = (ends - excess)[fits], np.minimum(lows[fits], low)
+            highs = np.minimum(np.maximum(highs[fits], run_high), start - gap)
+            size, common = _distinct(previous[:stop], again[:stop], start, ends)
+            other_size, _ = _distinct(previous[:start], dense[:start], low, highs)
+            behind = len(tokens) - min(run_high, start - gap)
+            size_behind, _ = _distinct(backwards, dense, behind, len(tokens) - lows)
+            other_size = np.maximum(other_size, size_behind)
+            hopeful = np.minimum(common, other_size) / np.maximum(size, other_size) >= similarity
+            spans = np.column_stack([ends, lows, highs])[hopeful]
+            if found := _longest_similar(streaks, streaks, start, spans, similarity):
+                covered[start : found[1]] = True
+                wanted &= ~_bridged(covered, gap)
+                yield found
+            # Starting inside a run helps only where the source would reach into the span.
+            if not is_clipped:
+                break
+
+
+def _bridged(covered: np.ndarray, gap: int) -> np.ndarray:
+    """`covered` with its holes of up to `gap` places, whose words the shingles beside them hold."""
+    places = np.flatnonzero(covered)
+    steps = np.diff(places, append=len(covered) + gap + 1)
+    return cover_depth(places, places + np.where(steps <= gap + 1, steps, 1), len(covered)) > 0
+
+
+def in_dense_span(marked: np.ndarray, min_length: int, share: float) -> np.ndarray:
+    """The places in any span of `min_length` or more with marked ends and that `share` marked."""
+    places = np.flatnonzero(marked)
+    surplus = np.arange(len(places)) - share * places
+    best_from = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = places[np.searchsorted(-best_from, 1 - share - surplus + SLACK, "right") - 1] + 1
+    wide = ends - places >= min_length
+    return cover_depth(places[wide], ends[wide], len(marked)) > 0
+
+
+def cover_depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the intervals cover each of `size` places."""
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:size]
+
+
 def _aligned_spans(
     ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float, wanted: np.ndarray
 ) -> Iterator[tuple[int, int, float]]:
     """From each common run, the longest similar span, if it adds a `wanted` place."""
-    one, other = ours.tolist(), theirs.tolist()
-    starts, other_starts = _run_starts(one, other, 1)
-    ends, other_ends = _run_starts(one, other, -1) + 1
     sides = [(_previous(a), np.isin(a, b)) for a, b in ((ours, theirs), (theirs, ours))]
     wanted = np.flatnonzero(wanted)
-    for run in np.argsort(starts, kind="stable"):
+    # No start in a stretch of shared tokens has a larger share of them ahead than the first.
+    stretches = np.flatnonzero(np.diff(sides[0][1], prepend=False, append=False)).reshape(-1, 2)
+    possible = np.zeros(len(ours), bool)
+    for start, end in stretches[stretches[:, 0] <= wanted[-1]].tolist():
+        least = max(start + min_length, wanted[np.searchsorted(wanted, start)] + 1)
+        size, common = _distinct(*sides[0], start, stretches[stretches[:, 1] >= least, 1])
+        possible[start:end] = (common / size >= similarity).any()
+    if not possible.any():
+        return
+
+    starts, other_starts = _run_starts(ours.tolist(), theirs.tolist(), 1)
+    ends, other_ends = _run_starts(ours.tolist(), theirs.tolist(), -1) + 1
+    one, other, tried = _Streaks.of(ours), _Streaks.of(theirs), set()
+    order = np.argsort(starts, kind="stable")
+    for run in order[possible[starts[order]]]:
         start, low = int(starts[run]), other_starts[run]
+        attempt = one.numbers[start], other.numbers[low], other.numbers[other_ends[run] - 1]
+        if attempt in tried:
+            continue
+        tried.add(attempt)
         wanted = wanted[np.searchsorted(wanted, start) :]
         if not len(wanted):
             return
@@ -105,13 +231,31 @@ def _aligned_spans(
         other_size, other_common = _distinct(*sides[1], low, highs)
         common = np.where(lows < low, common, np.minimum(common, other_common))
         hopeful = common / (size + np.maximum(other_size - common, 0)) >= similarity
-        spans = np.column_stack([ends[lasts], lows, highs])[hopeful].tolist()
-        for end, first, last in sorted(spans, reverse=True):
-            own, source = set(one[start:end]), set(other[first:last])
-            if (jaccard := len(own & source) / len(own | source)) >= similarity:
-                yield start, end, jaccard
-                wanted = wanted[np.searchsorted(wanted, end) :]
-                break
+        spans = np.column_stack([ends[lasts], lows, highs])[hopeful]
+        if found := _longest_similar(one, other, start, spans, similarity):
+            wanted = wanted[np.searchsorted(wanted, found[1]) :]
+            yield found
+
+
+def _longest_similar(
+    one: _Streaks, other: _Streaks, start: int, spans: np.ndarray, similarity: float
+) -> tuple[int, int, float] | None:
+    """The longest similar one of `spans`, each an end in `one` and a range of `other`."""
+    ends, lows, highs = spans[np.argsort(spans[:, 0], kind="stable")].T
+    bounds = one.numbers[ends - 1] + 1, other.numbers[lows], other.numbers[highs - 1] + 1
+    longest = dict(zip(zip(*(bound.tolist() for bound in bounds)), ends.tolist()))
+    first, failed = one.numbers[start], (0, 0, 0, 0)
+    for (last, low, high), end in sorted(longest.items(), key=lambda at: (-at[1], at[0])):
+        # Moving a bound by one token makes up for one missing common token at most.
+        if abs(last - failed[0]) + abs(low - failed[1]) + abs(high - failed[2]) < failed[3]:
+            continue
+        own, source = set(one.tokens[first:last]), set(other.tokens[low:high])
+        common = len(own & source)
+        union = len(own) + len(source) - common
+        if common / union >= similarity:
+            return start, end, common / union
+        failed = last, low, high, similarity * union - common - SLACK
+    return None
 
 
 def _run_starts(one: list[int], other: list[int], step: int) -> np.ndarray:

@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.llm.arrays import Words, blocks, offsets_of
-from rotorwatch.llm.compact_windows import shingle_hashes, similar_spans
+from rotorwatch.llm.compact_windows import (
+    SLACK,
+    cover_depth,
+    in_dense_span,
+    shingle_hashes,
+    similar_spans,
+)
 from rotorwatch.llm.corpus import stored
 
 _ROW = ["doc_id", "text_hash"]
-_SLACK = 1e-6
 _SHINGLES = pa.schema(dict.fromkeys(["doc_id", "shingle"], pa.int64()))
 _SPANS = pa.schema(
     dict.fromkeys([*_ROW, "start", "level"], pa.int64())
@@ -88,9 +93,9 @@ def _shingles(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         rows = pc.list_parent_indices(block["shared"]).to_numpy()
         limits = (words.counts[rows] - search.passage_words + 1).clip(0)
         bounds = (words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts))
-        begins = np.flatnonzero(_depth(*bounds, words.offsets[-1]) >= search.min_agreeing)
+        begins = np.flatnonzero(cover_depth(*bounds, words.offsets[-1]) >= search.min_agreeing)
         width = search.passage_words - search.shingle_words + 1
-        places = np.flatnonzero(_depth(begins, begins + width, len(shingles)))
+        places = np.flatnonzero(cover_depth(begins, begins + width, len(shingles)))
         ids = block["doc_id"].to_numpy()[words.text_of(places)]
         yield pa.record_batch([ids, shingles[places]], schema=_SHINGLES)
 
@@ -120,7 +125,7 @@ def _spans_of_text(
 ) -> Iterator[dict]:
     """The dense spans of each level; one is open if an earlier text could take an uncut word."""
     width = search.passage_words - search.shingle_words + 1
-    shortest_source = math.ceil(search.similarity * width - _SLACK)
+    shortest_source = math.ceil(search.similarity * width - SLACK)
     order = np.argsort(recurring)
     entries = order[np.searchsorted(recurring[order], shingles) % len(order)]
     levels = np.where(recurring[entries] == shingles, levels[entries], 0)
@@ -130,10 +135,10 @@ def _spans_of_text(
     has_uncut = left[search.shingle_words :] > left[: -search.shingle_words]
     for level in np.unique(levels[levels > 0]).tolist():
         frequent = levels >= level
-        dense = _in_dense_span(frequent | again, shortest_source, search.similarity)
+        dense = in_dense_span(frequent | again, shortest_source, search.similarity)
         if not dense.any():
             break
-        wanted = has_uncut & _in_dense_span(frequent & is_later | again, width, search.similarity)
+        wanted = has_uncut & in_dense_span(frequent & is_later | again, width, search.similarity)
         edges = np.flatnonzero(np.diff(dense, prepend=False, append=False))
         for start, end in edges.reshape(-1, 2).tolist():
             inside = shingles[start:end]
@@ -142,22 +147,6 @@ def _spans_of_text(
                 yield dict(start=start, level=level, shingles=inside, keys=keys, is_open=is_open)
 
 
-def _in_dense_span(marked: np.ndarray, min_length: int, share: float) -> np.ndarray:
-    """The places in any span of `min_length` or more with marked ends and that `share` marked."""
-    places = np.flatnonzero(marked)
-    surplus = np.arange(len(places)) - share * places
-    best_from = np.maximum.accumulate(surplus[::-1])[::-1]
-    ends = places[np.searchsorted(-best_from, 1 - share - surplus + _SLACK, "right") - 1] + 1
-    wide = ends - places >= min_length
-    return _depth(places[wide], ends[wide], len(marked)) > 0
-
-
-def _depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """How many of the intervals cover each of `size` places."""
-    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
-    return np.cumsum(opened - closed)[:size]
-
-
 def _compare(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     overhang = search.shingle_words - 1
     width = search.passage_words - overhang

@@ -1,10 +1,11 @@
-"""Remove passages that nearly repeat a passage of an earlier document.
+"""Remove passages that nearly repeat an earlier one, in another document or in their own.
 
 1. Every text is cut into compact windows under several hash functions.
 2. Windows whose min-hash occurs once are dropped. Each of the others is linked to the first and to
    the previous window with that min-hash, so a passage in a million documents makes no pairs.
 3. Per linked pair of documents, an interval join finds where windows of enough hashes overlap.
 4. These candidates are verified on the texts by the exact Jaccard similarity of their shingles.
+   Each text is also compared with itself.
 5. A passage made of fragments that are common elsewhere can have the wrong links. So the passages
    that are left although all their min-hashes recur are matched exactly: no verbatim repeat stays.
 6. What is still left is compared with all earlier spans that can be similar (`recurring_spans`).
@@ -24,7 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, sort_order
-from rotorwatch.llm.compact_windows import compact_windows, shingle_hashes, similar_spans
+from rotorwatch.llm.compact_windows import (
+    compact_windows,
+    repeated_spans,
+    shingle_hashes,
+    similar_spans,
+)
 from rotorwatch.llm.corpus import stored, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
 from rotorwatch.llm.recurring_spans import near_copies
@@ -84,7 +90,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     the cleaned `text` (empty for null), `n_words`, `removed_words`, and the verified `passages`,
     which may overlap: words `start` to `end`, the end excluded, `source_id` and `similarity`.
 
-    Repeats within a document stay, and rows that share an id are not compared with each other.
+    A passage also goes if it repeats one that ends before it in its own text, whose id is then the
+    `source_id`. Rows that share an id are not compared with each other.
     A row without an id takes no part and stays as it is.
     """
     search = search or PassageSearch()
@@ -228,7 +235,9 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
     for block in blocks(batches):
         words = Words.of(pc.ascii_lower(block["text"]))
         hashes = words.hashes()
-        passages = _similar_passages(search, words, hashes, block["candidates"])
+        foreign = _similar_passages(search, words, hashes, block["candidates"])
+        own = _own_repeats(search, words, hashes, block["doc_id"])
+        passages = [_outermost(one + other) for one, other in zip(foreign, own)]
         unsettled = _unsettled(search, words, hashes, block["shared"], passages)
         yield pa.record_batch([*block.select(_ROW).columns, passages, unsettled], schema=_VERIFIED)
 
@@ -248,7 +257,17 @@ def _similar_passages(
         other, shortest = theirs[first : max(last - overhang, 0)], search.passage_words - overhang
         for start, end, jaccard in similar_spans(own, other, shortest, search.similarity):
             found[row].append((origin + start, origin + end + overhang, one["source_id"], jaccard))
-    return [_outermost(passages) for passages in found]
+    return found
+
+
+def _own_repeats(
+    search: PassageSearch, words: Words, hashes: np.ndarray, ids: pa.Array
+) -> Iterator[list[tuple]]:
+    shingles, overhang = shingle_hashes(hashes, search.shingle_words), search.shingle_words - 1
+    for doc_id, (low, high) in zip(ids.to_pylist(), pairwise(words.offsets)):
+        own = shingles[low : max(high - overhang, 0)]
+        spans = repeated_spans(own, search.passage_words - overhang, search.similarity, overhang)
+        yield [(start, end + overhang, doc_id, jaccard) for start, end, jaccard in spans]
 
 
 def _unsettled(

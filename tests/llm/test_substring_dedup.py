@@ -128,5 +128,20 @@ def test_a_near_copy_is_found_though_its_fragments_are_common_elsewhere(spark):
     assert changed == {n: [(0, 50, n - 13, 41 / 51)] for n in range(25, len(texts), 26)}
 
 
+def test_a_passage_repeated_within_a_document_stays_only_at_its_first_place(spark):
+    random = Random(8)
+    exact, near, tandem, one, two = (words(random, 60) for _ in range(5))
+    texts = [
+        [*exact, *one, *exact, *two, *exact],
+        [*near, "one", *near[:30], "changed", *near[31:]],
+        [*tandem, *tandem, *tandem[:30]],
+        ["a", "b"] * 40,
+        ["c"] * 130,
+    ]
+    result = remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    kept = [[*exact, *one, *two], [*near, "one"], tandem, texts[3], ["c"] * 50]
+    assert [text.split() for _, text in tuples(result, "doc_id", "text")] == kept
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
