@@ -7,8 +7,8 @@ nodes whose range can hold a whole passage are built: about two per passage leng
 shingles.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -76,17 +76,28 @@ def compact_windows(words: Words, shingle_words: int, passage_words: int, hashes
 
 
 def similar_spans(
-    ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    min_length: int,
+    similarity: float,
+    matters: Callable[[int, int], bool] = lambda start, end: True,
 ) -> Iterator[tuple[int, int, float]]:
     """Spans of `ours` whose token set has the Jaccard `similarity` with a span of `theirs`.
 
     A span has `min_length` tokens or more, and begins and ends on a shared one. Where the whole is
     not similar enough, every span from one common run of tokens to another is tried as well.
+    Nothing is tried unless one of the ranges that can hold a similar span `matters`.
     """
-    open_places = np.isin(ours, theirs)
+    if len(ours) >= min_length and np.array_equal(ours, theirs):
+        yield 0, len(ours), 1.0
+        return
+    open_places = _is_in(ours, theirs)
     shared = np.flatnonzero(open_places)
     if not len(shared) or shared[-1] - shared[0] + 1 < min_length:
         return
+    ranges = _possible_ranges(ours, theirs, open_places, min_length, similarity)
+    if not matters(shared[0], shared[-1] + 1) or not any(starmap(matters, ranges)):
+        return
     open_places[shared[0] : shared[-1]] = True
     for start, end, jaccard in _spans_between_gaps(ours, theirs, min_length, similarity):
         open_places[start:end] = False
@@ -99,12 +110,15 @@ def repeated_spans(
     tokens: np.ndarray, min_length: int, similarity: float, gap: int
 ) -> Iterator[tuple[int, int, float]]:
     """Spans of `tokens` that are similar to one that ends `gap` or more places before them."""
-    previous = _previous(tokens)
+    ordered = np.sort(tokens)
+    if np.count_nonzero(ordered[1:] == ordered[:-1]) < similarity * min_length - SLACK:
+        return
+    previous = previous_places(tokens)
     dense = in_dense_span(previous >= 0, min_length, similarity)
     if not dense.any():
         return
-    listed, wanted, breaks = tokens.tolist(), dense.copy(), np.flatnonzero(np.append(~dense, True))
-    runs = np.vstack([_run_starts(listed, listed, 1), _run_starts(listed, listed, -1) + 1])
+    wanted, breaks = dense.copy(), np.flatnonzero(np.append(~dense, True))
+    runs = np.vstack([_run_starts(tokens, tokens, 1), _run_starts(tokens, tokens, -1) + 1])
     runs = runs[:, (runs[0] - runs[1] >= min_length + gap) & dense[runs[0]]]
     runs = runs[:, np.lexsort((runs[1], runs[0]))]
     for start, _, end, _ in runs[:, runs[2] - runs[0] >= min_length].T.tolist():
@@ -115,7 +129,7 @@ def repeated_spans(
     covered = dense & ~wanted
     wanted &= ~_bridged(covered, gap)
     _, firsts, kinds = np.unique(tokens, return_index=True, return_inverse=True)
-    earliest, backwards = firsts[kinds], _previous(tokens[::-1])
+    earliest, backwards = firsts[kinds], previous_places(tokens[::-1])
     possible, again = np.ones(len(tokens), bool), previous >= 0
     new = np.flatnonzero(np.append(~again, True))
     streaks, tried = _Streaks.of(tokens), set()
@@ -179,6 +193,8 @@ def _bridged(covered: np.ndarray, gap: int) -> np.ndarray:
 def in_dense_span(marked: np.ndarray, min_length: int, share: float) -> np.ndarray:
     """The places in any span of `min_length` or more with marked ends and that `share` marked."""
     places = np.flatnonzero(marked)
+    if len(places) < share * min_length - SLACK:
+        return np.zeros(len(marked), bool)
     surplus = np.arange(len(places)) - share * places
     best_from = np.maximum.accumulate(surplus[::-1])[::-1]
     ends = places[np.searchsorted(-best_from, 1 - share - surplus + SLACK, "right") - 1] + 1
@@ -186,20 +202,76 @@ def in_dense_span(marked: np.ndarray, min_length: int, share: float) -> np.ndarr
     return cover_depth(places[wide], ends[wide], len(marked)) > 0
 
 
+def dense_ranges(
+    tokens: np.ndarray, marked: np.ndarray, min_length: int, share: float
+) -> Iterator[tuple[int, int]]:
+    """The outermost spans of `min_length` or more with that `share` of distinct tokens marked.
+
+    Their ends are marked, and equal tokens must be marked alike.
+    """
+    starts, ends = stretches_of(marked).T
+    if not len(starts) or ends[-1] - starts[0] < min_length:
+        return
+    if len(starts) == 1:
+        yield int(starts[0]), int(ends[0])
+        return
+    previous, reached = previous_places(tokens), 0
+    # All marked tokens together must outweigh the unmarked ones of the shortest span.
+    unmarked = np.flatnonzero(~marked)
+    counted_from = np.maximum(previous[unmarked], unmarked - min_length) + 1
+    burden = cover_depth(counted_from, unmarked + 1, len(marked))[starts]
+    most = np.count_nonzero(marked & (previous < 0))
+    starts = starts[most / (most + burden) >= share]
+    for start in starts.tolist():
+        later = ends[np.searchsorted(ends, max(start + min_length, reached + 1)) :]
+        if not len(later):
+            return
+        size, common = _distinct(previous, marked, start, later)
+        if len(dense := later[common / size >= share]):
+            reached = int(dense[-1])
+            yield start, reached
+
+
+def stretches_of(marked: np.ndarray) -> np.ndarray:
+    """The start and the end of each run of marked places, as rows."""
+    padded = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
 def cover_depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """How many of the intervals cover each of `size` places."""
     opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
     return np.cumsum(opened - closed)[:size]
 
 
+def _possible_ranges(
+    ours: np.ndarray, theirs: np.ndarray, shared: np.ndarray, min_length: int, similarity: float
+) -> Iterator[tuple[int, int]]:
+    """Ranges of `ours` of which one holds each span that is similar to a span of `theirs`."""
+    order, own = np.argsort(theirs), np.sort(ours)
+    other = theirs[order]
+    if (own[1:] == own[:-1]).any() or (other[1:] == other[:-1]).any():
+        yield from dense_ranges(ours, shared, min_length, similarity)
+        return
+    # Without repeats, a source reaches at least from the span's first token to its last.
+    places = np.flatnonzero(shared)
+    other_places = order[other.searchsorted(ours[places])]
+    surplus = (1 + similarity) * np.arange(len(places)) - similarity * (places + other_places)
+    best_from = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = places[np.searchsorted(-best_from, 1 - similarity - surplus + SLACK, "right") - 1] + 1
+    ends[ends - places < min_length] = 0
+    outermost = ends > np.append(0, np.maximum.accumulate(ends)[:-1])
+    yield from zip(places[outermost].tolist(), ends[outermost].tolist())
+
+
 def _aligned_spans(
     ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float, wanted: np.ndarray
 ) -> Iterator[tuple[int, int, float]]:
     """From each common run, the longest similar span, if it adds a `wanted` place."""
-    sides = [(_previous(a), np.isin(a, b)) for a, b in ((ours, theirs), (theirs, ours))]
+    sides = [(previous_places(a), _is_in(a, b)) for a, b in ((ours, theirs), (theirs, ours))]
     wanted = np.flatnonzero(wanted)
     # No start in a stretch of shared tokens has a larger share of them ahead than the first.
-    stretches = np.flatnonzero(np.diff(sides[0][1], prepend=False, append=False)).reshape(-1, 2)
+    stretches = stretches_of(sides[0][1])
     possible = np.zeros(len(ours), bool)
     for start, end in stretches[stretches[:, 0] <= wanted[-1]].tolist():
         least = max(start + min_length, wanted[np.searchsorted(wanted, start)] + 1)
@@ -208,8 +280,8 @@ def _aligned_spans(
     if not possible.any():
         return
 
-    starts, other_starts = _run_starts(ours.tolist(), theirs.tolist(), 1)
-    ends, other_ends = _run_starts(ours.tolist(), theirs.tolist(), -1) + 1
+    starts, other_starts = _run_starts(ours, theirs, 1)
+    ends, other_ends = _run_starts(ours, theirs, -1) + 1
     one, other, tried = _Streaks.of(ours), _Streaks.of(theirs), set()
     order = np.argsort(starts, kind="stable")
     for run in order[possible[starts[order]]]:
@@ -258,26 +330,33 @@ def _longest_similar(
     return None
 
 
-def _run_starts(one: list[int], other: list[int], step: int) -> np.ndarray:
+def _run_starts(one: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
     """Both places at which each common run begins when read in direction `step`, by diagonal."""
-
-    def read(tokens: list[int]) -> Iterator[tuple]:
-        return zip(range(len(tokens))[::step], tokens[::step], [None, *tokens[::step]])
-
-    places = defaultdict(dict)
-    for place, token, before in read(other):
-        places[token].setdefault(before, []).append(place)
-    found = [
-        (place, other_place)
-        for place, token, before in read(one)
-        for other_before, other_places in places[token].items()
-        if before is None or before != other_before
-        for other_place in other_places
-    ]
-    return np.array(sorted(found, key=lambda pair: (pair[0] - pair[1], pair[0]))).T
-
-
-def _previous(tokens: np.ndarray) -> np.ndarray:
+    size = len(one)
+    _, kinds = np.unique(np.concatenate([one[::step], other[::step]]), return_inverse=True)
+    # A run begins where the tokens are equal and those before them differ or are missing.
+    before = np.append(0, kinds[:-1] + 2)
+    before[size] = 1
+    codes = kinds << 32 | before
+    order = np.argsort(codes[size:])
+    bounds = [kinds[:size] << 32, codes[:size] + 1, codes[:size], kinds[:size] + 1 << 32]
+    lows, highs = np.searchsorted(codes[size:][order], np.concatenate(bounds)).reshape(2, -1)
+    ranges, skips = members(highs - lows)
+    found = np.array([ranges % size, order[lows[ranges] + skips]])
+    if step < 0:
+        found = [[size - 1], [len(other) - 1]] - found
+    return found[:, np.argsort((found[0] - found[1]) * size + found[0])]
+
+
+def _is_in(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`np.isin` without its fixed cost, which outweighs the work on a passage."""
+    if not len(others):
+        return np.zeros(len(tokens), bool)
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(tokens), mode="clip") == tokens
+
+
+def previous_places(tokens: np.ndarray) -> np.ndarray:
     """The place before each at which the same token stands, or -1."""
     order = np.argsort(tokens, kind="stable")
     again = tokens[order[1:]] == tokens[order[:-1]]
@@ -290,8 +369,8 @@ def _distinct(
     previous: np.ndarray, shared: np.ndarray, start: int, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many distinct tokens, and distinct shared ones, lie from `start` to each of `ends`."""
-    new = previous[start:] < start
-    return np.cumsum(new)[ends - start - 1], np.cumsum(new & shared[start:])[ends - start - 1]
+    new = (previous[start:] < start).nonzero()[0] + start
+    return new.searchsorted(ends), new[shared[new]].searchsorted(ends)
 
 
 def _spans_between_gaps(
@@ -322,7 +401,8 @@ def _spans_between_gaps(
 
 
 def _longest_gap(places: list[int]) -> range:
-    after = np.diff(places, append=places[-1] + 1)
+    listed = np.array([*places, places[-1] + 1])
+    after = listed[1:] - listed[:-1]
     at = int(after.argmax())
     return range(places[at] + 1, places[at] + int(after[at]))
 

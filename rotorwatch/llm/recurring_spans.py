@@ -4,6 +4,10 @@ A shingle's level is the logarithm of how often it occurs. Take the rarest shing
 shares with its source: both consist mostly of shingles of that level or above. So it is enough to
 join, on the shingles of each level, the spans that are dense in shingles of at least that level.
 A common line amid rarer text makes no such span, and a span that is cut already looks for no source.
+
+Repetitive texts are dense at every level. So a text asks only for the shingles of ranges in which
+most *distinct* shingles are frequent, and which lie inside no passage that is known already. The
+earliest holder is asked first, and a span that only garbles an earlier one is not asked at all.
 """
 
 import math
@@ -14,148 +18,412 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rotorwatch.llm.arrays import Words, blocks, offsets_of
+from rotorwatch.llm.arrays import (
+    Words,
+    block_bounds,
+    blocks,
+    members,
+    mix,
+    offsets_of,
+    run_starts,
+    sort_order,
+)
 from rotorwatch.llm.compact_windows import (
     SLACK,
-    cover_depth,
+    dense_ranges,
     in_dense_span,
+    previous_places,
     shingle_hashes,
     similar_spans,
+    stretches_of,
 )
 from rotorwatch.llm.corpus import stored
+from rotorwatch.sources.workspace import scratch_folder
 
 _ROW = ["doc_id", "text_hash"]
-_SHINGLES = pa.schema(dict.fromkeys(["doc_id", "shingle"], pa.int64()))
-_SPANS = pa.schema(
-    dict.fromkeys([*_ROW, "start", "level"], pa.int64())
-    | dict.fromkeys(["shingles", "keys"], pa.list_(pa.int64()))
-    | {"is_open": pa.bool_()}
+_HELD = {"doc_id": pa.int64(), "shingle": pa.int64(), "uses": pa.int32(), "asks": pa.bool_()}
+_RATING = {
+    "shingle": pa.int64(),
+    "level": pa.int8(),
+    "is_later": pa.bool_(),
+    "is_asked": pa.bool_(),
+}
+_RATED = {"doc_id": pa.int64()} | _RATING
+_SPAN = dict.fromkeys(["start", "end", "level"], pa.int64()) | {"is_open": pa.bool_()}
+_KEYS = {"keys": pa.list_(pa.int64())}
+_OFFER = dict.fromkeys(["span", "digest"], pa.int64()) | _KEYS
+_WANT = dict.fromkeys(["start", "end", "last_id"], pa.int64()) | _KEYS
+_PROFILES = pa.schema(
+    dict.fromkeys(_ROW, pa.int64())
+    | {
+        "text": pa.string(),
+        "levels": pa.list_(pa.int8()),
+        "spans": pa.list_(pa.struct(_SPAN)),
+        "offers": pa.list_(pa.struct(_OFFER)),
+        "wants": pa.list_(pa.struct(_WANT)),
+    }
 )
 _FOUND = pa.schema(
     dict.fromkeys([*_ROW, "start", "end", "source_id"], pa.int64()) | {"similarity": pa.float64()}
 )
 
 
-def near_copies(suspects: DataFrame, known: DataFrame, search, folder: str) -> DataFrame:
+def near_copies(
+    suspects: DataFrame, known: DataFrame, search, buckets: int, folder: str
+) -> DataFrame:
     """The near copies under a `PassageSearch` that add words to the `known` passages.
 
-    `suspects` are texts with the compact windows whose min-hash is `shared` with any other.
+    `suspects` are texts with the `stretches` of shingles in which enough min-hashes recur. These
+    shingles are counted in `buckets` parts.
     """
-    shingles = suspects.mapInArrow(partial(_shingles, search), from_arrow_schema(_SHINGLES))
-    shingles = stored(shingles, f"{folder}/shingles")
-    level = F.floor(F.log2(F.count("*"))).alias("level")
-    counts = shingles.groupBy("shingle").agg(level, F.min("doc_id").alias("earliest"))
-    counts = stored(counts.where("level > 0"), f"{folder}/counts")
-    entry = F.struct("shingle", "level", (F.col("earliest") < F.col("doc_id")).alias("is_later"))
-    recurring = (
-        shingles.join(counts.hint("merge"), "shingle")
-        .groupBy("doc_id")
-        .agg(F.collect_list(entry).alias("recurring"))
-    )
-    recurring = stored(recurring, f"{folder}/recurring")
-    cuts = known.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    spans = (
-        suspects.drop("shared")
-        .join(recurring.hint("merge"), "doc_id")
-        .join(cuts.hint("merge"), _ROW, "left")
-        .mapInArrow(partial(_spans, search), from_arrow_schema(_SPANS))
-    )
-    spans = stored(spans.withColumn("span", F.struct(*_ROW, "start", "level")), f"{folder}/spans")
-
-    # Of identical spans, the first stands for all as a source.
-    sources = spans.groupBy("shingles", "keys").agg(F.min("span").alias("source"))
-    sources = stored(sources, f"{folder}/sources")
-    unsettled, key = spans.where("is_open"), F.explode("keys").alias("key")
-    pairs = (
-        unsettled.select("span", key)
-        .join(sources.select("source", key).hint("merge"), "key")
-        .where("source.doc_id < span.doc_id")
-        .select("span", "source")
-        .distinct()
+    profiles = _profiles(suspects, known, search, buckets, f"{folder}/profiles")
+    wants = profiles.select(*_ROW, F.inline("wants"))
+    offers = stored(_offers(profiles, wants), f"{folder}/offers")
+
+    def compared(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+        sides = _with_cuts(_with_profiles(pairs, profiles), passages)
+        sides = sides.sortWithinPartitions(*_ROW, "source_id")
+        return sides.mapInArrow(partial(_compare, search), from_arrow_schema(_FOUND))
+
+    earliest = offers.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    first_pairs = stored(_pairs(wants, earliest), f"{folder}/first-pairs")
+    first = stored(compared(first_pairs, known), f"{folder}/first")
+    distinctive = offers.join(_garbled(offers, profiles, search).hint("merge"), "digest", "anti")
+    pairs = _pairs(_still_wanted(wants, first), distinctive)
+    pairs = pairs.join(first_pairs.hint("merge"), pairs.columns, "anti")
+    return first.union(compared(stored(pairs, f"{folder}/pairs"), known.union(first)))
+
+
+def further_passages(
+    search, known: list, origin: int, ours: np.ndarray, source_id: int, theirs: np.ndarray
+) -> list[tuple]:
+    """The passages that the shingles `ours`, from word `origin` on, take from those of a source.
+
+    The search is left out where all that it could find would lie within `known` passages.
+    """
+    overhang = search.shingle_words - 1
+
+    def matters(start: int, end: int) -> bool:
+        last_id = _last_useful_source(source_id, known, origin + start, origin + end + overhang)
+        return last_id == source_id
+
+    spans = similar_spans(ours, theirs, search.passage_words - overhang, search.similarity, matters)
+    return [
+        (origin + start, origin + end + overhang, source_id, jaccard)
+        for start, end, jaccard in spans
+    ]
+
+
+def _profiles(suspects: DataFrame, known: DataFrame, search, buckets: int, path: str) -> DataFrame:
+    """Per text its dense spans, the keys that it `offers` as a source, and those it `wants`."""
+    with scratch_folder(suspects.sparkSession) as folder:
+        suspects = stored(_with_cuts(suspects, known), f"{folder}/suspects")
+        ratings = (
+            suspects.mapInArrow(partial(_shingles, search, buckets), _lists("bucket", _HELD))
+            .groupBy("bucket")
+            .applyInArrow(lambda held: _rate(held, buckets), _lists("bucket", _RATED))
+            .groupBy("bucket")
+            .applyInArrow(lambda rated: _per_text(rated), _lists("doc_id", _RATING))
+        )
+        rated = suspects.join(stored(ratings, f"{folder}/ratings").hint("merge"), "doc_id")
+        profiles = rated.mapInArrow(partial(_profile, search), from_arrow_schema(_PROFILES))
+        return stored(profiles, path)
+
+
+def _offers(profiles: DataFrame, wants: DataFrame) -> DataFrame:
+    """Each wanted key with the spans that offer it. Of equal spans, the first stands for all."""
+    spans = profiles.select(*_ROW, F.inline("offers"))
+    offers = spans.select(*_ROW, "digest", F.size("keys").alias("size"), _each_key())
+    return (
+        _wanted(offers, wants)
+        .groupBy("key", "digest", "size")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
     )
+
+
+def _wanted(offers: DataFrame, wants: DataFrame) -> DataFrame:
+    last = wants.select("last_id", _each_key()).groupBy("key").agg(F.max("last_id").alias("last"))
+    return offers.join(last.hint("merge"), "key").where("doc_id <= last").drop("last")
+
+
+def _pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each text with every earlier one that offers a key which it wants."""
+    sources = _wanted(offers, wants).select("key", F.col("doc_id").alias("source_id"))
+    paired = wants.select(*_ROW, "last_id", _each_key()).join(sources.hint("merge"), "key")
+    return paired.where("source_id <= last_id").select(*_ROW, "source_id").distinct()
+
+
+def _still_wanted(wants: DataFrame, found: DataFrame) -> DataFrame:
+    """The wants that the `found` passages leave, by the rule of `_last_useful_source`."""
+    passage, start, end = F.struct("start", "end", "source_id"), F.col("start"), F.col("end")
+    found = found.groupBy(*_ROW).agg(F.collect_set(passage).alias("found"))
+    around = F.filter("found", lambda one: (one.start <= start) & (end <= one.end))
+    is_inside = F.exists(around, lambda one: one.end - one.start > end - start)
     return (
-        pairs.join(unsettled.select("span", F.col("shingles").alias("ours")).hint("merge"), "span")
-        .join(sources.select("source", F.col("shingles").alias("theirs")).hint("merge"), "source")
-        .mapInArrow(partial(_compare, search), from_arrow_schema(_FOUND))
+        wants.join(found.hint("merge"), _ROW, "left")
+        .where(~is_inside.eqNullSafe(True))
+        .withColumn("last_id", F.least("last_id", F.array_min(around["source_id"])))
     )
 
 
-def _shingles(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of all passages of which enough min-hashes recur, wherever they do."""
+def _garbled(offers: DataFrame, profiles: DataFrame, search) -> DataFrame:
+    """The digests of spans that are no better a source than the fullest holder of their keys."""
+    fullest = F.min(F.struct(-F.col("size"), "doc_id")).doc_id.alias("source_id")
+    pairs = offers.join(offers.groupBy("key").agg(fullest).hint("merge"), "key")
+    usual = F.mode("source_id", deterministic=True)
+    pairs = pairs.where("source_id < doc_id").groupBy(*_ROW, "digest").agg(usual)
+    sides = _with_profiles(pairs.drop("digest").toDF(*_ROW, "source_id").distinct(), profiles)
+    return sides.mapInArrow(partial(_garbled_digests, search), "digest LONG")
+
+
+def _with_cuts(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    cuts = F.collect_set(F.array("start", "end", "source_id")).alias("cuts")
+    return rows.join(passages.groupBy(*_ROW).agg(cuts).hint("merge"), _ROW, "left")
+
+
+def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    sources = profiles.select("doc_id", "text", "levels", "spans")
+    sources = sources.toDF("source_id", "source_text", "source_levels", "source_spans")
+    texts = profiles.select(*_ROW, "text", "levels", "spans", "offers.span", "offers.digest")
+    return pairs.join(sources.hint("merge"), "source_id").join(texts.hint("merge"), _ROW)
+
+
+def _each_key() -> Column:
+    return F.explode("keys").alias("key")
+
+
+def _lists(key: str, fields: dict):
+    lists = {name: pa.list_(kind) for name, kind in fields.items()}
+    return from_arrow_schema(pa.schema({key: pa.int64()} | lists))
+
+
+def _listed_by(key: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row of arrays per key, since a row per shingle takes many times the text's space."""
+    order = sort_order([pd.factorize(keys)[0]])
+    starts = run_starts([keys[order]], len(order))
+    bounds = np.append(starts, len(order))
+    lists = {name: pa.ListArray.from_arrays(bounds, of[order]) for name, of in columns.items()}
+    return pa.table({key: keys[order[starts]]} | lists)
+
+
+def _in_buckets(by: str, buckets: int, **columns: np.ndarray) -> pa.Table:
+    return _listed_by("bucket", (mix(columns[by]) % np.uint64(buckets)).view(np.int64), columns)
+
+
+def _flat(rows: pa.Table, names) -> list[np.ndarray]:
+    return [np.asarray(pc.list_flatten(rows[name])) for name in names]
+
+
+def _uncut(size: int, cuts: list[list[int]] | None) -> np.ndarray:
+    uncut = np.ones(size, bool)
+    for start, end, _ in cuts or []:
+        uncut[start:end] = False
+    return uncut
+
+
+def _shingles(search, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text's stretches; a text `asks` unless it is wholly cut."""
     for block in blocks(batches):
         words = Words.of(pc.ascii_lower(block["text"]))
         shingles = shingle_hashes(words.hashes(), search.shingle_words).view(np.int64)
-        first, starts = (column.to_numpy() for column in block["shared"].flatten().flatten())
-        rows = pc.list_parent_indices(block["shared"]).to_numpy()
-        limits = (words.counts[rows] - search.passage_words + 1).clip(0)
-        bounds = (words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts))
-        begins = np.flatnonzero(cover_depth(*bounds, words.offsets[-1]) >= search.min_agreeing)
-        width = search.passage_words - search.shingle_words + 1
-        places = np.flatnonzero(cover_depth(begins, begins + width, len(shingles)))
-        ids = block["doc_id"].to_numpy()[words.text_of(places)]
-        yield pa.record_batch([ids, shingles[places]], schema=_SHINGLES)
-
-
-def _spans(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, ends = (column.to_numpy() for column in block["stretches"].flatten().flatten())
+        stretches, skips = members(ends - starts)
+        rows = pc.list_parent_indices(block["stretches"]).to_numpy()[stretches]
+        kinds, distinct = pd.factorize(shingles[words.offsets[rows] + starts[stretches] + skips])
+        held, uses = np.unique(rows << 32 | kinds, return_counts=True)
+        asks = np.array([left.any() for left in map(_uncut, words.counts, block["cuts"].tolist())])
+        yield from _in_buckets(
+            "shingle",
+            buckets,
+            doc_id=block["doc_id"].to_numpy()[held >> 32],
+            shingle=distinct[held & 0xFFFFFFFF],
+            uses=uses.astype(np.int32),
+            asks=asks[held >> 32],
+        ).to_batches()
+
+
+def _rate(held: pa.Table, buckets: int) -> pa.Table:
+    """Each recurring shingle's level, and whether an earlier text or a later asking one has it."""
+    ids, shingles, uses, asks = _flat(held, _HELD)
+    kinds, distinct = pd.factorize(shingles)
+    levels = np.log2(np.bincount(kinds, uses)).astype(np.int8)
+    earliest, last_asking = np.full(len(distinct), ids.max()), np.full(len(distinct), ids.min())
+    np.minimum.at(earliest, kinds, ids)
+    np.maximum.at(last_asking, kinds[asks], ids[asks])
+    recurs = levels[kinds] > 0
+    ids, kinds = ids[recurs], kinds[recurs]
+    return _in_buckets(
+        "doc_id",
+        buckets,
+        doc_id=ids,
+        shingle=distinct[kinds],
+        level=levels[kinds],
+        is_later=earliest[kinds] < ids,
+        is_asked=ids < last_asking[kinds],
+    )
+
+
+def _per_text(rated: pa.Table) -> pa.Table:
+    ids, *columns = _flat(rated, _RATED)
+    return _listed_by("doc_id", ids, dict(zip(_RATING, columns)))
+
+
+def _shingles_by_text(search, texts: pa.Array) -> list[np.ndarray]:
+    words = Words.of(pc.ascii_lower(texts))
+    shingles = shingle_hashes(words.hashes(), search.shingle_words).view(np.int64)
+    ends = (words.offsets[1:] - search.shingle_words + 1).clip(0)
+    return [shingles[start:end] for start, end in zip(words.offsets, ends)]
+
+
+def _profile(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        words = Words.of(pc.ascii_lower(block["text"]))
-        hashes, found = words.hashes(), []
-        for row, name in enumerate(block.select(_ROW).to_pylist()):
-            own = hashes[words.offsets[row] : words.offsets[row + 1]]
-            recurring = [np.asarray(column) for column in block["recurring"][row].values.flatten()]
-            uncut = np.ones(len(own), bool)
-            for cut in block["cuts"][row].as_py() or []:
-                uncut[cut["start"] : cut["end"]] = False
-            shingles = shingle_hashes(own, search.shingle_words).view(np.int64)
-            found += [name | span for span in _spans_of_text(search, shingles, uncut, *recurring)]
-        yield pa.RecordBatch.from_pylist(found, _SPANS)
-
-
-def _spans_of_text(
+        rows, found = block.select([*_ROW, "text", "cuts"]).to_pylist(), []
+        bounds = offsets_of(pc.list_value_length(block["shingle"]).to_numpy())[1:-1]
+        ratings = zip(*(np.split(column, bounds) for column in _flat(block, _RATING)))
+        for row, shingles, rating in zip(rows, _shingles_by_text(search, block["text"]), ratings):
+            profile = _profile_of_text(search, row["doc_id"], row["cuts"] or [], shingles, *rating)
+            if profile["offers"] or profile["wants"]:
+                found.append(row | profile)
+        yield pa.RecordBatch.from_pylist(found, _PROFILES)
+
+
+def _profile_of_text(
     search,
+    doc_id: int,
+    cuts: list[list[int]],
     shingles: np.ndarray,
-    uncut: np.ndarray,
     recurring: np.ndarray,
     levels: np.ndarray,
     is_later: np.ndarray,
-) -> Iterator[dict]:
+    is_asked: np.ndarray,
+) -> dict:
     """The dense spans of each level; one is open if an earlier text could take an uncut word."""
     width = search.passage_words - search.shingle_words + 1
     shortest_source = math.ceil(search.similarity * width - SLACK)
     order = np.argsort(recurring)
     entries = order[np.searchsorted(recurring[order], shingles) % len(order)]
     levels = np.where(recurring[entries] == shingles, levels[entries], 0)
+    is_later, is_asked = is_later[entries], is_asked[entries]
     # A set holds a shingle once, so its repeats within a text never count against a span.
-    again, is_later = pd.Index(shingles).duplicated(), is_later[entries]
-    left = offsets_of(uncut)
+    again = previous_places(shingles) >= 0
+    left = offsets_of(_uncut(len(shingles) + search.shingle_words - 1, cuts))
     has_uncut = left[search.shingle_words :] > left[: -search.shingle_words]
+    spans, offers, wants = [], [], []
     for level in np.unique(levels[levels > 0]).tolist():
-        frequent = levels >= level
+        frequent, is_key = levels >= level, levels == level
         dense = in_dense_span(frequent | again, shortest_source, search.similarity)
         if not dense.any():
             break
-        wanted = has_uncut & in_dense_span(frequent & is_later | again, width, search.similarity)
-        edges = np.flatnonzero(np.diff(dense, prepend=False, append=False))
-        for start, end in edges.reshape(-1, 2).tolist():
+        borrowed, is_key_asked = frequent & is_later, is_key & is_asked
+        copied = left[-1] > 0 and in_dense_span(borrowed | again, width, search.similarity)
+        wanted = has_uncut & copied
+        for start, end in stretches_of(dense).tolist():
+            if is_key[start:end].any():
+                spans.append((start, end, level, bool(wanted[start:end].any())))
             inside = shingles[start:end]
-            if len(keys := np.unique(inside[levels[start:end] == level])):
-                is_open = bool(wanted[start:end].any())
-                yield dict(start=start, level=level, shingles=inside, keys=keys, is_open=is_open)
+            if len(keys := inside[is_key_asked[start:end]]):
+                keys = pd.unique(keys)
+                offers.append((len(spans) - 1, _digest(np.append(inside, keys)), keys))
+        if np.any(copied):
+            for start, end in dense_ranges(shingles, borrowed, width, search.similarity):
+                end_word = end + search.shingle_words - 1
+                last_id = _last_useful_source(doc_id - 1, cuts, start, end_word)
+                if last_id is not None and len(keys := shingles[start:end][is_key[start:end]]):
+                    wants.append((start, end_word, last_id, pd.unique(keys)))
+    is_open = any(span[-1] for span in spans)
+    return dict(levels=levels, spans=spans, offers=offers, wants=wants if is_open else [])
+
+
+def _digest(values: np.ndarray) -> int:
+    return int(mix(values + np.arange(len(values))).view(np.int64).sum())
+
+
+def _last_useful_source(last_id: int, cuts: list, start: int, end: int) -> int | None:
+    """Up to `last_id`, the last source whose passage in these words could be an outermost one."""
+    for cut_start, cut_end, source_id, *_ in cuts:
+        if cut_start <= start and end <= cut_end:
+            if cut_end - cut_start > end - start:
+                return None
+            last_id = min(last_id, source_id)
+    return last_id
+
+
+def _sides(search, batch: pa.RecordBatch, prefix: str) -> Iterator[tuple[np.ndarray, list[dict]]]:
+    """Per row, the shingles and the spans of the text whose columns have this `prefix`."""
+    texts, levels, spans = (batch[prefix + name] for name in ("text", "levels", "spans"))
+    for rows in block_bounds(texts):
+        for side in zip(_shingles_by_text(search, texts[rows]), levels[rows], spans[rows]):
+            yield side[0], _keyed_spans(*side)
 
 
 def _compare(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    overhang = search.shingle_words - 1
-    width = search.passage_words - overhang
+    """Take a text's sources by rising id, so that what one gives need not be found again."""
+    current = None
     for batch in batches:
-        found = []
-        for row, pair in enumerate(batch.select(["span", "source"]).to_pylist()):
-            ours, theirs = (batch[side][row].values.to_numpy() for side in ("ours", "theirs"))
-            origin, named = pair["span"]["start"], {"source_id": pair["source"]["doc_id"]}
-            for start, end, jaccard in similar_spans(ours, theirs, width, search.similarity):
-                place = {"start": origin + start, "end": origin + end + overhang}
-                found.append(pair["span"] | named | place | {"similarity": jaccard})
+        found, names = [], zip(*(batch[name].to_pylist() for name in (*_ROW, "source_id")))
+        sides = zip(names, _sides(search, batch, "source_"))
+        for row, ((*name, source_id), (theirs, sources)) in enumerate(sides):
+            if name != current:
+                current, cuts = name, batch["cuts"][row].as_py() or []
+                ours, spans = next(_sides(search, batch[row : row + 1], ""))
+            for start, end, low, high in _sharing_a_key(spans, sources):
+                own, other = ours[start:end], theirs[low:high]
+                passages = further_passages(search, cuts, start, own, source_id, other)
+                cuts += passages
+                found += [dict(zip(_FOUND.names, [*name, *one])) for one in passages]
         yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+
+def _garbled_digests(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        offers = map(zip, batch["span"].to_pylist(), batch["digest"].to_pylist())
+        sides = _sides(search, batch, ""), _sides(search, batch, "source_")
+        digests = [
+            digest
+            for offered, (_, spans), (_, sources) in zip(offers, *sides)
+            for span, digest in offered
+            if any(_garbles(spans[span], source) for source in sources)
+        ]
+        yield pa.record_batch({"digest": pa.array(digests, pa.int64())})
+
+
+def _garbles(span: dict, source: dict) -> bool:
+    """Whether `source` has all frequent shingles of `span`, in order and no further apart.
+
+    Only these can be shared at the span's level, so each part of the span has a counterpart that
+    shares as much with any passage and has no more distinct shingles.
+    """
+    if span["level"] != source["level"] or not span["keys"] <= source["keys"]:
+        return False
+    places = np.flatnonzero(span["frequent"])
+    distinct, firsts = np.unique(source["shingles"], return_index=True)
+    entries = np.searchsorted(distinct, span["shingles"][places]) % len(distinct)
+    steps = np.diff(firsts[entries])
+    return (
+        np.array_equal(distinct[entries], span["shingles"][places])
+        and bool(np.all((steps > 0) & (steps <= np.diff(places))))
+        and pd.Index(span["shingles"]).is_unique
+    )
+
+
+def _keyed_spans(shingles: np.ndarray, levels: pa.ListScalar, spans: pa.ListScalar) -> list[dict]:
+    levels, listed = levels.values.to_numpy(), spans.as_py()
+    for span in listed:
+        inside = slice(span["start"], span["end"])
+        span["shingles"], span["frequent"] = shingles[inside], levels[inside] >= span["level"]
+        span["keys"] = set(shingles[inside][levels[inside] == span["level"]].tolist())
+    return listed
+
+
+def _sharing_a_key(spans: list[dict], sources: list[dict]) -> set[tuple[int, int, int, int]]:
+    """The bounds of open spans and their sources, once for all levels at which they are equal."""
+    return {
+        (span["start"], span["end"], source["start"], source["end"])
+        for span in spans
+        for source in sources
+        if span["is_open"] and not span["keys"].isdisjoint(source["keys"])
+    }

@@ -27,13 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, sort_order
 from rotorwatch.llm.compact_windows import (
     compact_windows,
+    cover_depth,
     repeated_spans,
     shingle_hashes,
-    similar_spans,
 )
 from rotorwatch.llm.corpus import stored, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
-from rotorwatch.llm.recurring_spans import near_copies
+from rotorwatch.llm.recurring_spans import further_passages, near_copies
 from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
@@ -53,6 +53,7 @@ _VERIFIED = pa.schema(
         "text_hash": pa.int64(),
         "passages": pa.list_(pa.struct(_PASSAGE)),
         "unsettled": pa.list_(pa.struct(_UNSETTLED)),
+        "stretches": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
 _CLEANED = pa.schema(
@@ -97,23 +98,17 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     search = search or PassageSearch()
     texts = texts_of(docs, text_hash())
     named = texts.where("doc_id IS NOT NULL")
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    route = Route(size // search.shard_bytes + 1)
     with scratch_folder(docs.sparkSession) as folder:
-        windows = stored(_shared_windows(named, search), f"{folder}/windows")
-        candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
-        quoted = stored(_with_excerpts(candidates, named), f"{folder}/quoted")
-        sharing = named.join(_per_document(windows, "shared", "first", "starts"), "doc_id")
-        suspects = sharing.join(
-            _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
-            "doc_id",
-            "left",
-        )
-        verified = suspects.mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
-        verified = stored(verified, f"{folder}/verified")
+        verified = _verified(named, search, route, f"{folder}/verified")
         linked = verified.select(*_ROW, F.inline("passages"))
         verbatim = _verbatim_rest(verified, search, f"{folder}/repeats")
         known = stored(linked.union(verbatim), f"{folder}/known")
+        stretches = verified.where(F.size("stretches") > 0).select(*_ROW, "stretches").distinct()
+        suspects = named.join(stretches.hint("merge"), _ROW)
         found = stored(
-            known.union(near_copies(sharing, known, search, folder))
+            known.union(near_copies(suspects, known, search, route.shards, folder))
             .groupBy(*_ROW)
             .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
         )
@@ -122,9 +117,23 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     return marked.mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
 
 
-def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    route = Route(size // search.shard_bytes + 1)
+def _verified(texts: DataFrame, search: PassageSearch, route: Route, path: str) -> DataFrame:
+    """Each text that shares a min-hash, compared with its links and with itself."""
+    with scratch_folder(texts.sparkSession) as folder:
+        windows = stored(_shared_windows(texts, search, route), f"{folder}/windows")
+        candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
+        quoted = stored(_with_excerpts(candidates, texts), f"{folder}/quoted")
+        sharing = texts.join(_per_document(windows, "shared", "first", "starts"), "doc_id")
+        suspects = sharing.join(
+            _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
+            "doc_id",
+            "left",
+        )
+        verified = suspects.mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
+        return stored(verified, path)
+
+
+def _shared_windows(texts: DataFrame, search: PassageSearch, route: Route) -> DataFrame:
     packets = texts.select("doc_id", "text").mapInArrow(
         partial(_deal_windows, search, route), PACKETS
     )
@@ -235,29 +244,36 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
     for block in blocks(batches):
         words = Words.of(pc.ascii_lower(block["text"]))
         hashes = words.hashes()
-        foreign = _similar_passages(search, words, hashes, block["candidates"])
-        own = _own_repeats(search, words, hashes, block["doc_id"])
-        passages = [_outermost(one + other) for one, other in zip(foreign, own)]
-        unsettled = _unsettled(search, words, hashes, block["shared"], passages)
-        yield pa.record_batch([*block.select(_ROW).columns, passages, unsettled], schema=_VERIFIED)
+        own = list(_own_repeats(search, words, hashes, block["doc_id"]))
+        passages = _with_similar_passages(search, words, hashes, block["candidates"], own)
+        recurring = _recurring_hashes(search, words, block["shared"])
+        unsettled = _unsettled(search, words, hashes, recurring, passages)
+        found = [passages, unsettled, _stretches(search, words, recurring)]
+        yield pa.record_batch([*block.select(_ROW).columns, *found], schema=_VERIFIED)
 
 
-def _similar_passages(
-    search: PassageSearch, words: Words, hashes: np.ndarray, candidates: pa.ListArray
+def _with_similar_passages(
+    search: PassageSearch,
+    words: Words,
+    hashes: np.ndarray,
+    candidates: pa.ListArray,
+    found: list[list[tuple]],
 ) -> list[list[tuple]]:
     listed, overhang = candidates.flatten().to_pylist(), search.shingle_words - 1
     quoted = Words.of(pa.array([one["excerpt"].lower() for one in listed], pa.binary()))
     ours, theirs = (shingle_hashes(of, search.shingle_words) for of in (hashes, quoted.hashes()))
 
-    found = [[] for _ in range(len(candidates))]
     rows = pc.list_parent_indices(candidates).to_pylist()
-    for row, one, (first, last) in zip(rows, listed, pairwise(quoted.offsets)):
+    entries = zip(rows, listed, pairwise(quoted.offsets))
+    # The longest come first, since what they give often leaves nothing for the others to add.
+    for row, one, (first, last) in sorted(
+        entries, key=lambda entry: (entry[1]["start"] - entry[1]["end"], entry[1]["source_id"])
+    ):
         origin, (low, high) = one["start"], words.offsets[row : row + 2]
         own = ours[low + origin : max(min(low + one["end"], high) - overhang, 0)]
-        other, shortest = theirs[first : max(last - overhang, 0)], search.passage_words - overhang
-        for start, end, jaccard in similar_spans(own, other, shortest, search.similarity):
-            found[row].append((origin + start, origin + end + overhang, one["source_id"], jaccard))
-    return found
+        other = theirs[first : max(last - overhang, 0)]
+        found[row] += further_passages(search, found[row], origin, own, one["source_id"], other)
+    return list(map(_outermost, found))
 
 
 def _own_repeats(
@@ -270,21 +286,36 @@ def _own_repeats(
         yield [(start, end + overhang, doc_id, jaccard) for start, end, jaccard in spans]
 
 
+def _recurring_hashes(search: PassageSearch, words: Words, shared: pa.ListArray) -> np.ndarray:
+    """For the passage that starts at each word, how many of its min-hashes recur."""
+    first, starts = (column.to_numpy() for column in shared.flatten().flatten())
+    rows = pc.list_parent_indices(shared).to_numpy()
+    limits = (words.counts[rows] - search.passage_words + 1).clip(0)
+    bounds = (words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts))
+    return cover_depth(*bounds, words.offsets[-1])
+
+
+def _stretches(search: PassageSearch, words: Words, recurring: np.ndarray) -> pa.ListArray:
+    """Per text, the ranges of shingles in passages of which enough min-hashes recur."""
+    width = search.passage_words - search.shingle_words + 1
+    begins = np.flatnonzero(recurring >= search.min_agreeing)
+    rows = words.text_of(begins)
+    opens = (np.diff(begins, prepend=0) > width) | (np.diff(rows, prepend=-1) > 0)
+    starts, ends, origins = begins[opens], begins[np.roll(opens, -1)], words.offsets[rows[opens]]
+    ranges = [starts - origins, ends + width - origins]
+    entries = pa.StructArray.from_arrays(ranges, ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), entries)
+
+
 def _unsettled(
     search: PassageSearch,
     words: Words,
     hashes: np.ndarray,
-    shared: pa.ListArray,
+    recurring: np.ndarray,
     passages: list[list[tuple]],
 ) -> pa.ListArray:
     """Per text, each passage whose min-hashes all recur and that is no known exact copy."""
-    first, starts = (column.to_numpy() for column in shared.flatten().flatten())
-    rows = pc.list_parent_indices(shared).to_numpy()
-    origins, limits = words.offsets[rows], (words.counts[rows] - search.passage_words + 1).clip(0)
-    steps = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(steps, origins + np.minimum(first, limits), 1)
-    np.add.at(steps, origins + np.minimum(first + starts, limits), -1)
-    is_open, is_cut = np.cumsum(steps) >= search.hashes, np.zeros(len(steps), bool)
+    is_open, is_cut = recurring >= search.hashes, np.zeros(len(recurring), bool)
     for origin, of_text in zip(words.offsets, passages):
         for start, end, _, similarity in of_text:
             inside = slice(origin + start, origin + end - search.passage_words + 1)

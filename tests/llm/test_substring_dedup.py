@@ -5,9 +5,11 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from rotorwatch.llm import recurring_spans
 from rotorwatch.llm.arrays import Words
-from rotorwatch.llm.compact_windows import compact_windows, similar_spans
+from rotorwatch.llm.compact_windows import compact_windows, dense_ranges, similar_spans
 from rotorwatch.llm.substring_dedup import PassageSearch, remove_repeated_passages
 from tests.llm.samples import documents, in_order, odd_rows, prose, words
 from tests.support import tuples
@@ -143,5 +145,55 @@ def test_a_passage_repeated_within_a_document_stays_only_at_its_first_place(spar
     assert [text.split() for _, text in tuples(result, "doc_id", "text")] == kept
 
 
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """A count of the pairs that the search among all holders compares."""
+    compared, compare = spark.sparkContext.accumulator(0), recurring_spans._compare
+
+    def counting(search, batches):
+        for batch in batches:
+            compared.add(len(batch))
+            yield from compare(search, [batch])
+
+    monkeypatch.setattr(recurring_spans, "_compare", counting)
+    return compared
+
+
+def test_variants_of_one_text_are_not_compared_in_pairs(spark, uncut, compared):
+    original = words(Random(11), 110)
+    texts = [original]
+    for n in range(40):
+        changed = {60 + n % 8, 70 + n // 8}
+        texts.append([f"{n}-{at}" if at in changed else word for at, word in enumerate(original)])
+        texts[-1][20] = f"{n}"
+    remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert 0 < compared.value <= 2 * len(texts)
+
+
+def test_repetitive_texts_that_share_a_phrase_are_not_compared_in_pairs(spark, uncut, compared):
+    random = Random(9)
+    phrase = words(random, 16)
+    texts = [" ".join((words(random, 14) + phrase) * 6) for _ in range(30)]
+    result = remove_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    sources = {row.doc_id: {passage.source_id for passage in row.passages} for row in result}
+    assert sources == {n: {n} for n in range(30)}
+    assert compared.value == 0
+
+
+def test_the_dense_ranges_are_the_outermost_of_all_dense_spans():
+    random = Random(10)
+    for _ in range(300):
+        tokens = random.choices(range(random.choice([3, 9, 12])), k=30)
+        expected = []
+        for start in range(30):
+            for end in range(30, start + 5, -1):
+                distinct = set(tokens[start:end])
+                is_dense = sum(token % 4 > 0 for token in distinct) / len(distinct) >= 0.8
+                is_outer = not expected or end > expected[-1][1]
+                if is_dense and is_outer and tokens[start] % 4 and tokens[end - 1] % 4:
+                    expected.append((start, end))
+        assert list(dense_ranges(np.array(tokens), np.array(tokens) % 4 > 0, 6, 0.8)) == expected
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
