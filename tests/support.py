@@ -13,6 +13,7 @@ from rotorwatch.schemas import TABLES
 from rotorwatch.sources.frames import small_table
 
 NOON = datetime(2025, 3, 10, 12)
+CORPUS = ("documents", "labels", "benchmark", "conversations")
 
 
 def at(seconds: float = 0, minutes: float = 0, hours: float = 0, days: float = 0) -> datetime:
@@ -35,7 +36,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        corpus = [name for name in CORPUS if Path(data_dir, f"{name}.parquet").exists()]
+        for name in (*TABLES, *corpus):
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
