@@ -1,12 +1,18 @@
 """Exact deduplication by sorting on content.
 
-Spark samples splitters and range-partitions the normalised bytes; its external sort then puts equal
-texts side by side, and each is compared in full with its neighbour. The splitters hold the leading
-bytes, with digest and id to break ties, so they stay small and cut even a huge group of copies over
-many partitions. The runs at the ends of partitions are joined up afterwards, again on full texts.
+The normalised bytes are range-partitioned; Spark's external sort then puts equal texts side by
+side, and each is compared in full with its neighbour. The splitters hold the leading bytes, with
+digest and id to break ties, so they stay small and cut even a huge group of copies over many
+partitions. The runs at the ends of partitions are joined up afterwards, again on full texts.
+
+The splitters come from rows that are drawn before they are normalised: `repartitionByRange` would
+normalise and digest the whole corpus a second time to choose them. They only balance the load.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
+from hashlib import sha256
 from typing import Literal
 
 import numpy as np
@@ -16,12 +22,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwatch.llm.arrays import blocks
 from rotorwatch.llm.corpus import keep_rows, stored, text_hash, texts_of
 
 SPLITTER_BYTES = 64
+RANGE_BYTES = 64 << 20
 
 Keep = Literal["smallest", "largest"]
 
+_LEAST_DRAWS = 10_000
+_DRAWS_PER_PARTITION = 50
+_LEAST_DRAWS_PER_RANGE = 16
+
+_RANGED = "doc_id LONG, text_hash LONG, content BINARY, head BINARY, text_sha256 STRING, range INT"
 _MARKED = "doc_id LONG, text_hash LONG, text_sha256 STRING, run LONG, leads BOOLEAN, edge BINARY"
 
 
@@ -34,13 +47,10 @@ def exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     row without an id only if no row of its group has one.
     """
     preference = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("doc_id")
-    content = F.arrow_udf(_normalise, "binary")("text")
+    splitters = _splitters(docs, keep)
     marked = stored(
-        texts_of(docs, text_hash())
-        .select("doc_id", "text_hash", content.alias("content"))
-        .withColumn("head", F.substring("content", 1, SPLITTER_BYTES))
-        .withColumn("text_sha256", F.sha2("content", 256))
-        .repartitionByRange("head", "text_sha256", preference, "text_hash")
+        _in_ranges(docs, keep, splitters)
+        .repartitionById(len(splitters) + 1, "range")
         .sortWithinPartitions("head", "text_sha256", "content", preference, "text_hash")
         .mapInArrow(_mark_runs, _MARKED)
     )
@@ -71,8 +81,44 @@ def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame
     return keep_rows(docs, exact_duplicates(docs, keep).where("kept"))
 
 
-def _normalise(texts: pa.Array) -> pa.Array:
-    return pc.ascii_lower(texts).cast(pa.binary())
+def _splitters(docs: DataFrame, keep: Keep) -> list[tuple]:
+    """The keys between ranges: a range per shuffle partition, or more to fit `RANGE_BYTES`."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = max(_LEAST_DRAWS, _DRAWS_PER_PARTITION * partitions)
+    share = draws / max(docs.count(), draws)
+    drawn = _in_ranges(docs.sample(share, seed=1), keep, [])
+    drawn = drawn.withColumn("size", F.length("content")).drop("content").toArrow().to_pydict()
+    keys = sorted(_sort_keys(drawn, keep))
+    ranges = max(partitions, int(sum(drawn["size"]) / share) // RANGE_BYTES + 1)
+    ranges = min(ranges, len(keys) // _LEAST_DRAWS_PER_RANGE + 1)
+    return [keys[len(keys) * number // ranges] for number in range(1, ranges)]
+
+
+def _in_ranges(docs: DataFrame, keep: Keep, splitters: list[tuple]) -> DataFrame:
+    return texts_of(docs, text_hash()).mapInArrow(partial(_normalise, keep, splitters), _RANGED)
+
+
+def _normalise(
+    keep: Keep, splitters: list[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        content = pc.ascii_lower(block["text"]).cast(pa.binary())
+        texts, names = content.to_pylist(), block.select(["doc_id", "text_hash"])
+        derived = {
+            "head": [text[:SPLITTER_BYTES] for text in texts],
+            "text_sha256": [sha256(text).hexdigest() for text in texts],
+        }
+        keys = _sort_keys(names.to_pydict() | derived, keep)
+        ranges = pa.array([bisect_left(splitters, key) for key in keys], pa.int32())
+        known = dict(zip(names.column_names, names.columns))
+        yield pa.record_batch(known | {"content": content} | derived | {"range": ranges})
+
+
+def _sort_keys(rows: dict[str, list], keep: Keep) -> Iterator[tuple]:
+    """Keys that order the rows across partitions as they are sorted within each."""
+    sign = 1 if keep == "smallest" else -1
+    ranks = (float("inf") if doc_id is None else sign * doc_id for doc_id in rows["doc_id"])
+    return zip(rows["head"], rows["text_sha256"], ranks, rows["text_hash"])
 
 
 def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,10 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rotorwatch.llm import exact_dedup
+from rotorwatch.llm.corpus import text_hash
 from rotorwatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.samples import documents, in_order, odd_rows
 from tests.support import tuples
@@ -36,5 +39,27 @@ def test_groups_are_whole_across_partitions_and_batches(spark, setting, keep, ch
     assert tuples(kept, "doc_id") == in_order(row[:1] for row in expected if row[3])
 
 
+def test_the_corpus_is_not_hashed_twice_to_choose_splitters(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("long")
+    def counted(hashes):
+        hashed.add(len(hashes))
+        return hashes
+
+    monkeypatch.setattr(exact_dedup, "text_hash", lambda: counted(text_hash()).alias("text_hash"))
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('Text ', id % 999) AS text")
+    assert tuples(exact_duplicates(docs).where("kept"), "doc_id") == [(n,) for n in range(999)]
+    assert 50_000 <= hashed.value < 75_000
+
+
+def test_ranges_grow_in_number_with_the_corpus_and_split_a_group_evenly(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "RANGE_BYTES", 10_000)
+    docs = documents(spark, [(n, "x" * 100) for n in range(450)])
+    ranged = exact_dedup._in_ranges(docs, "largest", exact_dedup._splitters(docs, "largest"))
+    sizes = [size for _, size in ranged.groupBy("range").count().collect()]
+    assert sizes == pytest.approx([90] * 5, abs=1)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
