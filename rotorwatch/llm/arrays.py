@@ -69,8 +69,10 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The stable order of rows of non-negative integers, the first column deciding first.
 
     This is a radix sort whose digits fill what the row numbers leave of 64 bits. Sorting such words
-    directly is several times faster than an indirect sort.
+    directly is several times faster than an indirect sort, unless the keys are single bytes.
     """
+    if len(columns) == 1 and columns[0].view(np.uint64).max(initial=0) < 256:
+        return np.argsort(columns[0].astype(np.uint8), kind="stable")
     rows = np.arange(len(columns[0]), dtype=np.uint64)
     row_bits = len(rows).bit_length()
     digits, used = [np.zeros_like(rows)], row_bits
@@ -84,16 +86,19 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
         used += bits
     order = None
     for digit in digits:
-        keys = (digit if order is None else digit.take(order)) | rows
+        keys = digit if order is None else digit.take(order)
+        keys |= rows
         keys.sort()
-        moves = keys.view(np.int64) & (1 << row_bits) - 1
+        moves = keys.view(np.int64)
+        moves &= (1 << row_bits) - 1
         order = moves if order is None else order.take(moves)
     return order
 
 
 def run_starts(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
     """Where each run of equal rows begins among `size` rows."""
-    begins = np.arange(size) == 0
+    begins = np.zeros(size, bool)
+    begins[:1] = True
     for column in columns:
         begins[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(begins)

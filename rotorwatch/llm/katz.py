@@ -116,7 +116,7 @@ def _ask_for_tokens(
     for block, documents, grams in grams_of_blocks(layout.order, batches):
         rows = block["first_row"].as_py() + documents
         shards = layout.where_to_ask(grams, rows)
-        due = np.flatnonzero(shards % parts == part)
+        due = np.flatnonzero((np.arange(layout.shards) % parts == part).take(shards))
         yield layout.route.deal(rows[0], shards[due], [column[due] for column in (rows, *grams)])
 
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rotorwatch.llm.corpus import stored
 from rotorwatch.llm.katz import KatzModel
 from rotorwatch.llm.ngram_tables import FewGrams, Layout, Shard
 from rotorwatch.llm.packets import PACKETS, per_shard, unpack_all
-from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus, grams_of_blocks
+from rotorwatch.llm.vocabulary import END_ID, EncodedCorpus, grams_of, ids_of_blocks
 from rotorwatch.sources.frames import small_table
 from rotorwatch.sources.workspace import new_folder, scratch_folder
 
@@ -99,14 +100,36 @@ def _train_order(
 def _count_blocks(
     layout: Layout, lower: Layout | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block, documents, grams in grams_of_blocks(layout.order, batches):
-        training = block["training"].values.to_numpy(zero_copy_only=False)[documents]
-        grams = [column[training] for column in grams]
-        grams, counts = tables.add_up(grams, np.ones_like(grams[0]))
+    for block, lengths, ids in ids_of_blocks(batches):
+        training = block["training"].values.to_numpy(zero_copy_only=False)
+        grams, counts = _count_grams(ids[training.repeat(lengths)], lengths[training], layout.order)
         shards = lower.where_to_ask(grams[1:], grams[0]) if lower else layout.place(grams)
         yield layout.route.deal(block["first_row"].as_py(), shards, [*grams, counts])
 
 
+def _count_grams(
+    ids: np.ndarray, lengths: np.ndarray, order: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of texts of these `lengths` with their counts, ordered as by `add_up`.
+
+    However large the vocabulary, a block has few distinct words. Written in their ranks, a short
+    n-gram is one integer, and integers are counted several times faster than rows.
+    """
+    if order == 1:
+        words, counts = np.unique(ids, return_counts=True)
+        return [words], counts
+    ranks, words = pd.factorize(ids, sort=True, size_hint=len(ids) // 16 + 1)
+    bits = len(words).bit_length()
+    if bits * order > 63:
+        return tables.add_up(grams_of(ids, lengths, order), np.ones_like(ids))
+    shifts = [bits * (-place % order) for place in range(order)]
+    keys = np.zeros_like(ids)
+    for column, shift in zip(grams_of(ranks, lengths, order, words.searchsorted(END_ID)), shifts):
+        keys |= np.left_shift(column, shift, out=column)
+    keys, counts = np.unique(keys, return_counts=True)
+    return [words.take(keys >> shift & (1 << bits) - 1) for shift in shifts], counts
+
+
 def _merge_counts(
     layout: Layout,
     lower: Layout | None,
@@ -126,9 +149,9 @@ def _merge_counts(
     yield _packet_rows(layout.route.deal(number, layout.place(grams), records))
 
     rows, places = layout.split_contexts.find(grams[:-1], len(counts))
-    overall = tables.context_sums(np.zeros_like(counts), counts, below, highest_count)
+    overall = tables.overall_sums(counts, below, highest_count)
     split = tables.context_sums(places, counts[rows], below[rows], highest_count)
-    sums = np.concatenate([overall, split]).ravel()
+    sums = np.append(overall, split)
     yield _value_rows(np.flatnonzero(sums), sums[sums != 0])
 
 

@@ -21,6 +21,7 @@ Grams = Sequence[np.ndarray]
 TOTAL, LOWER_MASS, SEEN_ONCE = range(3)
 
 _ID_BITS = 38
+_SEARCHED_AT_ONCE = 2048
 
 
 class GramIndex:
@@ -28,12 +29,13 @@ class GramIndex:
 
     def __init__(self, grams: Grams, size: int):
         self._levels, self._size = [], size
-        nodes = np.zeros(size, np.int64)
-        for column in grams:
-            edges = nodes << _ID_BITS | column
-            is_new = np.diff(edges, prepend=-1) != 0
-            self._levels.append(edges[is_new])
-            nodes = np.cumsum(is_new) - 1
+        parents = 0
+        for column in grams[:-1]:
+            edges = parents | column
+            starts = run_starts([edges], size)
+            self._levels.append(edges.take(starts))
+            parents = (np.arange(len(starts)) << _ID_BITS).repeat(np.diff(starts, append=size))
+        self._levels += [parents | column for column in grams[-1:]]
 
     def find(self, grams: Grams, size: int) -> np.ndarray:
         """The row of each of `size` n-grams, or -1. It is fastest if they are roughly sorted."""
@@ -106,7 +108,7 @@ class Layout:
     def probabilities(self, counts: np.ndarray, denominators: np.ndarray) -> np.ndarray:
         """The discounted relative frequency of n-grams with these counts."""
         factors = np.array([0.0, *self.discounts, 1.0])
-        return factors[np.minimum(counts, len(factors) - 1)] * counts / denominators
+        return factors.take(counts, mode="clip") * counts / denominators
 
 
 class Shard:
@@ -124,7 +126,9 @@ class Shard:
     def look_up(self, grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's count, 0 if unseen, and its context's denominator and log10 weight."""
         size, frequent, split = len(grams[-1]), self.layout.frequent, self.layout.split_weights
-        contexts = self._context_index.find(grams[:-1], size)
+        starts = run_starts(grams[:-1], size)
+        contexts = self._context_index.find([ids.take(starts) for ids in grams[:-1]], len(starts))
+        contexts = contexts.repeat(np.diff(starts, append=size))
         counts = np.append(self.counts, 0)[_follow(self._edges, contexts, grams[-1])]
         denominators = np.append(self.denominators, 1)[contexts]
         log_weights = np.append(self.log_weights, 0.0)[contexts]
@@ -149,8 +153,9 @@ def build_shard(
     sizes, contexts = np.diff(starts, append=len(counts)), [col[starts] for col in grams[:-1]]
 
     context_of = np.repeat(np.arange(len(sizes)), sizes)
-    sums = context_sums(context_of, counts, lower, len(layout.discounts))
-    denominators, log_weights = normalise(sums, layout.discounts)
+    freed = np.append(_freed_per_gram(layout.discounts), 0.0).take(counts - 1, mode="clip")
+    sums = (np.bincount(context_of, values) for values in (counts, freed, lower))
+    denominators, log_weights = _weights(*sums)
     rows, places = layout.split_weights.find(contexts, len(sizes))
     denominators[rows] = layout.split_weights.column(0)[places]
     log_weights[rows] = layout.split_weights.column(1)[places]
@@ -167,7 +172,7 @@ def add_up(grams: Grams, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarr
     order = sort_order([*grams[1:], grams[0]])
     *grams, counts = (column.take(order) for column in (*grams, counts))
     starts = run_starts(grams, len(order))
-    sums = np.diff(offsets_of(counts)[starts], append=counts.sum())
+    sums = np.diff(offsets_of(counts).take(starts), append=counts.sum())
     return [column.take(starts) for column in grams], sums
 
 
@@ -183,6 +188,12 @@ def context_sums(
     return sums[:-1].T
 
 
+def overall_sums(counts: np.ndarray, lower: np.ndarray, highest_count: int) -> np.ndarray:
+    """The `context_sums` of all contexts together."""
+    seen = np.bincount(np.minimum(counts, highest_count + 1), minlength=highest_count + 2)
+    return np.array([counts.sum(), lower.sum(), *seen[1:-1]])
+
+
 def good_turing_discounts(seen: Sequence[float]) -> list[float]:
     """Katz's factors for the counts 1 to k, from how many n-grams were `seen` 1 to k + 1 times.
 
@@ -201,11 +212,20 @@ def normalise(sums: np.ndarray, discounts: Sequence[float]) -> tuple[np.ndarray,
     A context whose counts are all too high to be discounted frees one extra count, so that no word
     is impossible after it.
     """
-    freed_per_gram = np.arange(1, len(discounts) + 1) * (1 - np.array(discounts))
-    freed = sums[:, SEEN_ONCE : SEEN_ONCE + len(discounts)] @ freed_per_gram
+    freed = sums[:, SEEN_ONCE : SEEN_ONCE + len(discounts)] @ _freed_per_gram(discounts)
+    return _weights(sums[:, TOTAL], freed, sums[:, LOWER_MASS])
+
+
+def _freed_per_gram(discounts: Sequence[float]) -> np.ndarray:
+    return np.arange(1, len(discounts) + 1) * (1 - np.array(discounts))
+
+
+def _weights(
+    totals: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     extra = freed == 0
-    denominators = sums[:, TOTAL] + extra
-    weights = (freed + extra) / denominators / (1 - sums[:, LOWER_MASS])
+    denominators = totals + extra
+    weights = (freed + extra) / denominators / (1 - lower_mass)
     return denominators.astype(np.int64), np.log10(weights)
 
 
@@ -214,5 +234,10 @@ def _follow(edges: np.ndarray, nodes: np.ndarray, words: np.ndarray) -> np.ndarr
     if not len(edges):
         return np.full(len(nodes), -1)
     wanted = nodes << _ID_BITS | words
-    places = np.searchsorted(edges, wanted)
+    places = np.empty_like(wanted)
+    # Nearly sorted requests reach few edges at a time, which stay in the processor's cache.
+    for start in range(0, len(wanted), _SEARCHED_AT_ONCE):
+        lot = wanted[start : start + _SEARCHED_AT_ONCE]
+        low, high = edges.searchsorted([lot.min(), lot.max()])
+        np.add(edges[low:high].searchsorted(lot), low, out=places[start : start + len(lot)])
     return np.where(edges.take(places, mode="clip") == wanted, places, -1)

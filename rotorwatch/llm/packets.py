@@ -36,12 +36,17 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     parts = []
     for column in columns:
         base = column.min() if len(column) else 0
-        rising = bool(np.all(column[1:] >= column[:-1]))
-        values = (np.diff(column, prepend=base) if rising else column - base).view("<u8")
+        rising = bool((column[1:] >= column[:-1]).all())
+        values = column - base
+        if rising:
+            np.subtract(column[1:], column[:-1], out=values[1:])
+        values = values.view("<u8")
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
         parts.append(coder.compress(struct.pack(_HEADER, len(column), base, width, rising)))
         for position in range(width):
-            parts.append(coder.compress(values.view(np.uint8)[position::8].copy()))
+            if position:
+                values >>= 8
+            parts.append(coder.compress(values.astype(np.uint8)))
             parts.append(coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, coder.flush()])
 
@@ -57,7 +62,10 @@ def unpack(packet: bytes) -> list[np.ndarray]:
         for position in range(width):
             values.view(np.uint8)[position::8] = np.frombuffer(data, np.uint8, length, at)
             at += length
-        columns.append((np.cumsum(values) if rising else values) + base)
+        if rising:
+            values.cumsum(out=values)
+        values += base
+        columns.append(values)
     return columns
 
 
@@ -81,7 +89,10 @@ def unpack_in_lots(packets: Iterable[bytes], lot_size: int) -> Iterator[list[np.
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Spread unsigned hashes evenly over `shards` shards."""
-    return (hashes % np.uint64(shards)).view(np.int64)
+    # Numpy divides by a constant much faster than it takes a remainder.
+    multiples = hashes // np.uint64(shards)
+    multiples *= np.uint64(shards)
+    return np.subtract(hashes, multiples, out=multiples).view(np.int64)
 
 
 @dataclass(frozen=True)

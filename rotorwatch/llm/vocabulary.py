@@ -96,13 +96,28 @@ def grams_of_blocks(
     order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.StructScalar, np.ndarray, list[np.ndarray]]]:
     """Per block, for each token its document within the block and the n-gram that it ends."""
+    for block, lengths, ids in ids_of_blocks(batches):
+        yield block, np.repeat(np.arange(len(lengths)), lengths), grams_of(ids, lengths, order)
+
+
+def ids_of_blocks(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
+    """Per block, the number of tokens in each document and the ids of all of them."""
     for block in (row for batch in batches for row in batch.to_struct_array()):
         (ids,) = unpack(block["ids"].as_py())
-        lengths, grams = block["n_tokens"].values.to_numpy(), [ids]
-        while len(grams) < order:
-            grams.insert(0, np.roll(grams[0], 1))
-            grams[0][offsets_of(lengths)[:-1]] = END_ID
-        yield block, np.repeat(np.arange(len(lengths)), lengths), grams
+        yield block, block["n_tokens"].values.to_numpy(), ids
+
+
+def grams_of(
+    ids: np.ndarray, lengths: np.ndarray, order: int, end: int = END_ID
+) -> list[np.ndarray]:
+    """The n-gram that each token ends, in texts of these `lengths` that start after `end`s."""
+    grams = [ids]
+    while len(grams) < order:
+        grams.insert(0, np.roll(grams[0], 1))
+        grams[0][offsets_of(lengths)[:-1]] = end
+    return grams
 
 
 def _with_ids(words: DataFrame) -> DataFrame:

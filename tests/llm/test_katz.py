@@ -1,17 +1,20 @@
 """The partitioned Katz model against one that is kept in dictionaries."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import packets
 from rotorwatch.llm.katz import KatzModel
-from rotorwatch.llm.katz_training import train_katz
-from rotorwatch.llm.vocabulary import UNKNOWN_ID, encode_corpus
+from rotorwatch.llm.katz_training import _count_grams, train_katz
+from rotorwatch.llm.ngram_tables import FewGrams, GramIndex, Layout, build_shard
+from rotorwatch.llm.vocabulary import END_ID, UNKNOWN_ID, encode_corpus
 from tests.llm.samples import documents, in_order, odd_rows, words
 
 END = b""
@@ -144,3 +147,42 @@ def test_without_training_text_every_score_is_zero(spark, given):
     scores = train_katz(corpus, order=2).score(corpus).collect()
     figures = [(row.n_known, row.unigram_score, row.score) for row in scores]
     assert figures == [(0, 0, 0)] * len(given)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 30])
+@pytest.mark.parametrize("size", [0, 40])
+def test_a_block_is_counted_exactly_however_large_its_ids_and_order(order, size):
+    random, ids = Random(4), [UNKNOWN_ID, 2, 3, 2**37]
+    texts = [[*random.choices(ids, k=random.randint(0, 40)), END_ID] for _ in range(size)]
+    expected = Counter(
+        tuple([*[END_ID] * order, *text[: at + 1]][-order:])
+        for text in texts
+        for at in range(len(text))
+    )
+    flat = np.array([token for text in texts for token in text], np.int64)
+    grams, counts = _count_grams(flat, np.array([len(text) for text in texts], np.int64), order)
+    by_suffix = sorted(expected.items(), key=lambda entry: (entry[0][1:], entry[0]))
+    assert list(zip(zip(*grams), counts)) == by_suffix
+
+
+def test_many_requests_are_found_whether_sorted_or_not():
+    random = np.random.default_rng(5)
+    listed = np.unique(random.integers(5, 90, (2, 4000)), axis=1)
+    asked = random.integers(0, 99, (2, 9000))
+    rows = {gram: row for row, gram in enumerate(zip(*listed))}
+    for grams in (asked, asked[:, np.lexsort(asked[::-1])]):
+        found = GramIndex(listed, len(rows)).find(grams, 9000)
+        assert found.tolist() == [rows.get(gram, -1) for gram in zip(*grams)]
+
+
+def test_building_a_shard_holds_no_count_of_counts_per_context():
+    def peak_bytes(discounts: list[float]) -> int:
+        layout, ids = Layout(2, 1, FewGrams(), discounts), np.arange(20_000)
+        tracemalloc.start()
+        try:
+            build_shard(layout, [ids, ids], ids % 7 + 1, np.zeros(len(ids)), crowd=100)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes([0.5] * 20) < 1.2 * peak_bytes([0.5])
