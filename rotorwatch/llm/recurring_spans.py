@@ -8,6 +8,7 @@ A common line amid rarer text makes no such span, and a span that is cut already
 Repetitive texts are dense at every level. So a text asks only for the shingles of ranges in which
 most *distinct* shingles are frequent, and which lie inside no passage that is known already. The
 earliest holder is asked first, and a span that only garbles an earlier one is not asked at all.
+The other holders are joined only where a common run of keys begins, not on each of its keys.
 """
 
 import math
@@ -89,8 +90,7 @@ def near_copies(
         sides = sides.sortWithinPartitions(*_ROW, "source_id")
         return sides.mapInArrow(partial(_compare, search), from_arrow_schema(_FOUND))
 
-    earliest = offers.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    first_pairs = stored(_pairs(wants, earliest), f"{folder}/first-pairs")
+    first_pairs = stored(_earliest_pairs(wants, offers), f"{folder}/first-pairs")
     first = stored(compared(first_pairs, known), f"{folder}/first")
     distinctive = offers.join(_garbled(offers, profiles, search).hint("merge"), "digest", "anti")
     pairs = _pairs(_still_wanted(wants, first), distinctive)
@@ -137,10 +137,10 @@ def _profiles(suspects: DataFrame, known: DataFrame, search, buckets: int, path:
 def _offers(profiles: DataFrame, wants: DataFrame) -> DataFrame:
     """Each wanted key with the spans that offer it. Of equal spans, the first stands for all."""
     spans = profiles.select(*_ROW, F.inline("offers"))
-    offers = spans.select(*_ROW, "digest", F.size("keys").alias("size"), _each_key())
+    offers = spans.select(*_ROW, "digest", F.size("keys").alias("size"), _each_step())
     return (
         _wanted(offers, wants)
-        .groupBy("key", "digest", "size")
+        .groupBy("key", "before", "digest", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
     )
 
@@ -150,13 +150,33 @@ def _wanted(offers: DataFrame, wants: DataFrame) -> DataFrame:
     return offers.join(last.hint("merge"), "key").where("doc_id <= last").drop("last")
 
 
-def _pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each text with every earlier one that offers a key which it wants."""
-    sources = _wanted(offers, wants).select("key", F.col("doc_id").alias("source_id"))
+def _earliest_pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each text with the earliest one that offers each key which it wants."""
+    sources = offers.groupBy("key").agg(F.min("doc_id").alias("source_id"))
     paired = wants.select(*_ROW, "last_id", _each_key()).join(sources.hint("merge"), "key")
     return paired.where("source_id <= last_id").select(*_ROW, "source_id").distinct()
 
 
+def _pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each text with every earlier one that offers a key which it wants.
+
+    The offers in which a key follows the same key as in the want are met through that one, so they
+    are passed over as a group.
+    """
+    step = ["key", "offered_after"]
+    sources = offers.select("key", "before", "doc_id").toDF(*step, "source_id")
+    groups = sources.groupBy(*step).agg(F.min("source_id").alias("first_id"))
+    return (
+        wants.select(*_ROW, "last_id", _each_step())
+        .join(groups.hint("merge"), "key")
+        .where("first_id <= last_id AND (before = key OR before != offered_after)")
+        .join(sources.hint("merge"), step)
+        .where("source_id <= last_id")
+        .select(*_ROW, "source_id")
+        .distinct()
+    )
+
+
 def _still_wanted(wants: DataFrame, found: DataFrame) -> DataFrame:
     """The wants that the `found` passages leave, by the rule of `_last_useful_source`."""
     passage, start, end = F.struct("start", "end", "source_id"), F.col("start"), F.col("end")
@@ -196,6 +216,12 @@ def _each_key() -> Column:
     return F.explode("keys").alias("key")
 
 
+def _each_step() -> Column:
+    """Each of the distinct `keys` with the one `before` it; the first follows itself."""
+    before = F.concat(F.slice("keys", 1, 1), F.slice("keys", 1, F.size("keys") - 1))
+    return F.inline(F.arrays_zip("keys", before)).alias("key", "before")
+
+
 def _lists(key: str, fields: dict):
     lists = {name: pa.list_(kind) for name, kind in fields.items()}
     return from_arrow_schema(pa.schema({key: pa.int64()} | lists))

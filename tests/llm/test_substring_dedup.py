@@ -6,13 +6,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwatch.llm import recurring_spans
 from rotorwatch.llm.arrays import Words
 from rotorwatch.llm.compact_windows import compact_windows, dense_ranges, similar_spans
 from rotorwatch.llm.substring_dedup import PassageSearch, remove_repeated_passages
 from tests.llm.samples import documents, in_order, odd_rows, prose, words
-from tests.support import tuples
+from tests.support import table, tuples
 
 
 def shingles(passage: list[str]) -> set[tuple]:
@@ -180,6 +181,30 @@ def test_repetitive_texts_that_share_a_phrase_are_not_compared_in_pairs(spark, u
     assert compared.value == 0
 
 
+def pairs_of(spark, keys: list[list[int]]):
+    """The pairs among texts that each offer their keys and want them from earlier texts."""
+    texts = table(spark, "doc_id LONG, keys ARRAY<LONG>", list(enumerate(keys)))
+    offer = F.struct(F.col("doc_id").alias("digest"), "keys")
+    texts = texts.withColumns(
+        {"text_hash": F.lit(0), "last_id": F.col("doc_id") - 1, "offers": F.array(offer)}
+    )
+    return recurring_spans._pairs(texts, recurring_spans._offers(texts, texts))
+
+
+def test_texts_that_share_any_key_are_paired(spark):
+    random = Random(12)
+    keys = [random.sample(range(40), random.randint(1, 4)) for _ in range(30)]
+    keys += [list(range(start, start + random.randint(1, 6))) for start in [*range(30)] * 2]
+    random.shuffle(keys)
+    expected = [(n, m) for n in range(len(keys)) for m in range(n) if {*keys[n]} & {*keys[m]}]
+    assert tuples(pairs_of(spark, keys), "doc_id", "source_id") == expected
+
+
+def test_a_common_run_of_keys_joins_two_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "distinct", lambda rows: rows)
+    assert pairs_of(spark, [[-1 - n, *range(100)] for n in range(10)]).count() == 45
+
+
 def test_the_dense_ranges_are_the_outermost_of_all_dense_spans():
     random = Random(10)
     for _ in range(300):
