@@ -1,5 +1,7 @@
 """Array helpers that let a task handle a block of texts without a Python loop over its words."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +35,17 @@ def blocks(
         yield from (batch[bounds] for bounds in block_bounds(batch["text"], block_bytes))
 
 
+def release_memory() -> None:
+    """Give back what Arrow and numpy have freed.
+
+    Spark keeps its Python workers between tasks, and each would hold on to its peak memory while
+    later stages sort and join on the same executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

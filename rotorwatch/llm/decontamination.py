@@ -24,7 +24,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import Words, block_bounds, blocks, members, mix, offsets_of, run_starts
+from rotorwatch.llm.arrays import (
+    Words,
+    block_bounds,
+    blocks,
+    members,
+    mix,
+    offsets_of,
+    release_memory,
+    run_starts,
+)
 from rotorwatch.llm.cgk import CgkHashes, closest_passage
 from rotorwatch.llm.corpus import stored, texts_of, whole_text
 from rotorwatch.operators.series import Series, total
@@ -251,5 +260,6 @@ def _is_clean(shared: Broadcast) -> Column:
             for bounds in block_bounds(texts):
                 clean[bounds][[row for row, *_ in index.leaks(texts[bounds])]] = False
             yield pa.array(clean)
+        release_memory()
 
     return F.arrow_udf(of_batches, "boolean")(whole_text())

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import blocks
+from rotorwatch.llm.arrays import blocks, release_memory
 from rotorwatch.llm.corpus import keep_rows, stored, text_hash, texts_of
 
 SPLITTER_BYTES = 64
@@ -138,3 +138,4 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if edges:
         ends = [{"run": number, "edge": text} for number, text in (edges | {run: previous}).items()]
         yield pa.RecordBatch.from_pylist(ends, marked.schema)
+    release_memory()

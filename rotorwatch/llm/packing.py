@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import blocks
+from rotorwatch.llm.arrays import blocks, release_memory
 from rotorwatch.llm.bin_plan import Pattern, best_fit_decreasing, reduce_by_dominance
 from rotorwatch.llm.corpus import stored, texts_of
 from rotorwatch.llm.tokens import ID_BYTES, Encoder, id_bytes
@@ -134,7 +134,7 @@ def _cut_into_pieces(
         shared.value["encoder"] = Encoder(shared.value["definition"])
     encoder, end, step = shared.value["encoder"], id_bytes([end_id]), capacity * ID_BYTES
     for block in blocks(batches):
-        encoded = (encoder.encode(text) + end for text in block["text"].cast("binary").to_pylist())
+        encoded = (ids + end for ids in encoder.encode_all(block["text"]))
         rows, numbers, pieces = zip(
             *(
                 (row, start // step, ids[start : start + step])
@@ -149,3 +149,4 @@ def _cut_into_pieces(
                 "ids": pa.array(pieces, pa.binary()),
             }
         )
+    release_memory()

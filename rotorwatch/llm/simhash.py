@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import hash_rows, mix, run_starts
+from rotorwatch.llm.arrays import hash_rows, mix, release_memory, run_starts
 from rotorwatch.llm.corpus import keep_rows, stored, text_hash, texts_of
 from rotorwatch.operators.graph import connected_components
 from rotorwatch.operators.joins import lookup_join
@@ -78,6 +78,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def of_batch(texts: pa.Array) -> pa.Array:
         encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
         prints = b"".join(_fingerprint(text, shingle_words) for text in encoded)
+        release_memory()
         return pa.array(np.frombuffer(prints, "<i8"))
 
     return F.arrow_udf(of_batch, "long")(F.coalesce(text, F.lit("")))
@@ -173,6 +174,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[:last]
     if rest is not None:
         yield rest
+    release_memory()
 
 
 def _link_tiles(max_distance: int, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -3,10 +3,18 @@
 import json
 import struct
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from rotorwatch.llm.arrays import Words
+
 ID_BYTES = 4
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 24 << 20
+
+_LOT_BYTES = 256 << 10
+_REMEMBERED = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_SIGNS = ".,;:!?"
 
 # The text handling of word-level BPE files: normalise, lower-case, and split into runs of letters,
 # single digits and runs of other signs. Under it, no token depends on a neighbouring word.
@@ -38,34 +46,61 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The `id_bytes` of a UTF-8 text."""
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The `id_bytes` of each text of a block."""
         if self._words is None:
-            return _encode_whole(self._tokenizer, text.decode())
-        return b"".join(map(self._words.__getitem__, text.split()))
+            return [_encode_whole(self._tokenizer, text) for text in texts.to_pylist()]
+        words = Words.of(texts)
+        distinct = words.spelled().dictionary_encode()
+        ids = self._words.of(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
 
+class _WordIds:
+    """The ids of the words met so far; beyond `REMEMBERED_BYTES`, the oldest are forgotten.
 
-class _WordIds(dict):
-    """The ids of the words met so far; it starts afresh at `REMEMBERED_WORDS`."""
+    They outlive the task, so they lie in Arrow arrays, which take a fraction of a dict's memory.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self._tokenizer = tokenizer
         self._model = tokenizer.model
+        self._lots: list[pa.RecordBatch] = []
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?")
+    def of(self, words: pa.Array) -> pa.Array:
+        """The `id_bytes` of each word. Letters and the signs after them are looked up apart."""
+        stems = pc.ascii_rtrim(words, _SIGNS)
         # Beyond Latin-1, normalising a last letter can leave a mark that joins the signs after it.
-        if not (letters := stem.decode()).isalpha() or letters[-1] > "\xff":
-            ids = _encode_whole(self._tokenizer, word.decode())
-        elif stem.lower() != word:
-            ids = self[stem.lower()] + self[word[len(stem) :]]
-        elif word.isascii():
-            ids = id_bytes([token.id for token in self._model.tokenize(word.decode())])
-        else:
-            ids = _encode_whole(self._tokenizer, word.decode())
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        ends_plainly = pc.less_equal(pc.utf8_slice_codeunits(stems, -1), "\xff")
+        splits = pc.and_(pc.utf8_is_alpha(stems), ends_plainly)
+        signs = pc.replace_substring_regex(words, f"^[^{_SIGNS}]+", "")
+        halves = [pc.if_else(splits, pc.ascii_lower(stems), words), pc.if_else(splits, signs, "")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._lots, _REMEMBERED)
+        known = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        lot = pa.record_batch([new, list(map(self._encode, new.to_pylist()))], schema=_REMEMBERED)
+        self._remember(lot)
+        known = pa.Table.from_batches([*known.to_batches(), lot])
+        return known["ids"].take(pc.index_in(words, known["word"])).combine_chunks()
+
+    def _remember(self, lot: pa.RecordBatch) -> None:
+        if self._lots and self._lots[-1].nbytes < _LOT_BYTES:
+            lot = pa.concat_batches([self._lots.pop(), lot])
+        self._lots.append(lot)
+        while sum(held.nbytes for held in self._lots) > REMEMBERED_BYTES:
+            del self._lots[0]
+
+    def _encode(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return id_bytes([token.id for token in self._model.tokenize(word)])
+        return _encode_whole(self._tokenizer, word)
 
 
 def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:

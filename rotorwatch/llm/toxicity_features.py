@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rotorwatch.llm.arrays import Words, block_bounds, blocks
+from rotorwatch.llm.arrays import Words, block_bounds, blocks, release_memory
 
 # Common English insults and swear words. Other languages are covered by the learned lexicon.
 INSULTS = """
@@ -75,11 +75,13 @@ def term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             .append_column("term", pa.array(np.concatenate(found)))
             .append_column("evidence", pa.array(np.minimum(evidence, MAX_EVIDENCE)))
         )
+    release_memory()
 
 
 def dense_features(texts: pa.Array, lexicon: Mapping[int, float]) -> pa.Array:
     """The `FEATURES` of each whole text; `lexicon` weighs learned terms from 0 to 1."""
     parts = [_features(texts[bounds], lexicon) for bounds in block_bounds(texts, _BLOCK_BYTES)]
+    release_memory()
     values = np.concatenate([np.zeros(0), *map(np.ravel, parts)])
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), values)
 

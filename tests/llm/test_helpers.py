@@ -1,5 +1,8 @@
 """Word splitting, packets, samples and row filters."""
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import packets
-from rotorwatch.llm.arrays import Words, block_bounds, sort_order
+from rotorwatch.llm.arrays import Words, block_bounds, release_memory, sort_order
 from rotorwatch.llm.corpus import bounded_sample, keep_rows, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, pack, unpack, unpack_all
 from tests.support import table, tuples
@@ -53,6 +56,17 @@ def test_blocks_cover_every_text_once():
     assert [text for part in block_bounds(texts, 100) for text in texts[part]] == list(texts)
 
 
+def test_memory_freed_between_live_arrays_is_given_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    live = [np.ones(8192) for _ in range(1000)][99::100]
+    before = resident()
+    release_memory()
+    assert before - resident() > 40 << 20
+    assert all(array.all() for array in live)
+
+
 def test_a_bounded_sample_is_the_rows_with_the_lowest_draws(spark):
     rows, draw = spark.range(5000), F.xxhash64("id")
     assert tuples(bounded_sample(rows, 20, draw)) == tuples(rows.orderBy(draw).limit(20))

@@ -1,6 +1,7 @@
 """Token ids, the dominance reduction, best fit, and the packed sequences."""
 
 import os
+import tracemalloc
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -8,13 +9,15 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from rotorwatch.llm import tokens
 from rotorwatch.llm.bin_plan import best_fit_decreasing, reduce_by_dominance
 from rotorwatch.llm.packing import TOKENIZER_FILE, assemble_sequences, pack_documents
 from rotorwatch.llm.tokens import Encoder, id_bytes
-from tests.llm.samples import documents, in_order, odd_rows, prose
+from tests.llm.samples import documents, in_order, odd_rows, prose, words
 from tests.support import tuples
 
 
@@ -56,6 +59,32 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
         assert encoder.encode(text.encode()) == id_bytes(expected), text
 
 
+def test_a_remembered_word_takes_little_more_memory_than_its_letters_and_ids():
+    encoder = Encoder(tokenizer_file().read_text("utf-8"))
+    text = " ".join(set(words(Random(5), 60_000))).encode()
+    encoder.encode(b"first")
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        payload = len(text) + len(encoder.encode(text))
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 2 * payload
+
+
+def test_long_words_are_forgotten_by_their_size_and_the_ids_stay_right(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 50_000)
+    monkeypatch.setattr(tokens, "_LOT_BYTES", 10_000)
+    tokenizer, random = Tokenizer.from_file(str(tokenizer_file())), Random(6)
+    encoder, before = Encoder(tokenizer_file().read_text("utf-8")), pa.total_allocated_bytes()
+    for _ in range(60):
+        texts = [prose(random, 50).title() + "?!", "", "-".join(words(random, 200)), " "]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode_all(pa.array(texts)) == list(map(id_bytes, expected))
+        assert pa.total_allocated_bytes() - before < 60_000
+
+
 def test_the_reduction_never_costs_a_bin():
     random, set_sizes = Random(2), set()
     for _ in range(400):
