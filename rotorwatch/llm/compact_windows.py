@@ -7,8 +7,9 @@ nodes whose range can hold a whole passage are built: about two per passage leng
 shingles.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import starmap
+from itertools import accumulate, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -42,6 +43,85 @@ class _Streaks(NamedTuple):
         return cls(tokens[begins].tolist(), np.cumsum(begins) - 1)
 
 
+class _Chain(NamedTuple):
+    """The common runs of two texts that repeat no token and hold these runs in the same order.
+
+    The sets of such spans are as large as the spans are long, so none has to be built.
+    """
+
+    starts: list[int]
+    ends: list[int]
+    lows: list[int]
+    highs: list[int]
+    common_before: list[int]
+
+    @classmethod
+    def of(cls, places: np.ndarray, other_places: np.ndarray) -> Self:
+        """The chain of the tokens that stand at these rising places of the two texts."""
+        both = places + other_places
+        bounds = np.concatenate([[0], (both[1:] - both[:-1] > 2).nonzero()[0] + 1, [len(both)]])
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        runs = places[firsts], places[lasts] + 1, other_places[firsts], other_places[lasts] + 1
+        return cls(*(column.tolist() for column in (*runs, bounds)))
+
+    def span(self, first: int, last: int) -> tuple[int, int, float]:
+        """The start, the end and the similarity of the runs `first` to `last`."""
+        start, end = self.starts[first], self.ends[last]
+        common = self.common_before[last + 1] - self.common_before[first]
+        return start, end, common / (end - start + self.highs[last] - self.lows[first] - common)
+
+    def similar_spans(
+        self, min_length: int, similarity: float, matters: Callable[[int, int], bool]
+    ) -> Iterator[tuple[int, int, float]]:
+        """The spans between the longest gaps, then the longest from each run that adds a place."""
+        longest = list(self._longest_spans(min_length, similarity))
+        if not any(matters(start, end) for start, end, _ in longest):
+            return
+        covered, reached = bytearray(self.ends[-1]), 0
+        for start, end, jaccard in self._spans_between_gaps(min_length, similarity):
+            covered[start:end] = b"\1" * (end - start)
+            yield start, end, jaccard
+        for start, end, jaccard in longest:
+            if covered.find(0, max(start, reached), end) >= 0:
+                reached = end
+                yield start, end, jaccard
+
+    def _longest_spans(
+        self, min_length: int, similarity: float
+    ) -> Iterator[tuple[int, int, float]]:
+        def surplus(common: int, place: int, other_place: int) -> float:
+            return (1 + similarity) * common - similarity * (place + other_place)
+
+        at_ends = list(map(surplus, self.common_before[1:], self.ends, self.highs))
+        best_of_last = list(accumulate(reversed(at_ends), max))
+        for first, needed in enumerate(map(surplus, self.common_before, self.starts, self.lows)):
+            stop = len(at_ends) - bisect_left(best_of_last, needed - SLACK)
+            for last in reversed(range(first, stop)):
+                start, end, jaccard = self.span(first, last)
+                if jaccard >= similarity:
+                    if end - start >= min_length:
+                        yield start, end, jaccard
+                    break
+
+    def _spans_between_gaps(
+        self, min_length: int, similarity: float
+    ) -> Iterator[tuple[int, int, float]]:
+        own_gaps = [start - end for start, end in zip(self.starts[1:], self.ends)]
+        other_gaps = [low - high for low, high in zip(self.lows[1:], self.highs)]
+        pending = [(0, len(self.starts) - 1)]
+        while pending:
+            first, last = pending.pop()
+            start, end, jaccard = self.span(first, last)
+            if end - start < min_length:
+                continue
+            if jaccard >= similarity:
+                yield start, end, jaccard
+                continue
+            gaps = max(own_gaps[first:last], other_gaps[first:last], key=max)
+            at = first + gaps.index(max(gaps))
+            pending += [(first, at), (at + 1, last)]
+
+
 def shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     """A hash for each run of `shingle_words` words."""
     size = max(len(word_hashes) - shingle_words + 1, 0)
@@ -58,8 +138,11 @@ def compact_windows(words: Words, shingle_words: int, passage_words: int, hashes
     unscramble = np.uint64(pow(_SCRAMBLE, -1, 1 << 32))
 
     found = [Windows(*np.zeros((4, 0), np.int64))]
+    keys = np.zeros(len(shingles) + 1, np.uint64)
     for multiplier in mix(np.arange(hashes)) | np.uint64(1):
-        keys = np.append(shingles * multiplier & ~_LOW_HALF | scrambled, np.uint64(0))
+        hashed = np.multiply(shingles, multiplier, out=keys[:-1])
+        hashed &= ~_LOW_HALF
+        hashed |= scrambled
         texts = np.arange(len(words.counts))
         low, high = words.offsets[:-1], words.offsets[1:] - shingle_words + 1
         while (wide := high - low >= width).any():
@@ -88,15 +171,30 @@ def similar_spans(
     not similar enough, every span from one common run of tokens to another is tried as well.
     Nothing is tried unless one of the ranges that can hold a similar span `matters`.
     """
-    if len(ours) >= min_length and np.array_equal(ours, theirs):
+    if len(ours) < min_length or not len(theirs):
+        return
+    if np.array_equal(ours, theirs):
         yield 0, len(ours), 1.0
         return
-    open_places = _is_in(ours, theirs)
-    shared = np.flatnonzero(open_places)
+    order = theirs.argsort()
+    other = theirs[order]
+    entries = other.searchsorted(ours)
+    open_places = other.take(entries, mode="clip") == ours
+    shared = open_places.nonzero()[0]
     if not len(shared) or shared[-1] - shared[0] + 1 < min_length:
         return
-    ranges = _possible_ranges(ours, theirs, open_places, min_length, similarity)
-    if not matters(shared[0], shared[-1] + 1) or not any(starmap(matters, ranges)):
+    if not matters(int(shared[0]), int(shared[-1]) + 1):
+        return
+    if _repeats(other) or _repeats(np.sort(ours)):
+        ranges = dense_ranges(ours, open_places, min_length, similarity)
+    else:
+        other_places = order[entries[shared]]
+        if not np.count_nonzero(other_places[1:] < other_places[:-1]):
+            chain = _Chain.of(shared, other_places)
+            yield from chain.similar_spans(min_length, similarity, matters)
+            return
+        ranges = _possible_ranges(shared, other_places, min_length, similarity)
+    if not any(starmap(matters, ranges)):
         return
     open_places[shared[0] : shared[-1]] = True
     for start, end, jaccard in _spans_between_gaps(ours, theirs, min_length, similarity):
@@ -110,8 +208,7 @@ def repeated_spans(
     tokens: np.ndarray, min_length: int, similarity: float, gap: int
 ) -> Iterator[tuple[int, int, float]]:
     """Spans of `tokens` that are similar to one that ends `gap` or more places before them."""
-    ordered = np.sort(tokens)
-    if np.count_nonzero(ordered[1:] == ordered[:-1]) < similarity * min_length - SLACK:
+    if _repeats(np.sort(tokens)) < similarity * min_length - SLACK:
         return
     previous = previous_places(tokens)
     dense = in_dense_span(previous >= 0, min_length, similarity)
@@ -121,13 +218,18 @@ def repeated_spans(
     runs = np.vstack([_run_starts(tokens, tokens, 1), _run_starts(tokens, tokens, -1) + 1])
     runs = runs[:, (runs[0] - runs[1] >= min_length + gap) & dense[runs[0]]]
     runs = runs[:, np.lexsort((runs[1], runs[0]))]
-    for start, _, end, _ in runs[:, runs[2] - runs[0] >= min_length].T.tolist():
+    starts, _, ends, _ = runs[:, runs[2] - runs[0] >= min_length]
+    further = ends > np.append(0, np.maximum.accumulate(ends))[:-1]
+    for start, end in zip(starts[further].tolist(), ends[further].tolist()):
         if wanted[start:end].any():
             wanted[start:end] = False
             yield start, end, 1.0
 
     covered = dense & ~wanted
     wanted &= ~_bridged(covered, gap)
+    if not wanted.any():
+        return
+    runs = runs[:, runs[0] <= wanted.nonzero()[0][-1]]
     _, firsts, kinds = np.unique(tokens, return_index=True, return_inverse=True)
     earliest, backwards = firsts[kinds], previous_places(tokens[::-1])
     possible, again = np.ones(len(tokens), bool), previous >= 0
@@ -136,10 +238,10 @@ def repeated_spans(
     # Per start, runs whose source begins at this place or later lead to sources already tried.
     same_from = np.full(len(tokens), len(tokens))
     for run_start, run_low, run_end, run_high in runs.T.tolist():
-        if not possible[run_start:run_end].any():
+        skips = possible[run_start:run_end].nonzero()[0]
+        if not len(skips):
             continue
-        stop = breaks[np.searchsorted(breaks, run_start)]
-        skips = np.flatnonzero(possible[run_start:run_end])
+        stop = breaks[breaks.searchsorted(run_start)]
         differs = (run_low + skips < same_from[run_start + skips]) | (
             run_high < run_start + skips - gap
         )
@@ -192,14 +294,31 @@ def _bridged(covered: np.ndarray, gap: int) -> np.ndarray:
 
 def in_dense_span(marked: np.ndarray, min_length: int, share: float) -> np.ndarray:
     """The places in any span of `min_length` or more with marked ends and that `share` marked."""
-    places = np.flatnonzero(marked)
-    if len(places) < share * min_length - SLACK:
-        return np.zeros(len(marked), bool)
-    surplus = np.arange(len(places)) - share * places
-    best_from = np.maximum.accumulate(surplus[::-1])[::-1]
-    ends = places[np.searchsorted(-best_from, 1 - share - surplus + SLACK, "right") - 1] + 1
-    wide = ends - places >= min_length
-    return cover_depth(places[wide], ends[wide], len(marked)) > 0
+    dense = np.zeros(len(marked), bool)
+    for start, end in dense_spans(marked, min_length, share):
+        dense[start:end] = True
+    return dense
+
+
+def dense_spans(marked: np.ndarray, min_length: int, share: float) -> list[list[int]]:
+    """The start and the end of each run of places that are `in_dense_span`."""
+    if np.count_nonzero(marked) < share * min_length - SLACK:
+        return []
+    runs, at_starts, at_ends, count = stretches_of(marked).tolist(), [], [], 0
+    for start, end in runs:
+        at_starts.append(count - share * start)
+        count += end - start
+        at_ends.append(count - share * end)
+    best_of_last, spans = list(accumulate(reversed(at_ends), max)), []
+    for (start, _), surplus in zip(runs, at_starts):
+        end = runs[-1 - bisect_left(best_of_last, surplus - SLACK)][1]
+        if end - start < min_length:
+            continue
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        else:
+            spans.append([start, end])
+    return spans
 
 
 def dense_ranges(
@@ -223,7 +342,7 @@ def dense_ranges(
     most = np.count_nonzero(marked & (previous < 0))
     starts = starts[most / (most + burden) >= share]
     for start in starts.tolist():
-        later = ends[np.searchsorted(ends, max(start + min_length, reached + 1)) :]
+        later = ends[ends.searchsorted(max(start + min_length, reached + 1)) :]
         if not len(later):
             return
         size, common = _distinct(previous, marked, start, later)
@@ -234,8 +353,9 @@ def dense_ranges(
 
 def stretches_of(marked: np.ndarray) -> np.ndarray:
     """The start and the end of each run of marked places, as rows."""
-    padded = np.concatenate([[False], marked, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+    padded = np.zeros(len(marked) + 2, bool)
+    padded[1:-1] = marked
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def cover_depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -245,17 +365,10 @@ def cover_depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _possible_ranges(
-    ours: np.ndarray, theirs: np.ndarray, shared: np.ndarray, min_length: int, similarity: float
+    places: np.ndarray, other_places: np.ndarray, min_length: int, similarity: float
 ) -> Iterator[tuple[int, int]]:
-    """Ranges of `ours` of which one holds each span that is similar to a span of `theirs`."""
-    order, own = np.argsort(theirs), np.sort(ours)
-    other = theirs[order]
-    if (own[1:] == own[:-1]).any() or (other[1:] == other[:-1]).any():
-        yield from dense_ranges(ours, shared, min_length, similarity)
-        return
+    """Ranges of which one holds each similar span, given both places of each shared token."""
     # Without repeats, a source reaches at least from the span's first token to its last.
-    places = np.flatnonzero(shared)
-    other_places = order[other.searchsorted(ours[places])]
     surplus = (1 + similarity) * np.arange(len(places)) - similarity * (places + other_places)
     best_from = np.maximum.accumulate(surplus[::-1])[::-1]
     ends = places[np.searchsorted(-best_from, 1 - similarity - surplus + SLACK, "right") - 1] + 1
@@ -356,12 +469,17 @@ def _is_in(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ordered.take(ordered.searchsorted(tokens), mode="clip") == tokens
 
 
+def _repeats(ordered: np.ndarray) -> int:
+    return np.count_nonzero(ordered[1:] == ordered[:-1])
+
+
 def previous_places(tokens: np.ndarray) -> np.ndarray:
     """The place before each at which the same token stands, or -1."""
-    order = np.argsort(tokens, kind="stable")
-    again = tokens[order[1:]] == tokens[order[:-1]]
     previous = np.full(len(tokens), -1)
-    previous[order[1:][again]] = order[:-1][again]
+    if _repeats(np.sort(tokens)):
+        order = tokens.argsort(kind="stable")
+        again = tokens[order[1:]] == tokens[order[:-1]]
+        previous[order[1:][again]] = order[:-1][again]
     return previous
 
 

@@ -36,11 +36,11 @@ from rotorwatch.llm.arrays import (
 from rotorwatch.llm.compact_windows import (
     SLACK,
     dense_ranges,
+    dense_spans,
     in_dense_span,
     previous_places,
     shingle_hashes,
     similar_spans,
-    stretches_of,
 )
 from rotorwatch.llm.corpus import stored
 from rotorwatch.sources.workspace import scratch_folder
@@ -62,7 +62,7 @@ _PROFILES = pa.schema(
     dict.fromkeys(_ROW, pa.int64())
     | {
         "text": pa.string(),
-        "levels": pa.list_(pa.int8()),
+        "levels": pa.binary(),
         "spans": pa.list_(pa.struct(_SPAN)),
         "offers": pa.list_(pa.struct(_OFFER)),
         "wants": pa.list_(pa.struct(_WANT)),
@@ -192,8 +192,9 @@ def _still_wanted(wants: DataFrame, found: DataFrame) -> DataFrame:
 
 def _garbled(offers: DataFrame, profiles: DataFrame, search) -> DataFrame:
     """The digests of spans that are no better a source than the fullest holder of their keys."""
-    fullest = F.min(F.struct(-F.col("size"), "doc_id")).doc_id.alias("source_id")
-    pairs = offers.join(offers.groupBy("key").agg(fullest).hint("merge"), "key")
+    by_size = offers.groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
+    fullest = by_size.groupBy("key").agg(F.max_by("doc_id", "size").alias("source_id"))
+    pairs = offers.join(fullest.hint("merge"), "key")
     usual = F.mode("source_id", deterministic=True)
     pairs = pairs.where("source_id < doc_id").groupBy(*_ROW, "digest").agg(usual)
     sides = _with_profiles(pairs.drop("digest").toDF(*_ROW, "source_id").distinct(), profiles)
@@ -330,38 +331,39 @@ def _profile_of_text(
     """The dense spans of each level; one is open if an earlier text could take an uncut word."""
     width = search.passage_words - search.shingle_words + 1
     shortest_source = math.ceil(search.similarity * width - SLACK)
-    order = np.argsort(recurring)
-    entries = order[np.searchsorted(recurring[order], shingles) % len(order)]
-    levels = np.where(recurring[entries] == shingles, levels[entries], 0)
+    order = recurring.argsort()
+    entries = order.take(recurring[order].searchsorted(shingles), mode="wrap")
+    levels = levels[entries] * (recurring[entries] == shingles)
     is_later, is_asked = is_later[entries], is_asked[entries]
     # A set holds a shingle once, so its repeats within a text never count against a span.
     again = previous_places(shingles) >= 0
+    distinct = pd.unique if np.count_nonzero(again) else np.asarray
     left = offsets_of(_uncut(len(shingles) + search.shingle_words - 1, cuts))
     has_uncut = left[search.shingle_words :] > left[: -search.shingle_words]
     spans, offers, wants = [], [], []
-    for level in np.unique(levels[levels > 0]).tolist():
+    for level in np.bincount(levels[levels > 0]).nonzero()[0].tolist():
         frequent, is_key = levels >= level, levels == level
-        dense = in_dense_span(frequent | again, shortest_source, search.similarity)
-        if not dense.any():
+        dense = dense_spans(frequent | again, shortest_source, search.similarity)
+        if not dense:
             break
         borrowed, is_key_asked = frequent & is_later, is_key & is_asked
         copied = left[-1] > 0 and in_dense_span(borrowed | again, width, search.similarity)
         wanted = has_uncut & copied
-        for start, end in stretches_of(dense).tolist():
-            if is_key[start:end].any():
-                spans.append((start, end, level, bool(wanted[start:end].any())))
+        for start, end in dense:
+            if np.count_nonzero(is_key[start:end]):
+                spans.append((start, end, level, bool(np.count_nonzero(wanted[start:end]))))
             inside = shingles[start:end]
             if len(keys := inside[is_key_asked[start:end]]):
-                keys = pd.unique(keys)
-                offers.append((len(spans) - 1, _digest(np.append(inside, keys)), keys))
-        if np.any(copied):
+                keys = distinct(keys)
+                offers.append((len(spans) - 1, _digest(np.concatenate([inside, keys])), keys))
+        if np.count_nonzero(copied):
             for start, end in dense_ranges(shingles, borrowed, width, search.similarity):
                 end_word = end + search.shingle_words - 1
                 last_id = _last_useful_source(doc_id - 1, cuts, start, end_word)
                 if last_id is not None and len(keys := shingles[start:end][is_key[start:end]]):
-                    wants.append((start, end_word, last_id, pd.unique(keys)))
+                    wants.append((start, end_word, last_id, distinct(keys)))
     is_open = any(span[-1] for span in spans)
-    return dict(levels=levels, spans=spans, offers=offers, wants=wants if is_open else [])
+    return dict(levels=levels.tobytes(), spans=spans, offers=offers, wants=wants if is_open else [])
 
 
 def _digest(values: np.ndarray) -> int:
@@ -381,9 +383,18 @@ def _last_useful_source(last_id: int, cuts: list, start: int, end: int) -> int |
 def _sides(search, batch: pa.RecordBatch, prefix: str) -> Iterator[tuple[np.ndarray, list[dict]]]:
     """Per row, the shingles and the spans of the text whose columns have this `prefix`."""
     texts, levels, spans = (batch[prefix + name] for name in ("text", "levels", "spans"))
+    ids = batch["source_id" if prefix else "doc_id"]
     for rows in block_bounds(texts):
-        for side in zip(_shingles_by_text(search, texts[rows]), levels[rows], spans[rows]):
-            yield side[0], _keyed_spans(*side)
+        # A text that is in many of a block's pairs is prepared once.
+        names = zip(ids[rows].to_pylist(), texts[rows].dictionary_encode().indices.to_pylist())
+        first_rows = {}
+        firsts = [first_rows.setdefault(name, row) for row, name in enumerate(names, rows.start)]
+        distinct = list(first_rows.values())
+        sides = {
+            row: (shingles, _keyed_spans(shingles, levels[row], spans[row]))
+            for row, shingles in zip(distinct, _shingles_by_text(search, texts.take(distinct)))
+        }
+        yield from map(sides.get, firsts)
 
 
 def _compare(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -391,11 +402,14 @@ def _compare(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     current = None
     for batch in batches:
         found, names = [], zip(*(batch[name].to_pylist() for name in (*_ROW, "source_id")))
+        firsts = run_starts([batch[name].to_numpy() for name in _ROW], len(batch))
+        texts = _sides(search, batch.select(["doc_id", "text", "levels", "spans"]).take(firsts), "")
         sides = zip(names, _sides(search, batch, "source_"))
         for row, ((*name, source_id), (theirs, sources)) in enumerate(sides):
+            if name != current or row == 0:
+                ours, spans = next(texts)
             if name != current:
                 current, cuts = name, batch["cuts"][row].as_py() or []
-                ours, spans = next(_sides(search, batch[row : row + 1], ""))
             for start, end, low, high in _sharing_a_key(spans, sources):
                 own, other = ours[start:end], theirs[low:high]
                 passages = further_passages(search, cuts, start, own, source_id, other)
@@ -436,8 +450,8 @@ def _garbles(span: dict, source: dict) -> bool:
     )
 
 
-def _keyed_spans(shingles: np.ndarray, levels: pa.ListScalar, spans: pa.ListScalar) -> list[dict]:
-    levels, listed = levels.values.to_numpy(), spans.as_py()
+def _keyed_spans(shingles: np.ndarray, levels: pa.BinaryScalar, spans: pa.ListScalar) -> list[dict]:
+    levels, listed = np.frombuffer(levels.as_py(), np.int8), spans.as_py()
     for span in listed:
         inside = slice(span["start"], span["end"])
         span["shingles"], span["frequent"] = shingles[inside], levels[inside] >= span["level"]
@@ -450,6 +464,7 @@ def _sharing_a_key(spans: list[dict], sources: list[dict]) -> set[tuple[int, int
     return {
         (span["start"], span["end"], source["start"], source["end"])
         for span in spans
+        if span["is_open"]
         for source in sources
-        if span["is_open"] and not span["keys"].isdisjoint(source["keys"])
+        if span["level"] == source["level"] and not span["keys"].isdisjoint(source["keys"])
     }

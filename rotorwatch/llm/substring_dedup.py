@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, sort_order
+from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, run_starts, sort_order
 from rotorwatch.llm.compact_windows import (
     compact_windows,
     cover_depth,
@@ -38,8 +38,20 @@ from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
 _BLOCK_BYTES = 4 << 20
+_LOW_HALF = 0xFFFFFFFF
 _ROW = ["doc_id", "text_hash"]
-_WINDOW_COLUMNS = ["signature", "doc_id", "first", "starts", "byte", "bytes"]
+# A min-hash that recurs in over this share of a block's windows is too common for one task to link.
+_CROWDED_SHARE = 1e-4
+_HOLDER = {"doc_id": pa.int64(), "byte": pa.int32(), "bytes": pa.int32()}
+_RANGE = {"first": pa.int32(), "starts": pa.int32()}
+_SIDES = ["earliest", "previous"]
+_SOURCES = {f"{side}_{name}": kind for side in _SIDES for name, kind in _HOLDER.items()}
+_WINDOWS = pa.schema({"crowded_signature": pa.int64()} | _HOLDER | _RANGE | _SOURCES)
+_CANDIDATE = {"source_id": pa.int64()} | dict.fromkeys(["start", "end", "from", "size"], pa.int32())
+_OVERLAPS = pa.schema(
+    {"doc_id": pa.int64(), "overlaps": pa.list_(pa.struct(_CANDIDATE))}
+    | dict.fromkeys(["enough_recur", "all_recur"], pa.list_(pa.struct(_RANGE)))
+)
 _PASSAGE = {
     "start": pa.int64(),
     "end": pa.int64(),
@@ -120,10 +132,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
 def _verified(texts: DataFrame, search: PassageSearch, route: Route, path: str) -> DataFrame:
     """Each text that shares a min-hash, compared with its links and with itself."""
     with scratch_folder(texts.sparkSession) as folder:
-        windows = stored(_shared_windows(texts, search, route), f"{folder}/windows")
-        candidates = stored(_overlaps(_links(windows), search), f"{folder}/candidates")
+        overlaps = _overlaps(texts, search, route, f"{folder}/overlaps")
+        candidates = overlaps.select("doc_id", F.inline("overlaps"))
         quoted = stored(_with_excerpts(candidates, texts), f"{folder}/quoted")
-        sharing = texts.join(_per_document(windows, "shared", "first", "starts"), "doc_id")
+        sharing = texts.join(overlaps.drop("overlaps").hint("merge"), "doc_id")
         suspects = sharing.join(
             _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
             "doc_id",
@@ -137,50 +149,28 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, route: Route) -> Da
     packets = texts.select("doc_id", "text").mapInArrow(
         partial(_deal_windows, search, route), PACKETS
     )
-    schema = ", ".join(f"{name} LONG" for name in _WINDOW_COLUMNS)
-    return route.gathered(packets).mapInArrow(_keep_shared, schema)
+    return route.gathered(packets).mapInArrow(_link_shared, from_arrow_schema(_WINDOWS))
 
 
 def _links(windows: DataFrame) -> DataFrame:
-    """Each window with the `source` windows of other documents that it is compared with."""
-    holder = F.struct("doc_id", "byte", "bytes")
-    earliest, previous = F.col("earliest"), F.col("previous")
-    sources = F.array(earliest, F.when(previous.doc_id != earliest.doc_id, previous))
-    return (
-        Series.of(windows, ["signature"], ["doc_id", "first"])
+    """Each window with the earliest and the previous holder of its min-hash, or else itself."""
+    holder = F.struct(*_HOLDER)
+    sources = (F.coalesce(side, holder)[name] for side in _SIDES for name in _HOLDER)
+    is_crowded = F.isnotnull("crowded_signature")
+    crowded = (
+        Series.of(windows.where(is_crowded), ["crowded_signature"], ["doc_id", "first"])
         .before(earliest=lowest(holder), previous=nearest(holder))
-        .rows.select("doc_id", "first", "starts", F.explode(sources).alias("source"))
-        .where("source.doc_id < doc_id")
+        .rows.select("doc_id", *_RANGE, *sources)
     )
+    return windows.where(~is_crowded).select("doc_id", *_RANGE, *_SOURCES).union(crowded)
 
 
-def _overlaps(links: DataFrame, search: PassageSearch) -> DataFrame:
-    """Sweep over the windows that a document shares with a source, and keep the deep stretches.
-
-    The windows of one hash function are disjoint, so the depth counts agreeing hashes.
-    """
-    pair = ["doc_id", "source_id"]
-    step = F.col("step")
-    sweep = Window.partitionBy(*pair).orderBy("at", step.desc())
-    so_far = sweep.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        links.select("doc_id", "first", "starts", "source.*")
-        .toDF("doc_id", "first", "starts", "source_id", "byte", "bytes")
-        .repartition(*pair)
-        .withColumn("step", F.explode(F.lit([1, -1])))
-        .withColumn("at", F.col("first") + F.when(step < 0, F.col("starts") - 1).otherwise(0))
-        .withColumn("depth", F.sum(step).over(so_far))
-        .withColumn("stretch", F.count_if(F.col("depth") == step).over(so_far))
-        .groupBy(*pair, "stretch")
-        .agg(
-            F.max("depth").alias("agreeing"),
-            F.min("at").alias("start"),
-            (F.max("at") + search.passage_words).alias("end"),
-            F.min("byte").cast("int").alias("from"),
-            (F.max(F.col("byte") + F.col("bytes")) - F.min("byte")).cast("int").alias("size"),
-        )
-        .where(F.col("agreeing") >= search.min_agreeing)
-    )
+def _overlaps(texts: DataFrame, search: PassageSearch, route: Route, path: str) -> DataFrame:
+    """Per document that shares a min-hash, its candidates and the passages whose hashes recur."""
+    with scratch_folder(texts.sparkSession) as folder:
+        windows = stored(_shared_windows(texts, search, route), f"{folder}/windows")
+        links = _links(windows).repartition("doc_id").sortWithinPartitions("doc_id")
+        return stored(links.mapInArrow(partial(_sweep, search), from_arrow_schema(_OVERLAPS)), path)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -198,9 +188,11 @@ def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
 def _verbatim_rest(verified: DataFrame, search: PassageSearch, path: str) -> DataFrame:
     """The unsettled passages that an earlier document has word for word."""
     unsettled = verified.select(*_ROW, F.inline("unsettled"))
-    holders = unsettled.groupBy("digest").agg(F.min("doc_id"), F.max("doc_id"))
+    last_uncut = F.max(F.when(~F.col("is_cut"), F.col("doc_id")))
+    holders = unsettled.groupBy("digest").agg(F.min("doc_id"), last_uncut)
     repeats = stored(holders.toDF("digest", "source_id", "last").where("source_id < last"), path)
-    copies = unsettled.join(repeats, "digest").where("source_id < doc_id AND NOT is_cut")
+    uncut = unsettled.where("NOT is_cut")
+    copies = uncut.join(repeats.hint("merge"), "digest").where("source_id < doc_id")
     end = F.col("start") + search.passage_words
     return copies.select(*_ROW, "start", end, "source_id", F.lit(1.0))
 
@@ -214,30 +206,124 @@ def _deal_windows(
         order = sort_order([windows.first])
         text, first, last, signature = (column[order] for column in windows)
         start, end = words.starts[first], words.ends[last + search.passage_words - 1]
-        # Only a block's first holder of a min-hash must go to its shard. The others are known to
-        # share it, and are spread so that a common passage overloads no shard.
-        shared = pd.Index(signature).duplicated(keep=False)
-        spread = np.where(pd.Index(signature).duplicated(), first + 1, 0)
+        # Only a block's first holder of a crowded min-hash must go to its shard. The others are
+        # known to share it, and are spread so that a common passage overloads no shard.
+        kinds = pd.factorize(signature)[0]
+        crowded = np.bincount(kinds)[kinds] > max(1, _CROWDED_SHARE * len(kinds))
+        again = np.diff(np.maximum.accumulate(kinds), prepend=-1) == 0
+        spread = np.where(crowded & again, first + 1, 0)
         yield route.deal(
             block["doc_id"][0].as_py(),
             shard_of(mix(signature + spread), route.shards),
             [
                 signature,
                 block["doc_id"].to_numpy()[text],
-                first - words.offsets[text],
-                last - first + 1,
                 start - words.text_starts[text],
                 end - start,
-                shared.astype(np.int64),
+                first - words.offsets[text],
+                last - first + 1,
+                crowded.astype(np.int64),
             ],
         )
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows whose min-hash recurs. Their sources are final unless it is a crowded one."""
     for _, _, packets in by_shard(batches):
-        *columns, shared_in_block = unpack_all(packets)
-        shared = (shared_in_block > 0) | pd.Index(columns[0]).duplicated(keep=False)
-        yield pa.record_batch([column[shared] for column in columns], _WINDOW_COLUMNS)
+        *columns, crowded_in_block = unpack_all(packets)
+        kinds = pd.factorize(columns[0])[0]
+        crowded = np.bincount(kinds, crowded_in_block)[kinds] > 0
+        kept = np.flatnonzero(crowded | (np.bincount(kinds)[kinds] > 1))
+        ranks = pd.factorize(columns[1][kept], sort=True)[0]
+        kept = kept[sort_order([kinds[kept], ranks, columns[4][kept]])]
+        signature, ids, byte, size, first, starts = (column[kept] for column in columns)
+
+        begins = run_starts([signature], len(kept))
+        holders = np.diff(begins, append=len(kept))
+        earliest = begins.repeat(holders)
+        extents = np.where(ids == ids[earliest], byte << 32 | size, np.iinfo(np.int64).max)
+        extent = np.minimum.reduceat(extents, begins).repeat(holders)
+        previous = np.maximum(np.arange(len(kept)) - 1, earliest)
+        window = [pa.array(signature, mask=~crowded[kept]), ids, byte, size, first, starts]
+        sources = [ids[earliest], extent >> 32, extent & _LOW_HALF]
+        sources += [ids[previous], byte[previous], size[previous]]
+        yield pa.record_batch(window + sources, schema=_WINDOWS)
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by `doc_id`, cut anew so that no document lies in two."""
+    held = []
+    for batch in filter(len, batches):
+        ids = batch["doc_id"].to_numpy()
+        last = int(ids.searchsorted(ids[-1]))
+        if last or (held and held[0]["doc_id"][0].as_py() != ids[0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _sweep(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_documents(batches):
+        links = {name: batch[name].to_numpy().astype(np.int64) for name in batch.column_names}
+        rows, ids = pd.factorize(links["doc_id"])
+        opens = rows << 32 | links["first"]
+        opens, closes = np.sort(opens), np.sort(opens + links["starts"])
+        recurring = [
+            _deep_ranges(opens, closes, depth, len(ids))
+            for depth in (search.min_agreeing, search.hashes)
+        ]
+        overlaps = _deep_stretches(search, links, rows, len(ids))
+        yield pa.record_batch([ids, overlaps, *recurring], schema=_OVERLAPS)
+
+
+def _deep_stretches(
+    search: PassageSearch, links: dict[str, np.ndarray], rows: np.ndarray, documents: int
+) -> pa.ListArray:
+    """Sweep over the windows that a document shares with a source, and keep the deep stretches.
+
+    The windows of one hash function are disjoint, so the depth counts agreeing hashes.
+    """
+    ids, earliest, previous = (links[f"{side}doc_id"] for side in ("", "earliest_", "previous_"))
+    source, byte, size = (np.append(*(links[f"{side}_{of}"] for side in _SIDES)) for of in _HOLDER)
+    kept = np.flatnonzero(np.append(earliest < ids, (previous < ids) & (previous != earliest)))
+    windows = kept % len(rows)
+    pairs = pd.factorize(rows[windows] << 32 | pd.factorize(source[kept])[0], sort=True)[0]
+    opens = pairs << 32 | links["first"][windows]
+    order = opens.argsort()
+    opens, kept, windows = opens[order], kept[order], windows[order]
+
+    closes = np.sort(opens + links["starts"][windows] - 1)
+    depth = np.arange(1, len(opens) + 1) - closes.searchsorted(opens)
+    begins = np.flatnonzero(depth == 1)
+    low = np.minimum.reduceat(byte[kept], begins)
+    stretches = [
+        source[kept[begins]],
+        opens[begins] & _LOW_HALF,
+        (np.maximum.reduceat(closes, begins) & _LOW_HALF) + search.passage_words,
+        low,
+        np.maximum.reduceat(byte[kept] + size[kept], begins) - low,
+    ]
+    deep = np.maximum.reduceat(depth, begins) >= search.min_agreeing
+    owners = rows[windows[begins[deep]]]
+    return _lists(_CANDIDATE, [column[deep] for column in stretches], owners, documents)
+
+
+def _deep_ranges(opens: np.ndarray, closes: np.ndarray, depth: int, documents: int) -> pa.ListArray:
+    """Per document, the ranges in `depth` windows or more, from their sorted `row << 32 | word`."""
+    lows = opens[depth - 1 :]
+    deep = np.flatnonzero(lows < closes[: len(lows)])
+    lows, highs = lows[deep], closes[deep]
+    begins = lows > np.append(-1, highs)[:-1]
+    lows, highs = lows[begins], highs[np.roll(begins, -1)]
+    return _lists(_RANGE, [lows & _LOW_HALF, highs - lows], lows >> 32, documents)
+
+
+def _lists(fields: dict, columns: list[np.ndarray], rows: np.ndarray, size: int) -> pa.ListArray:
+    """Records that belong to these rising `rows`, as one list for each of `size` rows."""
+    entries = pa.record_batch(columns, schema=pa.schema(fields)).to_struct_array()
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(size + 1)), entries)
 
 
 def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,9 +332,10 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
         hashes = words.hashes()
         own = list(_own_repeats(search, words, hashes, block["doc_id"]))
         passages = _with_similar_passages(search, words, hashes, block["candidates"], own)
-        recurring = _recurring_hashes(search, words, block["shared"])
-        unsettled = _unsettled(search, words, hashes, recurring, passages)
-        found = [passages, unsettled, _stretches(search, words, recurring)]
+        enough = _begun_in(search, words, block["enough_recur"])
+        every = _begun_in(search, words, block["all_recur"])
+        unsettled = _unsettled(search, words, hashes, every, passages)
+        found = [passages, unsettled, _stretches(search, words, enough)]
         yield pa.record_batch([*block.select(_ROW).columns, *found], schema=_VERIFIED)
 
 
@@ -286,19 +373,19 @@ def _own_repeats(
         yield [(start, end + overhang, doc_id, jaccard) for start, end, jaccard in spans]
 
 
-def _recurring_hashes(search: PassageSearch, words: Words, shared: pa.ListArray) -> np.ndarray:
-    """For the passage that starts at each word, how many of its min-hashes recur."""
-    first, starts = (column.to_numpy() for column in shared.flatten().flatten())
-    rows = pc.list_parent_indices(shared).to_numpy()
+def _begun_in(search: PassageSearch, words: Words, ranges: pa.ListArray) -> np.ndarray:
+    """For each word, whether it lies in its text's `ranges` and a whole passage starts there."""
+    first, starts = (column.to_numpy() for column in ranges.flatten().flatten())
+    rows = pc.list_parent_indices(ranges).to_numpy()
     limits = (words.counts[rows] - search.passage_words + 1).clip(0)
     bounds = (words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts))
-    return cover_depth(*bounds, words.offsets[-1])
+    return cover_depth(*bounds, words.offsets[-1]) > 0
 
 
-def _stretches(search: PassageSearch, words: Words, recurring: np.ndarray) -> pa.ListArray:
+def _stretches(search: PassageSearch, words: Words, enough_recur: np.ndarray) -> pa.ListArray:
     """Per text, the ranges of shingles in passages of which enough min-hashes recur."""
     width = search.passage_words - search.shingle_words + 1
-    begins = np.flatnonzero(recurring >= search.min_agreeing)
+    begins = np.flatnonzero(enough_recur)
     rows = words.text_of(begins)
     opens = (np.diff(begins, prepend=0) > width) | (np.diff(rows, prepend=-1) > 0)
     starts, ends, origins = begins[opens], begins[np.roll(opens, -1)], words.offsets[rows[opens]]
@@ -311,11 +398,11 @@ def _unsettled(
     search: PassageSearch,
     words: Words,
     hashes: np.ndarray,
-    recurring: np.ndarray,
+    all_recur: np.ndarray,
     passages: list[list[tuple]],
 ) -> pa.ListArray:
     """Per text, each passage whose min-hashes all recur and that is no known exact copy."""
-    is_open, is_cut = recurring >= search.hashes, np.zeros(len(recurring), bool)
+    is_open, is_cut = all_recur.copy(), np.zeros(len(all_recur), bool)
     for origin, of_text in zip(words.offsets, passages):
         for start, end, _, similarity in of_text:
             inside = slice(origin + start, origin + end - search.passage_words + 1)

@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rotorwatch.llm import compact_windows as span_search
 from rotorwatch.llm import recurring_spans
 from rotorwatch.llm.arrays import Words
 from rotorwatch.llm.compact_windows import compact_windows, dense_ranges, similar_spans
 from rotorwatch.llm.substring_dedup import PassageSearch, remove_repeated_passages
+from rotorwatch.operators.series import Series
 from tests.llm.samples import documents, in_order, odd_rows, prose, words
 from tests.support import table, tuples
 
@@ -220,5 +222,44 @@ def test_the_dense_ranges_are_the_outermost_of_all_dense_spans():
         assert list(dense_ranges(np.array(tokens), np.array(tokens) % 4 > 0, 6, 0.8)) == expected
 
 
+def test_runs_in_order_give_the_spans_of_the_search_by_sets_without_building_one(monkeypatch):
+    random, cases = Random(13), []
+    for _ in range(300):
+        ours, theirs = (
+            np.array([n if random.random() < 0.93 else n + own for n in kept])
+            for own in (100, 200)
+            for kept in [sorted(random.sample(range(80), random.randint(68, 80)))]
+        )
+        expected = list(span_search._spans_between_gaps(ours, theirs, 12, 0.8))
+        wanted = np.ones(len(ours), bool)
+        for start, end, _ in expected:
+            wanted[start:end] = False
+        if wanted.any():
+            expected += span_search._aligned_spans(ours, theirs, 12, 0.8, wanted)
+        cases.append((ours, theirs, expected))
+    monkeypatch.delattr(span_search, "_spans_between_gaps")
+    monkeypatch.delattr(span_search, "_aligned_spans")
+    for ours, theirs, expected in cases:
+        assert list(similar_spans(ours, theirs, 12, 0.8)) == expected
+
+
+def test_only_crowded_min_hashes_are_sorted_across_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
+    random, sorted_ids, series_of = Random(14), set(), Series.of
+    rare, common = prose(random, 70), prose(random, 55)
+
+    def noting(rows, *arguments):
+        sorted_ids.update(row.doc_id for row in rows.select("doc_id").collect())
+        return series_of(rows, *arguments)
+
+    monkeypatch.setattr(Series, "of", noting)
+    rows = [(n, common if n % 30 else rare) for n in range(88)]
+    docs = documents(spark, rows).repartition(1).sortWithinPartitions("doc_id")
+    result = remove_repeated_passages(docs).collect()
+    expected = {n: [(0, 55, 1, 1.0) if n % 30 else (0, 70, 0, 1.0)] for n in range(2, 88)}
+    assert {row.doc_id: row.passages for row in result if row.passages} == expected
+    assert sorted_ids == {n for n in range(88) if n % 30}
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
