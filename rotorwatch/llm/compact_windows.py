@@ -13,13 +13,16 @@ from itertools import accumulate, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 
-from rotorwatch.llm.arrays import Words, hash_rows, members, mix
+from rotorwatch.llm.arrays import Words, hash_rows, members, mix, run_starts
 
 SLACK = 1e-6
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SCRAMBLE = 0x9E3779B1
+# A short part of a long text is numbered anew once its sets have this many slots per token.
+_MAX_SPARSITY = 64
 
 
 class Windows(NamedTuple):
@@ -176,19 +179,21 @@ def similar_spans(
     if np.array_equal(ours, theirs):
         yield 0, len(ours), 1.0
         return
-    order = theirs.argsort()
-    other = theirs[order]
-    entries = other.searchsorted(ours)
-    open_places = other.take(entries, mode="clip") == ours
+    both = _numbered(np.concatenate([ours, theirs]))
+    ours, theirs = both[: len(ours)], both[len(ours) :]
+    their_counts = np.bincount(theirs, minlength=len(both))
+    open_places = their_counts[ours] > 0
     shared = open_places.nonzero()[0]
     if not len(shared) or shared[-1] - shared[0] + 1 < min_length:
         return
     if not matters(int(shared[0]), int(shared[-1]) + 1):
         return
-    if _repeats(other) or _repeats(np.sort(ours)):
+    if np.count_nonzero(their_counts) + np.count_nonzero(np.bincount(ours)) < len(both):
         ranges = dense_ranges(ours, open_places, min_length, similarity)
     else:
-        other_places = order[entries[shared]]
+        their_places = np.empty_like(both)
+        their_places[theirs] = np.arange(len(theirs))
+        other_places = their_places[ours[shared]]
         if not np.count_nonzero(other_places[1:] < other_places[:-1]):
             chain = _Chain.of(shared, other_places)
             yield from chain.similar_spans(min_length, similarity, matters)
@@ -204,6 +209,36 @@ def similar_spans(
         yield from _aligned_spans(ours, theirs, min_length, similarity, open_places)
 
 
+def may_reach(
+    ours: np.ndarray, others: list[np.ndarray], least_ends: np.ndarray, similarity: float
+) -> np.ndarray:
+    """For each of `others`, whether a similar span can reach the `least_ends` of its start.
+
+    All texts that make a `_Chain` with `ours` are decided together; for the rest it is true.
+    """
+    index, sizes = pd.Index(ours), np.array([len(other) for other in others])
+    if not index.is_unique:
+        return np.ones(len(others), bool)
+    may = np.array([_repeats(np.sort(other)) > 0 for other in others])
+    places = index.get_indexer(np.concatenate(others))
+    lows = (places >= 0).nonzero()[0]
+    owners, places = np.arange(len(others)).repeat(sizes)[lows], places[lows]
+    may[owners[1:][(owners[1:] == owners[:-1]) & (places[1:] <= places[:-1])]] = True
+
+    firsts = run_starts([owners, places - lows, lows - np.arange(len(lows))], len(lows))
+    lengths, in_chain = np.diff(firsts, append=len(lows)), ~may[owners[firsts]]
+    firsts, lengths = firsts[in_chain], lengths[in_chain]
+    owners, starts, lows = owners[firsts], places[firsts], lows[firsts]
+    # Each text's surplus is set below that of the one before, so one running maximum serves all.
+    drop = 4.0 * (len(ours) + sizes.max())
+    needed = (1 + similarity) * firsts - similarity * (starts + lows) - drop * owners
+    at_ends = np.append(needed + (1 - similarity) * lengths, -np.inf)
+    best_from = np.maximum.accumulate(at_ends[::-1])[::-1]
+    lasts = (owners << 32 | starts + lengths).searchsorted(owners << 32 | least_ends[starts])
+    may[owners[best_from[lasts] >= needed - SLACK * drop]] = True
+    return may
+
+
 def repeated_spans(
     tokens: np.ndarray, min_length: int, similarity: float, gap: int
 ) -> Iterator[tuple[int, int, float]]:
@@ -214,6 +249,7 @@ def repeated_spans(
     dense = in_dense_span(previous >= 0, min_length, similarity)
     if not dense.any():
         return
+    tokens = _numbered(tokens)
     wanted, breaks = dense.copy(), np.flatnonzero(np.append(~dense, True))
     runs = np.vstack([_run_starts(tokens, tokens, 1), _run_starts(tokens, tokens, -1) + 1])
     runs = runs[:, (runs[0] - runs[1] >= min_length + gap) & dense[runs[0]]]
@@ -444,29 +480,41 @@ def _longest_similar(
 
 
 def _run_starts(one: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
-    """Both places at which each common run begins when read in direction `step`, by diagonal."""
-    size = len(one)
-    _, kinds = np.unique(np.concatenate([one[::step], other[::step]]), return_inverse=True)
+    """Both places at which each common run of `_numbered` tokens begins, by diagonal.
+
+    The tokens are read in direction `step`.
+    """
+    size, kinds = len(one), np.concatenate([one[::step], other[::step]])
     # A run begins where the tokens are equal and those before them differ or are missing.
-    before = np.append(0, kinds[:-1] + 2)
+    before = np.concatenate([[0], kinds[:-1] + 2])
     before[size] = 1
-    codes = kinds << 32 | before
-    order = np.argsort(codes[size:])
-    bounds = [kinds[:size] << 32, codes[:size] + 1, codes[:size], kinds[:size] + 1 << 32]
-    lows, highs = np.searchsorted(codes[size:][order], np.concatenate(bounds)).reshape(2, -1)
+    # So a token that always follows the same one begins none.
+    one_before = np.empty(kinds.max() + 1, np.int64)
+    one_before[kinds] = before
+    places = _is_in(kinds, kinds[one_before[kinds] != before]).nonzero()[0]
+    kinds, own = kinds[places], places.searchsorted(size)
+    codes = kinds << 32 | before[places]
+    order = codes[own:].argsort() + own
+    bounds = [kinds[:own] << 32, codes[:own] + 1, codes[:own], kinds[:own] + 1 << 32]
+    lows, highs = codes[order].searchsorted(np.concatenate(bounds)).reshape(2, -1)
     ranges, skips = members(highs - lows)
-    found = np.array([ranges % size, order[lows[ranges] + skips]])
+    found = np.array([places[ranges % own], places[order[lows[ranges] + skips]] - size])
     if step < 0:
         found = [[size - 1], [len(other) - 1]] - found
     return found[:, np.argsort((found[0] - found[1]) * size + found[0])]
 
 
+def _numbered(tokens: np.ndarray) -> np.ndarray:
+    """Each token's rank among the distinct ones, so that a set of tokens can be a small array."""
+    order = tokens.argsort()
+    ordered, numbers = tokens[order], np.zeros(len(tokens), np.int64)
+    numbers[order[1:]] = (ordered[1:] != ordered[:-1]).cumsum()
+    return numbers
+
+
 def _is_in(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """`np.isin` without its fixed cost, which outweighs the work on a passage."""
-    if not len(others):
-        return np.zeros(len(tokens), bool)
-    ordered = np.sort(others)
-    return ordered.take(ordered.searchsorted(tokens), mode="clip") == tokens
+    """`np.isin` for `_numbered` tokens, without a fixed cost that outweighs a passage's work."""
+    return np.bincount(others, minlength=tokens.max() + 1)[tokens] > 0
 
 
 def _repeats(ordered: np.ndarray) -> int:
@@ -495,34 +543,40 @@ def _spans_between_gaps(
     ours: np.ndarray, theirs: np.ndarray, min_length: int, similarity: float
 ) -> Iterator[tuple[int, int, float]]:
     """The whole, or else the sides of its longest gap, in whatever order the tokens stand."""
-    pending = [(0, ours.tolist(), theirs.tolist())]
+    pending = [(0, ours, theirs, max(ours.max(), theirs.max()) + 1)]
     while pending:
-        start, one, other = pending.pop()
-        shared = set(one).intersection(other)
-        places = [n for n, token in enumerate(one) if token in shared]
-        if not places or places[-1] - places[0] + 1 < min_length:
+        start, one, other, kinds = pending.pop()
+        if len(one) < min_length:
+            continue
+        if kinds > _MAX_SPARSITY * (len(one) + len(other)):
+            both = _numbered(np.concatenate([one, other]))
+            one, other, kinds = both[: len(one)], both[len(one) :], len(both)
+        own, source = np.zeros(kinds, bool), np.zeros(kinds, bool)
+        source[other] = True
+        places = source[one].nonzero()[0]
+        if not len(places) or places[-1] - places[0] + 1 < min_length:
             continue
-        other_places = [n for n, token in enumerate(other) if token in shared]
-        union = {*one[places[0] : places[-1] + 1], *other[other_places[0] : other_places[-1] + 1]}
-        if (jaccard := len(shared) / len(union)) >= similarity:
-            yield start + places[0], start + places[-1] + 1, jaccard
+        low, high = int(places[0]), int(places[-1]) + 1
+        own[one[low:high]] = True
+        other_places, union = own[other].nonzero()[0], own.copy()
+        union[other[other_places[0] : other_places[-1] + 1]] = True
+        if (jaccard := np.count_nonzero(own & source) / np.count_nonzero(union)) >= similarity:
+            yield start + low, start + high, float(jaccard)
             continue
         gap, other_gap = _longest_gap(places), _longest_gap(other_places)
         if len(gap) >= len(other_gap):
-            pending += [
-                (start, one[: gap.start], other), (start + gap.stop, one[gap.stop :], other)
-            ]
+            pending.append((start, one[: gap.start], other, kinds))
+            pending.append((start + gap.stop, one[gap.stop :], other, kinds))
         else:
-            pending += [
-                (start, one, other[: other_gap.start]), (start, one, other[other_gap.stop :])
-            ]
+            pending.append((start, one, other[: other_gap.start], kinds))
+            pending.append((start, one, other[other_gap.stop :], kinds))
 
 
-def _longest_gap(places: list[int]) -> range:
-    listed = np.array([*places, places[-1] + 1])
-    after = listed[1:] - listed[:-1]
-    at = int(after.argmax())
-    return range(places[at] + 1, places[at] + int(after[at]))
+def _longest_gap(places: np.ndarray) -> range:
+    if len(places) < 2:
+        return range(places[0] + 1, places[0] + 1)
+    at = (places[1:] - places[:-1]).argmax()
+    return range(places[at] + 1, places[at + 1])
 
 
 def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

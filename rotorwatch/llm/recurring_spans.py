@@ -9,51 +9,50 @@ Repetitive texts are dense at every level. So a text asks only for the shingles
 most *distinct* shingles are frequent, and which lie inside no passage that is known already. The
 earliest holder is asked first, and a span that only garbles an earlier one is not asked at all.
 The other holders are joined only where a common run of keys begins, not on each of its keys.
+
+Shingles of one level that the same texts hold lead to the same texts. So they share one key, and
+the joins get a few rows for a copied passage instead of one for each of its words.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import compress, islice
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rotorwatch.llm.arrays import (
-    Words,
-    block_bounds,
-    blocks,
-    members,
-    mix,
-    offsets_of,
-    run_starts,
-    sort_order,
-)
+from rotorwatch.llm.arrays import Words, block_bounds, blocks, members, mix, run_starts
 from rotorwatch.llm.compact_windows import (
     SLACK,
     dense_ranges,
     dense_spans,
-    in_dense_span,
-    previous_places,
+    may_reach,
     shingle_hashes,
     similar_spans,
 )
 from rotorwatch.llm.corpus import stored
+from rotorwatch.llm.records import GROUPS, grouped, in_buckets, owners_in, records_in, records_of
 from rotorwatch.sources.workspace import scratch_folder
 
 _ROW = ["doc_id", "text_hash"]
-_HELD = {"doc_id": pa.int64(), "shingle": pa.int64(), "uses": pa.int32(), "asks": pa.bool_()}
-_RATING = {
-    "shingle": pa.int64(),
-    "level": pa.int8(),
-    "is_later": pa.bool_(),
-    "is_asked": pa.bool_(),
-}
-_RATED = {"doc_id": pa.int64()} | _RATING
+# A hash table of the shingles of this much text fits the processor's cache.
+_LOOKUP_BYTES = 256 << 10
+# With fewer sources than these, treating them together costs more than it saves.
+_MIN_FAMILY = 8
+_MIN_SCREENED = 3
+_SCREENED_AT_ONCE = 256
+_HELD = np.dtype([("shingle", "i8"), ("doc_id", "i8"), ("uses", "i4"), ("asks", "?")])
+_RATING = [("key", "i8"), ("level", "i1"), ("is_later", "?"), ("is_asked", "?")]
+_RATED = np.dtype([("shingle", "i8"), ("doc_id", "i8"), *_RATING])
 _SPAN = dict.fromkeys(["start", "end", "level"], pa.int64()) | {"is_open": pa.bool_()}
 _KEYS = {"keys": pa.list_(pa.int64())}
 _OFFER = dict.fromkeys(["span", "digest"], pa.int64()) | _KEYS
@@ -73,27 +72,60 @@ _FOUND = pa.schema(
 )
 
 
+class _Places(NamedTuple):
+    """Per place its shingle, that one's rating, and whether its text had it before."""
+
+    shingles: np.ndarray
+    keys: np.ndarray
+    levels: np.ndarray
+    is_later: np.ndarray
+    is_asked: np.ndarray
+    again: np.ndarray
+    has_uncut: np.ndarray
+
+    def between(self, start: int, end: int) -> Self:
+        return self._make(column[start:end] for column in self)
+
+
+@dataclass
+class _Span:
+    """A dense span, with the shingles and the levels of its own places."""
+
+    start: int
+    end: int
+    level: int
+    is_open: bool
+    shingles: np.ndarray
+    levels: np.ndarray
+
+    @cached_property
+    def of_level(self) -> set[int]:
+        return set(self.shingles[self.levels == self.level].tolist())
+
+
 def near_copies(
     suspects: DataFrame, known: DataFrame, search, buckets: int, folder: str
 ) -> DataFrame:
     """The near copies under a `PassageSearch` that add words to the `known` passages.
 
     `suspects` are texts with the `stretches` of shingles in which enough min-hashes recur. These
-    shingles are counted in `buckets` parts.
+    shingles are counted in `buckets` parts. `asks` may be false only for a wholly cut text.
     """
     profiles = _profiles(suspects, known, search, buckets, f"{folder}/profiles")
     wants = profiles.select(*_ROW, F.inline("wants"))
     offers = stored(_offers(profiles, wants), f"{folder}/offers")
 
     def compared(pairs: DataFrame, passages: DataFrame) -> DataFrame:
-        sides = _with_cuts(_with_profiles(pairs, profiles), passages)
+        sides = _with_profiles(_with_cuts(pairs, passages), profiles)
         sides = sides.sortWithinPartitions(*_ROW, "source_id")
         return sides.mapInArrow(partial(_compare, search), from_arrow_schema(_FOUND))
 
     first_pairs = stored(_earliest_pairs(wants, offers), f"{folder}/first-pairs")
     first = stored(compared(first_pairs, known), f"{folder}/first")
     distinctive = offers.join(_garbled(offers, profiles, search).hint("merge"), "digest", "anti")
-    pairs = _pairs(_still_wanted(wants, first), distinctive)
+    distinctive = stored(distinctive.drop("text_hash", "size"), f"{folder}/distinctive")
+    families = stored(_families(distinctive), f"{folder}/families")
+    pairs = _pairs_by_family(_still_wanted(wants, first), distinctive, families)
     pairs = pairs.join(first_pairs.hint("merge"), pairs.columns, "anti")
     return first.union(compared(stored(pairs, f"{folder}/pairs"), known.union(first)))
 
@@ -121,28 +153,26 @@ def further_passages(
 def _profiles(suspects: DataFrame, known: DataFrame, search, buckets: int, path: str) -> DataFrame:
     """Per text its dense spans, the keys that it `offers` as a source, and those it `wants`."""
     with scratch_folder(suspects.sparkSession) as folder:
-        suspects = stored(_with_cuts(suspects, known), f"{folder}/suspects")
         ratings = (
-            suspects.mapInArrow(partial(_shingles, search, buckets), _lists("bucket", _HELD))
-            .groupBy("bucket")
-            .applyInArrow(lambda held: _rate(held, buckets), _lists("bucket", _RATED))
-            .groupBy("bucket")
-            .applyInArrow(lambda rated: _per_text(rated), _lists("doc_id", _RATING))
+            suspects.select("doc_id", "text", "stretches", "asks")
+            .mapInArrow(partial(_shingles, search, buckets), GROUPS)
+            .groupBy("key")
+            .applyInArrow(lambda held: _rate(held, buckets), GROUPS)
+            .groupBy("key")
+            .applyInArrow(lambda rated: _per_text(rated), GROUPS)
         )
-        rated = suspects.join(stored(ratings, f"{folder}/ratings").hint("merge"), "doc_id")
+        ratings = stored(ratings.toDF("doc_id", "ratings"), f"{folder}/ratings").hint("merge")
+        rated = _with_cuts(suspects.select(*_ROW, "text").join(ratings, "doc_id"), known)
         profiles = rated.mapInArrow(partial(_profile, search), from_arrow_schema(_PROFILES))
         return stored(profiles, path)
 
 
 def _offers(profiles: DataFrame, wants: DataFrame) -> DataFrame:
     """Each wanted key with the spans that offer it. Of equal spans, the first stands for all."""
-    spans = profiles.select(*_ROW, F.inline("offers"))
-    offers = spans.select(*_ROW, "digest", F.size("keys").alias("size"), _each_step())
-    return (
-        _wanted(offers, wants)
-        .groupBy("key", "before", "digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
-    )
+    spans = profiles.select(*_ROW, F.inline("offers")).groupBy("digest", "keys")
+    firsts = spans.agg(*(F.min_by(name, "doc_id").alias(name) for name in _ROW))
+    offers = firsts.select(*_ROW, "digest", F.size("keys").alias("size"), _each_step())
+    return _wanted(offers, wants)
 
 
 def _wanted(offers: DataFrame, wants: DataFrame) -> DataFrame:
@@ -157,6 +187,34 @@ def _earliest_pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
     return paired.where("source_id <= last_id").select(*_ROW, "source_id").distinct()
 
 
+def _families(offers: DataFrame) -> DataFrame:
+    """The keys that half of a `family` offers: the spans that share keys with one earliest span."""
+    holders = F.min_by("digest", "doc_id").alias("family"), F.count("*").alias("holders")
+    keys = offers.groupBy("key").agg(*holders).where(F.col("holders") >= _MIN_FAMILY).hint("merge")
+    spans = F.count_distinct("digest").alias("spans")
+    sizes = offers.join(keys, "key").groupBy("family").agg(spans)
+    return keys.join(sizes, "family").where("2 * holders >= spans").select("key", "family")
+
+
+def _pairs_by_family(wants: DataFrame, offers: DataFrame, families: DataFrame) -> DataFrame:
+    """All `_pairs`, and for a key of a family also the members that lack it, half at most.
+
+    Variants of one text begin a new common run after every edit, but meet only once per family.
+    """
+    families = families.hint("merge")
+    sources = offers.join(families, "key").select("family", F.col("doc_id").alias("source_id"))
+    related = (
+        wants.select(*_ROW, "last_id", _each_key())
+        .join(families, "key")
+        .groupBy(*_ROW, "family")
+        .agg(F.max("last_id").alias("last_id"))
+        .join(sources.distinct().hint("merge"), "family")
+        .where("source_id <= last_id")
+        .select(*_ROW, "source_id")
+    )
+    return related.union(_pairs(wants, offers.join(families, "key", "anti"))).distinct()
+
+
 def _pairs(wants: DataFrame, offers: DataFrame) -> DataFrame:
     """Each text with every earlier one that offers a key which it wants.
 
@@ -194,16 +252,20 @@ def _garbled(offers: DataFrame, profiles: DataFrame, search) -> DataFrame:
     """The digests of spans that are no better a source than the fullest holder of their keys."""
     by_size = offers.groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
     fullest = by_size.groupBy("key").agg(F.max_by("doc_id", "size").alias("source_id"))
-    pairs = offers.join(fullest.hint("merge"), "key")
-    usual = F.mode("source_id", deterministic=True)
-    pairs = pairs.where("source_id < doc_id").groupBy(*_ROW, "digest").agg(usual)
+    pairs = offers.join(fullest.hint("merge"), "key").where("source_id < doc_id")
+    votes = pairs.groupBy(*_ROW, "digest", "source_id").count()
+    usual = F.min_by("source_id", F.struct(-F.col("count"), "source_id"))
+    pairs = votes.groupBy(*_ROW, "digest").agg(usual)
     sides = _with_profiles(pairs.drop("digest").toDF(*_ROW, "source_id").distinct(), profiles)
     return sides.mapInArrow(partial(_garbled_digests, search), "digest LONG")
 
 
 def _with_cuts(rows: DataFrame, passages: DataFrame) -> DataFrame:
-    cuts = F.collect_set(F.array("start", "end", "source_id")).alias("cuts")
-    return rows.join(passages.groupBy(*_ROW).agg(cuts).hint("merge"), _ROW, "left")
+    """The join is on `doc_id` alone, so rows that were just joined on it are not shuffled again."""
+    cut = F.struct("text_hash", F.array("start", "end", "source_id").alias("passage"))
+    cuts = passages.groupBy("doc_id").agg(F.collect_set(cut).alias("cuts"))
+    own = F.filter("cuts", lambda one: one.text_hash == F.col("text_hash"))["passage"]
+    return rows.join(cuts.hint("merge"), "doc_id", "left").withColumn("cuts", own)
 
 
 def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -223,80 +285,50 @@ def _each_step() -> Column:
     return F.inline(F.arrays_zip("keys", before)).alias("key", "before")
 
 
-def _lists(key: str, fields: dict):
-    lists = {name: pa.list_(kind) for name, kind in fields.items()}
-    return from_arrow_schema(pa.schema({key: pa.int64()} | lists))
-
-
-def _listed_by(key: str, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    """One row of arrays per key, since a row per shingle takes many times the text's space."""
-    order = sort_order([pd.factorize(keys)[0]])
-    starts = run_starts([keys[order]], len(order))
-    bounds = np.append(starts, len(order))
-    lists = {name: pa.ListArray.from_arrays(bounds, of[order]) for name, of in columns.items()}
-    return pa.table({key: keys[order[starts]]} | lists)
-
-
-def _in_buckets(by: str, buckets: int, **columns: np.ndarray) -> pa.Table:
-    return _listed_by("bucket", (mix(columns[by]) % np.uint64(buckets)).view(np.int64), columns)
+def _shingles(search, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        held = b"".join(_held(search, part).data for part in blocks([block], _LOOKUP_BYTES))
+        yield from in_buckets(np.frombuffer(held, _HELD), "shingle", buckets).to_batches()
 
 
-def _flat(rows: pa.Table, names) -> list[np.ndarray]:
-    return [np.asarray(pc.list_flatten(rows[name])) for name in names]
+def _held(search, block: pa.RecordBatch) -> np.ndarray:
+    """The distinct shingles of each text's stretches."""
+    words = Words.of(pc.ascii_lower(block["text"]))
+    shingles = shingle_hashes(words.hashes(), search.shingle_words).view(np.int64)
+    starts, ends = (column.to_numpy() for column in block["stretches"].flatten().flatten())
+    stretches, skips = members(ends - starts)
+    rows = pc.list_parent_indices(block["stretches"]).to_numpy()[stretches]
+    shingles = shingles[words.offsets[rows] + starts[stretches] + skips]
+    kinds = pd.factorize(shingles + rows)[0]
+    firsts = np.flatnonzero(~_seen_before(kinds))
+    ids, asks = (np.asarray(block[name])[rows[firsts]] for name in ("doc_id", "asks"))
+    return records_of(_HELD, [shingles[firsts], ids, np.bincount(kinds), asks])
 
 
-def _uncut(size: int, cuts: list[list[int]] | None) -> np.ndarray:
-    uncut = np.ones(size, bool)
-    for start, end, _ in cuts or []:
-        uncut[start:end] = False
-    return uncut
+def _seen_before(kinds: np.ndarray) -> np.ndarray:
+    """Whether each value repeats an earlier one, given their numbers in order of appearance."""
+    return np.diff(np.maximum.accumulate(kinds), prepend=-1) == 0
 
 
-def _shingles(search, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each text's stretches; a text `asks` unless it is wholly cut."""
-    for block in blocks(batches):
-        words = Words.of(pc.ascii_lower(block["text"]))
-        shingles = shingle_hashes(words.hashes(), search.shingle_words).view(np.int64)
-        starts, ends = (column.to_numpy() for column in block["stretches"].flatten().flatten())
-        stretches, skips = members(ends - starts)
-        rows = pc.list_parent_indices(block["stretches"]).to_numpy()[stretches]
-        kinds, distinct = pd.factorize(shingles[words.offsets[rows] + starts[stretches] + skips])
-        held, uses = np.unique(rows << 32 | kinds, return_counts=True)
-        asks = np.array([left.any() for left in map(_uncut, words.counts, block["cuts"].tolist())])
-        yield from _in_buckets(
-            "shingle",
-            buckets,
-            doc_id=block["doc_id"].to_numpy()[held >> 32],
-            shingle=distinct[held & 0xFFFFFFFF],
-            uses=uses.astype(np.int32),
-            asks=asks[held >> 32],
-        ).to_batches()
-
-
-def _rate(held: pa.Table, buckets: int) -> pa.Table:
-    """Each recurring shingle's level, and whether an earlier text or a later asking one has it."""
-    ids, shingles, uses, asks = _flat(held, _HELD)
+def _rate(bucket: pa.Table, buckets: int) -> pa.Table:
+    """A recurring shingle's key and level, and whether an earlier or a later asking text has it."""
+    held = records_in(bucket["records"], _HELD)
+    shingles, ids, uses, asks = (held[name].copy() for name in _HELD.names)
     kinds, distinct = pd.factorize(shingles)
     levels = np.log2(np.bincount(kinds, uses)).astype(np.int8)
     earliest, last_asking = np.full(len(distinct), ids.max()), np.full(len(distinct), ids.min())
+    recurs = (levels > 0)[kinds]
+    ids, kinds, asks, keys = ids[recurs], kinds[recurs], asks[recurs], levels.astype(np.int64)
     np.minimum.at(earliest, kinds, ids)
     np.maximum.at(last_asking, kinds[asks], ids[asks])
-    recurs = levels[kinds] > 0
-    ids, kinds = ids[recurs], kinds[recurs]
-    return _in_buckets(
-        "doc_id",
-        buckets,
-        doc_id=ids,
-        shingle=distinct[kinds],
-        level=levels[kinds],
-        is_later=earliest[kinds] < ids,
-        is_asked=ids < last_asking[kinds],
-    )
+    np.add.at(keys, kinds, mix(ids).view(np.int64))
+    rating = [keys[kinds], levels[kinds], earliest[kinds] < ids, ids < last_asking[kinds]]
+    return in_buckets(records_of(_RATED, [distinct[kinds], ids, *rating]), "doc_id", buckets)
 
 
-def _per_text(rated: pa.Table) -> pa.Table:
-    ids, *columns = _flat(rated, _RATED)
-    return _listed_by("doc_id", ids, dict(zip(_RATING, columns)))
+def _per_text(bucket: pa.Table) -> pa.Table:
+    rated = records_in(bucket["records"], _RATED)
+    return grouped(rated["doc_id"].copy(), rated)
 
 
 def _shingles_by_text(search, texts: pa.Array) -> list[np.ndarray]:
@@ -307,67 +339,93 @@ def _shingles_by_text(search, texts: pa.Array) -> list[np.ndarray]:
 
 
 def _profile(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        rows, found = block.select([*_ROW, "text", "cuts"]).to_pylist(), []
-        bounds = offsets_of(pc.list_value_length(block["shingle"]).to_numpy())[1:-1]
-        ratings = zip(*(np.split(column, bounds) for column in _flat(block, _RATING)))
-        for row, shingles, rating in zip(rows, _shingles_by_text(search, block["text"]), ratings):
-            profile = _profile_of_text(search, row["doc_id"], row["cuts"] or [], shingles, *rating)
-            if profile["offers"] or profile["wants"]:
-                found.append(row | profile)
-        yield pa.RecordBatch.from_pylist(found, _PROFILES)
-
-
-def _profile_of_text(
-    search,
-    doc_id: int,
-    cuts: list[list[int]],
-    shingles: np.ndarray,
-    recurring: np.ndarray,
-    levels: np.ndarray,
-    is_later: np.ndarray,
-    is_asked: np.ndarray,
-) -> dict:
+    for block in blocks(batches, _LOOKUP_BYTES):
+        words, kept, found = Words.of(pc.ascii_lower(block["text"])), [], []
+        cuts = [of_text or [] for of_text in block["cuts"].to_pylist()]
+        places, offsets = _places(search, words, block["ratings"], cuts), words.offsets.tolist()
+        for row, doc_id in enumerate(block["doc_id"].to_pylist()):
+            text = places.between(offsets[row], max(offsets[row + 1] - search.shingle_words + 1, 0))
+            spans, offers, wants = _profile_of_text(search, doc_id, cuts[row], text)
+            if offers or wants:
+                kept.append(row)
+                found.append((text.levels.tobytes(), spans, offers, wants))
+        if kept:
+            rows = block.select([*_ROW, "text"]).take(kept)
+            yield pa.record_batch([*rows.columns, *zip(*found)], schema=_PROFILES)
+
+
+def _places(search, words: Words, ratings: pa.Array, cuts: list[list]) -> _Places:
+    """The places of a block of texts. A shingle that its text has no rating for is of level 0."""
+    shingles = shingle_hashes(words.hashes(), search.shingle_words).view(np.int64)
+    rated, size = records_in(ratings, _RATED), len(shingles)
+    in_texts = shingles + np.arange(len(ratings)).repeat(words.counts)[:size]
+    kinds = pd.factorize(np.append(in_texts, rated["shingle"] + owners_in(ratings, _RATED)))[0]
+    of_kinds = {name: np.zeros(len(kinds), kind) for name, kind in _RATING}
+    for name, column in of_kinds.items():
+        column[kinds[size:]] = rated[name]
+
+    uncut = np.ones(words.offsets[-1], bool)
+    for origin, of_text in zip(words.offsets.tolist(), cuts):
+        for start, end, _ in of_text:
+            uncut[origin + start : origin + end] = False
+    has_uncut = np.any([uncut[skip : skip + size] for skip in range(search.shingle_words)], axis=0)
+    rating = (column.take(kinds[:size]) for column in of_kinds.values())
+    return _Places(shingles, *rating, _seen_before(kinds[:size]), has_uncut)
+
+
+def _profile_of_text(search, doc_id: int, cuts: list, text: _Places) -> tuple[list, list, list]:
     """The dense spans of each level; one is open if an earlier text could take an uncut word."""
     width = search.passage_words - search.shingle_words + 1
     shortest_source = math.ceil(search.similarity * width - SLACK)
-    order = recurring.argsort()
-    entries = order.take(recurring[order].searchsorted(shingles), mode="wrap")
-    levels = levels[entries] * (recurring[entries] == shingles)
-    is_later, is_asked = is_later[entries], is_asked[entries]
-    # A set holds a shingle once, so its repeats within a text never count against a span.
-    again = previous_places(shingles) >= 0
-    distinct = pd.unique if np.count_nonzero(again) else np.asarray
-    left = offsets_of(_uncut(len(shingles) + search.shingle_words - 1, cuts))
-    has_uncut = left[search.shingle_words :] > left[: -search.shingle_words]
-    spans, offers, wants = [], [], []
-    for level in np.bincount(levels[levels > 0]).nonzero()[0].tolist():
-        frequent, is_key = levels >= level, levels == level
-        dense = dense_spans(frequent | again, shortest_source, search.similarity)
+    asks = np.count_nonzero(text.has_uncut)
+    if not asks and not np.count_nonzero(text.is_asked):
+        return [], [], []
+    spans, offers, suspected = [], [], []
+    for level in filter(None, np.bincount(text.levels).nonzero()[0].tolist()):
+        frequent, is_key = text.levels >= level, text.levels == level
+        # A set holds a shingle once, so its repeats within a text never count against a span.
+        dense = dense_spans(frequent | text.again, shortest_source, search.similarity)
         if not dense:
             break
-        borrowed, is_key_asked = frequent & is_later, is_key & is_asked
-        copied = left[-1] > 0 and in_dense_span(borrowed | again, width, search.similarity)
-        wanted = has_uncut & copied
+        borrowed, is_key_asked = frequent & text.is_later | text.again, is_key & text.is_asked
         for start, end in dense:
-            if np.count_nonzero(is_key[start:end]):
-                spans.append((start, end, level, bool(np.count_nonzero(wanted[start:end]))))
-            inside = shingles[start:end]
-            if len(keys := inside[is_key_asked[start:end]]):
-                keys = distinct(keys)
-                offers.append((len(spans) - 1, _digest(np.concatenate([inside, keys])), keys))
-        if np.count_nonzero(copied):
-            for start, end in dense_ranges(shingles, borrowed, width, search.similarity):
-                end_word = end + search.shingle_words - 1
-                last_id = _last_useful_source(doc_id - 1, cuts, start, end_word)
-                if last_id is not None and len(keys := shingles[start:end][is_key[start:end]]):
-                    wants.append((start, end_word, last_id, distinct(keys)))
-    is_open = any(span[-1] for span in spans)
-    return dict(levels=levels.tobytes(), spans=spans, offers=offers, wants=wants if is_open else [])
-
-
-def _digest(values: np.ndarray) -> int:
-    return int(mix(values + np.arange(len(values))).view(np.int64).sum())
+            if not np.count_nonzero(is_key[start:end]):
+                continue
+            copied = dense_spans(borrowed[start:end], width, search.similarity) if asks else []
+            copied = [(start + low, start + high, level) for low, high in copied]
+            is_open = any(np.count_nonzero(text.has_uncut[low:high]) for low, high, _ in copied)
+            if len(keys := text.keys[start:end][is_key_asked[start:end]]):
+                offers.append((len(spans), _digest(text.shingles[start:end], keys), _once(keys)))
+            spans.append((start, end, level, is_open))
+            suspected += copied
+    if not any(span[-1] for span in spans):
+        return spans, offers, []
+    return spans, offers, list(_wants(search, doc_id, cuts, text, suspected))
+
+
+def _wants(search, doc_id: int, cuts: list, text: _Places, suspected: list) -> Iterator[tuple]:
+    """Within the `suspected` spans, the ranges in which most distinct shingles are borrowed."""
+    overhang = search.shingle_words - 1
+    width = search.passage_words - overhang
+    for low, high, level in suspected:
+        span = text.between(low, high)
+        borrowed = span.is_later & (span.levels >= level)
+        is_key = span.is_later & (span.levels == level)
+        if not is_key.any() or _last_useful_source(doc_id, cuts, low, high + overhang) is None:
+            continue
+        for start, end in dense_ranges(span.shingles, borrowed, width, search.similarity):
+            in_words = low + start, low + end + overhang
+            last_id = _last_useful_source(doc_id - 1, cuts, *in_words)
+            if last_id is not None and len(keys := span.keys[start:end][is_key[start:end]]):
+                yield *in_words, last_id, _once(keys)
+
+
+def _once(keys: np.ndarray) -> list[int]:
+    return list(dict.fromkeys([int(keys[0]), *keys[1:][keys[1:] != keys[:-1]].tolist()]))
+
+
+def _digest(shingles: np.ndarray, keys: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes() + keys.tobytes()) - (1 << 63)
 
 
 def _last_useful_source(last_id: int, cuts: list, start: int, end: int) -> int | None:
@@ -380,7 +438,7 @@ def _last_useful_source(last_id: int, cuts: list, start: int, end: int) -> int |
     return last_id
 
 
-def _sides(search, batch: pa.RecordBatch, prefix: str) -> Iterator[tuple[np.ndarray, list[dict]]]:
+def _sides(search, batch: pa.RecordBatch, prefix: str) -> Iterator[tuple[np.ndarray, list[_Span]]]:
     """Per row, the shingles and the spans of the text whose columns have this `prefix`."""
     texts, levels, spans = (batch[prefix + name] for name in ("text", "levels", "spans"))
     ids = batch["source_id" if prefix else "doc_id"]
@@ -390,9 +448,10 @@ def _sides(search, batch: pa.RecordBatch, prefix: str) -> Iterator[tuple[np.ndar
         first_rows = {}
         firsts = [first_rows.setdefault(name, row) for row, name in enumerate(names, rows.start)]
         distinct = list(first_rows.values())
+        by_text = _shingles_by_text(search, texts.take(distinct))
         sides = {
-            row: (shingles, _keyed_spans(shingles, levels[row], spans[row]))
-            for row, shingles in zip(distinct, _shingles_by_text(search, texts.take(distinct)))
+            row: (shingles, _spans_of(shingles, levels[row], dense))
+            for row, shingles, dense in zip(distinct, by_text, _tuples_by_row(spans.take(distinct)))
         }
         yield from map(sides.get, firsts)
 
@@ -401,23 +460,39 @@ def _compare(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Take a text's sources by rising id, so that what one gives need not be found again."""
     current = None
     for batch in batches:
-        found, names = [], zip(*(batch[name].to_pylist() for name in (*_ROW, "source_id")))
-        firsts = run_starts([batch[name].to_numpy() for name in _ROW], len(batch))
-        texts = _sides(search, batch.select(["doc_id", "text", "levels", "spans"]).take(firsts), "")
-        sides = zip(names, _sides(search, batch, "source_"))
-        for row, ((*name, source_id), (theirs, sources)) in enumerate(sides):
-            if name != current or row == 0:
-                ours, spans = next(texts)
+        found, firsts = [], run_starts([batch[name].to_numpy() for name in _ROW], len(batch))
+        texts = batch.select([*_ROW, "text", "levels", "spans", "cuts"]).take(firsts)
+        names = zip(*(texts[name].to_pylist() for name in (*_ROW, "cuts")))
+        counts = np.diff(firsts, append=len(batch))
+        sources = zip(batch["source_id"].to_numpy().tolist(), _sides(search, batch, "source_"))
+        for (*name, known), (ours, spans), count in zip(names, _sides(search, texts, ""), counts):
             if name != current:
-                current, cuts = name, batch["cuts"][row].as_py() or []
-            for start, end, low, high in _sharing_a_key(spans, sources):
-                own, other = ours[start:end], theirs[low:high]
-                passages = further_passages(search, cuts, start, own, source_id, other)
-                cuts += passages
-                found += [dict(zip(_FOUND.names, [*name, *one])) for one in passages]
+                current, cuts = name, known or []
+            for source_id, (theirs, dense) in _hopeful(search, cuts, ours, islice(sources, count)):
+                for start, end, low, high in _sharing_a_shingle(spans, dense):
+                    own, other = ours[start:end], theirs[low:high]
+                    passages = further_passages(search, cuts, start, own, source_id, other)
+                    cuts += passages
+                    found += [dict(zip(_FOUND.names, [*name, *one])) for one in passages]
         yield pa.RecordBatch.from_pylist(found, _FOUND)
 
 
+def _hopeful(search, cuts: list, ours: np.ndarray, sources: Iterator[tuple]) -> Iterator[tuple]:
+    """The `sources`, less some of which each similar span provably lies within one of `cuts`."""
+    overhang = search.shingle_words - 1
+    while lot := list(islice(sources, _SCREENED_AT_ONCE)):
+        if len(lot) >= _MIN_SCREENED:
+            least_ends = np.arange(len(ours)) + search.passage_words - overhang
+            first_id = min(source_id for source_id, _ in lot)
+            for start, end, source_id, *_ in cuts:
+                # A passage that is known from a later source is still wanted from an earlier one.
+                inside = least_ends[start + (source_id >= first_id) : end - overhang]
+                np.maximum(inside, end - overhang + 1, out=inside)
+            others = [theirs for _, (theirs, _) in lot]
+            lot = compress(lot, may_reach(ours, others, least_ends, search.similarity))
+        yield from lot
+
+
 def _garbled_digests(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         offers = map(zip, batch["span"].to_pylist(), batch["digest"].to_pylist())
@@ -431,40 +506,45 @@ def _garbled_digests(search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"digest": pa.array(digests, pa.int64())})
 
 
-def _garbles(span: dict, source: dict) -> bool:
+def _garbles(span: _Span, source: _Span) -> bool:
     """Whether `source` has all frequent shingles of `span`, in order and no further apart.
 
     Only these can be shared at the span's level, so each part of the span has a counterpart that
     shares as much with any passage and has no more distinct shingles.
     """
-    if span["level"] != source["level"] or not span["keys"] <= source["keys"]:
+    if span.level != source.level or not span.of_level <= source.of_level:
         return False
-    places = np.flatnonzero(span["frequent"])
-    distinct, firsts = np.unique(source["shingles"], return_index=True)
-    entries = np.searchsorted(distinct, span["shingles"][places]) % len(distinct)
+    places = np.flatnonzero(span.levels >= span.level)
+    distinct, firsts = np.unique(source.shingles, return_index=True)
+    entries = np.searchsorted(distinct, span.shingles[places]) % len(distinct)
     steps = np.diff(firsts[entries])
     return (
-        np.array_equal(distinct[entries], span["shingles"][places])
+        np.array_equal(distinct[entries], span.shingles[places])
         and bool(np.all((steps > 0) & (steps <= np.diff(places))))
-        and pd.Index(span["shingles"]).is_unique
+        and bool(np.diff(np.sort(span.shingles)).all())
     )
 
 
-def _keyed_spans(shingles: np.ndarray, levels: pa.BinaryScalar, spans: pa.ListScalar) -> list[dict]:
-    levels, listed = np.frombuffer(levels.as_py(), np.int8), spans.as_py()
-    for span in listed:
-        inside = slice(span["start"], span["end"])
-        span["shingles"], span["frequent"] = shingles[inside], levels[inside] >= span["level"]
-        span["keys"] = set(shingles[inside][levels[inside] == span["level"]].tolist())
-    return listed
+def _spans_of(shingles: np.ndarray, levels: pa.BinaryScalar, spans: list[tuple]) -> list[_Span]:
+    levels = np.frombuffer(levels.as_py(), np.int8)
+    return [
+        _Span(start, end, level, is_open, shingles[start:end], levels[start:end])
+        for start, end, level, is_open in spans
+    ]
+
+
+def _tuples_by_row(lists: pa.ListArray) -> list[list[tuple]]:
+    """Lists of structs as Python values, read by column since `to_pylist` is much slower."""
+    entries = zip(*(np.asarray(field).tolist() for field in lists.flatten().flatten()))
+    return [list(islice(entries, size)) for size in pc.list_value_length(lists).to_numpy()]
 
 
-def _sharing_a_key(spans: list[dict], sources: list[dict]) -> set[tuple[int, int, int, int]]:
+def _sharing_a_shingle(spans: list[_Span], sources: list[_Span]) -> set[tuple[int, int, int, int]]:
     """The bounds of open spans and their sources, once for all levels at which they are equal."""
     return {
-        (span["start"], span["end"], source["start"], source["end"])
+        (span.start, span.end, source.start, source.end)
         for span in spans
-        if span["is_open"]
+        if span.is_open
         for source in sources
-        if span["level"] == source["level"] and not span["keys"].isdisjoint(source["keys"])
+        if span.level == source.level and not span.of_level.isdisjoint(source.of_level)
     }

@@ -15,29 +15,43 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from operator import lt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rotorwatch.llm.arrays import Words, blocks, hash_rows, mix, run_starts, sort_order
-from rotorwatch.llm.compact_windows import (
-    compact_windows,
-    cover_depth,
-    repeated_spans,
-    shingle_hashes,
+from rotorwatch.llm.arrays import (
+    Words,
+    block_bounds,
+    blocks,
+    hash_rows,
+    mix,
+    offsets_of,
+    run_starts,
+    sort_order,
 )
+from rotorwatch.llm.compact_windows import compact_windows, repeated_spans, shingle_hashes
 from rotorwatch.llm.corpus import stored, text_hash, texts_of
 from rotorwatch.llm.packets import PACKETS, Route, by_shard, shard_of, unpack_all
+from rotorwatch.llm.records import (
+    GROUPS,
+    as_binary,
+    in_buckets,
+    owners_in,
+    records_in,
+    records_of,
+)
 from rotorwatch.llm.recurring_spans import further_passages, near_copies
 from rotorwatch.operators.series import Series, lowest, nearest
 from rotorwatch.sources.workspace import scratch_folder
 
 _BLOCK_BYTES = 4 << 20
+_SWEPT_AT_ONCE = 256
 _LOW_HALF = 0xFFFFFFFF
 _ROW = ["doc_id", "text_hash"]
 # A min-hash that recurs in over this share of a block's windows is too common for one task to link.
@@ -46,7 +60,11 @@ _HOLDER = {"doc_id": pa.int64(), "byte": pa.int32(), "bytes": pa.int32()}
 _RANGE = {"first": pa.int32(), "starts": pa.int32()}
 _SIDES = ["earliest", "previous"]
 _SOURCES = {f"{side}_{name}": kind for side in _SIDES for name, kind in _HOLDER.items()}
-_WINDOWS = pa.schema({"crowded_signature": pa.int64()} | _HOLDER | _RANGE | _SOURCES)
+_LINK = np.dtype(
+    [("doc_id", "i8"), *((name, str(kind)) for name, kind in (_RANGE | _SOURCES).items())]
+)
+_CROWDED = {"crowded_signature": pa.int64()} | _HOLDER | _RANGE
+_WINDOWS = pa.schema(_CROWDED | {"key": pa.int64(), "records": pa.binary()})
 _CANDIDATE = {"source_id": pa.int64()} | dict.fromkeys(["start", "end", "from", "size"], pa.int32())
 _OVERLAPS = pa.schema(
     {"doc_id": pa.int64(), "overlaps": pa.list_(pa.struct(_CANDIDATE))}
@@ -58,14 +76,18 @@ _PASSAGE = {
     "source_id": pa.int64(),
     "similarity": pa.float64(),
 }
-_UNSETTLED = {"start": pa.int64(), "digest": pa.int64(), "is_cut": pa.bool_()}
+_COPIES = pa.schema(dict.fromkeys(_ROW, pa.int64()) | _PASSAGE)
+_UNSETTLED = np.dtype([("digest", "i8"), ("start", "i4"), ("is_cut", "?")])
+_PLACED = np.dtype(_UNSETTLED.descr + [(name, "i8") for name in _ROW])
 _VERIFIED = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "passages": pa.list_(pa.struct(_PASSAGE)),
-        "unsettled": pa.list_(pa.struct(_UNSETTLED)),
+        "unsettled": pa.binary(),
         "stretches": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "text": pa.string(),
+        "asks": pa.bool_(),
     }
 )
 _CLEANED = pa.schema(
@@ -108,35 +130,37 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch | None = Non
     A row without an id takes no part and stays as it is.
     """
     search = search or PassageSearch()
-    texts = texts_of(docs, text_hash())
+    texts = texts_of(docs)
     named = texts.where("doc_id IS NOT NULL")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route = Route(size // search.shard_bytes + 1)
     with scratch_folder(docs.sparkSession) as folder:
         verified = _verified(named, search, route, f"{folder}/verified")
         linked = verified.select(*_ROW, F.inline("passages"))
-        verbatim = _verbatim_rest(verified, search, f"{folder}/repeats")
+        verbatim = _verbatim_rest(verified, search, route.shards)
         known = stored(linked.union(verbatim), f"{folder}/known")
-        stretches = verified.where(F.size("stretches") > 0).select(*_ROW, "stretches").distinct()
-        suspects = named.join(stretches.hint("merge"), _ROW)
+        suspects = verified.where("text IS NOT NULL")
         found = stored(
             known.union(near_copies(suspects, known, search, route.shards, folder))
             .groupBy(*_ROW)
             .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
         )
     # The passages grow with the corpus, so they are never broadcast.
-    marked = texts.join(found.hint("merge"), _ROW, "left")
+    marked = texts.select("*", text_hash()).join(found.hint("merge"), _ROW, "left")
     return marked.mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
 
 
 def _verified(texts: DataFrame, search: PassageSearch, route: Route, path: str) -> DataFrame:
-    """Each text that shares a min-hash, compared with its links and with itself."""
+    """Each text that shares a min-hash, compared with its links and with itself.
+
+    Both joins take the same columns of `texts`, so that Spark shuffles them only once.
+    """
     with scratch_folder(texts.sparkSession) as folder:
         overlaps = _overlaps(texts, search, route, f"{folder}/overlaps")
         candidates = overlaps.select("doc_id", F.inline("overlaps"))
-        quoted = stored(_with_excerpts(candidates, texts), f"{folder}/quoted")
+        quoted = _with_excerpts(candidates, texts)
         sharing = texts.join(overlaps.drop("overlaps").hint("merge"), "doc_id")
-        suspects = sharing.join(
+        suspects = sharing.select("*", text_hash()).join(
             _per_document(quoted, "candidates", "start", "end", "source_id", "excerpt"),
             "doc_id",
             "left",
@@ -149,52 +173,83 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, route: Route) -> Da
     packets = texts.select("doc_id", "text").mapInArrow(
         partial(_deal_windows, search, route), PACKETS
     )
-    return route.gathered(packets).mapInArrow(_link_shared, from_arrow_schema(_WINDOWS))
+    link = partial(_link_shared, route.shards)
+    return route.gathered(packets).mapInArrow(link, from_arrow_schema(_WINDOWS))
 
 
-def _links(windows: DataFrame) -> DataFrame:
+def _links(windows: DataFrame, buckets: int) -> DataFrame:
     """Each window with the earliest and the previous holder of its min-hash, or else itself."""
     holder = F.struct(*_HOLDER)
     sources = (F.coalesce(side, holder)[name] for side in _SIDES for name in _HOLDER)
     is_crowded = F.isnotnull("crowded_signature")
-    crowded = (
-        Series.of(windows.where(is_crowded), ["crowded_signature"], ["doc_id", "first"])
+    crowded = windows.where(is_crowded).select(*_CROWDED)
+    linked = (
+        Series.of(crowded, ["crowded_signature"], ["doc_id", "first"])
         .before(earliest=lowest(holder), previous=nearest(holder))
         .rows.select("doc_id", *_RANGE, *sources)
+        .toDF(*_LINK.names)
+        .mapInArrow(partial(_group_links, buckets), GROUPS)
     )
-    return windows.where(~is_crowded).select("doc_id", *_RANGE, *_SOURCES).union(crowded)
+    return windows.where(~is_crowded).select(*linked.columns).union(linked)
 
 
 def _overlaps(texts: DataFrame, search: PassageSearch, route: Route, path: str) -> DataFrame:
     """Per document that shares a min-hash, its candidates and the passages whose hashes recur."""
     with scratch_folder(texts.sparkSession) as folder:
         windows = stored(_shared_windows(texts, search, route), f"{folder}/windows")
-        links = _links(windows).repartition("doc_id").sortWithinPartitions("doc_id")
-        return stored(links.mapInArrow(partial(_sweep, search), from_arrow_schema(_OVERLAPS)), path)
+        links = _links(windows, route.shards).groupBy("key")
+        swept = links.applyInArrow(lambda rows: _sweep(search, rows), from_arrow_schema(_OVERLAPS))
+        return stored(swept, path)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Only a candidate's part of its source travels on, however long and popular the source is."""
     excerpt = F.substring(F.col("text").cast("binary"), F.col("from") + 1, F.col("size"))
-    sources = texts.withColumnRenamed("doc_id", "source_id")
-    sourced = candidates.hint("merge").join(sources, "source_id")
-    return sourced.select("doc_id", "start", "end", "source_id", excerpt.alias("excerpt"))
+    asking = candidates.withColumnRenamed("doc_id", "asking_id").hint("merge")
+    return asking.join(texts, F.col("source_id") == F.col("doc_id")).select(
+        F.col("asking_id").alias("doc_id"), "start", "end", "source_id", excerpt.alias("excerpt")
+    )
 
 
 def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(name))
 
 
-def _verbatim_rest(verified: DataFrame, search: PassageSearch, path: str) -> DataFrame:
+def _verbatim_rest(verified: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
     """The unsettled passages that an earlier document has word for word."""
-    unsettled = verified.select(*_ROW, F.inline("unsettled"))
-    last_uncut = F.max(F.when(~F.col("is_cut"), F.col("doc_id")))
-    holders = unsettled.groupBy("digest").agg(F.min("doc_id"), last_uncut)
-    repeats = stored(holders.toDF("digest", "source_id", "last").where("source_id < last"), path)
-    uncut = unsettled.where("NOT is_cut")
-    copies = uncut.join(repeats.hint("merge"), "digest").where("source_id < doc_id")
-    end = F.col("start") + search.passage_words
-    return copies.select(*_ROW, "start", end, "source_id", F.lit(1.0))
+    return (
+        verified.select(*_ROW, "unsettled")
+        .mapInArrow(partial(_group_unsettled, buckets), GROUPS)
+        .groupBy("key")
+        .applyInArrow(lambda rows: _later_copies(search, rows), from_arrow_schema(_COPIES))
+    )
+
+
+def _group_unsettled(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A passage that is cut can only be a source, so only a block's earliest holder sends it."""
+    for block in (batch[rows] for batch in batches for rows in block_bounds(batch["unsettled"])):
+        unsettled = records_in(block["unsettled"], _UNSETTLED)
+        rows = owners_in(block["unsettled"], _UNSETTLED)
+        fields = [unsettled[name] for name in _UNSETTLED.names]
+        placed = records_of(_PLACED, fields + [block[name].to_numpy()[rows] for name in _ROW])
+        needed = ~placed["is_cut"] | (placed["doc_id"] == _earliest_holders(placed))
+        yield from in_buckets(placed.compress(needed), "digest", buckets).to_batches()
+
+
+def _later_copies(search: PassageSearch, bucket: pa.Table) -> pa.Table:
+    placed = records_in(bucket["records"], _PLACED)
+    sources = _earliest_holders(placed)
+    is_copy = ~placed["is_cut"] & (sources < placed["doc_id"])
+    *names, starts = (placed[name][is_copy] for name in (*_ROW, "start"))
+    passages = [starts, starts + search.passage_words, sources[is_copy], np.ones(len(starts))]
+    return pa.table(names + passages, schema=_COPIES)
+
+
+def _earliest_holders(placed: np.ndarray) -> np.ndarray:
+    kinds, distinct = pd.factorize(placed["digest"].copy())
+    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, placed["doc_id"].copy())
+    return earliest[kinds]
 
 
 def _deal_windows(
@@ -227,13 +282,13 @@ def _deal_windows(
         )
 
 
-def _link_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows whose min-hash recurs. Their sources are final unless it is a crowded one."""
+def _link_shared(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows whose min-hash recurs: crowded ones as rows, the others linked and in buckets."""
     for _, _, packets in by_shard(batches):
         *columns, crowded_in_block = unpack_all(packets)
         kinds = pd.factorize(columns[0])[0]
-        crowded = np.bincount(kinds, crowded_in_block)[kinds] > 0
-        kept = np.flatnonzero(crowded | (np.bincount(kinds)[kinds] > 1))
+        crowded = (np.bincount(kinds, crowded_in_block) > 0)[kinds]
+        kept = np.flatnonzero(~crowded & (np.bincount(kinds) > 1)[kinds])
         ranks = pd.factorize(columns[1][kept], sort=True)[0]
         kept = kept[sort_order([kinds[kept], ranks, columns[4][kept]])]
         signature, ids, byte, size, first, starts = (column[kept] for column in columns)
@@ -244,38 +299,38 @@ def _link_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extents = np.where(ids == ids[earliest], byte << 32 | size, np.iinfo(np.int64).max)
         extent = np.minimum.reduceat(extents, begins).repeat(holders)
         previous = np.maximum(np.arange(len(kept)) - 1, earliest)
-        window = [pa.array(signature, mask=~crowded[kept]), ids, byte, size, first, starts]
         sources = [ids[earliest], extent >> 32, extent & _LOW_HALF]
         sources += [ids[previous], byte[previous], size[previous]]
-        yield pa.record_batch(window + sources, schema=_WINDOWS)
-
-
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by `doc_id`, cut anew so that no document lies in two."""
-    held = []
-    for batch in filter(len, batches):
-        ids = batch["doc_id"].to_numpy()
-        last = int(ids.searchsorted(ids[-1]))
-        if last or (held and held[0]["doc_id"][0].as_py() != ids[0]):
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _sweep(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_documents(batches):
-        links = {name: batch[name].to_numpy().astype(np.int64) for name in batch.column_names}
-        rows, ids = pd.factorize(links["doc_id"])
-        opens = rows << 32 | links["first"]
-        opens, closes = np.sort(opens), np.sort(opens + links["starts"])
-        recurring = [
-            _deep_ranges(opens, closes, depth, len(ids))
-            for depth in (search.min_agreeing, search.hashes)
-        ]
-        overlaps = _deep_stretches(search, links, rows, len(ids))
-        yield pa.record_batch([ids, overlaps, *recurring], schema=_OVERLAPS)
+        links = in_buckets(records_of(_LINK, [ids, first, starts, *sources]), "doc_id", buckets)
+        unlinked = pa.table([column[crowded] for column in columns], schema=pa.schema(_CROWDED))
+        yield from pa.concat_tables([unlinked, links], promote_options="default").to_batches()
+
+
+def _group_links(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = records_of(_LINK, [column.to_numpy() for column in batch.columns])
+        yield from in_buckets(links, "doc_id", buckets).to_batches()
+
+
+def _sweep(search: PassageSearch, bucket: pa.Table) -> pa.Table:
+    links = records_in(bucket["records"], _LINK)
+    rows = pd.factorize(links["doc_id"])[0]
+    bounds = offsets_of(np.bincount(rows))[_SWEPT_AT_ONCE:-1:_SWEPT_AT_ONCE]
+    lots = np.split(sort_order([rows]), bounds)
+    return pa.Table.from_batches(_overlaps_of(search, links.take(lot)) for lot in lots)
+
+
+def _overlaps_of(search: PassageSearch, records: np.ndarray) -> pa.RecordBatch:
+    links = {name: records[name].astype(np.int64) for name in _LINK.names}
+    rows, ids = pd.factorize(links["doc_id"])
+    opens = rows << 32 | links["first"]
+    opens, closes = np.sort(opens), np.sort(opens + links["starts"])
+    recurring = [
+        _deep_ranges(opens, closes, depth, len(ids))
+        for depth in (search.min_agreeing, search.hashes)
+    ]
+    overlaps = _deep_stretches(search, links, rows, len(ids))
+    return pa.record_batch([ids, overlaps, *recurring], schema=_OVERLAPS)
 
 
 def _deep_stretches(
@@ -327,46 +382,56 @@ def _lists(fields: dict, columns: list[np.ndarray], rows: np.ndarray, size: int)
 
 
 def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only a text with stretches is searched further, so only such a one is handed on."""
     for block in blocks(batches):
-        words = Words.of(pc.ascii_lower(block["text"]))
-        hashes = words.hashes()
-        own = list(_own_repeats(search, words, hashes, block["doc_id"]))
-        passages = _with_similar_passages(search, words, hashes, block["candidates"], own)
-        enough = _begun_in(search, words, block["enough_recur"])
+        lowered = pc.ascii_lower(block["text"])
+        words = Words.of(lowered)
+        shingles = shingle_hashes(words.hashes(), search.shingle_words)
+        own = list(_own_repeats(search, words, shingles, block["doc_id"]))
+        passages = _with_similar_passages(search, words, shingles, block["candidates"], own)
+        stretches = _stretches(search, words, _begun_in(search, words, block["enough_recur"]))
         every = _begun_in(search, words, block["all_recur"])
-        unsettled = _unsettled(search, words, hashes, every, passages)
-        found = [passages, unsettled, _stretches(search, words, enough)]
+        unsettled = _unsettled(search, words, shingles, every, passages)
+        texts = pc.if_else(pc.greater(pc.list_value_length(stretches), 0), lowered, None)
+        asks = list(map(_keeps_words, words.counts, passages))
+        found = [passages, unsettled, stretches, texts, asks]
         yield pa.record_batch([*block.select(_ROW).columns, *found], schema=_VERIFIED)
 
 
+def _keeps_words(size: int, passages: list[tuple]) -> bool:
+    """Whether any of `size` words lies outside these `_outermost` passages."""
+    return any(map(lt, [0, *(one[1] for one in passages)], [*(one[0] for one in passages), size]))
+
+
 def _with_similar_passages(
     search: PassageSearch,
     words: Words,
-    hashes: np.ndarray,
+    shingles: np.ndarray,
     candidates: pa.ListArray,
     found: list[list[tuple]],
 ) -> list[list[tuple]]:
-    listed, overhang = candidates.flatten().to_pylist(), search.shingle_words - 1
-    quoted = Words.of(pa.array([one["excerpt"].lower() for one in listed], pa.binary()))
-    ours, theirs = (shingle_hashes(of, search.shingle_words) for of in (hashes, quoted.hashes()))
+    *fields, excerpts = candidates.flatten().flatten()
+    quoted = Words.of(pc.ascii_lower(excerpts.cast(pa.binary()).view(pa.string())))
+    theirs = shingle_hashes(quoted.hashes(), search.shingle_words)
+    offsets, overhang = words.offsets.tolist(), search.shingle_words - 1
 
-    rows = pc.list_parent_indices(candidates).to_pylist()
-    entries = zip(rows, listed, pairwise(quoted.offsets))
+    columns = (of.to_numpy().tolist() for of in (*fields, pc.list_parent_indices(candidates)))
+    entries = zip(*columns, pairwise(quoted.offsets.tolist()))
     # The longest come first, since what they give often leaves nothing for the others to add.
-    for row, one, (first, last) in sorted(
-        entries, key=lambda entry: (entry[1]["start"] - entry[1]["end"], entry[1]["source_id"])
+    for start, end, source_id, row, (first, last) in sorted(
+        entries, key=lambda entry: (entry[0] - entry[1], entry[2])
     ):
-        origin, (low, high) = one["start"], words.offsets[row : row + 2]
-        own = ours[low + origin : max(min(low + one["end"], high) - overhang, 0)]
+        low, high = offsets[row : row + 2]
+        own = shingles[low + start : max(min(low + end, high) - overhang, 0)]
         other = theirs[first : max(last - overhang, 0)]
-        found[row] += further_passages(search, found[row], origin, own, one["source_id"], other)
+        found[row] += further_passages(search, found[row], start, own, source_id, other)
     return list(map(_outermost, found))
 
 
 def _own_repeats(
-    search: PassageSearch, words: Words, hashes: np.ndarray, ids: pa.Array
+    search: PassageSearch, words: Words, shingles: np.ndarray, ids: pa.Array
 ) -> Iterator[list[tuple]]:
-    shingles, overhang = shingle_hashes(hashes, search.shingle_words), search.shingle_words - 1
+    overhang = search.shingle_words - 1
     for doc_id, (low, high) in zip(ids.to_pylist(), pairwise(words.offsets)):
         own = shingles[low : max(high - overhang, 0)]
         spans = repeated_spans(own, search.passage_words - overhang, search.similarity, overhang)
@@ -378,8 +443,10 @@ def _begun_in(search: PassageSearch, words: Words, ranges: pa.ListArray) -> np.n
     first, starts = (column.to_numpy() for column in ranges.flatten().flatten())
     rows = pc.list_parent_indices(ranges).to_numpy()
     limits = (words.counts[rows] - search.passage_words + 1).clip(0)
-    bounds = (words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts))
-    return cover_depth(*bounds, words.offsets[-1]) > 0
+    bounds = [words.offsets[rows] + np.minimum(at, limits) for at in (first, first + starts)]
+    # The ranges rise and are disjoint, so gaps and ranges take turns.
+    sizes = np.diff(np.column_stack(bounds).ravel(), prepend=0, append=words.offsets[-1])
+    return (np.arange(len(sizes)) % 2 == 1).repeat(sizes)
 
 
 def _stretches(search: PassageSearch, words: Words, enough_recur: np.ndarray) -> pa.ListArray:
@@ -397,10 +464,10 @@ def _stretches(search: PassageSearch, words: Words, enough_recur: np.ndarray) ->
 def _unsettled(
     search: PassageSearch,
     words: Words,
-    hashes: np.ndarray,
+    shingles: np.ndarray,
     all_recur: np.ndarray,
     passages: list[list[tuple]],
-) -> pa.ListArray:
+) -> pa.Array:
     """Per text, each passage whose min-hashes all recur and that is no known exact copy."""
     is_open, is_cut = all_recur.copy(), np.zeros(len(all_recur), bool)
     for origin, of_text in zip(words.offsets, passages):
@@ -410,11 +477,12 @@ def _unsettled(
             is_open[inside] &= similarity < 1
 
     places = np.flatnonzero(is_open)
-    digests = hash_rows((hashes[places + n] for n in range(search.passage_words)), len(places))
+    last = search.passage_words - search.shingle_words
+    covering = (shingles[skip:][places] for skip in (*range(0, last, search.shingle_words), last))
+    digests = hash_rows(covering, len(places)).view(np.int64)
     in_text = places - words.offsets[words.text_of(places)]
-    fields = [in_text, digests.view(np.int64), is_cut[places]]
-    entries = pa.StructArray.from_arrays(fields, list(_UNSETTLED))
-    return pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), entries)
+    records = records_of(_UNSETTLED, [digests, in_text, is_cut[places]])
+    return as_binary(records, np.searchsorted(places, words.offsets))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -438,7 +506,7 @@ def _outermost(passages: list[tuple]) -> list[tuple]:
     return kept
 
 
-def _cut(words: Words, row: int, text: bytes, passages: list[tuple]) -> tuple[str, int]:
+def _cut(words: Words, row: int, text: bytes, passages: list[tuple]) -> tuple[bytes, int]:
     """A text without its `_outermost` passages, and how many words these took."""
     origin, first_word = words.text_starts[row], words.offsets[row]
     kept, byte, word, removed = [], 0, 0, 0
@@ -446,4 +514,4 @@ def _cut(words: Words, row: int, text: bytes, passages: list[tuple]) -> tuple[st
         kept.append(text[byte : words.starts[first_word + start] - origin])
         removed += end - max(start, word)
         byte, word = words.ends[first_word + end - 1] - origin, end
-    return b"".join([*kept, text[byte:]]).decode(), removed
+    return b"".join([*kept, text[byte:]]), removed

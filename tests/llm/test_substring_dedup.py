@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.llm import compact_windows as span_search
-from rotorwatch.llm import recurring_spans
+from rotorwatch.llm import recurring_spans, substring_dedup
 from rotorwatch.llm.arrays import Words
 from rotorwatch.llm.compact_windows import compact_windows, dense_ranges, similar_spans
 from rotorwatch.llm.substring_dedup import PassageSearch, remove_repeated_passages
@@ -261,5 +261,64 @@ def test_only_crowded_min_hashes_are_sorted_across_tasks(spark, setting, monkeyp
     assert sorted_ids == {n for n in range(88) if n % 30}
 
 
+def test_stored_rows_go_by_the_number_of_copies_not_by_their_words(spark, uncut, monkeypatch):
+    random, sizes, stored = Random(15), [], substring_dedup.stored
+
+    def counting(*arguments):
+        rows = stored(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    for module in (substring_dedup, recurring_spans):
+        monkeypatch.setattr(module, "stored", counting)
+    original = words(random, 1200)
+    variant = ["changed" if n in (1170, 1180, 1190) else word for n, word in enumerate(original)]
+    variant = [word if n % 40 or n > 1160 else "other" for n, word in enumerate(variant, 1)]
+    one, other = (documents(spark, [row]) for row in enumerate(map(" ".join, [original, variant])))
+    result = remove_repeated_passages(one.union(other))
+    assert tuples(result.where("removed_words > 1100"), "doc_id") == [(1,)]
+    assert max(sizes) < 100
+
+
+def test_variants_of_one_text_are_joined_once_per_family_and_no_pair_is_lost(spark, monkeypatch):
+    keys = [[key for key in range(200) if key % 20 != n] for n in range(12)] + [[500], [500, 7]]
+    texts = table(spark, "doc_id LONG, keys ARRAY<LONG>", list(enumerate(keys))).selectExpr(
+        "*", "0 text_hash", "doc_id - 1 last_id", "array(struct(doc_id AS digest, keys)) offers"
+    )
+    offers = recurring_spans._offers(texts, texts).localCheckpoint()
+    families = recurring_spans._families(offers).localCheckpoint()
+    related = [(n, m) for n in (*range(12), 13) for m in range(min(n, 12))]
+    pairs = recurring_spans._pairs_by_family(texts, offers, families)
+    assert tuples(pairs, "doc_id", "source_id") == [*related, (13, 12)]
+
+    def unless_pairs(rows):
+        return rows if rows.columns == pairs.columns else rows.dropDuplicates()
+
+    monkeypatch.setattr(type(pairs), "distinct", unless_pairs)
+    # The keys that the first variant lacks make the other eleven a second family.
+    meetings = [*related, (13, 12), *combinations(range(1, 12), 2)]
+    assert recurring_spans._pairs_by_family(texts, offers, families).count() == len(meetings)
+
+
+def test_screening_keeps_each_source_that_adds_a_passage_and_few_others():
+    random, search, dropped = Random(16), PassageSearch(passage_words=16), 0
+
+    def variant(own: int) -> np.ndarray:
+        edits = (([n], [], [own + n], [n, own], [79 - n]) for n in range(80))
+        return np.array([n for of in edits for n in random.choices(of, [400, 10, 30, 2, 1])[0]])
+
+    for _ in range(200):
+        ours, sources = variant(100), [(n, (variant(200), [])) for n in range(5, 15)]
+        known = random.choice([0, 9]), random.choice(sources)[1][0]
+        cuts = recurring_spans.further_passages(search, [], 0, ours, *known)
+        kept = dict(recurring_spans._hopeful(search, cuts, ours, iter(sources)))
+        for source_id, (theirs, _) in sources:
+            if source_id not in kept:
+                dropped += 1
+                found = recurring_spans.further_passages(search, cuts, 0, ours, source_id, theirs)
+                assert not found
+    assert dropped > 200
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
